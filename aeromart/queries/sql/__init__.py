@@ -9,6 +9,8 @@ from importlib.resources import files
 
 # Columns of prose, which the statements leave out.
 FREE_TEXT_COLUMNS = {"validate_rows": ["message"], "load_audit": ["message"]}
+# SQL cannot decode HTML entities or decompose Unicode, so the caller supplies these functions.
+LABEL_FUNCTIONS = ("plain_label", "label_code")
 
 _USES = "-- uses:"
 
@@ -23,6 +25,13 @@ def statement(name: str) -> str:
     return with_dependencies(_text(name))
 
 
+def is_standalone(name: str) -> bool:
+    """Whether there is a statement that gives every column with built-in functions alone."""
+    if name not in names() or name in FREE_TEXT_COLUMNS:
+        return False
+    return not any(f"{function}(" in statement(name) for function in LABEL_FUNCTIONS)
+
+
 def with_dependencies(text: str) -> str:
     """A statement, preceded by everything that it uses as common table expressions."""
     used = ",\n".join(f"{name} AS MATERIALIZED (\n{_text(name)})" for name in _dependencies(text))
