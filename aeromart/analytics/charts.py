@@ -29,7 +29,7 @@ def finite_means(measures: Iterable[str]) -> list[Column]:
 
 
 def _with_wind_sector(slots: DataFrame) -> DataFrame:
-    return slots.withColumn("wind_sector", wind_sector_fields(F.col("wd10"))["wind_sector"])
+    return slots.withColumn("wind_sector", wind_sector_fields()["wind_sector"])
 
 
 def wind_rose(slots: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Strict JSON reading with ``from_json``.
+"""Strict JSON reading with ``from_json``. Each function takes the name of a text column.
 
 Left to itself, ``from_json`` accepts single quotes and ``NaN``, ignores whatever follows the
 first value, takes a lone object for a list, and cannot tell an object from a string that holds
 an object's text. A damaged response must not load as a good one, so these helpers close the gaps.
+One leading byte-order mark is ignored.
 """
 
 from __future__ import annotations
@@ -12,71 +13,77 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\ufeff"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_VALUE, _END = "value", "end of document"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_QUOTE_BEFORE_BRACKET = r'(?<!\\)"(?=[\[{]|\\u00[57][bB])'
 
 
-def parse_json(text: Column, data_type: str) -> Column:
-    """The whole text as ``data_type``, or null. One leading byte-order mark is ignored."""
-    return F.get(_intact_envelopes(text, data_type), 0)[_VALUE]
+def is_valid_json(column: str) -> Column:
+    return F.expr(f"array_size({_intact_envelopes(column, 'string')}) = 1")
 
 
-def is_valid_json(text: Column) -> Column:
-    return F.array_size(_intact_envelopes(text, "string")) == 1
-
-
-def json_list_length(text: Column) -> Column:
+def json_list_length(column: str) -> Column:
     """The number of elements of a JSON list; null for any other text."""
-    return F.coalesce(
-        F.array_size(parse_json(text, "array<struct<>>")),
-        F.array_size(parse_json(text, "array<string>")),
-    )
+    objects, anything = _parsed(column, "array<struct<>>"), _parsed(column, "array<string>")
+    return F.expr(f"CAST(coalesce(array_size({objects}), array_size({anything})) AS bigint)")
 
 
-def json_objects(text: Column, fields: Sequence[str]) -> Column:
+def json_objects(column: str, fields: Sequence[str]) -> Column:
     """A JSON list as an array of structs of text fields; null for any other text.
 
     An element that is not an object becomes a null struct. A list of objects costs a single
     parse; only a list that holds something else is taken apart element by element.
     """
-    one_by_one = F.zip_with(
-        parse_json(text, "array<string>"),
-        parse_json(mark_strings(text), "array<string>"),
-        lambda element, marked: F.when(marked.startswith("{"), nested_object(element, fields)),
+    struct = _text_struct(fields)
+    return F.expr(
+        f"""coalesce(
+            {_parsed(column, f"array<{struct}>")},
+            zip_with(
+                {_parsed(column, "array<string>")},
+                {_parsed(_marked(column), "array<string>")},
+                (element, marked) ->
+                    if(startswith(marked, '{{'), from_json(element, '{struct}'), NULL)))"""
     )
-    return F.coalesce(parse_json(text, f"array<{text_struct(fields)}>"), one_by_one)
 
 
-def mark_strings(text: Column) -> Column:
-    """Put a space at the start of each JSON string that would begin with a bracket.
+def json_object(column: str, fields: Sequence[str]) -> Column:
+    """A JSON object as a struct of text fields; null for any other text.
 
-    When the result is read into text fields, only real objects and lists start with one.
+    A string that begins with a bracket gains a leading space, at any depth. That lets
+    :func:`nested_object` and :func:`nested_list` tell real objects and lists from look-alikes.
     """
-    return F.regexp_replace(text, r'(?<!\\)"(?=[\[{]|\\u00[57][bB])', '" ')
+    return F.expr(_parsed(_marked(column), _text_struct(fields)))
 
 
-def nested_object(marked: Column, fields: Sequence[str]) -> Column:
-    """A text field of a :func:`mark_strings` document as a struct, if it is an object."""
-    return F.when(marked.startswith("{"), F.from_json(marked, text_struct(fields)))
+def nested_object(column: str, fields: Sequence[str]) -> Column:
+    """A value from within a :func:`json_object` as a struct of text fields, if it is an object."""
+    return F.when(F.col(column).startswith("{"), F.from_json(column, _text_struct(fields)))
 
 
-def nested_list(marked: Column) -> Column:
-    """A text field of a :func:`mark_strings` document as an array of text, if it is a list."""
-    return F.when(marked.startswith("["), F.from_json(marked, "array<string>"))
+def nested_list(column: str) -> Column:
+    """A value from within a :func:`json_object` as an array of text, if it is a list."""
+    return F.when(F.col(column).startswith("["), F.from_json(column, "array<string>"))
 
 
-def text_struct(fields: Sequence[str]) -> str:
-    """The type of a struct whose fields are all text."""
+def _text_struct(fields: Sequence[str]) -> str:
     return f"struct<{', '.join(f'{name}: string' for name in fields)}>"
 
 
-def _intact_envelopes(text: Column, data_type: str) -> Column:
+def _marked(text: str) -> str:
+    return f"regexp_replace({text}, r'{_QUOTE_BEFORE_BRACKET}', '\" ')"
+
+
+def _parsed(text: str, data_type: str) -> str:
+    return f"get({_intact_envelopes(text, data_type)}, 0)['value']"
+
+
+def _intact_envelopes(text: str, data_type: str) -> str:
     """Parse the text inside an object with a closing key, which only whole JSON lets one reach.
 
     The result is an array of that object or of nothing, so that it is parsed just once.
     """
-    bare = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    wrapped = F.concat(F.lit(f'{{"{_VALUE}":'), bare, F.lit(f',"{_END}":null}}'))
-    envelope = F.from_json(wrapped, f"map<string, {data_type}>", _STRICT)
-    return F.filter(F.array(envelope), lambda read: F.map_keys(read) == F.lit([_VALUE, _END]))
+    bare = f"if(startswith({text}, '{_BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
+    wrapped = f"""concat('{{"value":', {bare}, ',"end of document":null}}')"""
+    return f"""filter(
+        array(from_json({wrapped}, 'map<string, {data_type}>', {_STRICT})),
+        envelope -> map_keys(envelope) = array('value', 'end of document'))"""

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from aeromart.functions.text import strip
+from aeromart.functions.text import ascii_lower, strip
 
 UNKNOWN_CODE = "unknown_indicator"
 DIGIT_PREFIX = "i_"
@@ -42,7 +42,7 @@ def standard_code(label: Column) -> Column:
     """A lower-case ASCII code on which spelling variants agree: ``SO₂`` is ``so2``."""
     ascii_text = F.regexp_replace(_decompose(label), r"\P{ASCII}", "")
     words = F.regexp_extract_all(
-        F.lower(F.replace(ascii_text, F.lit("%"), F.lit("pct"))), F.lit("[a-z0-9]+"), 0
+        ascii_lower(F.replace(ascii_text, F.lit("%"), F.lit("pct"))), F.lit("[a-z0-9]+"), 0
     )
     code = F.regexp_replace(F.array_join(words, "_"), r"\A(?=[0-9])", DIGIT_PREFIX)
     renames = {"": UNKNOWN_CODE, **CODE_ALIASES}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def ascii_lower(text: Column) -> Column:
+    """Unlike ``lower``, this does not make each executor load Unicode case tables for seconds."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def finite(value: Column) -> Column:
     """The value, or null in place of NaN and the infinities."""
     return F.when(F.abs(value) < float("inf"), value)
@@ -56,7 +63,7 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_flag(text: Column) -> Column:
-    word = F.lower(F.trim(text))
+    word = ascii_lower(F.trim(text))
     return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
 
 

@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aeromart.schemas import WIND_DIRECTION
+
 
 class Sector(NamedTuple):
     """The directions from ``min_degree`` up to, but not including, ``max_degree``."""
@@ -19,9 +21,9 @@ class Sector(NamedTuple):
     max_degree: float
     wraps_around: bool
 
-    def holds(self, direction: Column) -> Column:
-        above, below = direction >= self.min_degree, direction < self.max_degree
-        return (above | below) if self.wraps_around else (above & below)
+    def holds(self, column: str) -> Column:
+        link = "OR" if self.wraps_around else "AND"
+        return F.expr(f"{column} >= {self.min_degree}D {link} {column} < {self.max_degree}D")
 
 
 # The eight compass points, clockwise from north.
@@ -41,12 +43,12 @@ COMPASS = tuple(
 )
 
 
-def wind_sector_fields(direction: Column, sectors: Sequence[Sector] = COMPASS) -> dict[str, Column]:
-    """``wind_sector`` and ``wind_sector_name``, as conditions rather than as a range join.
+def wind_sector_fields(sectors: Sequence[Sector] = COMPASS) -> dict[str, Column]:
+    """A wide row's ``wind_sector`` and ``wind_sector_name``, by conditions and not a range join.
 
     Directions are not reduced modulo 360: the wrapping sector takes everything out of range.
     """
-    matches = [(sector.holds(direction), sector) for sector in sectors]
+    matches = [(sector.holds(WIND_DIRECTION), sector) for sector in sectors]
     return {
         "wind_sector": F.coalesce(*[F.when(match, s.sector_code) for match, s in matches]),
         "wind_sector_name": F.coalesce(*[F.when(match, s.sector_name) for match, s in matches]),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions import json_text, keys
@@ -23,22 +23,23 @@ _LISTING_ORDER = ["document_id", "position"]
 
 def station_catalog(documents: DataFrame, *, site_code_field: str = "site_code") -> DataFrame:
     """One row per station, from its last well-formed listing, with its ordered indicator ids."""
-    feature = json_text.nested_object(F.col("feature"), ["id", "properties"])
+    feature = json_text.nested_object("feature", ["id", "properties"])
     fields = ["name", "type", site_code_field, "indicators"]
     listings = (
-        documents.select("document_id", F.posexplode(_features()).alias("position", "feature"))
+        _with_features(documents)
+        .select("document_id", F.posexplode_outer("features").alias("position", "feature"))
         .withColumn("feature", feature)
         .select(
             *_LISTING_ORDER,
             parse_integer(F.col("feature.id")).alias("station_id"),
-            json_text.nested_object(F.col("feature.properties"), fields).alias("properties"),
+            json_text.nested_object("feature.properties", fields).alias("properties"),
         )
         .dropna(subset=["station_id", "properties"])
     )
     properties, empty = F.col("properties"), F.lit("")
     name = first_non_empty(properties["name"], message("station_%s", "station_id"))
     indicator_ids = F.transform(
-        json_text.nested_list(properties["indicators"]),
+        json_text.nested_list("properties.indicators"),
         lambda entry: parse_integer(entry).cast("string"),
     )
     return newest_per_key(listings, ["station_id"], _LISTING_ORDER).select(
@@ -52,13 +53,13 @@ def station_catalog(documents: DataFrame, *, site_code_field: str = "site_code")
 
 def malformed_station_documents(documents: DataFrame) -> DataFrame:
     complaint = message("station document %s is not an object with a features list", "document_id")
-    return documents.where(_features().isNull()).select("document_id", complaint.alias("message"))
+    malformed = _with_features(documents).where("features IS NULL")
+    return malformed.select("document_id", complaint.alias("message"))
 
 
-def _features() -> Column:
-    marked = json_text.mark_strings(F.col("body"))
-    document = json_text.parse_json(marked, json_text.text_struct(["features"]))
-    return json_text.nested_list(document["features"])
+def _with_features(documents: DataFrame) -> DataFrame:
+    parsed = documents.withColumn("document", json_text.json_object("body", ["features"]))
+    return parsed.withColumn("features", json_text.nested_list("document.features"))
 
 
 def indicator_catalog(documents: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def indicator_catalog(documents: DataFrame) -> DataFrame:
 
     The code prefers the formula and the name prefers the name. Several ids may share a code.
     """
-    entries = json_text.json_objects(F.col("body"), ["id", "name", "formula"])
+    entries = json_text.json_objects("body", ["id", "name", "formula"])
     listings = (
         documents.select("document_id", "api_type", F.posexplode(entries).alias("position", "entry"))
         .withColumn("indicator_id", parse_integer(F.col("entry.id")))
@@ -89,7 +90,7 @@ def indicator_catalog(documents: DataFrame) -> DataFrame:
 
 def malformed_indicator_documents(documents: DataFrame) -> DataFrame:
     complaint = message("%s document %s is not a JSON list", "api_type", "document_id")
-    unreadable = json_text.json_list_length(F.col("body")).isNull()
+    unreadable = json_text.json_list_length("body").isNull()
     return documents.where(unreadable).select("document_id", complaint.alias("message"))
 
 

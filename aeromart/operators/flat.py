@@ -14,7 +14,7 @@ from aeromart.functions import calendar, keys
 from aeromart.functions.clock import observed_date
 from aeromart.functions.wind import COMPASS, Sector, wind_sector_fields
 from aeromart.operators.slots import measure_columns
-from aeromart.schemas import CORE_MEASURES, DATETIME_HOURS, MEASURES, SERIES
+from aeromart.schemas import CORE_MEASURES, DATETIME_HOURS, MEASURES, SERIES, WIND_DIRECTION
 
 INSERTED, UNCHANGED, RETAINED = "inserted", "unchanged", "retained"
 
@@ -71,13 +71,13 @@ def air_quality_hourly(
         _of_station(measurements, station_id)
         .where(keys.is_air_quality())
         .groupBy("station_id", "observed_at")
-        .agg(*measure_columns(list(dict.fromkeys([*measures, "wd10"]))))
+        .agg(*measure_columns(list(dict.fromkeys([*measures, WIND_DIRECTION]))))
     )
     if hours is None:
         labelled = wide.withColumns(calendar.datetime_fields(F.col("observed_at")))
     else:
         labelled = wide.join(hours, "observed_at", "left")
-    wind_fields = wind_sector_fields(F.col("wd10"), sectors)
+    wind_fields = wind_sector_fields(sectors)
     return labelled.withColumns(wind_fields).select(
         "station_id",
         "observed_at",

@@ -13,19 +13,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions import json_text, keys, text
-from aeromart.functions.clock import at_hour
 from aeromart.schemas import PAYLOAD_HEADER, READING_COLUMNS
 
 ELEMENT_FIELDS = ("measured", "value", "station", "indicator")
 KEPT, PADDING, OUT_OF_WINDOW = "kept", "padding", "out_of_window"
 
+_LAST_HOUR = "INTERVAL 23 HOURS"
+
 
 def unpack(payloads: DataFrame) -> DataFrame:
     """Each payload's header with each element's position and its four fields as text."""
     items = F.col("items")
     return (
         payloads.repartition("payload_id")
-        .withColumn("items", json_text.json_objects(F.col("body"), ELEMENT_FIELDS))
+        .withColumn("items", json_text.json_objects("body", ELEMENT_FIELDS))
         .withColumn("body_error", F.when(items.isNull(), _body_error()))
         .select(*PAYLOAD_HEADER, "body_error", F.posexplode_outer(items).alias("index", "item"))
         .selectExpr(
@@ -48,11 +49,11 @@ def unreadable_bodies(payloads: DataFrame) -> DataFrame:
 
 
 def _body_errors() -> Column:
-    return F.when(json_text.json_list_length(F.col("body")).isNull(), F.array(_body_error()))
+    return F.when(json_text.json_list_length("body").isNull(), F.array(_body_error()))
 
 
 def _body_error() -> Column:
-    return F.when(json_text.is_valid_json(F.col("body")), "not_a_list").otherwise("invalid_json")
+    return F.when(json_text.is_valid_json("body"), "not_a_list").otherwise("invalid_json")
 
 
 def parse_fields(elements: DataFrame) -> DataFrame:
@@ -148,8 +149,11 @@ def judge(payloads: DataFrame, indicators: DataFrame) -> DataFrame:
 
 def _inside(first_day: str, last_day: str) -> Column:
     """Daily readings are compared by date; an hourly day ends at 23:00 sharp."""
-    time, first, last = F.col("observed_at"), F.col(first_day), F.col(last_day)
-    return time.cast("date").between(first, last) & (keys.is_pollen() | (time <= at_hour(last, 23)))
+    day = "CAST(observed_at AS date)"
+    in_last_day = F.expr(f"{day} = {last_day}") & (
+        keys.is_pollen() | F.expr(f"observed_at <= CAST({last_day} AS timestamp_ntz) + {_LAST_HOUR}")
+    )
+    return F.expr(f"{day} >= {first_day}") & (F.expr(f"{day} < {last_day}") | in_last_day)
 
 
 def number_occurrences(judged: DataFrame) -> DataFrame:
@@ -192,9 +196,10 @@ def kept_readings(numbered: DataFrame) -> DataFrame:
 
 
 def with_payload_verdict(judged: DataFrame) -> DataFrame:
-    """Number the elements and mark as ``is_sound`` those of payloads without any error."""
+    """The errors and the numbered kept elements, ``is_sound`` if their payload has no error."""
     error_count = F.count("error").over(Window.partitionBy("payload_id"))
-    return number_occurrences(judged).withColumn("is_sound", error_count == 0)
+    relevant = judged.where(f"error IS NOT NULL OR disposition = '{KEPT}'")
+    return number_occurrences(relevant).withColumn("is_sound", error_count == 0)
 
 
 def normalize(judged: DataFrame) -> DataFrame:

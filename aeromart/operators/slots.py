@@ -22,8 +22,12 @@ _SLOT = [*_STATION_DAY, "hour_key", "hour_occurrence_in_day"]
 
 def measure_columns(measures: Sequence[str] = MEASURES) -> list[Column]:
     """One aggregate per indicator code, giving its greatest value: a pivot in a single pass."""
-    code, value = F.col("indicator_code"), F.col("value_numeric")
-    return [F.max(F.when(code == measure, value)).alias(measure) for measure in measures]
+    if not all(code.isidentifier() for code in measures):
+        raise ValueError(f"indicator codes hold only letters, digits and underscores: {measures}")
+    return [
+        F.expr(f"max(value_numeric) FILTER (WHERE indicator_code = '{code}') AS `{code}`")
+        for code in measures
+    ]
 
 
 def slot_measures(measurements: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -50,6 +54,7 @@ def hourly_slots(measurements: DataFrame, measures: Sequence[str] = MEASURES) ->
             F.expr("any(has_unexpected_clock_pattern) IS TRUE AS is_unexpected"),
             *measure_columns(measures),
         )
+        .withColumn("slot_sequence_in_day", (F.row_number().over(in_order) - 1).cast("long"))
         .withColumns(transition_flags(day))
         .select(
             keys.station_key(),
@@ -58,7 +63,7 @@ def hourly_slots(measurements: DataFrame, measures: Sequence[str] = MEASURES) ->
             keys.date_key(day),
             "hour_key",
             "hour_occurrence_in_day",
-            (F.row_number().over(in_order) - 1).cast("long").alias("slot_sequence_in_day"),
+            "slot_sequence_in_day",
             "slot_first_observed_at",
             "slot_last_observed_at",
             "indicators_present_in_slot",

@@ -35,7 +35,7 @@ def air_quality_hourly(
 ) -> DataFrame:
     """Pollutant levels, weather and wind sector for each station and hour slot."""
     date_fields = calendar.date_fields(F.col("observed_date"))
-    wind_fields = wind_sector_fields(F.col("wd10"), sectors)
+    wind_fields = wind_sector_fields(sectors)
     return (
         with_station(slots, stations)
         .withColumns(date_fields | wind_fields)

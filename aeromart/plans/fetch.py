@@ -119,6 +119,4 @@ def land_windows(
 
 def request_log(answers: DataFrame) -> DataFrame:
     """Answers with the number of rows that each returned in place of its body."""
-    return answers.withColumn("rows_returned", json_list_length(F.col("body")).cast("long")).drop(
-        "body"
-    )
+    return answers.withColumn("rows_returned", json_list_length("body")).drop("body")

@@ -23,7 +23,7 @@ def land_payload_files(spark: SparkSession, folder: str) -> DataFrame:
         *PAYLOAD_HEADER,
         F.octet_length("body").cast("long").alias("body_bytes"),
         F.sha1("body").alias("body_sha1"),
-        json_list_length(F.col("body")).cast("long").alias("element_count"),
+        json_list_length("body").alias("element_count"),
     )
 
 

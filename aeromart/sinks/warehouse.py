@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from aeromart import schemas
@@ -26,13 +28,14 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, raw_path: str, mart_path: str, *, period: str = "month"
     ) -> None:
-        def raw(name: str, **layout) -> Table:
-            return Table(spark, f"{raw_path}/{name}", period=period, **layout)
+        self.spark = spark
+        self._tables: dict[str, Table] = {}
 
-        def mart(name: str, **layout) -> Table:
-            return Table(spark, f"{mart_path}/{name}", period=period, **layout)
+        def table(folder: str, name: str, **layout) -> Table:
+            self._tables[name] = Table(spark, f"{folder}/{name}", period=period, **layout)
+            return self._tables[name]
 
-        self.spark = spark
+        raw, mart = partial(table, raw_path), partial(table, mart_path)
         self.measurements = raw(
             "measurements", schema=schemas.MEASUREMENTS, key=NATURAL_KEY, dated_by="observed_at"
         )
@@ -76,3 +79,6 @@ class Warehouse:
     def at(cls, spark: SparkSession, root: str, *, period: str = "month") -> Warehouse:
         """The warehouse in the folders ``raw`` and ``mart`` under ``root``."""
         return cls(spark, f"{root}/raw", f"{root}/mart", period=period)
+
+    def existing_tables(self) -> dict[str, Table]:
+        return {name: table for name, table in self._tables.items() if table.exists()}
