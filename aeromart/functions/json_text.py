@@ -14,7 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', 'corrupt')"""
 _QUOTE_BEFORE_BRACKET = r'(?<!\\)"(?=[\[{]|\\u00[57][bB])'
 
 
@@ -74,16 +75,19 @@ def _marked(text: str) -> str:
 
 
 def _parsed(text: str, data_type: str) -> str:
-    return f"get({_intact_envelopes(text, data_type)}, 0)['value']"
+    return f"get({_intact_envelopes(text, data_type)}, 0).content['value']"
 
 
 def _intact_envelopes(text: str, data_type: str) -> str:
     """Parse the text inside an object with a closing key, which only whole JSON lets one reach.
 
-    The result is an array of that object or of nothing, so that it is parsed just once.
+    An error that the parser recovers from shows in the field ``corrupt``. The result is an array
+    of the parsed object or of nothing, so that the text is parsed just once.
     """
     bare = f"if(startswith({text}, '{_BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
-    wrapped = f"""concat('{{"value":', {bare}, ',"end of document":null}}')"""
+    wrapped = f"""concat('{{"content":{{"value":', {bare}, ',"end of document":null}}}}')"""
+    envelope = f"struct<content: map<string, {data_type}>, corrupt: string>"
     return f"""filter(
-        array(from_json({wrapped}, 'map<string, {data_type}>', {_STRICT})),
-        envelope -> map_keys(envelope) = array('value', 'end of document'))"""
+        array(from_json({wrapped}, '{envelope}', {_STRICT})),
+        read -> read.corrupt IS NULL
+            AND map_keys(read.content) = array('value', 'end of document'))"""

@@ -29,6 +29,8 @@ SESSION_DEFAULTS = {
     # Response bodies compress so well that a megabyte of them is a second of parsing.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load compiles several hundred expressions, and each pass of a catch-up needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 LOGGED_FINDINGS = 20
