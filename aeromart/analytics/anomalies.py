@@ -39,13 +39,12 @@ def reading_anomalies(
     limit = max(max_values_per_task, MIN_VALUES)
     long_series = materialize(sizes.where(F.col("count") > limit), "long-series")
 
-    series = Window.partitionBy(*AIR_SERIES)
     ordinary = (
         values.join(long_series, AIR_SERIES, "left_anti")
-        .withColumn("size", F.count("*").over(series))
+        .withColumn("size", F.count("*").over(Window.partitionBy(*AIR_SERIES)))
         .where(F.col("size") >= MIN_VALUES)
     )
-    scored = _scored(ordinary, lambda rows, of, name: rows.withColumn(name, F.median(of).over(series)))
+    scored = _scored(ordinary, _with_windowed_median)
     if not long_series.isEmpty():
         long_values = values.join(long_series, AIR_SERIES, "left_semi")
         scored = scored.unionByName(_scored(long_values, _with_joined_median))
@@ -69,6 +68,10 @@ def _scored(
     )
 
 
+def _with_windowed_median(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    return rows.withColumn(name, F.median(value).over(Window.partitionBy(*AIR_SERIES)))
+
+
 def _with_joined_median(rows: DataFrame, value: Column, name: str) -> DataFrame:
     medians = exact_medians(rows, AIR_SERIES, value).withColumnRenamed("median", name)
     return rows.join(materialize(medians, "medians"), AIR_SERIES)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.analytics.charts import finite_means
+from aeromart.analytics.timeseries import linear_air_readings
 from aeromart.functions import keys
 from aeromart.functions.text import finite
 from aeromart.operators import facts
-from aeromart.schemas import SOURCE, WIND_DIRECTION
+from aeromart.schemas import SOURCE
 
 RANKED_CITIES = 10
 MIN_SHARED_READINGS = 24
@@ -100,9 +101,7 @@ def station_agreement(
     """
     moment = ["city_name", "indicator_code", "observed_at", "local_hour_occurrence"]
     own, others = F.col("value_numeric"), F.col("others")
-    usable = measurements.where(
-        keys.is_air_quality() & (F.col("indicator_code") != WIND_DIRECTION) & finite(own).isNotNull()
-    )
+    usable = linear_air_readings(measurements).where(finite(own).isNotNull())
     readings = with_city(usable.select(keys.station_key(), "*"), register)
     cities = (
         readings.groupBy(*moment)

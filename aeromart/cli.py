@@ -163,7 +163,7 @@ def _incremental(spark: SparkSession, args: Arguments) -> bool:
 )
 def _backfill(spark: SparkSession, args: Arguments) -> bool:
     """Load history, build the marts once, and move watermarks forward."""
-    outcome = backfill.backfill(
+    outcome = backfill.run_backfill(
         _warehouse(spark, args),
         _feed(spark, args),
         Seeds.read(spark, args.seeds),

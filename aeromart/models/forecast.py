@@ -61,6 +61,7 @@ def forecast_examples(measurements: DataFrame) -> DataFrame:
     )
     pulls = [clamped(F.col(name), -SPIKE, SPIKE) for name in ("to_two_back", "to_day_mean")]
     total = F.count("*").over(whole_station)
+    held_out = F.row_number().over(in_order) > total - F.floor(total / HELD_OUT_ONE_IN)
     return steps.select(
         "station_id",
         hour_start(F.col("hour")).alias("hour_start"),
@@ -70,7 +71,7 @@ def forecast_examples(measurements: DataFrame) -> DataFrame:
         "label",
         regression.feature_array([*pulls, usual_step, after_spike]).alias("inputs"),
         (F.abs(F.col("label") - after_spike) > SPIKE).alias("is_spike"),
-        (F.row_number().over(in_order) > total - F.floor(total / HELD_OUT_ONE_IN)).alias("held_out"),
+        held_out.alias("held_out"),
     )
 
 

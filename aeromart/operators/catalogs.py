@@ -67,9 +67,9 @@ def indicator_catalog(documents: DataFrame) -> DataFrame:
 
     The code prefers the formula and the name prefers the name. Several ids may share a code.
     """
-    entries = json_text.json_objects("body", ["id", "name", "formula"])
+    entries = F.posexplode(json_text.json_objects("body", ["id", "name", "formula"]))
     listings = (
-        documents.select("document_id", "api_type", F.posexplode(entries).alias("position", "entry"))
+        documents.select("document_id", "api_type", entries.alias("position", "entry"))
         .withColumn("indicator_id", parse_integer(F.col("entry.id")))
         .dropna(subset=["indicator_id"])
     )

@@ -138,7 +138,7 @@ def _count_row_failures(
 def row_violations(
     models: Mapping[str, DataFrame], name: str, checks: Sequence[Check]
 ) -> tuple[DataFrame, list[Column]]:
-    """A model joined to its parents, and for each check the condition on which a row fails it."""
+    """A model with its keys looked up, and for each check the condition on which a row fails."""
     rows, conditions = models[name], []
     for check in checks:
         value = F.col(check.subject)
@@ -148,9 +148,10 @@ def row_violations(
             conditions.append(~value.isin(*check.values))
         elif check.kind == RELATIONSHIPS:
             found = f"{check.subject}_in_{check.parent}"
-            known = models[check.parent].select(value).distinct().withColumn(found, F.lit(True))
-            rows = rows.join(known, check.subject, "left")
-            conditions.append(value.isNotNull() & F.isnull(found))
+            known = models[check.parent].select(value.alias("parent_key"))
+            matches = known.where(F.col("parent_key") == value.outer())
+            rows = rows.withColumn(found, matches.exists())
+            conditions.append(value.isNotNull() & ~F.col(found))
         else:
             raise ValueError(f"{check.kind!r} is not a check of single rows")
     return rows, conditions

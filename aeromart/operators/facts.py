@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions import clock, keys
-from aeromart.schemas import SERIES, SOURCE_TIME_ZONE
+from aeromart.schemas import (
+    DAY_PROFILE_COLUMNS,
+    HOURLY_FACT_ROWS,
+    POLLEN_FACT_ROWS,
+    SERIES,
+    SOURCE_TIME_ZONE,
+)
 
 SERIES_DAY = [*SERIES, "observed_date"]
 
@@ -20,24 +26,6 @@ STAGED_COLUMNS = """
     indicator_name value_numeric source_row_hash extracted_at
 """.split()
 
-DAY_PROFILE_COLUMNS = """
-    is_spring_forward_day is_autumn_fallback_day is_expected_dst_transition_day
-    measurements_in_day distinct_clock_hours_in_day expected_measurements_in_day
-    expected_distinct_clock_hours_in_day is_complete_day_series has_repeated_clock_hour
-    has_missing_clock_hour has_repeated_or_skipped_clock_hour has_unexpected_clock_pattern
-""".split()
-
-HOURLY_FACT_COLUMNS = """
-    station_key indicator_key date_key hour_key hour_occurrence_in_day slot_sequence_in_day
-    source_type station_id observed_date observed_at observed_at_local observed_clock_hour
-    source_timezone_name indicator_code value_numeric source_row_hash extracted_at
-""".split() + DAY_PROFILE_COLUMNS
-
-POLLEN_FACT_COLUMNS = """
-    station_key indicator_key date_key source_type station_id observed_date observed_at
-    indicator_code indicator_name value_numeric measurements_in_day extracted_at
-""".split()
-
 
 def with_star_keys(rows: DataFrame) -> DataFrame:
     """Add ``station_key``, ``indicator_key`` and the ``date_key`` of ``observed_date``."""
@@ -127,10 +115,14 @@ def daily_series_stats(measurements: DataFrame) -> DataFrame:
 
 def air_quality_profile(measurements: DataFrame) -> DataFrame:
     """Every air-quality reading with its slot in the day and the clock flags of its day."""
+    return _profiled(air_readings(measurements))
+
+
+def _profiled(readings: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*SERIES_DAY).orderBy("observed_at", "local_hour_occurrence")
     whole_day = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     hours_seen = F.bit_or(clock.hour_bit(F.col("observed_at"))).over(whole_day)
-    counted = air_readings(measurements).withColumns(
+    counted = readings.withColumns(
         {
             "slot_sequence_in_day": (F.row_number().over(in_order) - 1).cast("long"),
             "measurements_in_day": F.count("*").over(whole_day),
@@ -141,7 +133,7 @@ def air_quality_profile(measurements: DataFrame) -> DataFrame:
         with_day_profile(_with_staging_columns(counted))
         .withColumn("hour_key", F.col("observed_clock_hour"))
         .withColumnRenamed("local_hour_occurrence", "hour_occurrence_in_day")
-        .select(*HOURLY_FACT_COLUMNS, "indicator_name")
+        .select(*HOURLY_FACT_ROWS.names, "indicator_name")
     )
 
 
@@ -150,6 +142,15 @@ def hourly_fact(measurements: DataFrame) -> DataFrame:
     return air_quality_profile(measurements).drop("indicator_name")
 
 
+def clustered_hourly_fact(measurements: DataFrame) -> DataFrame:
+    """The hourly fact for storing: one shuffle serves both its windows and its dated files.
+
+    Range partitions are of even size, however the rows are spread over dates and stations.
+    """
+    readings = air_readings(measurements).repartitionByRange("observed_date", *SERIES)
+    return _profiled(readings).drop("indicator_name")
+
+
 def pollen_fact(measurements: DataFrame) -> DataFrame:
     """The daily fact. Two names for one series on one day give two rows, which a check reports."""
     days = (
@@ -160,4 +161,4 @@ def pollen_fact(measurements: DataFrame) -> DataFrame:
             F.count("*").alias("measurements_in_day"),
         )
     )
-    return with_star_keys(days).select(*POLLEN_FACT_COLUMNS)
+    return with_star_keys(days).select(*POLLEN_FACT_ROWS.names)

@@ -18,14 +18,12 @@ from aeromart.schemas import PAYLOAD_HEADER, READING_COLUMNS
 ELEMENT_FIELDS = ("measured", "value", "station", "indicator")
 KEPT, PADDING, OUT_OF_WINDOW = "kept", "padding", "out_of_window"
 
-_LAST_HOUR = "INTERVAL 23 HOURS"
-
 
 def unpack(payloads: DataFrame) -> DataFrame:
     """Each payload's header with each element's position and its four fields as text."""
     items = F.col("items")
     return (
-        payloads.repartition("payload_id")
+        _spread(payloads)
         .withColumn("items", json_text.json_objects("body", ELEMENT_FIELDS))
         .withColumn("body_error", F.when(items.isNull(), _body_error()))
         .select(*PAYLOAD_HEADER, "body_error", F.posexplode_outer(items).alias("index", "item"))
@@ -42,12 +40,18 @@ def unpack(payloads: DataFrame) -> DataFrame:
 def unreadable_bodies(payloads: DataFrame) -> DataFrame:
     """The payloads whose body is not a JSON list."""
     return (
-        payloads.repartition("payload_id")
+        _spread(payloads)
         .select("payload_id", F.explode(_body_errors()).alias("error"))
         .withColumn("message", text.message("payload %s: %s", "payload_id", "error"))
     )
 
 
+def _spread(payloads: DataFrame) -> DataFrame:
+    """Bodies compress so well that adaptive execution would merge them into too few tasks."""
+    tasks = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return payloads.repartition(tasks, "payload_id")
+
+
 def _body_errors() -> Column:
     return F.when(json_text.json_list_length("body").isNull(), F.array(_body_error()))
 
@@ -149,11 +153,9 @@ def judge(payloads: DataFrame, indicators: DataFrame) -> DataFrame:
 
 def _inside(first_day: str, last_day: str) -> Column:
     """Daily readings are compared by date; an hourly day ends at 23:00 sharp."""
-    day = "CAST(observed_at AS date)"
-    in_last_day = F.expr(f"{day} = {last_day}") & (
-        keys.is_pollen() | F.expr(f"observed_at <= CAST({last_day} AS timestamp_ntz) + {_LAST_HOUR}")
-    )
-    return F.expr(f"{day} >= {first_day}") & (F.expr(f"{day} < {last_day}") | in_last_day)
+    in_dates = F.expr(f"CAST(observed_at AS date) BETWEEN {first_day} AND {last_day}")
+    in_hours = F.expr(f"observed_at <= CAST({last_day} AS timestamp_ntz) + INTERVAL 23 HOURS")
+    return in_dates & (keys.is_pollen() | in_hours)
 
 
 def number_occurrences(judged: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def indicator_completeness(series: DataFrame) -> DataFrame:
 
 
 def _rounded_quotient(dividend: str, divisor: str) -> str:
-    """SQL that rounds half up in integers, where a floating-point quotient could miss the half."""
+    """SQL for a quotient rounded half up in integers; floating point could miss the half."""
     return f"(2 * {dividend} + {divisor}) DIV (2 * {divisor})"
 
 

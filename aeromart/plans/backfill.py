@@ -29,7 +29,7 @@ _REPORT = """
 """.split()
 
 
-def backfill(
+def run_backfill(
     warehouse: Warehouse,
     feed: Feed,
     seeds: Seeds,

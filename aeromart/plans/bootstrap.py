@@ -45,7 +45,8 @@ def _create_or_upgrade(
         return
     old_files = f"{table.path}/*.parquet"
     if Location(table.spark, old_files).has_matches():
-        table.replace(upgrade(table.spark.read.schema(old_schema or table.schema).parquet(old_files)))
+        old_rows = table.spark.read.schema(old_schema or table.schema).parquet(old_files)
+        table.replace(upgrade(old_rows))
     else:
         table.create()
 

@@ -88,11 +88,11 @@ class Load:
 
     def store(self, warehouse: Warehouse, now: datetime) -> None:
         """Upsert the batch, and only then append one audit row per run."""
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.measurements.upsert(self.batch.withColumn("extracted_at", F.lit(now))),
-            self.log_failures,
-        )
+
+        def upsert() -> None:
+            warehouse.measurements.upsert(self.batch.withColumn("extracted_at", F.lit(now)))
+
+        concurrently(warehouse.spark, upsert, self.log_failures)
         warehouse.audit.append(audit_rows(self.runs, warehouse.audit.read(), now))
 
 

@@ -16,7 +16,7 @@ from aeromart.sinks.warehouse import Warehouse
 from aeromart.sources.seeds import Seeds
 
 DERIVED_TABLES: Mapping[str, Callable[[DataFrame], DataFrame]] = {
-    HOURLY_FACT: facts.hourly_fact,
+    HOURLY_FACT: facts.clustered_hourly_fact,
     POLLEN_FACT: facts.pollen_fact,
     "dim_date": dimensions.dim_date,
     "dim_indicator": dimensions.dim_indicator,

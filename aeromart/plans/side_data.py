@@ -14,7 +14,9 @@ _FIGURES_WITH_READINGS = """
 """
 
 
-def city_figures_with_readings(path: str, measurements: DataFrame, register: DataFrame) -> DataFrame:
+def city_figures_with_readings(
+    path: str, measurements: DataFrame, register: DataFrame
+) -> DataFrame:
     """Each line of a file with a ``city`` column, beside that city's reading count and mean PM10.
 
     The file stays queryable in SQL as the view ``city_figures``.

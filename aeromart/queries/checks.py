@@ -35,9 +35,10 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """The source types other than air quality and pollen."""
+    tables = {name: read_extract(spark, folder, name) for name in ("measurements", "incoming_rows")}
     strays = {
-        name: checks.unaccepted_values(read_extract(spark, folder, name), "source_type", SOURCE_TYPES)
-        for name in ("measurements", "incoming_rows")
+        name: checks.unaccepted_values(rows, "source_type", SOURCE_TYPES)
+        for name, rows in tables.items()
     }
     return checks.labelled_union("table_name", strays)
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from aeromart.functions.keys import source_key
 from aeromart.operators.checks import union_all
 from aeromart.operators.watermarks import BOOTSTRAP_DATE
-from aeromart.plans import backfill as backfill_job
 from aeromart.plans import load, wide
+from aeromart.plans.backfill import run_backfill
 from aeromart.plans.bootstrap import bootstrap
 from aeromart.plans.deliveries import upsert_deliveries
 from aeromart.plans.flat import publish_flat_views
@@ -112,7 +112,7 @@ def backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Each source's chunks, rows, status and watermark after a backfill of all history."""
     warehouse, feed = warehouse_and_feed(spark, folder, *_RAW_TABLES)
     seeds = register_seeds(spark, folder)
-    return backfill_job.backfill(warehouse, feed, seeds, BOOTSTRAP_DATE, TODAY, today=TODAY, now=NOW)
+    return run_backfill(warehouse, feed, seeds, BOOTSTRAP_DATE, TODAY, today=TODAY, now=NOW)
 
 
 def wide_load_replace(spark: SparkSession, folder: str) -> DataFrame:

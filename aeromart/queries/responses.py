@@ -9,7 +9,7 @@ from aeromart.functions.json_text import json_list_length
 from aeromart.operators import catalogs, payloads, runs, status, wide
 from aeromart.plans.load import Load
 from aeromart.plans.wide import screen_responses
-from aeromart.runtime import log_findings, scratch_folder
+from aeromart.runtime import log_findings, materialized, scratch_folder
 from aeromart.schemas import PAYLOAD_HEADER, READING_COLUMNS
 from aeromart.sources import landing
 from aeromart.sources.extracts import read_extract
@@ -30,7 +30,8 @@ def land_payload_files(spark: SparkSession, folder: str) -> DataFrame:
 def payload_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One row per list element of each response, with its fields as text."""
     responses = read_extract(spark, folder, "payloads")
-    log_findings(payloads.unreadable_bodies(responses), "bodies are not JSON lists")
+    with materialized(payloads.unreadable_bodies(responses), "unreadable") as unreadable:
+        log_findings(unreadable, "bodies are not JSON lists")
     fields = [f"{name}_text" for name in payloads.ELEMENT_FIELDS]
     elements = payloads.unpack(responses).where("position > 0")
     return elements.select("payload_id", "position", "is_object", *fields)

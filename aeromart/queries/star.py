@@ -59,7 +59,8 @@ def clock_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def fct_air_quality_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """The stored hourly fact."""
-    return _stored(spark, folder, HOURLY_FACT, facts.hourly_fact(_measurements(spark, folder)))
+    fact = facts.clustered_hourly_fact(_measurements(spark, folder))
+    return _stored(spark, folder, HOURLY_FACT, fact)
 
 
 def fct_pollen_daily(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -104,16 +104,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def log_findings(findings: DataFrame, title: str) -> int:
     """Warn with the number of findings and the first few of their ``message`` column."""
-    total = Observation()
-    first = (
-        findings.select("message")
-        .observe(total, F.count("*").alias("rows"))
-        .orderBy("message")
-        .limit(LOGGED_FINDINGS)
-        .collect()
-    )
-    if not first:
-        return 0
-    count = total.get["rows"]
-    log.warning("%s (%d):%s", title, count, "".join(f"\n  {row.message}" for row in first))
+    first = findings.select("message").orderBy("message").limit(LOGGED_FINDINGS).collect()
+    count = len(first) if len(first) < LOGGED_FINDINGS else findings.count()
+    if count:
+        log.warning("%s (%d):%s", title, count, "".join(f"\n  {row.message}" for row in first))
     return count

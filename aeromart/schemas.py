@@ -31,6 +31,7 @@ _TEXT = T.StringType()
 _INT = T.IntegerType()
 _LONG = T.LongType()
 _DOUBLE = T.DoubleType()
+_FLAG = T.BooleanType()
 _DATE = T.DateType()
 _WALL_CLOCK = T.TimestampNTZType()
 _INSTANT = T.TimestampType()
@@ -106,7 +107,7 @@ WIND_SECTORS = _table(
     sector_name=_TEXT,
     min_degree=_DOUBLE,
     max_degree=_DOUBLE,
-    wraps_around=T.BooleanType(),
+    wraps_around=_FLAG,
 )
 
 SOURCE_SETTINGS = _table(station_id=_LONG, source_type=_TEXT, blocked_dates=T.ArrayType(_DATE))
@@ -130,6 +131,58 @@ INGESTION_AUDIT = _table(
     created_at=_INSTANT,
 )
 
+_DAY_PROFILE = {
+    "is_spring_forward_day": _FLAG,
+    "is_autumn_fallback_day": _FLAG,
+    "is_expected_dst_transition_day": _FLAG,
+    "measurements_in_day": _LONG,
+    "distinct_clock_hours_in_day": _LONG,
+    "expected_measurements_in_day": _INT,
+    "expected_distinct_clock_hours_in_day": _INT,
+    "is_complete_day_series": _FLAG,
+    "has_repeated_clock_hour": _FLAG,
+    "has_missing_clock_hour": _FLAG,
+    "has_repeated_or_skipped_clock_hour": _FLAG,
+    "has_unexpected_clock_pattern": _FLAG,
+}
+DAY_PROFILE_COLUMNS = list(_DAY_PROFILE)
+
+HOURLY_FACT_ROWS = _table(
+    station_key=_TEXT,
+    indicator_key=_TEXT,
+    date_key=_INT,
+    hour_key=_INT,
+    hour_occurrence_in_day=_INT,
+    slot_sequence_in_day=_LONG,
+    source_type=_TEXT,
+    station_id=_LONG,
+    observed_date=_DATE,
+    observed_at=_WALL_CLOCK,
+    observed_at_local=_WALL_CLOCK,
+    observed_clock_hour=_INT,
+    source_timezone_name=_TEXT,
+    indicator_code=_TEXT,
+    value_numeric=_DOUBLE,
+    source_row_hash=_TEXT,
+    extracted_at=_INSTANT,
+    **_DAY_PROFILE,
+)
+
+POLLEN_FACT_ROWS = _table(
+    station_key=_TEXT,
+    indicator_key=_TEXT,
+    date_key=_INT,
+    source_type=_TEXT,
+    station_id=_LONG,
+    observed_date=_DATE,
+    observed_at=_WALL_CLOCK,
+    indicator_code=_TEXT,
+    indicator_name=_TEXT,
+    value_numeric=_DOUBLE,
+    measurements_in_day=_LONG,
+    extracted_at=_INSTANT,
+)
+
 INDICATOR_NAMES = _table(source_type=_TEXT, indicator_code=_TEXT, indicator_name=_TEXT)
 
 _HOUR_FIELDS = {

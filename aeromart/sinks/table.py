@@ -44,7 +44,11 @@ class Snapshot:
 
 
 class Table:
-    """A keyed table, optionally partitioned by the month or day of the column ``dated_by``."""
+    """A keyed table, optionally partitioned by the month or day of the column ``dated_by``.
+
+    Rows are shuffled into their periods as they are written, unless they come ``clustered`` by
+    date already.
+    """
 
     def __init__(
         self,
@@ -55,6 +59,7 @@ class Table:
         key: Sequence[str] = (),
         dated_by: str | None = None,
         period: str = "month",
+        clustered: bool = False,
     ) -> None:
         if period not in PERIOD_LENGTHS:
             raise ValueError(f"period must be one of {PERIOD_LENGTHS}, not {period!r}")
@@ -64,6 +69,7 @@ class Table:
         self.key = list(key)
         self.dated_by = dated_by
         self.period = period if dated_by else None
+        self.clustered = clustered
 
     def snapshot(self) -> Snapshot:
         folder = self._snapshots()
@@ -92,6 +98,8 @@ class Table:
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that these rows fall in; the calendar bounds their number."""
+        if not self.dated_by:
+            return [] if rows.isEmpty() else [_UNDATED]
         return [row[0] for row in rows.select(self._period_start()).distinct().collect()]
 
     def create(self) -> None:
@@ -170,14 +178,11 @@ class Table:
         if not self.dated_by:
             rows.write.parquet(path)
             return
-        # Rebalancing splits a large period over many tasks and gathers small ones into few files.
-        (
-            rows.withColumn(_PERIOD, self._period_start())
-            .hint("rebalance", _PERIOD)
-            .sortWithinPartitions(_PERIOD, *self.key)
-            .write.partitionBy(_PERIOD)
-            .parquet(path)
-        )
+        rows = rows.withColumn(_PERIOD, self._period_start())
+        if not self.clustered:
+            # This splits a large period over many tasks and gathers small ones into few files.
+            rows = rows.hint("rebalance", _PERIOD)
+        rows.sortWithinPartitions(_PERIOD, *self.key).write.partitionBy(_PERIOD).parquet(path)
 
     def _folders_of(self, write: str) -> dict[str, str]:
         if not self.dated_by:
@@ -186,14 +191,12 @@ class Table:
         return {n.partition("=")[2]: f"{write}/{n}" for n in names if n.startswith(_PERIOD)}
 
     def _period_start(self) -> Column:
-        if not self.dated_by:
-            return F.lit(_UNDATED)
         day = F.col(self.dated_by).cast("date")
         start = F.trunc(day, "month") if self.period == "month" else day
         return F.coalesce(start.cast("string"), F.lit(_UNDATED))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).to(self.schema) if self.schema else rows
+        return rows.selectExpr(*self.schema.names).to(self.schema) if self.schema else rows
 
     def _publish(self, snapshot: Snapshot) -> None:
         self._snapshots().publish(_snapshot_name(snapshot.version), json.dumps(asdict(snapshot)))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from aeromart import schemas
-from aeromart.schemas import HOURLY_FACT, NATURAL_KEY, POLLEN_FACT
+from aeromart.schemas import HOURLY_FACT, NATURAL_KEY, POLLEN_FACT, SERIES
 from aeromart.sinks.table import Table
 
 STAR_DIMENSIONS = (
@@ -58,10 +58,10 @@ class Warehouse:
             dated_by="observed_at",
         )
 
-        fact_order = ["station_id", "indicator_code", "observed_at"]
+        fact = partial(mart, key=[*SERIES, "observed_at"], dated_by="observed_date")
         self.star = {name: mart(name) for name in STAR_DIMENSIONS} | {
-            name: mart(name, key=fact_order, dated_by="observed_date")
-            for name in (HOURLY_FACT, POLLEN_FACT)
+            HOURLY_FACT: fact(HOURLY_FACT, schema=schemas.HOURLY_FACT_ROWS, clustered=True),
+            POLLEN_FACT: fact(POLLEN_FACT, schema=schemas.POLLEN_FACT_ROWS),
         }
         self.check_results = mart("check_results")
 

@@ -21,15 +21,17 @@ from aeromart.functions import clock
 from aeromart.functions.keys import is_air_quality
 from aeromart.operators import facts
 from aeromart.operators.deliveries import DELIVERY_ORDER, current_rows
+from aeromart.operators.merging import newest_per_key
 from aeromart.operators.runs import SUCCESS
 from aeromart.operators.slots import measure_columns
-from aeromart.runtime import empty_table, materialized
+from aeromart.runtime import concurrently, empty_table, materialized
 from aeromart.schemas import NATURAL_KEY, SERIES
 from aeromart.sinks.table import Table
 from aeromart.streaming import runner
 
 Step = Callable[[DataFrame], DataFrame]
 
+_RUN_DAY = ("source_type", "run_date")
 _SLOT = ("station_id", "hour_start", "hour_occurrence_in_day")
 _SERIES_DAY = ("station_id", "indicator_code", "observed_date")
 
@@ -68,22 +70,26 @@ class CorrectableSummary:
 
     def table(self, spark: SparkSession, folder: str) -> Table:
         nothing = self.with_key(empty_table(spark, self.input_schema))
-        schema = self.summarize(nothing).schema.toNullable()
-        return Table(spark, f"{folder}/current", schema=schema, key=self.key, dated_by=self.dated_by)
+        path, schema = f"{folder}/current", self.summarize(nothing).schema.toNullable()
+        return Table(spark, path, schema=schema, key=self.key, dated_by=self.dated_by)
 
     def start(self, rows: DataFrame, folder: str, *, interval: str | None = None) -> StreamingQuery:
         spark = rows.sparkSession
         summary = self.table(spark, folder)
-        readings = Table(spark, f"{folder}/readings", key=NATURAL_KEY, dated_by="observed_at")
+        layout = {"schema": self.input_schema, "key": NATURAL_KEY, "dated_by": "observed_at"}
+        readings = Table(spark, f"{folder}/readings", **layout)
 
         def publish(delivered: DataFrame) -> None:
             with materialized(current_rows(delivered), "delivered") as batch:
-                periods = readings.upsert(batch, version=DELIVERY_ORDER)
-                if periods:
-                    touched = self.with_key(batch).select(*self.key)
-                    stored = self.with_key(readings.read(periods))
-                    groups = stored.join(touched, list(self.key), "left_semi")
-                    summary.upsert(self.summarize(groups), periods=periods)
+                periods = readings.periods_of(batch)
+                new, stored = self.with_key(batch), self.with_key(readings.read(periods))
+                touched = stored.join(new, list(self.key), "left_semi").unionByName(new)
+                groups = self.summarize(newest_per_key(touched, NATURAL_KEY, DELIVERY_ORDER))
+                concurrently(
+                    spark,
+                    lambda: readings.upsert(batch, version=DELIVERY_ORDER, periods=periods),
+                    lambda: summary.upsert(groups, periods=periods),
+                )
 
         air = rows.where(is_air_quality())
         return runner.start(air, publish, f"{folder}/progress", interval=interval)
@@ -148,7 +154,7 @@ LiveTable = RunningAggregate | CorrectableSummary
 
 LIVE_TABLES: Mapping[str, LiveTable] = {
     "latest_readings": RunningAggregate(schemas.MEASUREMENTS, tuple(SERIES), latest_readings),
-    "run_health": RunningAggregate(schemas.INGESTION_AUDIT, ("source_type", "run_date"), run_health),
+    "run_health": RunningAggregate(schemas.INGESTION_AUDIT, _RUN_DAY, run_health),
     "hourly_slots": CorrectableSummary(_SLOT, "hour_start", _with_slot, _wide_slots),
     "day_completeness": CorrectableSummary(_SERIES_DAY, "observed_date", facts.dated, _judged_days),
 }

@@ -35,7 +35,7 @@ ODD_LABELS = [
     "😀😀",
     "ﬁne",
 ]
-ODD_NAMES = ['Say "hi", then\\', " padded ", "two\nlines", "a\r\nb", "", None, "#1", "Pärnaõis", "007"]
+ODD_NAMES = ['Say "hi", then\\', " padded ", "two\nlines", "a\r\nb", "", None, "#1", "Õis", "007"]
 VALUE_TEXTS = ["1,8", "3 061,5", "3 061", '"0,5"', "\t7.\n", "-", "N/A", "", None, 17.0, 4, "1e2"]
 
 
@@ -93,7 +93,8 @@ def _measurements(chance: random.Random) -> list[dict]:
     for station, kind in [(1, "pollen"), (7, "pollen"), (8, "pollen"), (1, "Pollen"), (2, "")]:
         for offset in chance.sample(range(90), 60):
             time = at("2025-12-13") + timedelta(days=offset, hours=chance.choice([0, 12]))
-            rows += [reading(time, value(40), c, station=station, kind=kind) for c in ("elm", "oak")]
+            for code in ("elm", "oak"):
+                rows.append(reading(time, value(40), code, station=station, kind=kind))
     for hour, name in enumerate(["Älder", "Alder", "😀lder", "￮lder"]):
         time = f"2026-03-01 0{hour}:00"
         rows.append(reading(time, 2.0, "alder", station=7, kind="pollen", indicator_name=name))
@@ -202,7 +203,7 @@ def _catalogs() -> dict[str, list]:
 
 def _configuration(chance: random.Random) -> dict[str, list]:
     sources = [(n, "air_quality") for n in [*AIR_STATIONS, 50]] + [(n, "pollen") for n in (1, 7, 8)]
-    blocked = [None, *map(day, ["2020-01-01", "2026-02-28", "2026-03-01", "2026-03-12", "2031-01-01"])]
+    blocked = [None, *map(day, "2020-01-01 2026-02-28 2026-03-01 2026-03-12 2031-01-01".split())]
     register = [
         {
             "station_key": f"{kind}:{station}",
@@ -236,7 +237,7 @@ def _configuration(chance: random.Random) -> dict[str, list]:
 
 
 def _audit(chance: random.Random) -> list[dict]:
-    rows = []
+    rows, statuses = [], ["success", "success", "Success"]
     for number in chance.sample(range(1000), 80):
         station = chance.choice([1, 2, 3, 99, None])
         start = datetime(2019, 6, 1, 23, tzinfo=timezone.utc) + timedelta(chance.randrange(2600))
@@ -253,7 +254,7 @@ def _audit(chance: random.Random) -> list[dict]:
                 "records_upserted": chance.randrange(99),
                 "duplicate_records": 0,
                 "split_events": chance.randrange(3),
-                "status": "failed" if station == 3 else chance.choice(["success"] * 2 + ["Success"]),
+                "status": "failed" if station == 3 else chance.choice(statuses),
                 "created_at": NOW - timedelta(hours=chance.choice([1, 13, 37])),
             }
         )

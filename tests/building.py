@@ -88,7 +88,9 @@ def measurements(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, schemas.MEASUREMENTS, rows)
 
 
-def element(time: object, value: object = "1,5", indicator: object = 21, station: object = 8) -> dict:
+def element(
+    time: object, value: object = "1,5", indicator: object = 21, station: object = 8
+) -> dict:
     return {"measured": str(time), "value": value, "station": station, "indicator": indicator}
 
 
@@ -136,7 +138,7 @@ def indicator_document(codes: dict[int, str]) -> str:
 def indicators(spark: SparkSession) -> DataFrame:
     columns = "api_type string, indicator_id long, indicator_code string, indicator_name string"
     families = {"INDICATOR": AIR_IDS | {77: "pm10"}, "POLLEN": POLLEN_IDS}
-    rows = [(api, n, code, code.upper()) for api, ids in families.items() for n, code in ids.items()]
+    rows = [(api, n, code, code.upper()) for api in families for n, code in families[api].items()]
     return frame(spark, columns, rows)
 
 

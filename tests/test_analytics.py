@@ -31,8 +31,8 @@ def test_the_utc_timeline_agrees_with_the_zone_database_for_two_years(spark):
         for number, time in enumerate(local)
     ]
     stored = measurements(spark, [*rows, reading("2025-03-30 03:59", -1.0)])
-    timeline = timeseries.utc_timeline(stored)
-    assert tuples(timeline, "value_numeric", "observed_at_utc") == [(-1, None), *enumerate(instants)]
+    timeline = tuples(timeseries.utc_timeline(stored), "value_numeric", "observed_at_utc")
+    assert timeline == [(-1, None), *enumerate(instants)]
 
 
 def test_gaps_are_found_within_and_between_days_but_not_in_the_skipped_hour(spark):
@@ -56,7 +56,8 @@ def test_rolling_means_reach_across_the_blocks_of_a_long_series(spark):
 
 
 def test_the_skipped_hour_breaks_an_episode_only_if_it_was_reported(spark):
-    high = [reading(f"2025-03-30 0{h}:00", 60.0, station=s) for h in (1, 2, 4, 5) for s in (1, 2, 3)]
+    times = [f"2025-03-30 0{hour}:00" for hour in (1, 2, 4, 5)]
+    high = [reading(time, 60.0, station=station) for time in times for station in (1, 2, 3)]
     reported = [reading("2025-03-30 03:00", v, station=s) for s, v in [(2, None), (3, 99.0)]]
     episodes = timeseries.pollution_episodes(measurements(spark, high + reported))
     assert tuples(episodes, "station_id", "hour_count", "peak_hour") == [

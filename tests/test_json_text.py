@@ -24,8 +24,8 @@ def _strictly_parsed(text: str) -> object:
 def _damaged_documents(count: int) -> list[str]:
     """Made-up documents, most of them corrupted on purpose by a few random edits."""
     chance = random.Random(0)
-    sound = ['[{"a":"x"},{"a":"y","b":[1,{}]}]', '[{"a":"x"},null,7,"{\\"a\\":\\"z\\"}",[{}]]', "[]"]
-    sound += ['{"a":"x"}', '"[1]"', "null", '["\\u007b}", "", {}]']
+    sound = ['[{"a":"x"},{"a":"y","b":[1,{}]}]', '[{"a":"x"},null,7,"{\\"a\\":\\"z\\"}",[{}]]']
+    sound += ["[]", '{"a":"x"}', '"[1]"', "null", '["\\u007b}", "", {}]']
     scraps = [*"[]{}\",:' \\\n0", "null", "NaN", ',"k":1', "\N{BYTE ORDER MARK}", "//", ""]
     documents = []
     for _ in range(count):

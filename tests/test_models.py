@@ -103,4 +103,5 @@ def test_only_stations_with_all_24_hours_get_a_profile(spark):
     hours = clock_hours("2026-03-10")
     rows = [reading(time, 1.0 + 2 * (time.hour % 2)) for time in hours]
     rows += [reading(time, float(time.hour), station=4) for time in hours]
-    assert tuples(profiles.station_profiles(measurements(spark, rows))) == [(8, 24, [0.5, 1.5] * 12)]
+    shapes = profiles.station_profiles(measurements(spark, rows))
+    assert tuples(shapes) == [(8, 24, [0.5, 1.5] * 12)]

@@ -47,13 +47,13 @@ def test_an_hourly_window_ends_at_23_sharp_and_a_daily_one_at_midnight(spark):
 
 def test_repeats_are_numbered_within_a_payload_by_code_and_fingerprinted_by_raw_text(spark):
     time = "2025-03-30 03:00:00"
-    body = [element(time, " 1,8 "), element(time, 2, indicator=23), element(time, None, indicator=77)]
+    body = [element(time, " 1,8 "), element(time, 2, 23), element(time, None, indicator=77)]
     judged = _judged(spark, payload(1, body, "2025-03-30"), payload(2, body[:1], "2025-03-30"))
 
     def fingerprint(tail: str) -> str:
         return hashlib.sha1(f"air_quality|8|2025-03-30T03:00:00|{tail}".encode()).hexdigest()
 
-    columns = ["payload_id", "position", "local_hour_occurrence", "value_numeric", "source_row_hash"]
+    columns = "payload_id position local_hour_occurrence value_numeric source_row_hash".split()
     assert tuples(payloads.normalize(judged), *columns) == [
         (1, 1, 1, 1.8, fingerprint("pm10|1|1,8")),
         (1, 2, 1, 2.0, fingerprint("pm2_5|1|2")),
@@ -93,8 +93,9 @@ def test_a_staggered_day_is_repaired_but_one_shifted_series_goes_unnoticed(spark
     responses = [payload(1, [*shifted, unknown], **one_day), payload(2, shifted[:24], **one_day)]
     elements = wide.judge_known_indicators(building.payloads(spark, responses))
 
-    verdicts = tuples(wide.stagger_verdicts(elements), "payload_id", "distinct_times", "is_staggered")
-    assert verdicts == [(1, 32, True), (2, 24, False)]
+    verdicts = wide.stagger_verdicts(elements)
+    found = tuples(verdicts, "payload_id", "distinct_times", "is_staggered")
+    assert found == [(1, 32, True), (2, 24, False)]
     repaired = wide.repair_staggered(elements, building.stations(spark)).where("payload_id = 1")
     assert tuples(wide.wide_rows(repaired), "observed_at", "pm10", "temp") == [
         (time, time.hour, time.hour) for time in clock_hours("2026-03-10")

@@ -67,7 +67,7 @@ def test_sources_are_chosen_before_the_catalog_is_consulted(spark):
         ),
     ],
 )
-def test_the_next_range_follows_from_the_watermarks(spark, stored, reason, from_date, to_date, target):
+def test_the_watermarks_decide_the_next_range(spark, stored, reason, from_date, to_date, target):
     def dated(text):
         return text and day(text if len(text) == 10 else f"2026-{text}")
 

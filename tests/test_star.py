@@ -33,7 +33,7 @@ def test_a_day_is_judged_against_its_daylight_saving_length(spark):
         ("2025-10-26", FULL_DAY, (24, 24, False, False, False)),
         ("2025-10-27", [*_without(5), 3], (24, 23, False, True, True)),
     ]
-    rows = [row for n, (date, hours, _) in enumerate(cases) for row in _series(date, hours, f"c{n}")]
+    rows = [row for n, case in enumerate(cases) for row in _series(*case[:2], code=f"c{n}")]
     found = tuples(
         facts.daily_series_stats(measurements(spark, rows)),
         "indicator_key",
@@ -49,13 +49,15 @@ def test_a_day_is_judged_against_its_daylight_saving_length(spark):
 def test_a_repeated_hour_is_two_slots_in_the_star_and_one_row_in_the_flat_view(spark):
     time = "2025-10-26 03:00"
     stored = measurements(spark, [reading(time, 9.0), reading(time, None, occurrence=2)])
-    assert tuples(slots.hourly_slots(stored), "slot_sequence_in_day", "pm10") == [(0, 9.0), (1, None)]
+    hourly = slots.hourly_slots(stored)
+    assert tuples(hourly, "slot_sequence_in_day", "pm10") == [(0, 9.0), (1, None)]
     assert tuples(flat.air_quality_hourly(stored), "day_short", "pm10") == [("Sun", 9.0)]
 
 
 def test_an_incomplete_series_flags_only_the_slots_that_it_is_in(spark):
     stored = _series("2026-03-10", FULL_DAY) + _series("2026-03-10", [7], code="soot")
-    flagged = slots.hourly_slots(measurements(spark, stored)).where("any_indicator_has_clock_anomaly")
+    hourly = slots.hourly_slots(measurements(spark, stored))
+    flagged = hourly.where("any_indicator_has_clock_anomaly")
     assert tuples(flagged, "hour_key", "indicators_present_in_slot") == [(7, 2)]
 
 
@@ -76,17 +78,18 @@ def test_the_flat_views_take_a_station_and_a_list_of_measures(spark):
     view = flat.air_quality_hourly(stored, station_id=8, measures=["soot"])
     assert "wd10" not in view.columns
     assert tuples(view, "station_id", "soot", "wind_sector") == [(8, 90.0, "E")]
-    assert tuples(flat.pollen_daily(stored, station_id=25), "observed_date") == [(day("2026-03-10"),)]
+    pollen = flat.pollen_daily(stored, station_id=25)
+    assert tuples(pollen, "observed_date") == [(day("2026-03-10"),)]
     assert flat.pollen_daily(stored, station_id=8).isEmpty()
     with pytest.raises(ValueError, match="letters, digits"):
         flat.air_quality_hourly(stored, measures=["pm10'"])
 
 
 def test_the_canonical_name_is_the_longest_and_then_the_greatest(spark):
-    names = ["Temp", "Temp", "Temperature A", "Temperature B", "Z"]
+    names = ["Temp", "Temp", "Temp at A", "Temp at B", "Z"]
     rows = [reading(f"2026-03-10 0{n}:00", indicator_name=name) for n, name in enumerate(names)]
     dimension = dimensions.dim_indicator(measurements(spark, rows))
-    assert tuples(dimension, "indicator_name", "source_name_variant_count") == [("Temperature B", 4)]
+    assert tuples(dimension, "indicator_name", "source_name_variant_count") == [("Temp at B", 4)]
 
 
 def test_completeness_ignores_daylight_saving_and_rounds_half_up(spark):

@@ -24,7 +24,8 @@ def table(spark, warehouse):
 
 
 def _values(rows):
-    return [row[-1] for row in tuples(rows, "observed_at", "local_hour_occurrence", "value_numeric")]
+    in_order = tuples(rows, "observed_at", "local_hour_occurrence", "value_numeric")
+    return [value for *_, value in in_order]
 
 
 def test_an_upsert_rewrites_only_its_periods_and_never_deletes(spark, table):
@@ -52,7 +53,7 @@ def test_a_write_whose_tasks_fail_loses_no_row(spark, table):
     assert _values(table.read()) == [1.0, 2.0, 3.0]
 
 
-def test_a_stop_just_before_publishing_loses_no_row_and_a_rerun_completes(spark, table, monkeypatch):
+def test_a_stop_before_publishing_loses_no_row_and_a_rerun_completes(spark, table, monkeypatch):
     def stop(*_):
         raise InterruptedError
 

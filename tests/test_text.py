@@ -78,7 +78,7 @@ def test_reads_text(spark, function, cases):
     assert dict(zip(cases, evaluate(spark, "string", cases, function(F.col("x"))))) == cases
 
 
-_PIECES = ["<", ">", "<b>", "&amp;", "&#x41;", "&", "%", " ", "\n", "_", ".", "Ü", "²", "㎍", "a", "1"]
+_PIECES = ["<b>", "&amp;", "&#x41;", *"<>&% \n_.Ü²㎍a1"]
 
 
 @settings(max_examples=4, deadline=None, database=None)
