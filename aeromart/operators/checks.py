@@ -148,9 +148,9 @@ def row_violations(
             conditions.append(~value.isin(*check.values))
         elif check.kind == RELATIONSHIPS:
             found = f"{check.subject}_in_{check.parent}"
-            known = models[check.parent].select(value.alias("parent_key"))
-            matches = known.where(F.col("parent_key") == value.outer())
-            rows = rows.withColumn(found, matches.exists())
+            # Under its own name the key would resolve to the parent's column and always match.
+            matches = models[check.parent].where(value == F.col("sought_key").outer())
+            rows = rows.withColumn("sought_key", value).withColumn(found, matches.exists())
             conditions.append(value.isNotNull() & ~F.col(found))
         else:
             raise ValueError(f"{check.kind!r} is not a check of single rows")
