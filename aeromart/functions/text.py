@@ -58,7 +58,9 @@ def is_missing_reading(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A number that may be in quotes, have a decimal comma and have spaces between thousands."""
-    compact = F.translate(_unquoted(text), "," + THOUSANDS_SEPARATORS, ".")
+    compact = F.replace(_unquoted(text), F.lit(","), F.lit("."))
+    for separator in THOUSANDS_SEPARATORS:
+        compact = F.replace(compact, F.lit(separator))
     return F.when(compact.rlike(_DECIMAL), compact.try_cast("double"))
 
 

@@ -16,7 +16,7 @@ from aeromart.operators.star_checks import KEY_CHECKS
 from aeromart.plans import marts
 from aeromart.plans.deliveries import upsert_deliveries
 from aeromart.queries.workspace import NOW, register_seeds, warehouse_copy
-from aeromart.runtime import concurrently, literal_table, scratch_folder
+from aeromart.runtime import concurrently, literal_table, materialize, scratch_folder
 from aeromart.schemas import HOURLY_FACT, POLLEN_FACT
 from aeromart.sinks.warehouse import Warehouse
 from aeromart.sources.csv_files import read_csv, write_csv
@@ -91,7 +91,7 @@ def measurements_long(spark: SparkSession, folder: str) -> DataFrame:
         facts.stage(measurements),
         facts.hourly_fact(measurements),
         _register(spark, folder),
-        dimensions.dim_indicator(measurements),
+        materialize(dimensions.dim_indicator(measurements), "dim-indicator"),
     )
 
 

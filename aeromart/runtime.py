@@ -98,8 +98,7 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]]) -> Dat
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def log_findings(findings: DataFrame, title: str) -> int:
