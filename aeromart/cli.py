@@ -10,6 +10,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 from aeromart import schemas
 from aeromart.operators import runs, watermarks
 from aeromart.operators.catalogs import configured_sources
+from aeromart.operators.date_ranges import with_range
 from aeromart.operators.status import RECENT_RUNS
-from aeromart.plans import backfill, fetch, flat, marts, status, wide
+from aeromart.plans import backfill, flat, marts, status, wide
 from aeromart.plans.bootstrap import bootstrap
 from aeromart.plans.deliveries import upsert_deliveries
+from aeromart.plans.fetch import FetchedBatch, Fetcher
 from aeromart.plans.incremental import IncrementalJob
 from aeromart.plans.load import load_range
 from aeromart.plans.progress import CHECKS_FAILED, LOAD_FAILED
@@ -57,7 +60,7 @@ _OPTIONS = {
     "source-key": {"action": "extend", "type": lambda keys: keys.split(","), "dest": "keys"},
     "max-days": {"type": int, "default": watermarks.MAX_DAYS_PER_RUN},
     "chunk-days": {"type": int, "default": backfill.CHUNK_DAYS},
-    "url": {"required": True, "help": "base address of the monitoring service"},
+    "url": {"help": "fetch from this service, instead of reading what has already landed"},
     "locale": {"default": HttpService.locale},
     "timeout": {"type": float, "default": HttpService.timeout_seconds, "help": "seconds"},
     "attempts": {"type": int, "default": FetchPolicy.attempts},
@@ -77,8 +80,7 @@ _OPTIONS = {
     "csv": {"nargs": 2, "action": "append", "default": [], "metavar": ("VIEW", "PATH")},
 }
 _WAREHOUSE = "warehouse mart period"
-_FEED = "landing settings landed-since"
-_SERVICE = "landing settings url locale timeout attempts connections"
+_FEED = "landing settings landed-since url locale timeout attempts connections"
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 
 
@@ -97,35 +99,18 @@ def _bootstrap(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
-@_command("fetch", _SERVICE, "from-date to-date source-key")
+@_command("fetch", _FEED, "from-date to-date source-key")
 def _fetch(spark: SparkSession, args: Arguments) -> bool:
-    """Land the catalogs and a date range from the monitoring service."""
-    requests = fetch.fetch_range(
-        from_date=args.from_date,
-        to_date=args.to_date or _today(args),
-        source_keys=args.keys,
-        **_fetch_arguments(spark, args),
-    )
-    return _report(requests, "outcome", FAILED)
-
-
-@_command("fetch-due", _WAREHOUSE, _SERVICE, "from-date today max-days")
-def _fetch_due(spark: SparkSession, args: Arguments) -> bool:
-    """Land the dates that the next incremental run will load."""
-    plan = watermarks.plan_increment(
-        configured_sources(_settings(spark, args)),
-        _warehouse(spark, args).watermarks.read(),
-        _today(args),
-        bootstrap_date=args.from_date,
-        max_days=args.max_days,
-    )
-    requests = fetch.fetch_ranges(plan.where("has_work"), **_fetch_arguments(spark, args))
-    return _report(requests, "outcome", FAILED)
+    """Land the catalogs and a date range from the monitoring service, without loading them."""
+    if not args.url:
+        raise ValueError("there is nothing to fetch from without --url")
+    _, batch = _fetch_range(spark, args)
+    return _report(batch.request_log(), "outcome", FAILED)
 
 
 @_command("load", _WAREHOUSE, _FEED, "from-date to-date source-key dry-run refresh-dimensions")
 def _load(spark: SparkSession, args: Arguments) -> bool:
-    """Validate, upsert and audit a date range of landed responses."""
+    """Validate, upsert and audit a date range of responses."""
     load = load_range(
         _warehouse(spark, args),
         _feed(spark, args),
@@ -142,14 +127,16 @@ def _load(spark: SparkSession, args: Arguments) -> bool:
 @_command("incremental", _WAREHOUSE, _FEED, "seeds from-date today max-days strict catch-up")
 def _incremental(spark: SparkSession, args: Arguments) -> bool:
     """Load each source's next dates, refresh and check the marts, and record progress."""
+    fetcher = _fetcher(args) if args.url else None
     job = IncrementalJob(
         _warehouse(spark, args),
-        _feed(spark, args),
+        fetcher.open_feed(_settings(spark, args)) if fetcher else _feed(spark, args),
         Seeds.read(spark, args.seeds),
         _today(args),
         bootstrap_date=args.from_date,
         max_days=args.max_days,
         strict=args.strict,
+        fetcher=fetcher,
     )
     outcome = job.catch_up() if args.catch_up else job.run()
     return _report(outcome, "status", LOAD_FAILED, CHECKS_FAILED)
@@ -178,12 +165,14 @@ def _backfill(spark: SparkSession, args: Arguments) -> bool:
     return _report(outcome, "status", LOAD_FAILED, CHECKS_FAILED)
 
 
-@_command("load-wide", _WAREHOUSE, _FEED, "mode")
+@_command("load-wide", _WAREHOUSE, _FEED, "mode from-date to-date source-key")
 def _load_wide(spark: SparkSession, args: Arguments) -> bool:
     """Load air-quality responses straight into the wide hourly table."""
     feed = _feed(spark, args)
-    verdicts = wide.load_wide(_warehouse(spark, args), feed.payloads, feed.stations, args.mode)
-    return _report(verdicts.where("is_staggered OR NOT is_usable"), "is_usable", False)
+    chosen = runs.payloads_of_runs_in_range(feed.payloads, _ranges(feed.settings, args))
+    refused = wide.load_wide(_warehouse(spark, args), chosen, feed.stations, args.mode)
+    _print(refused)
+    return refused.isEmpty()
 
 
 @_command("upsert", _WAREHOUSE, "input")
@@ -267,18 +256,28 @@ def _settings(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _feed(spark: SparkSession, args: Arguments) -> Feed:
+    if args.url:
+        feed, batch = _fetch_range(spark, args)
+        return replace(feed, payloads=batch.payloads())
     payloads = landing.read_payloads(spark, args.landing, from_date=args.landed_since)
     return Feed.from_landing(payloads, _settings(spark, args), args.landing)
 
 
-def _fetch_arguments(spark: SparkSession, args: Arguments) -> dict:
-    return {
-        "settings": _settings(spark, args),
-        "service": HttpService(args.url, args.locale, args.timeout),
-        "folder": args.landing,
-        "policy": FetchPolicy(args.attempts),
-        "connections": args.connections,
-    }
+def _fetch_range(spark: SparkSession, args: Arguments) -> tuple[Feed, FetchedBatch]:
+    fetcher, settings = _fetcher(args), _settings(spark, args)
+    ranges = _ranges(settings, args)
+    feed = fetcher.open_feed(settings)
+    return feed, fetcher.fetch_ranges(feed, ranges)
+
+
+def _fetcher(args: Arguments) -> Fetcher:
+    service = HttpService(args.url, args.locale, args.timeout)
+    return Fetcher(service, args.landing, FetchPolicy(args.attempts), args.connections)
+
+
+def _ranges(settings: DataFrame, args: Arguments) -> DataFrame:
+    sources = configured_sources(settings, args.keys)
+    return with_range(sources, args.from_date, args.to_date or _today(args))
 
 
 def _today(args: Arguments) -> date:
@@ -289,7 +288,7 @@ def _print(rows: DataFrame) -> None:
     sys.stdout.writelines(f"{line}\n" for line in status.json_lines(rows))
 
 
-def _report(rows: DataFrame, column: str, *failures: object) -> bool:
+def _report(rows: DataFrame, column: str, *failures: str) -> bool:
     """Print a report and say whether it is free of ``failures``."""
     _print(rows)
     return rows.where(F.col(column).isin(*failures)).isEmpty()

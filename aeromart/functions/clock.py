@@ -37,9 +37,13 @@ def hours(count: Column | int) -> Column:
     return F.expr("INTERVAL 1 HOUR") * count
 
 
-def at_hour(day: Column, hour: Column | int = 0) -> Column:
-    """The wall-clock time at which ``hour`` starts on ``day``."""
-    return day.cast("timestamp_ntz") + hours(hour)
+def midnight(day: Column) -> Column:
+    """The wall-clock time at which ``day`` starts."""
+    return day.cast("timestamp_ntz")
+
+
+def at_hour(day: Column, hour: Column | int) -> Column:
+    return midnight(day) + hours(hour)
 
 
 def hour_index(time: Column) -> Column:

@@ -166,6 +166,5 @@ def unlisted_sources(registry: DataFrame) -> DataFrame:
 
 
 def blocked_dates(settings: DataFrame) -> DataFrame:
-    """One row per source and date that is known to be unsafe and is never loaded."""
-    dates = settings.select(*SOURCE, F.explode("blocked_dates").alias("blocked_date"))
-    return dates.dropna().distinct()
+    """Each source's dates that are known to be unsafe and are never loaded. They may repeat."""
+    return settings.select(*SOURCE, F.explode("blocked_dates").alias("blocked_date")).dropna()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aeromart import schemas
 from aeromart.functions import calendar, keys
-from aeromart.functions.clock import observed_date
+from aeromart.functions.clock import midnight, observed_date
 from aeromart.functions.text import parse_flag
 from aeromart.functions.wind import COMPASS, Sector
 from aeromart.runtime import literal_table
@@ -20,6 +20,21 @@ def dim_station(register: DataFrame) -> DataFrame:
     return register.withColumn("is_default", parse_flag(F.col("is_default")))
 
 
+def daily_inventory(measurements: DataFrame) -> DataFrame:
+    """Each day's ``row_count`` per source, and in other rows per indicator and name.
+
+    It stands in for the measurements, at a small fraction of their size, wherever all of history
+    is needed: in :func:`dim_date`, :func:`dim_indicator` and the row counts of sources.
+    """
+    day = ["observed_at", "source_type"]
+    by_source, by_name = ["station_id"], ["indicator_code", "indicator_name"]
+    return (
+        measurements.withColumn("observed_at", midnight(observed_date()))
+        .groupingSets([day + by_source, day + by_name], *day, *by_source, *by_name)
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def dim_date(measurements: DataFrame) -> DataFrame:
     """The dates on which something was measured. Days between them are not filled in."""
     day = F.col("date_value")
@@ -36,6 +51,7 @@ def dim_indicator(measurements: DataFrame) -> DataFrame:
     longest = F.expr("max_by(indicator_name, struct(length(indicator_name), indicator_name))")
     return (
         measurements.select("source_type", "indicator_code", "indicator_name")
+        .dropna()
         .distinct()
         .groupBy("source_type", "indicator_code")
         .agg(longest.alias("indicator_name"), F.count("*").alias("source_name_variant_count"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions import keys
-from aeromart.functions.clock import at_hour, observed_date
+from aeromart.functions.clock import at_hour, midnight, observed_date
 from aeromart.functions.text import message
 from aeromart.operators.merging import newest_per_key
 from aeromart.schemas import NATURAL_KEY, READING_COLUMNS, RUN, SOURCE
@@ -67,7 +67,7 @@ def _window_counts(payload_counts: DataFrame) -> DataFrame:
     first, last = F.col("first_observed_at"), F.col("last_observed_at")
     start, end = F.col("window_start"), F.col("window_end")
     daily = keys.is_pollen()
-    late = F.when(daily, first.cast("date") > start).otherwise(first > at_hour(start))
+    late = F.when(daily, first.cast("date") > start).otherwise(first > midnight(start))
     early = F.when(daily, last.cast("date") < end).otherwise(last < at_hour(end, 23))
     verdict = (
         F.when(first.isNull(), "empty")

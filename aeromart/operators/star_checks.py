@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aeromart.operators.checks import (
     ACCEPTED_VALUES,
@@ -92,19 +91,35 @@ KEY_CHECKS = [
 ALL_CHECKS = KEY_CHECKS + _each(NOT_NULL, _FURTHER_REQUIRED)
 
 
-def failing_stations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``station_key`` of each source with a fact row that fails a relationship or grain check.
+def station_day_verdicts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each station and date in the facts, and whether any of its rows ``fails`` a check.
 
-    Two hourly rows can share a slot only on a day flagged with a repeated clock hour, so the
-    rest of that fact is not shuffled.
+    The checks are the grain and every relationship but that to the station list. Two hourly rows
+    can share a slot only on a day flagged with a repeated clock hour, so no others are shuffled.
     """
     may_collide = {
         HOURLY_FACT: tables[HOURLY_FACT].where("has_repeated_clock_hour"),
         POLLEN_FACT: tables[POLLEN_FACT],
     }
-    found = []
+    station_day, findings = ["station_key", "observed_date"], []
     for fact, candidates in may_collide.items():
-        relationships = [check for check in _RELATIONSHIP_CHECKS if check.model == fact]
-        rows, is_orphan = row_violations(tables, fact, relationships)
-        found += [rows.where(reduce(or_, is_orphan)), repeated_keys(candidates, GRAINS[fact])]
-    return union_all(rows.select("station_key") for rows in found).distinct()
+        lookups = [c for c in _RELATIONSHIP_CHECKS if c.model == fact and c.parent != "dim_station"]
+        rows, is_orphan = row_violations(tables, fact, lookups)
+        collisions = repeated_keys(candidates, [*GRAINS[fact], "observed_date"])
+        findings += [
+            rows.select(*station_day, F.greatest(*is_orphan).alias("fails")),
+            collisions.select(*station_day, F.lit(True).alias("fails")),
+        ]
+    return union_all(findings).groupBy(*station_day).agg(F.bool_or("fails").alias("fails"))
+
+
+def failing_stations(verdicts: DataFrame, stations: DataFrame) -> DataFrame:
+    """The stations of :func:`station_day_verdicts` that have a failing day or are not listed."""
+    listed = stations.selectExpr("station_key", "true AS is_listed").distinct()
+    return (
+        verdicts.groupBy("station_key")
+        .agg(F.bool_or("fails").alias("fails"))
+        .join(listed, "station_key", "left")
+        .where("fails OR is_listed IS NULL")
+        .select("station_key")
+    )

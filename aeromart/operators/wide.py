@@ -87,21 +87,37 @@ def _is_staggered() -> Column:
     return F.expr("distinct_times > greatest(expected_hours, 0)")
 
 
-def repair_staggered(elements: DataFrame, stations: DataFrame) -> DataFrame:
-    """The known readings of usable payloads, those of staggered ones moved to their true hour."""
+def with_payload_verdict(elements: DataFrame) -> DataFrame:
+    """Mark each element with whether its payload is usable and whether it is staggered.
+
+    These are the :func:`stagger_verdicts` as windows, which need no second pass and no shuffle.
+    """
     payload = Window.partitionBy("payload_id")
     time_rank = F.dense_rank().over(payload.orderBy(F.asc_nulls_last("reported_at")))
-    distinct_times = F.max(F.when(F.isnotnull("reported_at"), F.col("time_rank")))
-    shift = F.coalesce(F.when(_is_staggered(), F.col("list_place")), F.lit(0))
     return (
-        elements.withColumn("time_rank", time_rank)
+        elements.withColumn("time_rank", F.when(F.isnull("reported_at"), 0).otherwise(time_rank))
         .withColumns(
             {
-                "distinct_times": distinct_times.over(payload),
-                "error_count": F.count("error").over(payload),
+                "distinct_times": F.max("time_rank").over(payload),
+                "is_usable": F.count("error").over(payload) == 0,
             }
         )
-        .where("error_count = 0 AND indicator_code IS NOT NULL")
+        .withColumn("is_staggered", _is_staggered())
+        .drop("time_rank", "distinct_times", "expected_hours")
+    )
+
+
+def refusals(judged: DataFrame) -> DataFrame:
+    """One row per payload that is not usable, with its first error as ``message``."""
+    errors = judged.where("error IS NOT NULL")
+    return errors.groupBy("payload_id").agg(F.min_by("message", "position").alias("message"))
+
+
+def repair_staggered(judged: DataFrame, stations: DataFrame) -> DataFrame:
+    """The readings of usable payloads, those of staggered ones moved to their true hour."""
+    shift = F.expr("if(is_staggered, coalesce(list_place, 0), 0)")
+    return (
+        judged.where("is_usable AND indicator_code IS NOT NULL")
         .join(_list_places(stations), ["station_id", "indicator_id"], "left")
         .select(
             "payload_id",

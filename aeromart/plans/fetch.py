@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Collection
-from datetime import date
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,51 +13,79 @@ from aeromart.functions.json_text import json_list_length
 from aeromart.functions.keys import AIR_API_TYPE, POLLEN_API_TYPE
 from aeromart.functions.text import message
 from aeromart.operators import catalogs, date_ranges
-from aeromart.runtime import literal_table, log_findings, materialize
+from aeromart.runtime import empty_table, literal_table, log_findings, materialize
+from aeromart.schemas import PAYLOADS
 from aeromart.sources import landing
+from aeromart.sources.feed import Feed
 from aeromart.sources.fetch import FAILED, SPLIT, fetch_documents, fetch_windows
 from aeromart.sources.service import INDICATORS, STATIONS, FetchPolicy, Service, ServiceError
 
-_CATALOG_FOLDERS = {STATIONS: "station_catalogs", INDICATORS: "indicator_catalogs"}
-
-
-def fetch_range(
-    settings: DataFrame,
-    service: Service,
-    folder: str,
-    from_date: date,
-    to_date: date,
-    *,
-    source_keys: Collection[str] | None = None,
-    policy: FetchPolicy = FetchPolicy(),
-    connections: int | None = None,
-) -> DataFrame:
-    """Land the catalogs and one range of the chosen sources. Returns the log of requests."""
-    sources = catalogs.configured_sources(settings, source_keys)
-    ranges = date_ranges.with_range(sources, from_date, to_date)
-    return fetch_ranges(ranges, settings, service, folder, policy=policy, connections=connections)
-
-
-def fetch_ranges(
-    ranges: DataFrame,
-    settings: DataFrame,
-    service: Service,
-    folder: str,
-    *,
-    policy: FetchPolicy = FetchPolicy(),
-    connections: int | None = None,
-) -> DataFrame:
-    """Like :func:`fetch_range`, with a range per source, such as that of an incremental plan."""
-    spark = ranges.sparkSession
-    if land_catalogs(catalog_requests(spark), service, folder, policy):
-        raise ServiceError("the service's catalogs could not be fetched", retriable=True)
-    stations = catalogs.station_catalog(landing.read_catalog(spark, folder, "station_catalogs"))
-    windows = plan_requests(ranges, settings, materialize(stations, "stations"))
-    return land_windows(windows, service, folder, policy, connections=connections)
+
+@dataclass(frozen=True)
+class FetchedBatch:
+    """The answers to one batch of requests, one row per range asked for."""
+
+    answers: DataFrame
+
+    def payloads(self) -> DataFrame:
+        """The responses as they were landed.
+
+        A range that failed for good is a payload without a body. That fails its source's run in
+        the load, so no watermark moves past the hole.
+        """
+        request = ["batch_id", "source_key", "window_start", "fetch_start", "fetch_end"]
+        leaves = self.answers.where(F.col("outcome") != SPLIT)
+        return leaves.withColumn("payload_id", F.xxhash64(*request)).select(*PAYLOADS.names)
+
+    def request_log(self) -> DataFrame:
+        """The answers with the number of rows that each returned in place of its body."""
+        return self.answers.withColumn("rows_returned", json_list_length("body")).drop("body")
+
+
+@dataclass(frozen=True)
+class Fetcher:
+    """Fetches from ``service`` into the landing ``folder``, ``connections`` requests at a time."""
+
+    service: Service
+    folder: str
+    policy: FetchPolicy = FetchPolicy()
+    connections: int | None = None
+
+    def open_feed(self, settings: DataFrame, requests: DataFrame | None = None) -> Feed:
+        """Fetch and land the catalogs. The feed that they make has no payloads yet."""
+        spark = settings.sparkSession
+        requests = catalog_requests(spark) if requests is None else requests
+        answers = materialize(fetch_documents(requests, self.service, self.policy), "catalogs")
+        complaint = message("%s document %s: %s", "endpoint", "document_id", "error")
+        failures = answers.where("error IS NOT NULL").select(complaint.alias("message"))
+        if log_findings(failures, "catalog requests failed"):
+            raise ServiceError("the service's catalogs could not be fetched", retriable=True)
+
+        stations = answers.where(F.col("endpoint") == STATIONS)
+        indicators = answers.where(F.col("endpoint") == INDICATORS)
+        landing.land_catalog(stations, self.folder, "station_catalogs")
+        landing.land_catalog(indicators, self.folder, "indicator_catalogs")
+        return Feed.from_documents(empty_table(spark, PAYLOADS), settings, stations, indicators)
+
+    def fetch_ranges(self, feed: Feed, ranges: DataFrame) -> FetchedBatch:
+        """Fetch and land each source's ``from_date`` to ``to_date``."""
+        return self.fetch_windows(plan_requests(feed, ranges))
+
+    def fetch_windows(self, windows: DataFrame) -> FetchedBatch:
+        """Fetch request windows and land them under one new batch id."""
+        answers = fetch_windows(windows, self.service, self.policy, connections=self.connections)
+        answers = materialize(answers.withColumn("batch_id", F.lit(str(uuid.uuid4()))), "answers")
+        complaint = message("%s %s..%s: %s", "source_key", "fetch_start", "fetch_end", "error")
+        failures = answers.where(F.col("outcome") == FAILED).select(complaint.alias("message"))
+        log_findings(failures, "requests failed")
+
+        batch = FetchedBatch(answers)
+        landing.land_payloads(batch.payloads(), self.folder)
+        return batch
 
 
 def catalog_requests(spark: SparkSession) -> DataFrame:
-    """The requests for the station list and both indicator lists, under an id that rises."""
+    """The requests for the station list and both indicator lists, under ids that rise."""
     wanted = [(STATIONS, None), (INDICATORS, AIR_API_TYPE), (INDICATORS, POLLEN_API_TYPE)]
     return literal_table(
         spark,
@@ -69,54 +96,12 @@ def catalog_requests(spark: SparkSession) -> DataFrame:
     )
 
 
-def land_catalogs(requests: DataFrame, service: Service, folder: str, policy: FetchPolicy) -> int:
-    """Fetch and land catalog documents. Returns the number that could not be had."""
-    answers = materialize(fetch_documents(requests, service, policy), "catalog-answers")
-    for endpoint, name in _CATALOG_FOLDERS.items():
-        documents = answers.where((F.col("endpoint") == endpoint) & F.isnull("error"))
-        landing.land_catalog(documents, folder, name)
-    failures = answers.where("error IS NOT NULL")
-    complaint = message("%s document %s: %s", "endpoint", "document_id", "error")
-    return log_findings(failures.select(complaint.alias("message")), "catalog requests failed")
-
-
-def plan_requests(ranges: DataFrame, settings: DataFrame, stations: DataFrame) -> DataFrame:
+def plan_requests(feed: Feed, ranges: DataFrame) -> DataFrame:
     """The request windows for ``ranges``, with warnings about the sources and dates left out."""
     bounds = ranges.select("source_key", "from_date", "to_date")
-    registry = catalogs.source_registry(settings, stations).join(bounds, "source_key")
+    registry = catalogs.source_registry(feed.settings, feed.stations).join(bounds, "source_key")
     registry = materialize(registry, "registry")
-    listed, blocked = registry.where("error IS NULL"), catalogs.blocked_dates(settings)
+    listed, blocked = registry.where("error IS NULL"), catalogs.blocked_dates(feed.settings)
     skipped = date_ranges.skipped_dates(listed, blocked).select("message")
     log_findings(catalogs.unlisted_sources(registry).unionByName(skipped), "not requested")
     return date_ranges.request_windows(listed, blocked)
-
-
-def land_windows(
-    windows: DataFrame,
-    service: Service,
-    folder: str,
-    policy: FetchPolicy,
-    *,
-    connections: int | None = None,
-) -> DataFrame:
-    """Fetch request windows and land them as one batch. Returns the log of requests.
-
-    A range that failed for good lands without a body. That fails its source's run in the load,
-    so no watermark moves past the hole.
-    """
-    batch_id = str(uuid.uuid4())
-    answers = fetch_windows(windows, service, policy, connections=connections)
-    answers = materialize(answers.withColumn("batch_id", F.lit(batch_id)), "answers")
-    payload_id = F.xxhash64("batch_id", "source_key", "window_start", "fetch_start", "fetch_end")
-    landing.land_payloads(
-        answers.where(F.col("outcome") != SPLIT).withColumn("payload_id", payload_id), folder
-    )
-    complaint = message("%s %s..%s: %s", "source_key", "fetch_start", "fetch_end", "error")
-    failures = answers.where(F.col("outcome") == FAILED).select(complaint.alias("message"))
-    log_findings(failures, "requests failed")
-    return request_log(answers)
-
-
-def request_log(answers: DataFrame) -> DataFrame:
-    """Answers with the number of rows that each returned in place of its body."""
-    return answers.withColumn("rows_returned", json_list_length("body")).drop("body")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aeromart.operators.catalogs import source_registry
 from aeromart.operators.checks import union_all
+from aeromart.operators.dimensions import daily_inventory
 from aeromart.operators.runs import payloads_of_runs_in_range
 from aeromart.operators.watermarks import (
     BOOTSTRAP_DATE,
@@ -23,6 +24,7 @@ from aeromart.operators.watermarks import (
     with_watermark,
 )
 from aeromart.plans.bootstrap import bootstrap
+from aeromart.plans.fetch import Fetcher
 from aeromart.plans.load import Load
 from aeromart.plans.marts import refresh_marts
 from aeromart.plans.progress import ADVANCED, NO_WORK, record_progress, with_stored_rows
@@ -40,7 +42,10 @@ _REPORT = "source_key from_date to_date rows_upserted stored_rows status waterma
 
 @dataclass(frozen=True)
 class IncrementalJob:
-    """``strict`` holds all watermarks if any source fails; ``on_step`` hears of finished steps."""
+    """Loads the feed's responses, or with a ``fetcher`` those that each run fetches for itself.
+
+    ``strict`` holds all watermarks if any source fails. ``on_step`` hears of each finished step.
+    """
 
     warehouse: Warehouse
     feed: Feed
@@ -50,6 +55,7 @@ class IncrementalJob:
     bootstrap_date: date = BOOTSTRAP_DATE
     max_days: int = MAX_DAYS_PER_RUN
     strict: bool = False
+    fetcher: Fetcher | None = None
     on_step: Callable[[str], None] = log.info
 
     def __post_init__(self) -> None:
@@ -63,9 +69,8 @@ class IncrementalJob:
         if plan.where("has_work").isEmpty():
             return self._idle_report(plan)
 
-        ranges = plan.where("has_work AND error IS NULL").select(*SOURCE, "from_date", "to_date")
-        due = payloads_of_runs_in_range(self.feed.payloads, ranges)
-        load = Load(due, self.feed.indicators, self.feed.settings, ranges)
+        ranges = plan.where("has_work AND error IS NULL")
+        load = Load(self._responses(ranges), self.feed.indicators, self.feed.settings, ranges)
         load.store(self.warehouse, self.now)
         self.on_step(MEASUREMENTS_STORED)
 
@@ -108,7 +113,12 @@ class IncrementalJob:
             max_days=self.max_days,
         ).drop("watermark_date")
 
+    def _responses(self, ranges: DataFrame) -> DataFrame:
+        if self.fetcher:
+            return self.fetcher.fetch_ranges(self.feed, ranges).payloads()
+        return payloads_of_runs_in_range(self.feed.payloads, ranges)
+
     def _idle_report(self, plan: DataFrame) -> DataFrame:
         idle = plan.withColumns({"rows_upserted": F.lit(0).cast("long"), "status": F.lit(NO_WORK)})
-        counted = with_stored_rows(idle, self.warehouse)
+        counted = with_stored_rows(idle, daily_inventory(self.warehouse.measurements.read()))
         return with_watermark(counted, self.warehouse.watermarks.read()).select(*_REPORT)

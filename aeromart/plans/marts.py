@@ -1,26 +1,27 @@
-"""Building, refreshing, publishing and checking the star schema."""
+"""Building, refreshing, publishing and checking the star schema.
+
+Each derived table remembers the version of the measurements that it was built from. A refresh
+reads and rewrites only the periods that changed since, so it also picks up what an earlier job
+loaded before it was stopped.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from aeromart.operators import dimensions, facts, slots, views
+from aeromart.operators import dimensions, facts, slots, star_checks, views
 from aeromart.operators.checks import CheckReport, run_checks
 from aeromart.operators.star_checks import ALL_CHECKS, KEY_CHECKS
 from aeromart.runtime import concurrently, literal_table, log
 from aeromart.schemas import HOURLY_FACT, POLLEN_FACT
+from aeromart.sinks.table import Table
 from aeromart.sinks.warehouse import Warehouse
 from aeromart.sources.seeds import Seeds
 
-DERIVED_TABLES: Mapping[str, Callable[[DataFrame], DataFrame]] = {
-    HOURLY_FACT: facts.clustered_hourly_fact,
-    POLLEN_FACT: facts.pollen_fact,
-    "dim_date": dimensions.dim_date,
-    "dim_indicator": dimensions.dim_indicator,
-}
+Periods = Collection[str] | None
 
 
 def build_marts(warehouse: Warehouse, seeds: Seeds) -> CheckReport:
@@ -34,40 +35,71 @@ def build_marts(warehouse: Warehouse, seeds: Seeds) -> CheckReport:
 def refresh_marts(
     warehouse: Warehouse, seeds: Seeds | None = None, *, rebuild: bool = False
 ) -> None:
-    """Make the stored tables equal to a full rebuild, rewriting only the periods that changed.
-
-    Each table remembers the version of the measurements that it was built from. A refresh
-    therefore also picks up what an earlier job loaded before it was stopped.
-    """
-    writes = [partial(refresh_table, warehouse, name, rebuild=rebuild) for name in DERIVED_TABLES]
+    """Make the stored tables equal to a full rebuild, and load ``seeds`` if they are given."""
+    star, inventory = warehouse.star, warehouse.inventory
+
+    def derive(table: Table, source: Table, build: Callable[[DataFrame], DataFrame]) -> None:
+        _refresh(warehouse, table, lambda periods: build(source.read(periods)), rebuild=rebuild)
+
+    def derive_dimensions() -> None:
+        derive(inventory, warehouse.measurements, dimensions.daily_inventory)
+        concurrently(
+            warehouse.spark,
+            partial(derive, star["dim_date"], inventory, dimensions.dim_date),
+            partial(derive, star["dim_indicator"], inventory, dimensions.dim_indicator),
+        )
+
+    writes = [
+        derive_dimensions,
+        partial(derive, star[HOURLY_FACT], warehouse.measurements, facts.clustered_hourly_fact),
+        partial(derive, star[POLLEN_FACT], warehouse.measurements, facts.pollen_fact),
+    ]
     if seeds:
-        writes += [partial(warehouse.star[name].replace, rows) for name, rows in _seeded(seeds)]
+        writes += [
+            partial(star["dim_station"].replace, dimensions.dim_station(seeds.register)),
+            partial(star["dim_wind_direction"].replace, seeds.wind_sectors),
+            partial(star["dim_time_hour"].replace, dimensions.dim_time_hour(warehouse.spark)),
+        ]
     concurrently(warehouse.spark, *writes)
 
 
-def refresh_table(warehouse: Warehouse, name: str, *, rebuild: bool = False) -> None:
-    """Bring one of the :data:`DERIVED_TABLES` up to date with the measurements."""
-    table, source = warehouse.star[name], warehouse.measurements.snapshot()
-    built, periods = table.snapshot(), None
+def failing_stations(warehouse: Warehouse) -> DataFrame:
+    """The stations with a stored fact row, of any date, that fails a relationship or grain check.
+
+    Call it after :func:`refresh_marts`. Only periods that changed are checked again. The station
+    list alone can turn an old verdict, so that lookup is always repeated, on one row per station.
+    """
+    _refresh(
+        warehouse,
+        warehouse.fact_verdicts,
+        lambda periods: star_checks.station_day_verdicts(stored_tables(warehouse, periods)),
+    )
+    stations = warehouse.star["dim_station"].read()
+    return star_checks.failing_stations(warehouse.fact_verdicts.read(), stations)
+
+
+def _refresh(
+    warehouse: Warehouse,
+    table: Table,
+    build: Callable[[Periods], DataFrame],
+    *,
+    rebuild: bool = False,
+) -> None:
+    built, source, periods = table.snapshot(), warehouse.measurements.snapshot(), None
     if built.source_version and not rebuild:
         if built.source_version == source.version:
             return
         if table.dated_by:
             periods = source.periods_written_after(built.source_version)
-    rows = DERIVED_TABLES[name](warehouse.measurements.read(periods))
-    table.replace(rows, periods=periods, source_version=source.version)
-
+    table.replace(build(periods), periods=periods, source_version=source.version)
 
-def _seeded(seeds: Seeds) -> list[tuple[str, DataFrame]]:
-    return [
-        ("dim_station", dimensions.dim_station(seeds.register)),
-        ("dim_wind_direction", seeds.wind_sectors),
-        ("dim_time_hour", dimensions.dim_time_hour(seeds.register.sparkSession)),
-    ]
 
-
-def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {name: table.read() for name, table in warehouse.star.items()}
+def stored_tables(warehouse: Warehouse, periods: Periods = None) -> dict[str, DataFrame]:
+    """The whole dimensions, and the facts of all or some periods."""
+    return {
+        name: table.read(periods if table.dated_by else None)
+        for name, table in warehouse.star.items()
+    }
 
 
 def star_models(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aeromart.operators import wide
 from aeromart.plans.bootstrap import bootstrap
-from aeromart.runtime import concurrently, log_findings, materialize, materialized, utc_now
+from aeromart.runtime import log_findings, materialize, materialized, utc_now
 from aeromart.sinks.warehouse import Warehouse
 
 REPLACE, UPDATE = "replace", "update"
@@ -23,7 +23,7 @@ def load_wide(
     *,
     now: datetime | None = None,
 ) -> DataFrame:
-    """Load the usable responses, and return the verdict on every response.
+    """Load the usable responses, and return the refused ones with their first error.
 
     ``replace`` drops all earlier rows, whatever their station or date. ``update`` overwrites all
     nine measures of a matching hour, nulls included, and leaves the other rows alone.
@@ -31,23 +31,14 @@ def load_wide(
     if mode not in (REPLACE, UPDATE):
         raise ValueError(f"the load mode must be {REPLACE!r} or {UPDATE!r}, not {mode!r}")
     bootstrap(warehouse)
-    elements = wide.judge_known_indicators(payloads)
-    rows = wide.wide_rows(wide.repair_staggered(elements, stations))
-    rows = rows.withColumn("loaded_at", F.lit(now or utc_now()))
-
-    def store() -> None:
+    judged = wide.with_payload_verdict(wide.judge_known_indicators(payloads))
+    with materialized(judged, "elements") as elements:
+        refused = materialize(wide.refusals(elements), "refusals")
+        log_findings(refused, "responses were refused")
+        rows = wide.wide_rows(wide.repair_staggered(elements, stations))
+        rows = rows.withColumn("loaded_at", F.lit(now or utc_now()))
         if mode == REPLACE:
             warehouse.wide_hours.replace(rows)
         else:
-            with materialized(rows, "wide-rows") as batch:
-                warehouse.wide_hours.upsert(batch)
-
-    verdicts, _ = concurrently(warehouse.spark, lambda: screen_responses(elements), store)
-    return verdicts
-
-
-def screen_responses(elements: DataFrame) -> DataFrame:
-    """Judge each response, and warn about those that are refused."""
-    verdicts = materialize(wide.stagger_verdicts(elements), "verdicts")
-    log_findings(verdicts.where("NOT is_usable"), "responses were refused")
-    return verdicts
+            warehouse.wide_hours.upsert(materialize(rows, "wide-rows"))
+    return refused

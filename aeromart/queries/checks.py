@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions import keys
-from aeromart.functions.clock import at_hour
+from aeromart.functions.clock import at_hour, midnight
 from aeromart.operators import checks, dimensions, facts
 from aeromart.schemas import HOURLY_FACT, NATURAL_KEY, POLLEN_FACT, SERIES, SOURCE_TYPES
 from aeromart.sources.extracts import read_extract
@@ -71,7 +71,7 @@ def check_grain(spark: SparkSession, folder: str) -> DataFrame:
         "measurements": _repeated_periods(measurements, *reading),
         "incoming_rows": _repeated_periods(delivered, *reading),
         HOURLY_FACT: _repeated_periods(facts.hourly_fact(measurements), *slot),
-        POLLEN_FACT: _repeated_periods(facts.pollen_fact(measurements), at_hour(day), F.lit(0)),
+        POLLEN_FACT: _repeated_periods(facts.pollen_fact(measurements), midnight(day), F.lit(0)),
     }
     return checks.labelled_union("model", repeats)
 

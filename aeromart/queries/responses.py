@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from aeromart.functions.json_text import json_list_length
 from aeromart.operators import catalogs, payloads, runs, status, wide
 from aeromart.plans.load import Load
-from aeromart.plans.wide import screen_responses
-from aeromart.runtime import log_findings, materialized, scratch_folder
+from aeromart.runtime import log_findings, materialize, materialized, scratch_folder
 from aeromart.schemas import PAYLOAD_HEADER, READING_COLUMNS
 from aeromart.sources import landing
 from aeromart.sources.extracts import read_extract
@@ -88,8 +87,9 @@ def reload_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_staggered(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each usable air-quality response has its times staggered by indicator."""
-    usable = screen_responses(_known_elements(spark, folder)).where("is_usable")
-    return usable.select(
+    verdicts = materialize(wide.stagger_verdicts(_known_elements(spark, folder)), "verdicts")
+    log_findings(verdicts.where("NOT is_usable"), "responses are not usable")
+    return verdicts.where("is_usable").select(
         "payload_id", "known_rows", "distinct_times", "expected_hours", "is_staggered"
     )
 
@@ -118,4 +118,5 @@ def _known_elements(spark: SparkSession, folder: str) -> DataFrame:
 
 def _repaired(spark: SparkSession, folder: str) -> DataFrame:
     stations = catalogs.station_catalog(read_extract(spark, folder, "station_catalogs"))
-    return wide.repair_staggered(_known_elements(spark, folder), stations)
+    judged = wide.with_payload_verdict(_known_elements(spark, folder))
+    return wide.repair_staggered(judged, stations)

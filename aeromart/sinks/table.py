@@ -24,6 +24,7 @@ from aeromart.operators.merging import upserted
 from aeromart.runtime import empty_table
 
 PERIOD_LENGTHS = ("month", "day")
+MAX_FOLDERS_PER_PERIOD = 200
 _PERIOD = "period_start"
 _UNDATED = "all"
 
@@ -118,7 +119,12 @@ class Table:
         self._write(before, rows, before.folders if periods is None else periods, source_version)
 
     def append(self, rows: DataFrame) -> None:
-        self._write(self.snapshot(), rows, replaced=())
+        """Add rows. Now and then all are rewritten, so that small folders do not pile up."""
+        before = self.snapshot()
+        if any(len(folders) >= MAX_FOLDERS_PER_PERIOD for folders in before.folders.values()):
+            self.replace(self.read().unionByName(self._conformed(rows)))
+        else:
+            self._write(before, rows, replaced=())
 
     def upsert(
         self, batch: DataFrame, *, version: Sequence[str] = (), periods: list[str] | None = None

@@ -63,6 +63,8 @@ class Warehouse:
             HOURLY_FACT: fact(HOURLY_FACT, schema=schemas.HOURLY_FACT_ROWS, clustered=True),
             POLLEN_FACT: fact(POLLEN_FACT, schema=schemas.POLLEN_FACT_ROWS),
         }
+        self.inventory = mart("daily_inventory", dated_by="observed_at")
+        self.fact_verdicts = mart("fact_verdicts", dated_by="observed_date")
         self.check_results = mart("check_results")
 
         self.flat_indicators = mart(

@@ -5,7 +5,9 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
-from aeromart.plans.fetch import fetch_range
+from aeromart.operators.catalogs import configured_sources
+from aeromart.operators.date_ranges import with_range
+from aeromart.plans.fetch import Fetcher
 from aeromart.plans.load import load_range
 from aeromart.sources import landing
 from aeromart.sources.feed import Feed
@@ -21,7 +23,10 @@ JANUARY = (day("2026-01-01"), day("2026-01-31"))
 @pytest.fixture(scope="module")
 def fetched(spark, tmp_path_factory):
     folder, settings = str(tmp_path_factory.mktemp("landing")), building.feed(spark, []).settings
-    return fetch_range(settings, SERVICE, folder, *JANUARY, policy=NO_WAITS), folder, settings
+    fetcher = Fetcher(SERVICE, folder, NO_WAITS)
+    ranges = with_range(configured_sources(settings), *JANUARY)
+    batch = fetcher.fetch_ranges(fetcher.open_feed(settings), ranges)
+    return batch.request_log(), folder, settings
 
 
 def test_a_refused_range_is_halved_without_new_padding(fetched):
@@ -58,7 +63,7 @@ def test_what_was_landed_loads_whole_and_a_hole_fails_its_run(spark, fetched, wa
 def test_nothing_is_requested_without_catalogs(spark, tmp_path):
     settings = building.feed(spark, []).settings
     with pytest.raises(ServiceError, match="catalogs"):
-        fetch_range(settings, lambda _: "<html>", str(tmp_path), *JANUARY, policy=NO_WAITS)
+        Fetcher(lambda _: "<html>", str(tmp_path), NO_WAITS).open_feed(settings)
     assert not (tmp_path / "payloads").exists()
 
 

@@ -13,6 +13,11 @@ def _judged(spark, *responses):
     return payloads.judge(building.payloads(spark, responses), building.indicators(spark))
 
 
+def _repaired(elements):
+    stations = building.stations(elements.sparkSession)
+    return wide.repair_staggered(wide.with_payload_verdict(elements), stations)
+
+
 def test_each_element_reports_only_its_first_error(spark):
     # Elements spoiled on purpose: each has one flaw fewer than the one before.
     flaws = [("station", 9), ("measured", "2026-03-10"), ("indicator", "dust"), ("value", "1d")]
@@ -96,7 +101,7 @@ def test_a_staggered_day_is_repaired_but_one_shifted_series_goes_unnoticed(spark
     verdicts = wide.stagger_verdicts(elements)
     found = tuples(verdicts, "payload_id", "distinct_times", "is_staggered")
     assert found == [(1, 32, True), (2, 24, False)]
-    repaired = wide.repair_staggered(elements, building.stations(spark)).where("payload_id = 1")
+    repaired = _repaired(elements).where("payload_id = 1")
     assert tuples(wide.wide_rows(repaired), "observed_at", "pm10", "temp") == [
         (time, time.hour, time.hour) for time in clock_hours("2026-03-10")
     ]
@@ -109,7 +114,7 @@ def test_the_last_element_and_the_latest_payload_win_whole_even_with_nulls(spark
         payload(2, [element(second, 7, indicator=23)]),
     ]
     elements = wide.judge_known_indicators(building.payloads(spark, responses))
-    rows = wide.wide_rows(wide.repair_staggered(elements, building.stations(spark)))
+    rows = wide.wide_rows(_repaired(elements))
     assert tuples(rows, "observed_at", "pm10", "pm2_5") == [
         (at(first), None, None),
         (at(second), None, 7.0),

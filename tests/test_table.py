@@ -82,12 +82,14 @@ def test_a_versioned_upsert_keeps_the_newer_row(spark, tmp_path):
     assert tuples(table.read()) == [(1, 5, "new"), (2, 6, None)]
 
 
-def test_the_last_of_many_versions_is_found(spark, tmp_path):
+def test_many_appends_keep_every_row_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("aeromart.sinks.table.MAX_FOLDERS_PER_PERIOD", 6)
     table = Table(spark, str(tmp_path))
     for version in range(1, 10):
         table.append(spark.range(version, version + 1, numPartitions=1))
         assert table.snapshot().version == version
     assert tuples(table.read()) == [(number,) for number in range(1, 10)]
+    assert [len(folders) for folders in table.snapshot().folders.values()] == [3]
 
 
 def test_daily_periods_confine_a_read_to_its_dates(spark, tmp_path):
