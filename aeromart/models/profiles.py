@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.keys import is_air_quality
 from aeromart.functions.text import finite
-from aeromart.runtime import concurrently, materialize
+from aeromart.runtime import materialize
 from aeromart.sinks.table import Table
 
 CLUSTERS = 4
-RESTARTS = 12
+FINE_CLUSTERS = 64
+RESTARTS = 200
+MAX_STEPS = 30
+SETTLED = 1e-4
 
 
 def station_profiles(measurements: DataFrame, code: str = "pm10") -> DataFrame:
@@ -37,40 +39,75 @@ def station_profiles(measurements: DataFrame, code: str = "pm10") -> DataFrame:
     )
 
 
-def cluster_profiles(
-    profiles: DataFrame, centres: Table, *, clusters: int = CLUSTERS, restarts: int = RESTARTS
-) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, centres: Table, clusters: int = CLUSTERS) -> DataFrame:
     """Assign each station to a cluster, named after its least station id, and store the means.
 
-    k-means often stops in a poor local optimum, so it runs from several seeds side by side and
-    the tightest grouping is kept.
+    One run of k-means often ends in a poor local optimum, and many runs over all stations are
+    slow. So the stations are first reduced to a fixed number of fine clusters, the restarts are
+    spent on those, and the best grouping is then settled on all stations.
     """
     profiles = materialize(profiles.sortWithinPartitions("station_id"), "profiles")
     if profiles.isEmpty():
-        assigned = profiles.withColumn("prediction", F.lit(0))
+        assigned = profiles.withColumn("label", F.lit(0))
     else:
-        points = profiles.withColumn("features", array_to_vector("profile"))
-        fits = [partial(_fit, points, clusters, seed) for seed in range(restarts)]
-        _, best = min(concurrently(profiles.sparkSession, *fits), key=lambda fit: fit[0])
-        assigned = best.transform(points)
+        assigned = _settled(profiles, _starting_means(profiles, clusters))
+    centres.replace(_cluster_means(assigned))
+    distance = F.sqrt(_squared_distance("mean_profile")).alias("distance")
+    return assigned.join(centres.read(), "label").select(
+        "station_id", "value_count", "cluster_id", distance
+    )
 
-    mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(24))})")
-    centres.replace(
-        assigned.groupBy("prediction").agg(
-            F.min("station_id").alias("cluster_id"),
-            F.count("*").alias("station_count"),
-            mean_profile.alias("mean_profile"),
+
+def _starting_means(profiles: DataFrame, clusters: int) -> np.ndarray:
+    features = profiles.withColumn("features", array_to_vector("profile"))
+    # The block solver fails if there are fewer stations than clusters.
+    fine = KMeans(k=max(FINE_CLUSTERS, clusters), seed=0, maxIter=5, solver="row").fit(features)
+    points, weights = np.array(fine.clusterCenters()), np.array(fine.summary.clusterSizes)
+    weights, chance = weights[: len(points)], np.random.default_rng(0)
+    attempts = [_weighted_k_means(points, weights, clusters, chance) for _ in range(RESTARTS)]
+    return min(attempts, key=lambda attempt: attempt[0])[1]
+
+
+def _weighted_k_means(
+    points: np.ndarray, weights: np.ndarray, clusters: int, chance: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """The cost and the means of one run over the fine clusters, from a random start."""
+    points, weights = points[weights > 0], weights[weights > 0]
+    means, labels = chance.permutation(points)[:clusters], None
+    for _ in range(MAX_STEPS):
+        squares = ((points[:, None] - means) ** 2).sum(axis=2)
+        previous, labels = labels, squares.argmin(axis=1)
+        if np.array_equal(labels, previous):
+            break
+        shares = (labels == np.unique(labels)[:, None]) * weights
+        means = shares @ points / shares.sum(axis=1, keepdims=True)
+    return squares.min(axis=1) @ weights, means
+
+
+def _settled(profiles: DataFrame, means: np.ndarray) -> DataFrame:
+    """Label each station with its nearest mean, moving the means until they stay put."""
+    for _ in range(MAX_STEPS):
+        literals = [f"array({', '.join(f'{level}D' for level in mean)})" for mean in means]
+        squares = F.array(*map(_squared_distance, literals))
+        assigned = profiles.withColumn("squares", squares).withColumn(
+            "label", F.expr("array_position(squares, array_min(squares))")
         )
-    )
-    squares = "zip_with(profile, mean_profile, (own, mean) -> pow(own - mean, 2))"
-    return assigned.join(centres.read(), "prediction").selectExpr(
-        "station_id",
-        "value_count",
-        "cluster_id",
-        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
+        moved = np.array([row.mean_profile for row in sorted(_cluster_means(assigned).collect())])
+        if moved.shape == means.shape and np.abs(moved - means).max() < SETTLED:
+            break
+        means = moved
+    return assigned
+
+
+def _cluster_means(assigned: DataFrame) -> DataFrame:
+    mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(24))})")
+    return assigned.groupBy("label").agg(
+        F.min("station_id").alias("cluster_id"),
+        F.count("*").alias("station_count"),
+        mean_profile.alias("mean_profile"),
     )
 
 
-def _fit(points: DataFrame, clusters: int, seed: int) -> tuple[float, KMeansModel]:
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-9).fit(points)
-    return round(model.summary.trainingCost, 6), model
+def _squared_distance(other: str) -> Column:
+    squares = f"zip_with(profile, {other}, (own, mean) -> (own - mean) * (own - mean))"
+    return F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)")

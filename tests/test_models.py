@@ -71,6 +71,14 @@ def test_without_training_slots_there_is_no_estimate(spark, tmp_path):
     assert tuples(estimates, "row_role", "predicted") == [("imputed", None)]
 
 
+def test_stuck_sensors_are_predicted_at_their_constant_level(spark, tmp_path):
+    levels = {"pm10": 20.0, "pm2_5": 10.0}
+    rows = [reading(t, v, code) for t in clock_hours("2026-03-09", 2) for code, v in levels.items()]
+    for model, level in zip((forecast.forecast_pm10, impute.impute_pm2_5), levels.values()):
+        scored, _ = model(measurements(spark, rows), str(tmp_path / model.__name__))
+        assert set(tuples(scored, "predicted")) == {(level,)}
+
+
 def test_odd_values_never_make_a_prediction_infinite_or_negative(spark, tmp_path):
     stored = measurements(spark, awkward_tables()["measurements"])
     for model in (forecast.forecast_pm10, impute.impute_pm2_5):
@@ -99,6 +107,17 @@ def test_clusters_are_as_tight_as_the_best_of_all_groupings(spark, tmp_path):
     assert tuples(centres.read(), "cluster_id") == [(label,) for label in sorted(set(labels))]
 
 
+def test_many_stations_fall_into_their_kinds_and_a_freak_stands_alone(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    kinds = chance.lognormal(0, 0.4, (3, 24))
+    shapes = [kinds[n % 3] + chance.normal(0, 0.1, 24) for n in range(900)] + [24 * np.eye(24)[5]]
+    columns = "station_id long, value_count long, profile array<double>"
+    stations = frame(spark, columns, [(n, 24, list(shape)) for n, shape in enumerate(shapes)])
+    found = profiles.cluster_profiles(stations, Table(spark, str(tmp_path)))
+    expected = [(n, n % 3) for n in range(900)] + [(900, 900)]
+    assert tuples(found, "station_id", "cluster_id") == expected
+
+
 def test_only_stations_with_all_24_hours_get_a_profile(spark):
     hours = clock_hours("2026-03-10")
     rows = [reading(time, 1.0 + 2 * (time.hour % 2)) for time in hours]
