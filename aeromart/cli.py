@@ -121,7 +121,7 @@ def _load(spark: SparkSession, args: Arguments) -> bool:
         refresh_dimensions=args.refresh_dimensions,
     )
     _print(load.profile() if args.dry_run else load.summary())
-    return load.runs.where(F.col("status") == runs.FAILED).isEmpty()
+    return _report(load.runs.where("message IS NOT NULL"), "status", runs.FAILED)
 
 
 @_command("incremental", _WAREHOUSE, _FEED, "seeds from-date today max-days strict catch-up")

@@ -7,61 +7,58 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-class Location:
-    """A file or folder on any file system that the session can reach."""
+class Folder:
+    """A folder on any file system that the session can reach. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
         self.path = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._path)
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._fs.globStatus(self._child(pattern)))
 
-    def has_matches(self) -> bool:
-        """Whether any file matches this path, read as a glob pattern."""
-        return bool(self._fs.globStatus(self._path))
+    def names_in(self, name: str) -> list[str]:
+        """The entries of a subfolder; none if it is missing."""
+        entries = self._fs.listStatus(self._child(name)) if self.has(name) else []
+        return [entry.getPath().getName() for entry in entries]
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it is missing."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
-
-    def read_text(self) -> str:
-        stream = self._fs.open(self._path)
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def publish(self, name: str, text: str) -> None:
-        """Add a file to this folder so that it appears whole or not at all."""
-        draft, target = self / f".draft-{uuid.uuid4().hex}", self / name
-        stream = self._fs.create(draft._path, False)
+        """Add a file so that it appears whole or not at all. An existing one is an error."""
+        draft, target = self._child(f"{name}.draft-{uuid.uuid4().hex}"), self._child(name)
+        stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if target.exists() or not self._fs.rename(draft._path, target._path):
-            raise FileExistsError(f"{target.path} was written by another job")
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    def _child(self, name: str):
+        return self._root.suffix(f"/{name}")
 
 
-class TemporaryFolder(Location):
+class TemporaryFolder(Folder):
     """A newly made folder, which goes when its ``with`` block or else the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)
 
     def __enter__(self) -> TemporaryFolder:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._fs.delete(self._path, True)
-        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

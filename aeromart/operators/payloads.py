@@ -24,6 +24,7 @@ def unpack(payloads: DataFrame) -> DataFrame:
     items = F.col("items")
     return (
         _spread(payloads)
+        .withColumn("body", _with_small_values_quoted())
         .withColumn("items", json_text.json_objects("body", ELEMENT_FIELDS))
         .withColumn("body_error", F.when(items.isNull(), _body_error()))
         .select(*PAYLOAD_HEADER, "body_error", F.posexplode_outer(items).alias("index", "item"))
@@ -52,6 +53,12 @@ def _spread(payloads: DataFrame) -> DataFrame:
     return payloads.repartition(tasks, "payload_id")
 
 
+def _with_small_values_quoted() -> Column:
+    """The parser would respell a bare 0.0005 as 5.0E-4, and so change its fingerprint."""
+    quoted = F.regexp_replace("body", r'("value"\s*:\s*)(-?0\.000[0-9]*)(?=\s*[,}])', '$1"$2"')
+    return F.when(F.col("body").contains("0.000"), quoted).otherwise(F.col("body"))
+
+
 def _body_errors() -> Column:
     return F.when(json_text.json_list_length("body").isNull(), F.array(_body_error()))
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aeromart import schemas
-from aeromart.files import Location
 from aeromart.functions.calendar import datetime_fields
 from aeromart.operators.merging import upserted
 from aeromart.runtime import concurrently
 from aeromart.sinks.table import Table
 from aeromart.sinks.warehouse import Warehouse
 
+_OLD_FILES = "*.parquet"
 _EITHER_HOURS = StructType([*schemas.DATETIME_HOURS, schemas.LEGACY_HOURS["weekday_short"]])
 
 
@@ -43,10 +43,9 @@ def _create_or_upgrade(
     """A column that an old file lacks, such as the audit's ``source_key``, is read as null."""
     if table.exists():
         return
-    old_files = f"{table.path}/*.parquet"
-    if Location(table.spark, old_files).has_matches():
-        old_rows = table.spark.read.schema(old_schema or table.schema).parquet(old_files)
-        table.replace(upgrade(old_rows))
+    if table.folder.has_match(_OLD_FILES):
+        reader = table.spark.read.schema(old_schema or table.schema)
+        table.replace(upgrade(reader.parquet(f"{table.path}/{_OLD_FILES}")))
     else:
         table.create()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aeromart.operators import dimensions, flat
 from aeromart.runtime import concurrently, materialize
@@ -48,19 +49,30 @@ def publish_flat_views(
     pollen_station_id: int | None = None,
     measures: Sequence[str] = CORE_MEASURES,
 ) -> dict[str, DataFrame]:
-    """Make the three flat views queryable in SQL, for all stations or for one of each kind."""
+    """Make the three flat views queryable in SQL, for all stations or for one of each kind.
+
+    A view of one station says so in a leading column ``dataset_scope``.
+    """
     measurements = warehouse.measurements.read()
+    hourly = flat.air_quality_hourly(
+        measurements,
+        station_id=air_station_id,
+        measures=measures,
+        hours=warehouse.flat_hours.read(),
+        sectors=dimensions.wind_sectors(warehouse.flat_wind_sectors.read()),
+    )
+    pollen = flat.pollen_daily(measurements, station_id=pollen_station_id)
     views = {
-        "flat_air_quality_hourly": flat.air_quality_hourly(
-            measurements,
-            station_id=air_station_id,
-            measures=measures,
-            hours=warehouse.flat_hours.read(),
-            sectors=dimensions.wind_sectors(warehouse.flat_wind_sectors.read()),
-        ),
-        "flat_pollen_daily": flat.pollen_daily(measurements, station_id=pollen_station_id),
+        "flat_air_quality_hourly": _scoped(hourly, air_station_id),
+        "flat_pollen_daily": _scoped(pollen, pollen_station_id),
         "flat_measurements_long": flat.measurements_long(measurements),
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return views
+
+
+def _scoped(view: DataFrame, station_id: int | None) -> DataFrame:
+    if station_id is None:
+        return view
+    return view.select(F.lit(f"station_{station_id}_only").alias("dataset_scope"), "*")

@@ -25,7 +25,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # One station may hold a third of all rows: split its joins even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Response bodies compress so well that a megabyte of them is a second of parsing.
+    # Aggregated readings compress so well that a megabyte of them is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load compiles several hundred expressions, and each pass of a catch-up needs them again.

@@ -14,12 +14,13 @@ from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aeromart.files import Location
+from aeromart.files import Folder
 from aeromart.operators.merging import upserted
 from aeromart.runtime import empty_table
 
@@ -72,18 +73,21 @@ class Table:
         self.period = period if dated_by else None
         self.clustered = clustered
 
+    @cached_property
+    def folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
     def snapshot(self) -> Snapshot:
-        folder = self._snapshots()
-        version = _last_version(folder)
+        version = _last_version(self.folder)
         if not version:
             return Snapshot()
-        snapshot = Snapshot(**json.loads((folder / _snapshot_name(version)).read_text()))
+        snapshot = Snapshot(**json.loads(self.folder.read_text(_snapshot_name(version))))
         if snapshot.period != self.period:
             raise ValueError(f"{self.path} is partitioned by {snapshot.period}, not {self.period}")
         return snapshot
 
     def exists(self) -> bool:
-        return (self._snapshots() / _snapshot_name(1)).exists()
+        return self.folder.has(_snapshot_name(1))
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some periods. A missing table reads as empty."""
@@ -101,7 +105,11 @@ class Table:
         """The periods that these rows fall in; the calendar bounds their number."""
         if not self.dated_by:
             return [] if rows.isEmpty() else [_UNDATED]
-        return [row[0] for row in rows.select(self._period_start()).distinct().collect()]
+        starts = rows.select(self._period_start().alias(_PERIOD)).distinct()
+        periods = [row[0] for row in starts.select(F.col(_PERIOD).cast("string")).collect()]
+        if None in periods:
+            raise ValueError(f"rows for {self.path} must have a value in {self.dated_by}")
+        return periods
 
     def create(self) -> None:
         """Create the table, empty and typed, unless it exists."""
@@ -146,7 +154,7 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders. They may be deleted while no job is running."""
         used = {folder for folders in self.snapshot().folders.values() for folder in folders}
-        writes = Location(self.spark, f"{self.path}/data").names()
+        writes = self.folder.names_in("data")
         found = [folder for write in writes for folder in self._folders_of(write).values()]
         return sorted(f"{self.path}/data/{folder}" for folder in found if folder not in used)
 
@@ -193,33 +201,29 @@ class Table:
     def _folders_of(self, write: str) -> dict[str, str]:
         if not self.dated_by:
             return {_UNDATED: write}
-        names = Location(self.spark, f"{self.path}/data/{write}").names()
+        names = self.folder.names_in(f"data/{write}")
         return {n.partition("=")[2]: f"{write}/{n}" for n in names if n.startswith(_PERIOD)}
 
     def _period_start(self) -> Column:
         day = F.col(self.dated_by).cast("date")
-        start = F.trunc(day, "month") if self.period == "month" else day
-        return F.coalesce(start.cast("string"), F.lit(_UNDATED))
+        return F.trunc(day, "month") if self.period == "month" else day
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names).to(self.schema) if self.schema else rows
 
     def _publish(self, snapshot: Snapshot) -> None:
-        self._snapshots().publish(_snapshot_name(snapshot.version), json.dumps(asdict(snapshot)))
-
-    def _snapshots(self) -> Location:
-        return Location(self.spark, f"{self.path}/snapshots")
+        self.folder.publish(_snapshot_name(snapshot.version), json.dumps(asdict(snapshot)))
 
 
 def _snapshot_name(version: int) -> str:
-    return f"{version:010d}.json"
+    return f"snapshots/{version:010d}.json"
 
 
-def _last_version(snapshots: Location) -> int:
+def _last_version(table: Folder) -> int:
     """Versions count from 1 without gaps, so a few probes find the last of years of them."""
 
     def is_missing(version: int) -> bool:
-        return not (snapshots / _snapshot_name(version)).exists()
+        return not table.has(_snapshot_name(version))
 
     beyond = 1
     while not is_missing(beyond):

@@ -61,6 +61,7 @@ def test_three_dense_days_give_672_long_72_wide_and_24_pollen_rows(spark, loaded
     publish_flat_views(loaded[0], air_station_id=8, pollen_station_id=25)
     views = ("flat_measurements_long", "flat_air_quality_hourly", "flat_pollen_daily")
     assert [spark.table(view).count() for view in views] == [672, 72, 24]
+    assert spark.table("flat_pollen_daily").first().dataset_scope == "station_25_only"
 
 
 def test_a_failed_run_reports_its_error_count_and_first_eight_errors(loaded):

@@ -67,6 +67,13 @@ def test_repeats_are_numbered_within_a_payload_by_code_and_fingerprinted_by_raw_
     ]
 
 
+def test_bare_numbers_keep_their_spelling(spark):
+    spellings = ["17.0", "4", "0.0005", "-0.00010", "10.0005"]
+    body = "[" + ", ".join(f'{{"value" : {number} }}' for number in spellings) + "]"
+    elements = payloads.unpack(building.payloads(spark, [payload(1, body)]))
+    assert tuples(elements, "position", "value_text") == list(enumerate(spellings, start=1))
+
+
 def test_the_halves_of_a_split_request_cover_their_window_together(spark):
     hours = [element(time) for time in clock_hours("2026-03-10")]
     judged = _judged(

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from aeromart import schemas
-from aeromart.files import Location
+from aeromart.files import Folder
 from aeromart.runtime import log_findings, materialized, scratch_folder
 from aeromart.sinks.table import Table
 from aeromart.sinks.warehouse import Warehouse
@@ -59,7 +59,7 @@ def test_a_stop_before_publishing_loses_no_row_and_a_rerun_completes(spark, tabl
 
     batch = measurements(spark, [reading(MARCH, 9.0)])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Location, "publish", stop)
+        patch.setattr(Folder, "publish", stop)
         table.upsert(batch)
     assert _values(table.read()) == [1.0, 2.0, 3.0]
     table.upsert(batch)
