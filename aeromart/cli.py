@@ -28,7 +28,7 @@ from aeromart.plans.fetch import FetchedBatch, Fetcher
 from aeromart.plans.incremental import IncrementalJob
 from aeromart.plans.load import load_range
 from aeromart.plans.progress import CHECKS_FAILED, LOAD_FAILED
-from aeromart.runtime import build_session, utc_now
+from aeromart.runtime import build_session, materialize, utc_now
 from aeromart.sinks.warehouse import Warehouse
 from aeromart.sources import landing
 from aeromart.sources.csv_files import register_csv
@@ -130,7 +130,7 @@ def _incremental(spark: SparkSession, args: Arguments) -> bool:
     fetcher = _fetcher(args) if args.url else None
     job = IncrementalJob(
         _warehouse(spark, args),
-        fetcher.open_feed(_settings(spark, args)) if fetcher else _feed(spark, args),
+        fetcher.open_feed(_settings(spark, args)) if fetcher else _landed(spark, args),
         Seeds.read(spark, args.seeds),
         _today(args),
         bootstrap_date=args.from_date,
@@ -169,8 +169,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> bool:
 def _load_wide(spark: SparkSession, args: Arguments) -> bool:
     """Load air-quality responses straight into the wide hourly table."""
     feed = _feed(spark, args)
-    chosen = runs.payloads_of_runs_in_range(feed.payloads, _ranges(feed.settings, args))
-    refused = wide.load_wide(_warehouse(spark, args), chosen, feed.stations, args.mode)
+    refused = wide.load_wide(_warehouse(spark, args), feed.payloads, feed.stations, args.mode)
     _print(refused)
     return refused.isEmpty()
 
@@ -256,9 +255,16 @@ def _settings(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _feed(spark: SparkSession, args: Arguments) -> Feed:
+    """The runs for the chosen sources and dates: newly fetched, or as they landed earlier."""
     if args.url:
         feed, batch = _fetch_range(spark, args)
         return replace(feed, payloads=batch.payloads())
+    feed = _landed(spark, args)
+    chosen = materialize(runs.runs_in_range(feed.payloads, _ranges(feed.settings, args)), "runs")
+    return replace(feed, payloads=feed.payloads.join(chosen, schemas.RUN, "left_semi"))
+
+
+def _landed(spark: SparkSession, args: Arguments) -> Feed:
     payloads = landing.read_payloads(spark, args.landing, from_date=args.landed_since)
     return Feed.from_landing(payloads, _settings(spark, args), args.landing)
 

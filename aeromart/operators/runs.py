@@ -24,10 +24,10 @@ def overlaps_range() -> Column:
     return F.expr("window_start <= to_date AND window_end >= from_date")
 
 
-def payloads_of_runs_in_range(payloads: DataFrame, ranges: DataFrame) -> DataFrame:
-    """All payloads of each run that has a window overlapping its source's date range."""
-    runs = payloads.select(*RUN, *_WINDOW).join(ranges, SOURCE).where(overlaps_range())
-    return payloads.join(runs.select(*RUN).distinct(), RUN, "left_semi")
+def runs_in_range(payloads: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The runs that have a window overlapping their source's date range. No body is read."""
+    windows = payloads.select(*RUN, *_WINDOW).join(ranges, SOURCE).where(overlaps_range())
+    return windows.select(*RUN).distinct()
 
 
 def without_blocked_dates(readings: DataFrame, blocked: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aeromart.operators.catalogs import source_registry
 from aeromart.operators.checks import union_all
 from aeromart.operators.dimensions import daily_inventory
-from aeromart.operators.runs import payloads_of_runs_in_range
+from aeromart.operators.runs import runs_in_range
 from aeromart.operators.watermarks import (
     BOOTSTRAP_DATE,
     MAX_DAYS_PER_RUN,
@@ -29,7 +29,7 @@ from aeromart.plans.load import Load
 from aeromart.plans.marts import refresh_marts
 from aeromart.plans.progress import ADVANCED, NO_WORK, record_progress, with_stored_rows
 from aeromart.runtime import log, materialize, utc_now
-from aeromart.schemas import SOURCE
+from aeromart.schemas import RUN, SOURCE
 from aeromart.sinks.warehouse import Warehouse
 from aeromart.sources.feed import Feed
 from aeromart.sources.seeds import Seeds
@@ -69,22 +69,10 @@ class IncrementalJob:
         if plan.where("has_work").isEmpty():
             return self._idle_report(plan)
 
-        ranges = plan.where("has_work AND error IS NULL")
-        load = Load(self._responses(ranges), self.feed.indicators, self.feed.settings, ranges)
-        load.store(self.warehouse, self.now)
+        sources = self._load(plan)
         self.on_step(MEASUREMENTS_STORED)
-
         refresh_marts(self.warehouse, self.seeds)
         self.on_step(MARTS_REFRESHED)
-
-        loaded = load.batch.groupBy(*SOURCE).agg(F.count("*").alias("rows_upserted"))
-        failed = load.failed_runs.groupBy(*SOURCE).agg(F.count("*").alias("failed_runs"))
-        sources = (
-            plan.join(loaded, SOURCE, "left")
-            .join(failed, SOURCE, "left")
-            .fillna(0, ["rows_upserted", "failed_runs"])
-            .withColumn("load_failed", F.expr("error IS NOT NULL OR failed_runs > 0"))
-        )
         return record_progress(
             self.warehouse, sources, self.now, forward_only=False, strict=self.strict
         ).select(*_REPORT)
@@ -113,12 +101,31 @@ class IncrementalJob:
             max_days=self.max_days,
         ).drop("watermark_date")
 
-    def _responses(self, ranges: DataFrame) -> DataFrame:
+    def _load(self, plan: DataFrame) -> DataFrame:
+        """Store the planned ranges, and add ``rows_upserted`` and ``load_failed`` to the plan."""
+        ranges, is_unlisted = plan.where("has_work AND error IS NULL"), F.isnotnull("error")
+        responses = self._responses(ranges)
+        if responses is None:
+            return plan.withColumns({"rows_upserted": F.expr("0L"), "load_failed": is_unlisted})
+
+        load = Load(responses, self.feed.indicators, self.feed.settings, ranges)
+        load.store(self.warehouse, self.now)
+        loaded = load.batch.groupBy(*SOURCE).agg(F.count("*").alias("rows_upserted"))
+        failed = load.failed_runs.groupBy(*SOURCE).agg(F.count("*").alias("failed_runs"))
+        return (
+            plan.join(loaded, SOURCE, "left")
+            .join(failed, SOURCE, "left")
+            .fillna(0, ["rows_upserted"])
+            .withColumn("load_failed", is_unlisted | F.isnotnull("failed_runs"))
+        )
+
+    def _responses(self, ranges: DataFrame) -> DataFrame | None:
         if self.fetcher:
             return self.fetcher.fetch_ranges(self.feed, ranges).payloads()
-        return payloads_of_runs_in_range(self.feed.payloads, ranges)
+        due = materialize(runs_in_range(self.feed.payloads, ranges), "due-runs")
+        return None if due.isEmpty() else self.feed.payloads.join(due, RUN, "left_semi")
 
     def _idle_report(self, plan: DataFrame) -> DataFrame:
-        idle = plan.withColumns({"rows_upserted": F.lit(0).cast("long"), "status": F.lit(NO_WORK)})
+        idle = plan.withColumns({"rows_upserted": F.expr("0L"), "status": F.lit(NO_WORK)})
         counted = with_stored_rows(idle, daily_inventory(self.warehouse.measurements.read()))
         return with_watermark(counted, self.warehouse.watermarks.read()).select(*_REPORT)

@@ -136,20 +136,19 @@ class Table:
 
     def upsert(
         self, batch: DataFrame, *, version: Sequence[str] = (), periods: list[str] | None = None
-    ) -> list[str]:
-        """Merge in a batch of one row per key, rewriting only its periods, and return those.
+    ) -> None:
+        """Merge in a batch of one row per key, rewriting only the periods that it touches.
 
         The batch is read more than once, so materialize it if it is costly to compute. Passing
         its ``periods``, where they are known, saves one of the reads.
         """
         periods = self.periods_of(batch) if periods is None else periods
-        if periods:
-            before = self.snapshot()
-            batch = self._conformed(batch)
-            if before.folders.keys() & periods:
-                batch = upserted(self._read(before, periods), batch, self.key, version)
-            self._write(before, batch, periods)
-        return periods
+        if not periods:
+            return
+        before, rows = self.snapshot(), self._conformed(batch)
+        if before.folders.keys() & periods:
+            rows = upserted(self._read(before, periods), rows, self.key, version)
+        self._write(before, rows, periods)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders. They may be deleted while no job is running."""
