@@ -36,7 +36,7 @@ from aeromart.sources.feed import Feed
 from aeromart.sources.fetch import FAILED
 from aeromart.sources.seeds import Seeds
 from aeromart.sources.service import FetchPolicy, HttpService, ServiceError
-from aeromart.streaming.live_tables import LIVE_TABLES
+from aeromart.streaming.live_tables import live_tables
 from aeromart.streaming.payload_load import PayloadStream
 from aeromart.streaming.runner import stream_parquet
 
@@ -74,9 +74,10 @@ _OPTIONS = {
     "indicator-limit": {"type": int, "default": status.INDICATOR_LIMIT},
     "audit-limit": {"type": int, "default": RECENT_RUNS},
     "save-to": {"help": "folder to write the report to, instead of printing it"},
-    "table": {"choices": list(LIVE_TABLES), "required": True},
+    "table": {"choices": list(live_tables()), "required": True},
     "interval": {"help": "keep polling, as in '5 minutes', instead of ending when caught up"},
     "statement": {"required": True, "help": "SQL over the tables and views, by name"},
+    "dates": {**_DATE, "nargs": 2, "help": "confine the star schema to a first and a last day"},
     "csv": {"nargs": 2, "action": "append", "default": [], "metavar": ("VIEW", "PATH")},
 }
 _WAREHOUSE = "warehouse mart period"
@@ -121,7 +122,7 @@ def _load(spark: SparkSession, args: Arguments) -> bool:
         refresh_dimensions=args.refresh_dimensions,
     )
     _print(load.profile() if args.dry_run else load.summary())
-    return _report(load.runs.where("message IS NOT NULL"), "status", runs.FAILED)
+    return _report(load.run_summaries.where("message IS NOT NULL"), "status", runs.FAILED)
 
 
 @_command("incremental", _WAREHOUSE, _FEED, "seeds from-date today max-days strict catch-up")
@@ -203,15 +204,18 @@ def _status(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
-@_command("sql", _WAREHOUSE, "statement csv")
+@_command("sql", _WAREHOUSE, "statement dates csv")
 def _sql(spark: SparkSession, args: Arguments) -> bool:
     """Answer a SQL statement over the warehouse and any loose CSV files."""
     warehouse = _warehouse(spark, args)
     marts.publish({name: table.read() for name, table in warehouse.existing_tables().items()})
     if all(table.exists() for table in warehouse.star.values()):
-        marts.publish(marts.star_models(warehouse))
+        marts.publish(marts.star_models(warehouse, args.dates))
     if warehouse.flat_wind_sectors.exists():
         flat.publish_flat_views(warehouse)
+    for name, live in live_tables(args.period).items():
+        table = live.table(spark, f"{args.warehouse}/live/{name}")
+        table.read().createOrReplaceTempView(f"live_{name}")
     for view, path in args.csv:
         register_csv(spark, path, view)
     _print(spark.sql(args.statement))
@@ -228,10 +232,10 @@ def _stream_load(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
-@_command("stream-table", "warehouse table input interval")
+@_command("stream-table", "warehouse period table input interval")
 def _stream_table(spark: SparkSession, args: Arguments) -> bool:
     """Keep a live table current from the Parquet files that appear in a folder."""
-    live, home = LIVE_TABLES[args.table], f"{args.warehouse}/live/{args.table}"
+    live, home = live_tables(args.period)[args.table], f"{args.warehouse}/live/{args.table}"
     rows = stream_parquet(spark, args.input, live.input_schema)
     live.start(rows, home, interval=args.interval).awaitTermination()
     return True

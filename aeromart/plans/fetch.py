@@ -20,6 +20,9 @@ from aeromart.sources.feed import Feed
 from aeromart.sources.fetch import FAILED, SPLIT, fetch_documents, fetch_windows
 from aeromart.sources.service import INDICATORS, STATIONS, FetchPolicy, Service, ServiceError
 
+# A body can be megabytes long, and a reader holds up to thousands of a row group's rows at once.
+_FEW_BODIES_AT_A_TIME = {"parquet.block.row.count.limit": 64}
+
 
 @dataclass(frozen=True)
 class FetchedBatch:
@@ -74,7 +77,8 @@ class Fetcher:
     def fetch_windows(self, windows: DataFrame) -> FetchedBatch:
         """Fetch request windows and land them under one new batch id."""
         answers = fetch_windows(windows, self.service, self.policy, connections=self.connections)
-        answers = materialize(answers.withColumn("batch_id", F.lit(str(uuid.uuid4()))), "answers")
+        answers = answers.withColumn("batch_id", F.lit(str(uuid.uuid4())))
+        answers = materialize(answers, "answers", **_FEW_BODIES_AT_A_TIME)
         complaint = message("%s %s..%s: %s", "source_key", "fetch_start", "fetch_end", "error")
         failures = answers.where(F.col("outcome") == FAILED).select(complaint.alias("message"))
         log_findings(failures, "requests failed")

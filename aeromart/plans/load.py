@@ -60,7 +60,7 @@ class Load:
         return materialize(self.stitched(), "batch")
 
     @cached_property
-    def runs(self) -> DataFrame:
+    def run_summaries(self) -> DataFrame:
         """One row per run: counters, status, and the error count and first errors or warnings."""
         counts = payloads.payload_counts(self._elements)
         summaries = runs.run_summaries(counts, self.failed_runs, self._loadable, self._blocked)
@@ -70,11 +70,11 @@ class Load:
 
     def summary(self) -> DataFrame:
         """One row per source with its counters and warnings."""
-        return runs.source_summaries(self.runs, self.batch)
+        return runs.source_summaries(self.run_summaries, self.batch)
 
     def profile(self) -> DataFrame:
         """The rows to be loaded per source and indicator."""
-        return runs.indicator_profile(self.runs, self.batch)
+        return runs.indicator_profile(self.run_summaries, self.batch)
 
     def failed_windows(self) -> DataFrame:
         """The windows of all payloads of failed runs, the sound ones included."""
@@ -83,7 +83,7 @@ class Load:
 
     def log_failures(self) -> int:
         complaint = message("%s in batch %s: %s", "source_key", "batch_id", "message")
-        failures = self.runs.where(F.col("status") == runs.FAILED)
+        failures = self.run_summaries.where(F.col("status") == runs.FAILED)
         return log_findings(failures.select(complaint.alias("message")), "runs failed validation")
 
     def store(self, warehouse: Warehouse, now: datetime) -> None:
@@ -93,7 +93,7 @@ class Load:
             warehouse.measurements.upsert(self.batch.withColumn("extracted_at", F.lit(now)))
 
         concurrently(warehouse.spark, upsert, self.log_failures)
-        warehouse.audit.append(audit_rows(self.runs, warehouse.audit.read(), now))
+        warehouse.audit.append(audit_rows(self.run_summaries, warehouse.audit.read(), now))
 
 
 def audit_rows(run_summaries: DataFrame, audit: DataFrame, now: datetime) -> DataFrame:

@@ -8,6 +8,7 @@ loaded before it was stopped.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -69,11 +70,14 @@ def failing_stations(warehouse: Warehouse) -> DataFrame:
     Call it after :func:`refresh_marts`. Only periods that changed are checked again. The station
     list alone can turn an old verdict, so that lookup is always repeated, on one row per station.
     """
-    _refresh(
-        warehouse,
-        warehouse.fact_verdicts,
-        lambda periods: star_checks.station_day_verdicts(stored_tables(warehouse, periods)),
-    )
+
+    def judge(periods: Periods) -> DataFrame:
+        star = warehouse.star.items()
+        return star_checks.station_day_verdicts(
+            {name: table.read(periods if table.dated_by else None) for name, table in star}
+        )
+
+    _refresh(warehouse, warehouse.fact_verdicts, judge)
     stations = warehouse.star["dim_station"].read()
     return star_checks.failing_stations(warehouse.fact_verdicts.read(), stations)
 
@@ -94,17 +98,20 @@ def _refresh(
     table.replace(build(periods), periods=periods, source_version=source.version)
 
 
-def stored_tables(warehouse: Warehouse, periods: Periods = None) -> dict[str, DataFrame]:
-    """The whole dimensions, and the facts of all or some periods."""
-    return {
-        name: table.read(periods if table.dated_by else None)
-        for name, table in warehouse.star.items()
-    }
+def star_models(
+    warehouse: Warehouse, dates: tuple[date, date] | None = None
+) -> dict[str, DataFrame]:
+    """The seven stored tables and the eight views, by name.
+
+    With a first and a last day as ``dates``, the facts and views hold only those days, and the
+    files of other periods are not even listed.
+    """
 
+    def read(table: Table) -> DataFrame:
+        return table.read_dates(*dates) if dates and table.dated_by else table.read()
 
-def star_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The seven stored tables and the eight views, by name."""
-    tables, measurements = stored_tables(warehouse), warehouse.measurements.read()
+    tables = {name: read(table) for name, table in warehouse.star.items()}
+    measurements = read(warehouse.measurements)
     stations, indicators = tables["dim_station"], tables["dim_indicator"]
     sectors = dimensions.wind_sectors(tables["dim_wind_direction"])
     staged, hourly_slots = facts.stage(measurements), slots.hourly_slots(measurements)

@@ -61,13 +61,13 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     return TemporaryFolder(spark, root, label)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **write_options: object) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, for the life of the application.
 
     Unlike a cache, the copy survives the loss of executors. It also gives the optimizer a
     measured size in place of an estimate, so it is broadcast only if it really is small.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, label))
+    return _written(rows, scratch_folder(rows.sparkSession, label), **write_options)
 
 
 @contextmanager
@@ -77,9 +77,9 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
-def _written(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+def _written(rows: DataFrame, folder: TemporaryFolder, **options: object) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,4 +1,4 @@
-"""Small tables that streams keep current for dashboards.
+"""Tables that streams keep current for dashboards.
 
 No row is dropped for lateness, so none of these streams has an event-time watermark. The two
 boards keep one row of Spark state per series or per day. The two tables that corrections can
@@ -8,7 +8,7 @@ partitioned table instead and recompute only the groups that a batch touches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,18 +66,20 @@ class CorrectableSummary:
     dated_by: str
     with_key: Step
     summarize: Step
+    period: str
     input_schema: StructType = schemas.INCOMING_ROWS
 
     def table(self, spark: SparkSession, folder: str) -> Table:
         nothing = self.with_key(empty_table(spark, self.input_schema))
-        path, schema = f"{folder}/current", self.summarize(nothing).schema.toNullable()
-        return Table(spark, path, schema=schema, key=self.key, dated_by=self.dated_by)
+        schema = self.summarize(nothing).schema.toNullable()
+        layout = {"schema": schema, "key": self.key, "dated_by": self.dated_by}
+        return Table(spark, f"{folder}/current", period=self.period, **layout)
 
     def start(self, rows: DataFrame, folder: str, *, interval: str | None = None) -> StreamingQuery:
         spark = rows.sparkSession
         summary = self.table(spark, folder)
         layout = {"schema": self.input_schema, "key": NATURAL_KEY, "dated_by": "observed_at"}
-        readings = Table(spark, f"{folder}/readings", **layout)
+        readings = Table(spark, f"{folder}/readings", period=self.period, **layout)
 
         def publish(delivered: DataFrame) -> None:
             with materialized(current_rows(delivered), "delivered") as batch:
@@ -150,11 +152,13 @@ def _judged_days(readings: DataFrame) -> DataFrame:
     )
 
 
-LiveTable = RunningAggregate | CorrectableSummary
-
-LIVE_TABLES: Mapping[str, LiveTable] = {
-    "latest_readings": RunningAggregate(schemas.MEASUREMENTS, tuple(SERIES), latest_readings),
-    "run_health": RunningAggregate(schemas.INGESTION_AUDIT, _RUN_DAY, run_health),
-    "hourly_slots": CorrectableSummary(_SLOT, "hour_start", _with_slot, _wide_slots),
-    "day_completeness": CorrectableSummary(_SERIES_DAY, "observed_date", facts.dated, _judged_days),
-}
+def live_tables(period: str = "month") -> dict[str, RunningAggregate | CorrectableSummary]:
+    """The live tables by name. The two large ones are partitioned by ``period``."""
+    return {
+        "latest_readings": RunningAggregate(schemas.MEASUREMENTS, tuple(SERIES), latest_readings),
+        "run_health": RunningAggregate(schemas.INGESTION_AUDIT, _RUN_DAY, run_health),
+        "hourly_slots": CorrectableSummary(_SLOT, "hour_start", _with_slot, _wide_slots, period),
+        "day_completeness": CorrectableSummary(
+            _SERIES_DAY, "observed_date", facts.dated, _judged_days, period
+        ),
+    }

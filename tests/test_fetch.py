@@ -51,7 +51,7 @@ def test_a_client_error_is_neither_retried_nor_split(fetched):
 def test_what_was_landed_loads_whole_and_a_hole_fails_its_run(spark, fetched, warehouse):
     _, folder, settings = fetched
     feed = Feed.from_landing(landing.read_payloads(spark, folder), settings, folder)
-    runs = load_range(warehouse, feed, *JANUARY, dry_run=True).runs
+    runs = load_range(warehouse, feed, *JANUARY, dry_run=True).run_summaries
     columns = ["station_id", "status", "windows_requested", "split_events", "records_upserted"]
     assert tuples(runs, *columns) == [
         (4, "failed", 1, 0, 0),

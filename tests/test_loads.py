@@ -66,7 +66,7 @@ def test_three_dense_days_give_672_long_72_wide_and_24_pollen_rows(spark, loaded
 
 def test_a_failed_run_reports_its_error_count_and_first_eight_errors(loaded):
     warehouse, load = loaded
-    [(message,)] = tuples(load.runs.where("status = 'failed'"), "message")
+    [(message,)] = tuples(load.run_summaries.where("status = 'failed'"), "message")
     assert message.startswith("12 error(s)") and "bad 7" in message and "bad 8" not in message
     audited = warehouse.audit.read().where("status = 'failed'")
     assert set(tuples(audited, "rows_read", "message")) == {(0, message[:500])}
@@ -115,7 +115,7 @@ def test_a_dry_run_warns_like_a_load_but_creates_nothing(spark, warehouse):
     load = load_range(warehouse, feed, day("2025-01-01"), TODAY, dry_run=True)
 
     assert tuples(load.profile()) == [("air_quality_station_8", "pm10", 25, 25, 50, 1, 0)]
-    [(message,)] = tuples(load.runs, "message")
+    [(message,)] = tuples(load.run_summaries, "message")
     blocked, outside, uncovered = message.split(" | ")
     assert "2025-10-26" in blocked and outside.startswith("1 row") and "missing_end" in uncovered
     assert not Path(warehouse.measurements.path).parents[1].exists()
