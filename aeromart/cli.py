@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from aeromart import schemas
 from aeromart.operators import runs, watermarks
-from aeromart.operators.catalogs import configured_sources
 from aeromart.operators.date_ranges import with_range
 from aeromart.operators.status import RECENT_RUNS
 from aeromart.plans import backfill, flat, marts, status, wide
@@ -264,7 +263,7 @@ def _feed(spark: SparkSession, args: Arguments) -> Feed:
         feed, batch = _fetch_range(spark, args)
         return replace(feed, payloads=batch.payloads())
     feed = _landed(spark, args)
-    chosen = materialize(runs.runs_in_range(feed.payloads, _ranges(feed.settings, args)), "runs")
+    chosen = materialize(runs.runs_in_range(feed.payloads, _ranges(feed, args)), "runs")
     return replace(feed, payloads=feed.payloads.join(chosen, schemas.RUN, "left_semi"))
 
 
@@ -274,10 +273,9 @@ def _landed(spark: SparkSession, args: Arguments) -> Feed:
 
 
 def _fetch_range(spark: SparkSession, args: Arguments) -> tuple[Feed, FetchedBatch]:
-    fetcher, settings = _fetcher(args), _settings(spark, args)
-    ranges = _ranges(settings, args)
-    feed = fetcher.open_feed(settings)
-    return feed, fetcher.fetch_ranges(feed, ranges)
+    fetcher = _fetcher(args)
+    feed = fetcher.open_feed(_settings(spark, args))
+    return feed, fetcher.fetch_ranges(_ranges(feed, args))
 
 
 def _fetcher(args: Arguments) -> Fetcher:
@@ -285,9 +283,8 @@ def _fetcher(args: Arguments) -> Fetcher:
     return Fetcher(service, args.landing, FetchPolicy(args.attempts), args.connections)
 
 
-def _ranges(settings: DataFrame, args: Arguments) -> DataFrame:
-    sources = configured_sources(settings, args.keys)
-    return with_range(sources, args.from_date, args.to_date or _today(args))
+def _ranges(feed: Feed, args: Arguments) -> DataFrame:
+    return with_range(feed.registry(args.keys), args.from_date, args.to_date or _today(args))
 
 
 def _today(args: Arguments) -> date:

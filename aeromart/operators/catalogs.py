@@ -165,6 +165,8 @@ def unlisted_sources(registry: DataFrame) -> DataFrame:
     return registry.where("error IS NOT NULL").select(complaint.alias("message"))
 
 
-def blocked_dates(settings: DataFrame) -> DataFrame:
-    """Each source's dates that are known to be unsafe and are never loaded. They may repeat."""
-    return settings.select(*SOURCE, F.explode("blocked_dates").alias("blocked_date")).dropna()
+def with_blocked_dates(sources: DataFrame, settings: DataFrame) -> DataFrame:
+    """Add each source's sorted list of the dates that are known to be unsafe; null for none."""
+    days = settings.select(*SOURCE, F.explode("blocked_dates").alias("day"))
+    lists = days.groupBy(*SOURCE).agg(F.sort_array(F.collect_set("day")).alias("blocked_dates"))
+    return sources.join(lists, SOURCE, "left")

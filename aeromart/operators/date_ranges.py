@@ -1,6 +1,7 @@
-"""Inclusive date ranges per source: what is left open, and how it is cut into requests.
+"""Inclusive date ranges per source: how they are cut into requests, and what is left open.
 
-A table of ranges has one row per source, with ``from_date`` and ``to_date``.
+A table of ranges has one row per source, with ``from_date``, ``to_date`` and its sorted
+``blocked_dates``. Days are never listed one by one.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions.clock import utc_date
-from aeromart.functions.keys import source_key
 from aeromart.functions.text import message
 from aeromart.operators.runs import SUCCESS
 from aeromart.schemas import SOURCE
@@ -19,95 +19,57 @@ from aeromart.schemas import SOURCE
 # How the service wants the dates of a range written.
 REQUEST_DATE_FORMAT = "dd.MM.yyyy"
 
+_BLOCKED_IN_RANGE = (
+    "coalesce(filter(blocked_dates, day -> day >= from_date AND day <= to_date), array())"
+)
+_SAFE_STRETCHES = f"""
+    filter(
+        zip_with(
+            concat(array(from_date - 1), {_BLOCKED_IN_RANGE}),
+            concat({_BLOCKED_IN_RANGE}, array(to_date + 1)),
+            (before, after) -> named_struct('from_date', before + 1, 'to_date', after - 1)),
+        stretch -> stretch.from_date <= stretch.to_date)
+"""
+
 
-def with_range(sources: DataFrame, from_date: date, to_date: date) -> DataFrame:
+def with_range(
+    sources: DataFrame, from_date: date = date.min, to_date: date = date.max
+) -> DataFrame:
     """Give every source the same range. A reversed one is refused."""
     if to_date < from_date:
         raise ValueError(f"the range ends on {to_date}, before it starts on {from_date}")
-    return sources.withColumns({"from_date": F.lit(from_date), "to_date": F.lit(to_date)})
-
-
-def open_stretches(ranges: DataFrame, taken: DataFrame) -> DataFrame:
-    """The longest stretches of each range that no ``first_day`` to ``last_day`` span takes.
-
-    Spans may overlap, nest or repeat. They are reduced to one per starting day before they are
-    sorted, so the calendar bounds each source's partition. Days are never listed one by one.
-    """
-    bounds = ranges.select("source_key", "from_date", "to_date")
-    clipped = (
-        taken.join(bounds, "source_key")
-        .selectExpr(
-            "source_key",
-            "greatest(first_day, from_date) AS first_day",
-            "least(last_day, to_date) AS last_day",
-        )
-        .where("first_day <= last_day")
-    )
-    fences = bounds.selectExpr(
-        "source_key", "explode(array(from_date - 1, to_date + 1)) AS first_day"
-    ).withColumn("last_day", F.col("first_day"))
-    earlier = (
-        Window.partitionBy("source_key")
-        .orderBy("first_day")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        clipped.unionByName(fences)
-        .groupBy("source_key", "first_day")
-        .agg(F.max("last_day").alias("last_day"))
-        .select(
-            "source_key",
-            F.date_add(F.max("last_day").over(earlier), 1).alias("from_date"),
-            F.date_sub("first_day", 1).alias("to_date"),
-        )
-        .where("from_date <= to_date")
-        .withColumn("day_count", F.datediff("to_date", "from_date") + 1)
-    )
+    return sources.selectExpr("*", f"DATE '{from_date}' from_date", f"DATE '{to_date}' to_date")
 
 
-def safe_ranges(ranges: DataFrame, blocked: DataFrame) -> DataFrame:
+def safe_ranges(ranges: DataFrame) -> DataFrame:
     """Each source's range less its blocked dates, as stretches of consecutive days."""
-    return open_stretches(ranges, _as_spans(blocked))
+    return _with_day_count(ranges.select("source_key", F.inline(F.expr(_SAFE_STRETCHES))))
 
 
-def unloaded_ranges(ranges: DataFrame, audit: DataFrame, blocked: DataFrame) -> DataFrame:
-    """The stretches that no successful run has covered and that are not blocked."""
-    loaded = audit.where(F.col("status") == SUCCESS).select(
-        "source_key",
-        utc_date(F.col("window_start")).alias("first_day"),
-        utc_date(F.col("window_end")).alias("last_day"),
-    )
-    return open_stretches(ranges, loaded.unionByName(_as_spans(blocked)))
-
-
-def _as_spans(blocked: DataFrame) -> DataFrame:
-    day = F.col("blocked_date")
-    return blocked.select(source_key(), day.alias("first_day"), day.alias("last_day"))
-
-
-def request_windows(ranges: DataFrame, blocked: DataFrame) -> DataFrame:
+def request_windows(ranges: DataFrame) -> DataFrame:
     """Cut the safe ranges of registered sources into windows, each with its request parameters.
 
     Requests reach a little beyond their window, because the service shifts rows across the edges.
     """
+    windows = F.expr(
+        f"""flatten(transform({_SAFE_STRETCHES}, stretch -> transform(
+                sequence(0, datediff(stretch.to_date, stretch.from_date), max_window_days),
+                offset -> named_struct(
+                    'window_start', stretch.from_date + offset,
+                    'window_end',
+                    least(stretch.from_date + offset + max_window_days - 1, stretch.to_date)))))"""
+    )
     range_text = F.concat_ws(
         ",", *[F.date_format(day, REQUEST_DATE_FORMAT) for day in ("fetch_start", "fetch_end")]
     )
-    in_order = Window.partitionBy("source_key").orderBy("window_start")
-    starts = F.expr("sequence(0, day_count - 1, max_window_days)")
     return (
-        safe_ranges(ranges, blocked)
-        .join(ranges.drop("from_date", "to_date"), "source_key")
-        .withColumn("offset", F.explode(starts))
-        .withColumn("window_start", F.date_add("from_date", "offset"))
-        .withColumn("window_end", F.expr("least(window_start + max_window_days - 1, to_date)"))
-        .withColumn("fetch_start", F.date_sub("window_start", "padding_days"))
-        .withColumn("fetch_end", F.date_add("window_end", "padding_days"))
+        ranges.select("*", F.posexplode(windows).alias("index", "window"))
+        .withColumn("fetch_start", F.date_sub("window.window_start", "padding_days"))
+        .withColumn("fetch_end", F.date_add("window.window_end", "padding_days"))
         .select(
             "source_key",
-            F.row_number().over(in_order).alias("window_index"),
-            "window_start",
-            "window_end",
+            F.expr("index + 1 AS window_index"),
+            "window.*",
             "fetch_start",
             "fetch_end",
             range_text.alias("range_text"),
@@ -118,13 +80,38 @@ def request_windows(ranges: DataFrame, blocked: DataFrame) -> DataFrame:
     )
 
 
-def skipped_dates(ranges: DataFrame, blocked: DataFrame) -> DataFrame:
+def skipped_dates(ranges: DataFrame) -> DataFrame:
     """A warning for each source that has blocked dates in its range."""
     warning = message("%s: skipped blocked dates %s", "source_key", "blocked_dates")
-    return (
-        blocked.join(ranges, SOURCE)
-        .where("blocked_date BETWEEN from_date AND to_date")
-        .groupBy("source_key")
-        .agg(F.sort_array(F.collect_set("blocked_date")).alias("blocked_dates"))
-        .withColumn("message", warning)
+    skipped = ranges.selectExpr("source_key", f"{_BLOCKED_IN_RANGE} AS blocked_dates")
+    return skipped.where("size(blocked_dates) > 0").withColumn("message", warning)
+
+
+def unloaded_ranges(ranges: DataFrame, audit: DataFrame) -> DataFrame:
+    """The longest stretches that no successful run has covered and that are not blocked.
+
+    Runs may overlap, nest or repeat. They are first reduced to one span per starting day, so the
+    calendar bounds what is sorted for a source.
+    """
+    loaded = (
+        audit.where(F.col("status") == SUCCESS)
+        .groupBy("source_key", utc_date(F.col("window_start")).alias("first_day"))
+        .agg(utc_date(F.max("window_end")).alias("last_day"))
+        .join(ranges, "source_key")
+        .where("first_day <= least(last_day, to_date) AND last_day >= from_date")
+        .select("source_key", "first_day", "last_day")
     )
+    fences = F.expr(f"concat(array(from_date - 1, to_date + 1), {_BLOCKED_IN_RANGE})")
+    fenced_off = ranges.select("source_key", F.explode(fences).alias("first_day"))
+    in_order = Window.partitionBy("source_key").orderBy("first_day")
+    reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = loaded.unionByName(fenced_off.withColumn("last_day", F.col("first_day"))).select(
+        "source_key",
+        F.date_add(reached, 1).alias("from_date"),
+        F.date_sub("first_day", 1).alias("to_date"),
+    )
+    return _with_day_count(gaps.where("from_date <= to_date"))
+
+
+def _with_day_count(stretches: DataFrame) -> DataFrame:
+    return stretches.withColumn("day_count", F.datediff("to_date", "from_date") + 1)

@@ -21,15 +21,15 @@ KEPT, PADDING, OUT_OF_WINDOW = "kept", "padding", "out_of_window"
 
 def unpack(payloads: DataFrame) -> DataFrame:
     """Each payload's header with each element's position and its four fields as text."""
-    items = F.col("items")
+    header, items = _header(payloads), F.col("items")
     return (
         _spread(payloads)
         .withColumn("body", _with_small_values_quoted())
         .withColumn("items", json_text.json_objects("body", ELEMENT_FIELDS))
         .withColumn("body_error", F.when(items.isNull(), _body_error()))
-        .select(*PAYLOAD_HEADER, "body_error", F.posexplode_outer(items).alias("index", "item"))
+        .select(*header, "body_error", F.posexplode_outer(items).alias("index", "item"))
         .selectExpr(
-            *PAYLOAD_HEADER,
+            *header,
             "body_error",
             "coalesce(index + 1, 0) AS position",
             "item IS NOT NULL AS is_object",
@@ -47,6 +47,10 @@ def unreadable_bodies(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _header(payloads: DataFrame) -> list[str]:
+    return [name for name in payloads.columns if name != "body"]
+
+
 def _spread(payloads: DataFrame) -> DataFrame:
     """Bodies compress so well that adaptive execution would merge them into too few tasks."""
     tasks = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -144,7 +148,7 @@ def judge(payloads: DataFrame, indicators: DataFrame) -> DataFrame:
         .join(lookup, ["api_type", "indicator_id"], "left")
         .withColumn("error", first_error(faults))
         .select(
-            *PAYLOAD_HEADER,
+            *_header(payloads),
             "position",
             "error",
             error_message().alias("message"),

@@ -9,6 +9,7 @@ from aeromart.functions import keys
 from aeromart.functions.clock import at_hour, midnight, observed_date
 from aeromart.functions.text import message
 from aeromart.operators.merging import newest_per_key
+from aeromart.operators.payloads import judge
 from aeromart.schemas import NATURAL_KEY, READING_COLUMNS, RUN, SOURCE
 
 SUCCESS, FAILED = "success", "failed"
@@ -30,16 +31,18 @@ def runs_in_range(payloads: DataFrame, ranges: DataFrame) -> DataFrame:
     return windows.select(*RUN).distinct()
 
 
-def without_blocked_dates(readings: DataFrame, blocked: DataFrame) -> DataFrame:
-    dated = readings.withColumn("blocked_date", observed_date())
-    return dated.join(blocked, [*SOURCE, "blocked_date"], "left_anti").drop("blocked_date")
+def judge_for_loading(payloads: DataFrame, indicators: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The judged elements of the sources in ``ranges``, ``in_scope`` if in range and not blocked.
 
-
-def within_ranges(readings: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The readings dated ``from_date`` to ``to_date`` of their source's one row in ``ranges``."""
-    bounds = ranges.select(*SOURCE, "from_date", "to_date")
-    in_range = observed_date().between(F.col("from_date"), F.col("to_date"))
-    return readings.join(bounds, SOURCE).where(in_range).select(*readings.columns)
+    Ranges are joined to whole payloads, so readings are never shuffled by source, of which one
+    may hold a third.
+    """
+    scope = ["from_date", "to_date", "blocked_dates"]
+    scoped = payloads.join(ranges.select(*SOURCE, *scope), SOURCE)
+    day = observed_date()
+    is_blocked = F.array_contains("blocked_dates", day).eqNullSafe(True)
+    in_scope = day.between(F.col("from_date"), F.col("to_date")) & ~is_blocked
+    return judge(scoped, indicators).withColumn("in_scope", in_scope).drop(*scope)
 
 
 def stitch(readings: DataFrame) -> DataFrame:
@@ -104,12 +107,12 @@ def failed_runs(errors: DataFrame) -> DataFrame:
 
 
 def run_summaries(
-    payload_counts: DataFrame, failures: DataFrame, loadable: DataFrame, blocked: DataFrame
+    payload_counts: DataFrame, failures: DataFrame, readings: DataFrame, ranges: DataFrame
 ) -> DataFrame:
     """One row per run with its span, counters, status, and its errors or warnings as ``message``.
 
-    ``loadable`` holds the readings that the runs offer before later fetches replace any.
-    A failed run counts no rows.
+    ``readings`` are those that the runs offer before later fetches replace any.
+    A failed run counts no rows, and the runs of sources without a range are left out.
     """
     uncovered = F.when(
         F.col("verdict") != "covered", message("%s..%s is %s", *_WINDOW, "verdict")
@@ -128,29 +131,25 @@ def run_summaries(
         )
     )
     offered = (
-        loadable.groupBy("batch_id", *NATURAL_KEY)
+        readings.groupBy("batch_id", *NATURAL_KEY)
         .count()
         .groupBy(*RUN)
-        .agg(F.count("*").alias("keys"), F.sum("count").alias("versions"))
-    )
-    blocked_lists = blocked.groupBy(*SOURCE).agg(
-        F.sort_array(F.collect_set("blocked_date")).alias("blocked")
+        .agg(F.expr("count(*) AS records_upserted"), F.expr("sum(count - 1) AS duplicate_records"))
     )
     succeeded = F.col("error_count") == 0
+    row_counts = [*_ELEMENT_COUNTS, "records_upserted", "duplicate_records"]
     complaint = message("%s error(s): %s", "error_count", "first_errors")
     return (
         runs.join(offered, RUN, "left")
         .join(failures, RUN, "left")
-        .join(blocked_lists, SOURCE, "left")
+        .join(ranges.select(*SOURCE, "blocked_dates"), SOURCE)
         .select(
             "batch_id",
             keys.source_key(),
             *SOURCE,
             *_WINDOW,
             F.expr("window_count + 2 * split_events AS windows_requested"),
-            *[F.when(succeeded, F.col(name)).otherwise(0).alias(name) for name in _ELEMENT_COUNTS],
-            F.expr("coalesce(keys, 0) AS records_upserted"),
-            F.expr("coalesce(versions - keys, 0) AS duplicate_records"),
+            *[F.expr(f"if(error_count = 0, coalesce({n}, 0), 0) AS {n}") for n in row_counts],
             "split_events",
             "error_count",
             F.when(succeeded, SUCCESS).otherwise(FAILED).alias("status"),
@@ -160,7 +159,7 @@ def run_summaries(
 
 
 def _warnings() -> Column:
-    skipped = F.expr("filter(blocked, day -> day >= window_start AND day <= window_end)")
+    skipped = F.expr("filter(blocked_dates, day -> day >= window_start AND day <= window_end)")
     joined = F.concat_ws(
         " | ",
         F.when(F.array_size(skipped) > 0, message("skipped blocked dates %s", skipped)),

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.clock import observed_date
-from aeromart.operators.catalogs import source_registry
 from aeromart.operators.date_ranges import with_range
 from aeromart.operators.runs import overlaps_range
 from aeromart.plans.bootstrap import bootstrap
@@ -50,11 +49,10 @@ def run_backfill(
     if chunk_days < 1:
         raise ValueError("a chunk must be at least 1 day long")
     now = now or utc_now()
-    registry = source_registry(feed.settings, feed.stations, source_keys)
-    ranges = materialize(with_range(registry, start, end), "registry")
+    ranges = materialize(with_range(feed.registry(source_keys), start, end), "registry")
 
-    own = feed.payloads.join(ranges, SOURCE, "left_semi")
-    load = Load(own, feed.indicators, feed.settings, ranges.where("error IS NULL"))
+    loadable = ranges.withColumn("from_date", F.when(F.isnull("error"), F.col("from_date")))
+    load = Load(feed.payloads, feed.indicators, loadable)
     bootstrap(warehouse)
     load.store(warehouse, now)
     refresh_marts(warehouse, seeds)

@@ -70,9 +70,9 @@ class Fetcher:
         landing.land_catalog(indicators, self.folder, "indicator_catalogs")
         return Feed.from_documents(empty_table(spark, PAYLOADS), settings, stations, indicators)
 
-    def fetch_ranges(self, feed: Feed, ranges: DataFrame) -> FetchedBatch:
-        """Fetch and land each source's ``from_date`` to ``to_date``."""
-        return self.fetch_windows(plan_requests(feed, ranges))
+    def fetch_ranges(self, ranges: DataFrame) -> FetchedBatch:
+        """Fetch and land ``from_date`` to ``to_date`` for each row of a feed's registry."""
+        return self.fetch_windows(plan_requests(ranges))
 
     def fetch_windows(self, windows: DataFrame) -> FetchedBatch:
         """Fetch request windows and land them under one new batch id."""
@@ -100,12 +100,10 @@ def catalog_requests(spark: SparkSession) -> DataFrame:
     )
 
 
-def plan_requests(feed: Feed, ranges: DataFrame) -> DataFrame:
+def plan_requests(ranges: DataFrame) -> DataFrame:
     """The request windows for ``ranges``, with warnings about the sources and dates left out."""
-    bounds = ranges.select("source_key", "from_date", "to_date")
-    registry = catalogs.source_registry(feed.settings, feed.stations).join(bounds, "source_key")
-    registry = materialize(registry, "registry")
-    listed, blocked = registry.where("error IS NULL"), catalogs.blocked_dates(feed.settings)
-    skipped = date_ranges.skipped_dates(listed, blocked).select("message")
-    log_findings(catalogs.unlisted_sources(registry).unionByName(skipped), "not requested")
-    return date_ranges.request_windows(listed, blocked)
+    ranges = materialize(ranges, "ranges")
+    listed = ranges.where("error IS NULL")
+    skipped = date_ranges.skipped_dates(listed).select("message")
+    log_findings(catalogs.unlisted_sources(ranges).unionByName(skipped), "not requested")
+    return date_ranges.request_windows(listed)

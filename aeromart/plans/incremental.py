@@ -13,7 +13,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.operators.catalogs import source_registry
 from aeromart.operators.checks import union_all
 from aeromart.operators.dimensions import daily_inventory
 from aeromart.operators.runs import runs_in_range
@@ -90,11 +89,11 @@ class IncrementalJob:
         return union_all(reports).select(_REPORT[0], "round_number", *_REPORT[1:])
 
     def _plan(self, only: DataFrame | None) -> DataFrame:
-        sources = source_registry(self.feed.settings, self.feed.stations)
+        sources = self.feed.registry()
         if only is not None:
             sources = sources.join(only.select("source_key"), "source_key", "left_semi")
         return plan_increment(
-            sources.select("source_key", *SOURCE, "error"),
+            sources,
             self.warehouse.watermarks.read(),
             self.today,
             bootstrap_date=self.bootstrap_date,
@@ -108,7 +107,7 @@ class IncrementalJob:
         if responses is None:
             return plan.withColumns({"rows_upserted": F.expr("0L"), "load_failed": is_unlisted})
 
-        load = Load(responses, self.feed.indicators, self.feed.settings, ranges)
+        load = Load(responses, self.feed.indicators, ranges)
         load.store(self.warehouse, self.now)
         loaded = load.batch.groupBy(*SOURCE).agg(F.count("*").alias("rows_upserted"))
         failed = load.failed_runs.groupBy(*SOURCE).agg(F.count("*").alias("failed_runs"))
@@ -121,7 +120,7 @@ class IncrementalJob:
 
     def _responses(self, ranges: DataFrame) -> DataFrame | None:
         if self.fetcher:
-            return self.fetcher.fetch_ranges(self.feed, ranges).payloads()
+            return self.fetcher.fetch_ranges(ranges).payloads()
         due = materialize(runs_in_range(self.feed.payloads, ranges), "due-runs")
         return None if due.isEmpty() else self.feed.payloads.join(due, RUN, "left_semi")
 

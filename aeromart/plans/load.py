@@ -16,7 +16,7 @@ from aeromart.operators.date_ranges import with_range
 from aeromart.plans.bootstrap import bootstrap
 from aeromart.plans.flat import refresh_flat_dimensions
 from aeromart.runtime import concurrently, log_findings, materialize, utc_now
-from aeromart.schemas import RUN, SOURCE
+from aeromart.schemas import RUN
 from aeromart.sinks.warehouse import Warehouse
 from aeromart.sources.feed import Feed
 
@@ -28,31 +28,20 @@ class Load:
 
     Every body is parsed exactly once, here, and all results derive from that scratch copy.
     ``ranges`` limits the load to its sources, each to its own ``from_date`` and ``to_date``.
+    A source without a ``from_date`` is validated, but neither loaded nor audited.
     """
 
-    def __init__(
-        self,
-        responses: DataFrame,
-        indicators: DataFrame,
-        settings: DataFrame,
-        ranges: DataFrame | None = None,
-    ) -> None:
-        self._ranges = ranges
-        self._blocked = catalogs.blocked_dates(settings)
-        judged = payloads.number_occurrences(payloads.judge(responses, indicators))
-        self._elements = materialize(judged, "elements")
+    def __init__(self, responses: DataFrame, indicators: DataFrame, ranges: DataFrame) -> None:
+        judged = runs.judge_for_loading(responses, indicators, ranges)
+        self._ranges = ranges.where("from_date IS NOT NULL")
+        self._elements = materialize(payloads.number_occurrences(judged), "elements")
+        self._readings = payloads.kept_readings(self._elements.where("in_scope"))
         self.errors = payloads.errors(self._elements)
         self.failed_runs = materialize(runs.failed_runs(self.errors), "failed-runs")
 
-    @cached_property
-    def _loadable(self) -> DataFrame:
-        kept = payloads.kept_readings(self._elements).join(self.failed_runs, RUN, "left_anti")
-        safe = runs.without_blocked_dates(kept, self._blocked)
-        return safe if self._ranges is None else runs.within_ranges(safe, self._ranges)
-
     def stitched(self) -> DataFrame:
         """The unblocked readings of successful runs, one per natural key."""
-        return runs.stitch(self._loadable)
+        return runs.stitch(self._readings.join(self.failed_runs, RUN, "left_anti"))
 
     @cached_property
     def batch(self) -> DataFrame:
@@ -63,9 +52,7 @@ class Load:
     def run_summaries(self) -> DataFrame:
         """One row per run: counters, status, and the error count and first errors or warnings."""
         counts = payloads.payload_counts(self._elements)
-        summaries = runs.run_summaries(counts, self.failed_runs, self._loadable, self._blocked)
-        if self._ranges is not None:
-            summaries = summaries.join(self._ranges.select(*SOURCE), SOURCE, "left_semi")
+        summaries = runs.run_summaries(counts, self.failed_runs, self._readings, self._ranges)
         return materialize(summaries, "runs")
 
     def summary(self) -> DataFrame:
@@ -114,12 +101,9 @@ def prepare_range(
     feed: Feed, from_date: date, to_date: date, source_keys: Collection[str] | None = None
 ) -> Load:
     """Validate the runs of the chosen sources. Sources missing from the catalog are left out."""
-    registry = catalogs.source_registry(feed.settings, feed.stations, source_keys)
-    registry = materialize(with_range(registry, from_date, to_date), "registry")
+    registry = materialize(with_range(feed.registry(source_keys), from_date, to_date), "registry")
     log_findings(catalogs.unlisted_sources(registry), "sources are left out")
-    ranges = registry.where("error IS NULL")
-    own = feed.payloads.join(ranges, SOURCE, "left_semi")
-    return Load(own, feed.indicators, feed.settings, ranges)
+    return Load(feed.payloads, feed.indicators, registry.where("error IS NULL"))
 
 
 def load_range(

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.operators import catalogs, date_ranges, watermarks
 from aeromart.operators.watermarks import BOOTSTRAP_DATE
+from aeromart.plans.fetch import plan_requests
 from aeromart.queries.workspace import TODAY
-from aeromart.runtime import log_findings, materialize
+from aeromart.runtime import log_findings
 from aeromart.sources.extracts import read_extract
 
 
@@ -45,11 +46,9 @@ def source_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The padded requests that fetch all unblocked history of every listed source."""
-    listed = source_registry(spark, folder).where("error IS NULL")
-    ranges = materialize(date_ranges.with_range(listed, BOOTSTRAP_DATE, TODAY), "ranges")
-    blocked = catalogs.blocked_dates(read_extract(spark, folder, "source_settings"))
-    log_findings(date_ranges.skipped_dates(ranges, blocked), "sources have blocked dates")
-    return date_ranges.request_windows(ranges, blocked)
+    settings = read_extract(spark, folder, "source_settings")
+    sources = catalogs.with_blocked_dates(source_registry(spark, folder), settings)
+    return plan_requests(date_ranges.with_range(sources, BOOTSTRAP_DATE, TODAY))
 
 
 def request_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,17 +65,16 @@ def incremental_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def safe_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of each source's history that lie between its blocked dates."""
-    settings = read_extract(spark, folder, "source_settings")
-    ranges = date_ranges.with_range(catalogs.configured_sources(settings), BOOTSTRAP_DATE, TODAY)
-    return date_ranges.safe_ranges(ranges, catalogs.blocked_dates(settings))
+    return date_ranges.safe_ranges(_history(spark, folder, TODAY))
 
 
 def unloaded_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The closed days that no successful run has covered, as input for a backfill."""
+    closed = _history(spark, folder, TODAY - timedelta(1))
+    return date_ranges.unloaded_ranges(closed, read_extract(spark, folder, "ingestion_audit"))
+
+
+def _history(spark: SparkSession, folder: str, to_date: date) -> DataFrame:
     settings = read_extract(spark, folder, "source_settings")
-    sources = catalogs.configured_sources(settings)
-    return date_ranges.unloaded_ranges(
-        date_ranges.with_range(sources, BOOTSTRAP_DATE, TODAY - timedelta(1)),
-        read_extract(spark, folder, "ingestion_audit"),
-        catalogs.blocked_dates(settings),
-    )
+    sources = catalogs.with_blocked_dates(catalogs.configured_sources(settings), settings)
+    return date_ranges.with_range(sources, BOOTSTRAP_DATE, to_date)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.json_text import json_list_length
 from aeromart.operators import catalogs, payloads, runs, status, wide
+from aeromart.operators.date_ranges import with_range
 from aeromart.plans.load import Load
 from aeromart.runtime import log_findings, materialize, materialized, scratch_folder
-from aeromart.schemas import PAYLOAD_HEADER, READING_COLUMNS
+from aeromart.schemas import PAYLOAD_HEADER, READING_COLUMNS, SOURCE
 from aeromart.sources import landing
 from aeromart.sources.extracts import read_extract
 
@@ -66,11 +67,10 @@ def normalize_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def stitch_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The readings of successful runs as one series per sensor, the latest fetch winning."""
-    load = Load(
-        read_extract(spark, folder, "payloads"),
-        _indicators(spark, folder),
-        read_extract(spark, folder, "source_settings"),
-    )
+    responses = read_extract(spark, folder, "payloads")
+    settings = read_extract(spark, folder, "source_settings")
+    sources = catalogs.with_blocked_dates(responses.select(*SOURCE).distinct(), settings)
+    load = Load(responses, _indicators(spark, folder), with_range(materialize(sources, "sources")))
     return load.stitched().drop("fetched_at")
 
 

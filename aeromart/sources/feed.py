@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,11 @@ class Feed:
     stations: DataFrame
     indicators: DataFrame
 
+    def registry(self, source_keys: Collection[str] | None = None) -> DataFrame:
+        """All configured sources or the chosen ones, with request settings and blocked dates."""
+        sources = catalogs.source_registry(self.settings, self.stations, source_keys)
+        return catalogs.with_blocked_dates(sources, self.settings)
+
     @classmethod
     def from_documents(
         cls,

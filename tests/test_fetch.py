@@ -5,7 +5,6 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
-from aeromart.operators.catalogs import configured_sources
 from aeromart.operators.date_ranges import with_range
 from aeromart.plans.fetch import Fetcher
 from aeromart.plans.load import load_range
@@ -24,8 +23,7 @@ JANUARY = (day("2026-01-01"), day("2026-01-31"))
 def fetched(spark, tmp_path_factory):
     folder, settings = str(tmp_path_factory.mktemp("landing")), building.feed(spark, []).settings
     fetcher = Fetcher(SERVICE, folder, NO_WAITS)
-    ranges = with_range(configured_sources(settings), *JANUARY)
-    batch = fetcher.fetch_ranges(fetcher.open_feed(settings), ranges)
+    batch = fetcher.fetch_ranges(with_range(fetcher.open_feed(settings).registry(), *JANUARY))
     return batch.request_log(), folder, settings
 
 

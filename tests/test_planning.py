@@ -12,7 +12,7 @@ def _windows(spark, first, last, **sizes):
     feed = building.feed(spark, [])
     sources = catalogs.source_registry(feed.settings, feed.stations, **sizes)
     ranges = date_ranges.with_range(sources, day(first), day(last))
-    return date_ranges.request_windows(ranges, catalogs.blocked_dates(feed.settings))
+    return date_ranges.request_windows(catalogs.with_blocked_dates(ranges, feed.settings))
 
 
 def test_six_years_are_cut_by_each_sources_window_size(spark):
