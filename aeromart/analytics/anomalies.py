@@ -39,18 +39,20 @@ def reading_anomalies(
     limit = max(max_values_per_task, MIN_VALUES)
     long_series = materialize(sizes.where(F.col("count") > limit), "long-series")
 
-    ordinary = (
-        values.join(long_series, AIR_SERIES, "left_anti")
-        .withColumn("size", F.count("*").over(Window.partitionBy(*AIR_SERIES)))
-        .where(F.col("size") >= MIN_VALUES)
-    )
-    scored = _scored(ordinary, _with_windowed_median)
-    if not long_series.isEmpty():
+    if long_series.isEmpty():
+        scored = _scored_in_one_task(values)
+    else:
+        ordinary = _scored_in_one_task(values.join(long_series, AIR_SERIES, "left_anti"))
         long_values = values.join(long_series, AIR_SERIES, "left_semi")
-        scored = scored.unionByName(_scored(long_values, _with_joined_median))
+        scored = ordinary.unionByName(_scored(long_values, _with_joined_median))
     return scored.where(F.abs("score") > score_limit)
 
 
+def _scored_in_one_task(values: DataFrame) -> DataFrame:
+    sized = values.withColumn("size", F.count("*").over(Window.partitionBy(*AIR_SERIES)))
+    return _scored(sized.where(F.col("size") >= MIN_VALUES), _with_windowed_median)
+
+
 def _scored(
     values: DataFrame, with_median: Callable[[DataFrame, Column, str], DataFrame]
 ) -> DataFrame:

@@ -44,7 +44,8 @@ def finite(value: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """ASCII digits with an optional sign, within 64 bits."""
-    return F.regexp_extract(text, _INTEGER, 1).try_cast("long")
+    # A cast that fails costs an exception, so text without a match is made null first.
+    return F.nullif(F.regexp_extract(text, _INTEGER, 1), F.lit("")).try_cast("long")
 
 
 def parse_wall_clock(text: Column) -> Column:

@@ -40,11 +40,10 @@ def unpack(payloads: DataFrame) -> DataFrame:
 
 def unreadable_bodies(payloads: DataFrame) -> DataFrame:
     """The payloads whose body is not a JSON list."""
-    return (
-        _spread(payloads)
-        .select("payload_id", F.explode(_body_errors()).alias("error"))
-        .withColumn("message", text.message("payload %s: %s", "payload_id", "error"))
-    )
+    # A filter would be pushed below the shuffle, and parse the bodies in the few scanning tasks.
+    error = F.when(json_text.json_list_length("body").isNull(), F.array(_body_error()))
+    unreadable = _spread(payloads).select("payload_id", F.explode(error).alias("error"))
+    return unreadable.withColumn("message", text.message("payload %s: %s", "payload_id", "error"))
 
 
 def _header(payloads: DataFrame) -> list[str]:
@@ -63,10 +62,6 @@ def _with_small_values_quoted() -> Column:
     return F.when(F.col("body").contains("0.000"), quoted).otherwise(F.col("body"))
 
 
-def _body_errors() -> Column:
-    return F.when(json_text.json_list_length("body").isNull(), F.array(_body_error()))
-
-
 def _body_error() -> Column:
     return F.when(json_text.is_valid_json("body"), "not_a_list").otherwise("invalid_json")
 

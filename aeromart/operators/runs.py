@@ -114,9 +114,7 @@ def run_summaries(
     ``readings`` are those that the runs offer before later fetches replace any.
     A failed run counts no rows, and the runs of sources without a range are left out.
     """
-    uncovered = F.when(
-        F.col("verdict") != "covered", message("%s..%s is %s", *_WINDOW, "verdict")
-    )
+    uncovered = F.when(F.col("verdict") != "covered", message("%s..%s is %s", *_WINDOW, "verdict"))
     runs = (
         _window_counts(payload_counts)
         .groupBy(*RUN)

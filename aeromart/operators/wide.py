@@ -144,14 +144,11 @@ def _list_places(stations: DataFrame) -> DataFrame:
 
 def pivot_last_wins(readings: DataFrame) -> DataFrame:
     """One wide row per payload and time. The last element of a code wins, even with a null."""
-    return readings.groupBy(*FETCH_ORDER, "station_id", "observed_at").agg(
-        *[
-            F.expr(f"max_by(value_numeric, if(indicator_code = '{code}', position, NULL))").alias(
-                code
-            )
-            for code in CORE_MEASURES
-        ]
-    )
+    last_values = [
+        F.expr(f"max_by(value_numeric, if(indicator_code = '{code}', position, NULL)) AS {code}")
+        for code in CORE_MEASURES
+    ]
+    return readings.groupBy(*FETCH_ORDER, "station_id", "observed_at").agg(*last_values)
 
 
 def wide_rows(readings: DataFrame) -> DataFrame:

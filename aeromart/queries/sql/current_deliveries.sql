@@ -1,3 +1,4 @@
+-- The last delivered loadable version of each reading.
 SELECT * FROM (
     SELECT * REPLACE (coalesce(local_hour_occurrence, 1) AS local_hour_occurrence)
     FROM incoming_rows

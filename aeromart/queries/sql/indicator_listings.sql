@@ -1,3 +1,4 @@
+-- The last listing of each indicator id, not yet cleaned.
 WITH documents AS (
     SELECT document_id, api_type, TRY_CAST(regexp_replace(body, '^\x{FEFF}', '') AS JSON) AS list
     FROM indicator_catalogs

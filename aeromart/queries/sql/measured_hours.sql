@@ -1,3 +1,4 @@
+-- The flat calendar fields of each measured time.
 SELECT t AS observed_at, t::DATE AS date_value, year(t)::INT AS year_number,
        quarter(t)::INT AS quarter_number, month(t)::INT AS month_number, monthname(t) AS month_name,
        repeat(' ', 12 - month(t)) || strftime(t, '%b') AS month_short, day(t)::INT AS day_number,

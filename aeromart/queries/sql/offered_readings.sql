@@ -1,4 +1,5 @@
 -- uses: normalize_payloads, run_payloads, blocked_days
+-- The unblocked readings of successful runs, before later fetches replace any.
 SELECT n.*, batch_id, fetched_at
 FROM normalize_payloads n
 JOIN run_payloads USING (payload_id)

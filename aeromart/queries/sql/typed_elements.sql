@@ -1,4 +1,5 @@
 -- uses: payload_rows, clean_values
+-- Each list element with its payload's header and its fields typed.
 SELECT p.* EXCLUDE (body), position, is_object, raw_value, value_numeric, is_invalid,
        if(source_type = 'pollen', 'POLLEN', 'INDICATOR') AS api_type,
        TRY_CAST(regexp_extract(station_text, '^[\s\pZ]*([+-]?\d+)[\s\pZ]*$', 1) AS BIGINT)

@@ -1,3 +1,4 @@
+-- The compass sectors as plain ranges; north takes both ends.
 SELECT * FROM (VALUES
     ('N', 'North', '-inf'::DOUBLE, 22.5),
     ('NE', 'Northeast', 22.5, 67.5),
