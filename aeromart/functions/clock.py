@@ -58,7 +58,7 @@ def hour_start(index: Column) -> Column:
 
 def wall_micros(time: Column) -> Column:
     """Wall-clock microseconds since 1970."""
-    return ((time - F.expr(_EPOCH)).cast("decimal(19,6)") * 1_000_000).cast("long")
+    return F.call_function("div", time - F.expr(_EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def skipped_hour(year: Column) -> Column:

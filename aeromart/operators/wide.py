@@ -41,9 +41,7 @@ def judge_known_indicators(payloads: DataFrame) -> DataFrame:
 
     The time and value of an unknown indicator are not judged, since it will be dropped.
     """
-    codes = F.map_from_arrays(
-        F.lit(list(KNOWN_INDICATORS)).cast("array<long>"), F.lit(list(KNOWN_INDICATORS.values()))
-    )
+    codes = _by_known_id(F.lit(list(KNOWN_INDICATORS.values())))
     is_known = F.isnotnull("indicator_code")
     faults = element_faults()
     for name in ("bad_timestamp", "bad_number"):
@@ -115,10 +113,10 @@ def refusals(judged: DataFrame) -> DataFrame:
 
 def repair_staggered(judged: DataFrame, stations: DataFrame) -> DataFrame:
     """The readings of usable payloads, those of staggered ones moved to their true hour."""
-    shift = F.expr("if(is_staggered, coalesce(list_place, 0), 0)")
+    shift = F.expr("if(is_staggered, coalesce(list_places[indicator_id], 0), 0)")
     return (
         judged.where("is_usable AND indicator_code IS NOT NULL")
-        .join(_list_places(stations), ["station_id", "indicator_id"], "left")
+        .join(_list_places(stations), "station_id", "left")
         .select(
             "payload_id",
             "position",
@@ -135,11 +133,13 @@ def repair_staggered(judged: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _list_places(stations: DataFrame) -> DataFrame:
     """Where each known indicator first stands in each station's list, from 1; 0 if nowhere."""
-    known = F.lit(list(KNOWN_INDICATORS)).cast("array<long>")
-    place = F.array_position(F.split("indicator_ids", ","), F.col("indicator_id").cast("string"))
-    return stations.withColumn("indicator_id", F.explode(known)).select(
-        "station_id", "indicator_id", place.cast("int").alias("list_place")
-    )
+    listed = F.split("indicator_ids", ",")
+    places = [F.array_position(listed, str(known)).cast("int") for known in KNOWN_INDICATORS]
+    return stations.select("station_id", _by_known_id(F.array(*places)).alias("list_places"))
+
+
+def _by_known_id(values: Column) -> Column:
+    return F.map_from_arrays(F.lit(list(KNOWN_INDICATORS)).cast("array<long>"), values)
 
 
 def pivot_last_wins(readings: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from aeromart.queries.workspace import (
     warehouse_and_feed,
     warehouse_copy,
 )
-from aeromart.runtime import concurrently
+from aeromart.runtime import concurrently, materialize
 from aeromart.schemas import HOURLY_FACT, POLLEN_FACT, SOURCE
 from aeromart.sinks.table import Table
 from aeromart.sinks.warehouse import Warehouse
@@ -171,7 +171,7 @@ def _wide_load(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     warehouse, stations = concurrently(
         spark,
         partial(warehouse_copy, spark, folder, "wide_hours"),
-        partial(station_catalog, spark, folder),
+        lambda: materialize(station_catalog(spark, folder), "stations"),
     )
     wide.load_wide(warehouse, read_extract(spark, folder, "payloads"), stations, mode, now=NOW)
     return warehouse.wide_hours.read()
