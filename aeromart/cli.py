@@ -111,9 +111,10 @@ def _fetch(spark: SparkSession, args: Arguments) -> bool:
 @_command("load", _WAREHOUSE, _FEED, "from-date to-date source-key dry-run refresh-dimensions")
 def _load(spark: SparkSession, args: Arguments) -> bool:
     """Validate, upsert and audit a date range of responses."""
+    feed = _feed(spark, args)
     load = load_range(
         _warehouse(spark, args),
-        _feed(spark, args),
+        feed,
         args.from_date,
         args.to_date or _today(args),
         source_keys=args.keys,
@@ -121,7 +122,8 @@ def _load(spark: SparkSession, args: Arguments) -> bool:
         refresh_dimensions=args.refresh_dimensions,
     )
     _print(load.profile() if args.dry_run else load.summary())
-    return _report(load.run_summaries.where("message IS NOT NULL"), "status", runs.FAILED)
+    runs_passed = _report(load.run_summaries.where("message IS NOT NULL"), "status", runs.FAILED)
+    return runs_passed and feed.registry(args.keys).where("error IS NOT NULL").isEmpty()
 
 
 @_command("incremental", _WAREHOUSE, _FEED, "seeds from-date today max-days strict catch-up")
@@ -213,7 +215,7 @@ def _sql(spark: SparkSession, args: Arguments) -> bool:
     if warehouse.flat_wind_sectors.exists():
         flat.publish_flat_views(warehouse)
     for name, live in live_tables(args.period).items():
-        table = live.table(spark, f"{args.warehouse}/live/{name}")
+        table = live.table(spark, _live_folder(args, name))
         table.read().createOrReplaceTempView(f"live_{name}")
     for view, path in args.csv:
         register_csv(spark, path, view)
@@ -227,14 +229,14 @@ def _stream_load(spark: SparkSession, args: Arguments) -> bool:
     landed = landing.stream_payloads(spark, args.landing)
     feed = Feed.from_landing(landed, _settings(spark, args), args.landing)
     job = PayloadStream(_warehouse(spark, args), feed)
-    job.start(landed, f"{args.warehouse}/live/payloads", interval=args.interval).awaitTermination()
+    job.start(landed, _live_folder(args, "payloads"), interval=args.interval).awaitTermination()
     return True
 
 
 @_command("stream-table", "warehouse period table input interval")
 def _stream_table(spark: SparkSession, args: Arguments) -> bool:
     """Keep a live table current from the Parquet files that appear in a folder."""
-    live, home = live_tables(args.period)[args.table], f"{args.warehouse}/live/{args.table}"
+    live, home = live_tables(args.period)[args.table], _live_folder(args, args.table)
     rows = stream_parquet(spark, args.input, live.input_schema)
     live.start(rows, home, interval=args.interval).awaitTermination()
     return True
@@ -243,7 +245,10 @@ def _stream_table(spark: SparkSession, args: Arguments) -> bool:
 @_command("unused-folders", _WAREHOUSE)
 def _unused_folders(spark: SparkSession, args: Arguments) -> bool:
     """List the superseded data folders, which may be deleted while no job is running."""
-    for table in _warehouse(spark, args).existing_tables().values():
+    tables = list(_warehouse(spark, args).existing_tables().values())
+    for name, live in live_tables(args.period).items():
+        tables += live.all_tables(spark, _live_folder(args, name))
+    for table in tables:
         sys.stdout.writelines(f"{folder}\n" for folder in table.unused_folders())
     return True
 
@@ -253,6 +258,10 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, f"{args.warehouse}/raw", mart, period=args.period)
 
 
+def _live_folder(args: Arguments, name: str) -> str:
+    return f"{args.warehouse}/live/{name}"
+
+
 def _settings(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.read.json(args.settings, schema=schemas.SOURCE_SETTINGS, mode="FAILFAST")
 

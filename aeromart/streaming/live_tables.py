@@ -48,6 +48,9 @@ class RunningAggregate:
         schema = self.aggregate(empty_table(spark, self.input_schema)).schema.toNullable()
         return Table(spark, f"{folder}/current", schema=schema, key=self.key)
 
+    def all_tables(self, spark: SparkSession, folder: str) -> list[Table]:
+        return [self.table(spark, folder)]
+
     def start(self, rows: DataFrame, folder: str, *, interval: str | None = None) -> StreamingQuery:
         table = self.table(rows.sparkSession, folder)
 
@@ -75,11 +78,15 @@ class CorrectableSummary:
         layout = {"schema": schema, "key": self.key, "dated_by": self.dated_by}
         return Table(spark, f"{folder}/current", period=self.period, **layout)
 
-    def start(self, rows: DataFrame, folder: str, *, interval: str | None = None) -> StreamingQuery:
-        spark = rows.sparkSession
-        summary = self.table(spark, folder)
+    def all_tables(self, spark: SparkSession, folder: str) -> list[Table]:
+        """The summary, and the current readings that it is computed from."""
         layout = {"schema": self.input_schema, "key": NATURAL_KEY, "dated_by": "observed_at"}
         readings = Table(spark, f"{folder}/readings", period=self.period, **layout)
+        return [self.table(spark, folder), readings]
+
+    def start(self, rows: DataFrame, folder: str, *, interval: str | None = None) -> StreamingQuery:
+        spark = rows.sparkSession
+        summary, readings = self.all_tables(spark, folder)
 
         def publish(delivered: DataFrame) -> None:
             with materialized(current_rows(delivered), "delivered") as batch:
