@@ -71,10 +71,10 @@ def materialize(rows: DataFrame, label: str, **write_options: object) -> DataFra
 
 
 @contextmanager
-def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, label: str, **write_options: object) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but only for the length of a ``with`` block."""
     with scratch_folder(rows.sparkSession, label) as folder:
-        yield _written(rows, folder)
+        yield _written(rows, folder, **write_options)
 
 
 def _written(rows: DataFrame, folder: TemporaryFolder, **options: object) -> DataFrame:
