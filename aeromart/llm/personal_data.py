@@ -36,14 +36,15 @@ _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 class Policy:
     """When a term gives an entity away.
 
-    The two co-occur if the term lies within ``context_characters`` of the entity. That must happen
-    in ``min_texts`` different texts, since every rare word of a single text would seem telling.
+    The two co-occur if the term lies within ``context_characters`` of the entity, and must do so
+    in ``min_texts`` different texts. Most entities occur once, and a rare name beside one does
+    identify it, so one text is enough by default. Ask for more to spare harmless rare words.
     """
 
     generalise_from: float = 0.8
     remove_from: float = 0.95
     context_characters: int = 60
-    min_texts: int = 2
+    min_texts: int = 1
 
 
 @dataclass(frozen=True)
