@@ -49,7 +49,7 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
         return rows.select("row.*")
     name = _unused_name()
     fields = F.struct(*[value.alias(field) for field, value in results.items()])
-    return _spread(rows.select("row.*", fields.alias(name)), name)
+    return _spread(rows.withColumn(name, fields).select("row.*", name), name)
 
 
 def with_fields(documents: DataFrame, result: Column) -> DataFrame:
