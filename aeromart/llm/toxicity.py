@@ -2,11 +2,13 @@
 
 The method follows Wang and Manning, "Baselines and Bigrams". An n-gram counts once per text. Its
 ratio is shrunk to zero unless a G-test shows that it leans to one class, since the countless rare
-n-grams would otherwise drown the few telling ones.
+n-grams would otherwise drown the few telling ones. Only those that lean to toxic are kept, so no
+amount of harmless text makes up for an insult.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +25,7 @@ NGRAM_LENGTHS = range(3, 7)
 HASH_BITS = 22
 SMOOTHING = 2.0
 MIN_EVIDENCE = 8.0
+MIN_RATIO = math.log(2)
 LEARNING_RATE = 4.0
 BIAS_LEARNING_RATE = 0.1
 # An odd multiplier near 2**32 divided by the golden ratio, which spreads hashes into the top bits.
@@ -45,7 +48,7 @@ def train(
     labels: DataFrame,
     label: str = "toxic",
     max_training_rows: int = training.MAX_TRAINING_ROWS,
-    passes: int = 4,
+    passes: int = 8,
 ) -> ToxicityModel:
     """Fit on the whole texts of at most ``max_training_rows`` labelled documents.
 
@@ -139,7 +142,7 @@ def _distinct_ngrams(
 
 
 def _log_count_ratios(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that lean to a class, and how far. The hash range bounds their number."""
+    """The n-grams that lean to toxic, and how far. The hash range bounds their number."""
     sums = [F.sum(name).alias(name) for name in _CLASSES]
     partial = sample.mapInArrow(_count_ngrams, "ngram long, clean int, toxic int")
     with training.cached(partial.groupBy("ngram").agg(*sums)) as counts:
@@ -153,7 +156,7 @@ def _log_count_ratios(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         ratio = F.log((scaled["toxic"] + SMOOTHING) / (scaled["clean"] + SMOOTHING))
         telling = counts.where(evidence > MIN_EVIDENCE)
         shrunk = telling.select("ngram", (ratio * (1 - MIN_EVIDENCE / evidence)).alias("ratio"))
-        table = shrunk.toArrow().sort_by("ngram")
+        table = shrunk.where(F.col("ratio") > MIN_RATIO).toArrow().sort_by("ngram")
     return table["ngram"].to_numpy(), table["ratio"].to_numpy()
 
 
