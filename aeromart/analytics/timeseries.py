@@ -112,30 +112,47 @@ def rolling_means(measurements: DataFrame, spans: Sequence[int] = (8, 24)) -> Da
 
     Series are cut into blocks that are worked on separately. A reading near the end of a block
     is also lent to the next, so windows reach across the cut.
+
+    Within a block, time is cut into buckets one span long. A window is then the start of one bucket
+    and the rest of the bucket before, and two running sums give it in linear time. Nothing is
+    subtracted, so a huge value spoils no mean outside its own windows.
     """
     block_length = max(BLOCK_HOURS, *spans) * clock.MICROS_PER_HOUR
     reach = max(spans) * clock.MICROS_PER_HOUR
-    in_order = Window.partitionBy(*AIR_SERIES, "block").orderBy("micros")
-    figures = {}
-    for span in spans:
-        trailing = in_order.rangeBetween(1 - span * clock.MICROS_PER_HOUR, Window.currentRow)
-        figures[f"count_{span}h"] = F.count("value").over(trailing)
-        figures[f"mean_{span}h"] = F.avg("value").over(trailing)
-    micros = F.col("micros")
-    own_block = clock.floor_div(micros, block_length)
+    micros, value = clock.wall_micros(F.col("observed_at")), finite(F.col("value_numeric"))
+    block, own_block = [*AIR_SERIES, "block"], clock.floor_div(micros, block_length)
     blocks = F.sequence(own_block, clock.floor_div(micros + reach, block_length))
+    length, is_lent = F.col("span") * clock.MICROS_PER_HOUR, F.col("lent") == 1
+
+    bucket = Window.partitionBy(*block, "span", "bucket").rowsBetween(Window.unboundedPreceding, 0)
+    start, rest = bucket.orderBy("phase"), bucket.orderBy(F.desc("phase"), "lent")
+
+    def in_window(name: str) -> Column:
+        own, lent = F.when(~is_lent, F.col(name)), F.when(is_lent, F.col(name))
+        return F.zeroifnull(F.sum(own).over(start)) + F.zeroifnull(F.sum(lent).over(rest))
+
+    figures = {"count": F.col("count"), "mean": F.try_divide("total", "count")}
     return (
         linear_air_readings(measurements)
-        .select(
-            *AIR_SERIES,
-            "observed_at",
-            clock.wall_micros(F.col("observed_at")).alias("micros"),
-            finite(F.col("value_numeric")).alias("value"),
+        .select(*AIR_SERIES, "observed_at", "value_numeric", F.explode(blocks).alias("block"))
+        .repartition(*block)
+        .groupBy(*block, "observed_at")
+        .agg(F.sum(value).alias("total"), F.count(value).alias("count"))
+        .withColumn("span", F.explode(F.lit(list(spans))))
+        .withColumn("lent", F.explode(F.lit([0, 1])))
+        .withColumn("bucket", clock.floor_div(micros, length) + F.col("lent"))
+        .withColumn("phase", F.pmod(micros, length))
+        .withColumns({name: in_window(name) for name in ("total", "count")})
+        .where(~is_lent & (F.col("block") == own_block))
+        .groupBy(*block, "observed_at")
+        .agg(
+            *[
+                F.max(F.when(F.col("span") == span, figure)).alias(f"{name}_{span}h")
+                for span in spans
+                for name, figure in figures.items()
+            ]
         )
-        .withColumn("block", F.explode(blocks))
-        .withColumns(figures | {"previous": F.lag(micros).over(in_order)})
-        .where((F.col("block") == own_block) & ~micros.eqNullSafe(F.col("previous")))
-        .select(*AIR_SERIES, "observed_at", *figures)
+        .drop("block")
     )
 
 

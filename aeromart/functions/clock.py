@@ -91,7 +91,7 @@ def hour_bit(time: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1), F.hour(time))
 
 
-def floor_div(number: Column, divisor: int) -> Column:
+def floor_div(number: Column, divisor: Column | int) -> Column:
     """Exact integer division towards minus infinity, so that times before 1970 work too."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
