@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.keys import is_air_quality
@@ -15,6 +13,7 @@ from aeromart.sinks.table import Table
 
 CLUSTERS = 4
 FINE_CLUSTERS = 64
+FINE_STEPS = 3
 RESTARTS = 200
 MAX_STEPS = 30
 SETTLED = 1e-4
@@ -44,26 +43,25 @@ def cluster_profiles(profiles: DataFrame, centres: Table, clusters: int = CLUSTE
 
     One run of k-means often ends in a poor local optimum, and many runs over all stations are
     slow. So the stations are first reduced to a fixed number of fine clusters, the restarts are
-    spent on those, and the best grouping is then settled on all stations.
+    spent on those, and the best grouping is then settled on all stations. The fine clusters start
+    from stations chosen by a hash of their id, so the result does not depend on the partitioning.
     """
-    profiles = materialize(profiles.sortWithinPartitions("station_id"), "profiles")
+    profiles = materialize(profiles, "profiles")
     if profiles.isEmpty():
         assigned = profiles.withColumn("label", F.lit(0))
     else:
-        assigned = _settled(profiles, _starting_means(profiles, clusters))
+        assigned, *_ = _settled(profiles, _starting_means(profiles, clusters), MAX_STEPS)
     centres.replace(_cluster_means(assigned))
-    distance = F.sqrt(_squared_distance("mean_profile")).alias("distance")
+    distance = F.sqrt(F.expr(_squared_distance("mean_profile"))).alias("distance")
     return assigned.join(centres.read(), "label").select(
         "station_id", "value_count", "cluster_id", distance
     )
 
 
 def _starting_means(profiles: DataFrame, clusters: int) -> np.ndarray:
-    features = profiles.withColumn("features", array_to_vector("profile"))
-    # The block solver fails if there are fewer stations than clusters.
-    fine = KMeans(k=max(FINE_CLUSTERS, clusters), seed=0, maxIter=5, solver="row").fit(features)
-    points, weights = np.array(fine.clusterCenters()), np.array(fine.summary.clusterSizes)
-    weights, chance = weights[: len(points)], np.random.default_rng(0)
+    seeds = profiles.orderBy(F.xxhash64("station_id")).limit(max(FINE_CLUSTERS, clusters)).collect()
+    _, points, weights = _settled(profiles, np.array([row.profile for row in seeds]), FINE_STEPS)
+    chance = np.random.default_rng(0)
     attempts = [_weighted_k_means(points, weights, clusters, chance) for _ in range(RESTARTS)]
     return min(attempts, key=lambda attempt: attempt[0])[1]
 
@@ -72,7 +70,6 @@ def _weighted_k_means(
     points: np.ndarray, weights: np.ndarray, clusters: int, chance: np.random.Generator
 ) -> tuple[float, np.ndarray]:
     """The cost and the means of one run over the fine clusters, from a random start."""
-    points, weights = points[weights > 0], weights[weights > 0]
     means, labels = chance.permutation(points)[:clusters], None
     for _ in range(MAX_STEPS):
         squares = ((points[:, None] - means) ** 2).sum(axis=2)
@@ -84,19 +81,25 @@ def _weighted_k_means(
     return squares.min(axis=1) @ weights, means
 
 
-def _settled(profiles: DataFrame, means: np.ndarray) -> DataFrame:
-    """Label each station with its nearest mean, moving the means until they stay put."""
-    for _ in range(MAX_STEPS):
-        literals = [f"array({', '.join(f'{level}D' for level in mean)})" for mean in means]
-        squares = F.array(*map(_squared_distance, literals))
+def _settled(
+    profiles: DataFrame, means: np.ndarray, steps: int
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Label each station with its nearest mean, moving the means until they stay put.
+
+    Gives the labelled stations, and the means and sizes of their clusters.
+    """
+    for _ in range(steps):
+        literals = ", ".join(f"array({', '.join(f'{x}D' for x in mean)})" for mean in means)
+        squares = F.expr(f"transform(array({literals}), centre -> {_squared_distance('centre')})")
         assigned = profiles.withColumn("squares", squares).withColumn(
             "label", F.expr("array_position(squares, array_min(squares))")
         )
-        moved = np.array([row.mean_profile for row in sorted(_cluster_means(assigned).collect())])
-        if moved.shape == means.shape and np.abs(moved - means).max() < SETTLED:
+        found = sorted(_cluster_means(assigned).collect())
+        # Rounding removes the trace of the order in which the profiles were summed.
+        before, means = means, np.array([row.mean_profile for row in found]).round(9)
+        if means.shape == before.shape and np.abs(means - before).max() < SETTLED:
             break
-        means = moved
-    return assigned
+    return assigned, means, np.array([row.station_count for row in found])
 
 
 def _cluster_means(assigned: DataFrame) -> DataFrame:
@@ -108,6 +111,6 @@ def _cluster_means(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _squared_distance(other: str) -> Column:
+def _squared_distance(other: str) -> str:
     squares = f"zip_with(profile, {other}, (own, mean) -> (own - mean) * (own - mean))"
-    return F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)")
+    return f"aggregate({squares}, 0D, (total, square) -> total + square)"

@@ -124,3 +124,14 @@ def test_only_stations_with_all_24_hours_get_a_profile(spark):
     rows += [reading(time, float(time.hour), station=4) for time in hours]
     shapes = profiles.station_profiles(measurements(spark, rows))
     assert tuples(shapes) == [(8, 24, [0.5, 1.5] * 12)]
+
+
+def test_clusters_without_natural_groups_do_not_depend_on_the_partitioning(spark, tmp_path):
+    shapes = np.random.default_rng(0).lognormal(0, 0.3, (400, 24))
+    columns = "station_id long, value_count long, profile array<double>"
+    stations = frame(spark, columns, [(n, 24, list(shape)) for n, shape in enumerate(shapes)])
+    one, three = (
+        profiles.cluster_profiles(stations.repartition(n), Table(spark, str(tmp_path)))
+        for n in (1, 3)
+    )
+    assert tuples(one, "station_id", "cluster_id") == tuples(three, "station_id", "cluster_id")
