@@ -8,12 +8,15 @@ One leading byte-order mark is ignored.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# No text can foresee this key, and so close the envelope around it by itself.
+_CLOSING_KEY = f"end {uuid.uuid4().hex}"
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'corrupt')"""
 _QUOTE_BEFORE_BRACKET = r'(?<!\\)"(?=[\[{]|\\u00[57][bB])'
@@ -85,9 +88,9 @@ def _intact_envelopes(text: str, data_type: str) -> str:
     of the parsed object or of nothing, so that the text is parsed just once.
     """
     bare = f"if(startswith({text}, '{_BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
-    wrapped = f"""concat('{{"content":{{"value":', {bare}, ',"end of document":null}}}}')"""
+    wrapped = f"""concat('{{"content":{{"value":', {bare}, ',"{_CLOSING_KEY}":null}}}}')"""
     envelope = f"struct<content: map<string, {data_type}>, corrupt: string>"
     return f"""filter(
         array(from_json({wrapped}, '{envelope}', {_STRICT})),
         read -> read.corrupt IS NULL
-            AND map_keys(read.content) = array('value', 'end of document'))"""
+            AND map_keys(read.content) = array('value', '{_CLOSING_KEY}'))"""
