@@ -2,91 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.analytics.timeseries import AIR_SERIES, linear_air_readings
 from aeromart.functions.text import finite
+from aeromart.operators.skew import join_spread
 from aeromart.runtime import materialize
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
 SCORE_LIMIT = 6.0
 MIN_VALUES = 24
-MAX_VALUES_PER_TASK = 500_000
 _SKETCH_ACCURACY = 10_000
 
 
-def reading_anomalies(
-    measurements: DataFrame,
-    score_limit: float = SCORE_LIMIT,
-    *,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
-) -> DataFrame:
-    """The readings whose robust score, from their series' exact median and MAD, is beyond limit.
-
-    An ordinary series gets both medians within one shuffle. One with more values than
-    ``max_values_per_task`` gets the same result from :func:`exact_medians`, over many tasks.
-    """
+def reading_anomalies(measurements: DataFrame, score_limit: float = SCORE_LIMIT) -> DataFrame:
+    """The readings whose robust score, from their series' exact median and MAD, is beyond limit."""
+    value = F.col("value_numeric")
+    distance = value - F.col("series_median")
     values = (
         linear_air_readings(measurements)
-        .where(finite(F.col("value_numeric")).isNotNull())
-        .select(*AIR_SERIES, "observed_at", "local_hour_occurrence", "value_numeric")
+        .where(finite(value).isNotNull())
+        .select(*AIR_SERIES, "observed_at", "local_hour_occurrence", value)
     )
-    sizes = values.groupBy(*AIR_SERIES).count()
-    limit = max(max_values_per_task, MIN_VALUES)
-    long_series = materialize(sizes.where(F.col("count") > limit), "long-series")
-
-    if long_series.isEmpty():
-        scored = _scored_in_one_task(values)
-    else:
-        ordinary = _scored_in_one_task(values.join(long_series, AIR_SERIES, "left_anti"))
-        long_values = values.join(long_series, AIR_SERIES, "left_semi")
-        scored = ordinary.unionByName(_scored(long_values, _with_joined_median))
-    return scored.where(F.abs("score") > score_limit)
-
-
-def _scored_in_one_task(values: DataFrame) -> DataFrame:
-    sized = values.withColumn("size", F.count("*").over(Window.partitionBy(*AIR_SERIES)))
-    return _scored(sized.where(F.col("size") >= MIN_VALUES), _with_windowed_median)
-
-
-def _scored(
-    values: DataFrame, with_median: Callable[[DataFrame, Column, str], DataFrame]
-) -> DataFrame:
-    value = F.col("value_numeric")
-    distance = value - F.col("series_median")
-    centred = with_median(values, value, "series_median")
-    return with_median(centred, F.abs(distance), "series_mad").select(
-        *AIR_SERIES,
-        "observed_at",
-        "local_hour_occurrence",
-        value,
-        "series_median",
-        "series_mad",
-        F.try_divide(distance, MAD_TO_SIGMA * F.col("series_mad")).alias("score"),
+    centred = _with_median(values, value, "series_median")
+    return (
+        _with_median(centred, F.abs(distance), "series_mad")
+        .withColumn("score", F.try_divide(distance, MAD_TO_SIGMA * F.col("series_mad")))
+        .where(F.abs("score") > score_limit)
     )
 
 
-def _with_windowed_median(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    return rows.withColumn(name, F.median(value).over(Window.partitionBy(*AIR_SERIES)))
-
-
-def _with_joined_median(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    medians = exact_medians(rows, AIR_SERIES, value).withColumnRenamed("median", name)
-    return rows.join(materialize(medians, "medians"), AIR_SERIES)
+def _with_median(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    medians = exact_medians(rows, AIR_SERIES, value, MIN_VALUES).withColumnRenamed("median", name)
+    return join_spread(rows, materialize(medians, "medians"), AIR_SERIES, ["observed_at"])
 
 
-def exact_medians(rows: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
-    """The exact ``median`` of each group, without bringing a group together in one task.
+def exact_medians(rows: DataFrame, key: Sequence[str], value: Column, least: int = 1) -> DataFrame:
+    """The exact ``median`` of each group of at ``least`` so many rows. No group meets in one task.
 
     A sketch with a guaranteed rank error brackets the middle. The values outside the bracket
     are only counted, and the distinct ones within it, a few in ten thousand, are sorted.
     """
     key = list(key)
-    values = rows.select(*key, value.alias("value"))
+    values = rows.withColumn("value", value)
     margin = 4 / _SKETCH_ACCURACY
     bracket = F.percentile_approx("value", [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
     # In a group smaller than the sketch's accuracy the margin is less than a few rows.
@@ -97,12 +59,13 @@ def exact_medians(rows: DataFrame, key: Sequence[str], value: Column) -> DataFra
     ascending = Window.partitionBy(*key).orderBy("value")
     whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        values.join(materialize(brackets, "brackets"), key)
+        join_spread(values, materialize(brackets, "brackets"), key, values.columns)
         .groupBy(*key, clamped)
         .count()
         .withColumns(
             {"rank": F.sum("count").over(ascending), "size": F.sum("count").over(whole_group)}
         )
+        .where(F.col("size") >= least)
         .groupBy(*key)
         .agg(
             F.expr("min(value) FILTER (WHERE 2 * rank >= size) AS lower"),

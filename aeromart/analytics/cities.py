@@ -10,6 +10,7 @@ from aeromart.analytics.timeseries import linear_air_readings
 from aeromart.functions import keys
 from aeromart.functions.text import finite
 from aeromart.operators import facts
+from aeromart.operators.skew import join_spread
 from aeromart.schemas import SOURCE
 
 RANKED_CITIES = 10
@@ -18,7 +19,9 @@ MIN_SHARED_READINGS = 24
 
 def with_city(rows: DataFrame, register: DataFrame) -> DataFrame:
     """Add ``city_name`` by ``station_key``, leaving out the stations that have none."""
-    return rows.join(register.select("station_key", "city_name").dropna(), "station_key")
+    cities = register.select("station_key", "city_name").dropna()
+    spread = sorted({"station_key", "observed_date", "observed_at"}.intersection(rows.columns))
+    return join_spread(rows, cities, ["station_key"], spread)
 
 
 def city_daily_ranking(

@@ -7,11 +7,12 @@ request or check failed, and 2 if the arguments were refused.
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import date
+from dataclasses import asdict, replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,16 @@ from aeromart.plans.deliveries import upsert_deliveries
 from aeromart.plans.fetch import FetchedBatch, Fetcher
 from aeromart.plans.incremental import IncrementalJob
 from aeromart.plans.load import load_range
-from aeromart.plans.progress import CHECKS_FAILED, LOAD_FAILED
-from aeromart.runtime import build_session, materialize, utc_now
+from aeromart.plans.maintenance import maintain
+from aeromart.plans.progress import CHECKS_FAILED, HELD, LOAD_FAILED
+from aeromart.plans.quarantine import quarantine_readings
+from aeromart.runtime import build_session, utc_now
+from aeromart.sinks.findings import FINDINGS_DIR
+from aeromart.sinks.table import GRACE, Table
 from aeromart.sinks.warehouse import Warehouse
 from aeromart.sources import landing
 from aeromart.sources.csv_files import register_csv
-from aeromart.sources.feed import Feed
+from aeromart.sources.feed import CurrentFeed, Feed, FeedOptions
 from aeromart.sources.fetch import FAILED
 from aeromart.sources.seeds import Seeds
 from aeromart.sources.service import FetchPolicy, HttpService, ServiceError
@@ -47,7 +52,7 @@ _SWITCH = {"action": "store_true"}
 _OPTIONS = {
     "warehouse": {"required": True, "help": "folder of the warehouse"},
     "mart": {"help": "folder of the marts, if not WAREHOUSE/mart"},
-    "period": {"choices": ["month", "day"], "default": "month", "help": "size of a partition"},
+    "period": {"choices": ["month", "day"], "default": "day", "help": "size of a partition"},
     "landing": {"required": True, "help": "folder of landed responses and catalogs"},
     "settings": {"required": True, "help": "JSON lines of source_type, station_id, blocked_dates"},
     "seeds": {"required": True, "help": "folder of stations.csv and wind_sectors.csv"},
@@ -55,7 +60,7 @@ _OPTIONS = {
     "from-date": {**_DATE, "default": watermarks.BOOTSTRAP_DATE},
     "to-date": {**_DATE, "help": "today unless given"},
     "today": {**_DATE, "help": "the UTC date unless given"},
-    "landed-since": {**_DATE, "help": "skip responses whose window ends before this date"},
+    "findings": {"help": "folder for reports of what was skipped or refused"},
     "source-key": {"action": "extend", "type": lambda keys: keys.split(","), "dest": "keys"},
     "max-days": {"type": int, "default": watermarks.MAX_DAYS_PER_RUN},
     "chunk-days": {"type": int, "default": backfill.CHUNK_DAYS},
@@ -63,16 +68,25 @@ _OPTIONS = {
     "locale": {"default": HttpService.locale},
     "timeout": {"type": float, "default": HttpService.timeout_seconds, "help": "seconds"},
     "attempts": {"type": int, "default": FetchPolicy.attempts},
+    "shortest-split-days": {"type": int, "default": FetchPolicy.shortest_split_days},
+    "air-window-days": {"type": int, "default": FeedOptions.air_window_days},
+    "pollen-window-days": {"type": int, "default": FeedOptions.pollen_window_days},
+    "site-code-field": {"default": FeedOptions.site_code_field},
     "connections": {"type": int, "default": 8, "help": "requests in flight at a time"},
     "dry-run": {**_SWITCH, "help": "validate and profile, but write no table"},
     "refresh-dimensions": {**_SWITCH, "help": "also refresh the flat dimensions"},
     "catch-up": {**_SWITCH, "help": "repeat until every source is current or stuck"},
-    "strict": {**_SWITCH, "help": "hold all watermarks if any source fails"},
+    "strict": {**_SWITCH, "help": "hold all watermarks if any load or check fails"},
     "keep-watermarks": {**_SWITCH, "help": "do not move any watermark"},
     "mode": {"choices": [wide.REPLACE, wide.UPDATE], "required": True},
     "indicator-limit": {"type": int, "default": status.INDICATOR_LIMIT},
     "audit-limit": {"type": int, "default": RECENT_RUNS},
     "save-to": {"help": "folder to write the report to, instead of printing it"},
+    "grace": {
+        "type": lambda hours: timedelta(hours=float(hours)),
+        "default": GRACE,
+        "help": "hours for which superseded files are left to their readers",
+    },
     "table": {"choices": list(live_tables()), "required": True},
     "interval": {"help": "keep polling, as in '5 minutes', instead of ending when caught up"},
     "statement": {"required": True, "help": "SQL over the tables and views, by name"},
@@ -80,7 +94,10 @@ _OPTIONS = {
     "csv": {"nargs": 2, "action": "append", "default": [], "metavar": ("VIEW", "PATH")},
 }
 _WAREHOUSE = "warehouse mart period"
-_FEED = "landing settings landed-since url locale timeout attempts connections"
+_FEED = """
+    landing settings findings url locale timeout attempts connections shortest-split-days
+    air-window-days pollen-window-days site-code-field
+"""
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 
 
@@ -141,7 +158,7 @@ def _incremental(spark: SparkSession, args: Arguments) -> bool:
         fetcher=fetcher,
     )
     outcome = job.catch_up() if args.catch_up else job.run()
-    return _report(outcome, "status", LOAD_FAILED, CHECKS_FAILED)
+    return _report(outcome, "status", LOAD_FAILED, CHECKS_FAILED, HELD)
 
 
 @_command(
@@ -164,14 +181,16 @@ def _backfill(spark: SparkSession, args: Arguments) -> bool:
         advance_watermarks=not args.keep_watermarks,
         strict=args.strict,
     )
-    return _report(outcome, "status", LOAD_FAILED, CHECKS_FAILED)
+    unasked = [] if args.keep_watermarks else [HELD]
+    return _report(outcome, "status", LOAD_FAILED, CHECKS_FAILED, *unasked)
 
 
 @_command("load-wide", _WAREHOUSE, _FEED, "mode from-date to-date source-key")
 def _load_wide(spark: SparkSession, args: Arguments) -> bool:
     """Load air-quality responses straight into the wide hourly table."""
     feed = _feed(spark, args)
-    refused = wide.load_wide(_warehouse(spark, args), feed.payloads, feed.stations, args.mode)
+    responses = feed.due_payloads(_ranges(feed, args))
+    refused = wide.load_wide(_warehouse(spark, args), responses, feed.stations, args.mode)
     _print(refused)
     return refused.isEmpty()
 
@@ -192,6 +211,19 @@ def _build_marts(spark: SparkSession, args: Arguments) -> bool:
     return report.passed
 
 
+@_command("quarantine", _WAREHOUSE, "seeds")
+def _quarantine(spark: SparkSession, args: Arguments) -> bool:
+    """Move the readings that fail the checks to the quarantine table, and check again."""
+    warehouse = _warehouse(spark, args)
+    marts.refresh_marts(warehouse, Seeds.read(spark, args.seeds))
+    report = marts.check_marts(warehouse)
+    if quarantine_readings(warehouse):
+        marts.refresh_marts(warehouse)
+        report = marts.check_marts(warehouse)
+    _print(warehouse.quarantine.read().groupBy("reason").count())
+    return report.passed
+
+
 @_command("status", _WAREHOUSE, "indicator-limit audit-limit save-to")
 def _status(spark: SparkSession, args: Arguments) -> bool:
     """Report totals, coverage, completeness, watermarks and recent runs as JSON."""
@@ -205,11 +237,12 @@ def _status(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
-@_command("sql", _WAREHOUSE, "statement dates csv")
+@_command("sql", _WAREHOUSE, "statement dates csv save-to")
 def _sql(spark: SparkSession, args: Arguments) -> bool:
     """Answer a SQL statement over the warehouse and any loose CSV files."""
     warehouse = _warehouse(spark, args)
     marts.publish({name: table.read() for name, table in warehouse.existing_tables().items()})
+    marts.publish({"measurements": warehouse.measurements.read(date_as="observed_date")})
     if all(table.exists() for table in warehouse.star.values()):
         marts.publish(marts.star_models(warehouse, args.dates))
     if warehouse.flat_wind_sectors.exists():
@@ -219,38 +252,58 @@ def _sql(spark: SparkSession, args: Arguments) -> bool:
         table.read().createOrReplaceTempView(f"live_{name}")
     for view, path in args.csv:
         register_csv(spark, path, view)
-    _print(spark.sql(args.statement))
+    answer = spark.sql(args.statement)
+    if args.save_to:
+        answer.write.parquet(args.save_to)
+    else:
+        _print(answer)
     return True
 
 
-@_command("stream-load", _WAREHOUSE, "landing settings interval")
+@_command("stream-load", _WAREHOUSE, "landing settings findings site-code-field interval grace")
 def _stream_load(spark: SparkSession, args: Arguments) -> bool:
-    """Load responses as they land, resuming from saved progress."""
+    """Load responses as they land, under the current settings and catalogs."""
+
+    def read_rules() -> tuple[DataFrame, ...]:
+        catalogs = [landing.read_catalog(spark, args.landing, n) for n in landing.CATALOG_SCHEMAS]
+        return _settings(spark, args), *catalogs
+
     landed = landing.stream_payloads(spark, args.landing)
-    feed = Feed.from_landing(landed, _settings(spark, args), args.landing)
-    job = PayloadStream(_warehouse(spark, args), feed)
+    feed = CurrentFeed(read_rules, FeedOptions(site_code_field=args.site_code_field))
+    job = PayloadStream(_warehouse(spark, args), feed, args.grace)
     job.start(landed, _live_folder(args, "payloads"), interval=args.interval).awaitTermination()
     return True
 
 
-@_command("stream-table", "warehouse period table input interval")
+@_command("stream-table", "warehouse period table input interval grace")
 def _stream_table(spark: SparkSession, args: Arguments) -> bool:
     """Keep a live table current from the Parquet files that appear in a folder."""
-    live, home = live_tables(args.period)[args.table], _live_folder(args, args.table)
+    live, home = live_tables(args.period, args.grace)[args.table], _live_folder(args, args.table)
     rows = stream_parquet(spark, args.input, live.input_schema)
     live.start(rows, home, interval=args.interval).awaitTermination()
     return True
 
 
-@_command("unused-folders", _WAREHOUSE)
+@_command("maintain", _WAREHOUSE)
+def _maintain(spark: SparkSession, args: Arguments) -> bool:
+    """Merge the small files of every table. No row changes."""
+    sys.stdout.writelines(f"{json.dumps(asdict(done))}\n" for done in maintain(_tables(spark, args)))
+    return True
+
+
+@_command("unused-folders", _WAREHOUSE, "grace")
 def _unused_folders(spark: SparkSession, args: Arguments) -> bool:
-    """List the superseded data folders, which may be deleted while no job is running."""
+    """List the data folders that were superseded before the grace period, for you to delete."""
+    for table in _tables(spark, args).values():
+        sys.stdout.writelines(f"{folder}\n" for folder in table.unused_folders(args.grace))
+    return True
+
+
+def _tables(spark: SparkSession, args: Arguments) -> dict[str, Table]:
     tables = list(_warehouse(spark, args).existing_tables().values())
     for name, live in live_tables(args.period).items():
         tables += live.all_tables(spark, _live_folder(args, name))
-    for table in tables:
-        sys.stdout.writelines(f"{folder}\n" for folder in table.unused_folders())
-    return True
+    return {table.path: table for table in tables if table.exists()}
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
@@ -267,18 +320,19 @@ def _settings(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _feed(spark: SparkSession, args: Arguments) -> Feed:
-    """The runs for the chosen sources and dates: newly fetched, or as they landed earlier."""
-    if args.url:
-        feed, batch = _fetch_range(spark, args)
-        return replace(feed, payloads=batch.payloads())
-    feed = _landed(spark, args)
-    chosen = materialize(runs.runs_in_range(feed.payloads, _ranges(feed, args)), "runs")
-    return replace(feed, payloads=feed.payloads.join(chosen, schemas.RUN, "left_semi"))
+    """The responses for the chosen sources and dates newly fetched, or all that have landed."""
+    if not args.url:
+        return _landed(spark, args)
+    feed, batch = _fetch_range(spark, args)
+    return replace(feed, payloads=batch.payloads())
 
 
 def _landed(spark: SparkSession, args: Arguments) -> Feed:
-    payloads = landing.read_payloads(spark, args.landing, from_date=args.landed_since)
-    return Feed.from_landing(payloads, _settings(spark, args), args.landing)
+    return Feed.from_landing(_settings(spark, args), args.landing, _feed_options(args))
+
+
+def _feed_options(args: Arguments) -> FeedOptions:
+    return FeedOptions(args.air_window_days, args.pollen_window_days, args.site_code_field)
 
 
 def _fetch_range(spark: SparkSession, args: Arguments) -> tuple[Feed, FetchedBatch]:
@@ -289,7 +343,8 @@ def _fetch_range(spark: SparkSession, args: Arguments) -> tuple[Feed, FetchedBat
 
 def _fetcher(args: Arguments) -> Fetcher:
     service = HttpService(args.url, args.locale, args.timeout)
-    return Fetcher(service, args.landing, FetchPolicy(args.attempts), args.connections)
+    policy = FetchPolicy(args.attempts, shortest_split_days=args.shortest_split_days)
+    return Fetcher(service, args.landing, policy, args.connections, _feed_options(args))
 
 
 def _ranges(feed: Feed, args: Arguments) -> DataFrame:
@@ -325,8 +380,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("aeromart").setLevel(logging.INFO)
+    spark = spark or build_session()
+    if getattr(args, "findings", None):
+        spark.conf.set(FINDINGS_DIR, args.findings)
     try:
-        return 0 if args.run(spark or build_session(), args) else 1
+        return 0 if args.run(spark, args) else 1
     except (ValueError, ServiceError) as error:
         print(f"aeromart: {error}", file=sys.stderr)
         return 2 if isinstance(error, ValueError) else 1

@@ -26,6 +26,10 @@ class Folder:
         entries = self._fs.listStatus(self._child(name)) if self.has(name) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def file_sizes(self, pattern: str) -> list[int]:
+        """The bytes in each file that matches a glob pattern."""
+        return [entry.getLen() for entry in self._fs.globStatus(self._child(pattern)) or []]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -48,17 +52,29 @@ class Folder:
         return self._root.suffix(f"/{name}")
 
 
-class TemporaryFolder(Folder):
-    """A newly made folder, which goes when its ``with`` block or else the application ends."""
+class NewFolder(Folder):
+    """A folder made here under a name of its own. Nothing else is ever deleted."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._fs.mkdirs(self._root)
+
+    def delete(self, name: str = "") -> None:
+        """Remove one entry, or the whole folder."""
+        self._fs.delete(self._child(name), True)
+
+
+class TemporaryFolder(NewFolder):
+    """A folder that goes when its ``with`` block or else the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, parent, label)
         self._fs.deleteOnExit(self._root)
 
     def __enter__(self) -> TemporaryFolder:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._fs.delete(self._root, True)
+        self.delete()
         self._fs.cancelDeleteOnExit(self._root)

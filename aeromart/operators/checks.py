@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.operators.skew import join_spread
 from aeromart.runtime import concurrently
 
 NOT_NULL = "not_null"
@@ -148,10 +149,10 @@ def row_violations(
             conditions.append(~value.isin(*check.values))
         elif check.kind == RELATIONSHIPS:
             found = f"{check.subject}_in_{check.parent}"
-            # Under its own name the key would resolve to the parent's column and always match.
-            matches = models[check.parent].where(value == F.col("sought_key").outer())
-            rows = rows.withColumn("sought_key", value).withColumn(found, matches.exists())
-            conditions.append(value.isNotNull() & ~F.col(found))
+            known = models[check.parent].select(value).distinct().withColumn(found, F.lit(True))
+            spread = [other.subject for other in checks]
+            rows = join_spread(rows, known, [check.subject], spread, "left")
+            conditions.append(value.isNotNull() & F.isnull(found))
         else:
             raise ValueError(f"{check.kind!r} is not a check of single rows")
     return rows, conditions

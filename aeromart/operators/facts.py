@@ -35,6 +35,9 @@ def with_star_keys(rows: DataFrame) -> DataFrame:
 
 
 def dated(readings: DataFrame) -> DataFrame:
+    """Add ``observed_date``, unless the readings bring it along as their partition column."""
+    if "observed_date" in readings.columns:
+        return readings
     return readings.withColumn("observed_date", clock.observed_date())
 
 

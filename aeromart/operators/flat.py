@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions import calendar, keys
-from aeromart.functions.clock import observed_date
 from aeromart.functions.wind import COMPASS, Sector, wind_sector_fields
+from aeromart.operators.facts import dated
 from aeromart.operators.slots import measure_columns
 from aeromart.schemas import CORE_MEASURES, DATETIME_HOURS, MEASURES, SERIES, WIND_DIRECTION
 
@@ -94,7 +94,7 @@ def pollen_daily(measurements: DataFrame, *, station_id: int | None = None) -> D
     """Pollen readings with their date, not aggregated."""
     pollen = _of_station(measurements, station_id).where(keys.is_pollen())
     reading = ["indicator_code", "indicator_name", "value_numeric"]
-    return pollen.select("station_id", "observed_at", observed_date(), *reading)
+    return dated(pollen).select("station_id", "observed_at", "observed_date", *reading)
 
 
 def measurements_long(measurements: DataFrame) -> DataFrame:

@@ -13,10 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions import json_text, keys, text
+from aeromart.operators.skew import join_spread
+from aeromart.runtime import input_bytes
 from aeromart.schemas import PAYLOAD_HEADER, READING_COLUMNS
 
 ELEMENT_FIELDS = ("measured", "value", "station", "indicator")
 KEPT, PADDING, OUT_OF_WINDOW = "kept", "padding", "out_of_window"
+INPUT_BYTES_PER_TASK = 8 << 20
+
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# The numbers that the parser writes back as they are: integers, and short decimals from 0.001 up.
+_STABLE_NUMBER = r"(?:0|-?[1-9][0-9]*+|-?(?!0\.000)[0-9]{1,7}+\.(?:0|[0-9]{0,7}[1-9]))"
 
 
 def unpack(payloads: DataFrame) -> DataFrame:
@@ -24,7 +31,7 @@ def unpack(payloads: DataFrame) -> DataFrame:
     header, items = _header(payloads), F.col("items")
     return (
         _spread(payloads)
-        .withColumn("body", _with_small_values_quoted())
+        .withColumn("body", _with_numbers_quoted())
         .withColumn("items", json_text.json_objects("body", ELEMENT_FIELDS))
         .withColumn("body_error", F.when(items.isNull(), _body_error()))
         .select(*header, "body_error", F.posexplode_outer(items).alias("index", "item"))
@@ -52,14 +59,19 @@ def _header(payloads: DataFrame) -> list[str]:
 
 def _spread(payloads: DataFrame) -> DataFrame:
     """Bodies compress so well that adaptive execution would merge them into too few tasks."""
-    tasks = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark, size = payloads.sparkSession, input_bytes(payloads)
+    if size is None:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    else:
+        tasks = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_TASK)
     return payloads.repartition(tasks, "payload_id")
 
 
-def _with_small_values_quoted() -> Column:
-    """The parser would respell a bare 0.0005 as 5.0E-4, and so change its fingerprint."""
-    quoted = F.regexp_replace("body", r'("value"\s*:\s*)(-?0\.000[0-9]*)(?=\s*[,}])', '$1"$2"')
-    return F.when(F.col("body").contains("0.000"), quoted).otherwise(F.col("body"))
+def _with_numbers_quoted() -> Column:
+    """The parser would respell a bare 12345678.5 or 0.0005, and so change its fingerprint."""
+    field, ending = rf'"(?:{"|".join(ELEMENT_FIELDS)})"\s*:\s*', r"\s*[,}]"
+    unstable = f"({field})(?!{_STABLE_NUMBER}{ending})({_JSON_NUMBER})(?={ending})"
+    return F.regexp_replace("body", unstable, '$1"$2"')
 
 
 def _body_error() -> Column:
@@ -137,10 +149,9 @@ def judge(payloads: DataFrame, indicators: DataFrame) -> DataFrame:
         .when(~_inside("window_start", "window_end"), PADDING)
         .otherwise(KEPT)
     )
+    elements = parse_fields(unpack(payloads)).withColumn("api_type", keys.api_type())
     return (
-        parse_fields(unpack(payloads))
-        .withColumn("api_type", keys.api_type())
-        .join(lookup, ["api_type", "indicator_id"], "left")
+        join_spread(elements, lookup, ["api_type", "indicator_id"], ["payload_id"], "left")
         .withColumn("error", first_error(faults))
         .select(
             *_header(payloads),

@@ -10,6 +10,7 @@ from aeromart.functions.clock import at_hour, midnight, observed_date
 from aeromart.functions.text import message
 from aeromart.operators.merging import newest_per_key
 from aeromart.operators.payloads import judge
+from aeromart.operators.skew import join_spread
 from aeromart.schemas import NATURAL_KEY, READING_COLUMNS, RUN, SOURCE
 
 SUCCESS, FAILED = "success", "failed"
@@ -25,10 +26,12 @@ def overlaps_range() -> Column:
     return F.expr("window_start <= to_date AND window_end >= from_date")
 
 
-def runs_in_range(payloads: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The runs that have a window overlapping their source's date range. No body is read."""
-    windows = payloads.select(*RUN, *_WINDOW).join(ranges, SOURCE).where(overlaps_range())
-    return windows.select(*RUN).distinct()
+def payloads_in_range(headers: DataFrame, ranges: DataFrame) -> DataFrame:
+    """All payloads of the runs that have a window in their source's range. No body is read."""
+    windows, spread = headers.select("payload_id", *RUN, *_WINDOW), ["payload_id"]
+    ranged = join_spread(windows, ranges.select(*SOURCE, "from_date", "to_date"), SOURCE, spread)
+    due = ranged.where(overlaps_range()).select(*RUN)
+    return windows.join(due.distinct(), RUN, "left_semi")
 
 
 def judge_for_loading(payloads: DataFrame, indicators: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def judge_for_loading(payloads: DataFrame, indicators: DataFrame, ranges: DataFr
     may hold a third.
     """
     scope = ["from_date", "to_date", "blocked_dates"]
-    scoped = payloads.join(ranges.select(*SOURCE, *scope), SOURCE)
+    scoped = join_spread(payloads, ranges.select(*SOURCE, *scope), SOURCE, ["payload_id"])
     day = observed_date()
     is_blocked = F.array_contains("blocked_dates", day).eqNullSafe(True)
     in_scope = day.between(F.col("from_date"), F.col("to_date")) & ~is_blocked
@@ -125,7 +128,7 @@ def run_summaries(
             *[F.sum(name).alias(name) for name in ["error_count", "split_events"]],
             *[F.sum(name).alias(name) for name in _ELEMENT_COUNTS],
             F.count(uncovered).alias("uncovered_windows"),
-            F.min(uncovered).alias("first_uncovered"),
+            F.array_join(F.sort_array(F.collect_list(uncovered)), ", ").alias("uncovered"),
         )
     )
     offered = (
@@ -167,18 +170,17 @@ def _warnings() -> Column:
         ),
         F.when(
             F.col("uncovered_windows") > 0,
-            message("%s window(s) not covered: %s", "uncovered_windows", "first_uncovered"),
+            message("%s window(s) not covered: %s", "uncovered_windows", "uncovered"),
         ),
     )
     return F.when(joined != "", joined)
 
 
 def source_summaries(runs: DataFrame, batch: DataFrame) -> DataFrame:
-    """One row per source: the counters of its runs, its loaded rows and its latest warning."""
+    """One row per source: the counters of its runs and its loaded rows."""
     failed = F.col("status") == FAILED
     warning = F.when(~failed, F.col("message"))
     counters = ["windows_requested", "split_events", *_ELEMENT_COUNTS, "duplicate_records"]
-    latest = F.when(warning.isNotNull(), F.struct("window_end", "batch_id"))
     loaded = batch.groupBy(*SOURCE).agg(F.count("*").alias("rows_upserted"))
     return (
         runs.groupBy("source_key", *SOURCE)
@@ -187,7 +189,6 @@ def source_summaries(runs: DataFrame, batch: DataFrame) -> DataFrame:
             F.count_if(failed).alias("failed_runs"),
             *[F.sum(name).alias(name) for name in counters],
             F.count(warning).alias("runs_with_warnings"),
-            F.max_by(warning, latest).alias("latest_warning"),
         )
         .join(loaded, SOURCE, "left")
         .fillna(0, ["rows_upserted"])

@@ -1,12 +1,17 @@
-"""What must hold for the star schema."""
+"""What must hold for the star schema.
+
+Every check of the readings, facts and views is decided within one station and day. Its failures are
+tallied at that grain, so a later run need only tally again the days that have changed.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.operators import facts, slots
 from aeromart.operators.checks import (
     ACCEPTED_VALUES,
     GRAIN,
@@ -14,7 +19,6 @@ from aeromart.operators.checks import (
     RELATIONSHIPS,
     UNIQUE,
     Check,
-    repeated_keys,
     row_violations,
     union_all,
 )
@@ -90,36 +94,88 @@ KEY_CHECKS = [
 ]
 ALL_CHECKS = KEY_CHECKS + _each(NOT_NULL, _FURTHER_REQUIRED)
 
+ROWS = "rows"
+# Models with one row for each row of another, and the same checked columns, share its scan.
+SCANNED_AS = {
+    "measurements": "measurements",
+    "stage_measurements": "measurements",
+    "measurements_long": "measurements",
+    "measurements_long_alias": "measurements",
+    HOURLY_FACT: HOURLY_FACT,
+    "air_quality_profile": HOURLY_FACT,
+    POLLEN_FACT: POLLEN_FACT,
+    "pollen_rollup": POLLEN_FACT,
+    "pollen_daily": POLLEN_FACT,
+    "hourly_slots": "hourly_slots",
+    "air_quality_hourly": "hourly_slots",
+}
+DIMENSION_CHECKS = [check for check in ALL_CHECKS if check.model not in SCANNED_AS]
+TALLY = ["model", "check_kind", "subject"]
+
+_STATION_DAY = ["station_key", "observed_date"]
+
 
-def station_day_verdicts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each station and date in the facts, and whether any of its rows ``fails`` a check.
+def daily_tallies(measurements: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per station and day, the ``count`` of each scan's ``ROWS`` and of each check's failures.
 
-    The checks are the grain and every relationship but that to the station list. Two hourly rows
-    can share a slot only on a day flagged with a repeated clock hour, so no others are shuffled.
+    ``tables`` are the dimensions, and the facts as built from these measurements. The relationship
+    to the station list is left to :func:`station_tallies`, since a new list turns old verdicts.
     """
-    may_collide = {
-        HOURLY_FACT: tables[HOURLY_FACT].where("has_repeated_clock_hour"),
-        POLLEN_FACT: tables[POLLEN_FACT],
+    hourly_slots = slots.hourly_slots(measurements)
+    models = {
+        **tables,
+        "measurements": facts.stage(measurements),
+        "hourly_slots": hourly_slots.withColumnRenamed("slot_first_observed_at", "observed_at"),
+    }
+    return union_all(_tallied(models, name) for name in dict.fromkeys(SCANNED_AS.values()))
+
+
+def station_tallies(tallies: DataFrame, stations: DataFrame) -> DataFrame:
+    """The :func:`daily_tallies` summed per station, with the fact rows of unlisted stations."""
+    totals = tallies.groupBy("station_key", *TALLY).agg(F.sum("count").alias("count"))
+    fact_rows = totals.where(_is_fact() & (F.col("check_kind") == ROWS)).dropna(subset="station_key")
+    orphans = fact_rows.join(stations, "station_key", "left_anti")
+    as_failures = {"check_kind": F.lit(RELATIONSHIPS), "subject": F.lit("station_key")}
+    return totals.unionByName(orphans.withColumns(as_failures))
+
+
+def failing_stations(tallies: DataFrame) -> DataFrame:
+    """The stations of :func:`station_tallies` whose facts fail a relationship or grain check."""
+    failures = tallies.where(_is_fact() & F.col("check_kind").isin(RELATIONSHIPS, GRAIN))
+    return failures.select("station_key").distinct()
+
+
+def _is_fact() -> Column:
+    return F.col("model").isin(HOURLY_FACT, POLLEN_FACT)
+
+
+def _tallied(models: Mapping[str, DataFrame], name: str) -> DataFrame:
+    checks = {
+        (check.kind, check.subject): check
+        for check in ALL_CHECKS
+        if SCANNED_AS.get(check.model) == name
+        and not (check.compares_rows or check.parent == "dim_station")
     }
-    station_day, findings = ["station_key", "observed_date"], []
-    for fact, candidates in may_collide.items():
-        lookups = [c for c in _RELATIONSHIP_CHECKS if c.model == fact and c.parent != "dim_station"]
-        rows, is_orphan = row_violations(tables, fact, lookups)
-        collisions = repeated_keys(candidates, [*GRAINS[fact], "observed_date"])
-        findings += [
-            rows.select(*station_day, F.greatest(*is_orphan).alias("fails")),
-            collisions.select(*station_day, F.lit(True).alias("fails")),
-        ]
-    return union_all(findings).groupBy(*station_day).agg(F.bool_or("fails").alias("fails"))
-
-
-def failing_stations(verdicts: DataFrame, stations: DataFrame) -> DataFrame:
-    """The stations of :func:`station_day_verdicts` that have a failing day or are not listed."""
-    listed = stations.selectExpr("station_key", "true AS is_listed").distinct()
+    rows, conditions = row_violations(models, name, list(checks.values()))
+    labels, counts = [(ROWS, ""), *checks], [F.count("*"), *map(F.count_if, conditions)]
+    if name in GRAINS:
+        # Two hourly rows can share a slot only on a day with a repeated clock hour.
+        tests = [f"{part} IS NOT NULL" for part in GRAINS[name]]
+        tests += ["has_repeated_clock_hour"] if name == HOURLY_FACT else []
+        may_collide = F.expr(" AND ".join(tests))
+        key = [F.when(may_collide, F.col(part)) for part in GRAINS[name]]
+        rows = rows.groupBy(*_STATION_DAY, may_collide.alias("has_key"), *key).agg(
+            *[count.alias(f"count_{i}") for i, count in enumerate(counts)]
+        )
+        labels.append((GRAIN, "key"))
+        counts = [F.sum(f"count_{i}") for i in range(len(counts))]
+        counts.append(F.expr("count_if(has_key AND count_0 > 1)"))
+    kinds, subjects = (F.lit(list(part))[F.col("number")] for part in zip(*labels))
     return (
-        verdicts.groupBy("station_key")
-        .agg(F.bool_or("fails").alias("fails"))
-        .join(listed, "station_key", "left")
-        .where("fails OR is_listed IS NULL")
-        .select("station_key")
+        rows.groupBy(*_STATION_DAY)
+        .agg(F.array(*counts).alias("counts"))
+        .select(*_STATION_DAY, F.posexplode("counts").alias("number", "count"))
+        .where("count > 0")
+        .withColumns(dict(zip(TALLY, (F.lit(name), kinds, subjects))))
+        .drop("number")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aeromart.functions import keys
 from aeromart.functions.clock import MICROS_PER_DAY, MICROS_PER_HOUR, hour_index, wall_micros
 from aeromart.operators.runs import SUCCESS
+from aeromart.operators.skew import join_spread
 from aeromart.operators.watermarks import with_effective_watermark
 from aeromart.schemas import NATURAL_KEY, SERIES, SOURCE
 
@@ -139,10 +140,9 @@ def source_health(
         F.max_by("status", order).alias("last_status"),
         F.max(F.when(succeeded, order)).alias("last_success"),
     )
-    last_success = F.col("last_success")
+    last_success, successes = F.col("last_success"), runs.select("source_key", "last_success")
     streaks = (
-        audit.where(~succeeded)
-        .join(runs.select("source_key", "last_success"), "source_key")
+        join_spread(audit.where(~succeeded), successes, ["source_key"], ["ingestion_audit_id"])
         .where(last_success.isNull() | (order > last_success))
         .groupBy("source_key")
         .agg(F.count("*").alias("failures_since_success"))

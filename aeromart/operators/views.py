@@ -2,7 +2,7 @@
 
 Calendar, hour and wind labels are functions of a row, so they are computed rather than joined.
 The station and indicator dimensions grow with the network and carry no broadcast hint: Spark
-broadcasts them while their size allows, and otherwise shuffles and splits the hot keys.
+broadcasts them while their size allows, and beyond that the joins are salted by time.
 """
 
 from __future__ import annotations
@@ -14,20 +14,23 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import calendar
 from aeromart.functions.wind import COMPASS, Sector, wind_sector_fields
+from aeromart.operators.skew import join_spread
 from aeromart.schemas import AIR_QUALITY, CORE_MEASURES, EXTRA_MEASURES
 
 _STATION = ["station_key", "station_id", "station_name", "city_name"]
 _INDICATOR = ["indicator_key", "indicator_code", "indicator_name"]
 
 
-def with_station(rows: DataFrame, stations: DataFrame) -> DataFrame:
+def with_station(rows: DataFrame, stations: DataFrame, time: str = "observed_at") -> DataFrame:
     """Take the id, name and city from the station list; all are null for an unlisted station."""
-    return rows.drop("station_id").join(stations.select(*_STATION), "station_key", "left")
+    labels = stations.select(*_STATION)
+    return join_spread(rows.drop("station_id"), labels, ["station_key"], [time], "left")
 
 
 def with_canonical_name(rows: DataFrame, indicators: DataFrame) -> DataFrame:
     key = ["source_type", "indicator_code"]
-    return rows.drop("indicator_name").join(indicators.select(*key, "indicator_name"), key, "left")
+    names = indicators.select(*key, "indicator_name")
+    return join_spread(rows.drop("indicator_name"), names, key, ["observed_at"], "left")
 
 
 def air_quality_hourly(
@@ -37,7 +40,7 @@ def air_quality_hourly(
     date_fields = calendar.date_fields(F.col("observed_date"))
     wind_fields = wind_sector_fields(sectors)
     return (
-        with_station(slots, stations)
+        with_station(slots, stations, "slot_first_observed_at")
         .withColumns(date_fields | wind_fields)
         .select(
             *_STATION,

@@ -20,6 +20,7 @@ from aeromart.operators.payloads import (
     unpack,
 )
 from aeromart.operators.runs import FETCH_ORDER
+from aeromart.operators.skew import join_spread
 from aeromart.schemas import CORE_MEASURES
 
 # The service's ids of the nine measures of the wide table.
@@ -114,9 +115,9 @@ def refusals(judged: DataFrame) -> DataFrame:
 def repair_staggered(judged: DataFrame, stations: DataFrame) -> DataFrame:
     """The readings of usable payloads, those of staggered ones moved to their true hour."""
     shift = F.expr("if(is_staggered, coalesce(list_places[indicator_id], 0), 0)")
+    known = judged.where("is_usable AND indicator_code IS NOT NULL")
     return (
-        judged.where("is_usable AND indicator_code IS NOT NULL")
-        .join(_list_places(stations), "station_id", "left")
+        join_spread(known, _list_places(stations), ["station_id"], ["payload_id"], "left")
         .select(
             "payload_id",
             "position",

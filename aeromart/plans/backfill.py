@@ -41,22 +41,39 @@ def run_backfill(
     source_keys: Collection[str] | None = None,
     advance_watermarks: bool = True,
     strict: bool = False,
+    all_runs: bool = False,
 ) -> DataFrame:
     """Load ``start`` to ``end`` and report, per source, how many chunks of it loaded or failed.
 
     Chunks share no dates, so all are loaded side by side in one upsert instead of in turn.
+    ``strict`` holds all watermarks if any load or any check of the warehouse fails. ``all_runs``
+    also validates and audits the runs that have no window in the range.
     """
     if chunk_days < 1:
         raise ValueError("a chunk must be at least 1 day long")
     now = now or utc_now()
     ranges = materialize(with_range(feed.registry(source_keys), start, end), "registry")
 
-    loadable = ranges.withColumn("from_date", F.when(F.isnull("error"), F.col("from_date")))
-    load = Load(feed.payloads, feed.indicators, loadable)
-    bootstrap(warehouse)
-    load.store(warehouse, now)
-    refresh_marts(warehouse, seeds)
+    responses = feed.payloads if all_runs else feed.due_payloads(ranges)
+    with Load(responses, feed.indicators, ranges, validate_unlisted=True) as load:
+        bootstrap(warehouse)
+        load.store(warehouse, now)
+        refresh_marts(warehouse, seeds)
+        sources = _with_chunk_counts(ranges, load, start, end, chunk_days).withColumns(
+            {
+                "has_work": F.lit(True),
+                "load_failed": F.expr("error IS NOT NULL OR failed_chunks > 0"),
+                "target_date": F.lit(min(end, today - timedelta(1))),
+            }
+        )
+        return record_progress(
+            warehouse, sources, now, forward_only=True, strict=strict, advance=advance_watermarks
+        ).select(*_REPORT)
+
 
+def _with_chunk_counts(
+    ranges: DataFrame, load: Load, start: date, end: date, chunk_days: int
+) -> DataFrame:
     def chunk_of(day: Column) -> Column:
         return F.floor(F.datediff(day, F.lit(start)) / chunk_days)
 
@@ -73,18 +90,8 @@ def run_backfill(
         .groupBy(*SOURCE)
         .agg(F.count_distinct("chunk").alias("failed_chunks"))
     )
-    sources = (
+    return (
         ranges.join(loaded, SOURCE, "left")
         .join(failed, SOURCE, "left")
         .fillna(0, ["loaded_chunks", "failed_chunks", "rows_upserted"])
-        .withColumns(
-            {
-                "has_work": F.lit(True),
-                "load_failed": F.expr("error IS NOT NULL OR failed_chunks > 0"),
-                "target_date": F.lit(min(end, today - timedelta(1))),
-            }
-        )
     )
-    return record_progress(
-        warehouse, sources, now, forward_only=True, strict=strict, advance=advance_watermarks
-    ).select(*_REPORT)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from aeromart.operators.deliveries import current_rows, rejected_rows
 from aeromart.plans.bootstrap import bootstrap
-from aeromart.runtime import concurrently, log_findings, materialized, utc_now
+from aeromart.runtime import concurrently, materialized, utc_now
+from aeromart.sinks.findings import announce
 from aeromart.sinks.warehouse import Warehouse
 
 
@@ -29,7 +30,7 @@ def upsert_deliveries(
     def set_aside() -> int:
         with materialized(rejected_rows(delivered), "rejects") as rejects:
             warehouse.rejected_rows.upsert(rejects)
-            return log_findings(rejects, "delivered rows were set aside")
+            return announce(rejects, "rows were set aside", warehouse.rejected_rows.path).count
 
     bootstrap(warehouse)
     _, rejected = concurrently(warehouse.spark, upsert, set_aside)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +15,23 @@ from aeromart.functions.json_text import json_list_length
 from aeromart.functions.keys import AIR_API_TYPE, POLLEN_API_TYPE
 from aeromart.functions.text import message
 from aeromart.operators import catalogs, date_ranges
-from aeromart.runtime import empty_table, literal_table, log_findings, materialize
+from aeromart.plans.load import Load, load_range
+from aeromart.runtime import empty_table, literal_table, materialize
 from aeromart.schemas import PAYLOADS
+from aeromart.sinks.findings import report_findings
+from aeromart.sinks.warehouse import Warehouse
 from aeromart.sources import landing
-from aeromart.sources.feed import Feed
+from aeromart.sources.feed import Feed, FeedOptions
 from aeromart.sources.fetch import FAILED, SPLIT, fetch_documents, fetch_windows
 from aeromart.sources.service import INDICATORS, STATIONS, FetchPolicy, Service, ServiceError
 
-# A body can be megabytes long, and a reader holds up to thousands of a row group's rows at once.
-_FEW_BODIES_AT_A_TIME = {"parquet.block.row.count.limit": 64}
-
 
 @dataclass(frozen=True)
 class FetchedBatch:
     """The answers to one batch of requests, one row per range asked for."""
 
     answers: DataFrame
+    batch_id: str | None = None
 
     def payloads(self) -> DataFrame:
         """The responses as they were landed.
@@ -36,14 +39,20 @@ class FetchedBatch:
         A range that failed for good is a payload without a body. That fails its source's run in
         the load, so no watermark moves past the hole.
         """
-        request = ["batch_id", "source_key", "window_start", "fetch_start", "fetch_end"]
-        leaves = self.answers.where(F.col("outcome") != SPLIT)
-        return leaves.withColumn("payload_id", F.xxhash64(*request)).select(*PAYLOADS.names)
+        return self.answers.where(F.col("outcome") != SPLIT).select(*PAYLOADS.names)
 
     def request_log(self) -> DataFrame:
         """The answers with the number of rows that each returned in place of its body."""
         return self.answers.withColumn("rows_returned", json_list_length("body")).drop("body")
 
+    def source_totals(self) -> DataFrame:
+        """Per source: the ranges requested, retries aside, those split, and the rows returned."""
+        return self.request_log().groupBy("source_key").agg(
+            F.count("*").alias("windows_requested"),
+            F.count_if(F.col("outcome") == SPLIT).alias("split_events"),
+            F.zeroifnull(F.sum("rows_returned")).alias("rows_read"),
+        )
+
 
 @dataclass(frozen=True)
 class Fetcher:
@@ -53,6 +62,7 @@ class Fetcher:
     folder: str
     policy: FetchPolicy = FetchPolicy()
     connections: int | None = None
+    options: FeedOptions = FeedOptions()
 
     def open_feed(self, settings: DataFrame, requests: DataFrame | None = None) -> Feed:
         """Fetch and land the catalogs. The feed that they make has no payloads yet."""
@@ -61,33 +71,67 @@ class Fetcher:
         answers = materialize(fetch_documents(requests, self.service, self.policy), "catalogs")
         complaint = message("%s document %s: %s", "endpoint", "document_id", "error")
         failures = answers.where("error IS NOT NULL").select(complaint.alias("message"))
-        if log_findings(failures, "catalog requests failed"):
+        if report_findings(failures, "catalog requests failed").count:
             raise ServiceError("the service's catalogs could not be fetched", retriable=True)
 
         stations = answers.where(F.col("endpoint") == STATIONS)
         indicators = answers.where(F.col("endpoint") == INDICATORS)
         landing.land_catalog(stations, self.folder, "station_catalogs")
         landing.land_catalog(indicators, self.folder, "indicator_catalogs")
-        return Feed.from_documents(empty_table(spark, PAYLOADS), settings, stations, indicators)
+        nothing = empty_table(spark, PAYLOADS)
+        return Feed.from_documents(nothing, settings, stations, indicators, self.options)
 
     def fetch_ranges(self, ranges: DataFrame) -> FetchedBatch:
         """Fetch and land ``from_date`` to ``to_date`` for each row of a feed's registry."""
         return self.fetch_windows(plan_requests(ranges))
 
     def fetch_windows(self, windows: DataFrame) -> FetchedBatch:
-        """Fetch request windows and land them under one new batch id."""
-        answers = fetch_windows(windows, self.service, self.policy, connections=self.connections)
-        answers = answers.withColumn("batch_id", F.lit(str(uuid.uuid4())))
-        answers = materialize(answers, "answers", **_FEW_BODIES_AT_A_TIME)
+        """Fetch request windows and land them under one new batch id.
+
+        Payload ids count on from the clock's nanoseconds, so a later batch has greater ones.
+        """
+        tasks = self.connections or windows.sparkSession.sparkContext.defaultParallelism
+        # The lower 33 bits of this id number the rows of one task.
+        number = F.monotonically_increasing_id() % 2**33 * tasks + F.spark_partition_id()
+        batch_id = str(uuid.uuid4())
+        answers = fetch_windows(windows, self.service, self.policy, connections=tasks).withColumns(
+            {"batch_id": F.lit(batch_id), "payload_id": time.time_ns() + number}
+        )
+        answers = materialize(answers, "answers", **landing.FEW_BODIES_AT_A_TIME)
         complaint = message("%s %s..%s: %s", "source_key", "fetch_start", "fetch_end", "error")
         failures = answers.where(F.col("outcome") == FAILED).select(complaint.alias("message"))
-        log_findings(failures, "requests failed")
+        report_findings(failures, "requests failed")
 
-        batch = FetchedBatch(answers)
+        batch = FetchedBatch(answers, batch_id)
         landing.land_payloads(batch.payloads(), self.folder)
         return batch
 
 
+def fetch_and_load(
+    warehouse: Warehouse,
+    fetcher: Fetcher,
+    settings: DataFrame,
+    from_date: date,
+    to_date: date,
+    *,
+    source_keys: Collection[str] | None = None,
+    now: datetime | None = None,
+) -> tuple[FetchedBatch, Load]:
+    """The whole way from the service to the warehouse: fetch, land, validate, upsert and audit.
+
+    The fetcher holds the request settings: window sizes in its ``options``, attempts and the
+    shortest split in its ``policy``. A source's answers form one run, which is loaded from the
+    landed files, and not at all if one of its ranges failed.
+    """
+    feed = fetcher.open_feed(settings)
+    ranges = date_ranges.with_range(feed.registry(source_keys), from_date, to_date)
+    batch, spark = fetcher.fetch_ranges(ranges), warehouse.spark
+    landed = landing.read_payloads(spark, fetcher.folder, from_date=from_date, ending_by=to_date)
+    feed = replace(feed, payloads=landed.where(F.col("batch_id") == batch.batch_id))
+    options = {"source_keys": source_keys, "now": now, "all_runs": True}
+    return batch, load_range(warehouse, feed, from_date, to_date, **options)
+
+
 def catalog_requests(spark: SparkSession) -> DataFrame:
     """The requests for the station list and both indicator lists, under ids that rise."""
     wanted = [(STATIONS, None), (INDICATORS, AIR_API_TYPE), (INDICATORS, POLLEN_API_TYPE)]
@@ -105,5 +149,5 @@ def plan_requests(ranges: DataFrame) -> DataFrame:
     ranges = materialize(ranges, "ranges")
     listed = ranges.where("error IS NULL")
     skipped = date_ranges.skipped_dates(listed).select("message")
-    log_findings(catalogs.unlisted_sources(ranges).unionByName(skipped), "not requested")
+    report_findings(catalogs.unlisted_sources(ranges).unionByName(skipped), "not requested")
     return date_ranges.request_windows(listed)

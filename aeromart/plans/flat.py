@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.operators import dimensions, flat
+from aeromart.plans.marts import refresh_inventory, stale_periods
 from aeromart.runtime import concurrently, materialize
 from aeromart.schemas import CORE_MEASURES
 from aeromart.sinks.table import Table
@@ -19,25 +20,34 @@ def refresh_indicators(table: Table, measurements: DataFrame) -> DataFrame:
     return _refresh(table, dimensions.dim_indicator(measurements), changed="updated")
 
 
-def refresh_hours(table: Table, measurements: DataFrame) -> DataFrame:
+def refresh_hours(table: Table, measurements: DataFrame, source_version: int = 0) -> DataFrame:
     """Add unseen times and repair the stale fields of measured ones. Returns each key's action."""
-    return _refresh(table, flat.datetime_hours(measurements), changed="repaired")
+    return _refresh(table, flat.datetime_hours(measurements), "repaired", source_version)
 
 
-def _refresh(table: Table, fresh: DataFrame, changed: str) -> DataFrame:
+def _refresh(table: Table, fresh: DataFrame, changed: str, source_version: int = 0) -> DataFrame:
     refreshed = flat.refreshed_dimension(table.read(), fresh, table.key, changed)
     refreshed = materialize(refreshed, "dimension")
-    table.replace(refreshed)
+    table.replace(refreshed, source_version=source_version)
     return refreshed.select(*table.key, "action")
 
 
 def refresh_flat_dimensions(warehouse: Warehouse) -> None:
-    """Refresh the indicator and datetime dimensions and replace the wind sectors."""
-    spark, measurements = warehouse.spark, warehouse.measurements.read()
+    """Refresh the indicator and datetime dimensions and replace the wind sectors.
+
+    Only the measurements of periods that changed since the last refresh are read.
+    """
+
+    def indicators() -> None:
+        refresh_inventory(warehouse)
+        refresh_indicators(warehouse.flat_indicators, warehouse.inventory.read())
+
+    spark, version = warehouse.spark, warehouse.measurements.snapshot().version
+    changed = warehouse.measurements.read(stale_periods(warehouse, warehouse.flat_hours))
     concurrently(
         spark,
-        lambda: refresh_indicators(warehouse.flat_indicators, measurements),
-        lambda: refresh_hours(warehouse.flat_hours, measurements),
+        indicators,
+        lambda: refresh_hours(warehouse.flat_hours, changed, version),
         lambda: warehouse.flat_wind_sectors.replace(dimensions.dim_wind_direction(spark)),
     )
 
@@ -53,7 +63,7 @@ def publish_flat_views(
 
     A view of one station says so in a leading column ``dataset_scope``.
     """
-    measurements = warehouse.measurements.read()
+    measurements = warehouse.measurements.read(date_as="observed_date")
     hourly = flat.air_quality_hourly(
         measurements,
         station_id=air_station_id,
@@ -65,7 +75,7 @@ def publish_flat_views(
     views = {
         "flat_air_quality_hourly": _scoped(hourly, air_station_id),
         "flat_pollen_daily": _scoped(pollen, pollen_station_id),
-        "flat_measurements_long": flat.measurements_long(measurements),
+        "flat_measurements_long": flat.measurements_long(measurements.drop("observed_date")),
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)

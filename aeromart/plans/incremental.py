@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.operators.checks import union_all
-from aeromart.operators.dimensions import daily_inventory
-from aeromart.operators.runs import runs_in_range
 from aeromart.operators.watermarks import (
     BOOTSTRAP_DATE,
     MAX_DAYS_PER_RUN,
@@ -25,10 +23,10 @@ from aeromart.operators.watermarks import (
 from aeromart.plans.bootstrap import bootstrap
 from aeromart.plans.fetch import Fetcher
 from aeromart.plans.load import Load
-from aeromart.plans.marts import refresh_marts
+from aeromart.plans.marts import current_inventory, refresh_marts
 from aeromart.plans.progress import ADVANCED, NO_WORK, record_progress, with_stored_rows
 from aeromart.runtime import log, materialize, utc_now
-from aeromart.schemas import RUN, SOURCE
+from aeromart.schemas import SOURCE
 from aeromart.sinks.warehouse import Warehouse
 from aeromart.sources.feed import Feed
 from aeromart.sources.seeds import Seeds
@@ -43,7 +41,8 @@ _REPORT = "source_key from_date to_date rows_upserted stored_rows status waterma
 class IncrementalJob:
     """Loads the feed's responses, or with a ``fetcher`` those that each run fetches for itself.
 
-    ``strict`` holds all watermarks if any source fails. ``on_step`` hears of each finished step.
+    ``strict`` holds all watermarks if any load or any check of the warehouse fails. ``on_step``
+    hears of each finished step.
     """
 
     warehouse: Warehouse
@@ -63,18 +62,10 @@ class IncrementalJob:
 
     def run(self, only: DataFrame | None = None) -> DataFrame:
         """One bounded run of all sources, or of the source keys in ``only``. One row for each."""
-        bootstrap(self.warehouse)
-        plan = materialize(self._plan(only), "plan")
+        plan = self.plan(only)
         if plan.where("has_work").isEmpty():
             return self._idle_report(plan)
-
-        sources = self._load(plan)
-        self.on_step(MEASUREMENTS_STORED)
-        refresh_marts(self.warehouse, self.seeds)
-        self.on_step(MARTS_REFRESHED)
-        return record_progress(
-            self.warehouse, sources, self.now, forward_only=False, strict=self.strict
-        ).select(*_REPORT)
+        return self.release(self.load(plan))
 
     def catch_up(self) -> DataFrame:
         """Repeat the run until each source is current or stuck. One row per source and run.
@@ -88,43 +79,62 @@ class IncrementalJob:
             behind = report.where((F.col("status") == ADVANCED) & (F.col("to_date") < self.today))
         return union_all(reports).select(_REPORT[0], "round_number", *_REPORT[1:])
 
-    def _plan(self, only: DataFrame | None) -> DataFrame:
+    def plan(self, only: DataFrame | None = None) -> DataFrame:
+        """Create missing tables, and work out each source's next range."""
+        bootstrap(self.warehouse)
         sources = self.feed.registry()
         if only is not None:
             sources = sources.join(only.select("source_key"), "source_key", "left_semi")
-        return plan_increment(
+        plan = plan_increment(
             sources,
             self.warehouse.watermarks.read(),
             self.today,
             bootstrap_date=self.bootstrap_date,
             max_days=self.max_days,
-        ).drop("watermark_date")
-
-    def _load(self, plan: DataFrame) -> DataFrame:
-        """Store the planned ranges, and add ``rows_upserted`` and ``load_failed`` to the plan."""
-        ranges, is_unlisted = plan.where("has_work AND error IS NULL"), F.isnotnull("error")
-        responses = self._responses(ranges)
-        if responses is None:
-            return plan.withColumns({"rows_upserted": F.expr("0L"), "load_failed": is_unlisted})
-
-        load = Load(responses, self.feed.indicators, ranges)
-        load.store(self.warehouse, self.now)
-        loaded = load.batch.groupBy(*SOURCE).agg(F.count("*").alias("rows_upserted"))
-        failed = load.failed_runs.groupBy(*SOURCE).agg(F.count("*").alias("failed_runs"))
-        return (
-            plan.join(loaded, SOURCE, "left")
-            .join(failed, SOURCE, "left")
-            .fillna(0, ["rows_upserted"])
-            .withColumn("load_failed", is_unlisted | F.isnotnull("failed_runs"))
         )
+        return materialize(plan.drop("watermark_date"), "plan")
+
+    def load(self, plan: DataFrame, *, whole_sources: bool = False) -> DataFrame:
+        """Store the planned ranges, and add ``rows_upserted`` and ``load_failed`` to the plan.
+
+        With ``whole_sources``, a source with a failed run loads none of its other runs either.
+        """
+        ranges, is_unlisted = plan.where("has_work"), F.isnotnull("error")
+        responses = self._responses(ranges.where(~is_unlisted))
+        if responses.isEmpty():
+            sources = plan.withColumns({"rows_upserted": F.expr("0L"), "load_failed": is_unlisted})
+        else:
+            with Load(responses, self.feed.indicators, ranges, whole_sources=whole_sources) as load:
+                load.store(self.warehouse, self.now)
+                loaded = load.batch.groupBy(*SOURCE).agg(F.count("*").alias("rows_upserted"))
+                failed = load.failed_runs.groupBy(*SOURCE).agg(F.count("*").alias("failed_runs"))
+                sources = materialize(
+                    plan.join(loaded, SOURCE, "left")
+                    .join(failed, SOURCE, "left")
+                    .fillna(0, ["rows_upserted"])
+                    .withColumn("load_failed", is_unlisted | F.isnotnull("failed_runs")),
+                    "loaded-sources",
+                )
+        self.on_step(MEASUREMENTS_STORED)
+        return sources
+
+    def release(self, sources: DataFrame) -> DataFrame:
+        """Refresh and check the marts, and move the watermarks of loaded sources that may move.
+
+        It can be repeated without loading again, once what held the watermarks has been mended.
+        """
+        refresh_marts(self.warehouse, self.seeds)
+        self.on_step(MARTS_REFRESHED)
+        return record_progress(
+            self.warehouse, sources, self.now, forward_only=False, strict=self.strict
+        ).select(*_REPORT)
 
-    def _responses(self, ranges: DataFrame) -> DataFrame | None:
+    def _responses(self, ranges: DataFrame) -> DataFrame:
         if self.fetcher:
             return self.fetcher.fetch_ranges(ranges).payloads()
-        due = materialize(runs_in_range(self.feed.payloads, ranges), "due-runs")
-        return None if due.isEmpty() else self.feed.payloads.join(due, RUN, "left_semi")
+        return self.feed.due_payloads(ranges)
 
     def _idle_report(self, plan: DataFrame) -> DataFrame:
         idle = plan.withColumns({"rows_upserted": F.expr("0L"), "status": F.lit(NO_WORK)})
-        counted = with_stored_rows(idle, daily_inventory(self.warehouse.measurements.read()))
+        counted = with_stored_rows(idle, current_inventory(self.warehouse))
         return with_watermark(counted, self.warehouse.watermarks.read()).select(*_REPORT)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from contextlib import ExitStack
 from datetime import date, datetime
 from functools import cached_property
 
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.clock import utc_day_end, utc_day_start
 from aeromart.functions.text import message
-from aeromart.operators import catalogs, payloads, runs
+from aeromart.operators import findings, payloads, runs
 from aeromart.operators.date_ranges import with_range
+from aeromart.operators.skew import join_spread
 from aeromart.plans.bootstrap import bootstrap
 from aeromart.plans.flat import refresh_flat_dimensions
-from aeromart.runtime import concurrently, log_findings, materialize, utc_now
-from aeromart.schemas import RUN
+from aeromart.runtime import concurrently, log, materialize, materialize_in, scratch_folder, utc_now
+from aeromart.schemas import RUN, SOURCE
+from aeromart.sinks.findings import report_findings
 from aeromart.sinks.warehouse import Warehouse
 from aeromart.sources.feed import Feed
 
@@ -26,18 +29,43 @@ AUDIT_MESSAGE_LENGTH = 500
 class Load:
     """What some payloads would put into the warehouse. Making one changes no table.
 
-    Every body is parsed exactly once, here, and all results derive from that scratch copy.
-    ``ranges`` limits the load to its sources, each to its own ``from_date`` and ``to_date``.
-    A source without a ``from_date`` is validated, but neither loaded nor audited.
+    Every body is parsed exactly once, here, and all results derive from that scratch copy. Used in
+    a ``with`` block, a load frees its copies at the end of it.
+
+    ``ranges`` limits the load to its sources, each to its own ``from_date`` and ``to_date``. A
+    source with an ``error`` is only reported, or with ``validate_unlisted`` also validated.
+    ``whole_sources`` leaves out every source that has a failed run, not just that run.
     """
 
-    def __init__(self, responses: DataFrame, indicators: DataFrame, ranges: DataFrame) -> None:
-        judged = runs.judge_for_loading(responses, indicators, ranges)
-        self._ranges = ranges.where("from_date IS NOT NULL")
-        self._elements = materialize(payloads.number_occurrences(judged), "elements")
+    def __init__(
+        self,
+        responses: DataFrame,
+        indicators: DataFrame,
+        ranges: DataFrame,
+        *,
+        validate_unlisted: bool = False,
+        whole_sources: bool = False,
+    ) -> None:
+        self._copies, self._sources = ExitStack(), ranges
+        self._ranges = ranges.where("error IS NULL")
+        judged = runs.judge_for_loading(
+            responses, indicators, ranges if validate_unlisted else self._ranges
+        )
+        self._elements = self._judged = self._copy(payloads.number_occurrences(judged), "elements")
+        self.failed_runs = self._copy(runs.failed_runs(payloads.errors(self._judged)), "failed-runs")
+        if whole_sources:
+            self._ranges = self._ranges.join(self.failed_runs, SOURCE, "left_anti")
+        if whole_sources or validate_unlisted:
+            chosen = self._ranges.select(*SOURCE)
+            self._elements = join_spread(self._judged, chosen, SOURCE, ["payload_id"], "left_semi")
         self._readings = payloads.kept_readings(self._elements.where("in_scope"))
-        self.errors = payloads.errors(self._elements)
-        self.failed_runs = materialize(runs.failed_runs(self.errors), "failed-runs")
+        self.findings_path: str | None = None
+
+    def __enter__(self) -> Load:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._copies.close()
 
     def stitched(self) -> DataFrame:
         """The unblocked readings of successful runs, one per natural key."""
@@ -46,18 +74,23 @@ class Load:
     @cached_property
     def batch(self) -> DataFrame:
         """The :meth:`stitched` readings, computed once."""
-        return materialize(self.stitched(), "batch")
+        return self._copy(self.stitched(), "batch")
 
     @cached_property
     def run_summaries(self) -> DataFrame:
         """One row per run: counters, status, and the error count and first errors or warnings."""
-        counts = payloads.payload_counts(self._elements)
-        summaries = runs.run_summaries(counts, self.failed_runs, self._readings, self._ranges)
-        return materialize(summaries, "runs")
+        summaries = runs.run_summaries(self._counts, self.failed_runs, self._readings, self._ranges)
+        return self._copy(summaries, "runs")
+
+    def findings(self) -> DataFrame:
+        """Every error and warning, one row each, however many there are."""
+        of_runs = findings.of_runs(payloads.errors(self._elements), self._counts, self.failed_runs)
+        return findings.of_sources(self._sources).unionByName(of_runs)
 
     def summary(self) -> DataFrame:
-        """One row per source with its counters and warnings."""
-        return runs.source_summaries(self.run_summaries, self.batch)
+        """One row per source with its counters, and where the findings were stored."""
+        summaries = runs.source_summaries(self.run_summaries, self.batch)
+        return summaries.withColumn("findings_path", F.lit(self.findings_path).cast("string"))
 
     def profile(self) -> DataFrame:
         """The rows to be loaded per source and indicator."""
@@ -65,27 +98,66 @@ class Load:
 
     def failed_windows(self) -> DataFrame:
         """The windows of all payloads of failed runs, the sound ones included."""
-        windows = self._elements.where("position <= 1").select(*RUN, "window_start", "window_end")
+        windows = self._judged.where("position <= 1").select(*RUN, "window_start", "window_end")
         return windows.join(self.failed_runs, RUN, "left_semi")
 
-    def log_failures(self) -> int:
-        complaint = message("%s in batch %s: %s", "source_key", "batch_id", "message")
-        failures = self.run_summaries.where(F.col("status") == runs.FAILED)
-        return log_findings(failures.select(complaint.alias("message")), "runs failed validation")
+    def report(self) -> None:
+        """Store the findings outside any warehouse, as a dry run must."""
+        self.findings_path = report_findings(self.findings(), "findings of the load").path
+        self._report_failures()
 
     def store(self, warehouse: Warehouse, now: datetime) -> None:
-        """Upsert the batch, and only then append one audit row per run."""
+        """Upsert the batch and store the findings, and only then append one audit row per run.
+
+        If the upsert fails, every run is audited as failed, and the error is raised.
+        """
 
         def upsert() -> None:
-            warehouse.measurements.upsert(self.batch.withColumn("extracted_at", F.lit(now)))
+            try:
+                warehouse.measurements.upsert(self.batch.withColumn("extracted_at", F.lit(now)))
+            except Exception as error:
+                outages.append(error)
+
+        def account() -> None:
+            found = self.findings().withColumn("created_at", F.lit(now))
+            concurrently(spark, lambda: warehouse.load_findings.append(found), self._report_failures)
+            self.findings_path = warehouse.load_findings.path
+            log.info("the load's errors and warnings are in %s", self.findings_path)
+
+        spark, outages = warehouse.spark, []
+        try:
+            concurrently(spark, upsert, account)
+            outcome = _as_failed(self.run_summaries, *outages) if outages else self.run_summaries
+            warehouse.audit.append(audit_rows(outcome, warehouse.audit.read_last_written(), now))
+        finally:
+            if outages:
+                raise outages[0]
 
-        concurrently(warehouse.spark, upsert, self.log_failures)
-        warehouse.audit.append(audit_rows(self.run_summaries, warehouse.audit.read(), now))
+    @cached_property
+    def _counts(self) -> DataFrame:
+        return self._copy(payloads.payload_counts(self._elements), "payload-counts")
 
+    def _report_failures(self) -> None:
+        complaint = message("%s in batch %s: %s", "source_key", "batch_id", "message")
+        failures = self.run_summaries.where(F.col("status") == runs.FAILED)
+        report_findings(failures.select(complaint.alias("message")), "runs failed validation")
 
-def audit_rows(run_summaries: DataFrame, audit: DataFrame, now: datetime) -> DataFrame:
-    """New rows for the audit table. Their ids lie above the stored ones, not without gaps."""
-    last_id = audit.agg(F.coalesce(F.max("ingestion_audit_id"), F.lit(0))).scalar()
+    def _copy(self, rows: DataFrame, label: str) -> DataFrame:
+        folder = self._copies.enter_context(scratch_folder(rows.sparkSession, label))
+        return materialize_in(rows, folder)
+
+
+def _as_failed(run_summaries: DataFrame, error: Exception) -> DataFrame:
+    counters = dict.fromkeys(["rows_read", "records_upserted", "duplicate_records"], F.lit(0))
+    complaint = f"the write failed: {type(error).__name__}: {error}"[:AUDIT_MESSAGE_LENGTH]
+    return run_summaries.withColumns(
+        counters | {"status": F.lit(runs.FAILED), "message": F.lit(complaint)}
+    )
+
+
+def audit_rows(run_summaries: DataFrame, latest: DataFrame, now: datetime) -> DataFrame:
+    """New rows for the audit table. Their ids lie above the ``latest`` rows', not without gaps."""
+    last_id = latest.agg(F.coalesce(F.max("ingestion_audit_id"), F.lit(0))).scalar()
     return run_summaries.withColumns(
         {
             "ingestion_audit_id": last_id + 1 + F.monotonically_increasing_id(),
@@ -97,15 +169,6 @@ def audit_rows(run_summaries: DataFrame, audit: DataFrame, now: datetime) -> Dat
     )
 
 
-def prepare_range(
-    feed: Feed, from_date: date, to_date: date, source_keys: Collection[str] | None = None
-) -> Load:
-    """Validate the runs of the chosen sources. Sources missing from the catalog are left out."""
-    registry = materialize(with_range(feed.registry(source_keys), from_date, to_date), "registry")
-    log_findings(catalogs.unlisted_sources(registry), "sources are left out")
-    return Load(feed.payloads, feed.indicators, registry.where("error IS NULL"))
-
-
 def load_range(
     warehouse: Warehouse,
     feed: Feed,
@@ -116,15 +179,18 @@ def load_range(
     now: datetime | None = None,
     dry_run: bool = False,
     refresh_dimensions: bool = False,
+    all_runs: bool = False,
 ) -> Load:
     """Load the feed's readings dated ``from_date`` to ``to_date``. Loading twice equals once.
 
-    All runs are validated before anything is written, and a failed one does not hold up the
-    others. ``dry_run`` stops there. ``refresh_dimensions`` also refreshes the flat dimensions.
+    The runs with a window in the range are validated before anything is written, and a failed one
+    does not hold up the others. ``all_runs`` validates and audits the feed's other runs as well.
+    ``dry_run`` writes no table, and ``refresh_dimensions`` also refreshes the flat dimensions.
     """
-    load = prepare_range(feed, from_date, to_date, source_keys)
+    ranges = materialize(with_range(feed.registry(source_keys), from_date, to_date), "registry")
+    load = Load(feed.payloads if all_runs else feed.due_payloads(ranges), feed.indicators, ranges)
     if dry_run:
-        concurrently(warehouse.spark, load.log_failures, lambda: load.batch)
+        concurrently(warehouse.spark, load.report, lambda: load.batch)
         return load
     bootstrap(warehouse)
     load.store(warehouse, now or utc_now())

@@ -8,29 +8,39 @@ loaded before it was stopped.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aeromart.operators import dimensions, facts, slots, star_checks, views
-from aeromart.operators.checks import CheckReport, run_checks
-from aeromart.operators.star_checks import ALL_CHECKS, KEY_CHECKS
+from aeromart.operators.checks import UNIQUE, CheckReport, run_checks
+from aeromart.operators.star_checks import ALL_CHECKS, KEY_CHECKS, ROWS, SCANNED_AS, TALLY
 from aeromart.runtime import concurrently, literal_table, log
 from aeromart.schemas import HOURLY_FACT, POLLEN_FACT
 from aeromart.sinks.table import Table
-from aeromart.sinks.warehouse import Warehouse
+from aeromart.sinks.warehouse import STAR_DIMENSIONS, Warehouse
 from aeromart.sources.seeds import Seeds
 
 Periods = Collection[str] | None
 
+_VIEWS_WITH_STATIONS = """
+    air_quality_hourly pollen_daily measurements_long measurements_long_alias
+""".split()
+
 
 def build_marts(warehouse: Warehouse, seeds: Seeds) -> CheckReport:
     """Rebuild all seven tables, publish the views and run the checks, which remove no rows."""
     refresh_marts(warehouse, seeds, rebuild=True)
-    models = star_models(warehouse)
+    models, report = concurrently(
+        warehouse.spark, partial(star_models, warehouse), partial(check_marts, warehouse, True)
+    )
     publish(models)
-    return check_marts(warehouse, models)
+    if any((check.model, check.kind) == ("dim_station", UNIQUE) for check in report.failed):
+        # A repeated station multiplies the rows of these views.
+        report.row_counts.update({view: models[view].count() for view in _VIEWS_WITH_STATIONS})
+    return report
 
 
 def refresh_marts(
@@ -43,7 +53,7 @@ def refresh_marts(
         _refresh(warehouse, table, lambda periods: build(source.read(periods)), rebuild=rebuild)
 
     def derive_dimensions() -> None:
-        derive(inventory, warehouse.measurements, dimensions.daily_inventory)
+        refresh_inventory(warehouse, rebuild=rebuild)
         concurrently(
             warehouse.spark,
             partial(derive, star["dim_date"], inventory, dimensions.dim_date),
@@ -64,22 +74,29 @@ def refresh_marts(
     concurrently(warehouse.spark, *writes)
 
 
-def failing_stations(warehouse: Warehouse) -> DataFrame:
-    """The stations with a stored fact row, of any date, that fails a relationship or grain check.
+def refresh_inventory(warehouse: Warehouse, *, rebuild: bool = False) -> None:
+    """Bring the stored :func:`dimensions.daily_inventory` up to date."""
 
-    Call it after :func:`refresh_marts`. Only periods that changed are checked again. The station
-    list alone can turn an old verdict, so that lookup is always repeated, on one row per station.
-    """
+    def build(periods: Periods) -> DataFrame:
+        return dimensions.daily_inventory(warehouse.measurements.read(periods))
 
-    def judge(periods: Periods) -> DataFrame:
-        star = warehouse.star.items()
-        return star_checks.station_day_verdicts(
-            {name: table.read(periods if table.dated_by else None) for name, table in star}
-        )
+    _refresh(warehouse, warehouse.inventory, build, rebuild=rebuild)
 
-    _refresh(warehouse, warehouse.fact_verdicts, judge)
-    stations = warehouse.star["dim_station"].read()
-    return star_checks.failing_stations(warehouse.fact_verdicts.read(), stations)
+
+def current_inventory(warehouse: Warehouse) -> DataFrame:
+    """The inventory without writing it: only the periods that it lacks are read."""
+    periods = stale_periods(warehouse, warehouse.inventory)
+    fresh = dimensions.daily_inventory(warehouse.measurements.read(periods))
+    if periods is None:
+        return fresh
+    current = warehouse.inventory.snapshot().folders.keys() - periods
+    return warehouse.inventory.read(current).unionByName(fresh)
+
+
+def stale_periods(warehouse: Warehouse, table: Table) -> Periods:
+    """The periods whose measurements changed since a table was derived; None stands for all."""
+    built_from = table.snapshot().source_version
+    return warehouse.measurements.snapshot().periods_written_after(built_from) if built_from else None
 
 
 def _refresh(
@@ -89,13 +106,11 @@ def _refresh(
     *,
     rebuild: bool = False,
 ) -> None:
-    built, source, periods = table.snapshot(), warehouse.measurements.snapshot(), None
-    if built.source_version and not rebuild:
-        if built.source_version == source.version:
-            return
-        if table.dated_by:
-            periods = source.periods_written_after(built.source_version)
-    table.replace(build(periods), periods=periods, source_version=source.version)
+    version = warehouse.measurements.snapshot().version
+    stale = None if rebuild else stale_periods(warehouse, table)
+    if stale != []:
+        periods = stale if table.dated_by else None
+        table.replace(build(periods), periods=periods, source_version=version)
 
 
 def star_models(
@@ -103,22 +118,26 @@ def star_models(
 ) -> dict[str, DataFrame]:
     """The seven stored tables and the eight views, by name.
 
-    With a first and a last day as ``dates``, the facts and views hold only those days, and the
-    files of other periods are not even listed.
+    The views of readings show the measurements as they are now, even before a refresh. With daily
+    periods, a filter on ``observed_date`` skips the files of other days. With a first and a last
+    day as ``dates``, the facts and views hold only those, and other files are not even listed.
     """
 
     def read(table: Table) -> DataFrame:
-        return table.read_dates(*dates) if dates and table.dated_by else table.read()
+        if not table.dated_by:
+            return table.read()
+        return (partial(table.read_dates, *dates) if dates else table.read)(date_as="observed_date")
 
     tables = {name: read(table) for name, table in warehouse.star.items()}
     measurements = read(warehouse.measurements)
     stations, indicators = tables["dim_station"], tables["dim_indicator"]
     sectors = dimensions.wind_sectors(tables["dim_wind_direction"])
     staged, hourly_slots = facts.stage(measurements), slots.hourly_slots(measurements)
-    long_view = views.measurements_long(staged, tables[HOURLY_FACT], stations, indicators)
+    profile = facts.air_quality_profile(measurements)
+    long_view = views.measurements_long(staged, profile, stations, indicators)
     return tables | {
         "stage_measurements": staged,
-        "air_quality_profile": facts.air_quality_profile(measurements),
+        "air_quality_profile": profile,
         "pollen_rollup": facts.pollen_fact(measurements),
         "hourly_slots": hourly_slots,
         "air_quality_hourly": views.air_quality_hourly(hourly_slots, stations, sectors),
@@ -134,9 +153,45 @@ def publish(models: Mapping[str, DataFrame]) -> None:
         model.createOrReplaceTempView(name)
 
 
-def check_marts(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> CheckReport:
-    """Run every check, store the verdicts in ``check_results`` and log the overall one."""
-    report = run_checks({"measurements": warehouse.measurements.read(), **models}, ALL_CHECKS)
+def failing_stations(warehouse: Warehouse) -> DataFrame:
+    """The stations with a stored fact row, of any date, that fails a relationship or grain check.
+
+    Call it after :func:`refresh_marts`.
+    """
+    return star_checks.failing_stations(_station_tallies(warehouse))
+
+
+def run_gate(warehouse: Warehouse, now: datetime) -> bool:
+    """Say whether the whole warehouse passes :func:`check_marts`, and log it in ``gate_verdicts``."""
+    report = check_marts(warehouse)
+    gate = {
+        "gate_number": F.lit(warehouse.gate_verdicts.snapshot().version + 1),
+        "gate_passed": F.lit(report.passed),
+        "stored_rows": F.lit(report.row_counts["measurements"]).cast("long"),
+        "created_at": F.lit(now),
+    }
+    warehouse.gate_verdicts.append(warehouse.check_results.read().withColumns(gate))
+    return report.passed
+
+
+def check_marts(warehouse: Warehouse, rebuild: bool = False) -> CheckReport:
+    """Run every check, store the verdicts in ``check_results`` and log the overall one.
+
+    Call it after :func:`refresh_marts`. The verdicts cover all history, but only the dimensions and
+    the periods that changed since the last check are read, unless ``rebuild`` is on.
+    """
+
+    def tallied() -> dict[tuple[str, ...], int]:
+        totals = _station_tallies(warehouse, rebuild).groupBy(*TALLY).sum("count").collect()
+        return {tuple(tally): count for *tally, count in totals}
+
+    tables = {name: warehouse.star[name].read() for name in STAR_DIMENSIONS}
+    totals, of_dimensions = concurrently(
+        warehouse.spark, tallied, partial(run_checks, tables, star_checks.DIMENSION_CHECKS)
+    )
+    failures = {c: totals.get((SCANNED_AS.get(c.model), c.kind, c.subject), 0) for c in ALL_CHECKS}
+    sizes = {model: totals.get((scan, ROWS, ""), 0) for model, scan in SCANNED_AS.items()}
+    report = CheckReport(failures | of_dimensions.failures, sizes | of_dimensions.row_counts)
     verdicts = [
         {
             "model": check.model,
@@ -155,3 +210,14 @@ def check_marts(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> CheckR
         names = ", ".join(f"{c.kind} of {c.model}.{c.subject}" for c in report.failed)
         log.warning("%d of %d checks failed: %s", len(report.failed), len(verdicts), names)
     return report
+
+
+def _station_tallies(warehouse: Warehouse, rebuild: bool = False) -> DataFrame:
+    def tally(periods: Periods) -> DataFrame:
+        star = warehouse.star.items()
+        tables = {name: table.read(periods if table.dated_by else None) for name, table in star}
+        return star_checks.daily_tallies(warehouse.measurements.read(periods), tables)
+
+    _refresh(warehouse, warehouse.check_tallies, tally, rebuild=rebuild)
+    stations = warehouse.star["dim_station"].read()
+    return star_checks.station_tallies(warehouse.check_tallies.read(), stations)

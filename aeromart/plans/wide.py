@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from aeromart.operators import wide
 from aeromart.plans.bootstrap import bootstrap
-from aeromart.runtime import log_findings, materialize, materialized, utc_now
+from aeromart.runtime import materialize, materialized, utc_now
+from aeromart.sinks.findings import report_findings
 from aeromart.sinks.warehouse import Warehouse
 
 REPLACE, UPDATE = "replace", "update"
@@ -34,11 +35,12 @@ def load_wide(
     judged = wide.with_payload_verdict(wide.judge_known_indicators(payloads))
     with materialized(judged, "elements") as elements:
         refused = materialize(wide.refusals(elements), "refusals")
-        log_findings(refused, "responses were refused")
+        report_findings(refused, "responses were refused")
         rows = wide.wide_rows(wide.repair_staggered(elements, stations))
         rows = rows.withColumn("loaded_at", F.lit(now or utc_now()))
         if mode == REPLACE:
             warehouse.wide_hours.replace(rows)
         else:
-            warehouse.wide_hours.upsert(materialize(rows, "wide-rows"))
+            with materialized(rows, "wide-rows") as batch:
+                warehouse.wide_hours.upsert(batch)
     return refused

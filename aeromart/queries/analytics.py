@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromart.analytics import anomalies, charts, cities, timeseries
+from aeromart.analytics import anomalies, charts, cities, limits, timeseries
 from aeromart.models import forecast, impute, profiles
 from aeromart.operators.facts import pollen_fact
 from aeromart.operators.slots import slot_measures
@@ -23,6 +23,11 @@ def pollution_by_wind_sector(spark: SparkSession, folder: str) -> DataFrame:
     return charts.pollution_by_wind_sector(_slots(spark, folder))
 
 
+def annual_limit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's annual means, and how often three pollutants exceeded their limits."""
+    return limits.annual_limit_report(read_extract(spark, folder, "measurements"))
+
+
 def quality_filters(spark: SparkSession, folder: str) -> DataFrame:
     """The hours per station and month that pass each chart-level filter."""
     return charts.quality_filter_counts(_slots(spark, folder))

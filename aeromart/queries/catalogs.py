@@ -10,21 +10,21 @@ from aeromart.operators import catalogs, date_ranges, watermarks
 from aeromart.operators.watermarks import BOOTSTRAP_DATE
 from aeromart.plans.fetch import plan_requests
 from aeromart.queries.workspace import TODAY
-from aeromart.runtime import log_findings
+from aeromart.sinks.findings import report_findings
 from aeromart.sources.extracts import read_extract
 
 
 def station_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """One row per station of the service, with its ordered indicator ids."""
     documents = read_extract(spark, folder, "station_catalogs")
-    log_findings(catalogs.malformed_station_documents(documents), "documents were skipped")
+    report_findings(catalogs.malformed_station_documents(documents), "documents were skipped")
     return catalogs.station_catalog(documents)
 
 
 def indicator_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The lookup from the service's indicator ids to stable codes and readable names."""
     documents = read_extract(spark, folder, "indicator_catalogs")
-    log_findings(catalogs.malformed_indicator_documents(documents), "documents were skipped")
+    report_findings(catalogs.malformed_indicator_documents(documents), "documents were skipped")
     return catalogs.indicator_catalog(documents)
 
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import suppress
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.functions.clock import observed_date, utc_date
 from aeromart.functions.keys import source_key
-from aeromart.operators.checks import union_all
+from aeromart.functions.text import finite
+from aeromart.operators.checks import labelled_union, union_all
 from aeromart.operators.watermarks import BOOTSTRAP_DATE
 from aeromart.plans import load, wide
 from aeromart.plans.backfill import run_backfill
@@ -19,6 +22,8 @@ from aeromart.plans.bootstrap import bootstrap
 from aeromart.plans.deliveries import upsert_deliveries
 from aeromart.plans.flat import publish_flat_views
 from aeromart.plans.incremental import MEASUREMENTS_STORED, IncrementalJob
+from aeromart.plans.maintenance import maintain
+from aeromart.plans.quarantine import quarantine_readings
 from aeromart.queries.catalogs import station_catalog
 from aeromart.queries.workspace import (
     NOW,
@@ -27,13 +32,16 @@ from aeromart.queries.workspace import (
     warehouse_and_feed,
     warehouse_copy,
 )
-from aeromart.runtime import concurrently, materialize
+from aeromart.runtime import concurrently, literal_table, materialize
 from aeromart.schemas import HOURLY_FACT, POLLEN_FACT, SOURCE
 from aeromart.sinks.table import Table
 from aeromart.sinks.warehouse import Warehouse
 from aeromart.sources.extracts import read_extract
 
 _RAW_TABLES = ("measurements", "ingestion_audit", "watermarks")
+_load_all_runs = partial(
+    load.load_range, from_date=BOOTSTRAP_DATE, to_date=TODAY, now=NOW, all_runs=True
+)
 
 
 def load_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,11 +56,16 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.join(earlier, "ingestion_audit_id", "left_anti").drop("ingestion_audit_id")
 
 
+def load_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every error and warning that loading all landed history stores."""
+    return _load_history(spark, folder).load_findings.read().drop("created_at")
+
+
 def flat_load(spark: SparkSession, folder: str) -> DataFrame:
     """The flat hourly view after a load that also refreshes the flat dimensions."""
     warehouse, feed = warehouse_and_feed(spark, folder, "measurements", "ingestion_audit")
     _leave_old_files(spark, folder, "legacy_hours", warehouse.flat_hours)
-    load.load_range(warehouse, feed, BOOTSTRAP_DATE, TODAY, now=NOW, refresh_dimensions=True)
+    _load_all_runs(warehouse, feed, refresh_dimensions=True)
     return publish_flat_views(warehouse)["flat_air_quality_hourly"]
 
 
@@ -63,7 +76,7 @@ def dry_run_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The counters of a load of all landed history, per source."""
-    return _dry_run(spark, folder).summary().drop("runs_with_warnings", "latest_warning")
+    return _dry_run(spark, folder).summary().drop("runs_with_warnings", "findings_path")
 
 
 def incremental_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,11 +121,37 @@ def incremental_restart(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def gated_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The key checks of a strict hourly run's gate, before and after offenders are quarantined.
+
+    Each verdict stands beside the number of stored readings and of watermarks moved so far.
+    """
+    job = replace(_incremental_job(spark, folder), strict=True)
+    warehouse, given = job.warehouse, read_extract(spark, folder, "watermarks")
+    chosen = job.load(job.plan(), whole_sources=True).where("has_work AND NOT load_failed")
+
+    def moved_by_release() -> Column:
+        job.release(chosen)
+        stored = warehouse.watermarks.read()
+        moved = stored.join(given, ["watermark_key", "watermark_date"], "left_anti")
+        return moved.agg(F.count("*")).scalar()
+
+    moved_at_first = moved_by_release()
+    quarantine_readings(warehouse, NOW)
+    moved = F.when(F.col("gate_number") == 1, moved_at_first).otherwise(moved_by_release())
+    verdict = ["model", "check_kind", "subject", "failures", "passed"]
+    return (
+        warehouse.gate_verdicts.read()
+        .where("is_key_check")
+        .select("gate_number", *verdict, "stored_rows", moved.alias("watermarks_changed"))
+    )
+
+
 def backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Each source's chunks, rows, status and watermark after a backfill of all history."""
     warehouse, feed = warehouse_and_feed(spark, folder, *_RAW_TABLES)
-    seeds = register_seeds(spark, folder)
-    return run_backfill(warehouse, feed, seeds, BOOTSTRAP_DATE, TODAY, today=TODAY, now=NOW)
+    inputs = warehouse, feed, register_seeds(spark, folder)
+    return run_backfill(*inputs, BOOTSTRAP_DATE, TODAY, today=TODAY, now=NOW, all_runs=True)
 
 
 def wide_load_replace(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,6 +171,41 @@ def upsert_measurements(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.measurements.read()
 
 
+def maintain_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's rows in two tables that took many small writes and were then maintained.
+
+    Deliveries are upserted day by day and the audit log is appended quarter by quarter.
+    """
+    warehouse = warehouse_copy(spark, folder, "measurements")
+    bootstrap(warehouse)
+
+    def in_turn(extract: str, turn: Column, write: Callable[[DataFrame], object]) -> None:
+        rows = read_extract(spark, folder, extract)
+        for (day,) in sorted(rows.select(turn).distinct().collect()):
+            write(rows.where(turn == day))
+
+    received, created = utc_date(F.col("received_at")), utc_date(F.col("created_at"))
+    concurrently(
+        spark,
+        partial(in_turn, "incoming_rows", received, partial(upsert_deliveries, warehouse, now=NOW)),
+        partial(in_turn, "ingestion_audit", F.trunc(created, "quarter"), warehouse.audit.append),
+    )
+    tables = {"measurements": warehouse.measurements, "ingestion_audit": warehouse.audit}
+    upkeep = literal_table(spark, [asdict(done) for done in maintain(tables, timedelta(0))])
+    figures = {
+        "measurements": (observed_date(), finite(F.col("value_numeric"))),
+        "ingestion_audit": (created, F.col("rows_read").cast("double")),
+    }
+    days = {
+        name: tables[name]
+        .read()
+        .groupBy(day.alias("period_date"))
+        .agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum(F.abs(value))).alias("value_total"))
+        for name, (day, value) in figures.items()
+    }
+    return labelled_union("table_name", days).join(upkeep.drop("merged_periods"), "table_name")
+
+
 def upgrade_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The measurement table after a folder with files of both layouts was upgraded."""
     warehouse = warehouse_copy(spark, folder)
@@ -153,13 +227,13 @@ def _leave_old_files(spark: SparkSession, folder: str, name: str, table: Table)
 
 def _load_history(spark: SparkSession, folder: str, *stored: str) -> Warehouse:
     warehouse, feed = warehouse_and_feed(spark, folder, *stored)
-    load.load_range(warehouse, feed, BOOTSTRAP_DATE, TODAY, now=NOW)
+    _load_all_runs(warehouse, feed)
     return warehouse
 
 
 def _dry_run(spark: SparkSession, folder: str) -> load.Load:
     warehouse, feed = warehouse_and_feed(spark, folder)
-    return load.load_range(warehouse, feed, BOOTSTRAP_DATE, TODAY, dry_run=True)
+    return _load_all_runs(warehouse, feed, dry_run=True)
 
 
 def _incremental_job(spark: SparkSession, folder: str) -> IncrementalJob:

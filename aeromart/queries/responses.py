@@ -9,8 +9,9 @@ from aeromart.functions.json_text import json_list_length
 from aeromart.operators import catalogs, payloads, runs, status, wide
 from aeromart.operators.date_ranges import with_range
 from aeromart.plans.load import Load
-from aeromart.runtime import log_findings, materialize, materialized, scratch_folder
+from aeromart.runtime import materialize, scratch_folder
 from aeromart.schemas import PAYLOAD_HEADER, READING_COLUMNS, SOURCE
+from aeromart.sinks.findings import report_findings
 from aeromart.sources import landing
 from aeromart.sources.extracts import read_extract
 
@@ -30,8 +31,7 @@ def land_payload_files(spark: SparkSession, folder: str) -> DataFrame:
 def payload_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One row per list element of each response, with its fields as text."""
     responses = read_extract(spark, folder, "payloads")
-    with materialized(payloads.unreadable_bodies(responses), "unreadable") as unreadable:
-        log_findings(unreadable, "bodies are not JSON lists")
+    report_findings(payloads.unreadable_bodies(responses), "bodies are not JSON lists")
     fields = [f"{name}_text" for name in payloads.ELEMENT_FIELDS]
     elements = payloads.unpack(responses).where("position > 0")
     return elements.select("payload_id", "position", "is_object", *fields)
@@ -70,8 +70,8 @@ def stitch_windows(spark: SparkSession, folder: str) -> DataFrame:
     responses = read_extract(spark, folder, "payloads")
     settings = read_extract(spark, folder, "source_settings")
     sources = catalogs.with_blocked_dates(responses.select(*SOURCE).distinct(), settings)
-    load = Load(responses, _indicators(spark, folder), with_range(materialize(sources, "sources")))
-    return load.stitched().drop("fetched_at")
+    ranges = with_range(materialize(sources, "sources")).withColumn("error", F.lit(None))
+    return Load(responses, _indicators(spark, folder), ranges).stitched().drop("fetched_at")
 
 
 def window_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,7 @@ def reload_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def detect_staggered(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each usable air-quality response has its times staggered by indicator."""
     verdicts = materialize(wide.stagger_verdicts(_known_elements(spark, folder)), "verdicts")
-    log_findings(verdicts.where("NOT is_usable"), "responses are not usable")
+    report_findings(verdicts.where("NOT is_usable"), "responses are not usable")
     return verdicts.where("is_usable").select(
         "payload_id", "known_rows", "distinct_times", "expected_hours", "is_staggered"
     )

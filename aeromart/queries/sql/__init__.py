@@ -7,8 +7,13 @@ from __future__ import annotations
 
 from importlib.resources import files
 
-# Columns of prose, which the statements leave out.
-FREE_TEXT_COLUMNS = {"validate_rows": ["message"], "load_audit": ["message"]}
+# Columns of prose and counts of files, which the statements leave out.
+UNSTATED_COLUMNS = {
+    "validate_rows": ["message"],
+    "load_audit": ["message"],
+    "load_findings": ["message"],
+    "maintain_tables": ["files_before", "files_after"],
+}
 # SQL cannot decode HTML entities or decompose Unicode, so the caller supplies these functions.
 LABEL_FUNCTIONS = ("plain_label", "label_code")
 
@@ -27,7 +32,7 @@ def statement(name: str) -> str:
 
 def is_standalone(name: str) -> bool:
     """Whether there is a statement that gives every column with built-in functions alone."""
-    if name not in names() or name in FREE_TEXT_COLUMNS:
+    if name not in names() or name in UNSTATED_COLUMNS:
         return False
     return not any(f"{function}(" in statement(name) for function in LABEL_FUNCTIONS)
 

@@ -16,11 +16,13 @@ from aeromart.sources.seeds import Seeds
 # The queries run as of a fixed moment, so that their results can be repeated.
 NOW = datetime(2026, 3, 12, 12, 15, tzinfo=timezone.utc)
 TODAY = NOW.date()
+# A scratch copy takes years of history in a few writes, so whole months make better files than days.
+SCRATCH_PERIOD = "month"
 
 
 def warehouse_copy(spark: SparkSession, folder: str, *names: str) -> Warehouse:
     """A new warehouse in scratch space that holds copies of the named extracts."""
-    warehouse = Warehouse.at(spark, scratch_folder(spark, "warehouse").path)
+    warehouse = Warehouse.at(spark, scratch_folder(spark, "warehouse").path, period=SCRATCH_PERIOD)
     tables = {
         "measurements": warehouse.measurements,
         "ingestion_audit": warehouse.audit,

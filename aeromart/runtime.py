@@ -1,4 +1,4 @@
-"""What every job needs from Spark: a session, shared scratch space and bounded logging."""
+"""What every job needs from Spark: a session, shared scratch space and sizes of inputs."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aeromart.files import TemporaryFolder
@@ -32,7 +34,6 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-LOGGED_FINDINGS = 20
 
 
 def build_session(
@@ -49,8 +50,8 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
-    """A new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+def shared_root(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -58,7 +59,11 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="aeromart-"))
         root = context.getCheckpointDir()
-    return TemporaryFolder(spark, root, label)
+    return root
+
+
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_root(spark), label)
 
 
 def materialize(rows: DataFrame, label: str, **write_options: object) -> DataFrame:
@@ -67,17 +72,18 @@ def materialize(rows: DataFrame, label: str, **write_options: object) -> DataFra
     Unlike a cache, the copy survives the loss of executors. It also gives the optimizer a
     measured size in place of an estimate, so it is broadcast only if it really is small.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, label), **write_options)
+    return materialize_in(rows, scratch_folder(rows.sparkSession, label), **write_options)
 
 
 @contextmanager
 def materialized(rows: DataFrame, label: str, **write_options: object) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but only for the length of a ``with`` block."""
     with scratch_folder(rows.sparkSession, label) as folder:
-        yield _written(rows, folder, **write_options)
+        yield materialize_in(rows, folder, **write_options)
 
 
-def _written(rows: DataFrame, folder: TemporaryFolder, **options: object) -> DataFrame:
+def materialize_in(rows: DataFrame, folder: TemporaryFolder, **options: object) -> DataFrame:
+    """Like :func:`materialize`, for as long as the caller keeps the folder."""
     path = f"{folder.path}/rows"
     rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -100,10 +106,20 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def log_findings(findings: DataFrame, title: str) -> int:
-    """Warn with the number of findings and the first few of their ``message`` column."""
-    first = findings.select("message").orderBy("message").limit(LOGGED_FINDINGS).collect()
-    count = len(first) if len(first) < LOGGED_FINDINGS else findings.count()
-    if count:
-        log.warning("%s (%d):%s", title, count, "".join(f"\n  {row.message}" for row in first))
-    return count
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size on which the optimizer decides whether to broadcast these rows."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of all that these rows are computed from, or None if a part of it is unknown."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    return total if total < 2**63 - 1 else None
+
+
+def content_digest(*tables: DataFrame) -> str:
+    """A short text that changes when any row of these tables does, whatever their order."""
+    hashes = [rows.select(F.xxhash64(F.lit(i), "*").alias("hash")) for i, rows in enumerate(tables)]
+    total = F.sum(F.col("hash").cast("decimal(28)"))
+    return "{}:{}".format(*reduce(DataFrame.union, hashes).agg(F.count("*"), total).first())

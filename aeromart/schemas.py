@@ -55,6 +55,8 @@ READING_COLUMNS = list(_READING)
 
 MEASUREMENTS = _table(**_READING, extracted_at=_INSTANT)
 
+QUARANTINE = _table(**_READING, extracted_at=_INSTANT, reason=_TEXT, quarantined_at=_INSTANT)
+
 LEGACY_MEASUREMENTS = T.StructType(
     [field for field in MEASUREMENTS if field.name != "local_hour_occurrence"]
 )
@@ -86,6 +88,23 @@ PAYLOADS = _table(
 )
 PAYLOAD_HEADER = [name for name in PAYLOADS.names if name != "body"]
 
+REFUSED_PAYLOADS = T.StructType([*PAYLOADS, *_table(reason=_TEXT, judged_under=_TEXT)])
+
+PAYLOAD_OUTCOMES = _table(payload_id=_LONG, fetched_at=_INSTANT, outcome=_TEXT, rows_loaded=_LONG)
+
+LOAD_FINDINGS = _table(
+    source_key=_TEXT,
+    kind=_TEXT,
+    batch_id=_TEXT,
+    payload_id=_LONG,
+    position=_INT,
+    from_date=_DATE,
+    to_date=_DATE,
+    row_count=_LONG,
+    message=_TEXT,
+    created_at=_INSTANT,
+)
+
 STATION_CATALOGS = _table(document_id=_LONG, body=_TEXT)
 
 INDICATOR_CATALOGS = _table(document_id=_LONG, api_type=_TEXT, body=_TEXT)

@@ -9,23 +9,27 @@ read earlier can still be recomputed after an executor is lost. A table has one
 from __future__ import annotations
 
 import json
-import uuid
-from bisect import bisect_left
+import time
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType, TimestampType
 
-from aeromart.files import Folder
+from aeromart.files import Folder, NewFolder
+from aeromart.functions.clock import utc_date
 from aeromart.operators.merging import upserted
 from aeromart.runtime import empty_table
 
 PERIOD_LENGTHS = ("month", "day")
-MAX_FOLDERS_PER_PERIOD = 200
+# How long a superseded folder is kept for the readers that started before it was replaced.
+GRACE = timedelta(hours=1)
+SMALL_FILE_BYTES = 16 << 20
+_MERGED = "-merged"
 _PERIOD = "period_start"
 _UNDATED = "all"
 
@@ -40,6 +44,10 @@ class Snapshot:
     folders: dict[str, list[str]] = field(default_factory=dict)
     written_in: dict[str, int] = field(default_factory=dict)
     source_version: int = 0
+    published_at: float = 0
+
+    def used_folders(self) -> set[str]:
+        return {folder for folders in self.folders.values() for folder in folders}
 
     def periods_written_after(self, version: int) -> list[str]:
         return sorted(period for period, last in self.written_in.items() if last > version)
@@ -49,7 +57,7 @@ class Table:
     """A keyed table, optionally partitioned by the month or day of the column ``dated_by``.
 
     Rows are shuffled into their periods as they are written, unless they come ``clustered`` by
-    date already.
+    date already. Instants are dated in UTC.
     """
 
     def __init__(
@@ -60,7 +68,7 @@ class Table:
         schema: StructType | None = None,
         key: Sequence[str] = (),
         dated_by: str | None = None,
-        period: str = "month",
+        period: str = "day",
         clustered: bool = False,
     ) -> None:
         if period not in PERIOD_LENGTHS:
@@ -72,45 +80,63 @@ class Table:
         self.dated_by = dated_by
         self.period = period if dated_by else None
         self.clustered = clustered
+        self._own_writes: dict[str, NewFolder] = {}
+        self._superseded_at: dict[str, float] = {}
 
     @cached_property
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
     def snapshot(self) -> Snapshot:
-        version = _last_version(self.folder)
-        if not version:
-            return Snapshot()
-        snapshot = Snapshot(**json.loads(self.folder.read_text(_snapshot_name(version))))
-        if snapshot.period != self.period:
+        snapshot = self._snapshot(_last_version(self.folder))
+        if snapshot.version and not snapshot.period:
+            # A table that was created without periods stays that way.
+            self.dated_by = self.period = None
+        if snapshot.version and snapshot.period != self.period:
             raise ValueError(f"{self.path} is partitioned by {snapshot.period}, not {self.period}")
         return snapshot
 
     def exists(self) -> bool:
         return self.folder.has(_snapshot_name(1))
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some periods. A missing table reads as empty."""
-        return self._read(self.snapshot(), periods)
+    def read(
+        self, periods: Collection[str] | None = None, *, date_as: str | None = None
+    ) -> DataFrame:
+        """The current rows, or those of some periods. A missing table reads as empty.
 
-    def read_dates(self, first: date, last: date) -> DataFrame:
+        ``date_as`` adds each row's date as a column. With daily periods that is the partition
+        column, as a ``dated_by`` of type date is, so a filter on it skips the other days' files.
+        """
+        return self._read(self.snapshot(), periods, date_as)
+
+    def read_dates(self, first: date, last: date, *, date_as: str | None = None) -> DataFrame:
         """The rows dated ``first`` to ``last``, without listing the files of other periods."""
         snapshot = self.snapshot()
         start = first.replace(day=1) if self.period == "month" else first
         periods = [p for p in snapshot.folders if start.isoformat() <= p <= last.isoformat()]
-        day = F.col(self.dated_by).cast("date")
-        return self._read(snapshot, periods).where(day.between(first, last))
+        rows = self._read(snapshot, periods, date_as)
+        return rows.where(self._date(rows).between(first, last))
+
+    def read_last_written(self) -> DataFrame:
+        """The rows of the periods that changed most recently."""
+        snapshot = self.snapshot()
+        last = max(snapshot.written_in.values(), default=0)
+        return self._read(snapshot, snapshot.periods_written_after(last - 1))
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that these rows fall in; the calendar bounds their number."""
         if not self.dated_by:
             return [] if rows.isEmpty() else [_UNDATED]
-        starts = rows.select(self._period_start().alias(_PERIOD)).distinct()
+        starts = rows.select(self._period_start(rows).alias(_PERIOD)).distinct()
         periods = [row[0] for row in starts.select(F.col(_PERIOD).cast("string")).collect()]
         if None in periods:
             raise ValueError(f"rows for {self.path} must have a value in {self.dated_by}")
         return periods
 
+    def within(self, rows: DataFrame, periods: Collection[str]) -> DataFrame:
+        """Those of some rows that fall in these periods."""
+        return rows.where(self._period_start(rows).cast("string").isin(*periods))
+
     def create(self) -> None:
         """Create the table, empty and typed, unless it exists."""
         if not self.exists():
@@ -127,12 +153,8 @@ class Table:
         self._write(before, rows, before.folders if periods is None else periods, source_version)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. Now and then all are rewritten, so that small folders do not pile up."""
-        before = self.snapshot()
-        if any(len(folders) >= MAX_FOLDERS_PER_PERIOD for folders in before.folders.values()):
-            self.replace(self.read().unionByName(self._conformed(rows)))
-        else:
-            self._write(before, rows, replaced=())
+        """Add rows without rewriting any. :meth:`compact` merges the small files that this leaves."""
+        self._write(self.snapshot(), rows, replaced=())
 
     def upsert(
         self, batch: DataFrame, *, version: Sequence[str] = (), periods: list[str] | None = None
@@ -150,14 +172,60 @@ class Table:
             rows = upserted(self._read(before, periods), rows, self.key, version)
         self._write(before, rows, periods)
 
-    def unused_folders(self) -> list[str]:
-        """Superseded and abandoned folders. They may be deleted while no job is running."""
-        used = {folder for folders in self.snapshot().folders.values() for folder in folders}
-        writes = self.folder.names_in("data")
+    def compact(self) -> list[str]:
+        """Rewrite the periods that lie in several small files, and name them. No row changes."""
+        before = self.snapshot()
+
+        def is_scattered(folders: list[str]) -> bool:
+            if len(folders) == 1 and _MERGED in folders[0]:
+                return False
+            sizes = [size for folder in folders for size in self._file_sizes(folder)]
+            return len(sizes) > 1 and sum(sizes) < len(sizes) * SMALL_FILE_BYTES
+
+        periods = [period for period, folders in before.folders.items() if is_scattered(folders)]
+        if periods:
+            self._write(before, self._read(before, periods), periods, before.source_version, True)
+        return periods
+
+    def free(self, grace: timedelta = GRACE) -> list[str]:
+        """Delete and name the folders that this very object wrote and superseded ``grace`` ago.
+
+        That bounds the storage of a stream or any other long run. What earlier runs left behind
+        is never deleted here; :meth:`unused_folders` lists it.
+        """
+        limit, used = time.time() - grace.total_seconds(), self.snapshot().used_folders()
+        due = [f for f, since in self._superseded_at.items() if since <= limit and f not in used]
+        for folder in due:
+            write, _, period = folder.partition("/")
+            self._own_writes[write].delete(period)
+            if not period or not self._folders_of(write):
+                self._own_writes.pop(write).delete()
+            del self._superseded_at[folder]
+        return due
+
+    def unused_folders(self, grace: timedelta = timedelta(0)) -> list[str]:
+        """The folders that were superseded or abandoned at least ``grace`` ago."""
+        limit, versions = time.time() - grace.total_seconds(), range(self.snapshot().version + 1)
+        version = bisect_right(versions, limit, lo=1, key=lambda v: self._snapshot(v).published_at)
+        used = self._snapshot(version - 1).used_folders()
+        writes = [w for w in self.folder.names_in("data") if w < f"{version:010d}"]
         found = [folder for write in writes for folder in self._folders_of(write).values()]
         return sorted(f"{self.path}/data/{folder}" for folder in found if folder not in used)
 
-    def _read(self, snapshot: Snapshot, periods: Collection[str] | None) -> DataFrame:
+    def file_counts(self) -> tuple[int, int]:
+        """The number of data files in storage, and how many of them the table no longer uses."""
+        used = sum(len(self._file_sizes(folder)) for folder in self.snapshot().used_folders())
+        stored = len(self._file_sizes(f"*/{_PERIOD}=*" if self.dated_by else "*"))
+        return stored, stored - used
+
+    def _snapshot(self, version: int) -> Snapshot:
+        if not version:
+            return Snapshot()
+        return Snapshot(**json.loads(self.folder.read_text(_snapshot_name(version))))
+
+    def _read(
+        self, snapshot: Snapshot, periods: Collection[str] | None, date_as: str | None = None
+    ) -> DataFrame:
         if not (self.schema or snapshot.schema):
             raise FileNotFoundError(f"table {self.path} has not been built")
         schema = self.schema or StructType.fromJson(snapshot.schema)
@@ -167,35 +235,57 @@ class Table:
             if periods is None or period in periods
             for folder in folders
         ]
-        if not paths:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        if paths and self.period == "day":
+            return self._read_days(paths, schema, date_as)
+        reader = self.spark.read.schema(schema)
+        rows = reader.parquet(*paths) if paths else empty_table(self.spark, schema)
+        return rows.withColumn(date_as, self._date(rows)) if date_as else rows
+
+    def _read_days(self, paths: list[str], schema: StructType, date_as: str | None) -> DataFrame:
+        # The days lie in the folders of different writes, which Spark takes for a mistake.
+        reader = self.spark.read.options(
+            basePath=f"{self.path}/data", ignoreInvalidPartitionPaths=True
+        )
+        rows = reader.schema(StructType([*schema]).add(_PERIOD, DateType())).parquet(*paths)
+        dates = [date_as] if date_as else []
+        if schema[self.dated_by].dataType == DateType():
+            dates.append(self.dated_by)
+        return rows.withColumns(dict.fromkeys(dates, F.col(_PERIOD))).drop(_PERIOD)
 
     def _write(
-        self, before: Snapshot, rows: DataFrame, replaced: Collection[str], source_version: int = 0
+        self,
+        before: Snapshot,
+        rows: DataFrame,
+        replaced: Collection[str],
+        source_version: int = 0,
+        is_merge: bool = False,
     ) -> None:
-        version = before.version + 1
-        write = f"{version:010d}-{uuid.uuid4().hex[:12]}"
-        rows = self._conformed(rows)
-        self._write_files(rows, f"{self.path}/data/{write}")
+        version, rows = before.version + 1, self._conformed(rows)
+        write = NewFolder(self.spark, f"{self.path}/data", f"{version:010d}{_MERGED * is_merge}")
+        self._write_files(rows, write.path, is_merge)
 
-        added = self._folders_of(write)
+        added = self._folders_of(write.name)
         folders = {p: list(kept) for p, kept in before.folders.items() if p not in replaced}
         for period, folder in added.items():
             folders.setdefault(period, []).append(folder)
-        written_in = before.written_in | dict.fromkeys([*replaced, *added], version)
-        schema = rows.schema.jsonValue()
-        self._publish(Snapshot(version, schema, self.period, folders, written_in, source_version))
+        changed = {} if is_merge else dict.fromkeys([*replaced, *added], version)
+        layout = rows.schema.jsonValue(), self.period, folders, before.written_in | changed
+        self._publish(after := Snapshot(version, *layout, source_version, time.time()))
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
+        self._own_writes[write.name] = write
+        for folder in before.used_folders() - after.used_folders():
+            if folder.partition("/")[0] in self._own_writes:
+                self._superseded_at[folder] = after.published_at
+
+    def _write_files(self, rows: DataFrame, path: str, is_merge: bool) -> None:
         if not self.dated_by:
-            rows.write.parquet(path)
+            (rows.hint("rebalance") if is_merge else rows).write.parquet(path, mode="append")
             return
-        rows = rows.withColumn(_PERIOD, self._period_start())
-        if not self.clustered:
+        rows = rows.withColumn(_PERIOD, self._period_start(rows))
+        if is_merge or not self.clustered:
             # This splits a large period over many tasks and gathers small ones into few files.
             rows = rows.hint("rebalance", _PERIOD)
-        rows.sortWithinPartitions(_PERIOD, *self.key).write.partitionBy(_PERIOD).parquet(path)
+        rows.sortWithinPartitions(_PERIOD, *self.key).write.parquet(path, "append", _PERIOD)
 
     def _folders_of(self, write: str) -> dict[str, str]:
         if not self.dated_by:
@@ -203,9 +293,15 @@ class Table:
         names = self.folder.names_in(f"data/{write}")
         return {n.partition("=")[2]: f"{write}/{n}" for n in names if n.startswith(_PERIOD)}
 
-    def _period_start(self) -> Column:
-        day = F.col(self.dated_by).cast("date")
-        return F.trunc(day, "month") if self.period == "month" else day
+    def _file_sizes(self, folder: str) -> list[int]:
+        return self.folder.file_sizes(f"data/{folder}/*.parquet")
+
+    def _date(self, rows: DataFrame) -> Column:
+        is_instant = rows.schema[self.dated_by].dataType == TimestampType()
+        return utc_date(F.col(self.dated_by)) if is_instant else F.col(self.dated_by).cast("date")
+
+    def _period_start(self, rows: DataFrame) -> Column:
+        return F.trunc(self._date(rows), "month") if self.period == "month" else self._date(rows)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names).to(self.schema) if self.schema else rows

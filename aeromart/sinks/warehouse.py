@@ -22,24 +22,33 @@ STAR_DIMENSIONS = (
 class Warehouse:
     """The raw tables under ``raw_path`` and the marts built from them under ``mart_path``.
 
-    A load rewrites the periods that it touches, so a large network should use ``period="day"``.
+    A load rewrites the days that it touches. A small network, or one that is only loaded in bulk,
+    gets fewer and larger files from ``period="month"``. Logs are only appended to, by the month.
     """
 
     def __init__(
-        self, spark: SparkSession, raw_path: str, mart_path: str, *, period: str = "month"
+        self, spark: SparkSession, raw_path: str, mart_path: str, *, period: str = "day"
     ) -> None:
         self.spark = spark
         self._tables: dict[str, Table] = {}
 
         def table(folder: str, name: str, **layout) -> Table:
-            self._tables[name] = Table(spark, f"{folder}/{name}", period=period, **layout)
+            self._tables[name] = Table(spark, f"{folder}/{name}", **{"period": period} | layout)
             return self._tables[name]
 
         raw, mart = partial(table, raw_path), partial(table, mart_path)
         self.measurements = raw(
             "measurements", schema=schemas.MEASUREMENTS, key=NATURAL_KEY, dated_by="observed_at"
         )
-        self.audit = raw("ingestion_audit", schema=schemas.INGESTION_AUDIT)
+        log = {"dated_by": "created_at", "period": "month"}
+        self.audit = raw("ingestion_audit", schema=schemas.INGESTION_AUDIT, **log)
+        self.load_findings = raw("load_findings", schema=schemas.LOAD_FINDINGS, **log)
+        self.quarantine = raw(
+            "quarantine",
+            schema=schemas.QUARANTINE,
+            key=[*NATURAL_KEY, "source_row_hash"],
+            dated_by="observed_at",
+        )
         self.watermarks = raw("watermarks", schema=schemas.WATERMARKS, key=["watermark_key"])
         self.wide_hours = raw(
             "wide_hours",
@@ -51,6 +60,9 @@ class Warehouse:
         self.rejected_payloads = raw(
             "rejected_payloads", key=["payload_id", "position"], dated_by="window_start"
         )
+        by_payload = partial(raw, key=["payload_id"], dated_by="fetched_at")
+        self.refused_payloads = by_payload("refused_payloads", schema=schemas.REFUSED_PAYLOADS)
+        self.payload_outcomes = by_payload("payload_outcomes", schema=schemas.PAYLOAD_OUTCOMES)
         self.streamed_fetches = raw(
             "streamed_fetches",
             schema=schemas.STREAMED_FETCHES,
@@ -64,8 +76,9 @@ class Warehouse:
             POLLEN_FACT: fact(POLLEN_FACT, schema=schemas.POLLEN_FACT_ROWS),
         }
         self.inventory = mart("daily_inventory", dated_by="observed_at")
-        self.fact_verdicts = mart("fact_verdicts", dated_by="observed_date")
+        self.check_tallies = mart("check_tallies", dated_by="observed_date")
         self.check_results = mart("check_results")
+        self.gate_verdicts = mart("gate_verdicts", **log)
 
         self.flat_indicators = mart(
             "flat_dim_indicator",
@@ -78,7 +91,7 @@ class Warehouse:
         self.flat_wind_sectors = mart("flat_dim_wind_direction", schema=schemas.WIND_SECTORS)
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, *, period: str = "month") -> Warehouse:
+    def at(cls, spark: SparkSession, root: str, *, period: str = "day") -> Warehouse:
         """The warehouse in the folders ``raw`` and ``mart`` under ``root``."""
         return cls(spark, f"{root}/raw", f"{root}/mart", period=period)
 

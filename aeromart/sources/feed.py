@@ -2,29 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aeromart.operators import catalogs
-from aeromart.runtime import concurrently, log_findings, materialize
+from aeromart.operators import catalogs, runs
+from aeromart.runtime import concurrently, content_digest, empty_table, materialize
+from aeromart.schemas import PAYLOADS
+from aeromart.sinks.findings import report_findings
 from aeromart.sources import landing
 from aeromart.sources.extracts import read_extract
 
 
+@dataclass(frozen=True)
+class FeedOptions:
+    """The longest windows to ask the service for, and the field in which it lists site codes."""
+
+    air_window_days: int = catalogs.AIR_WINDOW_DAYS
+    pollen_window_days: int = catalogs.POLLEN_WINDOW_DAYS
+    site_code_field: str = "site_code"
+
+
 @dataclass(frozen=True)
 class Feed:
     payloads: DataFrame
     settings: DataFrame
     stations: DataFrame
     indicators: DataFrame
+    options: FeedOptions = FeedOptions()
+    landed_in: str | None = None
 
     def registry(self, source_keys: Collection[str] | None = None) -> DataFrame:
         """All configured sources or the chosen ones, with request settings and blocked dates."""
-        sources = catalogs.source_registry(self.settings, self.stations, source_keys)
+        sources = catalogs.source_registry(
+            self.settings,
+            self.stations,
+            source_keys,
+            air_window_days=self.options.air_window_days,
+            pollen_window_days=self.options.pollen_window_days,
+        )
         return catalogs.with_blocked_dates(sources, self.settings)
 
+    def due_payloads(self, ranges: DataFrame) -> DataFrame:
+        """The whole runs that have a window in their source's range.
+
+        They are chosen on headers alone, and only bodies from the dates that they span are read.
+        """
+        spark, folder = ranges.sparkSession, self.landed_in
+        headers = landing.read_headers(spark, folder) if folder else self.payloads
+        due = materialize(runs.payloads_in_range(headers, ranges), "due-payloads")
+        first, last = due.agg(F.min("window_end"), F.max("window_end")).first()
+        if first is None:
+            return self.payloads.limit(0)
+        if folder:
+            bodies = landing.read_payloads(spark, folder, from_date=first, ending_by=last)
+        else:
+            bodies = self.payloads.where(F.col("window_end").between(first, last))
+        return bodies.join(due, "payload_id", "left_semi")
+
     @classmethod
     def from_documents(
         cls,
@@ -32,20 +69,22 @@ class Feed:
         settings: DataFrame,
         station_documents: DataFrame,
         indicator_documents: DataFrame,
+        options: FeedOptions = FeedOptions(),
     ) -> Feed:
         """Parse both catalogs once for all later steps, and warn about malformed documents."""
+        listed = catalogs.station_catalog(station_documents, site_code_field=options.site_code_field)
         stations, indicators, _ = concurrently(
             payloads.sparkSession,
-            lambda: materialize(catalogs.station_catalog(station_documents), "stations"),
+            lambda: materialize(listed, "stations"),
             lambda: materialize(catalogs.indicator_catalog(indicator_documents), "indicators"),
-            lambda: log_findings(
+            lambda: report_findings(
                 catalogs.malformed_station_documents(station_documents).unionByName(
                     catalogs.malformed_indicator_documents(indicator_documents)
                 ),
                 "catalog documents were skipped",
             ),
         )
-        return cls(payloads, settings, stations, indicators)
+        return cls(payloads, settings, stations, indicators, options)
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, folder: str) -> Feed:
@@ -53,12 +92,33 @@ class Feed:
         return cls.from_documents(*[read_extract(spark, folder, name) for name in names])
 
     @classmethod
-    def from_landing(cls, payloads: DataFrame, settings: DataFrame, folder: str) -> Feed:
-        """A scan or a stream of landed payloads, with the catalogs that were landed beside them."""
-        spark = payloads.sparkSession
-        return cls.from_documents(
-            payloads,
-            settings,
-            landing.read_catalog(spark, folder, "station_catalogs"),
-            landing.read_catalog(spark, folder, "indicator_catalogs"),
-        )
+    def from_landing(
+        cls, settings: DataFrame, folder: str, options: FeedOptions = FeedOptions()
+    ) -> Feed:
+        """The payloads in a landing folder, with the catalogs that were landed beside them."""
+        spark = settings.sparkSession
+        documents = [landing.read_catalog(spark, folder, name) for name in landing.CATALOG_SCHEMAS]
+        feed = cls.from_documents(landing.read_payloads(spark, folder), settings, *documents, options)
+        return replace(feed, landed_in=folder)
+
+
+class CurrentFeed:
+    """Gives the settings and catalogs as they are stored now, parsing them only after a change.
+
+    ``read`` scans the settings, the station documents and the indicator documents afresh.
+    """
+
+    def __init__(
+        self,
+        read: Callable[[], tuple[DataFrame, DataFrame, DataFrame]],
+        options: FeedOptions = FeedOptions(),
+    ) -> None:
+        self._read, self._options = read, options
+        self._digest, self._feed = None, None
+
+    def __call__(self) -> Feed:
+        tables = self._read()
+        if (digest := content_digest(*tables)) != self._digest:
+            nothing = empty_table(tables[0].sparkSession, PAYLOADS)
+            self._digest, self._feed = digest, Feed.from_documents(nothing, *tables, self._options)
+        return self._feed

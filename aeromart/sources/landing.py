@@ -1,7 +1,8 @@
 """The landing folder: raw service responses, kept exactly as they came, in JSON lines.
 
 Payloads lie under ``payloads``, partitioned by the month in which their window ends, so that a
-scan of recent dates skips all older files. Catalog documents lie beside them.
+scan of recent dates skips all older files. A small Parquet index of their headers lets a load
+choose its runs without reading any body. Catalog documents lie beside them.
 """
 
 from __future__ import annotations
@@ -14,20 +15,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from aeromart import schemas
+from aeromart.files import Folder
 from aeromart.functions.keys import source_key
 
 CATALOG_SCHEMAS = {
     "station_catalogs": schemas.STATION_CATALOGS,
     "indicator_catalogs": schemas.INDICATOR_CATALOGS,
 }
+# A body can be megabytes long, and a reader holds up to thousands of a row group's rows at once.
+FEW_BODIES_AT_A_TIME = {"parquet.block.row.count.limit": 64}
 _MONTH = "window_end_month"
+_INDEX = "payload_index"
 _LANDED_PAYLOADS = StructType([*schemas.PAYLOADS, StructField(_MONTH, DateType())])
 _FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _READ = {**_FORMAT, "mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
 
 def land_payloads(payloads: DataFrame, folder: str) -> None:
-    """Add payloads to the landing folder. Earlier files are never touched."""
+    """Add payloads to the landing folder. Earlier files are never touched.
+
+    The index is written first, so a stop leaves no response that it does not list. A folder that
+    has responses but no index yet gets them indexed too.
+    """
+    spark, headers = payloads.sparkSession, payloads.select(*schemas.PAYLOAD_HEADER)
+    if not _has_index(spark, folder) and Folder(spark, folder).has("payloads"):
+        headers = headers.unionByName(read_headers(spark, folder))
+    headers.hint("rebalance").write.parquet(f"{folder}/{_INDEX}", mode="append")
     (
         payloads.select(*schemas.PAYLOADS.names, F.trunc("window_end", "month").alias(_MONTH))
         .hint("rebalance", _MONTH)
@@ -37,6 +50,13 @@ def land_payloads(payloads: DataFrame, folder: str) -> None:
     )
 
 
+def read_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed payload without its body."""
+    if not _has_index(spark, folder):
+        return read_payloads(spark, folder).drop("body")
+    return spark.read.schema(schemas.PAYLOADS).parquet(f"{folder}/{_INDEX}").drop("body")
+
+
 def read_payloads(
     spark: SparkSession,
     folder: str,
@@ -44,8 +64,12 @@ def read_payloads(
     source_keys: Collection[str] | None = None,
     from_date: date | None = None,
     to_date: date | None = None,
+    ending_by: date | None = None,
 ) -> DataFrame:
-    """Scan landed payloads, optionally only some sources' or those overlapping some dates."""
+    """Scan landed payloads, optionally only some sources' or those overlapping some dates.
+
+    These filters pick single payloads. To load whole runs, use ``Feed.due_payloads``.
+    """
     payloads = spark.read.options(**_READ).json(f"{folder}/payloads", schema=_LANDED_PAYLOADS)
     if source_keys:
         payloads = payloads.where(source_key().isin(*source_keys))
@@ -54,6 +78,8 @@ def read_payloads(
         payloads = payloads.where(F.col("window_end") >= from_date)
     if to_date:
         payloads = payloads.where(F.col("window_start") <= to_date)
+    if ending_by:
+        payloads = payloads.where((F.col(_MONTH) <= ending_by) & (F.col("window_end") <= ending_by))
     return payloads.drop(_MONTH)
 
 
@@ -71,3 +97,7 @@ def land_catalog(documents: DataFrame, folder: str, name: str) -> None:
 
 def read_catalog(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.options(**_READ).json(f"{folder}/{name}", schema=CATALOG_SCHEMAS[name])
+
+
+def _has_index(spark: SparkSession, folder: str) -> bool:
+    return Folder(spark, folder).has_match(f"{_INDEX}/*.parquet")

@@ -4,12 +4,15 @@ No row is dropped for lateness, so none of these streams has an event-time water
 boards keep one row of Spark state per series or per day. The two tables that corrections can
 change would need state for every reading ever seen, so they keep their readings in a
 partitioned table instead and recompute only the groups that a batch touches.
+
+After each batch a stream frees the files that it superseded longer than ``grace`` ago.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,7 @@ from aeromart.operators.runs import SUCCESS
 from aeromart.operators.slots import measure_columns
 from aeromart.runtime import concurrently, empty_table, materialized
 from aeromart.schemas import NATURAL_KEY, SERIES
-from aeromart.sinks.table import Table
+from aeromart.sinks.table import GRACE, Table
 from aeromart.streaming import runner
 
 Step = Callable[[DataFrame], DataFrame]
@@ -43,10 +46,13 @@ class RunningAggregate:
     input_schema: StructType
     key: tuple[str, ...]
     aggregate: Step
+    grace: timedelta
+    dated_by: str | None = None
 
     def table(self, spark: SparkSession, folder: str) -> Table:
         schema = self.aggregate(empty_table(spark, self.input_schema)).schema.toNullable()
-        return Table(spark, f"{folder}/current", schema=schema, key=self.key)
+        layout = {"schema": schema, "key": self.key, "dated_by": self.dated_by}
+        return Table(spark, f"{folder}/current", period="month", **layout)
 
     def all_tables(self, spark: SparkSession, folder: str) -> list[Table]:
         return [self.table(spark, folder)]
@@ -57,6 +63,7 @@ class RunningAggregate:
         def publish(changed: DataFrame) -> None:
             with materialized(changed, "changed") as batch:
                 table.upsert(batch)
+            table.free(self.grace)
 
         return runner.start(self.aggregate(rows), publish, f"{folder}/progress", interval=interval)
 
@@ -70,6 +77,7 @@ class CorrectableSummary:
     with_key: Step
     summarize: Step
     period: str
+    grace: timedelta
     input_schema: StructType = schemas.INCOMING_ROWS
 
     def table(self, spark: SparkSession, folder: str) -> Table:
@@ -99,6 +107,8 @@ class CorrectableSummary:
                     lambda: readings.upsert(batch, version=DELIVERY_ORDER, periods=periods),
                     lambda: summary.upsert(groups, periods=periods),
                 )
+            for table in (summary, readings):
+                table.free(self.grace)
 
         air = rows.where(is_air_quality())
         return runner.start(air, publish, f"{folder}/progress", interval=interval)
@@ -159,13 +169,18 @@ def _judged_days(readings: DataFrame) -> DataFrame:
     )
 
 
-def live_tables(period: str = "month") -> dict[str, RunningAggregate | CorrectableSummary]:
+def live_tables(
+    period: str = "day", grace: timedelta = GRACE
+) -> dict[str, RunningAggregate | CorrectableSummary]:
     """The live tables by name. The two large ones are partitioned by ``period``."""
+    readings, audit = schemas.MEASUREMENTS, schemas.INGESTION_AUDIT
     return {
-        "latest_readings": RunningAggregate(schemas.MEASUREMENTS, tuple(SERIES), latest_readings),
-        "run_health": RunningAggregate(schemas.INGESTION_AUDIT, _RUN_DAY, run_health),
-        "hourly_slots": CorrectableSummary(_SLOT, "hour_start", _with_slot, _wide_slots, period),
+        "latest_readings": RunningAggregate(readings, tuple(SERIES), latest_readings, grace),
+        "run_health": RunningAggregate(audit, _RUN_DAY, run_health, grace, dated_by="run_date"),
+        "hourly_slots": CorrectableSummary(
+            _SLOT, "hour_start", _with_slot, _wide_slots, period, grace
+        ),
         "day_completeness": CorrectableSummary(
-            _SERIES_DAY, "observed_date", facts.dated, _judged_days, period
+            _SERIES_DAY, "observed_date", facts.dated, _judged_days, period, grace
         ),
     }

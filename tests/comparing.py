@@ -37,7 +37,7 @@ def run_sql(folder: Path | str, statement: str) -> pa.Table:
 
 def assert_matches_sql(spark: SparkSession, folder: Path | str, name: str) -> int:
     """Compare one ready-made query with its statement, and return the number of rows."""
-    result = QUERIES[name](spark, str(folder)).drop(*sql.FREE_TEXT_COLUMNS.get(name, ()))
+    result = QUERIES[name](spark, str(folder)).drop(*sql.UNSTATED_COLUMNS.get(name, ()))
     expected = run_sql(folder, sql.statement(name))
     assert_same_rows(result, expected)
     return expected.num_rows

@@ -15,7 +15,6 @@ from aeromart.queries.analytics import approx_value_percentiles
 from aeromart.queries.status import approx_status_counts
 from aeromart.schemas import SOURCE_TIME_ZONE
 from tests.building import at, clock_hours, frame, measurements, reading, tuples
-from tests.comparing import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -80,17 +79,33 @@ def test_distributed_medians_are_exact(spark):
     assert dict(tuples(medians)) == {name: statistics.median(xs) for name, xs in groups.items()}
 
 
-def test_a_series_too_long_for_one_task_gets_the_same_anomalies(spark):
+def test_short_and_long_series_get_the_anomalies_of_their_exact_medians(spark):
     chance = random.Random(0)
     rows = [
         reading(time, chance.lognormvariate(0, 1.5), station=days)
-        for days in (1, 2, 20)
+        for days in (1, 2, 20, 500)
         for time in clock_hours("2025-01-01", days)
     ]
-    stored = measurements(spark, rows)
-    in_one_task = anomalies.reading_anomalies(stored).toArrow()
-    assert in_one_task.num_rows > 20
-    assert_same_rows(anomalies.reading_anomalies(stored, max_values_per_task=30), in_one_task)
+    expected = []
+    for station in (1, 2, 20, 500):
+        values = [row["value_numeric"] for row in rows if row["station_id"] == station]
+        median = statistics.median(values)
+        mad = statistics.median(abs(value - median) for value in values)
+        expected += [(station, x, median, mad) for x in values if abs(x - median) > 6 * 1.4826 * mad]
+    found = anomalies.reading_anomalies(measurements(spark, rows))
+    assert len(expected) > 20
+    assert tuples(found, "station_id", "value_numeric", "series_median", "series_mad") == sorted(
+        expected
+    )
+
+
+def test_rolling_means_of_a_dense_series_are_not_spoiled_by_a_huge_value(spark):
+    start, count = at("2026-01-01"), 60_000
+    rows = [reading(start + timedelta(seconds=2 * n), n or 1e300) for n in range(count)]
+    means = timeseries.rolling_means(measurements(spark, rows))
+    found = tuples(means, "observed_at", "count_8h", "mean_8h", "count_24h")
+    assert [row[1:3] for row in found[14_400:]] == [(14_400, n - 7199.5) for n in range(14_400, count)]
+    assert [row[3] for row in found] == [min(n + 1, 43_200) for n in range(count)]
 
 
 def test_estimated_counts_are_within_five_percent(spark, data_dir, sample_readings):

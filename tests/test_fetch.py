@@ -8,7 +8,6 @@ import pytest
 from aeromart.operators.date_ranges import with_range
 from aeromart.plans.fetch import Fetcher
 from aeromart.plans.load import load_range
-from aeromart.sources import landing
 from aeromart.sources.feed import Feed
 from aeromart.sources.service import FetchPolicy, HttpService, ServiceError
 from tests import building, made_up_service
@@ -48,7 +47,7 @@ def test_a_client_error_is_neither_retried_nor_split(fetched):
 
 def test_what_was_landed_loads_whole_and_a_hole_fails_its_run(spark, fetched, warehouse):
     _, folder, settings = fetched
-    feed = Feed.from_landing(landing.read_payloads(spark, folder), settings, folder)
+    feed = Feed.from_landing(settings, folder)
     runs = load_range(warehouse, feed, *JANUARY, dry_run=True).run_summaries
     columns = ["station_id", "status", "windows_requested", "split_events", "records_upserted"]
     assert tuples(runs, *columns) == [

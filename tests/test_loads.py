@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import io
 import json
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from aeromart.plans.load import load_range
 from aeromart.plans.status import warehouse_status
 from aeromart.plans.wide import load_wide
 from aeromart.sinks.warehouse import Warehouse
+from aeromart.sources import landing
 from tests import building
 from tests.building import (
     AIR_IDS,
@@ -170,3 +172,55 @@ def test_bootstrap_upgrades_files_of_older_layouts_once(spark, warehouse):
     assert hours == [("March", "     Tue", 99)]
     assert warehouse.watermarks.exists() and warehouse.watermarks.read().isEmpty()
     assert {table.snapshot().version for table in warehouse.existing_tables().values()} == {1}
+
+
+def test_every_finding_is_stored_where_the_summary_says(spark, warehouse):
+    stray = [element(time) for time in [*clock_hours(FIRST)[:5], at("2026-01-01")]]
+    responses = [payload(1, ["no data"] * 30, station=4), payload(2, stray)]
+    feed = building.feed(spark, responses, (77, "pollen"))
+    load = load_range(warehouse, feed, day("2025-10-01"), TODAY)
+    kinds = warehouse.load_findings.read().groupBy("source_key", "kind").count()
+    assert tuples(kinds) == [
+        ("air_quality_station_4", "not_an_object", 30),
+        ("air_quality_station_8", "blocked_date", 1),
+        ("air_quality_station_8", "missing_end", 1),
+        ("air_quality_station_8", "outside_fetch_range", 1),
+        ("pollen_station_77", "station_not_found", 1),
+    ]
+    assert set(tuples(load.summary(), "findings_path")) == {(warehouse.load_findings.path,)}
+
+
+def test_a_failed_write_is_audited_and_reaches_the_caller(spark, warehouse, monkeypatch):
+    def fail_with(error):
+        def write(*_):
+            raise error
+
+        return write
+
+    feed = building.feed(spark, [payload(1, [element(f"{FIRST} 01:00:00")])])
+    load = load_range(warehouse, feed, day(FIRST), TODAY, dry_run=True)
+    monkeypatch.setattr(warehouse.measurements, "upsert", fail_with(OSError("disk full " * 99)))
+    with pytest.raises(OSError, match="disk full"):
+        load.store(warehouse, NOW)
+    [(status, rows, message)] = tuples(warehouse.audit.read(), "status", "rows_read", "message")
+    assert (status, rows, len(message)) == ("failed", 0, 500) and "disk full" in message
+
+    monkeypatch.setattr(warehouse.audit, "append", fail_with(RuntimeError("no audit either")))
+    with pytest.raises(OSError, match="disk full"):
+        load.store(warehouse, NOW)
+
+
+def test_a_short_range_reads_only_its_runs_but_those_whole(spark, warehouse, tmp_path):
+    responses = [
+        payload(1, [element(f"{FIRST} 01:00:00")], batch_id="long"),
+        payload(2, None, "2026-02-01", batch_id="long"),
+        payload(3, [element(f"{FIRST} 01:00:00", station=4)], station=4),
+        payload(4, None, "2025-01-01", station=4),
+    ]
+    landing.land_payloads(building.payloads(spark, responses), str(tmp_path))
+    # Made-up damage, which would fail any scan of that month.
+    (tmp_path / "payloads" / "window_end_month=2025-01-01" / "damaged.json").write_text("{")
+    feed = replace(building.feed(spark, []), landed_in=str(tmp_path))
+    load = load_range(warehouse, feed, day(FIRST), day(FIRST), dry_run=True)
+    outcome = tuples(load.run_summaries, "batch_id", "status")
+    assert outcome == [("batch-3", "success"), ("long", "failed")]

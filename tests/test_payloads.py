@@ -68,7 +68,7 @@ def test_repeats_are_numbered_within_a_payload_by_code_and_fingerprinted_by_raw_
 
 
 def test_bare_numbers_keep_their_spelling(spark):
-    spellings = ["17.0", "4", "0.0005", "-0.00010", "10.0005"]
+    spellings = ["17.0", "4", "0.0005", "-0.00010", "10.0005", "12345678.5", "1.50", "2e3", "-0"]
     body = "[" + ", ".join(f'{{"value" : {number} }}' for number in spellings) + "]"
     elements = payloads.unpack(building.payloads(spark, [payload(1, body)]))
     assert tuples(elements, "position", "value_text") == list(enumerate(spellings, start=1))
@@ -126,3 +126,20 @@ def test_the_last_element_and_the_latest_payload_win_whole_even_with_nulls(spark
         (at(first), None, None),
         (at(second), None, 7.0),
     ]
+
+
+def test_a_long_bare_number_is_fingerprinted_as_written_in_every_field(spark):
+    body = [element("2026-03-10 01:00:00", 12345678.5)]
+    written = b"air_quality|8|2026-03-10T01:00:00|pm10|1|12345678.5"
+    hashes = tuples(payloads.normalize(_judged(spark, payload(1, body))), "source_row_hash")
+    assert hashes == [(hashlib.sha1(written).hexdigest(),)]
+    small = building.payloads(spark, [payload(1, [dict.fromkeys(payloads.ELEMENT_FIELDS, 0.0005)])])
+    fields = [f"{name}_text" for name in payloads.ELEMENT_FIELDS]
+    assert tuples(payloads.unpack(small), *fields) == [("0.0005",) * 4]
+
+
+def test_no_damaged_body_passes_for_a_list(spark):
+    # Made-up damage: text after the list, and numbers that JSON does not allow.
+    bodies = ['[],"end of document":null}} junk', '[{"value": 01.50}]', '[{"value": 1.}]']
+    judged = _judged(spark, *[payload(n, body) for n, body in enumerate(bodies)])
+    assert tuples(payloads.errors(judged), "error") == [("invalid_json",)] * 3

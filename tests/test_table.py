@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from aeromart import schemas
 from aeromart.files import Folder
-from aeromart.runtime import log_findings, materialized, scratch_folder
+from aeromart.plans.maintenance import maintain
+from aeromart.runtime import materialized, scratch_folder
+from aeromart.sinks.findings import report_findings
 from aeromart.sinks.table import Table
 from aeromart.sinks.warehouse import Warehouse
 from tests.building import at, day, frame, measurements, reading, tuples
@@ -35,7 +38,7 @@ def test_an_upsert_rewrites_only_its_periods_and_never_deletes(spark, table):
     assert _values(table.read()) == [1.0, None, 3.0, 4.0]
     assert _values(earlier_read) == [1.0, 2.0, 3.0]
     assert table.snapshot().periods_written_after(before.version) == ["2026-03-01", "2026-04-01"]
-    assert table.snapshot().folders["2026-02-01"] == before.folders["2026-02-01"]
+    assert table.snapshot().folders["2026-02-28"] == before.folders["2026-02-28"]
     assert table.unused_folders() == [f"{table.path}/data/{before.folders['2026-03-01'][0]}"]
 
 
@@ -82,24 +85,43 @@ def test_a_versioned_upsert_keeps_the_newer_row(spark, tmp_path):
     assert tuples(table.read()) == [(1, 5, "new"), (2, 6, None)]
 
 
-def test_many_appends_keep_every_row_in_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("aeromart.sinks.table.MAX_FOLDERS_PER_PERIOD", 6)
+def test_an_append_rewrites_nothing_and_maintenance_merges_once(spark, tmp_path):
     table = Table(spark, str(tmp_path))
-    for version in range(1, 10):
+    for version in range(1, 6):
+        before = table.snapshot().used_folders()
         table.append(spark.range(version, version + 1, numPartitions=1))
-        assert table.snapshot().version == version
-    assert tuples(table.read()) == [(number,) for number in range(1, 10)]
-    assert [len(folders) for folders in table.snapshot().folders.values()] == [3]
+        assert before < table.snapshot().used_folders()
+
+    [first], [second] = (maintain({"log": table}, timedelta(0)) for _ in range(2))
+    assert (first.files_before, first.files_after, first.superseded_files) == (5, 1, 0)
+    assert (second.merged_periods, table.snapshot().version) == (0, 6)
+    assert tuples(table.read()) == [(number,) for number in range(1, 6)]
+
+
+def test_storage_stays_bounded_over_many_upserts(spark, table):
+    for hour in range(1, 7):
+        table.upsert(measurements(spark, [reading(f"2026-03-01 0{hour}:00")]))
+        assert table.free(timedelta(hours=1)) == table.unused_folders(timedelta(hours=1)) == []
+        assert len(table.free(timedelta(0))) == 1
+        assert table.file_counts() == (2, 0)
+    assert table.read().count() == 9 and len(table.folder.names_in("data")) == 2
+
+
+def test_folders_of_an_earlier_run_are_listed_but_never_deleted(spark, table, tmp_path):
+    later_run = Warehouse.at(spark, str(tmp_path / "warehouse")).measurements
+    later_run.upsert(measurements(spark, [reading(MARCH, 9.0)]))
+    assert later_run.free(timedelta(0)) == []
+    assert [Path(folder).is_dir() for folder in later_run.unused_folders()] == [True]
 
 
 def test_daily_periods_confine_a_read_to_its_dates(spark, tmp_path):
-    table = Warehouse.at(spark, str(tmp_path), period="day").measurements
+    table = Warehouse.at(spark, str(tmp_path)).measurements
     table.replace(measurements(spark, [reading(f"2026-03-0{n} 12:00") for n in (1, 2, 3)]))
     second = table.read_dates(day("2026-03-02"), day("2026-03-02"))
     assert tuples(second, "observed_at") == [(at("2026-03-02 12:00"),)]
     assert len(second.inputFiles()) == 1
     with pytest.raises(ValueError, match="partitioned by day"):
-        Warehouse.at(spark, str(tmp_path)).measurements.read()
+        Warehouse.at(spark, str(tmp_path), period="month").measurements.read()
 
 
 def test_a_missing_table_is_empty_if_its_layout_is_known(warehouse):
@@ -118,8 +140,10 @@ def test_scratch_copies_lie_in_the_checkpoint_folder_and_go_with_their_block(spa
     assert neighbour.parent == root and neighbour.is_dir()
 
 
-def test_findings_are_all_counted_but_only_a_few_are_logged(spark, caplog):
+def test_every_finding_can_be_read_back_from_the_logged_folder(spark, caplog):
     findings = spark.range(500, numPartitions=4).selectExpr("concat('finding ', id) AS message")
-    assert log_findings(findings, "many") == 500
-    assert log_findings(findings.limit(0), "none") == 0
-    assert "many (500)" in caplog.text and caplog.text.count("finding ") == 20
+    report = report_findings(findings, "many")
+    assert report.count == 500 and tuples(spark.read.parquet(report.path)) == tuples(findings)
+    assert f"many (500), all listed in {report.path}" in caplog.text
+    assert report_findings(findings.limit(0), "none").path is None
+    assert not list(Path(report.path).parent.glob("*-none-*"))
