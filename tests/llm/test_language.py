@@ -43,7 +43,8 @@ def test_unseen_texts_get_their_language(spark, model):
 
 def test_the_whole_text_decides_and_a_foreign_one_scores_low(spark, model):
     rows = [(1, f"{prose(1, 3_000)} {prose(1, 20_000, 'south')}"), (2, "ελληνικά κείμενα " * 9)]
-    mixed, foreign = tuples(language.identify(corpus(spark, rows), model), "doc_id", "lang_pred", "score")
+    found = language.identify(corpus(spark, rows), model)
+    mixed, foreign = tuples(found, "doc_id", "lang_pred", "score")
     assert mixed[1] == "south" and foreign[2] < 0.05
 
 

@@ -15,6 +15,8 @@ from aeromart.llm.tokenizing import tokenizer_file
 from tests.building import frame, tuples
 from tests.llm.corpora import ODD_ROWS, corpus, ordered, sample_rows
 
+PIECE_COUNTS = st.sampled_from([0, 0, 1, 2, 50, 10**12])
+
 
 def _expected_pieces(rows, window):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.PACKING_TOKENIZER)))
@@ -81,7 +83,7 @@ def test_the_repeats_are_the_least_squares_optimum(seed):
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.sampled_from([0, 0, 1, 2, 50, 10**12]), min_size=1, max_size=40), st.integers(1, 40))
+@given(st.lists(PIECE_COUNTS, min_size=1, max_size=40), st.integers(1, 40))
 def test_a_plan_uses_every_piece_once(counts, bins):
     used = np.zeros(len(counts) + 1, np.int64)
     for lengths, repeats in packing_plan.recipes(np.array([0, *counts]), 3, bins):

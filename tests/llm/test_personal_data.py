@@ -42,7 +42,7 @@ def _is_valid(kind, value):
 
 
 def _entities(text):
-    matches = [(kind, m) for kind, pattern in PATTERNS.items() for m in regex.finditer(pattern, text)]
+    matches = [(kind, m) for kind in PATTERNS for m in regex.finditer(PATTERNS[kind], text)]
     return [(kind, *match.span()) for kind, match in matches if _is_valid(kind, match[0])]
 
 
@@ -60,7 +60,7 @@ def _brute_force(texts, policy=Policy()):
         with_term.update(set(regex.findall(r"[\pL\pM]+", text.lower())))
         with_entity.update(named)
         with_both.update(
-            {(e, w) for e, s, t in mentions for w, a, b in words if s - reach <= a and b <= t + reach}
+            {(e, w) for e, s, t in mentions for w, a, b in words if max(s - a, b - t) <= reach}
         )
         parsed.append((spans, named, words))
     for spans, named, words in parsed:

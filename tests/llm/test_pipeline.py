@@ -26,7 +26,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         docs = spark.read.parquet(str(tmp_path / name))
         kept[name] = dict(tuples(docs, "doc_id", "text"))
         assert docs.dtypes == layout and all(kept[name][n] == text for n, text, _ in CLEAN)
-        intact = "n_chars = length(text) AND concat(row, key, score, spans, n_words) = repeat('own', 5)"
+        intact = "n_chars = length(text) AND concat(row, score, spans, n_words) = repeat('own', 4)"
         assert docs.where(intact).count() == docs.count()
 
     assert not {900, 901, 902, 908} & kept["language_id"].keys()
