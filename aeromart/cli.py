@@ -287,7 +287,8 @@ def _stream_table(spark: SparkSession, args: Arguments) -> bool:
 @_command("maintain", _WAREHOUSE)
 def _maintain(spark: SparkSession, args: Arguments) -> bool:
     """Merge the small files of every table. No row changes."""
-    sys.stdout.writelines(f"{json.dumps(asdict(done))}\n" for done in maintain(_tables(spark, args)))
+    for done in maintain(_tables(spark, args)):
+        print(json.dumps(asdict(done)))
     return True
 
 

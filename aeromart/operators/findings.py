@@ -19,7 +19,8 @@ def of_sources(ranges: DataFrame) -> DataFrame:
     unlisted = ranges.where("error IS NOT NULL")
     blocked = ranges.where("error IS NULL").withColumn("day", F.explode("blocked_dates"))
     skipped, day = blocked.where("day BETWEEN from_date AND to_date"), F.col("day")
-    missing, unsafe = message("station %s is not listed", "station_id"), message("%s is blocked", day)
+    missing = message("station %s is not in the catalog", "station_id")
+    unsafe = message("%s is blocked and was skipped", day)
     return _findings(unlisted, F.col("error"), missing).unionByName(
         _findings(skipped, F.lit("blocked_date"), unsafe, from_date="day", to_date="day")
     )

@@ -133,8 +133,8 @@ def daily_tallies(measurements: DataFrame, tables: Mapping[str, DataFrame]) -> D
 def station_tallies(tallies: DataFrame, stations: DataFrame) -> DataFrame:
     """The :func:`daily_tallies` summed per station, with the fact rows of unlisted stations."""
     totals = tallies.groupBy("station_key", *TALLY).agg(F.sum("count").alias("count"))
-    fact_rows = totals.where(_is_fact() & (F.col("check_kind") == ROWS)).dropna(subset="station_key")
-    orphans = fact_rows.join(stations, "station_key", "left_anti")
+    fact_rows = totals.where(_is_fact() & (F.col("check_kind") == ROWS))
+    orphans = fact_rows.dropna(subset="station_key").join(stations, "station_key", "left_anti")
     as_failures = {"check_kind": F.lit(RELATIONSHIPS), "subject": F.lit("station_key")}
     return totals.unionByName(orphans.withColumns(as_failures))
 

@@ -52,7 +52,7 @@ class Load:
             responses, indicators, ranges if validate_unlisted else self._ranges
         )
         self._elements = self._judged = self._copy(payloads.number_occurrences(judged), "elements")
-        self.failed_runs = self._copy(runs.failed_runs(payloads.errors(self._judged)), "failed-runs")
+        self.failed_runs = self._copy(runs.failed_runs(payloads.errors(self._judged)), "failures")
         if whole_sources:
             self._ranges = self._ranges.join(self.failed_runs, SOURCE, "left_anti")
         if whole_sources or validate_unlisted:
@@ -120,15 +120,15 @@ class Load:
 
         def account() -> None:
             found = self.findings().withColumn("created_at", F.lit(now))
-            concurrently(spark, lambda: warehouse.load_findings.append(found), self._report_failures)
-            self.findings_path = warehouse.load_findings.path
-            log.info("the load's errors and warnings are in %s", self.findings_path)
+            concurrently(warehouse.spark, lambda: report.append(found), self._report_failures)
+            self.findings_path = report.path
+            log.info("the load's errors and warnings are in %s", report.path)
 
-        spark, outages = warehouse.spark, []
+        report, audit, outages = warehouse.load_findings, warehouse.audit, []
         try:
-            concurrently(spark, upsert, account)
+            concurrently(warehouse.spark, upsert, account)
             outcome = _as_failed(self.run_summaries, *outages) if outages else self.run_summaries
-            warehouse.audit.append(audit_rows(outcome, warehouse.audit.read_last_written(), now))
+            audit.append(audit_rows(outcome, audit.read_last_written(), now))
         finally:
             if outages:
                 raise outages[0]

@@ -95,8 +95,8 @@ def current_inventory(warehouse: Warehouse) -> DataFrame:
 
 def stale_periods(warehouse: Warehouse, table: Table) -> Periods:
     """The periods whose measurements changed since a table was derived; None stands for all."""
-    built_from = table.snapshot().source_version
-    return warehouse.measurements.snapshot().periods_written_after(built_from) if built_from else None
+    built_from, source = table.snapshot().source_version, warehouse.measurements.snapshot()
+    return source.periods_written_after(built_from) if built_from else None
 
 
 def _refresh(
@@ -162,7 +162,7 @@ def failing_stations(warehouse: Warehouse) -> DataFrame:
 
 
 def run_gate(warehouse: Warehouse, now: datetime) -> bool:
-    """Say whether the whole warehouse passes :func:`check_marts`, and log it in ``gate_verdicts``."""
+    """Say whether the warehouse passes :func:`check_marts`, and log it in ``gate_verdicts``."""
     report = check_marts(warehouse)
     gate = {
         "gate_number": F.lit(warehouse.gate_verdicts.snapshot().version + 1),

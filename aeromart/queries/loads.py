@@ -192,16 +192,16 @@ def maintain_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
     tables = {"measurements": warehouse.measurements, "ingestion_audit": warehouse.audit}
     upkeep = literal_table(spark, [asdict(done) for done in maintain(tables, timedelta(0))])
-    figures = {
-        "measurements": (observed_date(), finite(F.col("value_numeric"))),
-        "ingestion_audit": (created, F.col("rows_read").cast("double")),
-    }
+
+    def per_day(table: Table, day: Column, value: Column) -> DataFrame:
+        total = F.zeroifnull(F.sum(F.abs(value))).alias("value_total")
+        days = table.read().groupBy(day.alias("period_date"))
+        return days.agg(F.count("*").alias("row_count"), total)
+
+    value = F.col("value_numeric")
     days = {
-        name: tables[name]
-        .read()
-        .groupBy(day.alias("period_date"))
-        .agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum(F.abs(value))).alias("value_total"))
-        for name, (day, value) in figures.items()
+        "measurements": per_day(warehouse.measurements, observed_date(), finite(value)),
+        "ingestion_audit": per_day(warehouse.audit, created, F.col("rows_read").cast("double")),
     }
     return labelled_union("table_name", days).join(upkeep.drop("merged_periods"), "table_name")
 

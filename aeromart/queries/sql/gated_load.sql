@@ -30,7 +30,8 @@ WITH chosen AS (
     SELECT gate_number, fact, 'relationships', 'station_key', sum(fact_rows)
     FROM at_gates WHERE NOT listed GROUP BY ALL
     UNION ALL
-    SELECT gate_number, fact, 'grain', 'key', count(*) FROM at_gates WHERE fact_rows > 1 GROUP BY ALL
+    SELECT gate_number, fact, 'grain', 'key', count(*)
+    FROM at_gates WHERE fact_rows > 1 GROUP BY ALL
     UNION ALL
     SELECT gate_number, 'stage_measurements', 'accepted_values', 'source_type', sum(readings)
     FROM at_gates WHERE fact IS NULL GROUP BY ALL

@@ -16,7 +16,7 @@ from aeromart.sources.seeds import Seeds
 # The queries run as of a fixed moment, so that their results can be repeated.
 NOW = datetime(2026, 3, 12, 12, 15, tzinfo=timezone.utc)
 TODAY = NOW.date()
-# A scratch copy takes years of history in a few writes, so whole months make better files than days.
+# A scratch copy takes years of history in a few writes, so months make better files than days.
 SCRATCH_PERIOD = "month"
 
 

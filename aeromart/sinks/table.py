@@ -153,7 +153,7 @@ class Table:
         self._write(before, rows, before.folders if periods is None else periods, source_version)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without rewriting any. :meth:`compact` merges the small files that this leaves."""
+        """Add rows without rewriting any. :meth:`compact` merges the small files this leaves."""
         self._write(self.snapshot(), rows, replaced=())
 
     def upsert(

@@ -72,7 +72,8 @@ class Feed:
         options: FeedOptions = FeedOptions(),
     ) -> Feed:
         """Parse both catalogs once for all later steps, and warn about malformed documents."""
-        listed = catalogs.station_catalog(station_documents, site_code_field=options.site_code_field)
+        field = options.site_code_field
+        listed = catalogs.station_catalog(station_documents, site_code_field=field)
         stations, indicators, _ = concurrently(
             payloads.sparkSession,
             lambda: materialize(listed, "stations"),
@@ -98,7 +99,8 @@ class Feed:
         """The payloads in a landing folder, with the catalogs that were landed beside them."""
         spark = settings.sparkSession
         documents = [landing.read_catalog(spark, folder, name) for name in landing.CATALOG_SCHEMAS]
-        feed = cls.from_documents(landing.read_payloads(spark, folder), settings, *documents, options)
+        payloads = landing.read_payloads(spark, folder)
+        feed = cls.from_documents(payloads, settings, *documents, options)
         return replace(feed, landed_in=folder)
 
 

@@ -91,7 +91,8 @@ def test_short_and_long_series_get_the_anomalies_of_their_exact_medians(spark):
         values = [row["value_numeric"] for row in rows if row["station_id"] == station]
         median = statistics.median(values)
         mad = statistics.median(abs(value - median) for value in values)
-        expected += [(station, x, median, mad) for x in values if abs(x - median) > 6 * 1.4826 * mad]
+        far = [value for value in values if abs(value - median) > 6 * 1.4826 * mad]
+        expected += [(station, value, median, mad) for value in far]
     found = anomalies.reading_anomalies(measurements(spark, rows))
     assert len(expected) > 20
     assert tuples(found, "station_id", "value_numeric", "series_median", "series_mad") == sorted(
@@ -104,7 +105,8 @@ def test_rolling_means_of_a_dense_series_are_not_spoiled_by_a_huge_value(spark):
     rows = [reading(start + timedelta(seconds=2 * n), n or 1e300) for n in range(count)]
     means = timeseries.rolling_means(measurements(spark, rows))
     found = tuples(means, "observed_at", "count_8h", "mean_8h", "count_24h")
-    assert [row[1:3] for row in found[14_400:]] == [(14_400, n - 7199.5) for n in range(14_400, count)]
+    full_windows = [(14_400, n - 7199.5) for n in range(14_400, count)]
+    assert [row[1:3] for row in found[14_400:]] == full_windows
     assert [row[3] for row in found] == [min(n + 1, 43_200) for n in range(count)]
 
 

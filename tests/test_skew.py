@@ -21,7 +21,7 @@ def plain(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_both_joins_give_the_rows_of_a_plain_one(plain, how):
-    rows = frame(plain, "key int, n int", [(key, n) for n, key in enumerate([1] * 9 + [2, 3, None])])
+    rows = frame(plain, "key int, n int", zip([1] * 9 + [2, 3, None], range(12)))
     table = frame(plain, "key int, uses int", [(1, 9), (2, 1), (4, 0), (None, 5)])
     expected = tuples(rows.join(table, "key", how))
     assert tuples(join_spread(rows, table, ["key"], ["n"], how)) == expected

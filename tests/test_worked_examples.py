@@ -38,10 +38,10 @@ def _pollen(time, value, code="birch", **others):
     return reading(time, value, code, **{"station": 25, "kind": "pollen"} | others)
 
 
-def _slots(spark, *hours: dict, first_day=MONDAY):
+def _slots(spark, *hours: dict):
     """One slot of station 8 per dict of measures, in consecutive hours."""
-    times = clock_hours(first_day)
-    rows = [reading(t, value, code) for t, hour in zip(times, hours) for code, value in hour.items()]
+    times = clock_hours(MONDAY)
+    rows = [reading(t, x, code) for t, hour in zip(times, hours) for code, x in hour.items()]
     return slot_measures(measurements(spark, rows))
 
 
@@ -153,7 +153,8 @@ def test_each_check_lists_its_violations_and_leaves_nulls_to_one(spark):
     assert tuples(checks.repeated_values(rows, ["id", "n"])) == [("id", "1", 2), ("n", "5", 3)]
     assert tuples(checks.repeated_keys(rows, ["code", "n"])) == [("B", 5, 2)]
     assert tuples(checks.unaccepted_values(rows, "code", ["a", "b"])) == [("B", 2), ("c", 1)]
-    assert tuples(checks.orphan_keys(rows, {"code": parent})) == [("code", "B", 2), ("code", "c", 1)]
+    orphans = checks.orphan_keys(rows, {"code": parent})
+    assert tuples(orphans) == [("code", "B", 2), ("code", "c", 1)]
 
 
 def test_wind_sectors_wrap_at_north_and_only_the_rose_takes_stray_directions(spark):
@@ -203,7 +204,8 @@ def test_weekday_and_month_profiles_average_finite_values(spark):
 def test_a_pollen_season_runs_from_five_to_ninety_five_percent(spark):
     counts = [0.0, 4.0, 1.0, 45.0, 45.0, None, 5.0]
     rows = [_pollen(f"2025-04-0{n}", count) for n, count in enumerate(counts, start=1)]
-    season = timeseries.pollen_season(measurements(spark, [*rows, _pollen("2025-04-02 12:00", 2.0)]))
+    rows.append(_pollen("2025-04-02 12:00", 2.0))
+    season = timeseries.pollen_season(measurements(spark, rows))
     start, peak, end = (day(f"2025-04-0{n}") for n in (3, 4, 5))
     assert tuples(season) == [(25, "birch", 2025, 5, 100.0, start, end, 45.0, peak)]
 
@@ -245,7 +247,8 @@ def test_source_health_counts_the_failures_since_the_last_success(spark):
     marks = [("legacy_incremental:air_quality_station_8", day(MONDAY), NOW)]
     stored = measurements(spark, [reading(MONDAY), reading("2026-03-11", None)])
     sources = building.feed(spark, []).registry(["air_quality_station_8", "pollen_station_25"])
-    health = status.source_health(sources, frame(spark, schemas.WATERMARKS, marks), audit, stored, TODAY)
+    watermarks = frame(spark, schemas.WATERMARKS, marks)
+    health = status.source_health(sources, watermarks, audit, stored, TODAY)
     succeeded_at = NOW + timedelta(hours=1)
     assert tuples(health) == [
         ("air_quality_station_8", day(MONDAY), 2, 4, 3, "failed", succeeded_at, 2, at(MONDAY)),
@@ -287,7 +290,8 @@ def test_a_reload_and_an_old_generation_are_compared_reading_by_reading(spark):
     new += [reading(times[4], 1.0, source_row_hash="1,0"), reading(times[4], 0.5, occurrence=2)]
     old, new = measurements(spark, old), measurements(spark, new)
     assert tuples(status.reload_revisions(new, old).drop(*schemas.SERIES)) == [(1, 1, 1, 1, 1, 1)]
-    assert tuples(flat.compare_generations(old, new).drop(*schemas.SERIES)) == [(1, 0, 2, 3, 2.5, 1)]
+    compared = flat.compare_generations(old, new)
+    assert tuples(compared.drop(*schemas.SERIES)) == [(1, 0, 2, 3, 2.5, 1)]
 
 
 def test_limits_are_judged_by_the_hour_the_day_and_the_worst_eight_hours(spark):
