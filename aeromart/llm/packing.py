@@ -14,14 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aeromart.llm.batches import Kernel, batch_function, binaries
+from aeromart.llm.batches import batch_function, binaries
 from aeromart.llm.corpus import unboxed, whole_text
 from aeromart.llm.packing_plan import Recipe, recipes
 from aeromart.llm.scratch import stored
-from aeromart.llm.tokenizing import ChunkEncoder
+from aeromart.llm.tokenizing import encoder_per_worker
 
 WINDOW = 2048
 ID_BYTES = 4
+_SLICE_SIZE = 1 << 21
 _SLOT_COLUMNS = ("length", "first_rank", "pieces", "copies", "first_sequence", "first_offset")
 
 
@@ -35,20 +36,17 @@ def cut(
     a rest. Rows with a repeated or null id are documents like any other.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = encoder_per_worker(documents.sparkSession, definition)
 
-    def prepare() -> Kernel:
-        encoder = ChunkEncoder(definition)
-
-        def kernel(texts: pa.Array) -> pa.Array:
-            ids, offsets = encoder(texts)
-            ended = np.insert(ids.astype("<u4"), offsets[1:], separator)
-            return binaries(ended, ID_BYTES * (offsets + np.arange(len(offsets))))
-
-        return kernel
+    def kernel(texts: pa.Array) -> pa.Array:
+        ids, offsets = encoder()(texts)
+        ended = np.insert(ids.astype("<u4"), offsets[1:], separator)
+        return binaries(ended, ID_BYTES * (offsets + np.arange(len(offsets))))
 
+    encoded = batch_function(lambda: kernel, "binary", whole_text(), slice_size=_SLICE_SIZE)
     start, tokens = F.col("start"), F.col("doc_tokens")
     return (
-        documents.select("doc_id", batch_function(prepare, "binary", whole_text()).alias("ids"))
+        documents.select("doc_id", encoded.alias("ids"))
         .withColumn("doc_tokens", (F.octet_length("ids") / ID_BYTES).cast("long"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), tokens - 1, F.lit(window))))
         .select(

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Callable
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from aeromart.llm.batches import SPACE, binaries, flattened, lists, offsets_of, utf8
 
-CACHED_CHUNKS = 500_000
-_CHUNKS_PER_CALL = 2_000
+CACHED_CHUNKS = 680_000
+_CHUNKS_PER_CALL = 48
 # The bytes in which the UTF-8 of a Unicode white-space character can end.
 _WHITE_SPACE_ENDS = bytes([*range(9, 14), SPACE, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 
@@ -23,6 +27,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def encoder_per_worker(spark: SparkSession, definition: str) -> Callable[[], ChunkEncoder]:
+    """A function for tasks to call. A Python worker keeps its encoder from one task to the next."""
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> ChunkEncoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = ChunkEncoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 class ChunkEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens.
 
@@ -34,7 +50,7 @@ class ChunkEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
         self._cut_between = np.zeros((256, 256), bool)
         self._cut_between[:, SPACE] = True
         self._cut_between[list(_WHITE_SPACE_ENDS), SPACE] = False
@@ -44,25 +60,42 @@ class ChunkEncoder:
         """The ids of all texts end to end, and each text's offset among them."""
         data, offsets = utf8(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._cut_between.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        # Every byte before which a text may be cut sorts below the letters.
+        places = np.flatnonzero(data[1:] < ord("A")) + 1
+        is_cut[places] = self._cut_between[data[places - 1], data[places]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = binaries(data, cuts).view(pa.string()).dictionary_encode()
-        encoded = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, chunk_offsets = flattened(encoded.take(chunks.indices))
+        chunks = binaries(data, cuts).dictionary_encode()
+        ids, chunk_offsets = flattened(self._look_up(chunks.dictionary).take(chunks.indices))
         return ids, chunk_offsets[np.searchsorted(cuts, offsets)]
 
-    def _look_up(self, chunks: list[str]) -> pa.Array:
-        if len(self._known) > CACHED_CHUNKS:
-            self._known.clear()
-        unseen = [chunk for chunk in chunks if chunk not in self._known]
-        for first in range(0, len(unseen), _CHUNKS_PER_CALL):
-            self._learn(unseen[first : first + _CHUNKS_PER_CALL])
-        data, offsets = utf8(pa.array(map(self._known.get, chunks), pa.binary(), size=len(chunks)))
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        keys = chunks.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._known.get, keys), object, len(keys))
+        if len(unseen := np.flatnonzero(np.equal(encoded, None))):
+            encoded[unseen] = self._encode(chunks.take(unseen)).to_numpy(zero_copy_only=False)
+            # The frequent chunks are met first, so a full cache gives up its latest entries.
+            for _ in range(min(len(self._known), len(self._known) + len(unseen) - CACHED_CHUNKS)):
+                self._known.popitem()
+            self._known.update(zip(keys[unseen], encoded[unseen]))
+        data, offsets = utf8(pa.array(encoded, pa.binary()))
         return lists(data.view(np.int32), offsets // 4)
 
-    def _learn(self, chunks: list[str]) -> None:
-        encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
-        ids = binaries(np.array(encoding.ids, np.int32), 4 * offsets_of(counts))
-        self._known.update(zip(chunks, ids.to_numpy(zero_copy_only=False)))
+    def _encode(self, chunks: pa.Array) -> pa.Array:
+        """Encode chunks in runs that would be cut into just them, and part the ids by offset."""
+        data, offsets = utf8(chunks)
+        is_break = np.arange(len(offsets)) % _CHUNKS_PER_CALL == 0
+        is_break[1:-1] |= ~self._cut_between[data[offsets[1:-1] - 1], data[offsets[1:-1]]]
+        is_break[-1] = True
+        ids, starts, counts = [], [], []
+        for run in binaries(data, offsets[is_break]).view(pa.string()).to_pylist():
+            encoding = self._tokenizer.encode(run, add_special_tokens=False)
+            ids += encoding.ids
+            starts += map(itemgetter(0), encoding.offsets)
+            counts.append(len(encoding))
+        characters = offsets_of(pc.utf8_length(chunks.view(pa.string())).to_numpy())
+        bounds = characters[is_break]
+        starts = np.array(starts, np.int64) + bounds[:-1].repeat(counts)
+        # A tokenizer that trims offsets puts a closing space at the very end of its run.
+        starts = np.minimum(starts, bounds[1:].repeat(counts) - 1)
+        return binaries(np.array(ids, np.int32), 4 * np.searchsorted(starts, characters))
