@@ -13,16 +13,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from aeromart.llm.batches import Kernel, batch_function, binaries, lists, offsets_of, utf8
 from aeromart.llm.corpus import whole_text, with_fields
-from aeromart.llm.tokenizing import ChunkEncoder
+from aeromart.llm.tokenizing import encoder_per_worker
 
 # The pattern whose matches are encoded separately: contractions, words, numbers, symbols, spaces.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_ENCODED = "ids array<int>, starts array<int>, ends array<int>"
 
 
 def byte_characters() -> dict[int, int]:
@@ -81,22 +82,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     all cover it. No text is special. A null or empty text gives empty lists; long texts and
     repeated rows are encoded like any other, and other columns pass through or are replaced.
     """
-    definition = vocabulary.tokenizer().to_str()
-    token_lengths = np.diff(utf8(vocabulary.token_bytes())[1])
-
-    def prepare() -> Kernel:
-        encoder = ChunkEncoder(definition)
-
-        def kernel(texts: pa.Array) -> pa.Array:
-            ids, offsets = encoder(texts)
-            starts, ends = _character_spans(texts, token_lengths[ids], np.diff(offsets))
-            fields = [lists(values, offsets) for values in (ids, starts, ends)]
-            return pa.StructArray.from_arrays(fields, ["ids", "starts", "ends"])
-
-        return kernel
-
-    result = "ids array<int>, starts array<int>, ends array<int>"
-    return with_fields(documents, batch_function(prepare, result, whole_text()))
+    kernel = _encoding(documents.sparkSession, vocabulary)
+    return with_fields(documents, batch_function(lambda: kernel, _ENCODED, whole_text()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -106,6 +93,38 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Where the ids begin or end inside a character, the bytes keep the fragment and the text has
     U+FFFD, as both do for a null or unknown id. A null or empty list gives an empty text.
     """
+    kernel = _decoding(vocabulary)
+    decoded = batch_function(lambda: kernel, "binary", F.col("ids"))
+    return _with_decoded_text(rows.withColumn("decoded_bytes", decoded))
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, in one Python worker per task instead of two."""
+    encoding, decoding = _encoding(documents.sparkSession, vocabulary), _decoding(vocabulary)
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        encoded = encoding(texts)
+        fields = [*encoded.flatten(), decoding(encoded.field("ids"))]
+        return pa.StructArray.from_arrays(fields, [*encoded.type.names, "decoded_bytes"])
+
+    result = batch_function(lambda: kernel, f"{_ENCODED}, decoded_bytes binary", whole_text())
+    return _with_decoded_text(with_fields(documents, result))
+
+
+def _encoding(spark: SparkSession, vocabulary: Vocabulary) -> Kernel:
+    encoder = encoder_per_worker(spark, vocabulary.tokenizer().to_str())
+    token_lengths = np.diff(utf8(vocabulary.token_bytes())[1])
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        ids, offsets = encoder()(texts)
+        starts, ends = _character_spans(texts, token_lengths[ids], np.diff(offsets))
+        fields = [lists(values, offsets) for values in (ids, starts, ends)]
+        return pa.StructArray.from_arrays(fields, ["ids", "starts", "ends"])
+
+    return kernel
+
+
+def _decoding(vocabulary: Vocabulary) -> Kernel:
     spellings = vocabulary.token_bytes()
     unknown = len(spellings) - 1
 
@@ -115,7 +134,10 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         counts = id_lists.value_lengths().fill_null(0).to_numpy()
         return binaries(data, offsets[offsets_of(counts)])
 
-    rows = rows.withColumn("decoded_bytes", batch_function(lambda: kernel, "binary", F.col("ids")))
+    return kernel
+
+
+def _with_decoded_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("decoded_text", whole_text(F.col("decoded_bytes").cast("string")))
 
 

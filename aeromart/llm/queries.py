@@ -39,8 +39,7 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoding."""
     vocabulary = byte_bpe.Vocabulary.from_rank_file(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    encoded = byte_bpe.encode(_texts(spark, folder), vocabulary).select("doc_id", "ids")
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.round_trip(_texts(spark, folder), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
