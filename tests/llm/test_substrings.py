@@ -4,9 +4,11 @@ import random
 from functools import partial
 from hashlib import sha256
 
+import duckdb
 import pytest
 
 from aeromart.llm import queries, substrings
+from aeromart.llm.sql import SUBSTRING_DEDUP_SQL
 from aeromart.operators.skew import heaviest
 from tests.building import tuples
 from tests.llm.corpora import ODD_ROWS, corpus, ordered, prose, sample_rows
@@ -86,9 +88,12 @@ def test_doubling_stops_when_no_candidate_survives(spark, monkeypatch):
     assert lengths == [13] and substrings.doublings(50) == [1, 2, 4, 7, 13, 25, 50]
 
 
-def test_the_report_has_the_digests_of_brute_force(spark, sample):
+def test_the_report_equals_brute_force_and_its_sql(spark, sample):
     expected = [
         (*counts, sha256(" ".join(kept).encode()).hexdigest())
         for *counts, kept in _brute_force(sample_rows(sample), 50)
     ]
     assert tuples(queries.substring_dedup(spark, str(sample))) == ordered(expected)
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{sample}/documents.parquet'")
+        assert ordered(connection.sql(SUBSTRING_DEDUP_SQL).fetchall()) == ordered(expected)
