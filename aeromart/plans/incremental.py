@@ -101,7 +101,7 @@ class IncrementalJob:
         """
         ranges, is_unlisted = plan.where("has_work"), F.isnotnull("error")
         responses = self._responses(ranges.where(~is_unlisted))
-        if responses.isEmpty():
+        if responses is None:
             sources = plan.withColumns({"rows_upserted": F.expr("0L"), "load_failed": is_unlisted})
         else:
             with Load(responses, self.feed.indicators, ranges, whole_sources=whole_sources) as load:
@@ -129,10 +129,11 @@ class IncrementalJob:
             self.warehouse, sources, self.now, forward_only=False, strict=self.strict
         ).select(*_REPORT)
 
-    def _responses(self, ranges: DataFrame) -> DataFrame:
+    def _responses(self, ranges: DataFrame) -> DataFrame | None:
         if self.fetcher:
             return self.fetcher.fetch_ranges(ranges).payloads()
-        return self.feed.due_payloads(ranges)
+        due = self.feed.due_headers(ranges)
+        return None if due.isEmpty() else self.feed.with_bodies(due)
 
     def _idle_report(self, plan: DataFrame) -> DataFrame:
         idle = plan.withColumns({"rows_upserted": F.expr("0L"), "status": F.lit(NO_WORK)})

@@ -164,10 +164,10 @@ class Table:
         The batch is read more than once, so materialize it if it is costly to compute. Passing
         its ``periods``, where they are known, saves one of the reads.
         """
+        before, rows = self.snapshot(), self._conformed(batch)
         periods = self.periods_of(batch) if periods is None else periods
         if not periods:
             return
-        before, rows = self.snapshot(), self._conformed(batch)
         if before.folders.keys() & periods:
             rows = upserted(self._read(before, periods), rows, self.key, version)
         self._write(before, rows, periods)
@@ -193,8 +193,8 @@ class Table:
         That bounds the storage of a stream or any other long run. What earlier runs left behind
         is never deleted here; :meth:`unused_folders` lists it.
         """
-        limit, used = time.time() - grace.total_seconds(), self.snapshot().used_folders()
-        due = [f for f, since in self._superseded_at.items() if since <= limit and f not in used]
+        limit = time.time() - grace.total_seconds()
+        due = [folder for folder, since in self._superseded_at.items() if since <= limit]
         for folder in due:
             write, _, period = folder.partition("/")
             self._own_writes[write].delete(period)
@@ -272,7 +272,10 @@ class Table:
         layout = rows.schema.jsonValue(), self.period, folders, before.written_in | changed
         self._publish(after := Snapshot(version, *layout, source_version, time.time()))
 
-        self._own_writes[write.name] = write
+        if added:
+            self._own_writes[write.name] = write
+        else:
+            write.delete()
         for folder in before.used_folders() - after.used_folders():
             if folder.partition("/")[0] in self._own_writes:
                 self._superseded_at[folder] = after.published_at

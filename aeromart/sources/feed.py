@@ -46,13 +46,18 @@ class Feed:
         return catalogs.with_blocked_dates(sources, self.settings)
 
     def due_payloads(self, ranges: DataFrame) -> DataFrame:
-        """The whole runs that have a window in their source's range.
+        """The whole runs that have a window in their source's range."""
+        return self.with_bodies(self.due_headers(ranges))
 
-        They are chosen on headers alone, and only bodies from the dates that they span are read.
-        """
+    def due_headers(self, ranges: DataFrame) -> DataFrame:
+        """The ids and windows of the :meth:`due_payloads`, found without reading any body."""
         spark, folder = ranges.sparkSession, self.landed_in
         headers = landing.read_headers(spark, folder) if folder else self.payloads
-        due = materialize(runs.payloads_in_range(headers, ranges), "due-payloads")
+        return materialize(runs.payloads_in_range(headers, ranges), "due-payloads")
+
+    def with_bodies(self, due: DataFrame) -> DataFrame:
+        """The payloads of some headers. Only files from the dates that they span are read."""
+        spark, folder = due.sparkSession, self.landed_in
         first, last = due.agg(F.min("window_end"), F.max("window_end")).first()
         if first is None:
             return self.payloads.limit(0)
