@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aeromart.llm import language, personal_data, queries, simhash, substrings
 from aeromart.llm.corpus import set_aside, unboxed
-from aeromart.llm.scratch import stored
+from aeromart.llm.scratch import stored, working_tables
 
 MIN_LANGUAGE_SCORE = 0.05
 
@@ -60,9 +60,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each through Parquet in the shared checkpoint folder."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with working_tables() as store:
+        for name, stage in filters:
+            docs = store(stage(spark, docs, sf_dir), name)
+        return stored(last_stage(spark, docs, sf_dir), last_name)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
