@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from contextlib import ExitStack
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,9 @@ from aeromart.operators.date_ranges import with_range
 from aeromart.operators.skew import join_spread
 from aeromart.plans.bootstrap import bootstrap
 from aeromart.plans.flat import refresh_flat_dimensions
-from aeromart.runtime import concurrently, log, materialize, materialize_in, scratch_folder, utc_now
+from aeromart.runtime import concurrently, materialize, materialize_in, scratch_folder, utc_now
 from aeromart.schemas import RUN, SOURCE
-from aeromart.sinks.findings import report_findings
+from aeromart.sinks.findings import announce, report_findings
 from aeromart.sinks.warehouse import Warehouse
 from aeromart.sources.feed import Feed
 
@@ -118,11 +118,14 @@ class Load:
             except Exception as error:
                 outages.append(error)
 
-        def account() -> None:
-            found = self.findings().withColumn("created_at", F.lit(now))
-            concurrently(warehouse.spark, lambda: report.append(found), self._report_failures)
+        def record(found: DataFrame) -> None:
+            report.append(found.withColumn("created_at", F.lit(now)))
             self.findings_path = report.path
-            log.info("the load's errors and warnings are in %s", report.path)
+            stored = report.read_last_written().where(F.col("created_at") == now)
+            announce(stored, "findings of the load", report.path)
+
+        def account() -> None:
+            concurrently(warehouse.spark, partial(record, self.findings()), self._report_failures)
 
         report, audit, outages = warehouse.load_findings, warehouse.audit, []
         try:
