@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.llm import suffix_automaton
@@ -47,10 +47,10 @@ def train(
 ) -> LanguageModel:
     """Learn each value of ``lang`` from at most ``max_training_rows`` of its distinct texts.
 
-    Texts are chosen by hash, and passages from all over them fill a reference of at most
-    ``reference_bytes``. Many languages share ``all_reference_bytes`` instead, which bounds the
-    model: a task needs about 200 bytes of memory for each. Rows with a null language or without a
-    letter teach nothing, and repeated texts count once.
+    Texts are hashed to that many seats, each of which goes to the least hash. Passages from all
+    over the chosen texts fill a reference of at most ``reference_bytes``. Many languages share
+    ``all_reference_bytes`` instead, which bounds the model: a task needs about 200 bytes of memory
+    for each. Rows with a null language or without a letter teach nothing, and copies count once.
     """
     lang, text = F.col("lang").cast("string"), whole_text()
     labelled = documents.where(lang.isNotNull())
@@ -66,9 +66,8 @@ def train(
 
     texts = labelled.select(lang.alias("lang"), text.alias("text"), F.xxhash64(text).alias("order"))
     texts = texts.where(F.col("text").rlike(r"\p{L}"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    ranked = texts.select("lang", "order").distinct().withColumn("rank", rank)
-    chosen = F.broadcast(ranked.where(F.col("rank") <= max_training_rows))
+    seat = F.pmod("order", F.lit(max_training_rows))
+    chosen = F.broadcast(texts.groupBy("lang", seat).agg(F.min("order").alias("order")))
     sample = texts.join(chosen, ["lang", "order"], "left_semi").select("lang", "text").distinct()
     groups = sample.repartition(4 * languages + 1, "lang").groupBy("lang")
     learned = sorted(groups.applyInArrow(learn, "lang string, size long, edges binary").collect())
