@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav).
 
-A text is cut into the longest phrases that occur in a language's reference text. Naming a phrase
-takes about log2 of the reference's length in bits, which evens out references of different sizes,
+A text is cut into the longest phrases that occur in a language's exemplar text. Naming a phrase
+takes about log2 of the exemplar's length in bits, which evens out exemplars of different sizes,
 and the language that needs the fewest bits wins.
 """
 
@@ -22,8 +22,8 @@ from aeromart.llm.corpus import whole_text, with_fields
 
 UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 500
-REFERENCE_BYTES = 1 << 17
-ALL_REFERENCE_BYTES = 1 << 20
+EXEMPLAR_BYTES = 1 << 17
+ALL_EXEMPLAR_BYTES = 1 << 20
 # Texts are parsed in stretches side by side. Each starts a phrase, alike for every language.
 STRETCH_BYTES = 256
 _PASSAGE_WORDS = 12
@@ -32,37 +32,37 @@ _PHRASE_LENGTH_BITS = 8
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, in alphabetical order: its name, reference length and automaton."""
+    """Per language, in alphabetical order: its name, exemplar length and automaton."""
 
     languages: tuple[str, ...]
-    reference_bytes: tuple[int, ...]
+    exemplar_bytes: tuple[int, ...]
     automata: tuple[np.ndarray, ...]
 
 
 def train(
     documents: DataFrame,
     max_training_rows: int = MAX_TRAINING_ROWS,
-    reference_bytes: int = REFERENCE_BYTES,
-    all_reference_bytes: int = ALL_REFERENCE_BYTES,
+    exemplar_bytes: int = EXEMPLAR_BYTES,
+    all_exemplar_bytes: int = ALL_EXEMPLAR_BYTES,
 ) -> LanguageModel:
     """Learn each value of ``lang`` from at most ``max_training_rows`` of its distinct texts.
 
     Texts are hashed to that many seats, each of which goes to the least hash. Passages from all
-    over the chosen texts fill a reference of at most ``reference_bytes``. Many languages share
-    ``all_reference_bytes`` instead, which bounds the model: a task needs about 200 bytes of memory
+    over the chosen texts fill an exemplar of at most ``exemplar_bytes``. Many languages share
+    ``all_exemplar_bytes`` instead, which bounds the model: a task needs about 200 bytes of memory
     for each. Rows with a null language or without a letter teach nothing, and copies count once.
     """
     lang, text = F.col("lang").cast("string"), whole_text()
     labelled = documents.where(lang.isNotNull())
     languages = labelled.select(lang).distinct().count()
-    if languages * STRETCH_BYTES > all_reference_bytes:
-        raise ValueError(f"{languages} languages need more than {all_reference_bytes} bytes")
-    budget = min(reference_bytes, all_reference_bytes // max(languages, 1))
+    if languages * STRETCH_BYTES > all_exemplar_bytes:
+        raise ValueError(f"{languages} languages need more than {all_exemplar_bytes} bytes")
+    budget = min(exemplar_bytes, all_exemplar_bytes // max(languages, 1))
 
     def learn(rows: pa.Table) -> pa.Table:
-        reference = _reference(rows["text"].combine_chunks(), budget)
-        edges = suffix_automaton.build(reference).tobytes()
-        return pa.table({"lang": rows["lang"][:1], "size": [len(reference)], "edges": [edges]})
+        exemplar = _exemplar(rows["text"].combine_chunks(), budget)
+        edges = suffix_automaton.build(exemplar).tobytes()
+        return pa.table({"lang": rows["lang"][:1], "size": [len(exemplar)], "edges": [edges]})
 
     texts = labelled.select(lang.alias("lang"), text.alias("text"), F.xxhash64(text).alias("order"))
     texts = texts.where(F.col("text").rlike(r"\p{L}"))
@@ -87,7 +87,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     model without languages give ``und`` and 0. Repeated rows get the same answer.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
-    phrase_bits = np.log2(np.array(model.reference_bytes) + 1.0) + _PHRASE_LENGTH_BITS
+    phrase_bits = np.log2(np.array(model.exemplar_bytes) + 1.0) + _PHRASE_LENGTH_BITS
 
     def prepare() -> Kernel:
         folding = Folding(_is_spelling)
@@ -132,7 +132,7 @@ def _stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return matrix, offsets_of([len(text) // STRETCH_BYTES for text in filled])[:-1]
 
 
-def _reference(texts: pa.Array, budget: int) -> bytes:
+def _exemplar(texts: pa.Array, budget: int) -> bytes:
     """Distinct passages in order of their hash, so that a repetitive text cannot fill it."""
     folding, passages = Folding(_is_spelling), set()
     for part in slices(texts):

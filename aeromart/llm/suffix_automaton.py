@@ -1,4 +1,4 @@
-"""A suffix automaton of one reference text, and greedy parsing of many texts against it."""
+"""A suffix automaton of one exemplar text, and greedy parsing of many texts against it."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 FILLER = b"\0"
 
 
-def build(reference: bytes) -> np.ndarray:
+def build(exemplar: bytes) -> np.ndarray:
     """The edges ``(state, byte, next state)``. Paths from state 0 spell exactly the substrings."""
     edges: list[dict[int, int]] = [{}]
     links, lengths, last = [-1], [0], 0
@@ -19,7 +19,7 @@ def build(reference: bytes) -> np.ndarray:
         edges.append(outgoing)
         return len(edges) - 1
 
-    for byte in reference:
+    for byte in exemplar:
         state, last = last, add_state(lengths[last] + 1, 0, {})
         while state >= 0 and byte not in edges[state]:
             edges[state][byte] = last
@@ -38,10 +38,10 @@ def build(reference: bytes) -> np.ndarray:
 
 
 class Matcher:
-    """Cuts texts into the longest phrases that the reference holds, one table look-up per byte.
+    """Cuts texts into the longest phrases that the exemplar holds, one table look-up per byte.
 
     Where an edge is missing, the table notes a new phrase in its lowest bit and continues as state
-    0 would. A byte that the reference lacks is a phrase of its own.
+    0 would. A byte that the exemplar lacks is a phrase of its own.
     """
 
     def __init__(self, edges: np.ndarray) -> None:

@@ -10,10 +10,10 @@ from tests.building import tuples
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, corpus, prose, sample_rows
 
 
-def _phrases(reference: bytes, text: bytes) -> int:
+def _phrases(exemplar: bytes, text: bytes) -> int:
     count = 0
     while text:
-        longest = max(n for n in range(len(text) + 1) if text[:n] in reference)
+        longest = max(n for n in range(len(text) + 1) if text[:n] in exemplar)
         count, text = count + 1, text[max(longest, 1) :]
     return count
 
@@ -28,10 +28,10 @@ def model(spark):
 
 @settings(max_examples=300, deadline=None)
 @given(st.text("abc", max_size=40), st.text("abcd", min_size=1, max_size=40))
-def test_the_automaton_parses_like_a_search_for_the_longest_match(reference, text):
-    matcher = suffix_automaton.Matcher(suffix_automaton.build(reference.encode()))
+def test_the_automaton_parses_like_a_search_for_the_longest_match(exemplar, text):
+    matcher = suffix_automaton.Matcher(suffix_automaton.build(exemplar.encode()))
     column = np.frombuffer(text.encode() + suffix_automaton.FILLER * 3, np.uint8)[:, None]
-    assert matcher.phrases(column).tolist() == [_phrases(reference.encode(), text.encode())]
+    assert matcher.phrases(column).tolist() == [_phrases(exemplar.encode(), text.encode())]
 
 
 def test_unseen_texts_get_their_language(spark, model):
