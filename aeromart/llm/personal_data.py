@@ -29,6 +29,7 @@ _SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 _SPANS = f"array<{_SPAN}>"
 _LETTERS = r"\p{L}\p{M}"
 _TERM = f"[{_LETTERS}]++"
+_BROADCAST_ENTITIES_PER_TERM = 64
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -171,10 +172,10 @@ def _has_entity(text: Column) -> Column:
 
 
 def _entity(span: Column) -> Column:
-    """One name for an entity however it is written."""
+    """One hash for an entity however it is written."""
     is_number = span["kind"].isin("card", "phone")
     value = F.when(is_number, _digits(span["value"])).otherwise(F.lower(span["value"]))
-    return F.concat_ws(":", span["kind"], value)
+    return F.xxhash64(span["kind"], value)
 
 
 def _mentions(contexts: DataFrame) -> DataFrame:
@@ -223,7 +224,7 @@ def _co_occurrences(contexts: DataFrame, policy: Policy) -> DataFrame:
     parts = F.split("pair", " ")
     counts = (
         contexts.select("key", pair)
-        .groupBy(parts[0].alias("entity"), F.xxhash64(parts[1]).alias("term"))
+        .groupBy(parts[0].cast("long").alias("entity"), F.xxhash64(parts[1]).alias("term"))
         .agg(F.count("*").alias("with_both"), F.count_distinct("key.text_hash").alias("texts"))
     )
     return counts.where(F.col("texts") >= policy.min_texts).drop("texts")
@@ -233,7 +234,8 @@ def _term_spans(contexts: DataFrame, telling: DataFrame, policy: Policy) -> Data
     """Per document: where it has a term that discloses one of its own entities."""
     words = contexts.select("key", F.explode(located(F.col("text"), _TERM)).alias("word"))
     words = words.withColumn("term", F.xxhash64(F.lower("word.value")))
-    hits = join_hot_apart(words, telling, heaviest(telling, ["term"], "with_term"))
+    small = telling.where(F.size("disclosed") <= _BROADCAST_ENTITIES_PER_TERM)
+    hits = join_hot_apart(words, telling, heaviest(small, ["term"], "with_term"))
     hits = hits.select("key", "word", F.inline("disclosed"))
     hits = hits.join(_mentions(contexts), ["key", "entity"], "left_semi")
     worst = hits.groupBy("key", "word").agg(F.max("disclosure").alias("disclosure"))
