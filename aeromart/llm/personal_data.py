@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from aeromart.llm.corpus import boxed, let, set_aside, unboxed, whole_text
 from aeromart.llm.scratch import Store, stored, working_tables
-from aeromart.llm.spans import located, replaced
+from aeromart.llm.spans import Excerpt, located, replaced, with_excerpts
 from aeromart.operators.skew import heaviest, join_hot_apart
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -209,10 +209,10 @@ def _co_occurrences(contexts: DataFrame, policy: Policy) -> DataFrame:
     reach = policy.context_characters + 1
     whole_term = F.lit(f"(?<=[^{_LETTERS}]){_TERM}(?=[^{_LETTERS}])")
 
-    def pairs_in(characters: Column) -> Column:
+    def pairs_in(excerpt: Excerpt) -> Column:
         def around(span: Column) -> Column:
-            near = F.slice(characters, span["start"] + 1, span["end"] - span["start"] + 2 * reach)
-            words = F.regexp_extract_all(F.lower(F.array_join(near, "")), whole_term, 0)
+            near = excerpt(span["start"], span["end"] + 2 * reach)
+            words = F.regexp_extract_all(F.lower(near), whole_term, 0)
             return let(
                 _entity(span), lambda name: F.transform(words, lambda w: F.concat_ws(" ", name, w))
             )
@@ -220,7 +220,7 @@ def _co_occurrences(contexts: DataFrame, policy: Policy) -> DataFrame:
         return F.array_distinct(F.flatten(F.transform("spans", around)))
 
     margin = F.lit(" " * reach)
-    pair = F.explode(let(F.split(F.concat(margin, "text", margin), ""), pairs_in)).alias("pair")
+    pair = F.explode(with_excerpts(F.concat(margin, "text", margin), pairs_in)).alias("pair")
     parts = F.split("pair", " ")
     counts = (
         contexts.select("key", pair)

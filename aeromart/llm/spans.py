@@ -14,6 +14,30 @@ from pyspark.sql import functions as F
 
 from aeromart.llm.corpus import let
 
+_BLOCK_CHARACTERS = 256
+
+# The text from a start to an exclusive end.
+Excerpt = Callable[[Column, Column], Column]
+
+
+def with_excerpts(text: Column, body: Callable[[Excerpt], Column]) -> Column:
+    """``body(excerpt)``, where an excerpt costs its own length however deep in the text it lies.
+
+    ``substring`` counts code points from the start each time, so the text is first cut into blocks.
+    """
+    size = _BLOCK_CHARACTERS
+
+    def of_blocks(blocks: Column) -> Column:
+        def excerpt(start: Column, end: Column) -> Column:
+            length = F.greatest(end - start, F.lit(0))
+            first, count = (start / size).cast("int") + 1, (length / size).cast("int") + 2
+            around = F.array_join(F.slice(blocks, first, count), "")
+            return F.substring(around, start % size + 1, length)
+
+        return body(excerpt)
+
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}+"), 0), of_blocks)
+
 
 def located(text: Column, pattern: str) -> Column:
     """The ``start``, ``end`` and ``value`` of each match of a pattern that is never empty."""
@@ -38,21 +62,17 @@ def replaced(text: Column, spans: Column, stand_in: Callable[[Column, Column], C
     The length is that of the part which no earlier span covers. A wholly covered span is skipped.
     """
 
-    def rewrite(characters: Column, reach: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            length = F.greatest(end - start, F.lit(0))
-            return F.array_join(F.slice(characters, start + 1, length), "")
-
+    def rewrite(excerpt: Excerpt, reach: Column) -> Column:
         def piece(span: Column, i: Column) -> Column:
             length = span["end"] - F.greatest(span["start"], reach[i])
-            before = between(reach[i], span["start"])
+            before = excerpt(reach[i], span["start"])
             return F.when(length > 0, F.concat(before, stand_in(span, length)))
 
-        tail = between(F.element_at(reach, -1), F.size(characters))
+        tail = excerpt(F.element_at(reach, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, piece), ""), tail)
 
     ends = running(F.array_prepend(spans["end"], 0), F.greatest)
-    rewritten = let(F.split(text, ""), lambda chars: let(ends, lambda reach: rewrite(chars, reach)))
+    rewritten = with_excerpts(text, lambda cut: let(ends, lambda reach: rewrite(cut, reach)))
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
 

@@ -28,6 +28,7 @@ TRICKY = [
     "4111 1111 1111 1111 and 4111-1111-1111-1112 and 4111  1111 1111 1111",
     "+1 (555) 010-9999) +1555 ++378282246310005 +1 555 010 9999 12345",
     "192.0.2.1@192.0.2.1",
+    "😀\n" * 250 + "Quillon 192.0.2.7 Zembla" + " \U0001d518" * 200,
 ]
 
 
