@@ -1,12 +1,15 @@
 """Packing documents into training sequences with little padding.
 
 :func:`cut` makes pieces no longer than a sequence, :func:`pack` gives each its place, and
-:func:`assemble` joins their ids. Ids travel as little-endian unsigned 32-bit integers.
+:func:`assemble` joins their ids. :func:`pack_documents` does the first two together. Ids travel as
+little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations
 
+import json
 from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -16,21 +19,53 @@ from pyspark.sql import functions as F
 
 from aeromart.llm.batches import batch_function, binaries
 from aeromart.llm.corpus import unboxed, whole_text
-from aeromart.llm.packing_plan import Recipe, recipes
+from aeromart.llm.packing_plan import Recipe, further_cuts, recipes
 from aeromart.llm.scratch import stored
 from aeromart.llm.tokenizing import encoder_per_worker
 
 WINDOW = 2048
+MAX_PADDING = 0.01
 ID_BYTES = 4
 _SLICE_SIZE = 1 << 21
 _SLOT_COLUMNS = ("length", "first_rank", "pieces", "copies", "first_sequence", "first_offset")
 
 
+def pack_documents(
+    documents: DataFrame,
+    tokenizer_path: Path | str,
+    separator: int,
+    window: int = WINDOW,
+    max_padding: float = MAX_PADDING,
+    carry: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
+    """:func:`cut` and :func:`pack`, cutting further only where padding would exceed that share.
+
+    That takes a second pass over the texts, and happens when a few awkward lengths dominate.
+    ``carry`` may trade the pieces' columns for others before they are stored, but for ``length``.
+    """
+
+    def pieces(cuts: Mapping[int, Sequence[int]]) -> tuple[DataFrame, np.ndarray]:
+        return _counted(carry(cut(documents, tokenizer_path, separator, window, cuts)), window)
+
+    rows, histogram = pieces({})
+    plan = recipes(histogram)
+    if cuts := further_cuts(histogram, plan, max_padding):
+        rows, histogram = pieces(cuts)
+        plan = recipes(histogram)
+    return _placed(rows, plan)
+
+
 def cut(
-    documents: DataFrame, tokenizer_path: Path | str, separator: int, window: int = WINDOW
+    documents: DataFrame,
+    tokenizer_path: Path | str,
+    separator: int,
+    window: int = WINDOW,
+    cuts: Mapping[int, Sequence[int]] | None = None,
 ) -> DataFrame:
     """Encode each text, end it with the ``separator`` id, and cut it every ``window`` ids.
 
+    The last piece is also cut at the places that ``cuts`` has for its length.
+
     Returns ``doc_id``, ``start``, ``length``, ``ids`` and ``doc_tokens`` per piece, and no other
     input column. A null or empty text is the separator alone, and a long one gives full pieces and
     a rest. Rows with a repeated or null id are documents like any other.
@@ -45,21 +80,24 @@ def cut(
 
     encoded = batch_function(lambda: kernel, "binary", whole_text(), slice_size=_SLICE_SIZE)
     start, tokens = F.col("start"), F.col("doc_tokens")
+    starts = F.sequence(F.lit(0), tokens - 1, F.lit(window))
+    if cuts:
+        rest = (tokens - 1) % window + 1
+        places = F.from_json(F.lit(json.dumps(cuts)), "map<string,array<int>>")[rest.cast("string")]
+        further = F.transform(places, lambda place: tokens - rest + place)
+        starts = F.coalesce(F.concat(starts, further), starts)
+    ends = F.array_append(F.array_remove(starts, 0), tokens)
     return (
         documents.select("doc_id", encoded.alias("ids"))
         .withColumn("doc_tokens", (F.octet_length("ids") / ID_BYTES).cast("long"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), tokens - 1, F.lit(window))))
-        .select(
-            "doc_id",
-            "start",
-            F.least(tokens - start, F.lit(window)).alias("length"),
-            F.substring("ids", start * ID_BYTES + 1, F.lit(window * ID_BYTES)).alias("ids"),
-            "doc_tokens",
-        )
+        .select("*", F.inline(F.zip_with(starts, ends, lambda a, b: F.struct(a, b - a))))
+        .toDF("doc_id", "ids", "doc_tokens", "start", "length")
+        .withColumn("ids", F.substring("ids", start * ID_BYTES + 1, F.col("length") * ID_BYTES))
+        .select("doc_id", "start", "length", "ids", "doc_tokens")
     )
 
 
-def pack(pieces: DataFrame, window: int = WINDOW, depth: int = 3, bins: int = 512) -> DataFrame:
+def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     Only the histogram of ``length`` is planned on (see :func:`packing_plan.recipes`). The n-th
@@ -67,24 +105,8 @@ def pack(pieces: DataFrame, window: int = WINDOW, depth: int = 3, bins: int = 51
     a hash of the row, and identical rows each get a slot. Pieces of null or zero length take no
     room and are left out. A negative length or one over the window is a ``ValueError``.
     """
-    length = F.col("length").cast("long")
-    rows = pieces.where(length != 0).select(length.alias("length"), F.struct("*").alias("row"))
-    rows = stored(rows, "pieces")
-    valid = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
-    histogram = np.zeros(window + 1, np.int64)
-    for size, count in rows.groupBy(valid).count().collect():
-        histogram[size] = count
-    if histogram[0]:
-        raise ValueError(f"{histogram[0]} pieces do not fit a window of {window}")
-
-    slots = _slots(pieces.sparkSession, recipes(histogram, depth, bins))
-    place = F.col("rank") - F.col("first_rank")
-    placed = _ranked(rows).join(F.broadcast(slots), "length")
-    return unboxed(
-        placed.where(place.between(0, F.col("pieces") - 1)),
-        sequence_id=F.col("first_sequence") + F.call_function("div", place, F.col("copies")),
-        offset=F.col("first_offset") + place % F.col("copies") * F.col("length"),
-    )
+    rows, histogram = _counted(pieces, window)
+    return _placed(rows, recipes(histogram))
 
 
 def assemble(packed: DataFrame, window: int = WINDOW, padding: int = 0) -> DataFrame:
@@ -104,6 +126,30 @@ def assemble(packed: DataFrame, window: int = WINDOW, padding: int = 0) -> DataF
     )
 
 
+def _counted(pieces: DataFrame, window: int) -> tuple[DataFrame, np.ndarray]:
+    """The pieces, stored, and their number for each length."""
+    length = F.col("length").cast("long")
+    rows = pieces.where(length != 0).select(length.alias("length"), F.struct("*").alias("row"))
+    rows = stored(rows, "pieces")
+    valid = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
+    histogram = np.zeros(window + 1, np.int64)
+    for size, count in rows.groupBy(valid).count().collect():
+        histogram[size] = count
+    if histogram[0]:
+        raise ValueError(f"{histogram[0]} pieces do not fit a window of {window}")
+    return rows, histogram
+
+
+def _placed(rows: DataFrame, plan: list[Recipe]) -> DataFrame:
+    place = F.col("rank") - F.col("first_rank")
+    placed = _ranked(rows).join(F.broadcast(_slots(rows.sparkSession, plan)), "length")
+    return unboxed(
+        placed.where(place.between(0, F.col("pieces") - 1)),
+        sequence_id=F.col("first_sequence") + F.call_function("div", place, F.col("copies")),
+        offset=F.col("first_offset") + place % F.col("copies") * F.col("length"),
+    )
+
+
 def _ranked(rows: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, in salted groups since one length may dominate."""
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -14,8 +14,11 @@ import numpy as np
 # The lengths that share a sequence, and the number of such sequences.
 Recipe = tuple[tuple[int, ...], int]
 
+DEPTH = 3
+BINS = 512
 
-def recipes(histogram: np.ndarray, depth: int, bins: int) -> list[Recipe]:
+
+def recipes(histogram: np.ndarray, depth: int = DEPTH, bins: int = BINS) -> list[Recipe]:
     """Use every piece once. ``histogram[n]`` counts those of length n, from 0 to the window.
 
     Lengths are rounded up into at most ``bins`` classes. Non-negative least squares finds how
@@ -37,6 +40,28 @@ def recipes(histogram: np.ndarray, depth: int, bins: int) -> list[Recipe]:
     return plan
 
 
+def further_cuts(histogram: np.ndarray, plan: list[Recipe], padding: float) -> dict[int, list[int]]:
+    """Where to cut pieces of each length so that padding falls to that share; empty if it has.
+
+    No plan helps if, say, most pieces are just over half a window. The pieces in loosely filled
+    sequences then give up parts of half a window, then of a quarter and so on, which pack exactly.
+    """
+    window, unit = len(histogram) - 1, len(histogram) - 1
+    bounds = {int(length): [0, int(length)] for length in np.flatnonzero(histogram)}
+    while unit := unit // 2:
+        spare = sum((window - sum(lengths)) * repeats for lengths, repeats in plan)
+        if spare < window * (1 + padding * sum(repeats for _, repeats in plan)):
+            break
+        loose = {n for lengths, _ in plan if sum(lengths) < (1 - padding) * window for n in lengths}
+        finer = np.zeros_like(histogram)
+        for length, places in bounds.items():
+            if length - places[-2] in loose:
+                places[-1:] = [*range(places[-2] + unit, length, unit), length]
+            np.add.at(finer, np.diff(places), histogram[length])
+        plan = recipes(finer)
+    return {length: places[1:-1] for length, places in bounds.items() if len(places) > 2}
+
+
 def filling_combinations(sizes: Sequence[int], capacity: int, depth: int) -> np.ndarray:
     """Each multiset of up to ``depth`` sizes that sums to the capacity, padded with zeros."""
     present = set(sizes)

@@ -78,9 +78,13 @@ def sequence_packing(
 
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of some documents, with a checksum in place of the ids."""
-    pieces = packing.cut(documents, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), SEPARATOR_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return packing.pack_documents(
+        documents,
+        tokenizer_file(PACKING_TOKENIZER, tokenizer_dir),
+        SEPARATOR_ID,
+        carry=lambda pieces: pieces.select("doc_id", "start", "length", checksum, "doc_tokens"),
+    )
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

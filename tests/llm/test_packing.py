@@ -54,6 +54,18 @@ def test_a_dominant_length_and_identical_pieces_are_all_placed(spark):
         packing.pack(pieces, window=4)
 
 
+def test_copies_of_an_awkward_length_are_cut_further_instead_of_padded(spark):
+    rows = [(n, "word " * (1_100 if n % 3 else 2_748)) for n in range(300)]
+    path = tokenizer_file(queries.PACKING_TOKENIZER)
+    packed = packing.pack_documents(corpus(spark, rows), path, separator=1)
+    joined = defaultdict(bytes)
+    for doc_id, start, length, ids in tuples(packed, "doc_id", "start", "length", "ids"):
+        assert (4 * start, 4 * length) == (len(joined[doc_id]), len(ids))
+        joined[doc_id] += ids
+    assert joined == {piece[0]: piece[3] for piece in _expected_pieces(rows, 10_000)}
+    assert np.mean(_sequence_lengths(packed, 2048)) > 0.985 * 2048
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     def piece(sequence, offset, *ids):
         return sequence, offset, len(ids), np.array(ids, "<u4").tobytes()
