@@ -221,6 +221,15 @@ def test_pollen_meets_its_citys_weather_without_multiplying(spark):
     ]
 
 
+def test_cities_are_ranked_on_complete_days_and_ties_go_by_name(spark):
+    towns = {1: "B", 2: "A", 3: "A", 4: "C", 5: "D"}
+    levels = {1: 20.0, 2: 10.0, 3: 30.0, 4: 5.0, 5: 99.0}
+    rows = [reading(time, levels[n], station=n) for n in levels for time in clock_hours(MONDAY)]
+    register = building.register(spark, {f"air_quality:{n}": town for n, town in towns.items()})
+    ranking = cities.city_daily_ranking(measurements(spark, rows[:-1]), register, top=2)
+    assert tuples(ranking.drop("observed_date")) == [("A", 1, 2, 20.0), ("B", 2, 1, 20.0)]
+
+
 def test_a_sensor_is_compared_with_the_mean_of_the_others(spark):
     levels = {1: [1.0, 3.0], 2: [2.0, 6.0], 3: [4.0, 4.0, 9.0]}
     times = clock_hours(MONDAY)
