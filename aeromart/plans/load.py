@@ -104,7 +104,7 @@ class Load:
     def report(self) -> None:
         """Store the findings outside any warehouse, as a dry run must."""
         self.findings_path = report_findings(self.findings(), "findings of the load").path
-        self._report_failures()
+        self._announce_failures(self.findings_path)
 
     def store(self, warehouse: Warehouse, now: datetime) -> None:
         """Upsert the batch and store the findings, and only then append one audit row per run.
@@ -125,7 +125,8 @@ class Load:
             announce(stored, "findings of the load", report.path)
 
         def account() -> None:
-            concurrently(warehouse.spark, partial(record, self.findings()), self._report_failures)
+            steps = partial(record, self.findings()), partial(self._announce_failures, audit.path)
+            concurrently(warehouse.spark, *steps)
 
         report, audit, outages = warehouse.load_findings, warehouse.audit, []
         try:
@@ -140,10 +141,10 @@ class Load:
     def _counts(self) -> DataFrame:
         return self._copy(payloads.payload_counts(self._elements), "payload-counts")
 
-    def _report_failures(self) -> None:
+    def _announce_failures(self, path: str) -> None:
         complaint = message("%s in batch %s: %s", "source_key", "batch_id", "message")
         failures = self.run_summaries.where(F.col("status") == runs.FAILED)
-        report_findings(failures.select(complaint.alias("message")), "runs failed validation")
+        announce(failures.select(complaint.alias("message")), "runs failed validation", path)
 
     def _copy(self, rows: DataFrame, label: str) -> DataFrame:
         folder = self._copies.enter_context(scratch_folder(rows.sparkSession, label))
