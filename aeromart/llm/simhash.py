@@ -91,7 +91,9 @@ def deduplicate(
     members = _classified(rows, shingle_words, max_distance, tree_size)
     firsts = members.where(F.col("key.doc_id").eqNullSafe(F.col("class_id")))
     keepers = firsts.groupBy("root").agg(F.min("key").alias("key"))
-    return unboxed(rows.join(keepers, "key", "left_semi").dropDuplicates(["key"]))
+    # With keys of the very same type, the join's shuffle also serves to drop identical rows.
+    rows = rows.withColumn("key", F.col("key").cast(keepers.schema["key"].dataType))
+    return unboxed(rows.join(keepers, "key").dropDuplicates(["key"]))
 
 
 def links(values: DataFrame, radius: int, tree_size: int, store: Store) -> DataFrame:
