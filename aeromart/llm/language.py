@@ -49,7 +49,7 @@ def train(
 
     Texts are hashed to that many seats, each of which goes to the least hash. Passages from all
     over the chosen texts fill an exemplar of at most ``exemplar_bytes``. Many languages share
-    ``all_exemplar_bytes`` instead, which bounds the model: a task needs about 200 bytes of memory
+    ``all_exemplar_bytes`` instead, which bounds the model: a task needs about 100 bytes of memory
     for each. Rows with a null language or without a letter teach nothing, and copies count once.
     """
     lang, text = F.col("lang").cast("string"), whole_text()

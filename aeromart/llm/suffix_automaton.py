@@ -40,31 +40,39 @@ def build(exemplar: bytes) -> np.ndarray:
 class Matcher:
     """Cuts texts into the longest phrases that the exemplar holds, one table look-up per byte.
 
-    Where an edge is missing, the table notes a new phrase in its lowest bit and continues as state
-    0 would. A byte that the exemplar lacks is a phrase of its own.
+    Where an edge is missing a new phrase starts, and a byte that the exemplar lacks is a phrase of
+    its own. Most states have a single edge, so their rows of the table overlap; a cell belongs to
+    the asking state if it is labelled with the byte asked for.
     """
 
     def __init__(self, edges: np.ndarray) -> None:
         states, symbols, targets = edges.T
         alphabet = np.unique(symbols)
-        width, between_phrases = len(alphabet) + 2, int(targets.max(initial=0)) + 1
-        self._columns = np.ones(256, np.uint8)
-        self._columns[ord(FILLER)], self._columns[alphabet] = 0, np.arange(2, width)
-        self._start = between_phrases * width
+        width, between_phrases = len(alphabet) + 1, int(targets.max(initial=0)) + 1
+        self._columns = np.zeros(256, np.int32)
+        self._columns[alphabet] = np.arange(1, width)
 
-        restart = np.full(width, self._start, np.int32)
-        restart[self._columns[symbols[states == 0]]] = targets[states == 0] * width
-        table = np.tile(restart << 1 | 1, (between_phrases + 1, 1))
-        table[states, self._columns[symbols]] = (targets * width) << 1
-        table[:, 0] = self._start << 1
-        self._table = table.ravel()
+        branches = np.bincount(states, minlength=between_phrases + 1) > 1
+        group = np.zeros(len(branches), np.int32)
+        group[states] = np.where(branches[states], width, self._columns[symbols])
+        order, rows = np.argsort(group, kind="stable"), np.empty_like(group)
+        room = np.where(branches[order], width, 1)
+        rows[order] = np.cumsum(room) - room + group[order] * width
+
+        cells, size = rows[states] + self._columns[symbols], rows.max() + width
+        self._labels, self._targets = np.zeros(size, np.uint8), np.zeros(size, np.int32)
+        self._labels[cells], self._targets[cells] = symbols, rows[targets]
+        self._start = rows[between_phrases]
+        self._restarts = np.full(256, self._start)
+        self._restarts[symbols[states == 0]] = rows[targets[states == 0]]
 
     def phrases(self, texts: np.ndarray) -> np.ndarray:
         """The number of phrases in each column of a matrix of bytes."""
-        states = np.full(texts.shape[1], self._start, np.int32)
-        counts = np.zeros_like(states)
-        for row in texts:
-            entries = self._table.take(states + self._columns.take(row))
-            counts += entries & 1
-            states = entries >> 1
+        rows = np.full(texts.shape[1], self._start)
+        counts = np.zeros_like(rows)
+        for symbols in texts:
+            cells = rows + self._columns.take(symbols)
+            is_new = self._labels.take(cells) != symbols
+            counts += is_new & (symbols != ord(FILLER))
+            rows = np.where(is_new, self._restarts.take(symbols), self._targets.take(cells))
         return counts
