@@ -42,4 +42,5 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
 def test_a_run_packs_every_clean_document(spark, tmp_path, rows):
     corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert tuples(packed, "doc_id") == [row[:1] for row in rows]
+    whole = packed.groupBy("doc_id").agg(F.sum("length") == F.max("doc_tokens"))
+    assert tuples(whole) == [(doc_id, True) for doc_id, *_ in rows]
