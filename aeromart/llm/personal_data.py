@@ -124,7 +124,7 @@ def find(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
         blanked = replaced(text, F.col("spans"), lambda _, length: F.repeat(F.lit(" "), length))
         contexts = store(flagged.select("key", "spans", blanked.alias("text")), "contexts")
         telling = store(_telling_terms(documents, contexts, policy, store), "telling-terms")
-        terms = stored(_term_spans(contexts, telling, policy), "term-spans")
+        terms = stored(_term_spans(contexts, telling, policy, store), "term-spans")
 
     merged = F.sort_array(F.concat("spans", F.coalesce("term_spans", F.array().cast(_SPANS))))
     personal = flagged.join(terms, "key", "left").select("row", merged.alias("spans"))
@@ -230,15 +230,25 @@ def _co_occurrences(contexts: DataFrame, policy: Policy) -> DataFrame:
     return counts.where(F.col("texts") >= policy.min_texts).drop("texts")
 
 
-def _term_spans(contexts: DataFrame, telling: DataFrame, policy: Policy) -> DataFrame:
-    """Per document: where it has a term that discloses one of its own entities."""
+def _term_spans(contexts: DataFrame, telling: DataFrame, policy: Policy, store: Store) -> DataFrame:
+    """Per document: where it has a term that discloses one of its own entities.
+
+    A term is judged once per document, so a list that repeats a word beside each of its addresses
+    does not pair every use of the word with every address.
+    """
     words = contexts.select("key", F.explode(located(F.col("text"), _TERM)).alias("word"))
     words = words.withColumn("term", F.xxhash64(F.lower("word.value")))
+    frequent = heaviest(telling, ["term"], "with_term")
+    uses = join_hot_apart(words, telling.select("term"), frequent, "left_semi")
+    uses = store(uses.groupBy("key", "term").agg(F.collect_set("word").alias("words")), "term-uses")
+
     small = telling.where(F.size("disclosed") <= _BROADCAST_ENTITIES_PER_TERM)
-    hits = join_hot_apart(words, telling, heaviest(small, ["term"], "with_term"))
-    hits = hits.select("key", "word", F.inline("disclosed"))
+    hits = join_hot_apart(uses.drop("words"), telling, heaviest(small, ["term"], "with_term"))
+    hits = hits.select("key", "term", F.inline("disclosed"))
     hits = hits.join(_mentions(contexts), ["key", "entity"], "left_semi")
-    worst = hits.groupBy("key", "word").agg(F.max("disclosure").alias("disclosure"))
+    worst = hits.groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
+
+    hidden = uses.join(worst, ["key", "term"]).withColumn("word", F.explode("words"))
     kind = F.when(F.col("disclosure") >= policy.remove_from, REMOVED).otherwise(GENERALISED)
     spans = F.collect_list(_span(F.col("word"), kind, len(KINDS))).alias("term_spans")
-    return worst.groupBy("key").agg(spans)
+    return hidden.groupBy("key").agg(spans)

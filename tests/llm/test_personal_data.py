@@ -112,6 +112,12 @@ def test_long_runs_and_very_many_entities_take_no_quadratic_time(spark):
     assert tuples(result, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_a_word_beside_every_address_of_a_long_list_is_judged_once(spark):
+    listing = "".join(f"Quillon u{n}@mail.example;" for n in range(30_000))
+    result = personal_data.sanitise(corpus(spark, [(1, listing), (2, prose(2))]))
+    assert tuples(result, "doc_id", "text") == [(1, " [EMAIL];" * 30_000), (2, prose(2))]
+
+
 def test_no_documents_give_no_rows(spark):
     assert personal_data.sanitise(corpus(spark, [])).isEmpty()
 
