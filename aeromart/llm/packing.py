@@ -7,9 +7,9 @@ little-endian unsigned 32-bit integers.
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aeromart.llm.batches import batch_function, binaries
+from aeromart.llm.batches import batch_function, binaries, lists, offsets_of
 from aeromart.llm.corpus import unboxed, whole_text
 from aeromart.llm.packing_plan import Recipe, further_cuts, recipes
 from aeromart.llm.scratch import stored
@@ -27,6 +27,7 @@ WINDOW = 2048
 MAX_PADDING = 0.01
 ID_BYTES = 4
 _SLICE_SIZE = 1 << 21
+_PIECE = {"start": "long", "length": "long", "ids": "binary", "doc_tokens": "long"}
 _SLOT_COLUMNS = ("length", "first_rank", "pieces", "copies", "first_sequence", "first_offset")
 
 
@@ -76,25 +77,17 @@ def cut(
     def kernel(texts: pa.Array) -> pa.Array:
         ids, offsets = encoder()(texts)
         ended = np.insert(ids.astype("<u4"), offsets[1:], separator)
-        return binaries(ended, ID_BYTES * (offsets + np.arange(len(offsets))))
-
-    encoded = batch_function(lambda: kernel, "binary", whole_text(), slice_size=_SLICE_SIZE)
-    start, tokens = F.col("start"), F.col("doc_tokens")
-    starts = F.sequence(F.lit(0), tokens - 1, F.lit(window))
-    if cuts:
-        rest = (tokens - 1) % window + 1
-        places = F.from_json(F.lit(json.dumps(cuts)), "map<string,array<int>>")[rest.cast("string")]
-        further = F.transform(places, lambda place: tokens - rest + place)
-        starts = F.coalesce(F.concat(starts, further), starts)
-    ends = F.array_append(F.array_remove(starts, 0), tokens)
-    return (
-        documents.select("doc_id", encoded.alias("ids"))
-        .withColumn("doc_tokens", (F.octet_length("ids") / ID_BYTES).cast("long"))
-        .select("*", F.inline(F.zip_with(starts, ends, lambda a, b: F.struct(a, b - a))))
-        .toDF("doc_id", "ids", "doc_tokens", "start", "length")
-        .withColumn("ids", F.substring("ids", start * ID_BYTES + 1, F.col("length") * ID_BYTES))
-        .select("doc_id", "start", "length", "ids", "doc_tokens")
-    )
+        tokens = np.diff(offsets) + 1
+        places = [_piece_starts(count, window, cuts or {}) for count in tokens.tolist()]
+        starts, counts = np.fromiter(chain(*places), np.int64), [len(own) for own in places]
+        bounds = np.append(starts + offsets_of(tokens)[:-1].repeat(counts), len(ended))
+        parts = [starts, np.diff(bounds), binaries(ended, ID_BYTES * bounds), tokens.repeat(counts)]
+        return lists(pa.StructArray.from_arrays(parts, list(_PIECE)), offsets_of(counts))
+
+    # Cutting after the explode would copy all ids of a text into each of its pieces first.
+    layout = f"array<struct<{', '.join(map(':'.join, _PIECE.items()))}>>"
+    pieces = batch_function(lambda: kernel, layout, whole_text(), slice_size=_SLICE_SIZE)
+    return documents.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline("pieces"))
 
 
 def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -126,6 +119,11 @@ def assemble(packed: DataFrame, window: int = WINDOW, padding: int = 0) -> DataF
     )
 
 
+def _piece_starts(tokens: int, window: int, cuts: Mapping[int, Sequence[int]]) -> list[int]:
+    *full, last = range(0, tokens, window)
+    return [*full, last, *[last + place for place in cuts.get(tokens - last, ())]]
+
+
 def _counted(pieces: DataFrame, window: int) -> tuple[DataFrame, np.ndarray]:
     """The pieces, stored, and their number for each length."""
     length = F.col("length").cast("long")

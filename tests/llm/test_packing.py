@@ -46,6 +46,14 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark):
     assert _sequence_lengths(packed, 256)
 
 
+def test_a_text_of_millions_of_tokens_takes_no_quadratic_time(spark):
+    path = tokenizer_file(queries.PACKING_TOKENIZER)
+    pieces = packing.cut(corpus(spark, [(1, "a " * 3_200_000)]), path, separator=1, window=64)
+    (*_, full, _), (*_, separator, _) = _expected_pieces([(1, "a " * 64)], 64)
+    found = pieces.groupBy("length", "ids").agg(F.count_distinct("start"), F.max("start"))
+    assert tuples(found) == [(1, separator, 1, 3_200_000), (64, full, 50_000, 3_199_936)]
+
+
 def test_a_dominant_length_and_identical_pieces_are_all_placed(spark):
     pieces = frame(spark, "length int", zip([5] * 300 + [3] * 100 + [None, 0]))
     assert sum(_sequence_lengths(packing.pack(pieces, window=13), 13)) == 1_800
