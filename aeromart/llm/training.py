@@ -35,18 +35,23 @@ def sparse_vectors(indices: np.ndarray, values: np.ndarray, offsets: np.ndarray)
 
 
 def labelled_sample(inputs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """The distinct inputs of at most ``max_rows`` labelled ids, with ``label``, in shards.
+    """At most ``max_rows`` distinct inputs with their ``label``, in shards.
 
     ``inputs`` has ``doc_id`` and whatever the model reads. Ids are chosen by hash, and that bound
     is what lets them be broadcast. Labels other than 0 and 1, and null ids, are ignored; an id
-    with both labels counts as 1. Copies count once, so that no text can dominate the fit.
+    with both labels counts as 1. An id with several inputs gives the one of least hash, and copies
+    count once, so that no id or text can dominate the fit.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).cast("double").isin(0, 1))
     verdicts = known.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    sample = inputs.join(F.broadcast(chosen), "doc_id").drop("doc_id").distinct()
-    sample = sample.withColumn("order", F.xxhash64("*"))
-    return sample.repartitionById(SHARDS, F.pmod("order", F.lit(SHARDS)).cast("int"))
+    rows = inputs.join(F.broadcast(chosen), "doc_id")
+    fields = rows.drop("doc_id").columns
+    example = F.struct(F.xxhash64(*fields).alias("order"), *fields)
+    sample = rows.groupBy("doc_id").agg(F.min(example).alias("example")).select("example.*")
+    sample = sample.withColumn("shard", F.pmod("order", F.lit(SHARDS)).cast("int"))
+    # Copies fall into one shard, so dropping them takes no further shuffle.
+    return sample.repartitionById(SHARDS, F.col("shard")).distinct()
 
 
 @contextmanager
