@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from aeromart.llm import vantage_tree
-from aeromart.llm.scratch import stored
+from aeromart.llm.scratch import stored, stored_in_turn, working_tables
 
 SHARD_ROWS = 8_192
-BLOCK_ROWS = 2_048
+BLOCK_ROWS = SHARD_ROWS
 RELAXATION = 4.0
 _INDEX = """
     dimensions int, shard long, vec_id long, embedding array<double>, position long, radius double
@@ -52,13 +52,16 @@ def search(
     With ``relaxation`` 1 the search is exact; a greater factor prunes more and may miss some
     neighbours. Scores are always exact inner products in double precision, and ties go to the
     smaller id. A query with fewer candidates gets them all, and an empty input gives no rows.
-    A task holds one tree and one block of about ``block_rows`` queries at a time.
+
+    Blocks of about ``block_rows`` queries are answered one after another, each by all trees at
+    once. A task holds one tree and one block, and with blocks as large as shards the shuffle files
+    stay near three times the index, however many queries there are.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
-    asked, blocks = _dealt(queries, "block", block_rows)
+    spark, (asked, blocks) = index.sparkSession, _dealt(queries, "block", block_rows)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def search_tree(tree: pa.Table, block: pa.Table) -> pa.Table:
         if not tree.num_rows or not block.num_rows:
@@ -70,15 +73,21 @@ def search(
         asking = np.repeat(asking, best.filled.sum(axis=1))
         return _hits(asking, best.ids[best.filled], best.scores[best.filled])
 
-    def in_cells(rows: DataFrame, name: str, count: int) -> GroupedData:
-        numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-        cell = ["dimensions", "shard", "block"]
-        return rows.withColumn(name, numbers).repartition(tasks, *cell).groupBy(*cell)
-
-    cells = in_cells(index, "block", blocks).cogroup(in_cells(asked, "shard", shards))
-    hits = cells.applyInArrow(search_tree, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def by_tree(rows: DataFrame) -> GroupedData:
+        return rows.repartition(tasks, "dimensions", "shard").groupBy("dimensions", "shard")
+
+    def nearest(block: DataFrame) -> DataFrame:
+        every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1)))
+        searches = by_tree(index).cogroup(by_tree(block.withColumn("shard", every_shard)))
+        hits = searches.applyInArrow(search_tree, "query_id long, vec_id long, score double")
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = hits.withColumn("rank", F.row_number().over(best_first))
+        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    with working_tables() as store:
+        asked = store(asked, "vector-queries")
+        answers = (nearest(asked.where(F.col("block") == number)) for number in range(blocks))
+        return stored_in_turn(spark, answers, "neighbours")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromart.runtime import materialize, materialized
+from aeromart.runtime import materialize, materialized, scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -20,6 +20,20 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label, compression="zstd")
 
 
+def stored_in_turn(spark: SparkSession, parts: Iterable[DataFrame], label: str) -> DataFrame:
+    """Like :func:`stored` for a union of one or more parts, with one part's shuffles at a time."""
+    path = scratch_folder(spark, label).path
+    for part in parts:
+        append(part, path)
+    return spark.read.parquet(path)
+
+
+def append(rows: DataFrame, path: str) -> None:
+    """Add rows to a Parquet folder, and free the shuffle files that made them."""
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path, mode="append", compression="zstd")
+
+
 @contextmanager
 def working_tables() -> Iterator[Store]:
     """A function like :func:`stored` whose tables go when the ``with`` block ends."""

@@ -62,6 +62,8 @@ def test_no_vectors_give_no_rows(spark):
     nothing = _vectors(spark, [])
     found = neighbours.search(neighbours.build_index(nothing), _vectors(spark, [(1, [1.0])]))
     assert found.isEmpty() and neighbours.recall(found, found) == 1
+    index = neighbours.build_index(_vectors(spark, [(1, [1.0])]))
+    assert neighbours.search(index, nothing).isEmpty()
 
 
 def test_the_report_finds_nine_in_ten_true_neighbours(spark, sample):
