@@ -138,33 +138,53 @@ def duplicate_classes(
         return stored(classes.select("doc_id", "class_id"), "signature-classes")
 
 
-def _bucket_entries(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
-    """File each set under its rarest signatures, in its own length partition and the next.
+def _prefixes(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
+    """Each set's signatures that can be the rarest which it shares with a set like it.
 
-    Two sets that reach the threshold share one of the rarest ``1 - threshold`` of each. An entry
-    also has its bucket's size ``n`` and one of its sets as ``pivot``.
+    If one is, neither set's rarer signatures, ``skipped`` in number, are in the other. The two then
+    reach the threshold only if each has skipped no more than the other's ``leeway``.
     """
     uses = sets.select("node", F.explode("signatures").alias("signature"))
     counts = store(uses.groupBy("signature").count(), "signature-counts")
     uses = join_hot_apart(uses, counts, heaviest(counts, ["signature"], "count"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("by_rarity")
-    size = F.size("by_rarity")
-    rarest = F.slice("by_rarity", 1, size - F.ceil(size * (threshold - _SLACK)) + 1)
-    partition = length_partition(size, threshold).alias("partition")
-    prefixes = uses.groupBy("node").agg(by_rarity).select("node", partition, F.inline(rarest))
+    ranked = uses.groupBy("node").agg(by_rarity, F.count("*").alias("size"))
+    ranked = ranked.select("node", "size", F.posexplode("by_rarity").alias("skipped", "use"))
+    size = F.col("size")
+    leeway = F.floor((size - F.col("skipped")) / (threshold * (1 - _SLACK))) - size
+    return ranked.where((leeway >= 0) & (F.col("use.count") > 1)).select(
+        "node",
+        "use.signature",
+        length_partition(size, threshold).alias("partition"),
+        "skipped",
+        leeway.alias("leeway"),
+    )
+
+
+def _bucket_entries(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
+    """File each set under its :func:`_prefixes`, in its own length partition and the next.
+
+    An entry also has its bucket's size ``n``, and as ``pivot`` the set that has skipped least. A
+    set without leeway even for the pivot is left out, so pages that share only a template, and too
+    little of it to be linked, are never paired.
+    """
     bucket = F.explode(F.array(*[F.xxhash64("signature", F.col("partition") + i) for i in (0, 1)]))
-    entries = prefixes.where(F.col("count") > 1).select("node", bucket.alias("bucket"))
-    entries = store(entries, "bucket-entries")
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
+    entries = _prefixes(sets, threshold, store).withColumn("bucket", bucket)
+    entries = store(entries.drop("signature", "partition"), "bucket-entries")
+    buckets = entries.groupBy("bucket").agg(
+        F.min(F.struct("skipped", "node"))["node"].alias("pivot"),
+        F.min("skipped").alias("least_skipped"),
+        F.count("*").alias("n"),
+    )
     buckets = store(buckets.where(F.col("n") > 1), "shared-buckets")
     shared = join_hot_apart(entries, buckets, heaviest(buckets, ["bucket"], "n"))
-    return store(shared, "shared-entries")
+    return store(shared.where(F.col("leeway") >= F.col("least_skipped")), "shared-entries")
 
 
 def _pairs_across_classes(entries: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
     """Pair the sets outside a bucket's largest class with its sets of any other class."""
     rooted = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = store(rooted.select("bucket", "node", "root", "n"), "rooted-entries")
+    rooted = store(rooted.drop("pivot", "least_skipped"), "rooted-entries")
     largest = F.max_by("root", F.struct("count", "root")).alias("largest")
     leaders = rooted.groupBy("bucket", "root").count().groupBy("bucket")
     leaders = store(leaders.agg(largest, F.sum("count").alias("size")), "leading-classes")
@@ -174,12 +194,13 @@ def _pairs_across_classes(entries: DataFrame, roots: DataFrame, store: Store) ->
     outside = outside.where(F.col("root") != F.col("largest")).select(
         "bucket",
         F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-        F.col("node").alias("outsider"),
-        F.col("root").alias("own_root"),
+        F.struct("node", "root", "skipped", "leeway").alias("outsider"),
     )
     sliced = rooted.withColumn("slice", F.pmod("node", slices))
-    pairs = sliced.join(outside, ["bucket", "slice"]).where(F.col("root") != F.col("own_root"))
-    return pairs.select(F.least("node", "outsider"), F.greatest("node", "outsider"))
+    pairs = sliced.join(outside, ["bucket", "slice"]).where(
+        "root != outsider.root AND skipped <= outsider.leeway AND outsider.skipped <= leeway"
+    )
+    return pairs.select(F.least("node", "outsider.node"), F.greatest("node", "outsider.node"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float, store: Store) -> DataFrame:
