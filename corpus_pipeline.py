@@ -3,16 +3,25 @@
 Each stage takes a session, all that the stage before it kept, and the folder of input tables. All
 but the last return the columns they were given. Null, empty and long texts, repeated rows and
 extra columns are treated as each stage's operator describes, and no documents give no rows.
+
+:func:`run` reports the layout of the sequences. :func:`prepare`, which is also what this file does
+as a script, keeps every stage's corpus and writes the sequences' token ids.
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.llm import language, personal_data, queries, simhash, substrings
+from aeromart.llm import language, packing, personal_data, queries, simhash, substrings
 from aeromart.llm.corpus import set_aside, unboxed
 from aeromart.llm.scratch import stored, working_tables
+from aeromart.llm.stages import StageResult, run_resumably
+from aeromart.llm.tokenizing import tokenizer_file
+from aeromart.runtime import build_session
 
 MIN_LANGUAGE_SCORE = 0.05
 
@@ -67,8 +76,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stored(last_stage(spark, docs, sf_dir), last_name)
 
 
+def prepare(
+    spark: SparkSession, folder: str, output: str, tokenizer_dir: str | None = None
+) -> list[StageResult]:
+    """Write each stage's corpus into ``output``, then the packed pieces and the whole sequences.
+
+    Called again after a stop, it goes on after the last finished stage.
+    """
+    tokenizer = tokenizer_file(queries.PACKING_TOKENIZER, tokenizer_dir)
+    stages = [
+        *[(name, partial(stage, spark, sf_dir=folder)) for name, stage in STAGES[:-1]],
+        ("pieces", lambda docs: packing.pack_documents(docs, tokenizer, queries.SEPARATOR_ID)),
+        ("sequences", packing.assemble),
+    ]
+    return run_resumably(queries.read_table(spark, folder, "documents"), stages, output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where the stages are kept; name it again to resume")
+    parser.add_argument("--tokenizer-dir", help="the tokenizer files, by default in TOKENIZER_DIR")
+    arguments = parser.parse_args()
+    for result in prepare(build_session(), **vars(arguments)):
+        print(f"{result.name}: {result.rows} rows in {result.path}")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
