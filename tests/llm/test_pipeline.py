@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from aeromart.llm import queries
+from aeromart.llm.tokenizing import tokenizer_file
 from tests.building import tuples
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 
@@ -44,3 +48,19 @@ def test_a_run_packs_every_clean_document(spark, tmp_path, rows):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     whole = packed.groupBy("doc_id").agg(F.sum("length") == F.max("doc_tokens"))
     assert tuples(whole) == [(doc_id, True) for doc_id, *_ in rows]
+
+
+def test_the_prepared_sequences_hold_the_tokens_of_the_cleaned_corpus(spark, tmp_path):
+    corpus(spark, CLEAN + PLANTED).write.parquet(str(tmp_path / "documents.parquet"))
+    results = corpus_pipeline.prepare(spark, str(tmp_path), str(tmp_path / "prepared"))
+    assert [result.rows for result in results[:4]] == [34, 33, 32, 32]
+
+    cleaned, pieces, sequences = [spark.read.parquet(result.path) for result in results[3:]]
+    ids = {n: np.frombuffer(data, "<u4") for n, data in tuples(sequences, "sequence_id", "ids")}
+    layout = tuples(pieces, "doc_id", "start", "sequence_id", "offset", "length")
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.PACKING_TOKENIZER)))
+    for doc_id, text in tuples(cleaned, "doc_id", "text"):
+        parts = [ids[n][at : at + length] for owner, _, n, at, length in layout if owner == doc_id]
+        expected = [*tokenizer.encode(text, add_special_tokens=False).ids, queries.SEPARATOR_ID]
+        assert np.concatenate(parts).tolist() == expected
+    assert corpus_pipeline.prepare(spark, str(tmp_path), str(tmp_path / "prepared")) == results
