@@ -1,4 +1,8 @@
-"""CSV files that keep their text exactly: hand-kept lists and loose side data."""
+"""CSV files that keep their text exactly: hand-kept lists and loose side data.
+
+Large files are split over tasks. Only where a field holds a line break can no task tell where a
+record starts, and each file is then read from its beginning.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +10,11 @@ import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"'}
+_STRICT = {"mode": "FAILFAST", "enforceSchema": False}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -19,7 +25,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files with declared types. A wrong header or an unreadable field is an error."""
-    return _reader(spark).options(mode="FAILFAST", enforceSchema=False).csv(path, schema=schema)
+    return _reader(spark, path).csv(path, schema, **_STRICT)
 
 
 def register_csv(
@@ -29,16 +35,24 @@ def register_csv(
 
     Whole numbers get 64 bits, and ``text_columns`` stay text even if they look like numbers.
     """
-    schema = StructType()
-    for field in _reader(spark).csv(path, inferSchema=True).schema:
+    reader, schema = _reader(spark, path), StructType()
+    for field in reader.csv(path, inferSchema=True).schema:
         inferred = LongType() if field.dataType == IntegerType() else field.dataType
         schema.add(field.name, StringType() if field.name in text_columns else inferred)
-    rows = read_csv(spark, path, schema)
+    rows = reader.csv(path, schema, **_STRICT)
     rows.createOrReplaceTempView(view)
     return rows
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
     # With the default null marker, a quoted empty text would be read as null too.
     unused_marker = uuid.uuid4().hex
-    return spark.read.options(**_DIALECT, multiLine=True, nullValue=unused_marker)
+    whole_files = not _lines_are_records(spark, path)
+    return spark.read.options(**_DIALECT, multiLine=whole_files, nullValue=unused_marker)
+
+
+def _lines_are_records(spark: SparkSession, path: str) -> bool:
+    """False if a line leaves a quote open, or is only white space, which a split read skips."""
+    line = F.col("value")
+    is_open = F.regexp_count(line, F.lit('"')) % 2 == 1
+    return spark.read.text(path).where(is_open | line.rlike(r"\A[\x00-\x20]+\z")).isEmpty()
