@@ -6,7 +6,8 @@ is not enough if a name or a place beside one identifies it. Following Sánchez
 
     disclosure = log(P(entity | term) / P(entity)) / -log P(entity)
 
-It is 0 for an unrelated term and 1 for a term that never occurs without the entity.
+It is 0 for an unrelated term and 1 for a term that never occurs without the entity. Probabilities
+are shares of documents, however far apart in one the term and the entity stand.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ _SPANS = f"array<{_SPAN}>"
 _LETTERS = r"\p{L}\p{M}"
 _TERM = f"[{_LETTERS}]++"
 _BROADCAST_ENTITIES_PER_TERM = 64
+_MIN_TEXTS_APART = 2
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -37,9 +39,12 @@ _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 class Policy:
     """When a term gives an entity away.
 
-    The two co-occur if the term lies within ``context_characters`` of the entity, and must do so
-    in ``min_texts`` different texts. Most entities occur once, and a rare name beside one does
-    identify it, so one text is enough by default. Ask for more to spare harmless rare words.
+    The two co-occur in every document that holds both, and must do so in ``min_texts`` different
+    texts. Most entities occur once, and a rare name beside one does identify it, so one text is
+    enough by default. Ask for more to spare harmless rare words.
+
+    One text alone cannot tell a name from its other one-off words, so a pair that no second text
+    holds counts only if the term lies within ``context_characters`` of the entity.
     """
 
     generalise_from: float = 0.8
@@ -123,7 +128,8 @@ def find(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     with working_tables() as store:
         blanked = replaced(text, F.col("spans"), lambda _, length: F.repeat(F.lit(" "), length))
         contexts = store(flagged.select("key", "spans", blanked.alias("text")), "contexts")
-        telling = store(_telling_terms(documents, contexts, policy, store), "telling-terms")
+        telling = _telling_terms(documents, flagged, contexts, policy, store)
+        telling = store(telling, "telling-terms")
         terms = stored(_term_spans(contexts, telling, policy, store), "term-spans")
 
     merged = F.sort_array(F.concat("spans", F.coalesce("term_spans", F.array().cast(_SPANS))))
@@ -183,29 +189,87 @@ def _mentions(contexts: DataFrame) -> DataFrame:
     return contexts.select("key", F.explode(entities).alias("entity"))
 
 
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
+
+
 def _telling_terms(
-    documents: DataFrame, contexts: DataFrame, policy: Policy, store: Store
+    documents: DataFrame, flagged: DataFrame, contexts: DataFrame, policy: Policy, store: Store
 ) -> DataFrame:
     """Per term hash: the entities that it discloses beyond the policy, and how far."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(_TERM), 0))
-    terms = documents.select(F.explode(words).alias("word"))
+    total = documents.count()
+    terms = documents.select(F.explode(_words(whole_text())).alias("word"))
     terms = terms.groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("with_term"))
     terms = store(terms.where(F.col("with_term") >= policy.min_texts), "term-counts")
     entities = _mentions(contexts).groupBy("entity").agg(F.count("*").alias("with_entity"))
     entities = store(entities.where(F.col("with_entity") >= policy.min_texts), "entity-counts")
 
-    pairs = store(_co_occurrences(contexts, policy), "co-occurrences")
+    recurring = _recurring_pairs(flagged, terms, total, policy, store)
+    pairs = _adjacent_pairs(contexts, policy).unionByName(recurring).groupBy("entity", "term")
+    pairs = store(pairs.agg(F.max("with_both").alias("with_both")), "co-occurrences")
     pairs = join_hot_apart(pairs, entities, heaviest(entities, ["entity"], "with_entity"))
     pairs = join_hot_apart(pairs, terms, heaviest(terms, ["term"], "with_term"))
-    information = F.log(F.lit(documents.count()) / F.col("with_entity"))
+    information = F.log(F.lit(total) / F.col("with_entity"))
     disclosure = 1 + F.try_divide(F.log(F.col("with_both") / F.col("with_term")), information)
     telling = pairs.withColumn("disclosure", disclosure).where(disclosure >= policy.generalise_from)
     disclosed = F.collect_list(F.struct("entity", "disclosure")).alias("disclosed")
     return telling.groupBy("term", "with_term").agg(disclosed)
 
 
-def _co_occurrences(contexts: DataFrame, policy: Policy) -> DataFrame:
-    """In how many documents each term stands near each entity."""
+def _recurring_pairs(
+    flagged: DataFrame, terms: DataFrame, total: int, policy: Policy, store: Store
+) -> DataFrame:
+    """How many documents hold both a term and an entity, for the pairs that several texts hold.
+
+    ``with_both`` is at most ``with_entity``, so a term in more documents than the entity's
+    ``ceiling`` cannot reach the policy's threshold, and the two are never paired.
+    """
+    min_texts = max(policy.min_texts, _MIN_TEXTS_APART)
+    rarity = F.pow(F.lit(total) / F.col("with_entity"), 1.0 - policy.generalise_from)
+    mentions = _recurring_mentions(flagged, min_texts, store)
+    mentions = mentions.withColumn("ceiling", F.ceil(F.col("with_entity") * rarity))
+
+    highest = mentions.groupBy("text_hash").agg(F.max("ceiling").alias("highest"))
+    texts = flagged.select("key.text_hash", "row.text").dropDuplicates(["text_hash"])
+    words = texts.join(highest, "text_hash").withColumn("word", F.explode(_words(whole_text())))
+    words = words.select("text_hash", "highest", F.xxhash64("word").alias("term"))
+    words = join_hot_apart(words, terms, heaviest(terms, ["term"], "with_term"))
+    words = words.where(F.col("with_term").between(min_texts, F.col("highest")))
+    counts = (
+        words.join(mentions, "text_hash")
+        .where("with_term <= ceiling")
+        .groupBy("entity", "term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+    )
+    return counts.where(F.col("texts") >= min_texts).drop("texts")
+
+
+def _recurring_mentions(flagged: DataFrame, min_texts: int, store: Store) -> DataFrame:
+    """Per distinct text: its ``copies``, and each of its entities that ``min_texts`` texts hold.
+
+    Entities in the very same texts are disclosed alike, so one stands for them all. Otherwise two
+    editions of a directory would pair its every name with its every address.
+    """
+    mentions = _mentions(flagged).select("key.text_hash", "entity").groupBy("text_hash", "entity")
+    mentions = store(mentions.agg(F.count("*").alias("copies")), "mentions")
+    digest = F.struct(F.bit_xor("text_hash"), F.bit_xor(F.xxhash64("text_hash"))).alias("digest")
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"), digest)
+        .where(F.col("texts") >= min_texts)
+        .groupBy("digest", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+    )
+    entities = store(entities.drop("digest"), "recurring-entities")
+    mentions = join_hot_apart(mentions, entities, heaviest(entities, ["entity"], "with_entity"))
+    return store(mentions, "recurring-mentions")
+
+
+def _adjacent_pairs(contexts: DataFrame, policy: Policy) -> DataFrame:
+    """In how many documents each term stands near each entity.
+
+    For a pair that one text alone holds, these are all the documents with both.
+    """
     reach = policy.context_characters + 1
     whole_term = F.lit(f"(?<=[^{_LETTERS}]){_TERM}(?=[^{_LETTERS}])")
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
+from itertools import product
 
 import regex
 
@@ -22,6 +23,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 RANKS = [*PATTERNS, "generalised", "removed"]
+BODY = "and so on " * 20
 TRICKY = [
     "😀 é a@b.example+c@d.example.@e.example x@y",
     "192.0.2.1.5 0192.000.2.255 192.0.2.256 1.2.3 9.192.0.2.1.1.1.1",
@@ -49,7 +51,8 @@ def _entities(text):
 
 def _brute_force(texts, policy=Policy()):
     """All spans of each text."""
-    with_term, with_entity, with_both, parsed = Counter(), Counter(), Counter(), []
+    with_term, with_entity, beside, parsed = Counter(), Counter(), Counter(), []
+    holders = defaultdict(list)
     for text in texts:
         blanked, mentions = list(text), []
         for kind, start, end in (spans := _entities(text)):
@@ -58,18 +61,21 @@ def _brute_force(texts, policy=Policy()):
             mentions.append(((kind, name), start, end))
         words = [(m[0].lower(), *m.span()) for m in regex.finditer(r"[\pL\pM]+", "".join(blanked))]
         reach, named = policy.context_characters, {entity for entity, *_ in mentions}
-        with_term.update(set(regex.findall(r"[\pL\pM]+", text.lower())))
+        with_term.update(terms := set(regex.findall(r"[\pL\pM]+", text.lower())))
         with_entity.update(named)
-        with_both.update(
+        for pair in product(named, terms):
+            holders[pair].append(text)
+        beside.update(
             {(e, w) for e, s, t in mentions for w, a, b in words if max(s - a, b - t) <= reach}
         )
         parsed.append((spans, named, words))
+    with_both = {pair: len(held) for pair, held in holders.items() if len(set(held)) > 1}
     for spans, named, words in parsed:
         for word, start, end in words:
             disclosures = [
                 1 + math.log(n / with_term[word]) / math.log(len(texts) / with_entity[entity])
                 for entity in named
-                if (n := with_both[entity, word]) and with_term[word]
+                if (n := with_both.get((entity, word), beside[entity, word])) and with_term[word]
             ]
             if (worst := max(disclosures, default=0)) >= policy.generalise_from:
                 spans.append((RANKS[4 + (worst >= policy.remove_from)], start, end))
@@ -105,6 +111,49 @@ def test_a_name_that_identifies_an_address_is_hidden_with_it(spark):
     }
 
 
+def _sanitised(spark, texts, policy=Policy()):
+    """The texts as they come out of a corpus in which only the words of ``BODY`` are common."""
+    documents = corpus(spark, enumerate([*texts, *[BODY] * 300]))
+    result = personal_data.sanitise(documents, policy)
+    return [text for _, text in tuples(result, "doc_id", "text")][: len(texts)]
+
+
+def test_a_distant_term_is_hidden_if_two_different_texts_pair_it_with_the_address(spark):
+    letters = [f"Quillon {word} {BODY} qz@mail.example" for word in ("once", "only")]
+    copies = [f"Zembla {BODY} 192.0.2.1"] * 2
+    assert _sanitised(spark, letters + copies) == [
+        f" once {BODY} [EMAIL]",
+        f" only {BODY} [EMAIL]",
+        *[f"Zembla {BODY} [IP]"] * 2,
+    ]
+
+
+def test_every_document_with_both_counts_towards_a_near_term(spark):
+    texts = ["Quillon qz@mail.example", *[f"Quillon {BODY} qz@mail.example"] * 9]
+    texts += ["Zembla zembla@mail.example", *["zembla@mail.example"] * 9]
+    expected = [" [EMAIL]", *[f" {BODY} [EMAIL]"] * 9, " [EMAIL]", *["[EMAIL]"] * 9]
+    assert _sanitised(spark, texts) == expected
+    assert _sanitised(spark, texts, Policy(min_texts=3))[0] == "Quillon [EMAIL]"
+
+
+def test_spans_equal_brute_force_when_addresses_recur(spark):
+    chance = random.Random(0)
+    addresses = [f"192.0.2.{n} " * (n < 40) for n in range(60) for _ in range(1 + 20 // (n + 1))]
+    texts = [f"{prose(n, 40)} {''.join(chance.choices(addresses, k=2))}" for n in range(200)]
+    texts += chance.choices(texts, k=40)
+    result = personal_data.find(corpus(spark, enumerate(texts)))
+    found = tuples(result, "doc_id", "spans.kind", "spans.start", "spans.end")
+    assert [list(zip(*fields)) for _, *fields in found] == list(_brute_force(texts))
+
+
+def test_two_editions_of_a_directory_do_not_pair_every_name_with_every_address(spark):
+    names = ["q" + "".join(letters) for letters in product("abcdefghijkl", repeat=4)]
+    addresses = "".join(f"{n}@mail.example;" for n in range(len(names)))
+    editions = [f"{n} {','.join(names)} {BODY} {addresses}" for n in (1, 2)]
+    hidden = f"{',' * (len(names) - 1)} {BODY} {'[EMAIL];' * len(names)}"
+    assert _sanitised(spark, editions) == [f"1 {hidden}", f"2 {hidden}"]
+
+
 def test_long_runs_and_very_many_entities_take_no_quadratic_time(spark):
     texts = ["7" * 500_000, "a" * 500_000 + " @", "x@" + "a." * 200_000, "192.0.2.1, " * 20_000]
     result = personal_data.sanitise(corpus(spark, enumerate(texts)), Policy(min_texts=2))
