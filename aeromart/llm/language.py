@@ -79,12 +79,13 @@ def train(
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` from the whole text alone, without a shuffle.
+    """Add ``lang_pred``, ``score`` and ``fit`` from the whole text alone, without a shuffle.
 
     The score is the share of bits that the winner saves against the runner-up, or against spelling
     out every byte if there is none. It is near 0 for a text that suits several languages or none.
+    The fit tells those apart: it is the share that the winner saves against spelling out.
     Ties go to the first language in alphabetical order. A null text, a text without a letter and a
-    model without languages give ``und`` and 0. Repeated rows get the same answer.
+    model without languages give ``und`` and zeros. Repeated rows get the same answer.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
     phrase_bits = np.log2(np.array(model.exemplar_bytes) + 1.0) + _PHRASE_LENGTH_BITS
@@ -105,12 +106,13 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
             best, second = np.sort(costs, axis=0)[:2]
             has_letter = np.array([any(map(str.isalpha, text.decode())) for text in spelt])
             winners = names[np.where(has_letter, costs.argmin(axis=0), -1)]
-            fields = [pa.array(winners, pa.string()), has_letter * (1 - best / second)]
-            return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
+            savings = [has_letter * (1 - best / other) for other in (second, spelling_out)]
+            fields = [pa.array(winners, pa.string()), *savings]
+            return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "fit"])
 
         return kernel
 
-    result = batch_function(prepare, "lang_pred string, score double", whole_text())
+    result = batch_function(prepare, "lang_pred string, score double, fit double", whole_text())
     return with_fields(documents, result)
 
 

@@ -24,15 +24,19 @@ from aeromart.llm.tokenizing import tokenizer_file
 from aeromart.runtime import build_session
 
 MIN_LANGUAGE_SCORE = 0.05
+# Phrases of two bytes on average. Sharing no more than an alphabet gives shorter ones.
+GOOD_LANGUAGE_FIT = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those that suit no one language of the ``lang`` labels.
+    """Drop texts without a letter, and those that suit no language of the ``lang`` labels.
 
+    A text stays if it fits a language well, even if another fits as well, or if one stands out.
     If no document has a label, no language is known and none stays.
     """
     identified = language.identify(set_aside(docs), language.train(docs))
-    return unboxed(identified.where(F.col("score") >= MIN_LANGUAGE_SCORE), text=F.col("text"))
+    is_known = (F.col("fit") >= GOOD_LANGUAGE_FIT) | (F.col("score") >= MIN_LANGUAGE_SCORE)
+    return unboxed(identified.where(is_known), text=F.col("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

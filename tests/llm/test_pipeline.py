@@ -42,6 +42,15 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert tuples(packed.where("start = 0"), "doc_id") == tuples(docs, "doc_id")
 
 
+def test_a_text_that_suits_two_languages_stays_and_a_foreign_one_goes(spark, tmp_path):
+    shared = prose(1, 12, "east")
+    rows = [*CLEAN, (1, shared, "north"), (2, shared, "south")]
+    # Made up for the test: a foreign script, and known letters in an order no language has.
+    foreign = [(3, "ελληνικά κείμενα " * 9, None), (4, "gkzmdpvc" * 20, None)]
+    kept = corpus_pipeline.keep_known_languages(spark, corpus(spark, rows + foreign), str(tmp_path))
+    assert tuples(kept, "doc_id", "text", "lang") == sorted(rows)
+
+
 @pytest.mark.parametrize("rows", [[], CLEAN], ids=["empty", "clean"])
 def test_a_run_packs_every_clean_document(spark, tmp_path, rows):
     corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
