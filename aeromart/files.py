@@ -26,10 +26,6 @@ class Folder:
         entries = self._fs.listStatus(self._child(name)) if self.has(name) else []
         return [entry.getPath().getName() for entry in entries]
 
-    def file_sizes(self, pattern: str) -> list[int]:
-        """The bytes in each file that matches a glob pattern."""
-        return [entry.getLen() for entry in self._fs.globStatus(self._child(pattern)) or []]
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

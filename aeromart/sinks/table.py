@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import time
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
@@ -175,12 +176,13 @@ class Table:
     def compact(self) -> list[str]:
         """Rewrite the periods that lie in several small files, and name them. No row changes."""
         before = self.snapshot()
+        files, sizes = self._files_and_bytes()
 
         def is_scattered(folders: list[str]) -> bool:
             if len(folders) == 1 and _MERGED in folders[0]:
                 return False
-            sizes = [size for folder in folders for size in self._file_sizes(folder)]
-            return len(sizes) > 1 and sum(sizes) < len(sizes) * SMALL_FILE_BYTES
+            count = sum(files[folder] for folder in folders)
+            return count > 1 and sum(sizes[folder] for folder in folders) < count * SMALL_FILE_BYTES
 
         periods = [period for period, folders in before.folders.items() if is_scattered(folders)]
         if periods:
@@ -214,9 +216,10 @@ class Table:
 
     def file_counts(self) -> tuple[int, int]:
         """The number of data files in storage, and how many of them the table no longer uses."""
-        used = sum(len(self._file_sizes(folder)) for folder in self.snapshot().used_folders())
-        stored = len(self._file_sizes(f"*/{_PERIOD}=*" if self.dated_by else "*"))
-        return stored, stored - used
+        used = self.snapshot().used_folders()
+        files, _ = self._files_and_bytes()
+        stored = sum(files.values())
+        return stored, stored - sum(files[folder] for folder in used)
 
     def _snapshot(self, version: int) -> Snapshot:
         if not version:
@@ -296,8 +299,18 @@ class Table:
         names = self.folder.names_in(f"data/{write}")
         return {n.partition("=")[2]: f"{write}/{n}" for n in names if n.startswith(_PERIOD)}
 
-    def _file_sizes(self, folder: str) -> list[int]:
-        return self.folder.file_sizes(f"data/{folder}/*.parquet")
+    def _files_and_bytes(self) -> tuple[Counter[str], Counter[str]]:
+        """Totals per folder. As binary files none is opened, and those without rows count."""
+        files, sizes = Counter(), Counter()
+        if self.folder.has("data"):
+            reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+            stored = reader.load(f"{self.path}/data", "binaryFile").select("_metadata.*")
+            layout = f"[^/]+/{_PERIOD}=[^/]+" if self.dated_by else "[^/]+"
+            folders = stored.groupBy(F.regexp_extract("file_path", f"/data/({layout})/[^/]+$", 1))
+            for folder, count, size in folders.agg(F.count("*"), F.sum("file_size")).collect():
+                if folder:
+                    files[folder], sizes[folder] = count, size
+        return files, sizes
 
     def _date(self, rows: DataFrame) -> Column:
         is_instant = rows.schema[self.dated_by].dataType == TimestampType()

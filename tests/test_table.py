@@ -98,6 +98,18 @@ def test_an_append_rewrites_nothing_and_maintenance_merges_once(spark, tmp_path)
     assert tuples(table.read()) == [(number,) for number in range(1, 6)]
 
 
+def test_files_are_sized_without_a_listing_call_per_folder(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path / "a log"))
+    for rows in (0, 1, 2):
+        table.append(spark.range(rows, numPartitions=1))
+    asked, child = [], table.folder._child
+    monkeypatch.setattr(table.folder, "_child", lambda name: asked.append(name) or child(name))
+
+    assert table.file_counts() == (3, 0)
+    assert table.compact() == ["all"] and table.file_counts() == (4, 3)
+    assert not [name for name in asked if name.startswith("data/")]
+
+
 def test_storage_stays_bounded_over_many_upserts(spark, table):
     for hour in range(1, 7):
         table.upsert(measurements(spark, [reading(f"2026-03-01 0{hour}:00")]))
