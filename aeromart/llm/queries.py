@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aeromart.llm import (
     byte_bpe,
+    hard_negatives,
     language,
     neighbours,
     packing,
@@ -18,7 +19,9 @@ from aeromart.llm import (
     quality,
     simhash,
     substrings,
+    token_counts,
     toxicity,
+    vector_codes,
 )
 from aeromart.llm.corpus import whole_text, words
 from aeromart.llm.tokenizing import tokenizer_file
@@ -26,6 +29,7 @@ from aeromart.llm.training import fold
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
 SEPARATOR_ID = 1
 FLAG_FROM = 0.3
 
@@ -127,6 +131,32 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code of 16 bytes, its error and its label's, and a digest of the codebooks."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    compressed = vector_codes.compress(vectors)
+    return vector_codes.with_label_error(compressed.codes).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(compressed.digest()).alias("codebooks_sha256"),
+    )
+
+
+def document_token_counts(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has more than 1,024 tokens."""
+    rules = token_counts.CountingRules.from_file(tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
+    return token_counts.count(_texts(spark, folder), rules).drop("text")
+
+
+def training_triplets(vectors: DataFrame) -> DataFrame:
+    """For each vector whose id is divisible by 100, five positives with ten hard negatives each."""
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 

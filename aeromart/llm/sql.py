@@ -22,3 +22,70 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed
            AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
+
+_GRID_VECTORS = """
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS v
+    FROM embeddings
+    WHERE list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))
+"""
+
+_NEAREST_ENTRIES = """
+    SELECT vec_id, label, part, point, entry,
+           list_sum(list_transform(point, lambda x, i: (x - centre[i]) * (x - centre[i]))) AS error
+    FROM points JOIN {codebooks} USING (part)
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY error, entry) = 1
+"""
+
+_MOVED_ENTRIES = """
+    SELECT part, entry, coalesce(mean, centre) AS centre
+    FROM {codebooks} LEFT JOIN (
+        SELECT part, entry, list(component ORDER BY place) AS mean
+        FROM (
+            SELECT part, entry, place, floor(sum(point[place]) / count(*))::BIGINT AS component
+            FROM (SELECT *, generate_subscripts(point, 1) AS place FROM {assigned})
+            GROUP BY ALL)
+        GROUP BY ALL
+    ) USING (part, entry)
+"""
+
+COMPRESSED_VECTORS_SQL = f"""
+WITH grid AS ({_GRID_VECTORS}),
+points AS (
+    SELECT vec_id, label, part, v[part * len(v) // 16 + 1 : (part + 1) * len(v) // 16] AS point
+    FROM grid, range(16) AS parts(part)
+), seeds AS (
+    SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry, point AS centre
+    FROM points QUALIFY entry < 64
+), first_choice AS ({_NEAREST_ENTRIES.format(codebooks="seeds")}),
+moved_once AS ({_MOVED_ENTRIES.format(codebooks="seeds", assigned="first_choice")}),
+second_choice AS ({_NEAREST_ENTRIES.format(codebooks="moved_once")}),
+moved_twice AS ({_MOVED_ENTRIES.format(codebooks="moved_once", assigned="second_choice")}),
+codes AS (
+    SELECT vec_id, label, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+           sum(error)::BIGINT AS error
+    FROM ({_NEAREST_ENTRIES.format(codebooks="moved_twice")}) GROUP BY ALL
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(array_to_string(centre, ','), ',' ORDER BY part, entry))
+        FROM moved_twice) AS codebooks_sha256
+FROM codes
+"""
+
+TRAINING_TRIPLETS_SQL = f"""
+WITH grid AS ({_GRID_VECTORS} AND label IS NOT NULL),
+scored AS (
+    SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS is_alike,
+           list_inner_product(a.v::DOUBLE[], c.v::DOUBLE[])::BIGINT AS score
+    FROM grid AS a JOIN grid AS c ON a.vec_id % 100 = 0 AND a.vec_id <> c.vec_id
+), positives AS (
+    FROM scored WHERE is_alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT
+           AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives AS p JOIN scored AS n USING (anchor_id)
+WHERE NOT n.is_alike AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score
+QUALIFY rank <= 10
+"""

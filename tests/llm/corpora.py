@@ -6,6 +6,7 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ SYLLABLES = {
 CLASHING = """
     row key runs result node root mask order label rank salt spans score ids starts term entity
     signatures fingerprint n_words kept_text lang_pred features count shard block position a b
+    code error state depths total label_error planes bands anchor_id n_bytes n_tokens over_limit
 """.split()
 
 
@@ -70,6 +72,12 @@ def labels(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, f"doc_id long, {name} int", rows)
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of an id, a vector and perhaps a label, among many columns with clashing names."""
+    vectors = frame(spark, "vec_id long, embedding array<double>, label int", rows).coalesce(3)
+    return vectors.withColumns({name: F.lit("own") for name in CLASHING if name != "label"})
+
+
 def ordered(rows: Iterable[tuple]) -> list[tuple]:
     """Sorted as ``tuples`` sorts."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
@@ -78,3 +86,9 @@ def ordered(rows: Iterable[tuple]) -> list[tuple]:
 def sample_rows(folder: Path, table: str = "documents", *columns: str) -> list[tuple]:
     chosen = pq.read_table(folder / f"{table}.parquet").select(columns or ["doc_id", "text"])
     return list(zip(*[column.to_pylist() for column in chosen.columns]))
+
+
+def sql_rows(folder: Path, table: str, statement: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        return ordered(connection.sql(statement).fetchall())
