@@ -15,17 +15,31 @@ class Folder:
         self._root = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, and absolute."""
+        return self._fs.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
     def has_match(self, pattern: str) -> bool:
         return bool(self._fs.globStatus(self._child(pattern)))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The entries, at any one depth, whose names match a glob pattern; in order."""
+        entries, depth = self._fs.globStatus(self._child(pattern)) or [], pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries)
+
     def names_in(self, name: str) -> list[str]:
         """The entries of a subfolder; none if it is missing."""
         entries = self._fs.listStatus(self._child(name)) if self.has(name) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder; 0 if it is missing."""
+        return self._fs.getContentSummary(self._child(name)).getLength() if self.has(name) else 0
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart import schemas
@@ -20,13 +20,16 @@ def dim_station(register: DataFrame) -> DataFrame:
     return register.withColumn("is_default", parse_flag(F.col("is_default")))
 
 
-def daily_inventory(measurements: DataFrame) -> DataFrame:
+def daily_inventory(measurements: DataFrame, bucket: Column | None = None) -> DataFrame:
     """Each day's ``row_count`` per source, and in other rows per indicator and name.
 
     It stands in for the measurements, at a small fraction of their size, wherever all of history
-    is needed: in :func:`dim_date`, :func:`dim_indicator` and the row counts of sources.
+    is needed: in :func:`dim_date`, :func:`dim_indicator` and the row counts of sources. Given
+    the ``bucket`` of a source, no row spans two, so that each bucket can be counted again alone.
     """
     day = ["observed_at", "source_type"]
+    if bucket is not None:
+        measurements, day = measurements.withColumn("bucket", bucket), [*day, "bucket"]
     by_source, by_name = ["station_id"], ["indicator_code", "indicator_name"]
     return (
         measurements.withColumn("observed_at", midnight(observed_date()))

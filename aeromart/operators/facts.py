@@ -6,6 +6,8 @@ large a station grows, and a fact can be rebuilt for some dates without reading
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,8 +123,8 @@ def air_quality_profile(measurements: DataFrame) -> DataFrame:
     return _profiled(air_readings(measurements))
 
 
-def _profiled(readings: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*SERIES_DAY).orderBy("observed_at", "local_hour_occurrence")
+def _profiled(readings: DataFrame, series_day: Sequence[str] = SERIES_DAY) -> DataFrame:
+    in_order = Window.partitionBy(*series_day).orderBy("observed_at", "local_hour_occurrence")
     whole_day = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     hours_seen = F.bit_or(clock.hour_bit(F.col("observed_at"))).over(whole_day)
     counted = readings.withColumns(
@@ -145,13 +147,16 @@ def hourly_fact(measurements: DataFrame) -> DataFrame:
     return air_quality_profile(measurements).drop("indicator_name")
 
 
-def clustered_hourly_fact(measurements: DataFrame) -> DataFrame:
-    """The hourly fact for storing: one shuffle serves both its windows and its dated files.
+def clustered_hourly_fact(
+    measurements: DataFrame, partition_columns: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The hourly fact for storing: one shuffle serves both its windows and its partitions' files.
 
     Range partitions are of even size, however the rows are spread over dates and stations.
     """
-    readings = air_readings(measurements).repartitionByRange("observed_date", *SERIES)
-    return _profiled(readings).drop("indicator_name")
+    placed = air_readings(measurements).withColumns(partition_columns or {})
+    order = [*(partition_columns or ()), "observed_date", *SERIES]
+    return _profiled(placed.repartitionByRange(*order), order).drop("indicator_name")
 
 
 def pollen_fact(measurements: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.operators import dimensions, flat
-from aeromart.plans.marts import refresh_inventory, stale_periods
+from aeromart.plans.derived import stale_partitions
+from aeromart.plans.marts import refresh_inventory
 from aeromart.runtime import concurrently, materialize
 from aeromart.schemas import CORE_MEASURES
 from aeromart.sinks.table import Table
@@ -35,7 +36,7 @@ def _refresh(table: Table, fresh: DataFrame, changed: str, source_version: int =
 def refresh_flat_dimensions(warehouse: Warehouse) -> None:
     """Refresh the indicator and datetime dimensions and replace the wind sectors.
 
-    Only the measurements of periods that changed since the last refresh are read.
+    Only the measurements of partitions that changed since the last refresh are read.
     """
 
     def indicators() -> None:
@@ -43,7 +44,7 @@ def refresh_flat_dimensions(warehouse: Warehouse) -> None:
         refresh_indicators(warehouse.flat_indicators, warehouse.inventory.read())
 
     spark, version = warehouse.spark, warehouse.measurements.snapshot().version
-    changed = warehouse.measurements.read(stale_periods(warehouse, warehouse.flat_hours))
+    changed = warehouse.measurements.read(stale_partitions(warehouse, warehouse.flat_hours))
     concurrently(
         spark,
         indicators,

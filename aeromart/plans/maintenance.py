@@ -1,12 +1,22 @@
-"""Keeping storage in check: merging small files and freeing superseded ones."""
+"""Keeping storage in check: merging small files, and accounting for superseded ones."""
 
 from __future__ import annotations
 
+import time
+from bisect import bisect_right
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from aeromart.sinks.table import GRACE, Table
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aeromart.runtime import log
+from aeromart.sinks.partitioning import partition_of
+from aeromart.sinks.table import GRACE, MERGED, Snapshot, Table, read_snapshot
+
+SMALL_FILE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -14,7 +24,7 @@ class Upkeep:
     """What maintenance did to one table. ``superseded_files`` are still in storage afterwards."""
 
     table_name: str
-    merged_periods: int
+    merged_partitions: int
     files_before: int
     files_after: int
     superseded_files: int
@@ -25,12 +35,65 @@ def maintain(tables: Mapping[str, Table], grace: timedelta = GRACE) -> list[Upke
 
     A merge is a write like any other, so a stop loses nothing, and a second run rewrites nothing.
     Only files that these table objects wrote themselves are freed, once they have been superseded
-    for ``grace``. Those of earlier runs stay until you delete the ``unused_folders``.
+    for ``grace``. Those of earlier runs stay, with a warning, until you delete the
+    :func:`unused_folders`; until then a merge adds to the files in storage.
     """
     done = []
     for name, table in tables.items():
-        files_before, _ = table.file_counts()
-        merged = table.compact()
+        files_before, _ = file_counts(table)
+        if scattered := scattered_partitions(table):
+            table.rewrite(scattered)
         table.free(grace)
-        done.append(Upkeep(name, len(merged), files_before, *table.file_counts()))
+        done.append(upkeep := Upkeep(name, len(scattered), files_before, *file_counts(table)))
+        if left := upkeep.superseded_files:
+            log.warning("%s keeps %d superseded file(s); unused-folders lists them", name, left)
     return done
+
+
+def scattered_partitions(table: Table) -> list[str]:
+    """The partitions that lie in several small files, unless a merge has left them so."""
+    files, size = F.count("*"), F.sum("file_size")
+    is_merged = F.bool_and(F.col("folder").contains(MERGED))
+    is_scattered = (files > 1) & (size < files * SMALL_FILE_BYTES) & ~is_merged
+    partitions = _files(table, table.snapshot()).dropna(subset="partition").groupBy("partition")
+    judged = partitions.agg(is_scattered.alias("is_scattered"))
+    return sorted(row.partition for row in judged.where("is_scattered").collect())
+
+
+def file_counts(table: Table) -> tuple[int, int]:
+    """The number of data files in storage, and how many of them the table no longer uses."""
+    files = _files(table, table.snapshot())
+    return tuple(files.agg(F.count("*"), F.count_if(F.isnull("partition"))).first())
+
+
+def unused_folders(table: Table, grace: timedelta = timedelta(0)) -> DataFrame:
+    """The ``path`` and ``bytes`` of each folder superseded or abandoned at least ``grace`` ago."""
+
+    def published_at(version: int) -> float:
+        return read_snapshot(table.folder, version).published_at
+
+    limit, versions = time.time() - grace.total_seconds(), range(table.snapshot().version + 1)
+    first_recent = bisect_right(versions, limit, lo=1, key=published_at)
+    return (
+        _files(table, read_snapshot(table.folder, first_recent - 1))
+        .where(F.isnull("partition") & (F.col("folder") < f"{first_recent:010d}"))
+        .groupBy(F.concat(F.lit(f"{table.path}/data/"), "folder").alias("path"))
+        .agg(F.sum("file_size").alias("bytes"))
+    )
+
+
+def _files(table: Table, snapshot: Snapshot) -> DataFrame:
+    """Each data file's ``folder`` and ``file_size``, and its ``partition`` if the snapshot uses it.
+
+    As binary files none is opened, and those without rows count too.
+    """
+    spark, used = table.spark, sorted(snapshot.used_folders())
+    columns = {"folder": used, "partition": map(partition_of, used)}
+    in_use = spark.createDataFrame(pa.table({n: pa.array(c, "string") for n, c in columns.items()}))
+    if not table.folder.has("data"):
+        return in_use.withColumn("file_size", F.lit(0))
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    stored = reader.load(f"{table.path}/data", "binaryFile").select("_metadata.*")
+    levels = "".join(f"/{name}=[^/]+" for name in table.partitioning.levels)
+    folder = F.regexp_extract("file_path", f"/data/([^/]+{levels})/[^/]+$", 1).alias("folder")
+    return stored.select(folder, "file_size").where("folder != ''").join(in_use, "folder", "left")

@@ -19,20 +19,21 @@ from aeromart.sinks.warehouse import Warehouse
 def quarantine_readings(warehouse: Warehouse, now: datetime | None = None) -> int:
     """Move offending readings, whole and with their reason, to ``quarantine``, and count them.
 
-    Call it after the marts were checked: only periods with a tallied failure or an unlisted station
-    are read. The rows are stored before they are taken out, so a stop in between loses none.
+    Call it after the marts were checked: only partitions with a tallied failure or an unlisted
+    station are read. The rows are stored before they are taken out, so a stop loses none.
     """
     measurements, stations = warehouse.measurements, warehouse.star["dim_station"].read()
     tallies = _with_listing(warehouse.check_tallies.read(), stations)
     suspect = tallies.where((F.col("check_kind") != ROWS) | F.isnull("is_listed"))
-    judged = with_reason(measurements.read(warehouse.check_tallies.periods_of(suspect)), stations)
-    with materialized(judged, "judged") as rows:
+    suspects = measurements.read(warehouse.check_tallies.partitions_of(suspect))
+    with materialized(with_reason(suspects, stations), "judged") as rows:
         offenders = rows.where("reason IS NOT NULL")
-        if periods := measurements.periods_of(offenders):
+        if partitions := measurements.partitions_of(offenders):
             stamped = offenders.withColumn("quarantined_at", F.lit(now or utc_now()))
-            warehouse.quarantine.upsert(stamped, periods=periods)
-            kept = measurements.within(rows.where("reason IS NULL"), periods)
-            measurements.replace(kept, periods=periods)
+            warehouse.quarantine.upsert(stamped, partitions=partitions)
+            is_rewritten = measurements.partitioning.name(rows).isin(*partitions)
+            kept = rows.where(F.isnull("reason") & is_rewritten)
+            measurements.replace(kept, partitions=partitions)
         moved = offenders.count()
     log.info("%d readings were moved to %s", moved, warehouse.quarantine.path)
     return moved

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from aeromart.files import Folder
 from aeromart.runtime import concurrently, scratch_folder
-from aeromart.sinks.warehouse import Warehouse
+from aeromart.sinks.warehouse import Warehouse, layout_for
 from aeromart.sources.extracts import read_extract
 from aeromart.sources.feed import Feed
 from aeromart.sources.seeds import Seeds
@@ -16,13 +17,17 @@ from aeromart.sources.seeds import Seeds
 # The queries run as of a fixed moment, so that their results can be repeated.
 NOW = datetime(2026, 3, 12, 12, 15, tzinfo=timezone.utc)
 TODAY = NOW.date()
-# A scratch copy takes years of history in a few writes, so months make better files than days.
-SCRATCH_PERIOD = "month"
 
 
-def warehouse_copy(spark: SparkSession, folder: str, *names: str) -> Warehouse:
+def scratch_layout(spark: SparkSession, folder: str) -> dict[str, str | int]:
+    """The period and the number of buckets that suit the size of a folder's measurements."""
+    return layout_for(Folder(spark, folder).size_of("measurements.parquet"))
+
+
+def warehouse_copy(spark: SparkSession, folder: str, *names: str, **layout: str | int) -> Warehouse:
     """A new warehouse in scratch space that holds copies of the named extracts."""
-    warehouse = Warehouse.at(spark, scratch_folder(spark, "warehouse").path, period=SCRATCH_PERIOD)
+    root = scratch_folder(spark, "warehouse").path
+    warehouse = Warehouse.at(spark, root, **scratch_layout(spark, folder) | layout)
     tables = {
         "measurements": warehouse.measurements,
         "ingestion_audit": warehouse.audit,
@@ -44,5 +49,16 @@ def warehouse_and_feed(spark: SparkSession, folder: str, *names: str) -> tuple[W
     return warehouse, feed
 
 
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same warehouse as another process would find it, from stored state alone."""
+    return Warehouse(warehouse.spark, warehouse.raw_path, warehouse.mart_path)
+
+
+def new_audit_rows(warehouse: Warehouse, folder: str) -> DataFrame:
+    """The rows of a copy's audit log that the extract does not have."""
+    earlier = read_extract(warehouse.spark, folder, "ingestion_audit")
+    return warehouse.audit.read().join(earlier, "ingestion_audit_id", "left_anti")
+
+
 def register_seeds(spark: SparkSession, folder: str) -> Seeds:
     return Seeds.with_compass(read_extract(spark, folder, "station_register"))

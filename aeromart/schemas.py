@@ -150,6 +150,40 @@ INGESTION_AUDIT = _table(
     created_at=_INSTANT,
 )
 
+RUN_VERDICTS = _table(
+    batch_id=_TEXT,
+    source_key=_TEXT,
+    source_type=_TEXT,
+    station_id=_LONG,
+    window_start=_DATE,
+    window_end=_DATE,
+    rows_read=_LONG,
+    records_upserted=_LONG,
+    duplicate_records=_LONG,
+    split_events=_LONG,
+    status=_TEXT,
+    message=_TEXT,
+)
+
+BACKFILL_CHUNKS = _table(
+    source_key=_TEXT,
+    chunk_start=_DATE,
+    chunk_end=_DATE,
+    attempt=_INT,
+    status=_TEXT,
+    rows_upserted=_LONG,
+)
+
+STREAMED_RANGES = _table(source_key=_TEXT, first_day=_DATE, last_day=_DATE)
+
+SERIES_TOTALS = _table(
+    **{name: _READING[name] for name in SERIES},
+    row_count=_LONG,
+    null_value_rows=_LONG,
+    first_observed_at=_WALL_CLOCK,
+    last_observed_at=_WALL_CLOCK,
+)
+
 _DAY_PROFILE = {
     "is_spring_forward_day": _FLAG,
     "is_autumn_fallback_day": _FLAG,

@@ -10,29 +10,34 @@ from __future__ import annotations
 
 import json
 import time
-from bisect import bisect_left, bisect_right
-from collections import Counter
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType, TimestampType
+from pyspark.sql.types import DateType, StructType
 
 from aeromart.files import Folder, NewFolder
-from aeromart.functions.clock import utc_date
 from aeromart.operators.merging import upserted
 from aeromart.runtime import empty_table
+from aeromart.sinks.partitioning import BUCKET, PERIOD, Partitioning, partition_of, period_of
 
-PERIOD_LENGTHS = ("month", "day")
 # How long a superseded folder is kept for the readers that started before it was replaced.
 GRACE = timedelta(hours=1)
-SMALL_FILE_BYTES = 16 << 20
-_MERGED = "-merged"
-_PERIOD = "period_start"
-_UNDATED = "all"
+MERGED = "-merged"
+
+Partitions = Collection[str] | None
+
+
+class Step(NamedTuple):
+    """One step of a job that repeats its last step after a stop, such as a stream's batch."""
+
+    job: str
+    name: str
 
 
 @dataclass(frozen=True)
@@ -42,23 +47,24 @@ class Snapshot:
     version: int = 0
     schema: dict | None = None
     period: str | None = None
+    buckets: int = 1
     folders: dict[str, list[str]] = field(default_factory=dict)
     written_in: dict[str, int] = field(default_factory=dict)
     source_version: int = 0
+    last_steps: dict[str, str] = field(default_factory=dict)
     published_at: float = 0
 
     def used_folders(self) -> set[str]:
         return {folder for folders in self.folders.values() for folder in folders}
 
-    def periods_written_after(self, version: int) -> list[str]:
-        return sorted(period for period, last in self.written_in.items() if last > version)
+    def written_after(self, version: int) -> list[str]:
+        return sorted(partition for partition, last in self.written_in.items() if last > version)
 
 
 class Table:
-    """A keyed table, optionally partitioned by the month or day of the column ``dated_by``.
+    """A keyed table, optionally with a :class:`Partitioning` by date and by bucket.
 
-    Rows are shuffled into their periods as they are written, unless they come ``clustered`` by
-    date already. Instants are dated in UTC.
+    Rows are shuffled into their partitions as they are written, unless they come ``clustered``.
     """
 
     def __init__(
@@ -70,16 +76,15 @@ class Table:
         key: Sequence[str] = (),
         dated_by: str | None = None,
         period: str = "day",
+        bucket_by: str | None = None,
+        buckets: int = 1,
         clustered: bool = False,
     ) -> None:
-        if period not in PERIOD_LENGTHS:
-            raise ValueError(f"period must be one of {PERIOD_LENGTHS}, not {period!r}")
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
-        self.dated_by = dated_by
-        self.period = period if dated_by else None
+        self.partitioning = Partitioning(dated_by, period if dated_by else None, bucket_by, buckets)
         self.clustered = clustered
         self._own_writes: dict[str, NewFolder] = {}
         self._superseded_at: dict[str, float] = {}
@@ -89,191 +94,155 @@ class Table:
         return Folder(self.spark, self.path)
 
     def snapshot(self) -> Snapshot:
-        snapshot = self._snapshot(_last_version(self.folder))
-        if snapshot.version and not snapshot.period:
+        stored = read_snapshot(self.folder)
+        if stored.version and not stored.period:
             # A table that was created without periods stays that way.
-            self.dated_by = self.period = None
-        if snapshot.version and snapshot.period != self.period:
-            raise ValueError(f"{self.path} is partitioned by {snapshot.period}, not {self.period}")
-        return snapshot
+            self.partitioning = Partitioning()
+        expected = self.partitioning.period, self.partitioning.buckets
+        if stored.version and (stored.period, stored.buckets) != expected:
+            layout = f"{stored.period} and {stored.buckets} bucket(s)"
+            raise ValueError(f"{self.path} is partitioned by {layout}, not by {expected}")
+        return stored
 
     def exists(self) -> bool:
         return self.folder.has(_snapshot_name(1))
 
     def read(
-        self, periods: Collection[str] | None = None, *, date_as: str | None = None
+        self, partitions: Partitions = None, date_as: str | None = None, at: Snapshot | None = None
     ) -> DataFrame:
-        """The current rows, or those of some periods. A missing table reads as empty.
+        """All rows or those of some partitions, now or ``at`` a snapshot. A missing table is empty.
 
         ``date_as`` adds each row's date as a column. With daily periods that is the partition
         column, as a ``dated_by`` of type date is, so a filter on it skips the other days' files.
         """
-        return self._read(self.snapshot(), periods, date_as)
+        return self._read(at or self.snapshot(), partitions, date_as)
 
     def read_dates(self, first: date, last: date, *, date_as: str | None = None) -> DataFrame:
         """The rows dated ``first`` to ``last``, without listing the files of other periods."""
         snapshot = self.snapshot()
-        start = first.replace(day=1) if self.period == "month" else first
-        periods = [p for p in snapshot.folders if start.isoformat() <= p <= last.isoformat()]
-        rows = self._read(snapshot, periods, date_as)
-        return rows.where(self._date(rows).between(first, last))
+        start = first.replace(day=1) if snapshot.period == "month" else first
+        partitions = [p for p in snapshot.folders if str(start) <= period_of(p) <= str(last)]
+        rows = self._read(snapshot, partitions, date_as)
+        return rows.where(self.partitioning.date(rows).between(first, last))
 
     def read_last_written(self) -> DataFrame:
-        """The rows of the periods that changed most recently."""
+        """The rows of the partitions that changed most recently."""
         snapshot = self.snapshot()
         last = max(snapshot.written_in.values(), default=0)
-        return self._read(snapshot, snapshot.periods_written_after(last - 1))
-
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods that these rows fall in; the calendar bounds their number."""
-        if not self.dated_by:
-            return [] if rows.isEmpty() else [_UNDATED]
-        starts = rows.select(self._period_start(rows).alias(_PERIOD)).distinct()
-        periods = [row[0] for row in starts.select(F.col(_PERIOD).cast("string")).collect()]
-        if None in periods:
-            raise ValueError(f"rows for {self.path} must have a value in {self.dated_by}")
-        return periods
-
-    def within(self, rows: DataFrame, periods: Collection[str]) -> DataFrame:
-        """Those of some rows that fall in these periods."""
-        return rows.where(self._period_start(rows).cast("string").isin(*periods))
+        return self._read(snapshot, snapshot.written_after(last - 1))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that these rows fall in; the calendar and the buckets bound them."""
+        names = [name for (name,) in rows.select(self.partitioning.name(rows)).distinct().collect()]
+        if None in names:
+            raise ValueError(f"rows for {self.path} must have a {self.partitioning.dated_by}")
+        return names
 
     def create(self) -> None:
         """Create the table, empty and typed, unless it exists."""
         if not self.exists():
-            self._publish(Snapshot(1, self.schema.jsonValue(), self.period))
+            self._publish(Snapshot(), self.schema)
 
     def replace(
-        self, rows: DataFrame, *, periods: Collection[str] | None = None, source_version: int = 0
+        self, rows: DataFrame, *, partitions: Partitions = None, source_version: int = 0
     ) -> None:
-        """Replace the whole table, or just ``periods``, by ``rows``.
+        """Replace the whole table, or just ``partitions``, by ``rows``.
 
         A derived table records in ``source_version`` how current its input was.
         """
         before = self.snapshot()
-        self._write(before, rows, before.folders if periods is None else periods, source_version)
+        replaced = before.folders if partitions is None else partitions
+        self._write(before, rows, replaced, source_version=source_version)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without rewriting any. :meth:`compact` merges the small files this leaves."""
-        self._write(self.snapshot(), rows, replaced=())
+    def append(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Add rows without rewriting any, unless this ``step`` has already added its rows."""
+        before = self.snapshot()
+        if step not in before.last_steps.items():
+            self._write(before, rows, (), last_steps=before.last_steps | dict(filter(None, [step])))
 
     def upsert(
-        self, batch: DataFrame, *, version: Sequence[str] = (), periods: list[str] | None = None
+        self, batch: DataFrame, *, version: Sequence[str] = (), partitions: Partitions = None
     ) -> None:
-        """Merge in a batch of one row per key, rewriting only the periods that it touches.
+        """Merge in a batch of one row per key, rewriting only the partitions that it touches.
 
         The batch is read more than once, so materialize it if it is costly to compute. Passing
-        its ``periods``, where they are known, saves one of the reads.
+        its ``partitions``, where they are known, saves one of the reads.
         """
         before, rows = self.snapshot(), self._conformed(batch)
-        periods = self.periods_of(batch) if periods is None else periods
-        if not periods:
-            return
-        if before.folders.keys() & periods:
-            rows = upserted(self._read(before, periods), rows, self.key, version)
-        self._write(before, rows, periods)
-
-    def compact(self) -> list[str]:
-        """Rewrite the periods that lie in several small files, and name them. No row changes."""
+        partitions = self.partitions_of(batch) if partitions is None else partitions
+        if before.folders.keys() & partitions:
+            rows = upserted(self._read(before, partitions), rows, self.key, version)
+        if partitions:
+            self._write(before, rows, partitions)
+
+    def rewrite(self, partitions: Collection[str]) -> None:
+        """Gather each partition into files of a good size. This does not count as a change."""
         before = self.snapshot()
-        files, sizes = self._files_and_bytes()
-
-        def is_scattered(folders: list[str]) -> bool:
-            if len(folders) == 1 and _MERGED in folders[0]:
-                return False
-            count = sum(files[folder] for folder in folders)
-            return count > 1 and sum(sizes[folder] for folder in folders) < count * SMALL_FILE_BYTES
-
-        periods = [period for period, folders in before.folders.items() if is_scattered(folders)]
-        if periods:
-            self._write(before, self._read(before, periods), periods, before.source_version, True)
-        return periods
+        self._write(before, self._read(before, partitions), partitions, is_merge=True)
 
     def free(self, grace: timedelta = GRACE) -> list[str]:
         """Delete and name the folders that this very object wrote and superseded ``grace`` ago.
 
         That bounds the storage of a stream or any other long run. What earlier runs left behind
-        is never deleted here; :meth:`unused_folders` lists it.
+        is never deleted here; maintenance lists it.
         """
         limit = time.time() - grace.total_seconds()
         due = [folder for folder, since in self._superseded_at.items() if since <= limit]
         for folder in due:
-            write, _, period = folder.partition("/")
-            self._own_writes[write].delete(period)
-            if not period or not self._folders_of(write):
-                self._own_writes.pop(write).delete()
+            write, _, partition = folder.partition("/")
+            self._own_writes[write].delete(partition)
             del self._superseded_at[folder]
+        for write in {folder.partition("/")[0] for folder in due}:
+            if not self._folders_of(write):
+                self._own_writes.pop(write).delete()
         return due
 
-    def unused_folders(self, grace: timedelta = timedelta(0)) -> list[str]:
-        """The folders that were superseded or abandoned at least ``grace`` ago."""
-        limit, versions = time.time() - grace.total_seconds(), range(self.snapshot().version + 1)
-        version = bisect_right(versions, limit, lo=1, key=lambda v: self._snapshot(v).published_at)
-        used = self._snapshot(version - 1).used_folders()
-        writes = [w for w in self.folder.names_in("data") if w < f"{version:010d}"]
-        found = [folder for write in writes for folder in self._folders_of(write).values()]
-        return sorted(f"{self.path}/data/{folder}" for folder in found if folder not in used)
-
-    def file_counts(self) -> tuple[int, int]:
-        """The number of data files in storage, and how many of them the table no longer uses."""
-        used = self.snapshot().used_folders()
-        files, _ = self._files_and_bytes()
-        stored = sum(files.values())
-        return stored, stored - sum(files[folder] for folder in used)
-
-    def _snapshot(self, version: int) -> Snapshot:
-        if not version:
-            return Snapshot()
-        return Snapshot(**json.loads(self.folder.read_text(_snapshot_name(version))))
-
-    def _read(
-        self, snapshot: Snapshot, periods: Collection[str] | None, date_as: str | None = None
-    ) -> DataFrame:
-        if not (self.schema or snapshot.schema):
+    def _folders_of(self, write: str) -> list[str]:
+        levels = "".join(f"/{name}=*" for name in self.partitioning.levels)
+        return [name.removeprefix("data/") for name in self.folder.matches(f"data/{write}{levels}")]
+
+    def _read(self, at: Snapshot, partitions: Partitions, date_as: str | None = None) -> DataFrame:
+        if not (self.schema or at.schema):
             raise FileNotFoundError(f"table {self.path} has not been built")
-        schema = self.schema or StructType.fromJson(snapshot.schema)
-        paths = [
-            f"{self.path}/data/{folder}"
-            for period, folders in snapshot.folders.items()
-            if periods is None or period in periods
-            for folder in folders
-        ]
-        if paths and self.period == "day":
+        schema = self.schema or StructType.fromJson(at.schema)
+        chosen = at.folders if partitions is None else sorted(at.folders.keys() & partitions)
+        paths = [f"{self.path}/data/{folder}" for name in chosen for folder in at.folders[name]]
+        if paths and at.period == "day":
             return self._read_days(paths, schema, date_as)
         reader = self.spark.read.schema(schema)
         rows = reader.parquet(*paths) if paths else empty_table(self.spark, schema)
-        return rows.withColumn(date_as, self._date(rows)) if date_as else rows
+        return rows.withColumn(date_as, self.partitioning.date(rows)) if date_as else rows
 
     def _read_days(self, paths: list[str], schema: StructType, date_as: str | None) -> DataFrame:
         # The days lie in the folders of different writes, which Spark takes for a mistake.
         reader = self.spark.read.options(
             basePath=f"{self.path}/data", ignoreInvalidPartitionPaths=True
         )
-        rows = reader.schema(StructType([*schema]).add(_PERIOD, DateType())).parquet(*paths)
+        rows = reader.schema(StructType([*schema]).add(PERIOD, DateType())).parquet(*paths)
         dates = [date_as] if date_as else []
-        if schema[self.dated_by].dataType == DateType():
-            dates.append(self.dated_by)
-        return rows.withColumns(dict.fromkeys(dates, F.col(_PERIOD))).drop(_PERIOD)
+        if schema[self.partitioning.dated_by].dataType == DateType():
+            dates.append(self.partitioning.dated_by)
+        return rows.withColumns(dict.fromkeys(dates, F.col(PERIOD))).drop(PERIOD, BUCKET)
 
     def _write(
         self,
         before: Snapshot,
         rows: DataFrame,
         replaced: Collection[str],
-        source_version: int = 0,
         is_merge: bool = False,
+        **notes: object,
     ) -> None:
-        version, rows = before.version + 1, self._conformed(rows)
-        write = NewFolder(self.spark, f"{self.path}/data", f"{version:010d}{_MERGED * is_merge}")
+        version, rows, replaced = before.version + 1, self._conformed(rows), set(replaced)
+        write = NewFolder(self.spark, f"{self.path}/data", f"{version:010d}{MERGED * is_merge}")
         self._write_files(rows, write.path, is_merge)
 
-        added = self._folders_of(write.name)
+        added = {partition_of(folder): folder for folder in self._folders_of(write.name)}
         folders = {p: list(kept) for p, kept in before.folders.items() if p not in replaced}
-        for period, folder in added.items():
-            folders.setdefault(period, []).append(folder)
-        changed = {} if is_merge else dict.fromkeys([*replaced, *added], version)
-        layout = rows.schema.jsonValue(), self.period, folders, before.written_in | changed
-        self._publish(after := Snapshot(version, *layout, source_version, time.time()))
+        for partition, folder in added.items():
+            folders.setdefault(partition, []).append(folder)
+        if not is_merge:
+            notes["written_in"] = before.written_in | dict.fromkeys([*replaced, *added], version)
+        after = self._publish(before, rows.schema, folders=folders, **notes)
 
         if added:
             self._own_writes[write.name] = write
@@ -284,46 +253,28 @@ class Table:
                 self._superseded_at[folder] = after.published_at
 
     def _write_files(self, rows: DataFrame, path: str, is_merge: bool) -> None:
-        if not self.dated_by:
-            (rows.hint("rebalance") if is_merge else rows).write.parquet(path, mode="append")
-            return
-        rows = rows.withColumn(_PERIOD, self._period_start(rows))
-        if is_merge or not self.clustered:
-            # This splits a large period over many tasks and gathers small ones into few files.
-            rows = rows.hint("rebalance", _PERIOD)
-        rows.sortWithinPartitions(_PERIOD, *self.key).write.parquet(path, "append", _PERIOD)
-
-    def _folders_of(self, write: str) -> dict[str, str]:
-        if not self.dated_by:
-            return {_UNDATED: write}
-        names = self.folder.names_in(f"data/{write}")
-        return {n.partition("=")[2]: f"{write}/{n}" for n in names if n.startswith(_PERIOD)}
-
-    def _files_and_bytes(self) -> tuple[Counter[str], Counter[str]]:
-        """Totals per folder. As binary files none is opened, and those without rows count."""
-        files, sizes = Counter(), Counter()
-        if self.folder.has("data"):
-            reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-            stored = reader.load(f"{self.path}/data", "binaryFile").select("_metadata.*")
-            layout = f"[^/]+/{_PERIOD}=[^/]+" if self.dated_by else "[^/]+"
-            folders = stored.groupBy(F.regexp_extract("file_path", f"/data/({layout})/[^/]+$", 1))
-            for folder, count, size in folders.agg(F.count("*"), F.sum("file_size")).collect():
-                if folder:
-                    files[folder], sizes[folder] = count, size
-        return files, sizes
-
-    def _date(self, rows: DataFrame) -> Column:
-        is_instant = rows.schema[self.dated_by].dataType == TimestampType()
-        return utc_date(F.col(self.dated_by)) if is_instant else F.col(self.dated_by).cast("date")
-
-    def _period_start(self, rows: DataFrame) -> Column:
-        return F.trunc(self._date(rows), "month") if self.period == "month" else self._date(rows)
+        levels, rows = self.partitioning.levels, rows.withColumns(self.partitioning.columns(rows))
+        if is_merge or (levels and not self.clustered):
+            # This splits a large partition over many tasks and gathers small ones into few files.
+            rows = rows.hint("rebalance", *levels)
+        ordered = rows.sortWithinPartitions(*levels, *self.key) if levels else rows
+        ordered.write.parquet(path, "append", levels or None)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names).to(self.schema) if self.schema else rows
 
-    def _publish(self, snapshot: Snapshot) -> None:
-        self.folder.publish(_snapshot_name(snapshot.version), json.dumps(asdict(snapshot)))
+    def _publish(self, before: Snapshot, schema: StructType, **changes: object) -> Snapshot:
+        layout = {"period": self.partitioning.period, "buckets": self.partitioning.buckets}
+        stamp = {"version": before.version + 1, "published_at": time.time()}
+        after = replace(before, schema=schema.jsonValue(), **layout, **stamp, **changes)
+        self.folder.publish(_snapshot_name(after.version), json.dumps(vars(after)))
+        return after
+
+
+def read_snapshot(table: Folder, version: int | None = None) -> Snapshot:
+    """A version of the table in a folder, by default the last."""
+    version = _last_version(table) if version is None else version
+    return Snapshot(**json.loads(table.read_text(_snapshot_name(version))) if version else {})
 
 
 def _snapshot_name(version: int) -> str:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from aeromart import schemas
+from aeromart.files import Folder
 from aeromart.schemas import HOURLY_FACT, NATURAL_KEY, POLLEN_FACT, SERIES
-from aeromart.sinks.table import Table
+from aeromart.sinks.table import GRACE, Table, read_snapshot
 
 STAR_DIMENSIONS = (
     "dim_station",
@@ -17,44 +19,65 @@ STAR_DIMENSIONS = (
     "dim_time_hour",
     "dim_wind_direction",
 )
+BUCKETS = 16
+MAX_BUCKETS = 64
+# A partition should fill a file of about this size, in a history of about this many months.
+_PARTITION_BYTES = 16 << 20
+_MONTHS = 60
+# Both hash a source's station key, so a source has the same bucket in every table.
+_BY_SOURCE = "xxhash64(concat(source_type, ':', station_id))"
+_BY_STATION_KEY = "xxhash64(station_key)"
 
 
 class Warehouse:
     """The raw tables under ``raw_path`` and the marts built from them under ``mart_path``.
 
-    A load rewrites the days that it touches. A small network, or one that is only loaded in bulk,
-    gets fewer and larger files from ``period="month"``. Logs are only appended to, by the month.
+    Readings, and all that is derived from them, are partitioned alike: by ``period`` and into
+    ``buckets`` of sources. A load rewrites only the partitions that it touches. An existing
+    warehouse keeps its layout. A new one has days and ``BUCKETS`` unless told otherwise; see
+    :func:`layout_for`. Logs are only appended to, by the month.
     """
 
     def __init__(
-        self, spark: SparkSession, raw_path: str, mart_path: str, *, period: str = "day"
+        self,
+        spark: SparkSession,
+        raw_path: str,
+        mart_path: str,
+        *,
+        period: str | None = None,
+        buckets: int | None = None,
     ) -> None:
-        self.spark = spark
-        self._tables: dict[str, Table] = {}
+        self.spark, self.raw_path, self.mart_path = spark, raw_path, mart_path
+        self.raw_tables: dict[str, Table] = {}
+        self.mart_tables: dict[str, Table] = {}
+        stored = read_snapshot(Folder(spark, f"{raw_path}/measurements"))
+        period = period or stored.period or "day"
+        if buckets is None:
+            buckets = stored.buckets if stored.version else BUCKETS
 
-        def table(folder: str, name: str, **layout) -> Table:
-            self._tables[name] = Table(spark, f"{folder}/{name}", **{"period": period} | layout)
-            return self._tables[name]
+        def table(tables: dict[str, Table], folder: str, name: str, **layout) -> Table:
+            tables[name] = Table(spark, f"{folder}/{name}", **{"period": period} | layout)
+            return tables[name]
 
-        raw, mart = partial(table, raw_path), partial(table, mart_path)
-        self.measurements = raw(
-            "measurements", schema=schemas.MEASUREMENTS, key=NATURAL_KEY, dated_by="observed_at"
-        )
+        def bucketed(dated_by: str = "observed_at", bucket_by: str = _BY_SOURCE) -> dict:
+            return {"dated_by": dated_by, "bucket_by": bucket_by, "buckets": buckets}
+
+        raw = partial(table, self.raw_tables, raw_path)
+        mart = partial(table, self.mart_tables, mart_path)
+        readings = partial(raw, key=NATURAL_KEY, **bucketed())
+        self.measurements = readings("measurements", schema=schemas.MEASUREMENTS)
         log = {"dated_by": "created_at", "period": "month"}
         self.audit = raw("ingestion_audit", schema=schemas.INGESTION_AUDIT, **log)
         self.load_findings = raw("load_findings", schema=schemas.LOAD_FINDINGS, **log)
-        self.quarantine = raw(
-            "quarantine",
-            schema=schemas.QUARANTINE,
-            key=[*NATURAL_KEY, "source_row_hash"],
-            dated_by="observed_at",
+        self.quarantine = readings(
+            "quarantine", schema=schemas.QUARANTINE, key=[*NATURAL_KEY, "source_row_hash"]
         )
         self.watermarks = raw("watermarks", schema=schemas.WATERMARKS, key=["watermark_key"])
         self.wide_hours = raw(
             "wide_hours",
             schema=schemas.WIDE_HOURS,
             key=["station_id", "observed_at"],
-            dated_by="observed_at",
+            **bucketed(bucket_by="xxhash64(station_id)"),
         )
         self.rejected_rows = raw("rejected_rows", key=["row_id"], dated_by="received_at")
         self.rejected_payloads = raw(
@@ -63,20 +86,19 @@ class Warehouse:
         by_payload = partial(raw, key=["payload_id"], dated_by="fetched_at")
         self.refused_payloads = by_payload("refused_payloads", schema=schemas.REFUSED_PAYLOADS)
         self.payload_outcomes = by_payload("payload_outcomes", schema=schemas.PAYLOAD_OUTCOMES)
-        self.streamed_fetches = raw(
-            "streamed_fetches",
-            schema=schemas.STREAMED_FETCHES,
-            key=NATURAL_KEY,
-            dated_by="observed_at",
-        )
+        self.streamed_fetches = readings("streamed_fetches", schema=schemas.STREAMED_FETCHES)
+        self.streamed_ranges = raw("streamed_ranges", schema=schemas.STREAMED_RANGES)
 
-        fact = partial(mart, key=[*SERIES, "observed_at"], dated_by="observed_date")
+        fact = partial(mart, key=[*SERIES, "observed_at"], **bucketed("observed_date"))
         self.star = {name: mart(name) for name in STAR_DIMENSIONS} | {
             HOURLY_FACT: fact(HOURLY_FACT, schema=schemas.HOURLY_FACT_ROWS, clustered=True),
             POLLEN_FACT: fact(POLLEN_FACT, schema=schemas.POLLEN_FACT_ROWS),
         }
-        self.inventory = mart("daily_inventory", dated_by="observed_at")
-        self.check_tallies = mart("check_tallies", dated_by="observed_date")
+        self.inventory = mart("daily_inventory", **bucketed(bucket_by="bucket"))
+        self.series_totals = mart(
+            "series_totals", schema=schemas.SERIES_TOTALS, **bucketed("first_observed_at")
+        )
+        self.check_tallies = mart("check_tallies", **bucketed("observed_date", _BY_STATION_KEY))
         self.check_results = mart("check_results")
         self.gate_verdicts = mart("gate_verdicts", **log)
 
@@ -91,9 +113,29 @@ class Warehouse:
         self.flat_wind_sectors = mart("flat_dim_wind_direction", schema=schemas.WIND_SECTORS)
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, *, period: str = "day") -> Warehouse:
+    def at(
+        cls, spark: SparkSession, root: str, period: str | None = None, buckets: int | None = None
+    ) -> Warehouse:
         """The warehouse in the folders ``raw`` and ``mart`` under ``root``."""
-        return cls(spark, f"{root}/raw", f"{root}/mart", period=period)
+        return cls(spark, f"{root}/raw", f"{root}/mart", period=period, buckets=buckets)
 
     def existing_tables(self) -> dict[str, Table]:
-        return {name: table for name, table in self._tables.items() if table.exists()}
+        tables = self.raw_tables | self.mart_tables
+        return {name: table for name, table in tables.items() if table.exists()}
+
+    def free(self, grace: timedelta = GRACE) -> None:
+        """Delete the files that this very object wrote and superseded at least ``grace`` ago."""
+        for table in (self.raw_tables | self.mart_tables).values():
+            table.free(grace)
+
+
+def layout_for(stored_bytes: int) -> dict[str, str | int]:
+    """The ``period`` and ``buckets`` that suit measurements of about this size in Parquet.
+
+    Partitions are made finer only while they still fill their files: first by source, up to the
+    usual number of buckets, then by day, and then by source again.
+    """
+    per_month = stored_bytes // (_MONTHS * _PARTITION_BYTES)
+    if (per_day := per_month // 30) >= BUCKETS:
+        return {"period": "day", "buckets": min(per_day, MAX_BUCKETS)}
+    return {"period": "month", "buckets": max(1, min(per_month, BUCKETS))}

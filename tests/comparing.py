@@ -13,7 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart import queries
+from aeromart.operators import dimensions, facts
 from aeromart.queries import sql
+from aeromart.schemas import HOURLY_FACT, POLLEN_FACT
+from aeromart.sinks.warehouse import Warehouse
 from aeromart.sources.extracts import EXTRACT_SCHEMAS
 from tests import plain_python
 
@@ -43,6 +46,17 @@ def assert_matches_sql(spark: SparkSession, folder: Path | str, name: str) -> in
     return expected.num_rows
 
 
+def assert_marts_equal_a_rebuild(warehouse: Warehouse) -> None:
+    builds = {
+        HOURLY_FACT: facts.hourly_fact,
+        POLLEN_FACT: facts.pollen_fact,
+        "dim_date": dimensions.dim_date,
+        "dim_indicator": dimensions.dim_indicator,
+    }
+    for name, build in builds.items():
+        assert_same_rows(warehouse.star[name].read(), build(warehouse.measurements.read()))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns and equal rows, floating-point numbers to within summation order."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))

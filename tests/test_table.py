@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from aeromart import schemas
 from aeromart.files import Folder
-from aeromart.plans.maintenance import maintain
+from aeromart.plans.maintenance import file_counts, maintain, scattered_partitions, unused_folders
 from aeromart.runtime import materialized, scratch_folder
 from aeromart.sinks.findings import report_findings
-from aeromart.sinks.table import Table
+from aeromart.sinks.table import Step, Table
 from aeromart.sinks.warehouse import Warehouse
 from tests.building import at, day, frame, measurements, reading, tuples
 
@@ -37,9 +37,11 @@ def test_an_upsert_rewrites_only_its_periods_and_never_deletes(spark, table):
 
     assert _values(table.read()) == [1.0, None, 3.0, 4.0]
     assert _values(earlier_read) == [1.0, 2.0, 3.0]
-    assert table.snapshot().periods_written_after(before.version) == ["2026-03-01", "2026-04-01"]
-    assert table.snapshot().folders["2026-02-28"] == before.folders["2026-02-28"]
-    assert table.unused_folders() == [f"{table.path}/data/{before.folders['2026-03-01'][0]}"]
+    february, march = sorted(before.folders)
+    assert table.snapshot().written_after(before.version) == [march, f"2026-04-01{march[10:]}"]
+    assert table.snapshot().folders[february] == before.folders[february]
+    superseded = f"{table.path}/data/{before.folders[march][0]}"
+    assert tuples(unused_folders(table), "path") == [(superseded,)]
 
 
 def test_an_empty_batch_writes_nothing(spark, table):
@@ -94,7 +96,7 @@ def test_an_append_rewrites_nothing_and_maintenance_merges_once(spark, tmp_path)
 
     [first], [second] = (maintain({"log": table}, timedelta(0)) for _ in range(2))
     assert (first.files_before, first.files_after, first.superseded_files) == (5, 1, 0)
-    assert (second.merged_periods, table.snapshot().version) == (0, 6)
+    assert (second.merged_partitions, table.snapshot().version) == (0, 6)
     assert tuples(table.read()) == [(number,) for number in range(1, 6)]
 
 
@@ -105,17 +107,19 @@ def test_files_are_sized_without_a_listing_call_per_folder(spark, tmp_path, monk
     asked, child = [], table.folder._child
     monkeypatch.setattr(table.folder, "_child", lambda name: asked.append(name) or child(name))
 
-    assert table.file_counts() == (3, 0)
-    assert table.compact() == ["all"] and table.file_counts() == (4, 3)
+    assert file_counts(table) == (3, 0)
+    assert scattered_partitions(table) == ["all"] and unused_folders(table).isEmpty()
     assert not [name for name in asked if name.startswith("data/")]
+    table.rewrite(["all"])
+    assert file_counts(table) == (4, 3)
 
 
 def test_storage_stays_bounded_over_many_upserts(spark, table):
     for hour in range(1, 7):
         table.upsert(measurements(spark, [reading(f"2026-03-01 0{hour}:00")]))
-        assert table.free(timedelta(hours=1)) == table.unused_folders(timedelta(hours=1)) == []
+        assert table.free(timedelta(1)) == tuples(unused_folders(table, timedelta(1))) == []
         assert len(table.free(timedelta(0))) == 1
-        assert table.file_counts() == (2, 0)
+        assert file_counts(table) == (2, 0)
     assert table.read().count() == 9 and len(table.folder.names_in("data")) == 2
 
 
@@ -123,7 +127,30 @@ def test_folders_of_an_earlier_run_are_listed_but_never_deleted(spark, table, tm
     later_run = Warehouse.at(spark, str(tmp_path / "warehouse")).measurements
     later_run.upsert(measurements(spark, [reading(MARCH, 9.0)]))
     assert later_run.free(timedelta(0)) == []
-    assert [Path(folder).is_dir() for folder in later_run.unused_folders()] == [True]
+    assert [Path(folder).is_dir() for folder, _ in tuples(unused_folders(later_run))] == [True]
+
+
+def test_maintenance_by_a_later_run_says_what_it_has_to_leave(spark, tmp_path, caplog):
+    for number in range(3):
+        Table(spark, str(tmp_path)).append(spark.range(number, number + 1, numPartitions=1))
+    later_run = Table(spark, str(tmp_path))
+    [done] = maintain({"log": later_run}, timedelta(0))
+    assert (done.files_before, done.files_after, done.superseded_files) == (3, 4, 3)
+    assert "log keeps 3 superseded file(s)" in caplog.text
+    assert unused_folders(later_run).count() == 3 and tuples(later_run.read()) == [(0,), (1,), (2,)]
+
+
+def test_a_repeated_step_appends_nothing_whatever_was_written_in_between(spark, tmp_path):
+    def append(number: int, step: Step | None) -> None:
+        Table(spark, str(tmp_path)).append(spark.range(number, number + 1, numPartitions=1), step)
+
+    append(1, Step("stream", "batch 0"))
+    append(2, None)
+    append(3, Step("other stream", "batch 0"))
+    Table(spark, str(tmp_path)).rewrite(["all"])
+    append(-1, Step("stream", "batch 0"))
+    append(4, Step("stream", "batch 1"))
+    assert tuples(Table(spark, str(tmp_path)).read()) == [(1,), (2,), (3,), (4,)]
 
 
 def test_daily_periods_confine_a_read_to_its_dates(spark, tmp_path):
