@@ -19,6 +19,7 @@ QUOTED_ERRORS = 8
 
 _WINDOW = ["window_start", "window_end"]
 _ELEMENT_COUNTS = ["rows_read", "trimmed_out_of_window", "trimmed_from_padding"]
+SOURCE_COUNTERS = ["windows_requested", "split_events", *_ELEMENT_COUNTS, "duplicate_records"]
 
 
 def overlaps_range() -> Column:
@@ -34,6 +35,17 @@ def payloads_in_range(headers: DataFrame, ranges: DataFrame) -> DataFrame:
     return windows.join(due.distinct(), RUN, "left_semi")
 
 
+def each_alone(payloads: DataFrame) -> DataFrame:
+    """Make every payload a run of its own, by putting its id before its ``batch_id``."""
+    return payloads.withColumn("batch_id", F.concat_ws(" ", "payload_id", "batch_id"))
+
+
+def of_payloads(lone_runs: DataFrame) -> DataFrame:
+    """Undo :func:`each_alone` in any result: set ``payload_id`` and the true ``batch_id``."""
+    parts = F.split("batch_id", " ", 2)
+    return lone_runs.withColumns({"payload_id": parts[0].cast("long"), "batch_id": F.get(parts, 1)})
+
+
 def judge_for_loading(payloads: DataFrame, indicators: DataFrame, ranges: DataFrame) -> DataFrame:
     """The judged elements of the sources in ``ranges``, ``in_scope`` if in range and not blocked.
 
@@ -180,14 +192,13 @@ def source_summaries(runs: DataFrame, batch: DataFrame) -> DataFrame:
     """One row per source: the counters of its runs and its loaded rows."""
     failed = F.col("status") == FAILED
     warning = F.when(~failed, F.col("message"))
-    counters = ["windows_requested", "split_events", *_ELEMENT_COUNTS, "duplicate_records"]
     loaded = batch.groupBy(*SOURCE).agg(F.count("*").alias("rows_upserted"))
     return (
         runs.groupBy("source_key", *SOURCE)
         .agg(
             F.count("*").alias("run_count"),
             F.count_if(failed).alias("failed_runs"),
-            *[F.sum(name).alias(name) for name in counters],
+            *[F.sum(name).alias(name) for name in SOURCE_COUNTERS],
             F.count(warning).alias("runs_with_warnings"),
         )
         .join(loaded, SOURCE, "left")

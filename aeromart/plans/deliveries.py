@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from aeromart.operators.deliveries import current_rows, rejected_rows
 from aeromart.plans.bootstrap import bootstrap
-from aeromart.runtime import concurrently, materialized, utc_now
-from aeromart.sinks.findings import announce
+from aeromart.runtime import concurrently, utc_now
+from aeromart.sinks.findings import announce, tally
+from aeromart.sinks.staging import upsert_staged
 from aeromart.sinks.warehouse import Warehouse
 
 
@@ -21,17 +22,11 @@ def upsert_deliveries(
 
     Rows that are not loadable go to the table ``rejected_rows``, and their number is returned.
     """
-    stamp = F.lit(now or utc_now())
-
-    def upsert() -> None:
-        with materialized(current_rows(delivered), "deliveries") as batch:
-            warehouse.measurements.upsert(batch.withColumn("extracted_at", stamp))
-
-    def set_aside() -> int:
-        with materialized(rejected_rows(delivered), "rejects") as rejects:
-            warehouse.rejected_rows.upsert(rejects)
-            return announce(rejects, "rows were set aside", warehouse.rejected_rows.path).count
-
+    batch = current_rows(delivered).withColumn("extracted_at", F.lit(now or utc_now()))
     bootstrap(warehouse)
-    _, rejected = concurrently(warehouse.spark, upsert, set_aside)
-    return rejected
+    _, rejects = concurrently(
+        warehouse.spark,
+        lambda: upsert_staged(warehouse.measurements, batch),
+        lambda: upsert_staged(warehouse.rejected_rows, rejected_rows(delivered), **tally()),
+    )
+    return announce(rejects, "rows were set aside", warehouse.rejected_rows.path).count

@@ -77,6 +77,7 @@ class IncrementalJob:
             report = self.run(only=behind)
             reports.append(report.withColumn("round_number", F.lit(len(reports) + 1)))
             behind = report.where((F.col("status") == ADVANCED) & (F.col("to_date") < self.today))
+            self.warehouse.free()
         return union_all(reports).select(_REPORT[0], "round_number", *_REPORT[1:])
 
     def plan(self, only: DataFrame | None = None) -> DataFrame:
@@ -104,8 +105,9 @@ class IncrementalJob:
         if responses is None:
             sources = plan.withColumns({"rows_upserted": F.expr("0L"), "load_failed": is_unlisted})
         else:
-            with Load(responses, self.feed.indicators, ranges, whole_sources=whole_sources) as load:
-                load.store(self.warehouse, self.now)
+            inputs = self.warehouse, responses, self.feed.indicators, ranges
+            with Load(*inputs, whole_sources=whole_sources) as load:
+                load.store(self.now)
                 loaded = load.batch.groupBy(*SOURCE).agg(F.count("*").alias("rows_upserted"))
                 failed = load.failed_runs.groupBy(*SOURCE).agg(F.count("*").alias("failed_runs"))
                 sources = materialize(

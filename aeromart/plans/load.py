@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from contextlib import ExitStack
+from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.files import TemporaryFolder
 from aeromart.functions.clock import utc_day_end, utc_day_start
 from aeromart.functions.text import message
 from aeromart.operators import findings, payloads, runs
@@ -17,15 +19,33 @@ from aeromart.operators.date_ranges import with_range
 from aeromart.operators.skew import join_spread
 from aeromart.plans.bootstrap import bootstrap
 from aeromart.plans.flat import refresh_flat_dimensions
-from aeromart.runtime import concurrently, materialize, materialize_in, scratch_folder, utc_now
+from aeromart.runtime import concurrently, log, materialize, materialize_in, scratch_folder, utc_now
 from aeromart.schemas import RUN, SOURCE
-from aeromart.sinks.findings import announce, report_findings
+from aeromart.sinks.findings import Report, announce, report_findings, tally
+from aeromart.sinks.staging import Observed, Staged, stage, stage_for
+from aeromart.sinks.table import Step
 from aeromart.sinks.warehouse import Warehouse
 from aeromart.sources.feed import Feed
 
 AUDIT_MESSAGE_LENGTH = 500
 
 
+@dataclass(frozen=True)
+class Totals:
+    """A whole load in numbers. The tasks gather them while they write, at no job's cost."""
+
+    run_count: int
+    failed_runs: int
+    windows_requested: int
+    split_events: int
+    rows_read: int
+    trimmed_out_of_window: int
+    trimmed_from_padding: int
+    duplicate_records: int
+    rows_upserted: int
+    findings: int
+
+
 class Load:
     """What some payloads would put into the warehouse. Making one changes no table.
 
@@ -39,6 +59,7 @@ class Load:
 
     def __init__(
         self,
+        warehouse: Warehouse,
         responses: DataFrame,
         indicators: DataFrame,
         ranges: DataFrame,
@@ -46,7 +67,7 @@ class Load:
         validate_unlisted: bool = False,
         whole_sources: bool = False,
     ) -> None:
-        self._copies, self._sources = ExitStack(), ranges
+        self._warehouse, self._copies, self._sources = warehouse, ExitStack(), ranges
         self._ranges = ranges.where("error IS NULL")
         judged = runs.judge_for_loading(
             responses, indicators, ranges if validate_unlisted else self._ranges
@@ -59,7 +80,7 @@ class Load:
             chosen = self._ranges.select(*SOURCE)
             self._elements = join_spread(self._judged, chosen, SOURCE, ["payload_id"], "left_semi")
         self._readings = payloads.kept_readings(self._elements.where("in_scope"))
-        self.findings_path: str | None = None
+        self._findings = Report(0, None)
 
     def __enter__(self) -> Load:
         return self
@@ -71,68 +92,88 @@ class Load:
         """The unblocked readings of successful runs, one per natural key."""
         return runs.stitch(self._readings.join(self.failed_runs, RUN, "left_anti"))
 
-    @cached_property
+    @property
     def batch(self) -> DataFrame:
         """The :meth:`stitched` readings, computed once."""
-        return self._copy(self.stitched(), "batch")
+        return self.staged.rows
 
     @cached_property
+    def staged(self) -> Staged:
+        """The batch with the partitions of the measurements that it touches."""
+        return stage_for(self._warehouse.measurements, self.stitched(), self._folder("batch"))
+
+    @property
     def run_summaries(self) -> DataFrame:
         """One row per run: counters, status, and the error count and first errors or warnings."""
-        summaries = runs.run_summaries(self._counts, self.failed_runs, self._readings, self._ranges)
-        return self._copy(summaries, "runs")
+        return self._runs.rows
+
+    def audited_runs(self) -> DataFrame:
+        """The summaries that :meth:`store` writes into the audit log."""
+        return self.run_summaries
+
+    def errors(self) -> DataFrame:
+        return payloads.errors(self._elements)
 
     def findings(self) -> DataFrame:
         """Every error and warning, one row each, however many there are."""
-        of_runs = findings.of_runs(payloads.errors(self._elements), self._counts, self.failed_runs)
+        of_runs = findings.of_runs(self.errors(), self._counts, self.failed_runs)
         return findings.of_sources(self._sources).unionByName(of_runs)
 
     def summary(self) -> DataFrame:
         """One row per source with its counters, and where the findings were stored."""
         summaries = runs.source_summaries(self.run_summaries, self.batch)
-        return summaries.withColumn("findings_path", F.lit(self.findings_path).cast("string"))
+        return summaries.withColumn("findings_path", F.lit(self._findings.path).cast("string"))
+
+    def totals(self) -> Totals:
+        """The sums of the :meth:`summary`, and the number of findings once those are stored."""
+        of_runs = self._runs.totals
+        return Totals(
+            **{name: of_runs[name] for name in ("run_count", *runs.SOURCE_COUNTERS)},
+            failed_runs=of_runs["findings"],
+            rows_upserted=self.staged.totals["rows"],
+            findings=self._findings.count,
+        )
 
     def profile(self) -> DataFrame:
         """The rows to be loaded per source and indicator."""
         return runs.indicator_profile(self.run_summaries, self.batch)
 
-    def failed_windows(self) -> DataFrame:
-        """The windows of all payloads of failed runs, the sound ones included."""
-        windows = self._judged.where("position <= 1").select(*RUN, "window_start", "window_end")
-        return windows.join(self.failed_runs, RUN, "left_semi")
-
     def report(self) -> None:
         """Store the findings outside any warehouse, as a dry run must."""
-        self.findings_path = report_findings(self.findings(), "findings of the load").path
-        self._announce_failures(self.findings_path)
+        self._findings = report_findings(self.findings(), "findings of the load")
+        self._announce_failures(self._findings.path)
 
-    def store(self, warehouse: Warehouse, now: datetime) -> None:
+    def store(self, now: datetime, step: Step | None = None) -> None:
         """Upsert the batch and store the findings, and only then append one audit row per run.
 
-        If the upsert fails, every run is audited as failed, and the error is raised.
+        If the upsert fails, every run is audited as failed, and the error is raised. A ``step``
+        that is repeated after a stop adds its findings and its audit rows only once.
         """
 
         def upsert() -> None:
             try:
-                warehouse.measurements.upsert(self.batch.withColumn("extracted_at", F.lit(now)))
+                batch = self.batch.withColumn("extracted_at", F.lit(now))
+                warehouse.measurements.upsert(batch, partitions=self.staged.partitions)
             except Exception as error:
                 outages.append(error)
 
-        def record(found: DataFrame) -> None:
-            report.append(found.withColumn("created_at", F.lit(now)))
-            self.findings_path = report.path
-            stored = report.read_last_written().where(F.col("created_at") == now)
-            announce(stored, "findings of the load", report.path)
+        def record(found: Observed) -> None:
+            report.append(found.rows.withColumn("created_at", F.lit(now)), step)
+            self._findings = announce(found.totals(), "findings of the load", report.path)
 
         def account() -> None:
-            steps = partial(record, self.findings()), partial(self._announce_failures, audit.path)
-            concurrently(warehouse.spark, *steps)
+            failures = partial(self._announce_failures, warehouse.audit.path)
+            concurrently(spark, partial(record, Observed(self.findings(), **tally())), failures)
 
-        report, audit, outages = warehouse.load_findings, warehouse.audit, []
+        warehouse, outages = self._warehouse, []
+        spark, report = warehouse.spark, warehouse.load_findings
         try:
-            concurrently(warehouse.spark, upsert, account)
-            outcome = _as_failed(self.run_summaries, *outages) if outages else self.run_summaries
-            audit.append(audit_rows(outcome, audit.read_last_written(), now))
+            concurrently(spark, upsert, account)
+            if outages:
+                append_audit(warehouse, _as_failed(self.run_summaries, *outages), now)
+            else:
+                append_audit(warehouse, self.audited_runs(), now, step)
+                log.info("loaded: %s", self.totals())
         finally:
             if outages:
                 raise outages[0]
@@ -141,14 +182,22 @@ class Load:
     def _counts(self) -> DataFrame:
         return self._copy(payloads.payload_counts(self._elements), "payload-counts")
 
-    def _announce_failures(self, path: str) -> None:
+    @cached_property
+    def _runs(self) -> Staged:
+        summaries = runs.run_summaries(self._counts, self.failed_runs, self._readings, self._ranges)
         complaint = message("%s in batch %s: %s", "source_key", "batch_id", "message")
-        failures = self.run_summaries.where(F.col("status") == runs.FAILED)
-        announce(failures.select(complaint.alias("message")), "runs failed validation", path)
+        failures = tally(F.when(F.col("status") == runs.FAILED, complaint))
+        sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in runs.SOURCE_COUNTERS}
+        return stage(summaries, self._folder("runs"), run_count=F.count("*"), **failures, **sums)
+
+    def _announce_failures(self, path: str) -> None:
+        announce(self._runs.totals, "runs failed validation", path)
+
+    def _folder(self, label: str) -> TemporaryFolder:
+        return self._copies.enter_context(scratch_folder(self._warehouse.spark, label))
 
     def _copy(self, rows: DataFrame, label: str) -> DataFrame:
-        folder = self._copies.enter_context(scratch_folder(rows.sparkSession, label))
-        return materialize_in(rows, folder)
+        return materialize_in(rows, self._folder(label))
 
 
 def _as_failed(run_summaries: DataFrame, error: Exception) -> DataFrame:
@@ -159,10 +208,13 @@ def _as_failed(run_summaries: DataFrame, error: Exception) -> DataFrame:
     )
 
 
-def audit_rows(run_summaries: DataFrame, latest: DataFrame, now: datetime) -> DataFrame:
-    """New rows for the audit table. Their ids lie above the ``latest`` rows', not without gaps."""
+def append_audit(
+    warehouse: Warehouse, run_summaries: DataFrame, now: datetime, step: Step | None = None
+) -> None:
+    """Log some runs, once per ``step``. Their ids lie above all earlier ones, not without gaps."""
+    latest = warehouse.audit.read_last_written()
     last_id = latest.agg(F.coalesce(F.max("ingestion_audit_id"), F.lit(0))).scalar()
-    return run_summaries.withColumns(
+    audited = run_summaries.withColumns(
         {
             "ingestion_audit_id": last_id + 1 + F.monotonically_increasing_id(),
             "window_start": utc_day_start(F.col("window_start")),
@@ -171,6 +223,7 @@ def audit_rows(run_summaries: DataFrame, latest: DataFrame, now: datetime) -> Da
             "created_at": F.lit(now),
         }
     )
+    warehouse.audit.append(audited, step)
 
 
 def load_range(
@@ -192,12 +245,13 @@ def load_range(
     ``dry_run`` writes no table, and ``refresh_dimensions`` also refreshes the flat dimensions.
     """
     ranges = materialize(with_range(feed.registry(source_keys), from_date, to_date), "registry")
-    load = Load(feed.payloads if all_runs else feed.due_payloads(ranges), feed.indicators, ranges)
+    responses = feed.payloads if all_runs else feed.due_payloads(ranges)
+    load = Load(warehouse, responses, feed.indicators, ranges)
     if dry_run:
         concurrently(warehouse.spark, load.report, lambda: load.batch)
         return load
     bootstrap(warehouse)
-    load.store(warehouse, now or utc_now())
+    load.store(now or utc_now())
     if refresh_dimensions:
         refresh_flat_dimensions(warehouse)
     return load

@@ -11,6 +11,7 @@ from aeromart.operators import wide
 from aeromart.plans.bootstrap import bootstrap
 from aeromart.runtime import materialize, materialized, utc_now
 from aeromart.sinks.findings import report_findings
+from aeromart.sinks.staging import upsert_staged
 from aeromart.sinks.warehouse import Warehouse
 
 REPLACE, UPDATE = "replace", "update"
@@ -41,6 +42,5 @@ def load_wide(
         if mode == REPLACE:
             warehouse.wide_hours.replace(rows)
         else:
-            with materialized(rows, "wide-rows") as batch:
-                warehouse.wide_hours.upsert(batch)
+            upsert_staged(warehouse.wide_hours, rows)
     return refused

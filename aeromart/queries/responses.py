@@ -9,6 +9,7 @@ from aeromart.functions.json_text import json_list_length
 from aeromart.operators import catalogs, payloads, runs, status, wide
 from aeromart.operators.date_ranges import with_range
 from aeromart.plans.load import Load
+from aeromart.queries.workspace import warehouse_copy
 from aeromart.runtime import materialize, scratch_folder
 from aeromart.schemas import PAYLOAD_HEADER, READING_COLUMNS, SOURCE
 from aeromart.sinks.findings import report_findings
@@ -71,7 +72,8 @@ def stitch_windows(spark: SparkSession, folder: str) -> DataFrame:
     settings = read_extract(spark, folder, "source_settings")
     sources = catalogs.with_blocked_dates(responses.select(*SOURCE).distinct(), settings)
     ranges = with_range(materialize(sources, "sources")).withColumn("error", F.lit(None))
-    return Load(responses, _indicators(spark, folder), ranges).stitched().drop("fetched_at")
+    load = Load(warehouse_copy(spark, folder), responses, _indicators(spark, folder), ranges)
+    return load.stitched().drop("fetched_at")
 
 
 def window_coverage(spark: SparkSession, folder: str) -> DataFrame:

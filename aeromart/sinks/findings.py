@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.files import NewFolder
 from aeromart.runtime import log, shared_root, utc_now
+from aeromart.sinks.staging import Observed
 
 FINDINGS_DIR = "spark.aeromart.findings.dir"
 
@@ -30,16 +33,22 @@ def report_findings(findings: DataFrame, title: str) -> Report:
     spark = findings.sparkSession
     parent = spark.conf.get(FINDINGS_DIR, None) or f"{shared_root(spark)}/findings"
     folder = NewFolder(spark, parent, f"{utc_now():%Y%m%dT%H%M%S}-{title.replace(' ', '-')}")
-    findings.write.parquet(folder.path, mode="append")
-    report = announce(spark.read.schema(findings.schema).parquet(folder.path), title, folder.path)
+    observed = Observed(findings, **tally())
+    observed.rows.write.parquet(folder.path, mode="append")
+    report = announce(observed.totals(), title, folder.path)
     if not report.count:
         folder.delete()
     return report
 
 
-def announce(stored: DataFrame, title: str, path: str) -> Report:
-    """Warn about findings that are already stored at ``path``."""
-    count, example = stored.agg(F.count("*"), F.min("message")).first()
+def tally(message: Column | str = "message") -> dict[str, Column]:
+    """The aggregates that :func:`announce` needs. Rows with a null message are no findings."""
+    return {"findings": F.count(message), "example": F.min(message)}
+
+
+def announce(totals: Mapping[str, Any], title: str, path: str) -> Report:
+    """Warn about the findings stored at ``path``, given the totals of their :func:`tally`."""
+    count, example = totals["findings"], totals["example"]
     if count:
         log.warning("%s (%d), all listed in %s; one is: %s", title, count, path, example)
     return Report(count, path if count else None)
