@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,19 +54,21 @@ class Feed:
     def due_headers(self, ranges: DataFrame) -> DataFrame:
         """The ids and windows of the :meth:`due_payloads`, found without reading any body."""
         spark, folder = ranges.sparkSession, self.landed_in
-        headers = landing.read_headers(spark, folder) if folder else self.payloads
+        headers = landing.read_headers(spark, folder, ranges) if folder else self.payloads
         return materialize(runs.payloads_in_range(headers, ranges), "due-payloads")
 
     def with_bodies(self, due: DataFrame) -> DataFrame:
-        """The payloads of some headers. Only files from the dates that they span are read."""
-        spark, folder = due.sparkSession, self.landed_in
-        first, last = due.agg(F.min("window_end"), F.max("window_end")).first()
-        if first is None:
-            return self.payloads.limit(0)
-        if folder:
-            bodies = landing.read_payloads(spark, folder, from_date=first, ending_by=last)
+        """The payloads of some headers. Only the months in which their windows end are read.
+
+        The calendar bounds those months, so they are fetched first. Unlike Spark's own dynamic
+        pruning, that also works when the headers are too many to broadcast.
+        """
+        months = [month for (month,) in due.select(landing.ending_month()).distinct().collect()]
+        if self.landed_in:
+            bodies = landing.read_months(due.sparkSession, self.landed_in, months)
         else:
-            bodies = self.payloads.where(F.col("window_end").between(first, last))
+            inside = [F.col("window_end").between(m, F.last_day(F.lit(m))) for m in sorted(months)]
+            bodies = self.payloads.where(reduce(or_, inside, F.lit(False)))
         return bodies.join(due, "payload_id", "left_semi")
 
     @classmethod

@@ -1,8 +1,8 @@
 """The landing folder: raw service responses, kept exactly as they came, in JSON lines.
 
-Payloads lie under ``payloads``, partitioned by the month in which their window ends, so that a
-scan of recent dates skips all older files. A small Parquet index of their headers lets a load
-choose its runs without reading any body. Catalog documents lie beside them.
+Payloads lie under ``payloads``, partitioned by the month in which their window ends. Two Parquet
+indexes let a load choose its runs without reading any body: one of the headers, partitioned alike,
+and a much smaller one of the months that each batch reaches. Catalog documents lie beside them.
 """
 
 from __future__ import annotations
@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from aeromart import schemas
 from aeromart.files import Folder
 from aeromart.functions.keys import source_key
+from aeromart.runtime import empty_table
 
 CATALOG_SCHEMAS = {
     "station_catalogs": schemas.STATION_CATALOGS,
@@ -25,7 +26,8 @@ CATALOG_SCHEMAS = {
 # A body can be megabytes long, and a reader holds up to thousands of a row group's rows at once.
 FEW_BODIES_AT_A_TIME = {"parquet.block.row.count.limit": 64}
 _MONTH = "window_end_month"
-_INDEX = "payload_index"
+_HEADERS, _BATCHES = "header_index", "batch_index"
+_BATCH_SPANS = f"batch_id string, {_MONTH} date, first_day date, last_day date"
 _LANDED_PAYLOADS = StructType([*schemas.PAYLOADS, StructField(_MONTH, DateType())])
 _FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _READ = {**_FORMAT, "mode": "FAILFAST", "maxStringLen": 2**31 - 1}
@@ -34,27 +36,39 @@ _READ = {**_FORMAT, "mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 def land_payloads(payloads: DataFrame, folder: str) -> None:
     """Add payloads to the landing folder. Earlier files are never touched.
 
-    The index is written first, so a stop leaves no response that it does not list. A folder that
+    The indexes are written first, so a stop leaves no response that they do not list. A folder that
     has responses but no index yet gets them indexed too.
     """
     spark, headers = payloads.sparkSession, payloads.select(*schemas.PAYLOAD_HEADER)
     if not _has_index(spark, folder) and Folder(spark, folder).has("payloads"):
         headers = headers.unionByName(read_headers(spark, folder))
-    headers.hint("rebalance").write.parquet(f"{folder}/{_INDEX}", mode="append")
-    (
-        payloads.select(*schemas.PAYLOADS.names, F.trunc("window_end", "month").alias(_MONTH))
-        .hint("rebalance", _MONTH)
-        .write.options(**_FORMAT)
-        .partitionBy(_MONTH)
-        .json(f"{folder}/payloads", mode="append")
-    )
-
-
-def read_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed payload without its body."""
+    span = F.min("window_start").alias("first_day"), F.max("window_end").alias("last_day")
+    batches = headers.groupBy("batch_id", ending_month()).agg(*span)
+    batches.write.parquet(f"{folder}/{_BATCHES}", mode="append")
+    _by_month(headers).parquet(f"{folder}/{_HEADERS}")
+    _by_month(payloads.select(*schemas.PAYLOADS.names)).json(f"{folder}/payloads")
+
+
+def ending_month() -> Column:
+    """The month under which a payload is landed."""
+    return F.trunc("window_end", "month").alias(_MONTH)
+
+
+def read_headers(spark: SparkSession, folder: str, ranges: DataFrame | None = None) -> DataFrame:
+    """Every landed payload without its body.
+
+    Given ``ranges``, only the months are read that hold a part of a batch with a window in any of
+    them. Those months hold every run that is due, whole.
+    """
     if not _has_index(spark, folder):
         return read_payloads(spark, folder).drop("body")
-    return spark.read.schema(schemas.PAYLOADS).parquet(f"{folder}/{_INDEX}").drop("body")
+    months = None if ranges is None else _months_of_due_batches(spark, folder, ranges)
+    return _scan(spark, f"{folder}/{_HEADERS}", "parquet", months).drop("body")
+
+
+def read_months(spark: SparkSession, folder: str, months: Collection[date]) -> DataFrame:
+    """The payloads of some :func:`ending_month` values. Other months' files are not even listed."""
+    return _scan(spark, f"{folder}/payloads", "json", months)
 
 
 def read_payloads(
@@ -100,4 +114,35 @@ def read_catalog(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _has_index(spark: SparkSession, folder: str) -> bool:
-    return Folder(spark, folder).has_match(f"{_INDEX}/*.parquet")
+    return Folder(spark, folder).has_match(f"{_HEADERS}/{_MONTH}=*")
+
+
+def _by_month(rows: DataFrame) -> DataFrameWriter:
+    dated = rows.select("*", ending_month()).hint("rebalance", _MONTH)
+    return dated.write.options(**_FORMAT).partitionBy(_MONTH).mode("append")
+
+
+def _scan(spark: SparkSession, path: str, kind: str, months: Collection[date] | None) -> DataFrame:
+    stored = set(Folder(spark, path).matches(f"{_MONTH}=*"))
+    chosen = stored if months is None else stored & {f"{_MONTH}={month}" for month in months}
+    if not chosen:
+        return empty_table(spark, schemas.PAYLOADS)
+    paths = [f"{path}/{name}" for name in sorted(chosen)]
+    return spark.read.load(paths, kind, schemas.PAYLOADS, **_READ)
+
+
+def _months_of_due_batches(spark: SparkSession, folder: str, ranges: DataFrame) -> list[date]:
+    """Ranges and batches are matched day by day, so the calendar bounds what is joined."""
+
+    def days(first: Column | str, last: Column | str) -> Column:
+        return F.explode(F.sequence(first, last)).alias("day")
+
+    batches = spark.read.schema(_BATCH_SPANS).parquet(f"{folder}/{_BATCHES}")
+    first, last = map(F.lit, batches.agg(F.min("first_day"), F.max("last_day")).first())
+    near = ranges.where((F.col("from_date") <= last) & (F.col("to_date") >= first))
+    wanted = near.select("from_date", "to_date").distinct()
+    wanted = wanted.select(days(F.greatest("from_date", first), F.least("to_date", last)))
+    spanned = batches.select("batch_id", days("first_day", "last_day"))
+    due = spanned.join(wanted.distinct(), "day", "left_semi").select("batch_id").distinct()
+    months = batches.join(due, "batch_id", "left_semi").select(_MONTH).distinct()
+    return [month for (month,) in months.collect()]

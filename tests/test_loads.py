@@ -2,22 +2,26 @@ from __future__ import annotations
 
 import io
 import json
-from dataclasses import replace
+import re
+from dataclasses import asdict, replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from aeromart import schemas
 from aeromart.plans.bootstrap import bootstrap
 from aeromart.plans.deliveries import upsert_deliveries
+from aeromart.plans.fetch import Fetcher, fetch_and_load
 from aeromart.plans.flat import publish_flat_views, refresh_hours
 from aeromart.plans.load import load_range
 from aeromart.plans.status import warehouse_status
 from aeromart.plans.wide import load_wide
 from aeromart.sinks.warehouse import Warehouse
 from aeromart.sources import landing
-from tests import building
+from aeromart.sources.service import FetchPolicy, HttpService
+from tests import building, made_up_service
 from tests.building import (
     AIR_IDS,
     NOW,
@@ -34,6 +38,7 @@ from tests.building import (
     tuples,
 )
 from tests.comparing import assert_same_rows
+from tests.watching import jobs_run
 
 FIRST, LAST = "2026-03-10", "2026-03-12"
 
@@ -83,10 +88,19 @@ def test_the_summary_accounts_for_every_row_read(loaded):
     ]
 
 
+def test_the_totals_came_with_the_writes_and_equal_the_summary(spark, loaded):
+    warehouse, load = loaded
+    with jobs_run(spark) as jobs:
+        totals = asdict(load.totals())
+    assert jobs == [] and totals.pop("findings") == load.findings().count() == 12
+    assert [tuple(totals.values())] == tuples(load.summary().agg(*map(F.sum, totals)))
+    assert sorted(load.staged.partitions) == sorted(warehouse.measurements.snapshot().folders)
+
+
 def test_loading_again_changes_no_reading_but_is_audited_again(loaded):
     warehouse, load = loaded
     readings, audited = warehouse.measurements.read(), warehouse.audit.read()
-    load.store(warehouse, NOW)
+    load.store(NOW)
     assert_same_rows(warehouse.measurements.read(), readings)
     assert audited.exceptAll(warehouse.audit.read()).isEmpty()
     assert len(set(tuples(warehouse.audit.read(), "ingestion_audit_id"))) == audited.count() + 3
@@ -192,7 +206,7 @@ def test_every_finding_is_stored_where_the_summary_says(spark, warehouse):
 
 def test_a_failed_write_is_audited_and_reaches_the_caller(spark, warehouse, monkeypatch):
     def fail_with(error):
-        def write(*_):
+        def write(*_, **__):
             raise error
 
         return write
@@ -201,13 +215,13 @@ def test_a_failed_write_is_audited_and_reaches_the_caller(spark, warehouse, monk
     load = load_range(warehouse, feed, day(FIRST), TODAY, dry_run=True)
     monkeypatch.setattr(warehouse.measurements, "upsert", fail_with(OSError("disk full " * 99)))
     with pytest.raises(OSError, match="disk full"):
-        load.store(warehouse, NOW)
+        load.store(NOW)
     [(status, rows, message)] = tuples(warehouse.audit.read(), "status", "rows_read", "message")
     assert (status, rows, len(message)) == ("failed", 0, 500) and "disk full" in message
 
     monkeypatch.setattr(warehouse.audit, "append", fail_with(RuntimeError("no audit either")))
     with pytest.raises(OSError, match="disk full"):
-        load.store(warehouse, NOW)
+        load.store(NOW)
 
 
 def test_a_short_range_reads_only_its_runs_but_those_whole(spark, warehouse, tmp_path):
@@ -224,3 +238,40 @@ def test_a_short_range_reads_only_its_runs_but_those_whole(spark, warehouse, tmp
     load = load_range(warehouse, feed, day(FIRST), day(FIRST), dry_run=True)
     outcome = tuples(load.run_summaries, "batch_id", "status")
     assert outcome == [("batch-3", "success"), ("long", "failed")]
+
+
+def test_a_source_that_is_a_year_behind_pulls_in_no_months_between(spark, tmp_path):
+    months = [f"2025-{month:02}-05" for month in range(3, 13)]
+    responses = [payload(n, [], first, station=4) for n, first in enumerate([*months, FIRST])]
+    landing.land_payloads(building.payloads(spark, responses), str(tmp_path))
+    # The rest of a run may land later, and under another month.
+    for n, first in ((20, FIRST), (21, "2026-01-31")):
+        part = building.payloads(spark, [payload(n, [], first, batch_id="late")])
+        landing.land_payloads(part, str(tmp_path))
+
+    spans = [(4, "2025-03-01", "2025-03-31"), (8, FIRST, LAST)]
+    ranges = frame(
+        spark,
+        "source_type string, station_id long, from_date date, to_date date",
+        [("air_quality", station, day(first), day(last)) for station, first, last in spans],
+    )
+    due = replace(building.feed(spark, []), landed_in=str(tmp_path)).due_payloads(ranges)
+    assert tuples(due, "payload_id") == [(0,), (20,), (21,)]
+    for scan in (due, landing.read_headers(spark, str(tmp_path), ranges)):
+        read = set(re.findall(r"month=(\d+-\d+)", " ".join(scan.inputFiles())))
+        assert read == {"2025-03", "2026-01", "2026-03"}
+
+
+def test_a_range_goes_the_whole_way_from_the_service_to_the_audit_log(spark, warehouse, tmp_path):
+    service = HttpService(made_up_service.ADDRESS, open_url=made_up_service.open_url)
+    fetcher = Fetcher(service, str(tmp_path / "landing"), FetchPolicy(attempts=1), connections=2)
+    settings = frame(spark, schemas.SOURCE_SETTINGS, [(4, "air_quality"), (25, "pollen")])
+    batch, _ = fetch_and_load(warehouse, fetcher, settings, day("2026-03-01"), day(LAST), now=NOW)
+
+    counters = "source_key", "status", "split_events", "rows_read", "records_upserted"
+    assert tuples(warehouse.audit.read(), *counters) == [
+        ("air_quality_station_4", "failed", 0, 0, 0),
+        ("pollen_station_25", "success", 1, 14 * 8, 12 * 8),
+    ]
+    assert tuples(batch.source_totals(), "windows_requested") == [(1,), (3,)]
+    assert warehouse.measurements.read().count() == 12 * 8
