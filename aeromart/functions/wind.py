@@ -21,9 +21,12 @@ class Sector(NamedTuple):
     max_degree: float
     wraps_around: bool
 
-    def holds(self, column: str) -> Column:
+    def condition(self, column: str) -> str:
         link = "OR" if self.wraps_around else "AND"
-        return F.expr(f"{column} >= {self.min_degree}D {link} {column} < {self.max_degree}D")
+        return f"{column} >= {self.min_degree}D {link} {column} < {self.max_degree}D"
+
+    def holds(self, column: str) -> Column:
+        return F.expr(self.condition(column))
 
 
 # The eight compass points, clockwise from north.

@@ -24,10 +24,11 @@ def measure_columns(measures: Sequence[str] = MEASURES) -> list[Column]:
     """One aggregate per indicator code, giving its greatest value: a pivot in a single pass."""
     if not all(code.isidentifier() for code in measures):
         raise ValueError(f"indicator codes hold only letters, digits and underscores: {measures}")
-    return [
-        F.expr(f"max(value_numeric) FILTER (WHERE indicator_code = '{code}') AS `{code}`")
-        for code in measures
-    ]
+    return [F.expr(measure_sql(code)) for code in measures]
+
+
+def measure_sql(code: str) -> str:
+    return f"max(value_numeric) FILTER (WHERE indicator_code = '{code}') AS `{code}`"
 
 
 def slot_measures(measurements: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

@@ -7,8 +7,10 @@ tallied at that grain, so a later run need only tally again the days that have c
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.operators import facts, slots
@@ -145,6 +147,15 @@ def failing_stations(tallies: DataFrame) -> DataFrame:
     return failures.select("station_key").distinct()
 
 
+def with_key_verdict(tables: Mapping[str, DataFrame], fact: str) -> DataFrame:
+    """A fact whose rows say if they lack a dimension row or share their key: ``fails_checks``."""
+    relationships = [check for check in _RELATIONSHIP_CHECKS if check.model == fact]
+    rows, orphaned = row_violations(tables, fact, relationships)
+    is_repeated = F.count("*").over(Window.partitionBy(*GRAINS[fact])) > 1
+    verdict = reduce(or_, orphaned, is_repeated).alias("fails_checks")
+    return rows.select(*tables[fact].columns, verdict)
+
+
 def _is_fact() -> Column:
     return F.col("model").isin(HOURLY_FACT, POLLEN_FACT)
 

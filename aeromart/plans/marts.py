@@ -1,13 +1,12 @@
 """Building, refreshing, publishing and checking the star schema.
 
-Each derived table remembers the version of the measurements that it was built from. A refresh
-reads and rewrites only the periods that changed since, so it also picks up what an earlier job
-loaded before it was stopped.
+Facts and checks are decided within one source and day, so a refresh reads and rewrites only the
+partitions whose measurements have changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from datetime import date, datetime
 from functools import partial
 
@@ -17,26 +16,32 @@ from pyspark.sql import functions as F
 from aeromart.operators import dimensions, facts, slots, star_checks, views
 from aeromart.operators.checks import UNIQUE, CheckReport, run_checks
 from aeromart.operators.star_checks import ALL_CHECKS, KEY_CHECKS, ROWS, SCANNED_AS, TALLY
+from aeromart.plans import derived
+from aeromart.plans.namespaces import Namespaces, publish_namespaces
 from aeromart.runtime import concurrently, literal_table, log
 from aeromart.schemas import HOURLY_FACT, POLLEN_FACT
-from aeromart.sinks.table import Table
+from aeromart.sinks.table import Partitions, Step, Table
 from aeromart.sinks.warehouse import STAR_DIMENSIONS, Warehouse
 from aeromart.sources.seeds import Seeds
 
-Periods = Collection[str] | None
-
 _VIEWS_WITH_STATIONS = """
     air_quality_hourly pollen_daily measurements_long measurements_long_alias
 """.split()
 
 
-def build_marts(warehouse: Warehouse, seeds: Seeds) -> CheckReport:
-    """Rebuild all seven tables, publish the views and run the checks, which remove no rows."""
+def build_marts(warehouse: Warehouse, seeds: Seeds, names: Namespaces | None = None) -> CheckReport:
+    """Rebuild all seven tables, publish the views and run the checks, which remove no rows.
+
+    The models are published in the namespaces ``names``, or else under their bare names.
+    """
     refresh_marts(warehouse, seeds, rebuild=True)
     models, report = concurrently(
         warehouse.spark, partial(star_models, warehouse), partial(check_marts, warehouse, True)
     )
-    publish(models)
+    if names:
+        publish_namespaces(warehouse, names)
+    else:
+        publish(models)
     if any((check.model, check.kind) == ("dim_station", UNIQUE) for check in report.failed):
         # A repeated station multiplies the rows of these views.
         report.row_counts.update({view: models[view].count() for view in _VIEWS_WITH_STATIONS})
@@ -47,10 +52,10 @@ def refresh_marts(
     warehouse: Warehouse, seeds: Seeds | None = None, *, rebuild: bool = False
 ) -> None:
     """Make the stored tables equal to a full rebuild, and load ``seeds`` if they are given."""
-    star, inventory = warehouse.star, warehouse.inventory
+    star, inventory, measurements = warehouse.star, warehouse.inventory, warehouse.measurements
 
     def derive(table: Table, source: Table, build: Callable[[DataFrame], DataFrame]) -> None:
-        _refresh(warehouse, table, lambda periods: build(source.read(periods)), rebuild=rebuild)
+        derived.refresh(warehouse, table, lambda stale: build(source.read(stale)), rebuild=rebuild)
 
     def derive_dimensions() -> None:
         refresh_inventory(warehouse, rebuild=rebuild)
@@ -60,10 +65,13 @@ def refresh_marts(
             partial(derive, star["dim_indicator"], inventory, dimensions.dim_indicator),
         )
 
+    def hourly_fact(readings: DataFrame) -> DataFrame:
+        return facts.clustered_hourly_fact(readings, measurements.partitioning.columns(readings))
+
     writes = [
         derive_dimensions,
-        partial(derive, star[HOURLY_FACT], warehouse.measurements, facts.clustered_hourly_fact),
-        partial(derive, star[POLLEN_FACT], warehouse.measurements, facts.pollen_fact),
+        partial(derive, star[HOURLY_FACT], measurements, hourly_fact),
+        partial(derive, star[POLLEN_FACT], measurements, facts.pollen_fact),
     ]
     if seeds:
         writes += [
@@ -76,41 +84,18 @@ def refresh_marts(
 
 def refresh_inventory(warehouse: Warehouse, *, rebuild: bool = False) -> None:
     """Bring the stored :func:`dimensions.daily_inventory` up to date."""
+    derived.refresh(warehouse, warehouse.inventory, partial(_inventory, warehouse), rebuild=rebuild)
 
-    def build(periods: Periods) -> DataFrame:
-        return dimensions.daily_inventory(warehouse.measurements.read(periods))
 
-    _refresh(warehouse, warehouse.inventory, build, rebuild=rebuild)
+def current_inventory(warehouse: Warehouse) -> DataFrame:
+    """The inventory without writing it: only the partitions that it lacks are read."""
+    return derived.current_rows(warehouse, warehouse.inventory, partial(_inventory, warehouse))
 
 
-def current_inventory(warehouse: Warehouse) -> DataFrame:
-    """The inventory without writing it: only the periods that it lacks are read."""
-    periods = stale_periods(warehouse, warehouse.inventory)
-    fresh = dimensions.daily_inventory(warehouse.measurements.read(periods))
-    if periods is None:
-        return fresh
-    current = warehouse.inventory.snapshot().folders.keys() - periods
-    return warehouse.inventory.read(current).unionByName(fresh)
-
-
-def stale_periods(warehouse: Warehouse, table: Table) -> Periods:
-    """The periods whose measurements changed since a table was derived; None stands for all."""
-    built_from, source = table.snapshot().source_version, warehouse.measurements.snapshot()
-    return source.periods_written_after(built_from) if built_from else None
-
-
-def _refresh(
-    warehouse: Warehouse,
-    table: Table,
-    build: Callable[[Periods], DataFrame],
-    *,
-    rebuild: bool = False,
-) -> None:
-    version = warehouse.measurements.snapshot().version
-    stale = None if rebuild else stale_periods(warehouse, table)
-    if stale != []:
-        periods = stale if table.dated_by else None
-        table.replace(build(periods), periods=periods, source_version=version)
+def _inventory(warehouse: Warehouse, partitions: Partitions) -> DataFrame:
+    source = warehouse.measurements
+    bucket = source.partitioning.bucket() if source.partitioning.buckets > 1 else None
+    return dimensions.daily_inventory(source.read(partitions), bucket)
 
 
 def star_models(
@@ -124,7 +109,7 @@ def star_models(
     """
 
     def read(table: Table) -> DataFrame:
-        if not table.dated_by:
+        if not table.partitioning.dated_by:
             return table.read()
         return (partial(table.read_dates, *dates) if dates else table.read)(date_as="observed_date")
 
@@ -161,7 +146,14 @@ def failing_stations(warehouse: Warehouse) -> DataFrame:
     return star_checks.failing_stations(_station_tallies(warehouse))
 
 
-def run_gate(warehouse: Warehouse, now: datetime) -> bool:
+def checked_fact_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows of both stored facts, each saying whether it ``fails_checks`` of its keys."""
+    tables = {name: table.read() for name, table in warehouse.star.items()}
+    hourly, daily = (star_checks.with_key_verdict(tables, n) for n in (HOURLY_FACT, POLLEN_FACT))
+    return hourly.unionByName(daily, allowMissingColumns=True)
+
+
+def run_gate(warehouse: Warehouse, now: datetime, step: Step | None = None) -> bool:
     """Say whether the warehouse passes :func:`check_marts`, and log it in ``gate_verdicts``."""
     report = check_marts(warehouse)
     gate = {
@@ -170,7 +162,7 @@ def run_gate(warehouse: Warehouse, now: datetime) -> bool:
         "stored_rows": F.lit(report.row_counts["measurements"]).cast("long"),
         "created_at": F.lit(now),
     }
-    warehouse.gate_verdicts.append(warehouse.check_results.read().withColumns(gate))
+    warehouse.gate_verdicts.append(warehouse.check_results.read().withColumns(gate), step)
     return report.passed
 
 
@@ -178,7 +170,7 @@ def check_marts(warehouse: Warehouse, rebuild: bool = False) -> CheckReport:
     """Run every check, store the verdicts in ``check_results`` and log the overall one.
 
     Call it after :func:`refresh_marts`. The verdicts cover all history, but only the dimensions and
-    the periods that changed since the last check are read, unless ``rebuild`` is on.
+    the partitions that changed since the last check are read, unless ``rebuild`` is on.
     """
 
     def tallied() -> dict[tuple[str, ...], int]:
@@ -213,11 +205,13 @@ def check_marts(warehouse: Warehouse, rebuild: bool = False) -> CheckReport:
 
 
 def _station_tallies(warehouse: Warehouse, rebuild: bool = False) -> DataFrame:
-    def tally(periods: Periods) -> DataFrame:
-        star = warehouse.star.items()
-        tables = {name: table.read(periods if table.dated_by else None) for name, table in star}
-        return star_checks.daily_tallies(warehouse.measurements.read(periods), tables)
+    def tally(stale: Partitions) -> DataFrame:
+        tables = {
+            name: table.read(None if name in STAR_DIMENSIONS else stale)
+            for name, table in warehouse.star.items()
+        }
+        return star_checks.daily_tallies(warehouse.measurements.read(stale), tables)
 
-    _refresh(warehouse, warehouse.check_tallies, tally, rebuild=rebuild)
+    derived.refresh(warehouse, warehouse.check_tallies, tally, rebuild=rebuild)
     stations = warehouse.star["dim_station"].read()
     return star_checks.station_tallies(warehouse.check_tallies.read(), stations)
