@@ -113,5 +113,40 @@ def unloaded_ranges(ranges: DataFrame, audit: DataFrame) -> DataFrame:
     return _with_day_count(gaps.where("from_date <= to_date"))
 
 
+def merged_stretches(spans: DataFrame) -> DataFrame:
+    """Join each source's spans of ``first_day`` to ``last_day`` wherever they overlap or touch.
+
+    They are first reduced to one per starting day, so the calendar bounds what is sorted.
+    """
+    in_order = Window.partitionBy("source_key").orderBy("first_day")
+    reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.where("first_day <= last_day")
+        .groupBy("source_key", "first_day")
+        .agg(F.max("last_day").alias("last_day"))
+        .withColumn("follows_gap", F.datediff("first_day", reached) > 1)
+        .withColumn("stretch", F.count_if("follows_gap").over(in_order))
+        .groupBy("source_key", "stretch")
+        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+        .drop("stretch")
+    )
+
+
+def with_covered_through(ranges: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add ``covered_through``: the end of the unbroken stretch from each source's ``from_date``.
+
+    Its spans and its blocked dates cover days. It is null if not even that first day is covered.
+    """
+    blocked = ranges.select("source_key", F.explode("blocked_dates").alias("first_day"))
+    covered = spans.unionByName(blocked.withColumn("last_day", F.col("first_day")))
+    ends = (
+        merged_stretches(covered)
+        .join(ranges.select("source_key", "from_date"), "source_key")
+        .where("from_date BETWEEN first_day AND last_day")
+        .selectExpr("source_key", "last_day AS covered_through")
+    )
+    return ranges.join(ends, "source_key", "left")
+
+
 def _with_day_count(stretches: DataFrame) -> DataFrame:
     return stretches.withColumn("day_count", F.datediff("to_date", "from_date") + 1)

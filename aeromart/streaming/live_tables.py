@@ -60,7 +60,7 @@ class RunningAggregate:
     def start(self, rows: DataFrame, folder: str, *, interval: str | None = None) -> StreamingQuery:
         table = self.table(rows.sparkSession, folder)
 
-        def publish(changed: DataFrame) -> None:
+        def publish(changed: DataFrame, _step: object) -> None:
             with materialized(changed, "changed") as batch:
                 table.upsert(batch)
             table.free(self.grace)
@@ -96,16 +96,16 @@ class CorrectableSummary:
         spark = rows.sparkSession
         summary, readings = self.all_tables(spark, folder)
 
-        def publish(delivered: DataFrame) -> None:
+        def publish(delivered: DataFrame, _step: object) -> None:
             with materialized(current_rows(delivered), "delivered") as batch:
-                periods = readings.periods_of(batch)
-                new, stored = self.with_key(batch), self.with_key(readings.read(periods))
+                partitions = readings.partitions_of(batch)
+                new, stored = self.with_key(batch), self.with_key(readings.read(partitions))
                 touched = stored.join(new, list(self.key), "left_semi").unionByName(new)
                 groups = self.summarize(newest_per_key(touched, NATURAL_KEY, DELIVERY_ORDER))
                 concurrently(
                     spark,
-                    lambda: readings.upsert(batch, version=DELIVERY_ORDER, periods=periods),
-                    lambda: summary.upsert(groups, periods=periods),
+                    lambda: readings.upsert(batch, version=DELIVERY_ORDER, partitions=partitions),
+                    lambda: summary.upsert(groups, partitions=partitions),
                 )
             for table in (summary, readings):
                 table.free(self.grace)
