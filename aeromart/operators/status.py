@@ -24,9 +24,12 @@ SKETCH_BITS = 14
 _RUN_ORDER = ["created_at", "ingestion_audit_id"]
 
 
-def series_totals(measurements: DataFrame) -> DataFrame:
-    """The size and span of each series, from which coverage and completeness are derived."""
-    return measurements.groupBy(*SERIES).agg(
+def series_totals(measurements: DataFrame, *within: Column) -> DataFrame:
+    """The size and span of each series, from which coverage and completeness are derived.
+
+    Totals that are taken ``within`` parts of the table add up by :func:`merged_totals`.
+    """
+    return measurements.groupBy(*SERIES, *within).agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("value_numeric")).alias("null_value_rows"),
         F.min("observed_at").alias("first_observed_at"),
@@ -34,6 +37,10 @@ def series_totals(measurements: DataFrame) -> DataFrame:
     )
 
 
+def merged_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*SERIES).agg(*_totals([]))
+
+
 def overall_totals(series: DataFrame) -> DataFrame:
     """One row for the whole table, even an empty one."""
     distinct = {

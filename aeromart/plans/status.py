@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.operators import status
+from aeromart.plans import derived
 from aeromart.runtime import concurrently, materialize
-from aeromart.schemas import SOURCE
+from aeromart.schemas import SERIES, SERIES_TOTALS, SOURCE
+from aeromart.sinks.partitioning import PERIOD
+from aeromart.sinks.table import Partitions
 from aeromart.sinks.warehouse import Warehouse
 
 INDICATOR_LIMIT = 500
@@ -55,22 +58,24 @@ def json_lines(rows: DataFrame) -> Iterator[str]:
 
 
 def status_report(
-    measurements: DataFrame,
+    series: DataFrame,
     watermarks: DataFrame,
     audit: DataFrame,
     *,
-    indicator_limit: int = INDICATOR_LIMIT,
+    indicator_limit: int | None = INDICATOR_LIMIT,
     audit_limit: int = status.RECENT_RUNS,
 ) -> StatusReport:
-    """The report on three tables, from a single scan of the measurements."""
+    """The report from the totals of each series. With no ``indicator_limit`` it lists all."""
     _require_limits(indicator_limit, audit_limit)
-    series = materialize(status.series_totals(measurements), "series")
-    completeness = status.indicator_completeness(series)
+    series = materialize(series, "series")
+    completeness = status.indicator_completeness(series).orderBy(*SERIES)
+    if indicator_limit:
+        completeness = status.first_series(completeness, indicator_limit)
     return StatusReport(
         {
             "totals": status.overall_totals(series),
             "sources": status.source_totals(series).orderBy(*SOURCE),
-            "indicator_completeness": status.first_series(completeness, indicator_limit),
+            "indicator_completeness": completeness,
             "watermarks": watermarks.orderBy("watermark_key"),
             "recent_runs": status.recent_runs(audit, audit_limit),
         }
@@ -80,15 +85,24 @@ def status_report(
 def warehouse_status(
     warehouse: Warehouse,
     *,
-    indicator_limit: int = INDICATOR_LIMIT,
+    indicator_limit: int | None = INDICATOR_LIMIT,
     audit_limit: int = status.RECENT_RUNS,
+    read_only: bool = False,
 ) -> StatusReport:
-    """The report on a warehouse. Missing audit and watermark tables give empty sections."""
+    """The report on a warehouse, from its stored totals. It always equals that of a full scan.
+
+    Only the readings of partitions that changed since the last report are read, and none if nothing
+    did. Their new totals are stored for the next report, unless ``read_only`` is on. Missing audit
+    and watermark tables give empty sections.
+    """
     _require_limits(indicator_limit, audit_limit)
     if not warehouse.measurements.exists():
         return StatusReport(warning=f"there is no table {warehouse.measurements.path} yet")
+    if not read_only:
+        refresh_totals(warehouse)
+    parts = derived.current_rows(warehouse, warehouse.series_totals, partial(_totals, warehouse))
     return status_report(
-        warehouse.measurements.read(),
+        status.merged_totals(parts),
         warehouse.watermarks.read(),
         warehouse.audit.read(),
         indicator_limit=indicator_limit,
@@ -96,6 +110,21 @@ def warehouse_status(
     )
 
 
-def _require_limits(*limits: int) -> None:
+def refresh_totals(warehouse: Warehouse) -> None:
+    """Bring the table ``series_totals`` up to date: one row per series and period.
+
+    A changed partition is counted afresh, so a correction can lower a count as well as raise it.
+    """
+    derived.refresh(warehouse, warehouse.series_totals, partial(_totals, warehouse))
+
+
+def _totals(warehouse: Warehouse, partitions: Partitions) -> DataFrame:
+    readings = warehouse.measurements.read(partitions)
+    period = warehouse.measurements.partitioning.columns(readings)[PERIOD]
+    return status.series_totals(readings, period).select(*SERIES_TOTALS.names)
+
+
+def _require_limits(*limits: int | None) -> None:
     for limit in limits:
-        status.require_limit(limit)
+        if limit is not None:
+            status.require_limit(limit)
