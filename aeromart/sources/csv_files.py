@@ -1,20 +1,24 @@
 """CSV files that keep their text exactly: hand-kept lists and loose side data.
 
-Large files are split over tasks. Only where a field holds a line break can no task tell where a
-record starts, and each file is then read from its beginning.
+A file beyond the size of one task's share is read by several, also if its fields span lines.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-_DIALECT = {"header": True, "quote": '"', "escape": '"'}
-_STRICT = {"mode": "FAILFAST", "enforceSchema": False}
+from aeromart.runtime import input_bytes, log
+from aeromart.sources.csv_records import split_records
+
+_QUOTING = {"quote": '"', "escape": '"'}
+_DIALECT = {"header": True, **_QUOTING}
+_STRICT = {"mode": "FAILFAST", "enforceSchema": "false"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -25,7 +29,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files with declared types. A wrong header or an unreadable field is an error."""
-    return _reader(spark, path).csv(path, schema, **_STRICT)
+    return _Files(spark, path).read(schema)
 
 
 def register_csv(
@@ -35,24 +39,73 @@ def register_csv(
 
     Whole numbers get 64 bits, and ``text_columns`` stay text even if they look like numbers.
     """
-    reader, schema = _reader(spark, path), StructType()
-    for field in reader.csv(path, inferSchema=True).schema:
+    files, schema = _Files(spark, path), StructType()
+    for field in files.inferred_schema():
         inferred = LongType() if field.dataType == IntegerType() else field.dataType
         schema.add(field.name, StringType() if field.name in text_columns else inferred)
-    rows = reader.csv(path, schema, **_STRICT)
+    rows = files.read(schema)
     rows.createOrReplaceTempView(view)
     return rows
 
 
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    # With the default null marker, a quoted empty text would be read as null too.
-    unused_marker = uuid.uuid4().hex
-    whole_files = not _lines_are_records(spark, path)
-    return spark.read.options(**_DIALECT, multiLine=whole_files, nullValue=unused_marker)
+class _Files:
+    """The CSV files at a path, and the cheapest way to read them that changes no row.
 
+    Small ones are read whole. Large ones are split between lines if those are their records, and
+    else between the records that a count of quotes finds.
+    """
 
-def _lines_are_records(spark: SparkSession, path: str) -> bool:
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path, self._records = spark, path, None
+        # With the default null marker, a quoted empty text would be read as null too.
+        self._options = _QUOTING | {"nullValue": uuid.uuid4().hex, "multiLine": "true"}
+        lines = spark.read.text(path)
+        share = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        if input_bytes(lines) <= share:
+            return
+        if _lines_are_records(lines):
+            self._options["multiLine"] = "false"
+        elif (records := split_records(spark, path)) is not None:
+            self._records = records
+        else:
+            log.warning("the quotes in %s do not pair up, so one task reads each file", path)
+
+    def inferred_schema(self) -> StructType:
+        if self._records is None:
+            return self._reader(header=True, inferSchema=True).csv(self._path).schema
+        names = self._schema_of(self._records.where("is_header").limit(1), header=True).names
+        unnamed = self._schema_of(self._records.where("NOT is_header"), inferSchema=True)
+        kinds = chain((field.dataType for field in unnamed), repeat(StringType()))
+        return StructType(list(map(StructField, names, kinds)))
+
+    def read(self, schema: StructType) -> DataFrame:
+        if self._records is None:
+            return self._reader(header=True, **_STRICT).csv(self._path, schema)
+
+        def parsed(rows: DataFrame, layout: StructType) -> DataFrame:
+            fields = F.from_csv("record", layout.toDDL(), self._options | _STRICT).alias("fields")
+            return rows.select(fields).select("fields.*")
+
+        as_names = StructType([StructField(name, StringType()) for name in schema.names])
+        headers = parsed(self._records.where("is_header"), as_names)
+        headers = headers.select(F.transform(F.array("*"), lambda n: F.lower(n)).alias("names"))
+        expected = F.lit([name.lower() for name in schema.names])
+        if wrong := headers.where(F.col("names") != expected).first():
+            raise ValueError(f"the header {wrong[0]} in {self._path} is not {schema.names}")
+        return parsed(self._records.where("NOT is_header"), schema)
+
+    def _reader(self, **options: object) -> DataFrameReader:
+        return self._spark.read.options(**self._options, **options)
+
+    def _schema_of(self, records: DataFrame, **options: object) -> StructType:
+        """PySpark would send records through Python workers, so the JVM's reader gets them."""
+        text = getattr(self._spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+        texts = getattr(records.select("record")._jdf, "as")(text)
+        return DataFrame(self._reader(**options)._jreader.csv(texts), self._spark).schema
+
+
+def _lines_are_records(lines: DataFrame) -> bool:
     """False if a line leaves a quote open, or is only white space, which a split read skips."""
     line = F.col("value")
     is_open = F.regexp_count(line, F.lit('"')) % 2 == 1
-    return spark.read.text(path).where(is_open | line.rlike(r"\A[\x00-\x20]+\z")).isEmpty()
+    return lines.where(is_open | line.rlike(r"\A[\x00-\x20]+\z")).isEmpty()
