@@ -10,6 +10,7 @@ import argparse
 import json
 import logging
 import sys
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import date, timedelta
@@ -20,20 +21,23 @@ from pyspark.sql import functions as F
 from aeromart import schemas
 from aeromart.operators import runs, watermarks
 from aeromart.operators.date_ranges import with_range
+from aeromart.operators.deliveries import rejected_rows
 from aeromart.operators.status import RECENT_RUNS
-from aeromart.plans import backfill, flat, marts, status, wide
+from aeromart.plans import backfill, flat, marts, status, trials, wide
 from aeromart.plans.bootstrap import bootstrap
+from aeromart.plans.corrections import apply_correction
 from aeromart.plans.deliveries import upsert_deliveries
 from aeromart.plans.fetch import FetchedBatch, Fetcher
 from aeromart.plans.incremental import IncrementalJob
 from aeromart.plans.load import load_range
-from aeromart.plans.maintenance import maintain
+from aeromart.plans.maintenance import maintain, unused_folders
+from aeromart.plans.namespaces import Namespaces, attach, publish_namespaces
 from aeromart.plans.progress import CHECKS_FAILED, HELD, LOAD_FAILED
 from aeromart.plans.quarantine import quarantine_readings
 from aeromart.runtime import build_session, utc_now
 from aeromart.sinks.findings import FINDINGS_DIR
 from aeromart.sinks.table import GRACE, Table
-from aeromart.sinks.warehouse import Warehouse
+from aeromart.sinks.warehouse import BUCKETS, Warehouse
 from aeromart.sources import landing
 from aeromart.sources.csv_files import register_csv
 from aeromart.sources.feed import CurrentFeed, Feed, FeedOptions
@@ -43,6 +47,7 @@ from aeromart.sources.service import FetchPolicy, HttpService, ServiceError
 from aeromart.streaming.live_tables import live_tables
 from aeromart.streaming.payload_load import PayloadStream
 from aeromart.streaming.runner import stream_parquet
+from aeromart.streaming.warehouse_run import WarehouseStream
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], bool]
@@ -52,7 +57,8 @@ _SWITCH = {"action": "store_true"}
 _OPTIONS = {
     "warehouse": {"required": True, "help": "folder of the warehouse"},
     "mart": {"help": "folder of the marts, if not WAREHOUSE/mart"},
-    "period": {"choices": ["month", "day"], "default": "day", "help": "size of a partition"},
+    "period": {"choices": ["month", "day"], "help": "of a new warehouse; a day unless given"},
+    "buckets": {"type": int, "help": f"source buckets of a new warehouse; {BUCKETS} unless given"},
     "landing": {"required": True, "help": "folder of landed responses and catalogs"},
     "settings": {"required": True, "help": "JSON lines of source_type, station_id, blocked_dates"},
     "seeds": {"required": True, "help": "folder of stations.csv and wind_sectors.csv"},
@@ -64,6 +70,8 @@ _OPTIONS = {
     "source-key": {"action": "extend", "type": lambda keys: keys.split(","), "dest": "keys"},
     "max-days": {"type": int, "default": watermarks.MAX_DAYS_PER_RUN},
     "chunk-days": {"type": int, "default": backfill.CHUNK_DAYS},
+    "wave-chunks": {"type": int, "default": backfill.WAVE_CHUNKS, "help": "loaded at a time"},
+    "restart": {**_SWITCH, "help": "start over, even if this very backfill was stopped midway"},
     "url": {"help": "fetch from this service, instead of reading what has already landed"},
     "locale": {"default": HttpService.locale},
     "timeout": {"type": float, "default": HttpService.timeout_seconds, "help": "seconds"},
@@ -82,6 +90,10 @@ _OPTIONS = {
     "indicator-limit": {"type": int, "default": status.INDICATOR_LIMIT},
     "audit-limit": {"type": int, "default": RECENT_RUNS},
     "save-to": {"help": "folder to write the report to, instead of printing it"},
+    "read-only": {**_SWITCH, "help": "do not store the totals that spare the next report its scan"},
+    "trial": {"required": True, "help": "a new folder for the trial warehouse"},
+    "pause": {"type": float, "help": "keep going, and wait this many seconds between passes"},
+    "dismiss-refused": {**_SWITCH, "help": "first give up on the responses that were refused"},
     "grace": {
         "type": lambda hours: timedelta(hours=float(hours)),
         "default": GRACE,
@@ -92,12 +104,20 @@ _OPTIONS = {
     "statement": {"required": True, "help": "SQL over the tables and views, by name"},
     "dates": {**_DATE, "nargs": 2, "help": "confine the star schema to a first and a last day"},
     "csv": {"nargs": 2, "action": "append", "default": [], "metavar": ("VIEW", "PATH")},
+    "attach": {
+        "nargs": 3,
+        "action": "append",
+        "default": [],
+        "metavar": ("WAREHOUSE", "RAW", "MART"),
+        "help": "also reach a warehouse by qualified name, in these two namespaces",
+    },
 }
-_WAREHOUSE = "warehouse mart period"
+_WAREHOUSE = "warehouse mart period buckets"
 _FEED = """
     landing settings findings url locale timeout attempts connections shortest-split-days
     air-window-days pollen-window-days site-code-field
 """
+_STREAM = "landing settings findings site-code-field grace"
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 
 
@@ -165,21 +185,26 @@ def _incremental(spark: SparkSession, args: Arguments) -> bool:
     "backfill",
     _WAREHOUSE,
     _FEED,
-    "seeds from-date to-date today source-key chunk-days strict keep-watermarks",
+    "seeds from-date to-date today source-key",
+    "chunk-days wave-chunks restart strict keep-watermarks",
 )
 def _backfill(spark: SparkSession, args: Arguments) -> bool:
-    """Load history, build the marts once, and move watermarks forward."""
+    """Load history, or go on with it after a stop; build the marts; move watermarks forward."""
+    fetcher = _fetcher(args) if args.url else None
     outcome = backfill.run_backfill(
         _warehouse(spark, args),
-        _feed(spark, args),
+        fetcher.open_feed(_settings(spark, args)) if fetcher else _landed(spark, args),
         Seeds.read(spark, args.seeds),
         args.from_date,
         args.to_date or _today(args),
         today=_today(args),
         chunk_days=args.chunk_days,
+        wave_chunks=args.wave_chunks,
         source_keys=args.keys,
         advance_watermarks=not args.keep_watermarks,
         strict=args.strict,
+        restart=args.restart,
+        fetcher=fetcher,
     )
     unasked = [] if args.keep_watermarks else [HELD]
     return _report(outcome, "status", LOAD_FAILED, CHECKS_FAILED, *unasked)
@@ -198,8 +223,31 @@ def _load_wide(spark: SparkSession, args: Arguments) -> bool:
 @_command("upsert", _WAREHOUSE, "input")
 def _upsert(spark: SparkSession, args: Arguments) -> bool:
     """Upsert delivered long-form rows, setting aside those that are not loadable."""
-    delivered = spark.read.schema(schemas.INCOMING_ROWS).parquet(args.input)
-    return upsert_deliveries(_warehouse(spark, args), delivered) == 0
+    return upsert_deliveries(_warehouse(spark, args), _delivered(spark, args)) == 0
+
+
+@_command("correct", _WAREHOUSE, "input")
+def _correct(spark: SparkSession, args: Arguments) -> bool:
+    """Upsert delivered rows, refresh the marts, and report what changed and what was written."""
+    delivered = _delivered(spark, args)
+    _print(apply_correction(_warehouse(spark, args), delivered))
+    return rejected_rows(delivered).isEmpty()
+
+
+@_command("try-delivery", _WAREHOUSE, "trial input seeds dates save-to")
+def _try_delivery(spark: SparkSession, args: Arguments) -> bool:
+    """Apply delivered rows to a copy of the warehouse, and report where the two then differ."""
+    live, names = _warehouse(spark, args), [Namespaces.named(n) for n in ("live", "trial")]
+    if not all(table.exists() for table in live.star.values()):
+        raise ValueError("the warehouse has no marts to compare with; run build-marts first")
+    layout = live.measurements.partitioning
+    trial = Warehouse.at(spark, args.trial, layout.period, layout.buckets)
+    publish_namespaces(live, names[0])
+    inputs = _delivered(spark, args), Seeds.read(spark, args.seeds)
+    report = trials.build_trial(live, trial, names[1], *inputs)
+    months = trials.compare(spark, *names, args.dates)
+    _answer(months.where("added_rows + removed_rows + changed_rows > 0"), args)
+    return report.passed
 
 
 @_command("build-marts", _WAREHOUSE, "seeds")
@@ -224,11 +272,14 @@ def _quarantine(spark: SparkSession, args: Arguments) -> bool:
     return report.passed
 
 
-@_command("status", _WAREHOUSE, "indicator-limit audit-limit save-to")
+@_command("status", _WAREHOUSE, "indicator-limit audit-limit read-only save-to")
 def _status(spark: SparkSession, args: Arguments) -> bool:
     """Report totals, coverage, completeness, watermarks and recent runs as JSON."""
     report = status.warehouse_status(
-        _warehouse(spark, args), indicator_limit=args.indicator_limit, audit_limit=args.audit_limit
+        _warehouse(spark, args),
+        indicator_limit=args.indicator_limit,
+        audit_limit=args.audit_limit,
+        read_only=args.read_only,
     )
     if args.save_to and not report.warning:
         report.save(args.save_to)
@@ -237,7 +288,7 @@ def _status(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
-@_command("sql", _WAREHOUSE, "statement dates csv save-to")
+@_command("sql", _WAREHOUSE, "statement dates csv attach save-to")
 def _sql(spark: SparkSession, args: Arguments) -> bool:
     """Answer a SQL statement over the warehouse and any loose CSV files."""
     warehouse = _warehouse(spark, args)
@@ -247,46 +298,55 @@ def _sql(spark: SparkSession, args: Arguments) -> bool:
         marts.publish(marts.star_models(warehouse, args.dates))
     if warehouse.flat_wind_sectors.exists():
         flat.publish_flat_views(warehouse)
-    for name, live in live_tables(args.period).items():
+    for name, live in live_tables(_period(spark, args)).items():
         table = live.table(spark, _live_folder(args, name))
         table.read().createOrReplaceTempView(f"live_{name}")
     for view, path in args.csv:
         register_csv(spark, path, view)
-    answer = spark.sql(args.statement)
-    if args.save_to:
-        answer.write.parquet(args.save_to)
-    else:
-        _print(answer)
+    for root, raw, mart in args.attach:
+        attach(spark, root, raw, mart)
+    _answer(spark.sql(args.statement), args)
     return True
 
 
-@_command("stream-load", _WAREHOUSE, "landing settings findings site-code-field interval grace")
+@_command("stream-load", _WAREHOUSE, _STREAM, "interval")
 def _stream_load(spark: SparkSession, args: Arguments) -> bool:
-    """Load responses as they land, under the current settings and catalogs."""
-
-    def read_rules() -> tuple[DataFrame, ...]:
-        catalogs = [landing.read_catalog(spark, args.landing, n) for n in landing.CATALOG_SCHEMAS]
-        return _settings(spark, args), *catalogs
-
-    landed = landing.stream_payloads(spark, args.landing)
-    feed = CurrentFeed(read_rules, FeedOptions(site_code_field=args.site_code_field))
-    job = PayloadStream(_warehouse(spark, args), feed, args.grace)
+    """Load and audit responses as they land, under the current settings and catalogs."""
+    job, landed = _payload_stream(spark, args), landing.stream_payloads(spark, args.landing)
     job.start(landed, _live_folder(args, "payloads"), interval=args.interval).awaitTermination()
     return True
 
 
-@_command("stream-table", "warehouse period table input interval grace")
+@_command(
+    "stream-warehouse", _WAREHOUSE, _STREAM, "seeds from-date today strict dismiss-refused pause"
+)
+def _stream_warehouse(spark: SparkSession, args: Arguments) -> bool:
+    """Load and audit what has landed, keep the marts current and checked, and record progress."""
+    loader, seeds = _payload_stream(spark, args), Seeds.read(spark, args.seeds)
+    job = WarehouseStream(loader, seeds, args.strict, args.from_date)
+    if args.dismiss_refused:
+        loader.dismiss_refused()
+    while True:
+        landed = landing.stream_payloads(spark, args.landing)
+        outcome = job.run(landed, _live_folder(args, "payloads"), _today(args))
+        passed = _report(outcome, "status", LOAD_FAILED, CHECKS_FAILED, HELD)
+        if args.pause is None:
+            return passed
+        time.sleep(args.pause)
+
+
+@_command("stream-table", _WAREHOUSE, "table input interval grace")
 def _stream_table(spark: SparkSession, args: Arguments) -> bool:
     """Keep a live table current from the Parquet files that appear in a folder."""
-    live, home = live_tables(args.period, args.grace)[args.table], _live_folder(args, args.table)
+    live = live_tables(_period(spark, args), args.grace)[args.table]
     rows = stream_parquet(spark, args.input, live.input_schema)
-    live.start(rows, home, interval=args.interval).awaitTermination()
+    live.start(rows, _live_folder(args, args.table), interval=args.interval).awaitTermination()
     return True
 
 
 @_command("maintain", _WAREHOUSE)
 def _maintain(spark: SparkSession, args: Arguments) -> bool:
-    """Merge the small files of every table. No row changes."""
+    """Merge the small files of every table, and count the superseded ones that stay in storage."""
     for done in maintain(_tables(spark, args)):
         print(json.dumps(asdict(done)))
     return True
@@ -296,20 +356,38 @@ def _maintain(spark: SparkSession, args: Arguments) -> bool:
 def _unused_folders(spark: SparkSession, args: Arguments) -> bool:
     """List the data folders that were superseded before the grace period, for you to delete."""
     for table in _tables(spark, args).values():
-        sys.stdout.writelines(f"{folder}\n" for folder in table.unused_folders(args.grace))
+        folders = unused_folders(table, args.grace).orderBy("path").toLocalIterator()
+        sys.stdout.writelines(f"{folder.path}\n" for folder in folders)
     return True
 
 
 def _tables(spark: SparkSession, args: Arguments) -> dict[str, Table]:
     tables = list(_warehouse(spark, args).existing_tables().values())
-    for name, live in live_tables(args.period).items():
+    for name, live in live_tables(_period(spark, args)).items():
         tables += live.all_tables(spark, _live_folder(args, name))
     return {table.path: table for table in tables if table.exists()}
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     mart = args.mart or f"{args.warehouse}/mart"
-    return Warehouse(spark, f"{args.warehouse}/raw", mart, period=args.period)
+    return Warehouse(spark, f"{args.warehouse}/raw", mart, period=args.period, buckets=args.buckets)
+
+
+def _period(spark: SparkSession, args: Arguments) -> str:
+    return _warehouse(spark, args).measurements.partitioning.period
+
+
+def _payload_stream(spark: SparkSession, args: Arguments) -> PayloadStream:
+    def read_rules() -> tuple[DataFrame, ...]:
+        catalogs = [landing.read_catalog(spark, args.landing, n) for n in landing.CATALOG_SCHEMAS]
+        return _settings(spark, args), *catalogs
+
+    feed = CurrentFeed(read_rules, FeedOptions(site_code_field=args.site_code_field))
+    return PayloadStream(_warehouse(spark, args), feed, args.grace)
+
+
+def _delivered(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(schemas.INCOMING_ROWS).parquet(args.input)
 
 
 def _live_folder(args: Arguments, name: str) -> str:
@@ -360,6 +438,13 @@ def _print(rows: DataFrame) -> None:
     sys.stdout.writelines(f"{line}\n" for line in status.json_lines(rows))
 
 
+def _answer(rows: DataFrame, args: Arguments) -> None:
+    if args.save_to:
+        rows.write.parquet(args.save_to)
+    else:
+        _print(rows)
+
+
 def _report(rows: DataFrame, column: str, *failures: str) -> bool:
     """Print a report and say whether it is free of ``failures``."""
     _print(rows)

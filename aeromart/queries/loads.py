@@ -8,7 +8,7 @@ from dataclasses import asdict, replace
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions.clock import observed_date, utc_date
@@ -18,6 +18,7 @@ from aeromart.operators.checks import labelled_union, union_all
 from aeromart.operators.watermarks import BOOTSTRAP_DATE
 from aeromart.plans import load, wide
 from aeromart.plans.backfill import run_backfill
+from aeromart.plans.backfill_progress import Progress, Request, State
 from aeromart.plans.bootstrap import bootstrap
 from aeromart.plans.deliveries import upsert_deliveries
 from aeromart.plans.flat import publish_flat_views
@@ -28,7 +29,9 @@ from aeromart.queries.catalogs import station_catalog
 from aeromart.queries.workspace import (
     NOW,
     TODAY,
+    new_audit_rows,
     register_seeds,
+    reopened,
     warehouse_and_feed,
     warehouse_copy,
 )
@@ -39,6 +42,9 @@ from aeromart.sinks.warehouse import Warehouse
 from aeromart.sources.extracts import read_extract
 
 _RAW_TABLES = ("measurements", "ingestion_audit", "watermarks")
+# The recovery drill stops a backfill after its third wave.
+_DRILL_WAVE_CHUNKS = 23
+_DRILL_STOP = 3 * _DRILL_WAVE_CHUNKS
 _load_all_runs = partial(
     load.load_range, from_date=BOOTSTRAP_DATE, to_date=TODAY, now=NOW, all_runs=True
 )
@@ -51,9 +57,8 @@ def load_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that loading all landed history appends to the audit table."""
-    audit = _load_history(spark, folder, "ingestion_audit").audit.read()
-    earlier = read_extract(spark, folder, "ingestion_audit")
-    return audit.join(earlier, "ingestion_audit_id", "left_anti").drop("ingestion_audit_id")
+    warehouse = _load_history(spark, folder, "ingestion_audit")
+    return new_audit_rows(warehouse, folder).drop("ingestion_audit_id")
 
 
 def load_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,6 +159,45 @@ def backfill(spark: SparkSession, folder: str) -> DataFrame:
     return run_backfill(*inputs, BOOTSTRAP_DATE, TODAY, today=TODAY, now=NOW, all_runs=True)
 
 
+def backfill_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """A recovery drill: stop the backfill after 69 chunks, and take it up again an hour later.
+
+    Each listed source's chunks say which attempt finished them, and what each attempt left there.
+    """
+
+    def stop_midway(state: State) -> None:
+        if state.finished_chunks == _DRILL_STOP:
+            raise InterruptedError(state)
+
+    warehouse, feed = warehouse_and_feed(spark, folder, *_RAW_TABLES)
+    inputs = feed, register_seeds(spark, folder), BOOTSTRAP_DATE, TODAY
+    options = {"today": TODAY, "wave_chunks": _DRILL_WAVE_CHUNKS, "all_runs": True}
+    request, later = Request(BOOTSTRAP_DATE, TODAY), NOW + timedelta(hours=1)
+    with suppress(InterruptedError):
+        run_backfill(warehouse, *inputs, now=NOW, on_wave=stop_midway, **options)
+    outcome = run_backfill(reopened(warehouse), *inputs, now=later, **options)
+
+    def by_chunk(rows: DataFrame, day: Column) -> GroupedData:
+        start = request.bounds_of(request.chunk_of(day))["chunk_start"].alias("chunk_start")
+        return rows.where(day.between(BOOTSTRAP_DATE, TODAY)).groupBy(source_key(), start)
+
+    stamps = by_chunk(warehouse.measurements.read(), observed_date()).agg(
+        F.count_if(F.col("extracted_at") == NOW).alias("first_attempt_rows"),
+        F.count_if(F.col("extracted_at") == later).alias("second_attempt_rows"),
+    )
+    appended = by_chunk(new_audit_rows(warehouse, folder), utc_date(F.col("window_start")))
+    key, counts = ["source_key", "chunk_start"], [*stamps.columns[2:], "audit_rows"]
+    return (
+        Progress(warehouse, request)
+        .chunks()
+        .join(feed.registry().where("error IS NULL"), "source_key", "left_semi")
+        .join(stamps, key, "left")
+        .join(appended.agg(F.count("*").alias("audit_rows")), key, "left")
+        .join(outcome.select("source_key", "watermark_date"), "source_key")
+        .fillna(0, counts)
+    )
+
+
 def wide_load_replace(spark: SparkSession, folder: str) -> DataFrame:
     """The wide hourly table after the simple loader replaced its contents."""
     return _wide_load(spark, folder, wide.REPLACE)
@@ -203,7 +247,7 @@ def maintain_tables(spark: SparkSession, folder: str) -> DataFrame:
         "measurements": per_day(warehouse.measurements, observed_date(), finite(value)),
         "ingestion_audit": per_day(warehouse.audit, created, F.col("rows_read").cast("double")),
     }
-    return labelled_union("table_name", days).join(upkeep.drop("merged_periods"), "table_name")
+    return labelled_union("table_name", days).join(upkeep.drop("merged_partitions"), "table_name")
 
 
 def upgrade_tables(spark: SparkSession, folder: str) -> DataFrame:

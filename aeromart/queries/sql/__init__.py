@@ -1,10 +1,12 @@
 """What each query returns, stated independently in DuckDB SQL over the same extracts.
 
 A file may select from another file's result by naming it in a first line ``-- uses: a, b``.
+``{a of b}`` stands for the result ``a`` as it would be if ``b`` were the measurements.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
 # Columns of prose and counts of files, which the statements leave out.
@@ -13,6 +15,7 @@ UNSTATED_COLUMNS = {
     "load_audit": ["message"],
     "load_findings": ["message"],
     "maintain_tables": ["files_before", "files_after"],
+    "source_corrections": ["written_rows", "written_sources"],
 }
 # SQL cannot decode HTML entities or decompose Unicode, so the caller supplies these functions.
 LABEL_FUNCTIONS = ("plain_label", "label_code")
@@ -54,4 +57,8 @@ def _dependencies(text: str) -> list[str]:
 
 
 def _text(name: str) -> str:
-    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    def restated(match: re.Match) -> str:
+        return f"(WITH measurements AS (FROM {match[2]}) FROM ({statement(match[1])}))"
+
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{(\w+) of (\w+)\}", restated, text)

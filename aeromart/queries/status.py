@@ -5,21 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.operators import catalogs, status
-from aeromart.plans.status import INDICATOR_LIMIT, status_report
+from aeromart.operators.checks import labelled_union
+from aeromart.operators.skew import join_spread
+from aeromart.plans import status as reports
+from aeromart.plans.deliveries import upsert_deliveries
 from aeromart.queries.catalogs import source_registry
-from aeromart.queries.workspace import TODAY
+from aeromart.queries.workspace import NOW, TODAY, reopened, warehouse_copy
 from aeromart.runtime import scratch_folder
+from aeromart.schemas import SERIES, SOURCE
 from aeromart.sources.extracts import read_extract
 
 
 def warehouse_status(spark: SparkSession, folder: str) -> DataFrame:
     """Save the whole status report as JSON, and return its totals, overall and per source."""
     tables = ("measurements", "watermarks", "ingestion_audit")
-    report = status_report(*[read_extract(spark, folder, name) for name in tables])
+    measurements, watermarks, audit = (read_extract(spark, folder, name) for name in tables)
+    report = reports.status_report(status.series_totals(measurements), watermarks, audit)
     report.save(scratch_folder(spark, "status").path)
     return status.coverage_by_scope(report.sections["totals"], report.sections["sources"])
 
 
+def refresh_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series in two status reports from stored totals: before a delivery, and after it."""
+    warehouse = warehouse_copy(spark, folder, "measurements")
+
+    def report() -> DataFrame:
+        sections = reports.warehouse_status(reopened(warehouse), indicator_limit=None).sections
+        sizes = "row_count AS source_rows", "indicator_count AS source_indicators"
+        sources, totals = sections["sources"].selectExpr(*SOURCE, *sizes), sections["totals"]
+        series = join_spread(sections["indicator_completeness"], sources, SOURCE, SERIES)
+        return series.select(
+            *SERIES,
+            *"row_count missing_rows null_value_rows first_observed_at last_observed_at".split(),
+            "source_rows",
+            "source_indicators",
+            totals.select("station_count").scalar().alias("total_stations"),
+            totals.select("indicator_count").scalar().alias("total_indicators"),
+        )
+
+    before = report()
+    upsert_deliveries(warehouse, read_extract(spark, folder, "incoming_rows"), now=NOW)
+    return labelled_union("report_number", {1: before, 2: report()})
+
+
 def indicator_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Missing and null readings of each series over its own span."""
     series = status.series_totals(read_extract(spark, folder, "measurements"))
@@ -28,7 +56,7 @@ def indicator_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 def completeness_top(spark: SparkSession, folder: str) -> DataFrame:
     """The completeness section of the status report: the first series in key order."""
-    return status.first_series(indicator_completeness(spark, folder), INDICATOR_LIMIT)
+    return status.first_series(indicator_completeness(spark, folder), reports.INDICATOR_LIMIT)
 
 
 def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
