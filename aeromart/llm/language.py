@@ -1,14 +1,15 @@
 """Language identification by cross-parsing (Ziv and Merhav).
 
 A text is cut into the longest phrases that occur in a language's exemplar text. Naming a phrase
-takes about log2 of the exemplar's length in bits, which evens out exemplars of different sizes,
-and the language that needs the fewest bits wins.
+takes about log2 of the exemplar's length in bits, which evens out exemplars of different sizes.
+A lone byte is spelt out instead, at one price for all languages, so that a tiny exemplar gains
+nothing on a foreign text. The language that needs the fewest bits wins.
 """
 
 from __future__ import annotations
 
 import unicodedata
-import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +25,7 @@ UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 500
 EXEMPLAR_BYTES = 1 << 17
 ALL_EXEMPLAR_BYTES = 1 << 20
-# Texts are parsed in stretches side by side. Each starts a phrase, alike for every language.
-STRETCH_BYTES = 256
-_PASSAGE_WORDS = 12
+_LEAST_EXEMPLAR_BYTES = 256
 _PHRASE_LENGTH_BITS = 8
 
 
@@ -47,15 +46,16 @@ def train(
 ) -> LanguageModel:
     """Learn each value of ``lang`` from at most ``max_training_rows`` of its distinct texts.
 
-    Texts are hashed to that many seats, each of which goes to the least hash. Passages from all
-    over the chosen texts fill an exemplar of at most ``exemplar_bytes``. Many languages share
-    ``all_exemplar_bytes`` instead, which bounds the model: a task needs about 100 bytes of memory
-    for each. Rows with a null language or without a letter teach nothing, and copies count once.
+    Texts are hashed to that many seats, each of which goes to the least hash. The sample is also
+    bounded in size, as a task needs about 100 bytes of memory for each of its bytes: it takes whole
+    texts, shortest first and at least one, while they fit in ``exemplar_bytes``. Many languages
+    share ``all_exemplar_bytes`` instead. No text is cut. Rows with a null language or without a
+    letter teach nothing, and copies count once.
     """
     lang, text = F.col("lang").cast("string"), whole_text()
     labelled = documents.where(lang.isNotNull())
     languages = labelled.select(lang).distinct().count()
-    if languages * STRETCH_BYTES > all_exemplar_bytes:
+    if languages * _LEAST_EXEMPLAR_BYTES > all_exemplar_bytes:
         raise ValueError(f"{languages} languages need more than {all_exemplar_bytes} bytes")
     budget = min(exemplar_bytes, all_exemplar_bytes // max(languages, 1))
 
@@ -89,6 +89,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     names = np.array([*model.languages, UNDETERMINED], object)
     phrase_bits = np.log2(np.array(model.exemplar_bytes) + 1.0) + _PHRASE_LENGTH_BITS
+    lone_bits = phrase_bits.max(initial=1)
 
     def prepare() -> Kernel:
         folding = Folding(_is_spelling)
@@ -96,12 +97,9 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
         def kernel(texts: pa.Array) -> pa.Array:
             spelt = _spelt(texts, folding)
-            stretches, firsts = _stretches(spelt)
-            costs = [
-                bits * np.add.reduceat(matcher.phrases(stretches), firsts)
-                for matcher, bits in zip(matchers, phrase_bits)
-            ]
-            spelling_out = phrase_bits.max(initial=1) * np.array([len(text) for text in spelt])
+            parses = zip(phrase_bits, phrase_counts(matchers, spelt))
+            costs = [bits * phrases + lone_bits * lone for bits, (phrases, lone) in parses]
+            spelling_out = lone_bits * np.array([len(text) for text in spelt])
             costs = np.array([*costs, spelling_out, spelling_out])
             best, second = np.sort(costs, axis=0)[:2]
             has_letter = np.array([any(map(str.isalpha, text.decode())) for text in spelt])
@@ -116,6 +114,22 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(documents, result)
 
 
+def phrase_counts(
+    matchers: Iterable[suffix_automaton.Matcher], texts: list[bytes]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each matcher, each text's number of phrases of several bytes, and of lone bytes."""
+    stretches = suffix_automaton.stretches(suffix_automaton.SEPARATOR.join([*texts, b""]))
+    offsets = offsets_of([len(text) + 1 for text in texts])
+
+    def per_text(marks: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(marks[: offsets[-1]], offsets[:-1], dtype=np.int32)
+
+    for matcher in matchers:
+        starts = matcher.phrase_starts(stretches)
+        phrases = per_text(starts[:-1] & ~starts[1:])
+        yield phrases, per_text(starts) - phrases - len(suffix_automaton.SEPARATOR)
+
+
 def _is_spelling(character: str) -> bool:
     return unicodedata.category(character)[0] in "LM"
 
@@ -127,19 +141,10 @@ def _spelt(texts: pa.Array, folding: Folding) -> list[bytes]:
     return [joined[first:end].encode() for first, end in zip(offsets, offsets[1:])]
 
 
-def _stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix with one stretch per column, and the column at which each text starts."""
-    filled = [text + suffix_automaton.FILLER * (-len(text) % STRETCH_BYTES) for text in texts]
-    matrix = np.frombuffer(b"".join(filled), np.uint8).reshape(-1, STRETCH_BYTES).T.copy()
-    return matrix, offsets_of([len(text) // STRETCH_BYTES for text in filled])[:-1]
-
-
 def _exemplar(texts: pa.Array, budget: int) -> bytes:
-    """Distinct passages in order of their hash, so that a repetitive text cannot fill it."""
-    folding, passages = Folding(_is_spelling), set()
-    for part in slices(texts):
-        for words in map(bytes.split, _spelt(texts[part], folding)):
-            starts = range(0, len(words), _PASSAGE_WORDS)
-            passages.update(b" ".join(words[i : i + _PASSAGE_WORDS]) for i in starts)
-    ordered = sorted(passages, key=lambda passage: (zlib.crc32(passage), passage))
-    return b" ".join([b"", *ordered, b""])[:budget]
+    """The shortest texts come first, so that one long text cannot crowd out the others."""
+    folding = Folding(_is_spelling)
+    spelt = {text.lstrip() for part in slices(texts) for text in _spelt(texts[part], folding)}
+    ordered = sorted(filter(None, spelt), key=lambda text: (len(text), text))
+    fitting = np.searchsorted(np.cumsum([len(text) for text in ordered]), budget)
+    return b" " + b"".join(ordered[: max(fitting, 1)])

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 
-# A byte that no text holds. It fills up short texts and neither continues nor starts a phrase.
-FILLER = b"\0"
+# A byte that UTF-8 never has. No phrase runs over it, so it keeps texts apart.
+SEPARATOR = b"\xff"
+_STRETCH = 512
+_RUN_UP = 64
+_SWEEPS = 3
 
 
 def build(exemplar: bytes) -> np.ndarray:
@@ -66,13 +69,47 @@ class Matcher:
         self._restarts = np.full(256, self._start)
         self._restarts[symbols[states == 0]] = rows[targets[states == 0]]
 
-    def phrases(self, texts: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a matrix of bytes."""
-        rows = np.full(texts.shape[1], self._start)
-        counts = np.zeros_like(rows)
-        for symbols in texts:
+    def phrase_starts(self, stretches: np.ndarray) -> np.ndarray:
+        """For each byte of some :func:`stretches`, in order, whether a phrase starts there.
+
+        The stretches are parsed side by side, each from the state that a short run-up suggests.
+        Parses soon fall into step, so that is mostly the state in which the stretch before it
+        ends. Where it is not, the stretch is parsed again, so the result is that of a single pass.
+        """
+        entries = np.full(stretches.shape[1], self._start)
+        entries[1:] = self._sweep(stretches[-_RUN_UP:, :-1], entries[1:])[1]
+        starts, exits = self._sweep(stretches, entries)
+        for _ in range(_SWEEPS):
+            if len(wrong := np.flatnonzero(entries[1:] != exits[:-1]) + 1):
+                entries[wrong] = exits[wrong - 1]
+                starts[:, wrong], exits[wrong] = self._sweep(stretches[:, wrong], entries[wrong])
+        # A text that repeats itself may never fall into step, and is then followed byte by byte.
+        for n in np.flatnonzero(entries[1:] != exits[:-1]) + 1:
+            while n < len(entries) and entries[n] != exits[n - 1]:
+                entries[n] = exits[n - 1]
+                starts[:, n], exits[n] = self._walk(stretches[:, n].tobytes(), int(entries[n]))
+                n += 1
+        return starts.T.ravel()
+
+    def _sweep(self, stretches: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = np.empty(stretches.shape, bool)
+        for symbols, is_new in zip(stretches, starts):
             cells = rows + self._columns.take(symbols)
-            is_new = self._labels.take(cells) != symbols
-            counts += is_new & (symbols != ord(FILLER))
+            np.not_equal(self._labels.take(cells), symbols, out=is_new)
             rows = np.where(is_new, self._restarts.take(symbols), self._targets.take(cells))
-        return counts
+        return starts, rows
+
+    def _walk(self, stretch: bytes, row: int) -> tuple[list[bool], int]:
+        tables = self._columns, self._labels, self._restarts, self._targets
+        (columns, labels, restarts, targets), starts = map(memoryview, tables), []
+        for symbol in stretch:
+            cell = row + columns[symbol]
+            starts.append(labels[cell] != symbol)
+            row = restarts[symbol] if starts[-1] else targets[cell]
+        return starts, row
+
+
+def stretches(data: bytes) -> np.ndarray:
+    """Consecutive stretches of some bytes as the columns of a matrix, filled up with separators."""
+    filled = data + SEPARATOR * (_STRETCH - len(data) % _STRETCH)
+    return np.frombuffer(filled, np.uint8).reshape(-1, _STRETCH).T.copy()

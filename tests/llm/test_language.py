@@ -1,7 +1,11 @@
 from __future__ import annotations
 
+import math
+import zlib
+
 import numpy as np
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -10,12 +14,20 @@ from tests.building import tuples
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, corpus, prose, sample_rows
 
 
-def _phrases(exemplar: bytes, text: bytes) -> int:
-    count = 0
-    while text:
-        longest = max(n for n in range(len(text) + 1) if text[:n] in exemplar)
-        count, text = count + 1, text[max(longest, 1) :]
-    return count
+def _phrases(exemplar: bytes, text: bytes) -> tuple[int, int]:
+    """The phrases of several bytes and the lone bytes, by plain searches for the longest match."""
+    lengths, start = [], 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in exemplar:
+            end += 1
+        lengths.append(end - start)
+        start = end
+    return len(lengths) - lengths.count(1), lengths.count(1)
+
+
+def _spelt(text: str) -> bytes:
+    return "".join(f"{word} " for word in regex.findall(r"[\pL\pM]+", text.lower())).encode()
 
 
 @pytest.fixture(scope="module")
@@ -26,12 +38,33 @@ def model(spark):
     return language.train(corpus(spark, rows + ODD_ROWS))
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.text("abc", max_size=40), st.text("abcd", min_size=1, max_size=40))
-def test_the_automaton_parses_like_a_search_for_the_longest_match(exemplar, text):
-    matcher = suffix_automaton.Matcher(suffix_automaton.build(exemplar.encode()))
-    column = np.frombuffer(text.encode() + suffix_automaton.FILLER * 3, np.uint8)[:, None]
-    assert matcher.phrases(column).tolist() == [_phrases(exemplar.encode(), text.encode())]
+@settings(max_examples=100, deadline=None)
+@given(st.text("abc", max_size=40), st.lists(st.text("abcd", max_size=40), min_size=1), st.data())
+def test_the_automaton_parses_like_a_search_for_the_longest_match(exemplar, units, data):
+    exemplar = exemplar.encode() * data.draw(st.sampled_from([1, 30]))
+    texts = [unit.encode() * data.draw(st.sampled_from([1, 150])) for unit in units]
+    texts += [exemplar * 5, b"a" * 5_000]
+    matcher = suffix_automaton.Matcher(suffix_automaton.build(exemplar))
+    [counts] = language.phrase_counts([matcher], texts)
+    assert list(zip(*counts)) == [_phrases(exemplar, text) for text in texts]
+
+
+def test_the_report_equals_brute_force_and_ignores_held_out_labels(spark, tmp_path):
+    names = sorted(SYLLABLES)
+    rows = [(n, prose(n, 40 * n, names[n % 3]), names[n % 3]) for n in range(1, 22)]
+    is_held_out = {n: zlib.crc32(b"%d" % n) % 4 == 2 for n, *_ in rows}
+    stored = [(n, text, "wrong" if is_held_out[n] else lang) for n, text, lang in rows]
+    corpus(spark, stored).write.parquet(str(tmp_path / "documents.parquet"))
+    found = tuples(queries.language_id(spark, str(tmp_path)))
+
+    taught = [[_spelt(text) for _, text, lang in stored if lang == name] for name in names]
+    exemplars = [b" " + b"".join(sorted(texts, key=len)) for texts in taught]
+    bits = [math.log2(len(exemplar) + 1) + 8 for exemplar in exemplars]
+    for (n, text, _), result in zip(rows, found, strict=True):
+        parses = [_phrases(exemplar, b" " + _spelt(text)) for exemplar in exemplars]
+        costs = [own * phrases + max(bits) * lone for own, (phrases, lone) in zip(bits, parses)]
+        (best, winner), (second, _), _ = sorted(zip(costs, names))
+        assert result == (n, is_held_out[n], winner, pytest.approx(1 - best / second))
 
 
 def test_unseen_texts_get_their_language(spark, model):
