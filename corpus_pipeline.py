@@ -17,24 +17,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.llm import language, packing, personal_data, queries, simhash, substrings
-from aeromart.llm.corpus import set_aside, unboxed
+from aeromart.llm.corpus import set_aside, unboxed, whole_text
 from aeromart.llm.scratch import stored, working_tables
 from aeromart.llm.stages import StageResult, run_resumably
 from aeromart.llm.tokenizing import tokenizer_file
-from aeromart.runtime import build_session
+from aeromart.runtime import build_session, log
 
 MIN_LANGUAGE_SCORE = 0.05
 # Phrases of two bytes on average. Sharing no more than an alphabet gives shorter ones.
 GOOD_LANGUAGE_FIT = 0.5
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those that suit no language of the ``lang`` labels.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, examples: DataFrame | None = None
+) -> DataFrame:
+    """Drop texts without a letter, and those that suit none of the known languages.
 
+    Languages are learned from the ``text`` and ``lang`` of ``examples``, by default the documents.
     A text stays if it fits a language well, even if another fits as well, or if one stands out.
-    If no document has a label, no language is known and none stays.
+    Without any label no text can be called foreign, so all with a letter stay, with a warning.
     """
-    identified = language.identify(set_aside(docs), language.train(docs))
+    examples = docs if examples is None else examples
+    model = language.train(examples) if "lang" in examples.columns else None
+    if not (model and model.languages):
+        log.warning("no text has a language label, so foreign texts are not filtered out")
+        return docs.where(whole_text().rlike(r"\p{L}"))
+    identified = language.identify(set_aside(docs), model)
     is_known = (F.col("fit") >= GOOD_LANGUAGE_FIT) | (F.col("score") >= MIN_LANGUAGE_SCORE)
     return unboxed(identified.where(is_known), text=F.col("text"))
 
@@ -81,15 +89,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def prepare(
-    spark: SparkSession, folder: str, output: str, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    tokenizer_dir: str | None = None,
+    language_examples: str | None = None,
 ) -> list[StageResult]:
     """Write each stage's corpus into ``output``, then the packed pieces and the whole sequences.
 
-    Called again after a stop, it goes on after the last finished stage.
+    Called again after a stop, it goes on after the last finished stage. ``language_examples`` is
+    Parquet of ``text`` and ``lang`` to learn from, for a corpus that has no labels of its own.
     """
+    filters = {name: partial(stage, spark, sf_dir=folder) for name, stage in STAGES[:-1]}
+    if language_examples:
+        examples = spark.read.parquet(language_examples)
+        filters["language_id"] = partial(filters["language_id"], examples=examples)
     tokenizer = tokenizer_file(queries.PACKING_TOKENIZER, tokenizer_dir)
     stages = [
-        *[(name, partial(stage, spark, sf_dir=folder)) for name, stage in STAGES[:-1]],
+        *filters.items(),
         ("pieces", lambda docs: packing.pack_documents(docs, tokenizer, queries.SEPARATOR_ID)),
         ("sequences", packing.assemble),
     ]
@@ -101,6 +118,7 @@ def main() -> None:
     parser.add_argument("folder", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="where the stages are kept; name it again to resume")
     parser.add_argument("--tokenizer-dir", help="the tokenizer files, by default in TOKENIZER_DIR")
+    parser.add_argument("--language-examples", help="labelled texts, by default the documents")
     arguments = parser.parse_args()
     for result in prepare(build_session(), **vars(arguments)):
         print(f"{result.name}: {result.rows} rows in {result.path}")
