@@ -6,8 +6,8 @@ is not enough if a name or a place beside one identifies it. Following Sánchez
 
     disclosure = log(P(entity | term) / P(entity)) / -log P(entity)
 
-It is 0 for an unrelated term and 1 for a term that never occurs without the entity. Probabilities
-are shares of documents, however far apart in one the term and the entity stand.
+It is 0 for an unrelated term and nears 1 for a term that never occurs without the entity.
+Probabilities are shares of documents, however far apart in one the term and the entity stand.
 """
 
 from __future__ import annotations
@@ -22,16 +22,17 @@ from pyspark.sql import functions as F
 
 from aeromart.llm.corpus import boxed, let, set_aside, unboxed, whole_text
 from aeromart.llm.scratch import Store, stored, working_tables
-from aeromart.llm.spans import Excerpt, located, replaced, with_excerpts
-from aeromart.operators.skew import heaviest, join_hot_apart
+from aeromart.llm.spans import located, replaced
+from aeromart.operators.skew import HOT_KEYS, heaviest, join_hot_apart
 
 GENERALISED, REMOVED = "generalised", "removed"
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 _SPANS = f"array<{_SPAN}>"
-_LETTERS = r"\p{L}\p{M}"
-_TERM = f"[{_LETTERS}]++"
-_BROADCAST_ENTITIES_PER_TERM = 64
-_MIN_TEXTS_APART = 2
+_TERM = r"[\p{L}\p{M}]++"
+# What one task takes on of a single text: pairs of a term and an entity, or copies.
+_PAIRS_PER_TASK = 1_000_000
+_COPIES_PER_TASK = 10_000
+_PAIR = ["term", "entity"]
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -43,13 +44,13 @@ class Policy:
     texts. Most entities occur once, and a rare name beside one does identify it, so one text is
     enough by default. Ask for more to spare harmless rare words.
 
-    One text alone cannot tell a name from its other one-off words, so a pair that no second text
-    holds counts only if the term lies within ``context_characters`` of the entity.
+    ``smoothing`` tempers pairs that rest on few documents: every term counts as if that many more
+    documents held it without the entity. A one-off word is then generalised rather than removed.
     """
 
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    context_characters: int = 60
+    smoothing: float = 1.0
     min_texts: int = 1
 
 
@@ -126,14 +127,16 @@ def find(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     flagged = rows.where(_has_entity(text)).withColumn("spans", entity_spans(text))
     flagged = stored(flagged, "personal-documents")
     with working_tables() as store:
-        blanked = replaced(text, F.col("spans"), lambda _, length: F.repeat(F.lit(" "), length))
-        contexts = store(flagged.select("key", "spans", blanked.alias("text")), "contexts")
-        telling = _telling_terms(documents, flagged, contexts, policy, store)
-        telling = store(telling, "telling-terms")
-        terms = stored(_term_spans(contexts, telling, policy, store), "term-spans")
+        content = F.first(text).alias("text"), F.first("spans").alias("spans")
+        texts = flagged.groupBy("key.text_hash").agg(F.count("*").alias("copies"), *content)
+        texts = store(texts, "personal-texts")
+        telling = _Disclosures(documents, texts, policy, store).telling_terms()
+        terms = stored(_term_spans(texts, store(telling, "telling-terms"), policy), "term-spans")
 
     merged = F.sort_array(F.concat("spans", F.coalesce("term_spans", F.array().cast(_SPANS))))
-    personal = flagged.join(terms, "key", "left").select("row", merged.alias("spans"))
+    tasks = terms.select("text_hash", F.ceil(F.col("copies") / _COPIES_PER_TASK).alias("tasks"))
+    personal = _join_by_text(flagged.select("*", "key.*"), terms, tasks, "doc_id", "left")
+    personal = personal.select("row", merged.alias("spans"))
     clean = rows.where(~_has_entity(text)).select("row", F.array().cast(_SPANS).alias("spans"))
     fields = ("kind", "start", "end", "value")
     spans = F.transform("spans", lambda span: F.struct(*[span[f].alias(f) for f in fields]))
@@ -184,135 +187,136 @@ def _entity(span: Column) -> Column:
     return F.xxhash64(span["kind"], value)
 
 
-def _mentions(contexts: DataFrame) -> DataFrame:
-    entities = F.array_distinct(F.transform("spans", _entity))
-    return contexts.select("key", F.explode(entities).alias("entity"))
-
-
 def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
-def _telling_terms(
-    documents: DataFrame, flagged: DataFrame, contexts: DataFrame, policy: Policy, store: Store
-) -> DataFrame:
-    """Per term hash: the entities that it discloses beyond the policy, and how far."""
-    total = documents.count()
-    terms = documents.select(F.explode(_words(whole_text())).alias("word"))
-    terms = terms.groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("with_term"))
-    terms = store(terms.where(F.col("with_term") >= policy.min_texts), "term-counts")
-    entities = _mentions(contexts).groupBy("entity").agg(F.count("*").alias("with_entity"))
-    entities = store(entities.where(F.col("with_entity") >= policy.min_texts), "entity-counts")
-
-    recurring = _recurring_pairs(flagged, terms, total, policy, store)
-    pairs = _adjacent_pairs(contexts, policy).unionByName(recurring).groupBy("entity", "term")
-    pairs = store(pairs.agg(F.max("with_both").alias("with_both")), "co-occurrences")
-    pairs = join_hot_apart(pairs, entities, heaviest(entities, ["entity"], "with_entity"))
-    pairs = join_hot_apart(pairs, terms, heaviest(terms, ["term"], "with_term"))
-    information = F.log(F.lit(total) / F.col("with_entity"))
-    disclosure = 1 + F.try_divide(F.log(F.col("with_both") / F.col("with_term")), information)
-    telling = pairs.withColumn("disclosure", disclosure).where(disclosure >= policy.generalise_from)
-    disclosed = F.collect_list(F.struct("entity", "disclosure")).alias("disclosed")
-    return telling.groupBy("term", "with_term").agg(disclosed)
-
-
-def _recurring_pairs(
-    flagged: DataFrame, terms: DataFrame, total: int, policy: Policy, store: Store
-) -> DataFrame:
-    """How many documents hold both a term and an entity, for the pairs that several texts hold.
+class _Disclosures:
+    """How far each term of each distinct text with an entity discloses any entity of that text.
 
-    ``with_both`` is at most ``with_entity``, so a term in more documents than the entity's
-    ``ceiling`` cannot reach the policy's threshold, and the two are never paired.
+    A text is never met as all its terms times all its entities. Among the pairs that it alone
+    holds, a term discloses the rarest entity most, so only that one is tried. A pair that several
+    texts hold is found from the shorter ones, so the longest text of a term or of an entity, such
+    as a directory, is only asked whether it has the pair.
     """
-    min_texts = max(policy.min_texts, _MIN_TEXTS_APART)
-    rarity = F.pow(F.lit(total) / F.col("with_entity"), 1.0 - policy.generalise_from)
-    mentions = _recurring_mentions(flagged, min_texts, store)
-    mentions = mentions.withColumn("ceiling", F.ceil(F.col("with_entity") * rarity))
-
-    highest = mentions.groupBy("text_hash").agg(F.max("ceiling").alias("highest"))
-    texts = flagged.select("key.text_hash", "row.text").dropDuplicates(["text_hash"])
-    words = texts.join(highest, "text_hash").withColumn("word", F.explode(_words(whole_text())))
-    words = words.select("text_hash", "highest", F.xxhash64("word").alias("term"))
-    words = join_hot_apart(words, terms, heaviest(terms, ["term"], "with_term"))
-    words = words.where(F.col("with_term").between(min_texts, F.col("highest")))
-    counts = (
-        words.join(mentions, "text_hash")
-        .where("with_term <= ceiling")
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-    )
-    return counts.where(F.col("texts") >= min_texts).drop("texts")
 
+    def __init__(self, corpus: DataFrame, texts: DataFrame, policy: Policy, store: Store) -> None:
+        self._total, self._policy, self._store = corpus.count(), policy, store
+        place = F.struct(F.octet_length("text").alias("size"), "text_hash").alias("place")
+
+        named = F.explode(F.array_distinct(F.transform("spans", _entity))).alias("entity")
+        mentions = texts.select("text_hash", "copies", place, named)
+        entities = mentions.groupBy("entity").agg(
+            F.sum("copies").alias("with_entity"),
+            F.max("place").alias("entity_last"),
+            F.struct(F.bit_xor("text_hash"), F.bit_xor(F.xxhash64("text_hash"))).alias("holders"),
+        )
+        self._entities = store(entities, "entity-counts")
+        self._mentions = store(_with_counts(mentions, self._entities, "with_entity"), "mentions")
+
+        terms = corpus.select(F.explode(_words(whole_text())).alias("word"))
+        terms = terms.groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("with_term"))
+        rarest = self._mentions.groupBy("text_hash").agg(F.min("with_entity").alias("rarest"))
+        words = texts.join(rarest, "text_hash").select(
+            "text_hash", "copies", "rarest", place, F.explode(_words(F.col("text"))).alias("word")
+        )
+        uses = words.withColumn("term", F.xxhash64("word")).drop("word")
+        uses = _with_counts(uses, store(terms, "term-counts"), "with_term")
+        self._uses = store(uses, "term-uses")
+
+    def telling_terms(self) -> DataFrame:
+        """Each ``text_hash`` and ``term`` whose worst ``disclosure`` reaches the policy's."""
+        alone = self._disclosure("copies", "rarest").alias("disclosure")
+        single = self._uses.where(F.lit(self._policy.min_texts <= 1))
+        found = single.select("text_hash", "term", alone).unionByName(self._recurring())
+        telling = found.where(F.col("disclosure") >= self._policy.generalise_from)
+        return telling.groupBy("text_hash", "term").agg(F.max("disclosure").alias("disclosure"))
+
+    def _recurring(self) -> DataFrame:
+        """The disclosures of the pairs that several texts hold, once for each of those texts."""
+        meetings = self._store(self._meetings(), "meetings")
+        pairs = meetings.groupBy(*_PAIR, "with_term", "with_entity", "last").agg(
+            F.sum("copies").alias("with_both"), F.count("*").alias("texts")
+        )
+        has_term = self._uses.selectExpr("text_hash AS last", "term", "true AS has_term")
+        has_entity = self._mentions.selectExpr("text_hash AS last", "entity", "copies")
+        in_last = F.when(F.col("has_term"), F.col("copies"))
+        disclosure = self._disclosure(F.col("with_both") + F.zeroifnull(in_last), "with_entity")
+        pairs = (
+            pairs.join(has_term, ["last", "term"], "left")
+            .join(has_entity, ["last", "entity"], "left")
+            .where(F.col("texts") + in_last.isNotNull().cast("int") >= self._policy.min_texts)
+            .where(disclosure >= self._policy.generalise_from)
+            .withColumns({"disclosure": disclosure, "last": F.when(in_last > 0, F.col("last"))})
+        )
+        pairs = self._store(pairs.select(*_PAIR, "texts", "last", "disclosure"), "pairs")
+        met = join_hot_apart(meetings.drop("last"), pairs, heaviest(pairs, _PAIR, "texts"))
+        asked = pairs.dropna().withColumnRenamed("last", "text_hash")
+        return met.select(*asked.columns).union(asked).select("text_hash", "term", "disclosure")
+
+    def _meetings(self) -> DataFrame:
+        """The pairs in each text that is the last of neither, with the ``last`` both may be in.
+
+        Entities in the very same texts are disclosed alike, so one stands for them all. A term that
+        is too common to disclose an entity even if it came with its every mention is left out.
+        """
+        stand_ins = self._entities.groupBy("holders").agg(F.min("entity").alias("entity"))
+        hot = heaviest(self._entities, ["entity"], "with_entity")
+        mentions = self._mentions.where("place < entity_last")
+        mentions = join_hot_apart(mentions, stand_ins.select("entity"), hot, "left_semi")
+        mentions = mentions.select("text_hash", "entity", "with_entity", "entity_last")
+        mentions = self._store(mentions, "recurring-mentions")
+
+        sizes = F.max("with_entity").alias("commonest"), F.count("*").alias("entities")
+        sharing = self._mentions.where("with_entity > copies").groupBy("text_hash").agg(*sizes)
+        uses = self._uses.join(sharing, "text_hash").where(self._might_tell("commonest"))
+        lasts = uses.groupBy("term").agg(F.max("place").alias("term_last"), F.count("*").alias("n"))
+        uses = _with_counts(uses, self._store(lasts, "term-lasts"), "n").where("place < term_last")
+        uses = self._store(uses, "recurring-uses")
+
+        tasks = F.ceil(F.sum("entities") / _PAIRS_PER_TASK).alias("tasks")
+        last = F.least("term_last", "entity_last")["text_hash"].alias("last")
+        return (
+            _join_by_text(uses, mentions, uses.groupBy("text_hash").agg(tasks), "term")
+            .where(self._might_tell("with_entity"))
+            .select("text_hash", "copies", *_PAIR, "with_term", "with_entity", last)
+        )
+
+    def _might_tell(self, with_entity: str) -> Column:
+        rarity = F.pow(self._total / F.col(with_entity), 1.0 - self._policy.generalise_from)
+        return F.col("with_term") + self._policy.smoothing <= F.ceil(F.col(with_entity) * rarity)
+
+    def _disclosure(self, with_both: Column | str, with_entity: str) -> Column:
+        """Null for an entity that is in every document, and so has no information to disclose."""
+        share = F.try_divide(with_both, F.col("with_term") + self._policy.smoothing)
+        return 1 + F.try_divide(F.log(share), F.log(self._total / F.col(with_entity)))
+
+
+def _with_counts(rows: DataFrame, counts: DataFrame, weight: str) -> DataFrame:
+    return join_hot_apart(rows, counts, heaviest(counts, counts.columns[:1], weight))
+
+
+def _join_by_text(
+    rows: DataFrame, others: DataFrame, tasks: DataFrame, spread: str, how: str = "inner"
+) -> DataFrame:
+    """Join on ``text_hash``. A heavy text's ``rows`` are dealt by ``spread`` over its ``tasks``."""
+    heavy = tasks.where("tasks > 1").orderBy(F.desc("tasks"), "text_hash").limit(HOT_KEYS)
+    count = F.coalesce("tasks", F.lit(1))
 
-def _recurring_mentions(flagged: DataFrame, min_texts: int, store: Store) -> DataFrame:
-    """Per distinct text: its ``copies``, and each of its entities that ``min_texts`` texts hold.
-
-    Entities in the very same texts are disclosed alike, so one stands for them all. Otherwise two
-    editions of a directory would pair its every name with its every address.
-    """
-    mentions = _mentions(flagged).select("key.text_hash", "entity").groupBy("text_hash", "entity")
-    mentions = store(mentions.agg(F.count("*").alias("copies")), "mentions")
-    digest = F.struct(F.bit_xor("text_hash"), F.bit_xor(F.xxhash64("text_hash"))).alias("digest")
-    entities = (
-        mentions.groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"), digest)
-        .where(F.col("texts") >= min_texts)
-        .groupBy("digest", "with_entity")
-        .agg(F.min("entity").alias("entity"))
-    )
-    entities = store(entities.drop("digest"), "recurring-entities")
-    mentions = join_hot_apart(mentions, entities, heaviest(entities, ["entity"], "with_entity"))
-    return store(mentions, "recurring-mentions")
-
-
-def _adjacent_pairs(contexts: DataFrame, policy: Policy) -> DataFrame:
-    """In how many documents each term stands near each entity.
-
-    For a pair that one text alone holds, these are all the documents with both.
-    """
-    reach = policy.context_characters + 1
-    whole_term = F.lit(f"(?<=[^{_LETTERS}]){_TERM}(?=[^{_LETTERS}])")
-
-    def pairs_in(excerpt: Excerpt) -> Column:
-        def around(span: Column) -> Column:
-            near = excerpt(span["start"], span["end"] + 2 * reach)
-            words = F.regexp_extract_all(F.lower(near), whole_term, 0)
-            return let(
-                _entity(span), lambda name: F.transform(words, lambda w: F.concat_ws(" ", name, w))
-            )
-
-        return F.array_distinct(F.flatten(F.transform("spans", around)))
-
-    margin = F.lit(" " * reach)
-    pair = F.explode(with_excerpts(F.concat(margin, "text", margin), pairs_in)).alias("pair")
-    parts = F.split("pair", " ")
-    counts = (
-        contexts.select("key", pair)
-        .groupBy(parts[0].cast("long").alias("entity"), F.xxhash64(parts[1]).alias("term"))
-        .agg(F.count("*").alias("with_both"), F.count_distinct("key.text_hash").alias("texts"))
-    )
-    return counts.where(F.col("texts") >= policy.min_texts).drop("texts")
+    def dealt(side: DataFrame, task: Column) -> DataFrame:
+        return side.join(F.broadcast(heavy), "text_hash", "left").withColumn("task", task)
 
+    rows = dealt(rows, F.pmod(F.xxhash64(spread), count)).drop("tasks")
+    others = dealt(others, F.explode(F.sequence(F.lit(0), count - 1))).drop("tasks")
+    return rows.join(others, ["text_hash", "task"], how)
 
-def _term_spans(contexts: DataFrame, telling: DataFrame, policy: Policy, store: Store) -> DataFrame:
-    """Per document: where it has a term that discloses one of its own entities.
 
-    A term is judged once per document, so a list that repeats a word beside each of its addresses
-    does not pair every use of the word with every address.
-    """
-    words = contexts.select("key", F.explode(located(F.col("text"), _TERM)).alias("word"))
+def _term_spans(texts: DataFrame, telling: DataFrame, policy: Policy) -> DataFrame:
+    """Per text with telling terms: its ``copies``, and where those stand outside its entities."""
+    blanked = replaced(F.col("text"), F.col("spans"), lambda _, size: F.repeat(F.lit(" "), size))
+    found = let(blanked, lambda text: located(text, _TERM))
+    words = texts.select("text_hash", "copies", F.explode_outer(found).alias("word"))
     words = words.withColumn("term", F.xxhash64(F.lower("word.value")))
-    frequent = heaviest(telling, ["term"], "with_term")
-    uses = join_hot_apart(words, telling.select("term"), frequent, "left_semi")
-    uses = store(uses.groupBy("key", "term").agg(F.collect_set("word").alias("words")), "term-uses")
-
-    small = telling.where(F.size("disclosed") <= _BROADCAST_ENTITIES_PER_TERM)
-    hits = join_hot_apart(uses.drop("words"), telling, heaviest(small, ["term"], "with_term"))
-    hits = hits.select("key", "term", F.inline("disclosed"))
-    hits = hits.join(_mentions(contexts), ["key", "entity"], "left_semi")
-    worst = hits.groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
-
-    hidden = uses.join(worst, ["key", "term"]).withColumn("word", F.explode("words"))
     kind = F.when(F.col("disclosure") >= policy.remove_from, REMOVED).otherwise(GENERALISED)
     spans = F.collect_list(_span(F.col("word"), kind, len(KINDS))).alias("term_spans")
-    return hidden.groupBy("key").agg(spans)
+    return words.join(telling, ["text_hash", "term"]).groupBy("text_hash", "copies").agg(spans)

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import product
 
+import pytest
 import regex
 
 from aeromart.llm import personal_data, queries
@@ -51,31 +52,25 @@ def _entities(text):
 
 def _brute_force(texts, policy=Policy()):
     """All spans of each text."""
-    with_term, with_entity, beside, parsed = Counter(), Counter(), Counter(), []
-    holders = defaultdict(list)
+    with_term, with_entity, holders, parsed = Counter(), Counter(), defaultdict(list), []
     for text in texts:
-        blanked, mentions = list(text), []
+        blanked, named = list(text), set()
         for kind, start, end in (spans := _entities(text)):
             blanked[start:end], value = " " * (end - start), text[start:end].lower()
-            name = re.sub("[^0-9]", "", value) if kind in ("card", "phone") else value
-            mentions.append(((kind, name), start, end))
+            named.add((kind, re.sub("[^0-9]", "", value) if kind in ("card", "phone") else value))
         words = [(m[0].lower(), *m.span()) for m in regex.finditer(r"[\pL\pM]+", "".join(blanked))]
-        reach, named = policy.context_characters, {entity for entity, *_ in mentions}
         with_term.update(terms := set(regex.findall(r"[\pL\pM]+", text.lower())))
         with_entity.update(named)
         for pair in product(named, terms):
             holders[pair].append(text)
-        beside.update(
-            {(e, w) for e, s, t in mentions for w, a, b in words if max(s - a, b - t) <= reach}
-        )
         parsed.append((spans, named, words))
-    with_both = {pair: len(held) for pair, held in holders.items() if len(set(held)) > 1}
     for spans, named, words in parsed:
         for word, start, end in words:
+            seen = with_term[word] + policy.smoothing
             disclosures = [
-                1 + math.log(n / with_term[word]) / math.log(len(texts) / with_entity[entity])
+                1 + math.log(len(held) / seen) / math.log(len(texts) / with_entity[entity])
                 for entity in named
-                if (n := with_both.get((entity, word), beside[entity, word])) and with_term[word]
+                if len(set(held := holders[entity, word])) >= policy.min_texts
             ]
             if (worst := max(disclosures, default=0)) >= policy.generalise_from:
                 spans.append((RANKS[4 + (worst >= policy.remove_from)], start, end))
@@ -106,8 +101,8 @@ def test_a_name_that_identifies_an_address_is_hidden_with_it(spark):
     changed = set(tuples(result.where("spans = 'own'"), "doc_id", "text")) - set(rows)
     assert result.columns == documents.columns and result.count() == len(rows)
     assert changed == {
-        (1, f" {' ' * 80} Write to  of a country: [EMAIL]."),
-        (3, "Write to [EMAIL]  [PHONE] 😀"),
+        (1, f"[TERM] {' ' * 80} Write to [TERM] of a country: [EMAIL]."),
+        (3, "Write to [EMAIL] [TERM] [PHONE] 😀"),
     }
 
 
@@ -118,17 +113,15 @@ def _sanitised(spark, texts, policy=Policy()):
     return [text for _, text in tuples(result, "doc_id", "text")][: len(texts)]
 
 
-def test_a_distant_term_is_hidden_if_two_different_texts_pair_it_with_the_address(spark):
-    letters = [f"Quillon {word} {BODY} qz@mail.example" for word in ("once", "only")]
-    copies = [f"Zembla {BODY} 192.0.2.1"] * 2
-    assert _sanitised(spark, letters + copies) == [
-        f" once {BODY} [EMAIL]",
-        f" only {BODY} [EMAIL]",
-        *[f"Zembla {BODY} [IP]"] * 2,
+def test_a_name_is_hidden_at_any_distance_and_removed_once_many_texts_confirm_it(spark):
+    letters = [f"Quillon {BODY} qz@mail.example {n}" for n in range(9)]
+    assert _sanitised(spark, [f"Zembla {BODY * 50} 192.0.2.1", *letters]) == [
+        f"[TERM] {BODY * 50} [IP]",
+        *[f" {BODY} [EMAIL] {n}" for n in range(9)],
     ]
 
 
-def test_every_document_with_both_counts_towards_a_near_term(spark):
+def test_every_copy_counts_towards_a_disclosure_but_not_as_another_text(spark):
     texts = ["Quillon qz@mail.example", *[f"Quillon {BODY} qz@mail.example"] * 9]
     texts += ["Zembla zembla@mail.example", *["zembla@mail.example"] * 9]
     expected = [" [EMAIL]", *[f" {BODY} [EMAIL]"] * 9, " [EMAIL]", *["[EMAIL]"] * 9]
@@ -136,24 +129,40 @@ def test_every_document_with_both_counts_towards_a_near_term(spark):
     assert _sanitised(spark, texts, Policy(min_texts=3))[0] == "Quillon [EMAIL]"
 
 
-def test_spans_equal_brute_force_when_addresses_recur(spark):
+@pytest.mark.parametrize("policy", [Policy(), Policy(0.6, 0.8, smoothing=0, min_texts=2)])
+def test_spans_equal_brute_force_when_addresses_recur_in_heavy_texts(spark, monkeypatch, policy):
+    monkeypatch.setattr(personal_data, "_PAIRS_PER_TASK", 7)
+    monkeypatch.setattr(personal_data, "_COPIES_PER_TASK", 1)
     chance = random.Random(0)
     addresses = [f"192.0.2.{n} " * (n < 40) for n in range(60) for _ in range(1 + 20 // (n + 1))]
     texts = [f"{prose(n, 40)} {''.join(chance.choices(addresses, k=2))}" for n in range(200)]
     texts += chance.choices(texts, k=40)
-    result = personal_data.find(corpus(spark, enumerate(texts)))
+    result = personal_data.find(corpus(spark, enumerate(texts)), policy)
     found = tuples(result, "doc_id", "spans.kind", "spans.start", "spans.end")
-    assert [list(zip(*fields)) for _, *fields in found] == list(_brute_force(texts))
+    assert [list(zip(*fields)) for _, *fields in found] == list(_brute_force(texts, policy))
 
 
 def test_two_editions_of_a_directory_do_not_pair_every_name_with_every_address(spark):
     names = ["q" + "".join(letters) for letters in product("abcdefghijkl", repeat=4)]
     addresses = "".join(f"{n}@mail.example;" for n in range(len(names)))
     editions = [f"{n} {','.join(names)} {BODY} {addresses}" for n in (1, 2)]
-    hidden = f"{',' * (len(names) - 1)} {BODY} {'[EMAIL];' * len(names)}"
+    hidden = f"{','.join(['[TERM]'] * len(names))} {BODY} {'[EMAIL];' * len(names)}"
     assert _sanitised(spark, editions) == [f"1 {hidden}", f"2 {hidden}"]
 
 
+def test_a_directory_whose_entries_recur_one_by_one_takes_one_pair_for_each(spark, monkeypatch):
+    def counted(disclosures):
+        pairs.append((found := meetings(disclosures)).count())
+        return found
+
+    pairs, meetings = [], personal_data._Disclosures._meetings
+    monkeypatch.setattr(personal_data._Disclosures, "_meetings", counted)
+    names = ["q" + "".join(letters) for letters in product("abcdefghijklmnopqrst", repeat=3)]
+    entries = [f"{name} 10.0.{n // 100}.{n % 100};" for n, name in enumerate(names)]
+    directory, *singles = _sanitised(spark, ["".join(entries), *entries])
+    assert (directory, set(singles), pairs) == (" [IP];" * 8_000, {" [IP];"}, [8_000])
+
+
 def test_long_runs_and_very_many_entities_take_no_quadratic_time(spark):
     texts = ["7" * 500_000, "a" * 500_000 + " @", "x@" + "a." * 200_000, "192.0.2.1, " * 20_000]
     result = personal_data.sanitise(corpus(spark, enumerate(texts)), Policy(min_texts=2))
@@ -163,7 +172,8 @@ def test_long_runs_and_very_many_entities_take_no_quadratic_time(spark):
 
 def test_a_word_beside_every_address_of_a_long_list_is_judged_once(spark):
     listing = "".join(f"Quillon u{n}@mail.example;" for n in range(30_000))
-    result = personal_data.sanitise(corpus(spark, [(1, listing), (2, prose(2))]))
+    documents = corpus(spark, [(1, listing), (2, prose(2))])
+    result = personal_data.sanitise(documents, Policy(smoothing=0))
     assert tuples(result, "doc_id", "text") == [(1, " [EMAIL];" * 30_000), (2, prose(2))]
 
 

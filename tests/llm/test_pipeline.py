@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ PLANTED = [
     (100, CLEAN[0][1].replace(" ", "\n"), "north"),
     (101, f"{prose(101)} {prose(12, 60)}", None),
     (102, prose(14, 60), "north"),
-    (103, f"the a@mail.example {'of ' * 30}{prose(103)}", "north"),
+    (103, f"the a@mail.example {'of the and is ' * 10}Quillon", "north"),
 ]
 
 
@@ -37,20 +39,31 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert 100 in kept["language_id"].keys() - kept["simhash_near_dedup"].keys()
     assert 102 in kept["simhash_near_dedup"].keys() - kept["substring_dedup"].keys()
     assert kept["substring_dedup"][101] == f"{prose(101)} "
-    assert kept["pii"][103] == PLANTED[3][1].replace("a@mail.example", "[EMAIL]")
+    assert kept["pii"][103] == f"the [EMAIL] {'of the and is ' * 10}[TERM]"
     packed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
     assert tuples(packed.where("start = 0"), "doc_id") == tuples(docs, "doc_id")
 
 
-def test_a_text_that_suits_two_languages_stays_and_a_foreign_one_goes(spark, tmp_path):
+@pytest.mark.parametrize("stray", [[], [(5, "ciao", "it")]], ids=["alone", "with a stray label"])
+def test_a_text_that_suits_two_languages_stays_and_a_foreign_one_goes(spark, tmp_path, stray):
     shared = prose(1, 12, "east")
-    rows = [*CLEAN, (1, shared, "north"), (2, shared, "south")]
+    rows = [*CLEAN, (1, shared, "north"), (2, shared, "south"), *stray]
     # Made up for the test: a foreign script, and known letters in an order no language has.
     foreign = [(3, "ελληνικά κείμενα " * 9, None), (4, "gkzmdpvc" * 20, None)]
     kept = corpus_pipeline.keep_known_languages(spark, corpus(spark, rows + foreign), str(tmp_path))
     assert tuples(kept, "doc_id", "text", "lang") == sorted(rows)
 
 
+def test_an_unlabelled_corpus_takes_given_examples_or_keeps_its_texts(spark, tmp_path, caplog):
+    unlabelled = corpus(spark, [(1, prose(1)), (2, "ελληνικά κείμενα"), (3, "1234"), (4, None)])
+    keep = partial(corpus_pipeline.keep_known_languages, spark, sf_dir=str(tmp_path))
+    assert tuples(keep(unlabelled.drop("lang"), examples=corpus(spark, CLEAN)), "doc_id") == [(1,)]
+    assert "not filtered" not in caplog.text
+    for docs in (unlabelled, unlabelled.drop("lang")):
+        assert tuples(keep(docs), "doc_id") == [(1,), (2,)]
+    assert caplog.text.count("foreign texts are not filtered out") == 2
+
+
 @pytest.mark.parametrize("rows", [[], CLEAN], ids=["empty", "clean"])
 def test_a_run_packs_every_clean_document(spark, tmp_path, rows):
     corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
