@@ -7,37 +7,47 @@ one vector: of several, the lexicographically least. Only vectors of equal lengt
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.llm import vantage_tree
-from aeromart.llm.scratch import stored, stored_in_turn, working_tables
+from aeromart.llm.query_blocks import answered_in_blocks
+from aeromart.llm.scratch import stored
 
 SHARD_ROWS = 8_192
 BLOCK_ROWS = SHARD_ROWS
 RELAXATION = 4.0
-_INDEX = """
-    dimensions int, shard long, vec_id long, embedding array<double>, position long, radius double
-"""
+_INDEX = "dimensions int, shard long, size long, ids binary, vectors binary, radii binary"
+# A tree takes megabytes, and a reader holds up to thousands of a row group's rows at once.
+_FEW_TREES_AT_A_TIME = {"parquet.block.row.count.limit": 4}
 
 
 def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Every usable vector with its place in a shard's tree, as a table that can be saved.
+    """One row per tree, which together hold every usable vector, as a table that can be saved.
 
-    Shards are dealt by id and hold about ``shard_rows`` rows, however many vectors are equal.
+    Shards are dealt by id and hold about ``shard_rows`` rows, however many vectors are equal. This
+    is the only time that the vectors are shuffled.
     """
-    rows, shards = _dealt(vectors, "shard", shard_rows)
+    shards = max(1, -(-vectors.count() // shard_rows))
 
     def plant(shard: pa.Table) -> pa.Table:
         shard = _one_per_id(shard)
-        order, radii = vantage_tree.build(_matrix(shard))
-        placed = shard.take(order).append_column("position", [np.arange(len(order))])
-        return placed.append_column("radius", [radii])
+        order, radii = vantage_tree.build(points := _matrix(shard))
+        tree = shard.select(["dimensions", "shard"])[:1].append_column("size", [[len(order)]])
+        ids = shard["vec_id"].to_numpy()
+        for name, values in (("ids", ids[order]), ("vectors", points[order]), ("radii", radii)):
+            tree = tree.append_column(name, [[values.tobytes()]])
+        return tree
 
-    trees = rows.repartition(shards, "dimensions", "shard").groupBy("dimensions", "shard")
-    return stored(trees.applyInArrow(plant, _INDEX), "vector-index")
+    dealt = _usable(vectors).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+    trees = dealt.repartition(shards, "dimensions", "shard").groupBy("dimensions", "shard")
+    return stored(trees.applyInArrow(plant, _INDEX), "vector-index", **_FEW_TREES_AT_A_TIME)
 
 
 def search(
@@ -53,41 +63,31 @@ def search(
     neighbours. Scores are always exact inner products in double precision, and ties go to the
     smaller id. A query with fewer candidates gets them all, and an empty input gives no rows.
 
-    Blocks of about ``block_rows`` queries are answered one after another, each by all trees at
-    once. A task holds one tree and one block, and with blocks as large as shards the shuffle files
-    stay near three times the index, however many queries there are.
+    Blocks of at most ``block_rows`` queries are broadcast one after another, and the trees are read
+    where they lie. A task carries each query's best from tree to tree, where the k-th prunes, and
+    passes on only those.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
-    spark, (asked, blocks) = index.sparkSession, _dealt(queries, "block", block_rows)
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    tasks = max(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    def search_tree(tree: pa.Table, block: pa.Table) -> pa.Table:
-        if not tree.num_rows or not block.num_rows:
-            return _hits(*np.zeros((2, 0), np.int64), np.zeros(0))
-        tree, block = tree.sort_by("position"), _one_per_id(block)
-        ids, radii = tree["vec_id"].to_numpy(), tree["radius"].to_numpy()
-        asking = block["vec_id"].to_numpy()
-        best = vantage_tree.Search(ids, _matrix(tree), radii, asking, _matrix(block), k, relaxation)
-        asking = np.repeat(asking, best.filled.sum(axis=1))
-        return _hits(asking, best.ids[best.filled], best.scores[best.filled])
-
-    def by_tree(rows: DataFrame) -> GroupedData:
-        return rows.repartition(tasks, "dimensions", "shard").groupBy("dimensions", "shard")
-
-    def nearest(block: DataFrame) -> DataFrame:
-        every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1)))
-        searches = by_tree(index).cogroup(by_tree(block.withColumn("shard", every_shard)))
-        hits = searches.applyInArrow(search_tree, "query_id long, vec_id long, score double")
+
+    def nearest(block: Broadcast) -> DataFrame:
+        def search_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            searches = _searches(block.value, k, relaxation)
+            for tree in (row for batch in batches for row in batch.to_pylist()):
+                if (dimensions := tree["dimensions"]) in searches:
+                    vectors = np.frombuffer(tree["vectors"]).reshape(-1, dimensions)
+                    ids, radii = np.frombuffer(tree["ids"], np.int64), np.frombuffer(tree["radii"])
+                    searches[dimensions].visit(ids, vectors, radii)
+            yield from map(_hits, searches.values())
+
+        hits = index.mapInArrow(search_trees, "query_id long, vec_id long, score double")
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = hits.withColumn("rank", F.row_number().over(best_first))
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
-    with working_tables() as store:
-        asked = store(asked, "vector-queries")
-        answers = (nearest(asked.where(F.col("block") == number)) for number in range(blocks))
-        return stored_in_turn(spark, answers, "neighbours")
+    asked = _usable(queries).groupBy("dimensions", "vec_id")
+    asked = asked.agg(F.min("embedding").alias("embedding"))
+    return answered_in_blocks(asked, nearest, block_rows, "neighbours")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -97,18 +97,23 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return 1.0 if (value := share.first()[0]) is None else value
 
 
-def _dealt(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    """The usable rows, numbered into groups of about ``size``, and the number of groups."""
-    groups = max(1, -(-vectors.count() // size))
+def _usable(vectors: DataFrame) -> DataFrame:
     vector, vec_id = F.col("embedding").cast("array<double>"), F.col("vec_id").cast("long")
     finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
     usable = vectors.where(vec_id.isNotNull() & finite & F.exists(vector, lambda x: x != 0))
     return usable.select(
-        F.size(vector).alias("dimensions"),
-        F.pmod(F.xxhash64(vec_id), F.lit(groups)).alias(name),
-        vec_id.alias("vec_id"),
-        vector.alias("embedding"),
-    ), groups
+        F.size(vector).alias("dimensions"), vec_id.alias("vec_id"), vector.alias("embedding")
+    )
+
+
+def _searches(block: pa.Table, k: int, relaxation: float) -> dict[int, vantage_tree.Search]:
+    """One search for the queries of each length."""
+    lengths = block["dimensions"].unique().to_pylist()
+    alike = {length: block.filter(pc.equal(block["dimensions"], length)) for length in lengths}
+    return {
+        length: vantage_tree.Search(rows["vec_id"].to_numpy(), _matrix(rows), k, relaxation)
+        for length, rows in alike.items()
+    }
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -122,5 +127,7 @@ def _one_per_id(rows: pa.Table) -> pa.Table:
     return rows.take(order[np.unique(ids[order], return_index=True)[1]])
 
 
-def _hits(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.Table:
-    return pa.table({"query_id": query_ids, "vec_id": ids, "score": scores})
+def _hits(best: vantage_tree.Search) -> pa.RecordBatch:
+    query, place = np.nonzero(best.filled)
+    found = {"vec_id": best.ids[query, place], "score": best.scores[query, place]}
+    return pa.record_batch({"query_id": best.query_ids[query]} | found)

@@ -14,10 +14,10 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Store = Callable[[DataFrame, str], DataFrame]
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, **write_options: object) -> DataFrame:
     """Write a table that a result goes on reading. It lasts until the application ends."""
     with _releasing_shuffles(rows.sparkSession):
-        return materialize(rows, label, compression="zstd")
+        return materialize(rows, label, compression="zstd", **write_options)
 
 
 def stored_in_turn(spark: SparkSession, parts: Iterable[DataFrame], label: str) -> DataFrame:

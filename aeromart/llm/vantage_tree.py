@@ -34,35 +34,37 @@ def build(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Search:
-    """The best ``k`` rows of a tree for each query, as ``ids`` and ``scores`` where ``filled``.
+    """Each query's best ``k`` rows of some trees, as ``ids`` and ``scores`` where ``filled``.
 
     A half is skipped when ``relaxation`` times its least possible distance exceeds the distance
-    of the k-th best so far. A row with the query's own id is no candidate.
+    of the k-th best so far, from whichever tree. A row with the query's own id is no candidate.
     """
 
-    def __init__(
-        self,
-        ids: np.ndarray,
-        vectors: np.ndarray,
-        radii: np.ndarray,
-        query_ids: np.ndarray,
-        queries: np.ndarray,
-        k: int,
-        relaxation: float,
-    ) -> None:
-        self._ids, self._vectors, self._radii = ids, vectors, radii
-        self._query_ids, self._queries, self._relaxation = query_ids, queries, relaxation
-        self._points = _lifted(vectors)[:, :-1]
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float) -> None:
+        self.query_ids, self._queries, self._relaxation = ids, queries, relaxation
         scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
         self._directions = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-        self._homes = np.zeros(len(queries), np.int64)
-        self._cosines = np.full((len(queries), k), -np.inf)
+        self._cosines, self._log_sphere = np.full((len(queries), k), -np.inf), 0.0
         self.ids, self.scores = np.zeros((len(queries), k), np.int64), self._cosines.copy()
         self.compared = 0
-        everyone = np.arange(len(queries))
+
+    @property
+    def filled(self) -> np.ndarray:
+        return self._cosines > -np.inf
+
+    def visit(self, ids: np.ndarray, vectors: np.ndarray, radii: np.ndarray) -> None:
+        """Search one more tree. The best so far are first carried over onto its sphere."""
+        self._ids, self._vectors, self._radii = ids, vectors, radii
+        self._points = _lifted(vectors)[:, :-1]
+        self._homes = np.zeros(len(self._queries), np.int64)
+        log_sphere = np.log(np.abs(vectors).max()) - np.log(np.abs(self._points).max())
+        with np.errstate(over="ignore", under="ignore"):
+            carried = self._cosines[self.filled] * np.exp(self._log_sphere - log_sphere)
+        self._cosines[self.filled], self._log_sphere = np.nan_to_num(carried), log_sphere
+
+        everyone = np.arange(len(self._queries))
         self._go_home(0, len(ids), everyone)
         self._explore(0, len(ids), everyone)
-        self.filled = self._cosines > -np.inf
 
     def _go_home(self, first: int, end: int, asking: np.ndarray) -> None:
         """Start each query at the leaf it falls into, so that pruning has a bound to work with."""
@@ -92,7 +94,7 @@ class Search:
         self.compared += len(asking) * (end - first)
         cosines = self._directions[asking] @ self._points[first:end].T
         good = cosines >= self._cosines[asking, -1:] - _SLACK
-        good &= self._query_ids[asking, None] != self._ids[first:end]
+        good &= self.query_ids[asking, None] != self._ids[first:end]
         improved = good.any(axis=1)
         if not improved.any():
             return

@@ -27,19 +27,41 @@ def test_factor_one_is_exact_for_unequal_lengths_and_many_ties(spark):
     points[::3] = points[0] * 3
     rows = list(enumerate(points.tolist()))
     index = neighbours.build_index(_vectors(spark, rows), shard_rows=300)
-    found = neighbours.search(index, _vectors(spark, rows[::20]), 7, relaxation=1, block_rows=20)
-    assert index.count() == 900
-    assert tuples(found) == _brute_force(rows, rows[::20], 7)
+    assert tuples(index.agg(F.count("*"), F.sum("size"))) == [(3, 900)]
+    for trees in (index, index.coalesce(1)):
+        found = neighbours.search(trees, _vectors(spark, rows[::20]), 7, 1, block_rows=20)
+        assert tuples(found) == _brute_force(rows, rows[::20], 7)
+
+
+def test_the_best_so_far_prune_later_trees_of_any_scale_and_lose_nothing():
+    chance = np.random.default_rng(2)
+    shards = [chance.normal(size=(1_000, 3)) * scale for scale in (1, 0.9, 1e-3, 1.2, 1)]
+    asking, alone = chance.normal(size=(40, 3)), 0
+    together = vantage_tree.Search(-np.ones(40), asking, 5, 1)
+    for number, points in enumerate(shards):
+        order, radii = vantage_tree.build(points)
+        for search in (together, fresh := vantage_tree.Search(-np.ones(40), asking, 5, 1)):
+            search.visit(1_000 * number + order, points[order], radii)
+        alone += fresh.compared
+    assert (together.ids == np.argsort(-asking @ np.vstack(shards).T)[:, :5]).all()
+    assert together.compared < 0.8 * alone
+
+
+def test_the_usual_factor_finds_nine_in_ten_over_many_shards(spark, data_dir):
+    vectors = queries.read_table(spark, str(data_dir / "sf0.1"), "embeddings")
+    index, asking = neighbours.build_index(vectors, 250).coalesce(2), vectors.where("vec_id < 20")
+    rows = sample_rows(data_dir / "sf0.1", "embeddings", "vec_id", "embedding")
+    exact = _brute_force(rows, [row for row in rows if row[0] < 20], 20)
+    assert len(set(tuples(neighbours.search(index, asking))) & set(exact)) >= 0.9 * len(exact)
 
 
 def test_a_greater_factor_compares_fewer_rows():
     points = np.random.default_rng(1).normal(size=(4_000, 5))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     order, radii = vantage_tree.build(points)
-    exact, relaxed = (
-        vantage_tree.Search(order, points[order], radii, np.arange(50), points[:50], 5, factor)
-        for factor in (1, 3)
-    )
+    exact, relaxed = (vantage_tree.Search(np.arange(50), points[:50], 5, f) for f in (1, 3))
+    for search in (exact, relaxed):
+        search.visit(order, points[order], radii)
     assert (exact.ids == np.argsort(-points[:50] @ points.T)[:, 1:6]).all()
     assert relaxed.compared < exact.compared < 0.3 * 50 * 4_000
 
