@@ -18,6 +18,7 @@ from aeromart.llm import (
     personal_data,
     quality,
     simhash,
+    spot_signatures,
     substrings,
     token_counts,
     toxicity,
@@ -106,6 +107,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def signature_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The least id that each document reaches through fingerprints at least 0.8 alike."""
+    return spot_signatures.duplicate_classes(_texts(spark, folder))
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's entities by kind, a digest of their spans, and all spans to be hidden."""
 
