@@ -74,7 +74,8 @@ class IncrementalJob:
         """
         reports, behind = [], None
         while behind is None or not behind.isEmpty():
-            report = self.run(only=behind)
+            # The report reads this round's watermarks, which a later round may free.
+            report = materialize(self.run(only=behind), "round")
             reports.append(report.withColumn("round_number", F.lit(len(reports) + 1)))
             behind = report.where((F.col("status") == ADVANCED) & (F.col("to_date") < self.today))
             self.warehouse.free()
