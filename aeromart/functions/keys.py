@@ -35,6 +35,10 @@ def date_key(day: Column) -> Column:
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).alias("date_key")
 
 
+def date_key_sql(day: str) -> str:
+    return f"year({day}) * 10000 + month({day}) * 100 + day({day}) AS date_key"
+
+
 def is_air_quality() -> Column:
     return F.col("source_type") == AIR_QUALITY
 

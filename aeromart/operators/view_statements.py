@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from aeromart.functions.keys import date_key_sql
 from aeromart.functions.wind import Sector
 from aeromart.operators.facts import SERIES_DAY
 from aeromart.operators.slots import measure_sql
@@ -42,8 +43,7 @@ def view_statements(raw: str, mart: str, sectors: Sequence[Sector]) -> dict[str,
             SELECT source_type, concat(source_type, ':', station_id) AS station_key,
                    concat(source_type, ':', indicator_code) AS indicator_key, station_id,
                    observed_at, observed_at AS observed_at_local, observed_date,
-                   year(observed_date) * 10000 + month(observed_date) * 100 + day(observed_date)
-                       AS date_key,
+                   {date_key_sql("observed_date")},
                    hour(observed_at) AS observed_clock_hour, local_hour_occurrence,
                    '{SOURCE_TIME_ZONE}' AS source_timezone_name, indicator_code, indicator_name,
                    value_numeric, source_row_hash, extracted_at

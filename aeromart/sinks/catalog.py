@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from aeromart.files import Folder
+from aeromart.functions.keys import date_key_sql
 from aeromart.runtime import scratch_folder
 from aeromart.sinks.partitioning import PERIOD, period_of
 from aeromart.sinks.table import Snapshot, Table
@@ -44,7 +45,8 @@ class Namespace:
     def add_table(self, name: str, table: Table) -> None:
         """Show a table as it is now. Adding it again costs nothing unless it has changed.
 
-        Readings get an ``observed_date``. With daily periods that is the partition column.
+        Readings get an ``observed_date``. With daily periods, that and a fact's ``date_key`` come
+        from the partition column, so a filter on either skips the other days.
         """
         spark, snapshot = self._spark, table.snapshot()
         if spark.catalog.tableExists(version := f"`{self._files}`.`{name}__{snapshot.version}`"):
@@ -82,6 +84,8 @@ def _columns(table: Table, schema: StructType) -> list[str]:
     if dated_by == _OBSERVED_DATE or (dated_by and schema[dated_by].dataType == TimestampNTZType()):
         day = PERIOD if is_daily else f"CAST(`{dated_by}` AS date)"
         columns[_OBSERVED_DATE] = f"{day} AS {_OBSERVED_DATE}"
+        if "date_key" in columns:
+            columns["date_key"] = date_key_sql(day)
     return list(columns.values())
 
 
