@@ -105,7 +105,8 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 def assemble(packed: DataFrame, window: int = WINDOW, padding: int = 0) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, the pieces' ``offsets`` and ``ids``.
 
-    The ids are padded to the window, unless their number is a power of two.
+    The ids are padded to the window, unless their number is a power of two. A piece with null ids
+    makes its sequence's ids null, and no pieces give no rows.
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces)

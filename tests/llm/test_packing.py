@@ -85,6 +85,9 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
         (0, 3, [0, 2], [5, 6, 7, 3, 3]),
         (1, 2, [0], [8, 9]),
     ]
+    assert packing.assemble(packed.limit(0)).isEmpty()
+    lacking = frame(spark, packed.schema, [rows[0], (0, 0, 2, None)])
+    assert tuples(packing.assemble(lacking), "n_tokens", "ids") == [(3, None)]
 
 
 def test_combinations_fill_the_window_exactly():
