@@ -26,7 +26,7 @@ def _report(spark, folder, report, name, rows, held_out):
 
 
 def _mixed(examples, start, step, passes, epochs):
-    """Descend in each of eight shards, in order of the examples' hashes, and average; repeatedly."""
+    """Each pass descends in eight shards, in order of the examples' hashes, and averages."""
 
     def place(example):
         text, label = example[0].encode(), example[1].to_bytes(4, "little")
