@@ -8,6 +8,7 @@ no inserts, and moves to a new version in one step. No file of a table is ever t
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType
@@ -39,8 +40,9 @@ class Namespace:
             elif spark.catalog.getDatabase(namespace).description != owner:
                 raise ValueError(f"the namespace {namespace} is in use for other tables")
 
-    def add_view(self, name: str, statement: str) -> None:
-        self._spark.sql(f"CREATE OR REPLACE VIEW `{self.name}`.`{name}` AS {statement}")
+    def add_view(self, name: str, statement: str, comment: str = "") -> None:
+        view = f"`{self.name}`.`{name}` COMMENT {_quoted(comment)}"
+        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {statement}")
 
     def add_table(self, name: str, table: Table) -> None:
         """Show a table as it is now. Adding it again costs nothing unless it has changed.
@@ -49,12 +51,14 @@ class Namespace:
         from the partition column, so a filter on either skips the other days.
         """
         spark, snapshot = self._spark, table.snapshot()
-        if spark.catalog.tableExists(version := f"`{self._files}`.`{name}__{snapshot.version}`"):
+        view, shown = f"`{self.name}`.`{name}`", f"write {snapshot.version} {snapshot.published_at}"
+        if spark.catalog.tableExists(view) and spark.catalog.getTable(view).description == shown:
             return
         earlier = spark.sql(f"SHOW TABLES IN `{self._files}` LIKE '{name}__*'").collect()
         schema = (table.schema or StructType.fromJson(snapshot.schema)).toNullable()
+        version = f"`{self._files}`.`{name}__{uuid.uuid4().hex}`"
         self._register(version, table, snapshot, schema)
-        self.add_view(name, f"SELECT {', '.join(_columns(table, schema))} FROM {version}")
+        self.add_view(name, f"SELECT {', '.join(_columns(table, schema))} FROM {version}", shown)
         for row in earlier:
             spark.sql(f"DROP TABLE `{self._files}`.`{row.tableName}`")
 

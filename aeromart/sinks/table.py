@@ -238,6 +238,8 @@ class Table:
 
         added = {partition_of(folder): folder for folder in self._folders_of(write.name)}
         folders = {p: list(kept) for p, kept in before.folders.items() if p not in replaced}
+        if replaced and (strays := added.keys() & folders):
+            raise ValueError(f"rows for {self.path} lie in {min(strays)}, which was not named")
         for partition, folder in added.items():
             folders.setdefault(partition, []).append(folder)
         if not is_merge:

@@ -44,6 +44,13 @@ def test_an_upsert_rewrites_only_its_periods_and_never_deletes(spark, table):
     assert tuples(unused_folders(table), "path") == [(superseded,)]
 
 
+def test_rows_outside_the_named_partitions_are_refused_rather_than_doubled(spark, table):
+    february, _ = sorted(table.snapshot().folders)
+    with pytest.raises(ValueError, match="was not named"):
+        table.upsert(measurements(spark, [reading(MARCH, 9.0)]), partitions=[february])
+    assert _values(table.read()) == [1.0, 2.0, 3.0]
+
+
 def test_an_empty_batch_writes_nothing(spark, table):
     before = table.snapshot()
     table.upsert(measurements(spark, []))
