@@ -32,6 +32,7 @@ THRESHOLD = 0.8
 # Keeps rounding from pruning a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 _SLICE_SETS = 1_000
+_PARITIES = [f"parity_{word}" for word in range(4)]
 _BROADCAST_SETS, _BROADCAST_SET_SIZE = 256, 4_096
 
 
@@ -148,8 +149,8 @@ def _prefixes(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
     counts = store(uses.groupBy("signature").count(), "signature-counts")
     uses = join_hot_apart(uses, counts, heaviest(counts, ["signature"], "count"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("by_rarity")
-    ranked = uses.groupBy("node").agg(by_rarity, F.count("*").alias("size"))
-    ranked = ranked.select("node", "size", F.posexplode("by_rarity").alias("skipped", "use"))
+    ranked = uses.groupBy("node").agg(by_rarity, F.count("*").alias("size"), _sketch(threshold))
+    ranked = ranked.select("*", F.posexplode("by_rarity").alias("skipped", "use"))
     size = F.col("size")
     leeway = F.floor((size - F.col("skipped")) / (threshold * (1 - _SLACK))) - size
     return ranked.where((leeway >= 0) & (F.col("use.count") > 1)).select(
@@ -158,9 +159,34 @@ def _prefixes(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
         length_partition(size, threshold).alias("partition"),
         "skipped",
         leeway.alias("leeway"),
+        "sketch",
     )
 
 
+def _sketch(threshold: float) -> Column:
+    """An aggregate of a set's signatures, with their ``count`` in the corpus, that rules pairs out.
+
+    Two sets reach the threshold only if the signatures in which they differ are no more than their
+    two allowances together. One that no other set has is spent from the start. The others each flip
+    a parity bit, so every bit in which two sketches differ shows a further difference.
+    """
+    signature, is_shared = F.col("signature"), F.col("count") > 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(signature, 64).cast("int"))
+    word = F.when(is_shared, F.pmod(F.shiftright(signature, 6), len(_PARITIES)))
+    parities = [
+        F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name)
+        for number, name in enumerate(_PARITIES)
+    ]
+    share = (1 - threshold) / (1 + threshold) + _SLACK
+    allowance = (share * F.count("*") - F.count_if(~is_shared)).alias("allowance")
+    return F.struct(allowance, *parities).alias("sketch")
+
+
+def _may_be_alike(left: Column, right: Column) -> Column:
+    differences = sum(F.bit_count(left[name].bitwiseXOR(right[name])) for name in _PARITIES)
+    return differences <= left["allowance"] + right["allowance"]
+
+
 def _bucket_entries(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
     """File each set under its :func:`_prefixes`, in its own length partition and the next.
 
@@ -194,12 +220,13 @@ def _pairs_across_classes(entries: DataFrame, roots: DataFrame, store: Store) ->
     outside = outside.where(F.col("root") != F.col("largest")).select(
         "bucket",
         F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-        F.struct("node", "root", "skipped", "leeway").alias("outsider"),
+        F.struct("node", "root", "skipped", "leeway", "sketch").alias("outsider"),
     )
     sliced = rooted.withColumn("slice", F.pmod("node", slices))
     pairs = sliced.join(outside, ["bucket", "slice"]).where(
         "root != outsider.root AND skipped <= outsider.leeway AND outsider.skipped <= leeway"
     )
+    pairs = pairs.where(_may_be_alike(F.col("sketch"), F.col("outsider.sketch")))
     return pairs.select(F.least("node", "outsider.node"), F.greatest("node", "outsider.node"))
 
 

@@ -77,22 +77,33 @@ def test_classes_are_those_of_comparing_every_pair(spark, monkeypatch):
     assert tuples(found) == ordered(zip(ids, expected))
 
 
-def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
-    def sentences(name, count):
-        return "".join(f"{name}x{n} b c d. " for n in range(count))
+def _sentences(name, numbers):
+    return "".join(f"{name}x{n} b c d. " for n in numbers)
 
+
+def _template_page(n):
+    return _sentences("page", range(80)) + _sentences(f"own{n}", range(6 + n % 14))
+
+
+def _abridged_copy(n):
+    """Any two are alike only if they happen to leave out mostly the same sentences."""
+    return _sentences("page", sorted(random.Random(n).sample(range(80), 66)))
+
+
+@pytest.mark.parametrize(("page", "per_page"), [(_template_page, 3), (_abridged_copy, 12)])
+def test_pages_just_short_of_alike_are_not_compared_pair_by_pair(spark, monkeypatch, page, per_page):
     def counting(pairs, *others):
         compared.append(pairs.distinct().count())
         return verified(pairs, *others)
 
     compared, verified = [], spot_signatures._verified
     monkeypatch.setattr(spot_signatures, "_verified", counting)
-    rows = [(n, sentences("page", 80) + sentences(f"own{n}", 6 + n % 14)) for n in range(300)]
+    rows = [(n, page(n)) for n in range(300)]
     ids, sets = [doc_id for doc_id, _ in rows], [_chains(text) for _, text in rows]
     expected = least_ids(ids, sets, lambda a, b: _jaccard(a, b) >= 0.8)
     found = spot_signatures.duplicate_classes(corpus(spark, rows))
     assert tuples(found) == ordered(zip(ids, expected)) and 50 < len(set(expected)) < 250
-    assert sum(compared) < 3 * len(rows)
+    assert sum(compared) < per_page * len(rows)
 
 
 def test_no_documents_give_no_classes(spark):
