@@ -14,6 +14,8 @@ import numpy as np
 
 # More than the relative error of a square root and a few sums in double precision.
 _SLACK = 1e-12
+# A point's stored bounds count units, of which its greatest bound has at most 2 ** _UNIT_BITS.
+_UNIT_BITS = 6
 
 
 class Bounds(NamedTuple):
@@ -95,27 +97,31 @@ def adapted_width(points_by_depth: np.ndarray, entries: int, share: float = 0.99
 
 def record_type(width: int) -> np.dtype:
     """The stored form of one point's bounds, for a codebook of at most 256 entries."""
-    return np.dtype([("closest", "u1", (width,)), ("lower", "<f2", (width + 1,)), ("upper", "<f2")])
+    lists = [("closest", "u1", (width,)), ("rises", "u1", (width + 1,))]
+    return np.dtype([*lists, ("upper", "u1"), ("exponent", "i1")])
 
 
 def to_records(bounds: Bounds) -> np.ndarray:
-    """Bounds in half precision, rounded outwards so that they still hold."""
-    records = np.empty(len(bounds.upper), record_type(bounds.closest.shape[1]))
-    records["closest"] = bounds.closest
-    records["lower"] = _rounded_down(np.maximum(bounds.lower, 0))
-    records["upper"] = -_rounded_down(-bounds.upper)
+    """Bounds in whole units of ``2 ** exponent``, rounded outwards so that they still hold.
+
+    Each lower bound is kept as its rise over the one before, a small number that compresses well.
+    """
+    lower = np.maximum(bounds.lower, 0)
+    greatest = np.maximum(lower.max(axis=1, where=np.isfinite(lower), initial=0), bounds.upper)
+    exponents = np.frexp(greatest)[1] - _UNIT_BITS
+    units = np.ldexp(1.0, exponents)
+    records = np.empty(len(units), record_type(bounds.closest.shape[1]))
+    records["closest"], records["exponent"] = bounds.closest, exponents
+    records["rises"] = np.diff(np.floor(lower / units[:, None]).clip(max=255), prepend=0)
+    records["upper"] = np.ceil(bounds.upper / units)
     return records
 
 
 def from_records(records: np.ndarray) -> Bounds:
-    return Bounds(records["closest"], *(records[name].astype(float) for name in ("lower", "upper")))
+    units = np.ldexp(1.0, records["exponent"])
+    lower = records["rises"].cumsum(axis=1, dtype=np.uint8) * units[:, None]
+    return Bounds(records["closest"], lower, records["upper"] * units)
 
 
 def _ascending(lower: np.ndarray) -> np.ndarray:
     return np.minimum.accumulate(lower[:, ::-1], axis=1)[:, ::-1]
-
-
-def _rounded_down(values: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        halves = values.astype(np.float16)
-        return np.where(halves > values, np.nextafter(halves, np.float16(-np.inf)), halves)

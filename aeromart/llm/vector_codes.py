@@ -3,8 +3,8 @@
 Each vector is put on the grid of :mod:`integer_vectors` and cut into equal consecutive parts, the
 last ones filled up with zeros if its length does not divide. Every part position has a codebook,
 learned by k-means over all rows. Between the rounds each part's :mod:`adaptive_bounds` lie beside
-its vector in the shared checkpoint folder. No vector is ever shuffled: a task passes on one sum per
-codebook entry, and only the codebooks reach the driver.
+its grid vector in the shared checkpoint folder. No vector is ever shuffled: a task passes on one
+sum per codebook entry, and only the codebooks reach the driver.
 
 Every usable row is a vector of its own, also with a null or repeated ``vec_id``. Other columns pass
 through, and a result column replaces an input column of the same name.
@@ -26,7 +26,7 @@ from aeromart.llm import adaptive_bounds
 from aeromart.llm.adaptive_bounds import Bounds
 from aeromart.llm.batches import batch_function, binaries, utf8
 from aeromart.llm.corpus import unboxed, with_fields
-from aeromart.llm.integer_vectors import SCALE, on_grid, usable
+from aeromart.llm.integer_vectors import SCALE, Extent, on_grid, usable
 from aeromart.llm.scratch import stored, working_tables
 from aeromart.operators.skew import join_spread
 from aeromart.runtime import log
@@ -34,7 +34,7 @@ from aeromart.runtime import log
 PARTS = 16
 ENTRIES = 64
 ROUNDS = 2
-_COMPONENTS_AT_ONCE = 1 << 17
+_GRID_BYTES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -65,10 +65,11 @@ class _Assignment:
     def then(self, codebooks: np.ndarray, width: int) -> _Assignment:
         return _Assignment(codebooks, width, self.codebooks, self.width)
 
-    def parts_of(self, embeddings: pa.Array) -> np.ndarray:
+    def parts_of(self, grid: pa.Array) -> np.ndarray:
         """The integer components by part, row and position."""
-        parts, _, length = self.codebooks.shape
-        return on_grid(embeddings, parts * length).reshape(-1, parts, length).swapaxes(0, 1)
+        (parts, _, length), data = self.codebooks.shape, utf8(grid)[0]
+        components = data.view(f"<i{len(data) // (len(grid) * parts * length)}")
+        return components.reshape(-1, parts, length).swapaxes(0, 1).astype(np.int64, order="C")
 
     def assign(self, parts: np.ndarray, state: pa.Array) -> Iterator[tuple[Bounds, np.ndarray]]:
         """The bounds and depths of each part position in turn."""
@@ -99,9 +100,10 @@ def compress(
     rows, extent = usable(vectors)
     extent.require_exact(4)
     others = F.struct("*").dropFields("embedding").alias("row")
-    rows = rows.select(others, "embedding", F.lit(b"").alias("state"))
+    length = -(-extent.dimensions // parts)
+    codebooks = _first_codebooks(rows, parts, entries, length)
+    rows = rows.select(others, _grid(extent, parts * length), F.lit(b"").alias("state"))
 
-    codebooks = _first_codebooks(rows, parts, entries, -(-extent.dimensions // parts))
     step = _Assignment(codebooks, adaptive_bounds.first_width(codebooks.shape[1]))
     widths = [step.width]
     with ExitStack() as latest:
@@ -142,7 +144,7 @@ def with_label_error(codes: DataFrame) -> DataFrame:
 
 
 def _first_codebooks(rows: DataFrame, parts: int, entries: int, length: int) -> np.ndarray:
-    keyed = rows.select("row.vec_id", "embedding")
+    keyed = rows.select("vec_id", "embedding")
     least = keyed.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(entries).toArrow()
     if not least.num_rows:
         return np.zeros((parts, 0, length), np.int64)
@@ -150,15 +152,28 @@ def _first_codebooks(rows: DataFrame, parts: int, entries: int, length: int) ->
     return seeds.reshape(-1, parts, length).swapaxes(0, 1).copy()
 
 
+def _grid(extent: Extent, width: int) -> Column:
+    """Each vector's integer components as bytes, in the narrowest type that holds them all."""
+    kind = np.min_scalar_type(-extent.magnitude - 1).newbyteorder("<")
+
+    def kernel(embeddings: pa.Array) -> pa.Array:
+        return _row_bytes(on_grid(embeddings, width).astype(kind))
+
+    return batch_function(lambda: kernel, "binary", F.col("embedding")).alias("grid")
+
+
+def _row_bytes(table: np.ndarray) -> pa.Array:
+    return binaries(table.view(np.uint8), np.arange(len(table) + 1) * table[0].nbytes)
+
+
 def _assigned(rows: DataFrame, step: _Assignment, keep_state: bool = True) -> DataFrame:
     """Set each row's ``code`` and ``error``, its parts' ``depths`` and their bounds' ``state``."""
 
     def per_row(by_part: list[np.ndarray]) -> pa.Array:
-        table = np.stack(by_part, axis=1)
-        return binaries(table.view(np.uint8), np.arange(len(table) + 1) * table[0].nbytes)
+        return _row_bytes(np.stack(by_part, axis=1))
 
-    def kernel(embeddings: pa.Array, state: pa.Array) -> pa.Array:
-        parts = step.parts_of(embeddings)
+    def kernel(grid: pa.Array, state: pa.Array) -> pa.Array:
+        parts = step.parts_of(grid)
         bounds, depths = zip(*step.assign(parts, state))
         nearest = [of_part.closest[:, 0].astype(np.uint8) for of_part in bounds]
         entries = np.stack([codebook[index] for codebook, index in zip(step.codebooks, nearest)])
@@ -172,8 +187,8 @@ def _assigned(rows: DataFrame, step: _Assignment, keep_state: bool = True) -> Da
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     fields = "code binary, error long" + ", depths binary, state binary" * keep_state
-    columns = F.col("embedding"), F.col("state")
-    result = batch_function(lambda: kernel, fields, *columns, slice_size=_COMPONENTS_AT_ONCE)
+    columns = F.col("grid"), F.col("state")
+    result = batch_function(lambda: kernel, fields, *columns, slice_size=_GRID_BYTES_AT_ONCE)
     return with_fields(rows, result)
 
 
@@ -187,14 +202,14 @@ def _moved(assigned: DataFrame, step: _Assignment) -> _Assignment:
         by_depth = np.zeros(step.width + 2, np.int64)
         for batch in filter(len, batches):
             codes = utf8(batch["code"])[0].reshape(-1, parts).T
-            for of_part, points, nearest in zip(sums, step.parts_of(batch["embedding"]), codes):
+            for of_part, points, nearest in zip(sums, step.parts_of(batch["grid"]), codes):
                 for position, values in enumerate([*points.T, 1]):
                     np.add.at(of_part[:, position], nearest, values)
             by_depth += np.bincount(utf8(batch["depths"])[0], minlength=len(by_depth))
         totals = np.concatenate([sums.ravel(), by_depth])
         yield pa.record_batch({"cell": np.arange(len(totals)), "total": totals})
 
-    choices = assigned.select("embedding", "code", "depths")
+    choices = assigned.select("grid", "code", "depths")
     tallies = choices.mapInArrow(tally, "cell long, total long")
     totals = tallies.groupBy("cell").agg(F.sum("total").alias("total")).toArrow().sort_by("cell")
     sums, by_depth = np.split(totals["total"].to_numpy(), [parts * entries * (length + 1)])

@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -72,6 +73,23 @@ def test_after_a_small_drift_most_points_are_settled_by_their_first_bound():
     assert adaptive_bounds.adapted_width(np.ones(16), 64) == 16
 
 
+def test_stored_bounds_are_small_and_still_settle_most_points():
+    chance = np.random.default_rng(0)
+    points, before = (chance.integers(-500, 500, (n, 4)) for n in (5_000, 64))
+    records = adaptive_bounds.to_records(adaptive_bounds.search(points, before, 16))
+    assert len(pa.compress(records.tobytes(), "zstd")) < 26 * len(points)
+    after = before + chance.integers(-2, 3, before.shape)
+    _, depths = adaptive_bounds.follow(points, adaptive_bounds.from_records(records), before, after)
+    assert (depths == 1).mean() > 0.8 and depths.max() < 8
+
+
+@pytest.mark.parametrize("largest", [127 / 256, 128 / 256, 128.0])
+def test_components_at_the_edge_of_an_integer_type_survive_their_storage(spark, largest):
+    rows = list(enumerate([[largest, -largest], [0.0, 0.25], [largest, 0.0], [-largest, largest]]))
+    result = vector_codes.compress(embeddings(spark, rows), parts=1, entries=2, rounds=1)
+    assert tuples(result.codes, "vec_id", "code", "error") == _brute_force(rows, 1, 2, 1)[0]
+
+
 def test_many_rounds_with_fewer_and_fewer_bounds_equal_plain_k_means(spark):
     points = np.random.default_rng(1).normal(size=(600, 4)).round(1)
     points[::3] = points[0]
