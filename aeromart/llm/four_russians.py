@@ -35,11 +35,13 @@ def unpack(packed: np.ndarray) -> np.ndarray:
 def subset_sums(anchors: np.ndarray) -> np.ndarray:
     """The tables of some packed anchors, by group, subset and anchor.
 
-    One look-up thus serves all anchors with a run of memory, of 32-bit numbers where those suffice.
+    One look-up thus serves all anchors with a run of memory. Its numbers are of the narrowest type
+    that holds the sum of any of an anchor's components, which is 16 bits for unit vectors.
     """
-    count, planes, groups = anchors.shape
-    kind = np.int32 if GROUP * groups * 4**planes < 2**31 else np.int64
-    components = unpack(anchors).T.reshape(groups, GROUP, 1, count).astype(kind)
+    count, _, groups = anchors.shape
+    vectors = unpack(anchors)
+    kind = np.min_scalar_type(-int(np.abs(vectors).sum(axis=1).max()) - 1)
+    components = vectors.T.reshape(groups, GROUP, 1, count).astype(kind)
     tables = np.zeros((groups, 1 << GROUP, count), kind)
     for bit in range(GROUP):
         tables[:, 1 << bit : 2 << bit] = tables[:, : 1 << bit] + components[:, bit]
@@ -47,12 +49,15 @@ def subset_sums(anchors: np.ndarray) -> np.ndarray:
 
 
 def scores(tables: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """The inner products by packed candidate and anchor."""
-    total = np.zeros((len(candidates), tables.shape[2]), tables.dtype)
-    looked_up = np.empty_like(total)
+    """The inner products by packed candidate and anchor; only the planes' sums are widened."""
+    count, planes, groups = candidates.shape
+    kind = np.int32 if GROUP * groups * 4**planes < 2**31 else np.int64
+    total = np.zeros((count, tables.shape[2]), kind)
+    plane_sum, looked_up = np.empty((2, *total.shape), tables.dtype)
     for number, plane in enumerate(candidates.transpose(1, 2, 0).astype(np.intp, order="C")):
-        total <<= 1
-        combine = np.add if number else np.subtract
-        for table, subsets in zip(tables, plane):
-            combine(total, table.take(subsets, axis=0, out=looked_up, mode="clip"), out=total)
+        tables[0].take(plane[0], axis=0, out=plane_sum, mode="clip")
+        for table, subsets in zip(tables[1:], plane[1:]):
+            plane_sum += table.take(subsets, axis=0, out=looked_up, mode="clip")
+        total += total
+        total += plane_sum if number else -plane_sum
     return total

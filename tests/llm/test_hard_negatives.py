@@ -40,6 +40,15 @@ def test_look_ups_give_the_exact_inner_products(seed, dimensions, magnitude):
     assert (found == vectors @ vectors[:5].T).all()
 
 
+@pytest.mark.parametrize(("total", "size"), [(127, 1), (128, 2), (32_767, 2), (32_768, 4)])
+def test_tables_are_as_narrow_as_an_anchors_sum_allows_and_stay_exact(total, size):
+    vectors = np.array([[total - 9, 9], [9 - total, -9], [-1, -1], [1, 1]])
+    packed = four_russians.pack(vectors, four_russians.plane_count(total))
+    tables = four_russians.subset_sums(packed)
+    assert tables.itemsize == size
+    assert (four_russians.scores(tables, packed) == vectors @ vectors.T).all()
+
+
 def test_several_blocks_equal_brute_force_with_a_hot_vector_and_a_hot_label(spark):
     chance = np.random.default_rng(0)
     points = (chance.normal(size=(1_800, 5)) * 0.02).round(2)
