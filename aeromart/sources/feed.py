@@ -58,14 +58,13 @@ class Feed:
         return materialize(runs.payloads_in_range(headers, ranges), "due-payloads")
 
     def with_bodies(self, due: DataFrame) -> DataFrame:
-        """The payloads of some headers. Only the months in which their windows end are read.
+        """The payloads of some headers. Of a landing folder, only their shelves are read.
 
-        The calendar bounds those months, so they are fetched first. Unlike Spark's own dynamic
-        pruning, that also works when the headers are too many to broadcast.
+        The calendar bounds the months in which their windows end, so those are fetched first.
         """
         months = [month for (month,) in due.select(landing.ending_month()).distinct().collect()]
         if self.landed_in:
-            bodies = landing.read_months(due.sparkSession, self.landed_in, months)
+            bodies = landing.read_shelves(self.landed_in, due, months)
         else:
             inside = [F.col("window_end").between(m, F.last_day(F.lit(m))) for m in sorted(months)]
             bodies = self.payloads.where(reduce(or_, inside, F.lit(False)))

@@ -1,8 +1,13 @@
 """The landing folder: raw service responses, kept exactly as they came, in JSON lines.
 
-Payloads lie under ``payloads``, partitioned by the month in which their window ends. Two Parquet
-indexes let a load choose its runs without reading any body: one of the headers, partitioned alike,
-and a much smaller one of the months that each batch reaches. Catalog documents lie beside them.
+Payloads lie under ``payloads``, partitioned by the month in which their window ends and then by
+shelf. Two Parquet indexes let a load choose its runs without reading any body: one of the headers
+with their shelves, by month, and a much smaller one of the months that each batch reaches. Catalog
+documents lie beside them.
+
+A shelf is named by the last day that a landing reaches in its month, and by a bucket of sources.
+The hourly landings of one day thus share a shelf and a large landing is dealt over many, so that
+neither the latest days of all sources nor the history of a few takes reading a whole month.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from aeromart import schemas
 from aeromart.files import Folder
@@ -25,28 +30,33 @@ CATALOG_SCHEMAS = {
 }
 # A body can be megabytes long, and a reader holds up to thousands of a row group's rows at once.
 FEW_BODIES_AT_A_TIME = {"parquet.block.row.count.limit": 64}
-_MONTH = "window_end_month"
+# A landing's month gets a bucket for each so many payloads, which keeps its files of a fair size.
+PAYLOADS_PER_SHELF = 256
+_MAX_BUCKETS = 64
+_MONTH, _SHELF = "window_end_month", "shelf"
 _HEADERS, _BATCHES = "header_index", "batch_index"
 _BATCH_SPANS = f"batch_id string, {_MONTH} date, first_day date, last_day date"
-_LANDED_PAYLOADS = StructType([*schemas.PAYLOADS, StructField(_MONTH, DateType())])
+_SHELVED = StructType([*schemas.PAYLOADS, StructField(_SHELF, StringType())])
 _FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _READ = {**_FORMAT, "mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
 
-def land_payloads(payloads: DataFrame, folder: str) -> None:
+def land_payloads(payloads: DataFrame, folder: str, per_shelf: int = PAYLOADS_PER_SHELF) -> None:
     """Add payloads to the landing folder. Earlier files are never touched.
 
     The indexes are written first, so a stop leaves no response that they do not list. A folder that
     has responses but no index yet gets them indexed too.
     """
-    spark, headers = payloads.sparkSession, payloads.select(*schemas.PAYLOAD_HEADER)
+    spark, shelved = payloads.sparkSession, _shelved(payloads, per_shelf)
+    headers = shelved.drop("body")
     if not _has_index(spark, folder) and Folder(spark, folder).has("payloads"):
-        headers = headers.unionByName(read_headers(spark, folder))
+        shelf = F.regexp_extract(F.input_file_name(), f"/{_SHELF}=([^/]+)/[^/]+$", 1)
+        headers = headers.unionByName(read_headers(spark, folder).withColumn(_SHELF, shelf))
     span = F.min("window_start").alias("first_day"), F.max("window_end").alias("last_day")
     batches = headers.groupBy("batch_id", ending_month()).agg(*span)
     batches.write.parquet(f"{folder}/{_BATCHES}", mode="append")
     _by_month(headers).parquet(f"{folder}/{_HEADERS}")
-    _by_month(payloads.select(*schemas.PAYLOADS.names)).json(f"{folder}/payloads")
+    _by_month(shelved, _SHELF).json(f"{folder}/payloads")
 
 
 def ending_month() -> Column:
@@ -63,12 +73,32 @@ def read_headers(spark: SparkSession, folder: str, ranges: DataFrame | None = No
     if not _has_index(spark, folder):
         return read_payloads(spark, folder).drop("body")
     months = None if ranges is None else _months_of_due_batches(spark, folder, ranges)
-    return _scan(spark, f"{folder}/{_HEADERS}", "parquet", months).drop("body")
+    return _indexed(spark, folder, months).drop(_SHELF)
 
 
-def read_months(spark: SparkSession, folder: str, months: Collection[date]) -> DataFrame:
-    """The payloads of some :func:`ending_month` values. Other months' files are not even listed."""
-    return _scan(spark, f"{folder}/payloads", "json", months)
+def read_shelves(folder: str, due: DataFrame, months: Collection[date]) -> DataFrame:
+    """All payloads that share a shelf with a ``due`` one, given the months in which those end.
+
+    Other months' files are not even listed, and dynamic partition pruning skips the other shelves.
+    A month has at most 31 times ``_MAX_BUCKETS`` shelves, which bounds the broadcast. Files that
+    lie in a month's own folder, on no shelf, are always read.
+    """
+    spark, home = due.sparkSession, Folder(due.sparkSession, f"{folder}/payloads")
+    if not _has_index(spark, folder):
+        return _scan(spark, home.path, "json", months)
+
+    def scan(pattern: str) -> DataFrame:
+        patterns = filter(home.has_match, (f"{_MONTH}={month}/{pattern}" for month in months))
+        if not (paths := sorted(f"{home.path}/{found}" for found in patterns)):
+            return empty_table(spark, _SHELVED)
+        return spark.read.load(paths, "json", _SHELVED, basePath=home.path, **_READ)
+
+    holding = _indexed(spark, folder, months).join(due, "payload_id", "left_semi")
+    # Spark prunes by a join only if its small side has a filter.
+    shelves = holding.where(F.col(_SHELF) > "").select(_SHELF).distinct()
+    shelved = scan(f"{_SHELF}=*").join(F.broadcast(shelves), _SHELF, "left_semi")
+    names = schemas.PAYLOADS.names
+    return shelved.select(*names).union(scan("*.json*").select(*names))
 
 
 def read_payloads(
@@ -84,17 +114,22 @@ def read_payloads(
 
     These filters pick single payloads. To load whole runs, use ``Feed.due_payloads``.
     """
-    payloads = spark.read.options(**_READ).json(f"{folder}/payloads", schema=_LANDED_PAYLOADS)
+    if not Folder(spark, folder).has("payloads"):
+        raise FileNotFoundError(f"no responses have been landed in {folder}")
+    path, months = f"{folder}/payloads", None
+    if from_date or ending_by:
+        first, last = str((from_date or date.min).replace(day=1)), str(ending_by or date.max)
+        months = [month for month in _stored_months(spark, path) if first <= month <= last]
+    payloads = _scan(spark, path, "json", months)
     if source_keys:
         payloads = payloads.where(source_key().isin(*source_keys))
     if from_date:
-        payloads = payloads.where(F.col(_MONTH) >= from_date.replace(day=1))
         payloads = payloads.where(F.col("window_end") >= from_date)
     if to_date:
         payloads = payloads.where(F.col("window_start") <= to_date)
     if ending_by:
-        payloads = payloads.where((F.col(_MONTH) <= ending_by) & (F.col("window_end") <= ending_by))
-    return payloads.drop(_MONTH)
+        payloads = payloads.where(F.col("window_end") <= ending_by)
+    return payloads
 
 
 def stream_payloads(
@@ -102,7 +137,7 @@ def stream_payloads(
 ) -> DataFrame:
     """Payloads as they land."""
     reader = spark.readStream.options(**_READ, maxFilesPerTrigger=max_files_per_batch)
-    return reader.json(f"{folder}/payloads", schema=_LANDED_PAYLOADS).drop(_MONTH)
+    return reader.json(f"{folder}/payloads", schema=schemas.PAYLOADS, recursiveFileLookup=True)
 
 
 def land_catalog(documents: DataFrame, folder: str, name: str) -> None:
@@ -117,18 +152,41 @@ def _has_index(spark: SparkSession, folder: str) -> bool:
     return Folder(spark, folder).has_match(f"{_HEADERS}/{_MONTH}=*")
 
 
-def _by_month(rows: DataFrame) -> DataFrameWriter:
-    dated = rows.select("*", ending_month()).hint("rebalance", _MONTH)
-    return dated.write.options(**_FORMAT).partitionBy(_MONTH).mode("append")
+def _shelved(payloads: DataFrame, per_shelf: int) -> DataFrame:
+    """Add each payload's shelf. The calendar bounds the sizes, of which a month has one row."""
+    dated = payloads.select(*schemas.PAYLOADS.names, ending_month())
+    buckets = F.least(F.ceil(F.count("*") / per_shelf), F.lit(_MAX_BUCKETS)).alias("buckets")
+    sizes = dated.groupBy(_MONTH).agg(F.max("window_end").alias("last_day"), buckets).toArrow()
+    sized = dated.join(F.broadcast(payloads.sparkSession.createDataFrame(sizes)), _MONTH, "left")
+    shelf = F.concat_ws("_", "last_day", F.pmod(F.xxhash64(source_key()), F.col("buckets")))
+    return sized.select(*schemas.PAYLOADS.names, shelf.alias(_SHELF))
+
+
+def _by_month(rows: DataFrame, *then_by: str) -> DataFrameWriter:
+    dated = rows.select("*", ending_month()).hint("rebalance", _MONTH, *then_by)
+    return dated.write.options(**_FORMAT).partitionBy(_MONTH, *then_by).mode("append")
 
 
-def _scan(spark: SparkSession, path: str, kind: str, months: Collection[date] | None) -> DataFrame:
-    stored = set(Folder(spark, path).matches(f"{_MONTH}=*"))
-    chosen = stored if months is None else stored & {f"{_MONTH}={month}" for month in months}
-    if not chosen:
-        return empty_table(spark, schemas.PAYLOADS)
-    paths = [f"{path}/{name}" for name in sorted(chosen)]
-    return spark.read.load(paths, kind, schemas.PAYLOADS, **_READ)
+def _indexed(spark: SparkSession, folder: str, months: Collection[date] | None) -> DataFrame:
+    return _scan(spark, f"{folder}/{_HEADERS}", "parquet", months, _SHELVED).drop("body")
+
+
+def _stored_months(spark: SparkSession, path: str) -> set[str]:
+    return {name.partition("=")[2] for name in Folder(spark, path).matches(f"{_MONTH}=*")}
+
+
+def _scan(
+    spark: SparkSession,
+    path: str,
+    kind: str,
+    months: Collection[date | str] | None,
+    schema: StructType = schemas.PAYLOADS,
+) -> DataFrame:
+    stored = _stored_months(spark, path)
+    if not (chosen := stored if months is None else stored & set(map(str, months))):
+        return empty_table(spark, schema)
+    paths = [f"{path}/{_MONTH}={month}" for month in sorted(chosen)]
+    return spark.read.load(paths, kind, schema, recursiveFileLookup=True, **_READ)
 
 
 def _months_of_due_batches(spark: SparkSession, folder: str, ranges: DataFrame) -> list[date]:
