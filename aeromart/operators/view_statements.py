@@ -58,7 +58,7 @@ def view_statements(raw: str, mart: str, sectors: Sequence[Sector]) -> dict[str,
             SELECT station_key, station_id, observed_date, date_key, hour_key,
                    hour_occurrence_in_day,
                    row_number() OVER (
-                       PARTITION BY station_key, observed_date
+                       PARTITION BY station_key, observed_date, date_key
                        ORDER BY min(observed_at), hour_key, hour_occurrence_in_day
                    ) - 1L AS slot_sequence_in_day,
                    min(observed_at) AS slot_first_observed_at,

@@ -21,6 +21,8 @@ from aeromart.sinks.table import Snapshot, Table
 
 _NAME = re.compile(r"[a-z][a-z0-9]*(_[a-z0-9]+)*")
 _OBSERVED_DATE = "observed_date"
+# Spark's name for the partition of rows without a date.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Namespace:
@@ -47,8 +49,8 @@ class Namespace:
     def add_table(self, name: str, table: Table) -> None:
         """Show a table as it is now. Adding it again costs nothing unless it has changed.
 
-        Readings get an ``observed_date``. With daily periods, that and a fact's ``date_key`` come
-        from the partition column, so a filter on either skips the other days.
+        Readings get an ``observed_date``. A filter on that or on a fact's ``date_key`` skips the
+        files of the other periods, be they days or months.
         """
         spark, snapshot = self._spark, table.snapshot()
         view, shown = f"`{self.name}`.`{name}`", f"write {snapshot.version} {snapshot.published_at}"
@@ -58,7 +60,7 @@ class Namespace:
         schema = (table.schema or StructType.fromJson(snapshot.schema)).toNullable()
         version = f"`{self._files}`.`{name}__{uuid.uuid4().hex}`"
         self._register(version, table, snapshot, schema)
-        self.add_view(name, f"SELECT {', '.join(_columns(table, schema))} FROM {version}", shown)
+        self.add_view(name, _public_rows(version, table, snapshot, schema), shown)
         for row in earlier:
             spark.sql(f"DROP TABLE `{self._files}`.`{row.tableName}`")
 
@@ -82,15 +84,33 @@ class Namespace:
             self._spark.sql(f"ALTER TABLE {version} ADD {' '.join(partitions)}")
 
 
-def _columns(table: Table, schema: StructType) -> list[str]:
-    dated_by, is_daily = table.partitioning.dated_by, table.partitioning.period == "day"
-    columns = {name: f"`{name}`" for name in schema.names}
-    if dated_by == _OBSERVED_DATE or (dated_by and schema[dated_by].dataType == TimestampNTZType()):
-        day = PERIOD if is_daily else f"CAST(`{dated_by}` AS date)"
-        columns[_OBSERVED_DATE] = f"{day} AS {_OBSERVED_DATE}"
+def _public_rows(version: str, table: Table, snapshot: Snapshot, schema: StructType) -> str:
+    """A day is its own partition column. Months are joined to a calendar of their days, from
+    which dynamic partition pruning carries a filter on the date over to the files.
+    """
+    dated_by, columns = table.partitioning.dated_by, {name: f"`{name}`" for name in schema.names}
+
+    def dated(day: str) -> str:
+        dates = {_OBSERVED_DATE: f"{day} AS {_OBSERVED_DATE}"}
         if "date_key" in columns:
-            columns["date_key"] = date_key_sql(day)
-    return list(columns.values())
+            dates["date_key"] = date_key_sql(day)
+        return ", ".join((columns | dates).values())
+
+    is_local_time = dated_by and schema[dated_by].dataType == TimestampNTZType()
+    if dated_by != _OBSERVED_DATE and not is_local_time:
+        return f"SELECT {', '.join(columns.values())} FROM {version}"
+    if snapshot.period == "day":
+        return f"SELECT {dated(PERIOD)} FROM {version}"
+    own_day, months = f"CAST(`{dated_by}` AS date)", sorted(set(map(period_of, snapshot.folders)))
+    if not months or _UNDATED in months:
+        return f"SELECT {dated(own_day)} FROM {version}"
+    starts = ", ".join(f"(DATE '{month}')" for month in months)
+    return f"""
+        SELECT /*+ BROADCAST(days) */ {dated("calendar_day")}
+        FROM {version} JOIN (
+            SELECT first_day, explode(sequence(first_day, last_day(first_day))) AS calendar_day
+            FROM VALUES {starts} AS months (first_day)
+        ) AS days ON {PERIOD} = first_day AND {own_day} = calendar_day"""
 
 
 def _quoted(text: str) -> str:
