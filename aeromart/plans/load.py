@@ -245,7 +245,7 @@ def load_range(
     ``dry_run`` writes no table, and ``refresh_dimensions`` also refreshes the flat dimensions.
     """
     ranges = materialize(with_range(feed.registry(source_keys), from_date, to_date), "registry")
-    responses = feed.payloads if all_runs else feed.due_payloads(ranges)
+    responses = feed.all_payloads() if all_runs else feed.due_payloads(ranges)
     load = Load(warehouse, responses, feed.indicators, ranges)
     if dry_run:
         concurrently(warehouse.spark, load.report, lambda: load.batch)

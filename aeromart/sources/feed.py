@@ -29,7 +29,9 @@ class FeedOptions:
 
 @dataclass(frozen=True)
 class Feed:
-    payloads: DataFrame
+    """Responses are the given ``payloads``, unless they are ``landed_in`` a folder."""
+
+    payloads: DataFrame | None
     settings: DataFrame
     stations: DataFrame
     indicators: DataFrame
@@ -47,6 +49,11 @@ class Feed:
         )
         return catalogs.with_blocked_dates(sources, self.settings)
 
+    def all_payloads(self) -> DataFrame:
+        """Every response. Unlike the other methods, this lists all files that were ever landed."""
+        spark, folder = self.settings.sparkSession, self.landed_in
+        return landing.read_payloads(spark, folder) if folder else self.payloads
+
     def due_payloads(self, ranges: DataFrame) -> DataFrame:
         """The whole runs that have a window in their source's range."""
         return self.with_bodies(self.due_headers(ranges))
@@ -73,7 +80,7 @@ class Feed:
     @classmethod
     def from_documents(
         cls,
-        payloads: DataFrame,
+        payloads: DataFrame | None,
         settings: DataFrame,
         station_documents: DataFrame,
         indicator_documents: DataFrame,
@@ -83,7 +90,7 @@ class Feed:
         field = options.site_code_field
         listed = catalogs.station_catalog(station_documents, site_code_field=field)
         stations, indicators, _ = concurrently(
-            payloads.sparkSession,
+            settings.sparkSession,
             lambda: materialize(listed, "stations"),
             lambda: materialize(catalogs.indicator_catalog(indicator_documents), "indicators"),
             lambda: report_findings(
@@ -107,9 +114,7 @@ class Feed:
         """The payloads in a landing folder, with the catalogs that were landed beside them."""
         spark = settings.sparkSession
         documents = [landing.read_catalog(spark, folder, name) for name in landing.CATALOG_SCHEMAS]
-        payloads = landing.read_payloads(spark, folder)
-        feed = cls.from_documents(payloads, settings, *documents, options)
-        return replace(feed, landed_in=folder)
+        return replace(cls.from_documents(None, settings, *documents, options), landed_in=folder)
 
 
 class CurrentFeed:

@@ -115,7 +115,7 @@ def read_payloads(
     These filters pick single payloads. To load whole runs, use ``Feed.due_payloads``.
     """
     if not Folder(spark, folder).has("payloads"):
-        raise FileNotFoundError(f"no responses have been landed in {folder}")
+        raise ValueError(f"no responses have been landed in {folder}")
     path, months = f"{folder}/payloads", None
     if from_date or ending_by:
         first, last = str((from_date or date.min).replace(day=1)), str(ending_by or date.max)

@@ -6,10 +6,12 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from aeromart import schemas
 from aeromart.plans.load import load_range
 from aeromart.sources import landing
+from aeromart.sources.feed import Feed
 from tests import building
 from tests.building import day, element, frame, payload, tuples
 from tests.watching import unreadable
@@ -26,10 +28,13 @@ def _feed(spark, folder):
     return replace(building.feed(spark, []), landed_in=str(folder))
 
 
-def _due(spark, folder, station, first, last):
+def _range(spark, station, first, last):
     columns = "source_type string, station_id long, from_date date, to_date date"
-    ranges = frame(spark, columns, [("air_quality", station, day(first), day(last))])
-    return _feed(spark, folder).due_payloads(ranges)
+    return frame(spark, columns, [("air_quality", station, day(first), day(last))])
+
+
+def _due(spark, folder, station, first, last):
+    return _feed(spark, folder).due_payloads(_range(spark, station, first, last))
 
 
 def test_a_load_of_today_leaves_the_months_earlier_landings_unread(spark, warehouse, tmp_path):
@@ -54,6 +59,23 @@ def test_one_source_reads_one_bucket_of_a_large_landing_by_dynamic_pruning(spark
         assert tuples(due, "payload_id", "body") == [(8, "[]")]
 
 
+def test_opening_a_landing_folder_lists_only_the_due_months(spark, tmp_path, monkeypatch):
+    _land(spark, tmp_path, [payload(1, [], "2025-01-01"), payload(2, [])])
+    for name, schema in landing.CATALOG_SCHEMAS.items():
+        landing.land_catalog(frame(spark, schema, []), str(tmp_path), name)
+    listed, load = [], DataFrameReader.load
+
+    def watched_load(reader, paths, *arguments, **options):
+        listed.extend(paths)
+        return load(reader, paths, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", watched_load)
+    feed = Feed.from_landing(frame(spark, schemas.SOURCE_SETTINGS, []), str(tmp_path))
+    assert feed.due_payloads(_range(spark, 8, "2026-03-10", "2026-03-10")).count() == 1
+    assert listed and all("month=2026-03" in path for path in listed)
+    assert tuples(feed.all_payloads(), "payload_id") == [(1,), (2,)]
+
+
 def test_a_run_is_read_whole_from_all_the_shelves_that_it_landed_on(spark, tmp_path):
     for n, first in enumerate(["2026-02-27", "2026-03-02", "2026-03-10"]):
         _land(spark, tmp_path, [payload(n, [], first, batch_id="long"), payload(n + 5, [], first)])
