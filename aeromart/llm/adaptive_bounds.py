@@ -42,10 +42,9 @@ def squared_distances(points: np.ndarray, entries: np.ndarray) -> np.ndarray:
 
 def search(points: np.ndarray, codebook: np.ndarray, width: int) -> Bounds:
     """Measure every entry, and remember the ``width`` closest."""
-    squares = squared_distances(points[:, None], codebook)
-    order = np.argsort(squares, axis=1, kind="stable")[:, : width + 1]
+    order, squares = _nearest_entries(points, codebook, width + 1)
     distances = np.full((len(points), width + 1), np.inf)
-    distances[:, : order.shape[1]] = np.sqrt(np.take_along_axis(squares, order, axis=1))
+    distances[:, : order.shape[1]] = np.sqrt(squares)
     return Bounds(order[:, :width], distances * (1 - _SLACK), distances[:, 0] * (1 + _SLACK))
 
 
@@ -123,5 +122,26 @@ def from_records(records: np.ndarray) -> Bounds:
     return Bounds(records["closest"], lower, records["upper"] * units)
 
 
+def _nearest_entries(
+    points: np.ndarray, codebook: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's ``count`` nearest entries in order, and their squared distances.
+
+    Where a square and an index fit 32 bits together, sorting them as one number is much faster.
+    """
+    entries, length = codebook.shape
+    reach = int(np.abs(points).max(initial=0)) + int(np.abs(codebook).max())
+    index_bits = (entries - 1).bit_length()
+    if length * reach**2 >= 1 << (31 - index_bits):
+        squares = squared_distances(points[:, None], codebook)
+        order = np.argsort(squares, axis=1, kind="stable")[:, :count]
+        return order, np.take_along_axis(squares, order, axis=1)
+    squares = np.zeros((len(points), entries), np.int32)
+    for of_points, of_entries in zip(points.T, codebook.T.astype(np.int32, order="C")):
+        squares += np.square(of_points.astype(np.int32)[:, None] - of_entries)
+    keys = np.sort(squares << index_bits | np.arange(entries, dtype=np.int32))[:, :count]
+    return keys & ((1 << index_bits) - 1), keys >> index_bits
+
+
 def _ascending(lower: np.ndarray) -> np.ndarray:
     return np.minimum.accumulate(lower[:, ::-1], axis=1)[:, ::-1]

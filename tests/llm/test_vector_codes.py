@@ -73,6 +73,14 @@ def test_after_a_small_drift_most_points_are_settled_by_their_first_bound():
     assert adaptive_bounds.adapted_width(np.ones(16), 64) == 16
 
 
+@pytest.mark.parametrize("reach", [1_448, 1_449])
+def test_a_search_is_exact_on_either_side_of_what_fits_32_bits(reach):
+    corners = np.random.default_rng(0).choice([-reach, reach], (64, 4))
+    squares = np.square(corners[:, None] - corners).sum(axis=2)
+    closest = adaptive_bounds.search(corners, corners, 64).closest
+    assert (closest == squares.argsort(axis=1, kind="stable")).all()
+
+
 def test_stored_bounds_are_small_and_still_settle_most_points():
     chance = np.random.default_rng(0)
     points, before = (chance.integers(-500, 500, (n, 4)) for n in (5_000, 64))
