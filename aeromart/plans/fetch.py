@@ -103,7 +103,7 @@ class Fetcher:
         report_findings(failures, "requests failed")
 
         batch = FetchedBatch(answers, batch_id)
-        landing.land_payloads(batch.payloads(), self.folder)
+        landing.land_payloads(batch.payloads(), self.folder, new_batches=True)
         return batch
 
 

@@ -2,8 +2,8 @@
 
 Payloads lie under ``payloads``, partitioned by the month in which their window ends and then by
 shelf. Two Parquet indexes let a load choose its runs without reading any body: one of the headers
-with their shelves, by month, and a much smaller one of the months that each batch reaches. Catalog
-documents lie beside them.
+with their shelves, by the same month, and a much smaller one that lists all parts of a batch under
+each month that it reaches. Catalog documents lie beside them.
 
 A shelf is named by the last day that a landing reaches in its month, and by a bucket of sources.
 The hourly landings of one day thus share a shelf and a large landing is dealt over many, so that
@@ -33,28 +33,33 @@ FEW_BODIES_AT_A_TIME = {"parquet.block.row.count.limit": 64}
 # A landing's month gets a bucket for each so many payloads, which keeps its files of a fair size.
 PAYLOADS_PER_SHELF = 256
 _MAX_BUCKETS = 64
-_MONTH, _SHELF = "window_end_month", "shelf"
+_MONTH, _SHELF, _REACHED = "window_end_month", "shelf", "reached_month"
 _HEADERS, _BATCHES = "header_index", "batch_index"
-_BATCH_SPANS = f"batch_id string, {_MONTH} date, first_day date, last_day date"
+_BATCH_PARTS = f"batch_id string, {_MONTH} date, first_day date, last_day date"
 _SHELVED = StructType([*schemas.PAYLOADS, StructField(_SHELF, StringType())])
 _FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _READ = {**_FORMAT, "mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
 
-def land_payloads(payloads: DataFrame, folder: str, per_shelf: int = PAYLOADS_PER_SHELF) -> None:
+def land_payloads(
+    payloads: DataFrame,
+    folder: str,
+    *,
+    new_batches: bool = False,
+    per_shelf: int = PAYLOADS_PER_SHELF,
+) -> None:
     """Add payloads to the landing folder. Earlier files are never touched.
 
     The indexes are written first, so a stop leaves no response that they do not list. A folder that
-    has responses but no index yet gets them indexed too.
+    has responses but no index yet gets them indexed too. Other parts of these batches are looked
+    up in all earlier landings, unless the caller knows them to be ``new_batches``.
     """
     spark, shelved = payloads.sparkSession, _shelved(payloads, per_shelf)
     headers = shelved.drop("body")
     if not _has_index(spark, folder) and Folder(spark, folder).has("payloads"):
         shelf = F.regexp_extract(F.input_file_name(), f"/{_SHELF}=([^/]+)/[^/]+$", 1)
         headers = headers.unionByName(read_headers(spark, folder).withColumn(_SHELF, shelf))
-    span = F.min("window_start").alias("first_day"), F.max("window_end").alias("last_day")
-    batches = headers.groupBy("batch_id", ending_month()).agg(*span)
-    batches.write.parquet(f"{folder}/{_BATCHES}", mode="append")
+    _index_batches(headers, folder, new_batches)
     _by_month(headers).parquet(f"{folder}/{_HEADERS}")
     _by_month(shelved, _SHELF).json(f"{folder}/payloads")
 
@@ -149,7 +154,26 @@ def read_catalog(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _has_index(spark: SparkSession, folder: str) -> bool:
-    return Folder(spark, folder).has_match(f"{_HEADERS}/{_MONTH}=*")
+    indexes = f"{_BATCHES}/{_REACHED}=*", f"{_HEADERS}/{_MONTH}=*"
+    return all(map(Folder(spark, folder).has_match, indexes))
+
+
+def _index_batches(headers: DataFrame, folder: str, are_new: bool) -> None:
+    """A part of a batch is what it has under one month, with the days that this spans."""
+    span = F.min("window_start").alias("first_day"), F.max("window_end").alias("last_day")
+    parts = headers.groupBy("batch_id", ending_month()).agg(*span)
+    if not are_new:
+        earlier = _batch_parts(headers.sparkSession, folder, None)
+        parts = parts.union(earlier.join(parts, "batch_id", "left_semi")).distinct()
+    first, last = (F.trunc(end("first_day", "last_day"), "month") for end in (F.least, F.greatest))
+    months = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias(_REACHED)
+    listed = parts.join(parts.select("batch_id", months).distinct(), "batch_id")
+    listed.hint("rebalance", _REACHED).write.parquet(f"{folder}/{_BATCHES}", "append", _REACHED)
+
+
+def _batch_parts(spark: SparkSession, folder: str, reaching: Collection[date] | None) -> DataFrame:
+    schema = StructType.fromDDL(_BATCH_PARTS)
+    return _scan(spark, f"{folder}/{_BATCHES}", "parquet", reaching, schema)
 
 
 def _shelved(payloads: DataFrame, per_shelf: int) -> DataFrame:
@@ -171,8 +195,10 @@ def _indexed(spark: SparkSession, folder: str, months: Collection[date] | None)
     return _scan(spark, f"{folder}/{_HEADERS}", "parquet", months, _SHELVED).drop("body")
 
 
-def _stored_months(spark: SparkSession, path: str) -> set[str]:
-    return {name.partition("=")[2] for name in Folder(spark, path).matches(f"{_MONTH}=*")}
+def _stored_months(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder of each month."""
+    names = Folder(spark, path).matches("*_month=*")
+    return {name.partition("=")[2]: f"{path}/{name}" for name in names}
 
 
 def _scan(
@@ -183,9 +209,9 @@ def _scan(
     schema: StructType = schemas.PAYLOADS,
 ) -> DataFrame:
     stored = _stored_months(spark, path)
-    if not (chosen := stored if months is None else stored & set(map(str, months))):
+    if not (chosen := stored if months is None else stored.keys() & map(str, months)):
         return empty_table(spark, schema)
-    paths = [f"{path}/{_MONTH}={month}" for month in sorted(chosen)]
+    paths = [stored[month] for month in sorted(chosen)]
     return spark.read.load(paths, kind, schema, recursiveFileLookup=True, **_READ)
 
 
@@ -195,11 +221,13 @@ def _months_of_due_batches(spark: SparkSession, folder: str, ranges: DataFrame)
     def days(first: Column | str, last: Column | str) -> Column:
         return F.explode(F.sequence(first, last)).alias("day")
 
-    batches = spark.read.schema(_BATCH_SPANS).parquet(f"{folder}/{_BATCHES}")
-    first, last = map(F.lit, batches.agg(F.min("first_day"), F.max("last_day")).first())
+    stored = _stored_months(spark, f"{folder}/{_BATCHES}")
+    first, last = F.to_date(F.lit(min(stored))), F.last_day(F.lit(max(stored)))
     near = ranges.where((F.col("from_date") <= last) & (F.col("to_date") >= first))
     wanted = near.select("from_date", "to_date").distinct()
     wanted = wanted.select(days(F.greatest("from_date", first), F.least("to_date", last)))
+    reached = wanted.select(F.trunc("day", "month")).distinct().collect()
+    batches = _batch_parts(spark, folder, [month for (month,) in reached])
     spanned = batches.select("batch_id", days("first_day", "last_day"))
     due = spanned.join(wanted.distinct(), "day", "left_semi").select("batch_id").distinct()
     months = batches.join(due, "batch_id", "left_semi").select(_MONTH).distinct()

@@ -76,11 +76,21 @@ def test_opening_a_landing_folder_lists_only_the_due_months(spark, tmp_path, mon
     assert tuples(feed.all_payloads(), "payload_id") == [(1,), (2,)]
 
 
+def test_an_hourly_landing_and_load_open_no_index_of_an_earlier_month(spark, tmp_path):
+    _land(spark, tmp_path, [payload(1, [], "2025-01-01", "2025-03-31")])
+    with unreadable(set(tmp_path.rglob("*.parquet"))):
+        _land(spark, tmp_path, [payload(2, [])], new_batches=True)
+        assert tuples(_due(spark, tmp_path, 8, "2026-03-10", "2026-03-10"), "payload_id") == [(2,)]
+    assert tuples(_due(spark, tmp_path, 8, "2025-02-10", "2025-02-10"), "payload_id") == [(1,)]
+
+
 def test_a_run_is_read_whole_from_all_the_shelves_that_it_landed_on(spark, tmp_path):
     for n, first in enumerate(["2026-02-27", "2026-03-02", "2026-03-10"]):
         _land(spark, tmp_path, [payload(n, [], first, batch_id="long"), payload(n + 5, [], first)])
     due = _due(spark, tmp_path, 8, "2026-03-10", "2026-03-10")
     assert tuples(due, "payload_id") == [(0,), (1,), (2,), (7,)]
+    due = _due(spark, tmp_path, 8, "2026-02-27", "2026-02-27")
+    assert tuples(due, "payload_id") == [(0,), (1,), (2,), (5,)]
     assert _due(spark, tmp_path, 8, "2024-01-01", "2024-01-31").isEmpty()
 
 
