@@ -28,13 +28,13 @@ from aeromart.plans.bootstrap import bootstrap
 from aeromart.plans.corrections import apply_correction
 from aeromart.plans.deliveries import upsert_deliveries
 from aeromart.plans.fetch import FetchedBatch, Fetcher
-from aeromart.plans.incremental import IncrementalJob
+from aeromart.plans.incremental import IncrementalJob, tidy_run
 from aeromart.plans.load import load_range
 from aeromart.plans.maintenance import maintain, unused_folders
 from aeromart.plans.namespaces import Namespaces, attach, publish_namespaces
 from aeromart.plans.progress import CHECKS_FAILED, HELD, LOAD_FAILED
 from aeromart.plans.quarantine import quarantine_readings
-from aeromart.runtime import build_session, utc_now
+from aeromart.runtime import build_session, log, utc_now
 from aeromart.sinks.findings import FINDINGS_DIR
 from aeromart.sinks.table import GRACE, Table
 from aeromart.sinks.warehouse import BUCKETS, Warehouse
@@ -163,12 +163,26 @@ def _load(spark: SparkSession, args: Arguments) -> bool:
     return runs_passed and feed.registry(args.keys).where("error IS NOT NULL").isEmpty()
 
 
-@_command("incremental", _WAREHOUSE, _FEED, "seeds from-date today max-days strict catch-up")
+@_command(
+    "incremental", _WAREHOUSE, _FEED, "seeds from-date today max-days strict catch-up pause grace"
+)
 def _incremental(spark: SparkSession, args: Arguments) -> bool:
     """Load each source's next dates, refresh and check the marts, and record progress."""
-    fetcher = _fetcher(args) if args.url else None
+    warehouse = _warehouse(spark, args)
+    while args.pause is not None:
+        try:
+            with tidy_run(warehouse, args.grace):
+                _one_increment(warehouse, args)
+        except ServiceError as error:
+            log.error("this run is skipped: %s", error)
+        time.sleep(args.pause)
+    return _one_increment(warehouse, args)
+
+
+def _one_increment(warehouse: Warehouse, args: Arguments) -> bool:
+    spark, fetcher = warehouse.spark, _fetcher(args) if args.url else None
     job = IncrementalJob(
-        _warehouse(spark, args),
+        warehouse,
         fetcher.open_feed(_settings(spark, args)) if fetcher else _landed(spark, args),
         Seeds.read(spark, args.seeds),
         _today(args),
@@ -177,7 +191,7 @@ def _incremental(spark: SparkSession, args: Arguments) -> bool:
         strict=args.strict,
         fetcher=fetcher,
     )
-    outcome = job.catch_up() if args.catch_up else job.run()
+    outcome = job.catch_up(args.grace) if args.catch_up else job.run()
     return _report(outcome, "status", LOAD_FAILED, CHECKS_FAILED, HELD)
 
 

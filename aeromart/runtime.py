@@ -35,6 +35,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SCRATCH_SCOPE = "spark.aeromart.scratch.scope"
 
 
 def build_session(
@@ -70,7 +71,21 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
-    return TemporaryFolder(spark, shared_root(spark), label)
+    scope = spark.sparkContext.getLocalProperty(_SCRATCH_SCOPE)
+    return TemporaryFolder(spark, scope or shared_root(spark), label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """The scratch space that this thread and its helpers take in the block lasts only that long."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_SCOPE)
+    with scratch_folder(spark, "scope") as folder:
+        context.setLocalProperty(_SCRATCH_SCOPE, folder.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCRATCH_SCOPE, outer)
 
 
 def materialize(rows: DataFrame, label: str, **write_options: object) -> DataFrame:
