@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from aeromart.runtime import input_bytes, log
-from aeromart.sources.csv_records import split_records
+from aeromart.sources.csv_records import lines_are_records, split_records
 
 _QUOTING = {"quote": '"', "escape": '"'}
 _DIALECT = {"header": True, **_QUOTING}
@@ -63,7 +63,7 @@ class _Files:
         share = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
         if input_bytes(lines) <= share:
             return
-        if _lines_are_records(lines):
+        if lines_are_records(lines):
             self._options["multiLine"] = "false"
         elif (records := split_records(spark, path)) is not None:
             self._records = records
@@ -102,10 +102,3 @@ class _Files:
         text = getattr(self._spark._jvm, "org.apache.spark.sql.Encoders").STRING()
         texts = getattr(records.select("record")._jdf, "as")(text)
         return DataFrame(self._reader(**options)._jreader.csv(texts), self._spark).schema
-
-
-def _lines_are_records(lines: DataFrame) -> bool:
-    """False if a line leaves a quote open, or is only white space, which a split read skips."""
-    line = F.col("value")
-    is_open = F.regexp_count(line, F.lit('"')) % 2 == 1
-    return lines.where(is_open | line.rlike(r"\A[\x00-\x20]+\z")).isEmpty()

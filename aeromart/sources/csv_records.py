@@ -3,32 +3,55 @@
 A task that starts in the middle of a file cannot see whether it is inside quotes. But only a line
 with an odd number of quotes changes that, so a prefix count of such lines tells: first within each
 block of a file, and then over the blocks, which are few.
+
+A quote in a bare field, such as an inch sign, is text and spoils that count. Each line is then read
+both as if it began inside quotes and as if it did not, and those readings are chained in the same
+two steps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aeromart.runtime import materialize, materialized
 
-# A field and a record as RFC 4180 has them.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+# A field as RFC 4180 has it, except that a bare one may hold quotes after its first character.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+_OPEN_RECORD = rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z"
 _BLOCK = ["file", "block"]
+_READINGS = ("from_outside", "from_inside")
+
+
+def lines_are_records(lines: DataFrame) -> bool:
+    """False if a ``value`` may leave a quote open, or is white space, which a split read skips."""
+    line = F.col("value")
+    may_be_open = line.rlike(_OPEN_RECORD) | (_has_odd_quotes(line) & ~line.rlike(_RECORD))
+    is_blank = line.rlike(r"\A[\x00-\x20]+\z")
+    return lines.where((line.contains('"') & may_be_open) | is_blank).isEmpty()
 
 
 def split_records(spark: SparkSession, path: str) -> DataFrame | None:
     """Each ``record`` as text, and whether it ``is_header``. Empty lines are no records.
 
-    Gives None if quotes do not pair up as RFC 4180 says, as with an inch sign in a bare field, or
-    if a file does not open with its header. Only reading it from its start makes sense of that.
+    Gives None if a quote is never closed, if text follows a closing quote, or if a file does not
+    open with its header. Only reading it from its start makes sense of that.
     """
     with materialized(_lines(spark, path), "csv-lines") as counted:
-        lines, left_open = _with_turns(counted)
-        if not left_open.isEmpty() or not lines.where(~_is_regular()).isEmpty():
-            return None
-        return materialize(_joined(lines), "csv-records")
+        if (records := _records(counted)) is not None:
+            return records
+        with materialized(_recounted(counted), "csv-lines") as recounted:
+            return _records(recounted)
+
+
+def _records(counted: DataFrame) -> DataFrame | None:
+    """The records that the turns give, if every line then reads as a sound part of one."""
+    lines, left_open = _with_turns(counted)
+    if not left_open.isEmpty() or not lines.where(~_is_regular()).isEmpty():
+        return None
+    return materialize(_joined(lines), "csv-records")
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -39,12 +62,43 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("arrival"),
         F.col("value").alias("line"),
-        (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("is_turn"),
+        _has_odd_quotes(F.col("value")).alias("is_turn"),
     )
     so_far = {"number": F.row_number(), "turns": F.count_if("is_turn")}
     return scanned.withColumns({n: c.over(in_block) for n, c in so_far.items()}).drop("arrival")
 
 
+def _recounted(lines: DataFrame) -> DataFrame:
+    """Like :func:`_lines`, but a line is a turn only if its fields really enter or leave quotes."""
+    in_block = Window.partitionBy(*_BLOCK).orderBy("number")
+    in_file = Window.partitionBy("file").orderBy("block")
+    texts = F.col("line"), F.concat(F.lit('"'), "line")
+    readings = {name: text.rlike(_OPEN_RECORD) for name, text in zip(_READINGS, texts)}
+    lines = _chained(lines.withColumns(readings), in_block)
+
+    blocks = lines.groupBy(*_BLOCK).agg(*[F.max_by(n, "number").alias(n) for n in _READINGS])
+    begins_inside = F.lag("from_outside", default=False).over(in_file).alias("begins_inside")
+    starts = materialize(_chained(blocks, in_file).select(*_BLOCK, begins_inside), "csv-blocks")
+
+    after = F.expr("if(begins_inside, from_inside, from_outside)")
+    is_turn = after != F.coalesce(F.lag(after).over(in_block), "begins_inside")
+    turned = lines.join(starts, _BLOCK).select(*_BLOCK, "number", "line", is_turn.alias("is_turn"))
+    return turned.withColumn("turns", F.count_if("is_turn").over(in_block))
+
+
+def _chained(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """From whether each part ends in quotes, under either reading, the same of all parts so far.
+
+    A part keeps the state, flips it, or settles it whatever it was. So the state is that which the
+    last settling part left, changed by each flip since.
+    """
+    outside, inside, flipped = *map(F.col, _READINGS), F.col("flipped")
+    parts = parts.withColumn("flipped", F.count_if(outside & ~inside).over(in_order) % 2 == 1)
+    settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_order)
+    ends = [F.coalesce(settled, F.lit(begins_inside)) != flipped for begins_inside in (False, True)]
+    return parts.withColumns(dict(zip(_READINGS, ends)))
+
+
 def _with_turns(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines with the ``turns`` of their whole file so far, and the files that end in quotes."""
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -56,6 +110,10 @@ def _with_turns(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return placed.withColumn("turns", turns), files.where(_ends_in_quotes())
 
 
+def _has_odd_quotes(line: Column) -> Column:
+    return F.regexp_count(line, F.lit('"')) % 2 == 1
+
+
 def _ends_in_quotes() -> Column:
     return F.col("turns") % 2 == 1
 
@@ -65,10 +123,11 @@ def _is_first() -> Column:
 
 
 def _is_regular() -> Column:
-    """Whether a line is a sound record once the quotes that reach over its ends are added."""
+    """Whether a line is sound, and ends as its turns say, if it starts as they say."""
     starts_in_quotes = _ends_in_quotes() != F.col("is_turn")
-    closed = F.concat_ws("", F.when(starts_in_quotes, '"'), "line", F.when(_ends_in_quotes(), '"'))
-    return closed.rlike(_RECORD) & ~(_is_first() & F.col("line").isin("", "\r"))
+    text = F.concat_ws("", F.when(starts_in_quotes, '"'), "line")
+    fits = F.when(_ends_in_quotes(), text.rlike(_OPEN_RECORD)).otherwise(text.rlike(_RECORD))
+    return fits & ~(_is_first() & F.col("line").isin("", "\r"))
 
 
 def _joined(lines: DataFrame) -> DataFrame:
