@@ -34,6 +34,7 @@ from aeromart.plans.maintenance import maintain, unused_folders
 from aeromart.plans.namespaces import Namespaces, attach, publish_namespaces
 from aeromart.plans.progress import CHECKS_FAILED, HELD, LOAD_FAILED
 from aeromart.plans.quarantine import quarantine_readings
+from aeromart.plans.repartition import repartition
 from aeromart.runtime import build_session, log, utc_now
 from aeromart.sinks.findings import FINDINGS_DIR
 from aeromart.sinks.table import GRACE, Table
@@ -366,6 +367,14 @@ def _maintain(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+@_command("repartition", _WAREHOUSE)
+def _repartition(spark: SparkSession, args: Arguments) -> bool:
+    """Deal a warehouse's rows into the given --period and --buckets, or go on after a stop."""
+    for move in repartition(_warehouse(spark, args), _live_tables(spark, args)):
+        print(json.dumps(asdict(move)))
+    return True
+
+
 @_command("unused-folders", _WAREHOUSE, "grace")
 def _unused_folders(spark: SparkSession, args: Arguments) -> bool:
     """List the data folders that were superseded before the grace period, for you to delete."""
@@ -376,10 +385,17 @@ def _unused_folders(spark: SparkSession, args: Arguments) -> bool:
 
 
 def _tables(spark: SparkSession, args: Arguments) -> dict[str, Table]:
-    tables = list(_warehouse(spark, args).existing_tables().values())
-    for name, live in live_tables(_period(spark, args)).items():
-        tables += live.all_tables(spark, _live_folder(args, name))
-    return {table.path: table for table in tables if table.exists()}
+    tables = [*_warehouse(spark, args).existing_tables().values(), *_live_tables(spark, args)]
+    return {table.path: table for table in tables}
+
+
+def _live_tables(spark: SparkSession, args: Arguments) -> list[Table]:
+    return [
+        table
+        for name, live in live_tables(_period(spark, args)).items()
+        for table in live.all_tables(spark, _live_folder(args, name))
+        if table.exists()
+    ]
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:

@@ -27,7 +27,7 @@ def apply_correction(
 
     ``changed_rows`` are those that the table did not hold before. ``written_rows`` and
     ``written_sources`` are what its new files hold: the delivery's buckets in the delivery's
-    periods. If that is far more than changed, the warehouse has too few buckets.
+    periods. If that is far more than changed, repartition the warehouse into more buckets.
     """
     tables = corrected_tables(warehouse)
     before = {name: table.snapshot() for name, table in tables.items()}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.runtime import log
-from aeromart.sinks.partitioning import partition_of
+from aeromart.sinks.partitioning import BUCKET, PERIOD, partition_of
 from aeromart.sinks.table import GRACE, MERGED, Snapshot, Table, read_snapshot
 
 SMALL_FILE_BYTES = 16 << 20
@@ -85,7 +85,7 @@ def unused_folders(table: Table, grace: timedelta = timedelta(0)) -> DataFrame:
 def _files(table: Table, snapshot: Snapshot) -> DataFrame:
     """Each data file's ``folder`` and ``file_size``, and its ``partition`` if the snapshot uses it.
 
-    As binary files none is opened, and those without rows count too.
+    As binary files none is opened. Those without rows and those of an earlier layout count too.
     """
     spark, used = table.spark, sorted(snapshot.used_folders())
     columns = {"folder": used, "partition": map(partition_of, used)}
@@ -94,6 +94,6 @@ def _files(table: Table, snapshot: Snapshot) -> DataFrame:
         return in_use.withColumn("file_size", F.lit(0))
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     stored = reader.load(f"{table.path}/data", "binaryFile").select("_metadata.*")
-    levels = "".join(f"/{name}=[^/]+" for name in table.partitioning.levels)
+    levels = f"(?:/{PERIOD}=[^/]+)?(?:/{BUCKET}=[^/]+)?"
     folder = F.regexp_extract("file_path", f"/data/([^/]+{levels})/[^/]+$", 1).alias("folder")
     return stored.select(folder, "file_size").where("folder != ''").join(in_use, "folder", "left")

@@ -84,15 +84,17 @@ def refresh_marts(
 
 def refresh_inventory(warehouse: Warehouse, *, rebuild: bool = False) -> None:
     """Bring the stored :func:`dimensions.daily_inventory` up to date."""
-    derived.refresh(warehouse, warehouse.inventory, partial(_inventory, warehouse), rebuild=rebuild)
+    build = partial(inventory_rows, warehouse)
+    derived.refresh(warehouse, warehouse.inventory, build, rebuild=rebuild)
 
 
 def current_inventory(warehouse: Warehouse) -> DataFrame:
     """The inventory without writing it: only the partitions that it lacks are read."""
-    return derived.current_rows(warehouse, warehouse.inventory, partial(_inventory, warehouse))
+    return derived.current_rows(warehouse, warehouse.inventory, partial(inventory_rows, warehouse))
 
 
-def _inventory(warehouse: Warehouse, partitions: Partitions) -> DataFrame:
+def inventory_rows(warehouse: Warehouse, partitions: Partitions) -> DataFrame:
+    """The inventory of some partitions, counted from their measurements."""
     source = warehouse.measurements
     bucket = source.partitioning.bucket() if source.partitioning.buckets > 1 else None
     return dimensions.daily_inventory(source.read(partitions), bucket)

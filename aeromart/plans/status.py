@@ -100,7 +100,7 @@ def warehouse_status(
         return StatusReport(warning=f"there is no table {warehouse.measurements.path} yet")
     if not read_only:
         refresh_totals(warehouse)
-    parts = derived.current_rows(warehouse, warehouse.series_totals, partial(_totals, warehouse))
+    parts = derived.current_rows(warehouse, warehouse.series_totals, partial(total_rows, warehouse))
     return status_report(
         status.merged_totals(parts),
         warehouse.watermarks.read(),
@@ -115,10 +115,11 @@ def refresh_totals(warehouse: Warehouse) -> None:
 
     A changed partition is counted afresh, so a correction can lower a count as well as raise it.
     """
-    derived.refresh(warehouse, warehouse.series_totals, partial(_totals, warehouse))
+    derived.refresh(warehouse, warehouse.series_totals, partial(total_rows, warehouse))
 
 
-def _totals(warehouse: Warehouse, partitions: Partitions) -> DataFrame:
+def total_rows(warehouse: Warehouse, partitions: Partitions) -> DataFrame:
+    """The ``series_totals`` of some partitions, counted from their measurements."""
     readings = warehouse.measurements.read(partitions)
     period = warehouse.measurements.partitioning.columns(readings)[PERIOD]
     return status.series_totals(readings, period).select(*SERIES_TOTALS.names)

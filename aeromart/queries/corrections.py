@@ -13,12 +13,14 @@ from aeromart.operators.checks import labelled_union
 from aeromart.operators.deliveries import current_rows
 from aeromart.plans import trials
 from aeromart.plans.corrections import apply_correction, corrected_tables
+from aeromart.plans.deliveries import upsert_deliveries
 from aeromart.plans.marts import build_marts, refresh_marts
 from aeromart.plans.namespaces import Namespaces
+from aeromart.plans.repartition import repartition
 from aeromart.queries.workspace import NOW, register_seeds, warehouse_copy
 from aeromart.runtime import concurrently
 from aeromart.schemas import SOURCE
-from aeromart.sinks.warehouse import BUCKETS
+from aeromart.sinks.warehouse import BUCKETS, Warehouse
 from aeromart.sources.extracts import read_extract
 
 
@@ -32,7 +34,7 @@ def source_corrections(spark: SparkSession, folder: str) -> DataFrame:
         return rows.agg(
             F.count("*").alias("stored_rows"),
             F.count_distinct(*SOURCE).alias("stored_sources"),
-            F.zeroifnull(F.sum(F.abs(finite(F.col("value_numeric"))))).alias("value_total"),
+            _value_total(),
         )
 
     def deliver(number: int) -> DataFrame:
@@ -43,6 +45,27 @@ def source_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return labelled_union("delivery", {number: deliver(number) for number in (1, 2, 3)})
 
 
+def repartition_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's months in a built warehouse that got more buckets and then took a delivery."""
+    outgrown = warehouse_copy(spark, folder, "measurements")
+    refresh_marts(outgrown)
+    buckets = 4 * outgrown.measurements.partitioning.buckets
+    warehouse = Warehouse(spark, outgrown.raw_path, outgrown.mart_path, buckets=buckets)
+    repartition(warehouse)
+    upsert_deliveries(warehouse, read_extract(spark, folder, "incoming_rows"), now=NOW)
+    refresh_marts(warehouse)
+
+    def by_month(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SOURCE, F.trunc("observed_at", "month").alias("month_start")).agg(
+            F.count("*").alias("stored_rows"),
+            _value_total(),
+            F.max("extracted_at").alias("last_extracted_at"),
+        )
+
+    tables = corrected_tables(warehouse)
+    return labelled_union("table_name", {name: by_month(t.read()) for name, t in tables.items()})
+
+
 def compare_warehouses(spark: SparkSession, folder: str) -> DataFrame:
     """How a trial warehouse that took the delivered rows differs from the live one."""
     live = warehouse_copy(spark, folder, "measurements", period="day")
@@ -57,6 +80,10 @@ def compare_warehouses(spark: SparkSession, folder: str) -> DataFrame:
     return trials.compare(spark, *names)
 
 
+def _value_total() -> Column:
+    return F.zeroifnull(F.sum(F.abs(finite(F.col("value_numeric"))))).alias("value_total")
+
+
 def _turn(delivered: DataFrame) -> Column:
     """1 and 2 for the sources with the most current rows, and 3 for every other row."""
     sizes = current_rows(delivered).groupBy(*SOURCE).count()

@@ -101,7 +101,8 @@ class Table:
         expected = self.partitioning.period, self.partitioning.buckets
         if stored.version and (stored.period, stored.buckets) != expected:
             layout = f"{stored.period} and {stored.buckets} bucket(s)"
-            raise ValueError(f"{self.path} is partitioned by {layout}, not by {expected}")
+            problem = f"{self.path} is partitioned by {layout}, not by {expected}"
+            raise ValueError(f"{problem}; only repartition changes that")
         return stored
 
     def exists(self) -> bool:
@@ -180,6 +181,12 @@ class Table:
         before = self.snapshot()
         self._write(before, self._read(before, partitions), partitions, is_merge=True)
 
+    def repartition(self, rows: DataFrame | None = None, *, source_version: int = 0) -> None:
+        """Rewrite all in this object's partitions, whichever it had, or put ``rows`` there."""
+        before = read_snapshot(self.folder)
+        rows = self._read(before, None) if rows is None else rows
+        self._write(before, rows, before.folders, is_merge=True, source_version=source_version)
+
     def free(self, grace: timedelta = GRACE) -> list[str]:
         """Delete and name the folders that this very object wrote and superseded ``grace`` ago.
 
