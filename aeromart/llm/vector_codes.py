@@ -15,11 +15,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.llm import adaptive_bounds
@@ -99,10 +99,9 @@ def compress(
         raise ValueError("it takes at least 1 part, 1 to 256 entries and 0 or more rounds")
     rows, extent = usable(vectors)
     extent.require_exact(4)
-    others = F.struct("*").dropFields("embedding").alias("row")
     length = -(-extent.dimensions // parts)
     codebooks = _first_codebooks(rows, parts, entries, length)
-    rows = rows.select(others, _grid(extent, parts * length), F.lit(b"").alias("state"))
+    rows = _unassigned(rows, extent, parts * length)
 
     step = _Assignment(codebooks, adaptive_bounds.first_width(codebooks.shape[1]))
     widths = [step.width]
@@ -113,11 +112,25 @@ def compress(
                 rows = store(_assigned(rows, step).drop("error"), "vector-bounds")
             step = _moved(rows, step)
             widths.append(step.width)
-        final = _assigned(rows, step, keep_state=False)
-        codes = stored(unboxed(final, code=F.col("code"), error=F.col("error")), "vector-codes")
+        codes = stored(_coded(rows, step), "vector-codes")
     return Compressed(codes, step.codebooks, tuple(widths))
 
 
+def encode(vectors: DataFrame, codebooks: np.ndarray) -> DataFrame:
+    """Give later vectors the ``code`` and ``error`` that :func:`compress` would with its codebooks.
+
+    Nothing is learned, so earlier codes stay valid; a rising ``error`` shows when to learn again.
+    Rows take part as they do there. Vectors that do not fit the codebooks are a ``ValueError``.
+    """
+    (parts, entries, length), (rows, extent) = codebooks.shape, usable(vectors)
+    if extent.rows and (not entries or -(-extent.dimensions // parts) != length):
+        shape = f"{parts} parts with {entries} entries of length {length}"
+        raise ValueError(f"vectors of length {extent.dimensions} do not fit codebooks of {shape}")
+    reach = max(extent.magnitude, int(np.abs(codebooks).max(initial=0)))
+    replace(extent, dimensions=parts * length, magnitude=reach).require_exact(4)
+    return _coded(_unassigned(rows, extent, parts * length), _Assignment(codebooks, 1))
+
+
 def decompress(codes: DataFrame, codebooks: np.ndarray) -> DataFrame:
     """Set ``embedding`` to the entries that each ``code`` names, in the original units.
 
@@ -152,6 +165,17 @@ def _first_codebooks(rows: DataFrame, parts: int, entries: int, length: int) ->
     return seeds.reshape(-1, parts, length).swapaxes(0, 1).copy()
 
 
+def _unassigned(rows: DataFrame, extent: Extent, width: int) -> DataFrame:
+    """Each vector's ``grid`` with an empty ``state``, and its other columns boxed in ``row``."""
+    others = F.struct("*").dropFields("embedding").alias("row")
+    return rows.select(others, _grid(extent, width), F.lit(b"").alias("state"))
+
+
+def _coded(rows: DataFrame, step: _Assignment) -> DataFrame:
+    final = _assigned(rows, step, keep_state=False)
+    return unboxed(final, code=F.col("code"), error=F.col("error"))
+
+
 def _grid(extent: Extent, width: int) -> Column:
     """Each vector's integer components as bytes, in the narrowest type that holds them all."""
     kind = np.min_scalar_type(-extent.magnitude - 1).newbyteorder("<")

@@ -134,6 +134,26 @@ def test_no_vectors_give_no_rows_and_unfit_ones_a_clear_error(spark):
         vector_codes.compress(embeddings(spark, []), entries=257)
 
 
+def test_later_vectors_get_their_nearest_entries_of_the_learned_codebooks(spark):
+    chance = np.random.default_rng(3)
+    learned = embeddings(spark, enumerate(chance.normal(size=(200, 4)).round(1).tolist()))
+    result = vector_codes.compress(learned, parts=2, entries=16)
+    assert tuples(vector_codes.encode(learned, result.codebooks)) == tuples(result.codes)
+
+    points = (chance.normal(size=(100, 4)) * chance.choice([0.1, 300], (100, 1))).round(1)
+    later = embeddings(spark, [*enumerate(points.tolist()), (100, None), (101, [math.nan] * 4)])
+    squares = np.square(np.floor(256 * points).reshape(-1, 2, 1, 2) - result.codebooks).sum(axis=3)
+    assert tuples(vector_codes.encode(later, result.codebooks), "vec_id", "code", "error") == [
+        (n, bytes(own.argmin(axis=1).tolist()), own.min(axis=1).sum())
+        for n, own in enumerate(squares)
+    ]
+
+    assert tuples(vector_codes.encode(embeddings(spark, [(1, None)]), result.codebooks)) == []
+    for vector, problem in (([1.0] * 5, "do not fit"), ([1e300] * 4, "overflow")):
+        with pytest.raises(ValueError, match=problem):
+            vector_codes.encode(embeddings(spark, [(1, vector)]), result.codebooks)
+
+
 def test_a_decompressed_vector_is_off_by_just_its_error(spark):
     points = np.random.default_rng(2).normal(size=(200, 8))
     result = vector_codes.compress(embeddings(spark, enumerate(points.tolist())), 4, 16, 1)
