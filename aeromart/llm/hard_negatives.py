@@ -5,8 +5,8 @@ are exact inner products on the grid of :mod:`integer_vectors`, by :mod:`four_ru
 
 All rows are packed into bit planes once and stored. Bounded blocks of anchors are then broadcast to
 where the rows lie, first to find their positives and then their negatives. A task keeps only its
-best rows for each anchor, so the rows are never shuffled again and no pair beyond those is emitted,
-however many rows share a label or a vector.
+best rows for each anchor, so no pair beyond those is emitted, however many rows share a label or a
+vector. A vector is shuffled only if another row has its id.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from aeromart.llm import four_russians
 from aeromart.llm.batches import batch_function, binaries, utf8
 from aeromart.llm.integer_vectors import on_grid, usable
 from aeromart.llm.query_blocks import answered_in_blocks
-from aeromart.llm.scratch import working_tables
+from aeromart.llm.scratch import Store, working_tables
+from aeromart.operators.skew import heaviest, join_hot_apart
 
 BLOCK_ROWS = 16_384
 _ANCHORS_AT_ONCE = 128
@@ -68,13 +69,14 @@ def mine(
     that with the least label and then the least vector.
     """
     keys = [F.col(name).cast("long").alias(name) for name in ("vec_id", "label")]
-    rows, extent = usable(vectors.select(*keys, "embedding").dropna(subset=["vec_id", "label"]))
+    keyed = vectors.select(*keys, "embedding").dropna(subset=["vec_id", "label"])
+    rows, extent = usable(keyed)
     extent.require_exact(100)
     groups = max(1, -(-extent.dimensions // four_russians.GROUP))
     shape = four_russians.plane_count(extent.magnitude), groups
 
     with working_tables() as store:
-        packed = store(_packed(rows, *shape), "bit-planes")
+        packed = store(_packed(_one_per_id(rows, keyed, store), *shape), "bit-planes")
         best = partial(_best_in_bands, packed, shape)
         anchors = packed.where(is_anchor).withColumnRenamed("vec_id", "anchor_id")
 
@@ -96,14 +98,24 @@ def mine(
     )
 
 
+def _one_per_id(rows: DataFrame, among: DataFrame, store: Store) -> DataFrame:
+    """The least row of each id. Repeats are sought ``among`` all rows, which reads no vector."""
+    repeated = store(among.groupBy("vec_id").count().where("count > 1"), "repeated-ids")
+    if repeated.isEmpty():
+        return rows
+    hot = heaviest(repeated, ["vec_id"], "count")
+    single, rivals = (join_hot_apart(rows, repeated, hot, how) for how in ("anti", "semi"))
+    least = rivals.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row"))
+    return single.unionByName(least.select("vec_id", "row.*"))
+
+
 def _packed(rows: DataFrame, planes: int, groups: int) -> DataFrame:
     def kernel(embeddings: pa.Array) -> pa.Array:
         packed = four_russians.pack(on_grid(embeddings, groups * four_russians.GROUP), planes)
         return binaries(packed, np.arange(len(packed) + 1) * planes * groups)
 
-    least = rows.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row"))
-    bits = batch_function(lambda: kernel, "binary", F.col("row.embedding"))
-    return least.select("vec_id", "row.label", bits.alias("planes"))
+    bits = batch_function(lambda: kernel, "binary", F.col("embedding"))
+    return rows.select("vec_id", "label", bits.alias("planes"))
 
 
 def _band(positive_id: Column, positive_score: Column, low: Column, high: Column) -> Column:

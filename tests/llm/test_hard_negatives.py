@@ -81,6 +81,15 @@ def test_unusable_rows_take_no_part_and_an_id_names_one_row(spark):
     assert tuples(mined) == _brute_force(rows, 1) != []
 
 
+def test_an_id_with_a_third_of_the_rows_keeps_its_least_usable_one(spark):
+    points = np.random.default_rng(1).normal(size=(300, 3)).tolist()
+    rows = [(n, point, n % 3) for n, point in enumerate(points[:200])]
+    rivals = [(6, point, 1) for point in points[200:]]
+    unusable = [(7, None, 0), (7, [math.nan] * 3, 0), (500, None, 0), (500, [], 0)]
+    vectors = embeddings(spark, rivals + unusable + rows)
+    assert tuples(hard_negatives.mine(vectors, F.col("vec_id") % 6 == 0)) == _brute_force(rows, 6)
+
+
 def test_no_vectors_or_no_anchors_give_no_rows_and_unfit_input_a_clear_error(spark):
     assert hard_negatives.mine(embeddings(spark, []), F.lit(True)).isEmpty()
     assert hard_negatives.mine(embeddings(spark, [(1, [1.0], 1)]), F.lit(False)).isEmpty()
