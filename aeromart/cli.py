@@ -28,9 +28,9 @@ from aeromart.plans.bootstrap import bootstrap
 from aeromart.plans.corrections import apply_correction
 from aeromart.plans.deliveries import upsert_deliveries
 from aeromart.plans.fetch import FetchedBatch, Fetcher
-from aeromart.plans.incremental import IncrementalJob, tidy_run
+from aeromart.plans.incremental import IncrementalJob
 from aeromart.plans.load import load_range
-from aeromart.plans.maintenance import maintain, unused_folders
+from aeromart.plans.maintenance import maintain, tidy_run, unused_folders
 from aeromart.plans.namespaces import Namespaces, attach, publish_namespaces
 from aeromart.plans.progress import CHECKS_FAILED, HELD, LOAD_FAILED
 from aeromart.plans.quarantine import quarantine_readings
@@ -337,14 +337,16 @@ def _stream_load(spark: SparkSession, args: Arguments) -> bool:
 )
 def _stream_warehouse(spark: SparkSession, args: Arguments) -> bool:
     """Load and audit what has landed, keep the marts current and checked, and record progress."""
-    loader, seeds = _payload_stream(spark, args), Seeds.read(spark, args.seeds)
-    job = WarehouseStream(loader, seeds, args.strict, args.from_date)
+    loader = _payload_stream(spark, args)
     if args.dismiss_refused:
         loader.dismiss_refused()
     while True:
-        landed = landing.stream_payloads(spark, args.landing)
-        outcome = job.run(landed, _live_folder(args, "payloads"), _today(args))
-        passed = _report(outcome, "status", LOAD_FAILED, CHECKS_FAILED, HELD)
+        with tidy_run(loader.warehouse, args.grace):
+            seeds = Seeds.read(spark, args.seeds)
+            job = WarehouseStream(loader, seeds, args.strict, args.from_date)
+            landed = landing.stream_payloads(spark, args.landing)
+            outcome = job.run(landed, _live_folder(args, "payloads"), _today(args))
+            passed = _report(outcome, "status", LOAD_FAILED, CHECKS_FAILED, HELD)
         if args.pause is None:
             return passed
         time.sleep(args.pause)

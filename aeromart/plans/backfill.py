@@ -1,7 +1,8 @@
 """The backfill: load history in waves, build the marts once, and move watermarks forward only.
 
 A wave is a bounded number of consecutive chunks. They share no dates, so it loads them side by side
-in one upsert and then stores its progress. A stop costs at most the wave that was under way.
+in one upsert and then stores its progress. A stop costs at most the wave that was under way, and
+scratch space holds the responses of one wave at a time.
 
 A run may span waves and still loads whole or not at all. The first wave that it reaches validates
 all of it and hands its verdict on. Later waves parse only their own responses of it, or none if it
@@ -26,6 +27,7 @@ from aeromart.plans.backfill_progress import CHUNK_DAYS, Progress, Request, Stat
 from aeromart.plans.bootstrap import bootstrap
 from aeromart.plans.fetch import Fetcher
 from aeromart.plans.load import Load
+from aeromart.plans.maintenance import tidy_run
 from aeromart.plans.marts import refresh_marts
 from aeromart.plans.progress import record_progress
 from aeromart.runtime import log, materialize, utc_now
@@ -88,11 +90,11 @@ def run_backfill(
     while (done := progress.state.finished_chunks) < request.chunk_count:
         chunks = range(done, min(done + progress.state.wave_chunks, request.chunk_count))
         if responses.has_work(chunks):
-            with _Wave(warehouse, responses, chunks, progress.open_runs()) as wave:
+            handed_on = progress.open_runs()
+            with tidy_run(warehouse), _Wave(warehouse, responses, chunks, handed_on) as wave:
                 wave.store(now, Step(f"backfill {progress.state.backfill_id}", wave.name))
                 finished = wave.chunks().withColumn("attempt", F.lit(progress.state.attempt))
                 progress.finish(chunks, chunks=finished, open_runs=wave.open_runs())
-            warehouse.free()
         else:
             progress.finish(chunks)
         on_wave(progress.state)

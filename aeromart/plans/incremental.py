@@ -6,8 +6,7 @@ recovered by simply starting another.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 
@@ -24,9 +23,10 @@ from aeromart.operators.watermarks import (
 from aeromart.plans.bootstrap import bootstrap
 from aeromart.plans.fetch import Fetcher
 from aeromart.plans.load import Load
+from aeromart.plans.maintenance import tidy_run
 from aeromart.plans.marts import current_inventory, refresh_marts
 from aeromart.plans.progress import ADVANCED, NO_WORK, record_progress, with_stored_rows
-from aeromart.runtime import log, materialize, scratch_scope, utc_now
+from aeromart.runtime import log, materialize, materialize_in, scratch_folder, utc_now
 from aeromart.schemas import SOURCE
 from aeromart.sinks.table import GRACE
 from aeromart.sinks.warehouse import Warehouse
@@ -72,15 +72,17 @@ class IncrementalJob:
     def catch_up(self, grace: timedelta = GRACE) -> DataFrame:
         """Repeat the run until each source is current or stuck. One row per source and run.
 
-        Each run leaves the warehouse consistent, so the work resumes after any of them.
+        Each run leaves the warehouse consistent, so the work resumes after any of them. Of its
+        scratch space only its report stays.
         """
         reports, behind = [], None
         while behind is None or not behind.isEmpty():
             # The report reads this round's watermarks, which a later round may free.
-            report = materialize(self.run(only=behind), "round")
+            kept = scratch_folder(self.warehouse.spark, "round")
+            with tidy_run(self.warehouse, grace):
+                report = materialize_in(self.run(only=behind), kept)
             reports.append(report.withColumn("round_number", F.lit(len(reports) + 1)))
             behind = report.where((F.col("status") == ADVANCED) & (F.col("to_date") < self.today))
-            self.warehouse.free(grace)
         return union_all(reports).select(_REPORT[0], "round_number", *_REPORT[1:])
 
     def plan(self, only: DataFrame | None = None) -> DataFrame:
@@ -144,15 +146,3 @@ class IncrementalJob:
         idle = plan.withColumns({"rows_upserted": F.expr("0L"), "status": F.lit(NO_WORK)})
         counted = with_stored_rows(idle, current_inventory(self.warehouse))
         return with_watermark(counted, self.warehouse.watermarks.read()).select(*_REPORT)
-
-
-@contextmanager
-def tidy_run(warehouse: Warehouse, grace: timedelta = GRACE) -> Iterator[None]:
-    """Enclose each run of a process that stays up, and its storage does not grow with the runs.
-
-    Every run rewrites today's partitions. Afterwards its scratch space goes, its report included,
-    and so do the copies that this ``warehouse`` object wrote and superseded ``grace`` ago.
-    """
-    with scratch_scope(warehouse.spark):
-        yield
-    warehouse.free(grace)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import time
 from bisect import bisect_right
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.runtime import log
+from aeromart.runtime import log, scratch_scope
 from aeromart.sinks.partitioning import BUCKET, PERIOD, partition_of
 from aeromart.sinks.table import GRACE, MERGED, Snapshot, Table, read_snapshot
+from aeromart.sinks.warehouse import Warehouse
 
 SMALL_FILE_BYTES = 16 << 20
 
@@ -50,6 +52,18 @@ def maintain(tables: Mapping[str, Table], grace: timedelta = GRACE) -> list[Upke
     return done
 
 
+@contextmanager
+def tidy_run(warehouse: Warehouse, grace: timedelta = GRACE) -> Iterator[None]:
+    """Enclose each run of a process that stays up, and its storage does not grow with the runs.
+
+    Every run rewrites today's partitions. Afterwards its scratch space goes, its report included,
+    and so do the copies that this ``warehouse`` object wrote and superseded ``grace`` ago.
+    """
+    with scratch_scope(warehouse.spark):
+        yield
+    warehouse.free(grace)
+
+
 def scattered_partitions(table: Table) -> list[str]:
     """The partitions that lie in several small files, unless a merge has left them so."""
     files, size = F.count("*"), F.sum("file_size")

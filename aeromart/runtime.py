@@ -6,7 +6,7 @@ import logging
 import tempfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
 from functools import reduce
 from typing import Any
@@ -78,14 +78,24 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """The scratch space that this thread and its helpers take in the block lasts only that long."""
+    with scratch_folder(spark, "scope") as folder, _scratch_under(spark, folder.path):
+        yield
+
+
+def lasting_scratch(spark: SparkSession) -> AbstractContextManager[None]:
+    """What is taken in the block outlasts any :func:`scratch_scope`, for later runs to use."""
+    return _scratch_under(spark, None)
+
+
+@contextmanager
+def _scratch_under(spark: SparkSession, path: str | None) -> Iterator[None]:
     context = spark.sparkContext
     outer = context.getLocalProperty(_SCRATCH_SCOPE)
-    with scratch_folder(spark, "scope") as folder:
-        context.setLocalProperty(_SCRATCH_SCOPE, folder.path)
-        try:
-            yield
-        finally:
-            context.setLocalProperty(_SCRATCH_SCOPE, outer)
+    context.setLocalProperty(_SCRATCH_SCOPE, path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_SCOPE, outer)
 
 
 def materialize(rows: DataFrame, label: str, **write_options: object) -> DataFrame:

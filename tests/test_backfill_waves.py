@@ -17,6 +17,7 @@ from aeromart.sources import landing
 from aeromart.sources.service import HttpService
 from tests import building, made_up_service
 from tests.building import NOW, TODAY, day, element, payload, tuples
+from tests.watching import scratch_folders
 
 # Three chunks: 1 to 4, 5 to 8, and 9 to 10 March.
 REQUEST = Request(day("2026-03-01"), day("2026-03-10"), chunk_days=4)
@@ -103,8 +104,10 @@ def test_a_resumed_backfill_fetches_only_its_remaining_waves(spark, warehouse, t
     fetcher = Fetcher(service, str(tmp_path / "landing"), connections=1)
     feed = fetcher.open_feed(building.frame(spark, SOURCE_SETTINGS, [(25, "pollen")]))
     backfill = partial(_backfill, warehouse, feed, fetcher=fetcher, wave_chunks=2)
+    scratch = scratch_folders(spark)
     with pytest.raises(InterruptedError):
         backfill(on_wave=stop)
+    assert [name.partition("-")[0] for name in scratch_folders(spark) - scratch] == ["registry"]
     assert tuples(backfill(), "loaded_chunks", "stored_rows", "status") == [(3, 80, "advanced")]
     landed = landing.read_headers(spark, fetcher.folder)
     assert tuples(landed, F.day("window_start"), F.day("window_end")) == [(1, 8), (9, 10)]

@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from aeromart.runtime import shared_root
 from aeromart.sinks.table import Table
 
 _JOB_GROUP = "spark.jobGroup.id"
@@ -30,6 +31,10 @@ def jobs_run(spark: SparkSession) -> Iterator[list[int]]:
         widths.append(max((stage.numTasks for stage in stages), default=0))
 
 
+def scratch_folders(spark: SparkSession) -> set[str]:
+    return {entry.name for entry in Path(shared_root(spark).removeprefix("file:")).iterdir()}
+
+
 def data_files(table: Table) -> set[Path]:
     return set(Path(table.path).rglob("*.parquet"))
 
