@@ -40,7 +40,7 @@ from aeromart.sinks.findings import FINDINGS_DIR
 from aeromart.sinks.table import GRACE, Table
 from aeromart.sinks.warehouse import BUCKETS, Warehouse
 from aeromart.sources import landing
-from aeromart.sources.csv_files import register_csv
+from aeromart.sources.csv_files import read_csv, register_csv
 from aeromart.sources.feed import CurrentFeed, Feed, FeedOptions
 from aeromart.sources.fetch import FAILED
 from aeromart.sources.seeds import Seeds
@@ -63,7 +63,8 @@ _OPTIONS = {
     "landing": {"required": True, "help": "folder of landed responses and catalogs"},
     "settings": {"required": True, "help": "JSON lines of source_type, station_id, blocked_dates"},
     "seeds": {"required": True, "help": "folder of stations.csv and wind_sectors.csv"},
-    "input": {"required": True, "help": "folder of Parquet files to read"},
+    "input": {"required": True, "help": "folder of files to read"},
+    "input-format": {"choices": ["parquet", "csv"], "default": "parquet"},
     "from-date": {**_DATE, "default": watermarks.BOOTSTRAP_DATE},
     "to-date": {**_DATE, "help": "today unless given"},
     "today": {**_DATE, "help": "the UTC date unless given"},
@@ -118,6 +119,7 @@ _FEED = """
     landing settings findings url locale timeout attempts connections shortest-split-days
     air-window-days pollen-window-days site-code-field
 """
+_DELIVERY = "input input-format"
 _STREAM = "landing settings findings site-code-field grace"
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 
@@ -235,13 +237,13 @@ def _load_wide(spark: SparkSession, args: Arguments) -> bool:
     return refused.isEmpty()
 
 
-@_command("upsert", _WAREHOUSE, "input")
+@_command("upsert", _WAREHOUSE, _DELIVERY)
 def _upsert(spark: SparkSession, args: Arguments) -> bool:
     """Upsert delivered long-form rows, setting aside those that are not loadable."""
     return upsert_deliveries(_warehouse(spark, args), _delivered(spark, args)) == 0
 
 
-@_command("correct", _WAREHOUSE, "input")
+@_command("correct", _WAREHOUSE, _DELIVERY)
 def _correct(spark: SparkSession, args: Arguments) -> bool:
     """Upsert delivered rows, refresh the marts, and report what changed and what was written."""
     delivered = _delivered(spark, args)
@@ -249,7 +251,7 @@ def _correct(spark: SparkSession, args: Arguments) -> bool:
     return rejected_rows(delivered).isEmpty()
 
 
-@_command("try-delivery", _WAREHOUSE, "trial input seeds dates save-to")
+@_command("try-delivery", _WAREHOUSE, _DELIVERY, "trial seeds dates save-to")
 def _try_delivery(spark: SparkSession, args: Arguments) -> bool:
     """Apply delivered rows to a copy of the warehouse, and report where the two then differ."""
     live, names = _warehouse(spark, args), [Namespaces.named(n) for n in ("live", "trial")]
@@ -419,6 +421,8 @@ def _payload_stream(spark: SparkSession, args: Arguments) -> PayloadStream:
 
 
 def _delivered(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.input_format == "csv":
+        return read_csv(spark, args.input, schemas.INCOMING_ROWS)
     return spark.read.schema(schemas.INCOMING_ROWS).parquet(args.input)
 
 

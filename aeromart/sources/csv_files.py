@@ -1,4 +1,4 @@
-"""CSV files that keep their text exactly: hand-kept lists and loose side data.
+"""CSV files that keep their text exactly: hand-kept lists, deliveries and loose side data.
 
 A file beyond the size of one task's share is read by several, also if its fields span lines.
 """
@@ -18,18 +18,27 @@ from aeromart.sources.csv_records import lines_are_records, split_records
 
 _QUOTING = {"quote": '"', "escape": '"'}
 _DIALECT = {"header": True, **_QUOTING}
+_WHOLE_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 _STRICT = {"mode": "FAILFAST", "enforceSchema": "false"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write RFC 4180 files with a header. Null is an empty field and empty text is ``""``."""
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.options(**_DIALECT, **keep_spaces).csv(path)
+    rows.write.options(**_DIALECT, **_WHOLE_TIMES, **keep_spaces).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files with declared types. A wrong header or an unreadable field is an error."""
-    return _Files(spark, path).read(schema)
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, *, split_above: int | None = None
+) -> DataFrame:
+    """Read files with declared types. A wrong header or an unreadable field is an error.
+
+    They are split over tasks if they hold over ``split_above`` bytes, by default one task's share.
+    """
+    return _Files(spark, path, split_above).read(schema)
 
 
 def register_csv(
@@ -55,13 +64,13 @@ class _Files:
     else between the records that a count of quotes finds.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, split_above: int | None = None) -> None:
         self._spark, self._path, self._records = spark, path, None
         # With the default null marker, a quoted empty text would be read as null too.
         self._options = _QUOTING | {"nullValue": uuid.uuid4().hex, "multiLine": "true"}
         lines = spark.read.text(path)
         share = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        if input_bytes(lines) <= share:
+        if input_bytes(lines) <= (share if split_above is None else split_above):
             return
         if lines_are_records(lines):
             self._options["multiLine"] = "false"
