@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.runtime import input_bytes
+
+SMALL_INPUT_BYTES = 1 << 20
+
 
 def newest_per_key(
     rows: DataFrame, key: Sequence[str], version: Sequence[str], *aggregates: Column
@@ -24,11 +28,15 @@ def newest_per_key(
 def not_older_than(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """The rows whose key is new, or is stored with a ``version`` no greater than their own."""
+    """The rows whose key is new, or is stored with a ``version`` no greater than their own.
+
+    Sorted keys take about a byte each in Parquet and hundreds in a hash table. Going by their
+    files, Spark would pass millions of them through the driver, so the join is always a merge.
+    """
     stored_version = F.col("stored_version")
     versions = stored.select(*key, F.struct(*version).alias("stored_version"))
     return (
-        rows.join(versions, list(key), "left")
+        rows.join(versions.hint("merge"), list(key), "left")
         .where(stored_version.isNull() | (stored_version <= F.struct(*version)))
         .select(*rows.columns)
     )
@@ -43,8 +51,14 @@ def upserted(
     if it is not older, which makes the result independent of the order of batches.
     """
     key = list(key)
-    batch_keys = batch.select(*key)
+    batch_keys = batch.select(*key) if is_small(batch) else batch.select(*key).hint("merge")
     if version:
         rivals = stored.join(batch_keys, key, "left_semi")
         batch = newest_per_key(rivals.unionByName(batch), key, version)
     return stored.join(batch_keys, key, "left_anti").unionByName(batch).select(*stored.columns)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that these rows are computed from is known to be small, in all its columns."""
+    size = input_bytes(rows)
+    return size is not None and size <= SMALL_INPUT_BYTES

@@ -88,6 +88,21 @@ def measurements(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, schemas.MEASUREMENTS, rows)
 
 
+def many_readings(spark: SparkSession, count: int = 48_000) -> DataFrame:
+    """Ten whole days of March 2026 for each of many stations, with hashes of the usual form."""
+    return spark.range(count, numPartitions=2).selectExpr(
+        "'air_quality' AS source_type",
+        "id DIV 240 AS station_id",
+        "timestampadd(HOUR, id % 240, TIMESTAMP_NTZ '2026-03-01') AS observed_at",
+        "1 AS local_hour_occurrence",
+        "'pm10' AS indicator_code",
+        "'PM10' AS indicator_name",
+        "1D AS value_numeric",
+        "sha1(string(id)) AS source_row_hash",
+        "TIMESTAMP '2026-03-11 00:00:00Z' AS extracted_at",
+    )
+
+
 def element(
     time: object, value: object = "1,5", indicator: object = 21, station: object = 8
 ) -> dict:
