@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import clock, keys
 from aeromart.functions.text import finite
+from aeromart.runtime import task_count
 from aeromart.schemas import SERIES, WIND_DIRECTION
 
 AIR_SERIES = ["station_id", "indicator_code"]
 BLOCK_HOURS = 24 * 32
+# The sorts behind rolling means hold about a hundred times what their readings take in Parquet.
+ROLLING_BYTES_PER_TASK = 2 << 20
 EPISODE_THRESHOLD = 50.0
 EPISODE_MIN_HOURS = 3
 SEASON_START_PERCENT = 5
@@ -111,7 +114,8 @@ def rolling_means(measurements: DataFrame, spans: Sequence[int] = (8, 24)) -> Da
     """Trailing means over ``spans`` hours at each distinct time of each air-quality series.
 
     Series are cut into blocks that are worked on separately. A reading near the end of a block
-    is also lent to the next, so windows reach across the cut.
+    is also lent to the next, so windows reach across the cut. The number of tasks follows the size
+    of the input, which keeps the memory of each the same.
 
     Within a block, time is cut into buckets one span long. A window is then the start of one bucket
     and the rest of the bucket before, and two running sums give it in linear time. Nothing is
@@ -135,7 +139,7 @@ def rolling_means(measurements: DataFrame, spans: Sequence[int] = (8, 24)) -> Da
     return (
         linear_air_readings(measurements)
         .select(*AIR_SERIES, "observed_at", "value_numeric", F.explode(blocks).alias("block"))
-        .repartition(*block)
+        .repartition(task_count(measurements, ROLLING_BYTES_PER_TASK), *block)
         .groupBy(*block, "observed_at")
         .agg(F.sum(value).alias("total"), F.count(value).alias("count"))
         .withColumn("span", F.explode(F.lit(list(spans))))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import json_text, keys, text
 from aeromart.operators.skew import join_spread
-from aeromart.runtime import input_bytes
+from aeromart.runtime import task_count
 from aeromart.schemas import PAYLOAD_HEADER, READING_COLUMNS
 
 ELEMENT_FIELDS = ("measured", "value", "station", "indicator")
@@ -59,12 +59,7 @@ def _header(payloads: DataFrame) -> list[str]:
 
 def _spread(payloads: DataFrame) -> DataFrame:
     """Bodies compress so well that adaptive execution would merge them into too few tasks."""
-    spark, size = payloads.sparkSession, input_bytes(payloads)
-    if size is None:
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    else:
-        tasks = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_TASK)
-    return payloads.repartition(tasks, "payload_id")
+    return payloads.repartition(task_count(payloads, INPUT_BYTES_PER_TASK), "payload_id")
 
 
 def _with_numbers_quoted() -> Column:

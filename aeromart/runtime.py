@@ -150,6 +150,17 @@ def input_bytes(rows: DataFrame) -> int | None:
     return total if total < 2**63 - 1 else None
 
 
+def task_count(rows: DataFrame, bytes_per_task: int) -> int:
+    """A task per so many :func:`input_bytes`, and at least one per core.
+
+    This is for rows that compress so well that adaptive execution would give a task too many.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows)
+    if size is None:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, size // bytes_per_task)
+
+
 def content_digest(*tables: DataFrame) -> str:
     """A short text that changes when any row of these tables does, whatever their order."""
     hashes = [rows.select(F.xxhash64(F.lit(i), "*").alias("hash")) for i, rows in enumerate(tables)]
