@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.operators.skew import join_spread
-from aeromart.runtime import concurrently
+from aeromart.runtime import concurrently, task_count
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
 ACCEPTED_VALUES = "accepted_values"
 RELATIONSHIPS = "relationships"
 GRAIN = "grain"
+KEY_BYTES_PER_TASK = 16 << 20
 
 
 def null_cells(rows: DataFrame, row_id: str, required: Sequence[str]) -> DataFrame:
@@ -31,8 +32,13 @@ def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The composite keys that more than one row holds. Keys with a null part are skipped."""
-    return _counted(rows.select(*key).dropna()).where("row_count > 1")
+    """The composite keys that more than one row holds. Keys with a null part are skipped.
+
+    Nearly all keys are distinct, so counting them before the shuffle would only fill memory. They
+    are dealt over tasks by the size of the input, and a key's copies share one counter.
+    """
+    keys = rows.select(*key).dropna().repartition(task_count(rows, KEY_BYTES_PER_TASK), *key)
+    return _counted(keys).where("row_count > 1")
 
 
 def unaccepted_values(rows: DataFrame, column: str, accepted: Collection[str]) -> DataFrame:

@@ -7,6 +7,8 @@ import re
 from pyspark.sql import functions as F
 
 from aeromart.analytics import timeseries
+from aeromart.operators import checks
+from aeromart.schemas import NATURAL_KEY
 from tests.building import many_readings
 
 
@@ -27,3 +29,8 @@ def _widths(spark, operator) -> list[int]:
 def test_the_tasks_of_rolling_means_grow_in_number_with_the_readings(spark):
     few, many = _widths(spark, timeseries.rolling_means)
     assert many == 4 * few
+
+
+def test_the_tasks_that_count_keys_grow_in_number_with_the_readings(spark):
+    few, many = _widths(spark, lambda rows: checks.repeated_keys(rows, NATURAL_KEY))
+    assert many == 4 * few
