@@ -44,7 +44,7 @@ def maintain(tables: Mapping[str, Table], grace: timedelta = GRACE) -> list[Upke
     for name, table in tables.items():
         files_before, _ = file_counts(table)
         if scattered := scattered_partitions(table):
-            table.rewrite(scattered)
+            table.rewrite(scattered, full_bytes=SMALL_FILE_BYTES)
         table.free(grace)
         done.append(upkeep := Upkeep(name, len(scattered), files_before, *file_counts(table)))
         if left := upkeep.superseded_files:

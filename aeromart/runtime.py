@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aeromart.files import TemporaryFolder
+from aeromart.functions.row_hashes import parquet_options
 
 log = logging.getLogger("aeromart")
 
@@ -35,6 +36,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 _SCRATCH_SCOPE = "spark.aeromart.scratch.scope"
 
 
@@ -54,6 +56,12 @@ def share_listing_tasks(spark: SparkSession) -> None:
         spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 16))
 
 
+def limit_file_splits(spark: SparkSession) -> None:
+    """Give a task no more files than it sorts in memory, unless the session says otherwise."""
+    if spark.conf.get(_SPLIT_BYTES, None) is None:
+        spark.conf.set(_SPLIT_BYTES, "32m")
+
+
 def utc_now() -> datetime:
     return datetime.now(timezone.utc)
 
@@ -117,7 +125,7 @@ def materialized(rows: DataFrame, label: str, **write_options: object) -> Iterat
 def materialize_in(rows: DataFrame, folder: TemporaryFolder, **options: object) -> DataFrame:
     """Like :func:`materialize`, for as long as the caller keeps the folder."""
     path = f"{folder.path}/rows"
-    rows.write.options(**options).parquet(path)
+    rows.write.options(**parquet_options(rows) | options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from aeromart import schemas
 from aeromart.files import Folder
-from aeromart.runtime import share_listing_tasks
+from aeromart.runtime import limit_file_splits, share_listing_tasks
 from aeromart.schemas import HOURLY_FACT, NATURAL_KEY, POLLEN_FACT, SERIES
 from aeromart.sinks.table import GRACE, Table, read_snapshot
 
@@ -52,6 +52,7 @@ class Warehouse:
         self.raw_tables: dict[str, Table] = {}
         self.mart_tables: dict[str, Table] = {}
         share_listing_tasks(spark)
+        limit_file_splits(spark)
         stored = read_snapshot(Folder(spark, f"{raw_path}/measurements"))
         period = period or stored.period or "day"
         if buckets is None:

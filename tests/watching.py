@@ -31,6 +31,22 @@ def jobs_run(spark: SparkSession) -> Iterator[list[int]]:
         widths.append(max((stage.numTasks for stage in stages), default=0))
 
 
+@contextmanager
+def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds the rows that each of its stages wrote to a shuffle."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty(_JOB_GROUP, group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty(_JOB_GROUP, None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        counts.append(store.lastStageAttempt(stage).shuffleWriteRecords())
+
+
 def scratch_folders(spark: SparkSession) -> set[str]:
     return {entry.name for entry in Path(shared_root(spark).removeprefix("file:")).iterdir()}
 
