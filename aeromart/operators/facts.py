@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions import clock, keys
+from aeromart.functions.row_hashes import packed, unpacked
+from aeromart.runtime import task_count
 from aeromart.schemas import (
     DAY_PROFILE_COLUMNS,
     HOURLY_FACT_ROWS,
@@ -21,6 +23,7 @@ from aeromart.schemas import (
 )
 
 SERIES_DAY = [*SERIES, "observed_date"]
+FACT_BYTES_PER_TASK = 16 << 20
 
 STAGED_COLUMNS = """
     source_type station_key indicator_key station_id observed_at observed_at_local observed_date
@@ -152,11 +155,17 @@ def clustered_hourly_fact(
 ) -> DataFrame:
     """The hourly fact for storing: one shuffle serves both its windows and its partitions' files.
 
-    Range partitions are of even size, however the rows are spread over dates and stations.
+    Range partitions are of even size, however the rows are spread over dates and stations. Their
+    number follows the size of a large input; a small one is gathered into few files.
     """
-    placed = air_readings(measurements).withColumns(partition_columns or {})
+    placed = packed(air_readings(measurements)).withColumns(partition_columns or {})
     order = [*(partition_columns or ()), "observed_date", *SERIES]
-    return _profiled(placed.repartitionByRange(*order), order).drop("indicator_name")
+    tasks = task_count(measurements, FACT_BYTES_PER_TASK)
+    if tasks > measurements.sparkSession.sparkContext.defaultParallelism:
+        ranged = placed.repartitionByRange(tasks, *order)
+    else:
+        ranged = placed.repartitionByRange(*order)
+    return _profiled(unpacked(ranged), order).drop("indicator_name")
 
 
 def pollen_fact(measurements: DataFrame) -> DataFrame:

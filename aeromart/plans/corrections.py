@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.operators.checks import labelled_union
+from aeromart.operators.differences import differing_groups
+from aeromart.operators.facts import SERIES_DAY, dated
+from aeromart.operators.sieve import split_by_keys
 from aeromart.plans.deliveries import upsert_deliveries
 from aeromart.plans.marts import refresh_marts
 from aeromart.schemas import HOURLY_FACT, POLLEN_FACT, SOURCE
@@ -37,11 +40,17 @@ def apply_correction(
 
 
 def _cost(table: Table, before: Snapshot) -> DataFrame:
-    """Only the files that were written, and those that they replaced, are read."""
+    """Only the files that were written, and those that they replaced, are read.
+
+    Of those, only the days of a series that differ are compared row by row.
+    """
     after = table.snapshot()
     rewritten = [p for p, folders in after.folders.items() if folders != before.folders.get(p)]
     written, replaced = table.read(rewritten, at=after), table.read(rewritten, at=before)
-    changed = written.exceptAll(replaced).agg(F.count("*")).scalar().alias("changed_rows")
+    sides = dated(written), dated(replaced)
+    days = differing_groups(*sides, SERIES_DAY)
+    new, old = (split_by_keys(rows, days)[0] for rows in sides)
+    changed = new.exceptAll(old).agg(F.count("*")).scalar().alias("changed_rows")
     return written.agg(
         F.count("*").alias("written_rows"), F.count_distinct(*SOURCE).alias("written_sources")
     ).select(changed, "*")
