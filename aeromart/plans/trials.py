@@ -5,8 +5,14 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aeromart.operators.checks import CheckReport
+from aeromart.functions.clock import hour_bit
+from aeromart.functions.keys import station_key
+from aeromart.operators.checks import CheckReport, union_all
+from aeromart.operators.differences import differing_groups
+from aeromart.operators.facts import SERIES_DAY
+from aeromart.operators.sieve import split_by_keys
 from aeromart.plans.deliveries import upsert_deliveries
 from aeromart.plans.marts import build_marts
 from aeromart.plans.namespaces import Namespaces
@@ -22,12 +28,7 @@ KEYS = {
 }
 _LOAD_TIME = "extracted_at"
 
-_SIDE = """
-    SELECT {station_key} AS station_key, trunc(observed_date, 'month') AS month_start, {key},
-           struct({content}) AS content
-    FROM {table}
-    WHERE {condition}
-"""
+_MONTH = "trunc(observed_date, 'month') AS month_start"
 _DIFFERENCES = """
     SELECT '{model}' AS model, station_key, month_start,
            count(live.content) AS live_rows,
@@ -35,7 +36,7 @@ _DIFFERENCES = """
            count_if(live.content IS NULL) AS added_rows,
            count_if(trial.content IS NULL) AS removed_rows,
            count_if(live.content != trial.content) AS changed_rows
-    FROM ({live}) AS live FULL JOIN ({trial}) AS trial USING (station_key, month_start, {key})
+    FROM {{live}} AS live FULL JOIN {{trial}} AS trial USING (station_key, month_start, {key})
     GROUP BY station_key, month_start
 """
 
@@ -55,7 +56,7 @@ def build_trial(
     """
     if trial.existing_tables():
         raise ValueError(f"a trial needs a warehouse of its own, but {trial.raw_path} is in use")
-    trial.measurements.replace(live.measurements.read())
+    trial.measurements.copy_from(live.measurements)
     upsert_deliveries(trial, delivered, now=now)
     return build_marts(trial, seeds, names)
 
@@ -67,24 +68,44 @@ def compare(
 
     A row is changed if any column but its load time is. Null equals null and NaN equals NaN.
     With a first and a last day as ``dates``, other days are not read. Rows meet by their whole key,
-    so a large station is spread over all tasks.
+    so a large station is spread over all tasks. Readings meet only on the days of a series that
+    may differ; the others are just counted.
     """
     condition = "observed_date BETWEEN DATE '{}' AND DATE '{}'".format(*dates) if dates else "true"
 
-    def side(model: str, names: Namespaces) -> str:
-        is_raw = model == "measurements"
-        table = f"`{names.raw if is_raw else names.mart}`.{model}"
-        skipped = {*KEYS[model], "station_key", _LOAD_TIME}
-        return _SIDE.format(
-            station_key="concat(source_type, ':', station_id)" if is_raw else "station_key",
-            key=", ".join(KEYS[model]),
-            content=", ".join(name for name in spark.table(table).columns if name not in skipped),
-            table=table,
-            condition=condition,
-        )
-
-    statements = [
-        _DIFFERENCES.format(model=m, key=", ".join(key), live=side(m, live), trial=side(m, trial))
-        for m, key in KEYS.items()
-    ]
-    return spark.sql("UNION ALL".join(statements))
+    def side(model: str, names: Namespaces) -> DataFrame:
+        namespace = names.raw if model == "measurements" else names.mart
+        return spark.sql(f"SELECT * FROM `{namespace}`.{model} WHERE {condition}")
+
+    def compared(model: str) -> DataFrame:
+        sides = side(model, live), side(model, trial)
+        return _reading_counts(*sides) if model == "measurements" else _counts(model, *sides)
+
+    return union_all(map(compared, KEYS))
+
+
+def _counts(model: str, live: DataFrame, trial: DataFrame) -> DataFrame:
+    key = KEYS[model]
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        content = F.struct(*rows.drop(*key, "station_key", _LOAD_TIME).columns).alias("content")
+        return rows.select("station_key", F.expr(_MONTH), *key, content)
+
+    statement = _DIFFERENCES.format(model=model, key=", ".join(key))
+    return live.sparkSession.sql(statement, live=keyed(live), trial=keyed(trial))
+
+
+def _reading_counts(live: DataFrame, trial: DataFrame) -> DataFrame:
+    """Equal days pair off one to one if each reading has a whole key and an hour of its own."""
+    sides = live.drop(_LOAD_TIME), trial.drop(_LOAD_TIME)
+    has_key = F.expr(" AND ".join(f"{part} IS NOT NULL" for part in NATURAL_KEY))
+    hours = F.bit_count(F.bit_or(F.when(has_key, hour_bit(F.col("observed_at"))).otherwise(0)))
+    days = differing_groups(*sides, SERIES_DAY, also=F.count("*") != 2 * hours)
+    (live, equal), (trial, _) = (split_by_keys(s.select("*", station_key()), days) for s in sides)
+
+    counts = _counts("measurements", live, trial)
+    group, figures = counts.columns[:3], counts.columns[3:]
+    unchanged = equal.groupBy(F.lit("measurements").alias("model"), "station_key", F.expr(_MONTH))
+    sizes = unchanged.agg(F.count("*").alias("live_rows"), F.count("*").alias("trial_rows"))
+    both = counts.unionByName(sizes, allowMissingColumns=True)
+    return both.groupBy(*group).agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in figures])

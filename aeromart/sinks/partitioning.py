@@ -45,6 +45,13 @@ class Partitioning:
             return []
         return [PERIOD, BUCKET] if self.buckets > 1 else [PERIOD]
 
+    def pieces_of(self, period: str | None, buckets: int) -> int | None:
+        """Into how many of these one partition of another layout splits; None if they overlap."""
+        into_days = (period, self.period) == ("month", "day")
+        if self.buckets % buckets or not (into_days or period == self.period):
+            return None
+        return (31 if into_days else 1) * self.buckets // buckets
+
     def date(self, rows: DataFrame) -> Column:
         is_instant = rows.schema[self.dated_by].dataType == TimestampType()
         return utc_date(F.col(self.dated_by)) if is_instant else F.col(self.dated_by).cast("date")

@@ -181,6 +181,12 @@ class Table:
         elif partitions:
             self._write(before, rows, partitions)
 
+    def copy_from(self, source: Table) -> None:
+        """Replace the whole table by the rows of another."""
+        before, at = self.snapshot(), source.snapshot()
+        rows, placed = self._by_route(source.read(at=at), at)
+        self._write(before, rows, before.folders, placed=placed, source_version=0)
+
     def rewrite(self, partitions: Collection[str], *, full_bytes: int | None = None) -> None:
         """Gather each partition into files of a good size. This does not count as a change.
 
@@ -242,6 +248,12 @@ class Table:
             dates.append(self.partitioning.dated_by)
         return rows.withColumns(dict.fromkeys(dates, F.col(PERIOD))).drop(PERIOD, BUCKET)
 
+    def _by_route(self, stored: DataFrame, at: Snapshot) -> tuple[DataFrame, DataFrame | None]:
+        """The rows to shuffle from a snapshot's layout into this one, and those to just copy."""
+        if at.folders and (pieces := self.partitioning.pieces_of(at.period, at.buckets)):
+            return _by_file_size(stored, pieces * COPIED_FILE_BYTES)
+        return stored, None
+
     def _revise(
         self,
         before: Snapshot,

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from aeromart import schemas
 from aeromart.operators.differences import differing_groups
-from aeromart.plans import marts
+from aeromart.plans import marts, trials
 from aeromart.plans.corrections import apply_correction
+from aeromart.plans.namespaces import Namespaces, publish_namespaces
 from aeromart.sinks.warehouse import Warehouse
-from tests.building import NOW, frame, many_readings, reading, tuples
+from tests.building import NOW, frame, many_readings, measurements, reading, seeds, tuples
 from tests.watching import rows_shuffled
 
 ROWS = 24_000
@@ -30,3 +31,25 @@ def test_the_account_of_a_correction_does_not_shuffle_the_unchanged_rows(spark,
     with rows_shuffled(spark) as shuffled:
         assert tuples(cost, "changed_rows", "written_rows") == [(0, 0), (1, ROWS), (1, ROWS)]
     assert sum(shuffled) < ROWS / 2
+
+
+def test_a_copy_and_its_comparison_do_not_shuffle_the_unchanged_readings(spark, tmp_path):
+    live, trial = (Warehouse.at(spark, f"{tmp_path}/{n}", "month", 1) for n in ("live", "trial"))
+    twice, unkeyed = reading("2026-03-20"), reading("2026-03-21", occurrence=None)
+    live.measurements.replace(many_readings(spark, ROWS))
+    live.measurements.append(measurements(spark, [twice, twice, unkeyed]))
+    with rows_shuffled(spark) as copied:
+        trial.measurements.copy_from(live.measurements)
+    changes = [reading("2026-03-02 05:00", 9.0), reading("2026-03-22")]
+    trial.measurements.upsert(measurements(spark, changes))
+    names = Namespaces.named("large_live"), Namespaces.named("large_trial")
+    for warehouse, own in zip((live, trial), names):
+        marts.refresh_marts(warehouse, seeds(spark))
+        publish_namespaces(warehouse, own)
+
+    with rows_shuffled(spark) as compared:
+        counts = tuples(trials.compare(spark, *names).where("model = 'measurements'"))
+    figures = {station: tuple(rest) for _, station, _, *rest in counts}
+    assert figures.pop("air_quality:8") == (245, 246, 2, 1, 1)
+    assert list(figures.values()) == [(240, 240, 0, 0, 0)] * 99
+    assert sum(copied) + sum(compared) < ROWS / 2
