@@ -1,8 +1,9 @@
 """Giving a warehouse that has outgrown its layout other periods or more buckets, in place.
 
 What a correction costs depends on the size of a partition, and that grows with the network. This
-job deals the stored rows into new partitions, with one shuffle and one write per table. No row
-changes, and watermarks, audit rows and the progress of streams and backfills all stay valid.
+job deals the stored rows into new partitions, with one write per table and at most one shuffle:
+large files need none if the new partitions only subdivide the old. No row changes, and watermarks,
+audit rows and the progress of streams and backfills all stay valid.
 """
 
 from __future__ import annotations

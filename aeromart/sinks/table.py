@@ -200,9 +200,11 @@ class Table:
 
     def repartition(self, rows: DataFrame | None = None, *, source_version: int = 0) -> None:
         """Rewrite all in this object's partitions, whichever it had, or put ``rows`` there."""
-        before = read_snapshot(self.folder)
-        rows = self._read(before, None) if rows is None else rows
-        self._write(before, rows, before.folders, is_merge=True, source_version=source_version)
+        before, placed = read_snapshot(self.folder), None
+        if rows is None:
+            rows, placed = self._by_route(self._read(before, None), before)
+        notes = {"source_version": source_version}
+        self._write(before, rows, before.folders, is_merge=True, placed=placed, **notes)
 
     def free(self, grace: timedelta = GRACE) -> list[str]:
         """Delete and name the folders that this very object wrote and superseded ``grace`` ago.

@@ -20,7 +20,7 @@ from aeromart.streaming.payload_load import PayloadStream
 from tests import building
 from tests.building import NOW, element, frame, measurements, payload, reading, tuples
 from tests.comparing import assert_marts_equal_a_rebuild, assert_same_rows
-from tests.watching import data_files
+from tests.watching import data_files, rows_shuffled
 
 FIRST, SECOND, APRIL = "2026-03-01 05:00", "2026-03-02 05:00", "2026-04-01 05:00"
 STORED = [
@@ -108,3 +108,16 @@ def test_streams_keep_their_state_through_the_command(spark, tmp_path):
     assert tuples(warehouse.measurements.read(), "value_numeric") == [(2.0,)]
     assert tuples(warehouse.audit.read(), "batch_id") == [("batch-1",), ("batch-2",)]
     assert live_readings("month").read().count() == 1
+
+
+@pytest.mark.parametrize(("buckets", "is_shuffled"), [(4, False), (3, True)])
+def test_large_files_are_subdivided_without_a_shuffle(spark, tmp_path, buckets, is_shuffled):
+    rows = building.many_readings(spark, 96_000)
+    Warehouse.at(spark, str(tmp_path), "month", 2).measurements.replace(rows.coalesce(1))
+    finer = Warehouse.at(spark, str(tmp_path), buckets=buckets)
+    with rows_shuffled(spark) as shuffled:
+        [move] = repartition(finer)
+    assert (move.partitions_after, sum(shuffled)) == (buckets, 96_000 * is_shuffled)
+    table, first = finer.measurements, ["2026-03-01/0"]
+    assert table.partitions_of(table.read(first)) == first
+    assert_same_rows(table.read(), rows)
