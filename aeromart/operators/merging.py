@@ -58,6 +58,15 @@ def upserted(
     return stored.join(batch_keys, key, "left_anti").unionByName(batch).select(*stored.columns)
 
 
+def join_on_whole_key(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A merge join in which null parts of the key are equal."""
+    whole_key = F.struct(*key).alias("whole_key")
+    keyed = table.select("*", whole_key).drop(*key).hint("merge")
+    return rows.select("*", whole_key).join(keyed, "whole_key", how).drop("whole_key")
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all that these rows are computed from is known to be small, in all its columns."""
     size = input_bytes(rows)

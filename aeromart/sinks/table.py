@@ -23,7 +23,7 @@ from pyspark.sql.types import DateType, StructType
 
 from aeromart.files import Folder, NewFolder
 from aeromart.functions.row_hashes import has_hashes, packed, parquet_options, unpacked
-from aeromart.operators.merging import is_small, upserted
+from aeromart.operators.merging import is_small, join_on_whole_key, upserted
 from aeromart.operators.sieve import split_by_keys
 from aeromart.runtime import empty_table
 from aeromart.sinks.partitioning import BUCKET, PERIOD, Partitioning, partition_of, period_of
@@ -181,6 +181,12 @@ class Table:
         elif partitions:
             self._write(before, rows, partitions)
 
+    def remove(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Take the keys of ``rows`` out of the ``partitions`` that hold them. Null equals null."""
+        keys = rows.select(*self.key)
+        others = partial(join_on_whole_key, table=keys, key=self.key, how="left_anti")
+        self._revise(self.snapshot(), partitions, keys, others)
+
     def copy_from(self, source: Table) -> None:
         """Replace the whole table by the rows of another."""
         before, at = self.snapshot(), source.snapshot()
