@@ -29,7 +29,9 @@ _RANGE_ANSWERS = """
 _DOCUMENT_ANSWERS = """
     endpoint string, document_id bigint, api_type string, attempts int, error string, body string
 """
-_CHARACTERS_PER_BATCH = 16_000_000
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BYTES_PER_BATCH = 4 << 20
+_ROWS_PER_BATCH = 1_000
 
 
 def fetch_windows(
@@ -95,20 +97,31 @@ def _answered(
     columns: str,
     connections: int | None,
 ) -> DataFrame:
-    schema = StructType.fromDDL(columns)
-    arrow_schema = to_arrow_schema(schema)
-
-    def fetch_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            answers, size = [], 0
-            for request in batch.to_pylist():
-                for answer in fetch(request):
-                    answers.append(answer)
-                    size += len(answer["body"] or "")
-                    if size > _CHARACTERS_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(answers, arrow_schema)
-                        answers, size = [], 0
-            yield pa.RecordBatch.from_pylist(answers, arrow_schema)
-
-    tasks = connections or requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(tasks).mapInArrow(fetch_all, schema)
+    """A task holds a few megabytes of requests and of answers, however many it is dealt.
+
+    A session that has its own limit on the bytes of an Arrow batch keeps it.
+    """
+    spark, schema = requests.sparkSession, StructType.fromDDL(columns)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, _BYTES_PER_BATCH)
+    tasks = connections or spark.sparkContext.defaultParallelism
+    return requests.repartition(tasks).mapInArrow(
+        partial(_fetch_all, fetch, to_arrow_schema(schema)), schema
+    )
+
+
+def _fetch_all(
+    fetch: Callable[[Request], Iterable[dict]], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Requests become Python objects one at a time, and an answer keeps only its own columns."""
+    answers, size, names = [], 0, schema.names
+    for batch in batches:
+        for row in range(batch.num_rows):
+            for answer in fetch(*batch.slice(row, 1).to_pylist()):
+                answers.append({name: answer.get(name) for name in names})
+                size += len(answer["body"] or "")
+                if size > _BYTES_PER_BATCH or len(answers) == _ROWS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(answers, schema)
+                    answers, size = [], 0
+    if answers:
+        yield pa.RecordBatch.from_pylist(answers, schema)
