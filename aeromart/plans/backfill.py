@@ -171,6 +171,8 @@ class _Wave(Load):
 
         known = self._headers.join(handed_on.select(*RUN, "status"), RUN, "left")
         due = known.where(F.isnull("status") | ((F.col("status") == runs.SUCCESS) & self._is_own))
+        # With a measured size, the ids go to the bodies and spare those a shuffle.
+        due = materialize(due, "due-payloads")
         inputs = with_bodies(due), responses.feed.indicators, responses.ranges
         super().__init__(warehouse, *inputs, validate_unlisted=True)
         # A run that passed can fail after all, if the catalogs have changed since.
