@@ -34,7 +34,7 @@ def warehouse_copy(spark: SparkSession, folder: str, *names: str, **layout: str
         "watermarks": warehouse.watermarks,
         "wide_hours": warehouse.wide_hours,
     }
-    copies = [partial(tables[name].replace, read_extract(spark, folder, name)) for name in names]
+    copies = [partial(tables[n].import_files, read_extract(spark, folder, n)) for n in names]
     concurrently(spark, *copies)
     return warehouse
 

@@ -35,8 +35,9 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SPLIT_BYTES = 32 << 20
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _SCRATCH_SCOPE = "spark.aeromart.scratch.scope"
 
 
@@ -58,8 +59,8 @@ def share_listing_tasks(spark: SparkSession) -> None:
 
 def limit_file_splits(spark: SparkSession) -> None:
     """Give a task no more files than it sorts in memory, unless the session says otherwise."""
-    if spark.conf.get(_SPLIT_BYTES, None) is None:
-        spark.conf.set(_SPLIT_BYTES, "32m")
+    if spark.conf.get(_SPLIT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_SETTING, SPLIT_BYTES)
 
 
 def utc_now() -> datetime:

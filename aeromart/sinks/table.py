@@ -17,7 +17,7 @@ from datetime import date, timedelta
 from functools import cached_property, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -25,7 +25,8 @@ from aeromart.files import Folder, NewFolder
 from aeromart.functions.row_hashes import has_hashes, packed, parquet_options, unpacked
 from aeromart.operators.merging import is_small, join_on_whole_key, upserted
 from aeromart.operators.sieve import split_by_keys
-from aeromart.runtime import empty_table
+from aeromart.operators.skew import heaviest
+from aeromart.runtime import SPLIT_BYTES, empty_table
 from aeromart.sinks.partitioning import BUCKET, PERIOD, Partitioning, partition_of, period_of
 
 # How long a superseded folder is kept for the readers that started before it was replaced.
@@ -33,6 +34,7 @@ GRACE = timedelta(hours=1)
 MERGED = "-merged"
 # An upsert gathers smaller files, and copies what it keeps of larger ones without a shuffle.
 COPIED_FILE_BYTES = 256 << 10
+MAX_COPIED_PIECES = 100_000
 
 Partitions = Collection[str] | None
 
@@ -193,6 +195,16 @@ class Table:
         rows, placed = self._by_route(source.read(at=at), at)
         self._write(before, rows, before.folders, placed=placed, source_version=0)
 
+    def import_files(self, scan: DataFrame) -> None:
+        """Replace the whole table by a plain ``scan`` of Parquet files, in any layout or order.
+
+        What a file holds of a partition is shuffled only if it is too little for a file of its own.
+        """
+        before, rows, placed = self.snapshot(), scan, None
+        if self.partitioning.levels and not is_small(scan):
+            rows, placed = _by_piece_size(scan, self.partitioning.name(scan))
+        self._write(before, rows, before.folders, placed=placed, source_version=0)
+
     def rewrite(self, partitions: Collection[str], *, full_bytes: int | None = None) -> None:
         """Gather each partition into files of a good size. This does not count as a change.
 
@@ -356,6 +368,20 @@ def _by_file_size(stored: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     return stored.where(~is_large), stored.where(is_large)
 
 
+def _by_piece_size(scan: DataFrame, partition: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows of small pieces, and those of large ones. A piece is one partition of one file."""
+    file = scan.metadataColumn("_metadata")
+    source = {"file": F.xxhash64(file["file_path"]), "file_size": file["file_size"]}
+    rows = scan.withColumns(source | {"piece": F.xxhash64(file["file_path"], partition)})
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("file"))
+    pieces = rows.groupBy(*source, "piece").count()
+    sized = pieces.withColumn("bytes", share * F.least("file_size", F.lit(SPLIT_BYTES)))
+    large = sized.where(F.col("bytes") >= COPIED_FILE_BYTES)
+    chosen = F.broadcast(heaviest(large, ["piece"], "bytes", MAX_COPIED_PIECES))
+    sides = (rows.join(chosen, "piece", how) for how in ("left_anti", "left_semi"))
+    return tuple(side.select(*scan.columns) for side in sides)
+
+
 def _snapshot_name(version: int) -> str:
     return f"snapshots/{version:010d}.json"
 
