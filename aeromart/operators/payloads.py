@@ -200,10 +200,15 @@ def payload_counts(judged: DataFrame) -> DataFrame:
     )
 
 
+def kept_elements(numbered: DataFrame) -> DataFrame:
+    """The elements inside their window."""
+    return numbered.where(F.col("disposition") == KEPT)
+
+
 def kept_readings(numbered: DataFrame) -> DataFrame:
     """The elements inside their window as long-form readings, with where they came from."""
     return (
-        numbered.where(F.col("disposition") == KEPT)
+        kept_elements(numbered)
         .withColumn("source_row_hash", keys.row_fingerprint())
         .select("payload_id", "position", "batch_id", "fetched_at", *READING_COLUMNS)
     )

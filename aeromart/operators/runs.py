@@ -17,6 +17,7 @@ SUCCESS, FAILED = "success", "failed"
 FETCH_ORDER = ["fetched_at", "payload_id"]
 QUOTED_ERRORS = 8
 
+_STITCHED = [*READING_COLUMNS, *FETCH_ORDER, "replaced_rows"]
 _WINDOW = ["window_start", "window_end"]
 _ELEMENT_COUNTS = ["rows_read", "trimmed_out_of_window", "trimmed_from_padding"]
 SOURCE_COUNTERS = ["windows_requested", "split_events", *_ELEMENT_COUNTS, "duplicate_records"]
@@ -62,11 +63,19 @@ def judge_for_loading(payloads: DataFrame, indicators: DataFrame, ranges: DataFr
 
 def stitch(readings: DataFrame) -> DataFrame:
     """One row per natural key from overlapping fetches. The latest wins, even with a null."""
+    return _latest(readings, READING_COLUMNS).select(*_STITCHED)
+
+
+def stitch_elements(kept: DataFrame) -> DataFrame:
+    """:func:`stitch` for kept elements. A hash is longer than its value, so it is made last."""
+    carried = ["raw_value" if name == "source_row_hash" else name for name in READING_COLUMNS]
+    return _latest(kept, carried).select("*", keys.row_fingerprint()).select(*_STITCHED)
+
+
+def _latest(readings: DataFrame, columns: list[str]) -> DataFrame:
     replaced = (F.count("*") - 1).alias("replaced_rows")
-    versions = readings.select(*READING_COLUMNS, *FETCH_ORDER)
-    return newest_per_key(versions, NATURAL_KEY, FETCH_ORDER, replaced).select(
-        *READING_COLUMNS, *FETCH_ORDER, "replaced_rows"
-    )
+    versions = readings.select(*columns, *FETCH_ORDER)
+    return newest_per_key(versions, NATURAL_KEY, FETCH_ORDER, replaced)
 
 
 def window_coverage(payload_counts: DataFrame) -> DataFrame:

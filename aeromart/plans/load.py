@@ -79,7 +79,7 @@ class Load:
         if whole_sources or validate_unlisted:
             chosen = self._ranges.select(*SOURCE)
             self._elements = join_spread(self._judged, chosen, SOURCE, ["payload_id"], "left_semi")
-        self._readings = payloads.kept_readings(self._elements.where("in_scope"))
+        self._readings = payloads.kept_elements(self._elements.where("in_scope"))
         self._findings = Report(0, None)
 
     def __enter__(self) -> Load:
@@ -90,7 +90,7 @@ class Load:
 
     def stitched(self) -> DataFrame:
         """The unblocked readings of successful runs, one per natural key."""
-        return runs.stitch(self._readings.join(self.failed_runs, RUN, "left_anti"))
+        return runs.stitch_elements(self._readings.join(self.failed_runs, RUN, "left_anti"))
 
     @property
     def batch(self) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -31,9 +31,18 @@ def jobs_run(spark: SparkSession) -> Iterator[list[int]]:
         widths.append(max((stage.numTasks for stage in stages), default=0))
 
 
-@contextmanager
-def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+def rows_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """After the block, the list holds the rows that each of its stages wrote to a shuffle."""
+    return _per_stage(spark, "shuffleWriteRecords")
+
+
+def bytes_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like :func:`rows_shuffled`, in compressed bytes."""
+    return _per_stage(spark, "shuffleWriteBytes")
+
+
+@contextmanager
+def _per_stage(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty(_JOB_GROUP, group)
     try:
@@ -44,7 +53,7 @@ def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
-        counts.append(store.lastStageAttempt(stage).shuffleWriteRecords())
+        counts.append(getattr(store.lastStageAttempt(stage), metric)())
 
 
 def scratch_folders(spark: SparkSession) -> set[str]:
