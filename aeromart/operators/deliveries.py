@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.functions.row_hashes import packed, unpacked
 from aeromart.functions.text import message
 from aeromart.operators.merging import newest_per_key
 from aeromart.schemas import NATURAL_KEY, READING_COLUMNS
@@ -33,4 +34,4 @@ def rejected_rows(delivered: DataFrame) -> DataFrame:
 
 def current_rows(delivered: DataFrame) -> DataFrame:
     """The last delivered loadable version of each natural key."""
-    return newest_per_key(loadable_rows(delivered), NATURAL_KEY, DELIVERY_ORDER)
+    return unpacked(newest_per_key(packed(loadable_rows(delivered)), NATURAL_KEY, DELIVERY_ORDER))
