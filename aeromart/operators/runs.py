@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions import keys
-from aeromart.functions.clock import at_hour, midnight, observed_date
+from aeromart.functions.clock import at_hour, hour_bit, midnight, observed_date
 from aeromart.functions.text import message
 from aeromart.operators.merging import newest_per_key
 from aeromart.operators.payloads import judge
@@ -152,17 +152,11 @@ def run_summaries(
             F.array_join(F.sort_array(F.collect_list(uncovered)), ", ").alias("uncovered"),
         )
     )
-    offered = (
-        readings.groupBy("batch_id", *NATURAL_KEY)
-        .count()
-        .groupBy(*RUN)
-        .agg(F.expr("count(*) AS records_upserted"), F.expr("sum(count - 1) AS duplicate_records"))
-    )
     succeeded = F.col("error_count") == 0
     row_counts = [*_ELEMENT_COUNTS, "records_upserted", "duplicate_records"]
     complaint = message("%s error(s): %s", "error_count", "first_errors")
     return (
-        runs.join(offered, RUN, "left")
+        runs.join(_offered_keys(readings), RUN, "left")
         .join(failures, RUN, "left")
         .join(ranges.select(*SOURCE, "blocked_dates"), SOURCE)
         .select(
@@ -180,6 +174,18 @@ def run_summaries(
     )
 
 
+def _offered_keys(readings: DataFrame) -> DataFrame:
+    """Each run's distinct and repeated keys. A day's hours are shuffled as one bit mask."""
+    time = F.col("observed_at")
+    in_first_hour = F.timestamp_add("HOUR", -F.hour(time), time)
+    masks = readings.groupBy(*RUN, "indicator_code", "local_hour_occurrence", in_first_hour).agg(
+        F.count("*").alias("offers"), F.bit_count(F.bit_or(hour_bit(time))).alias("hours")
+    )
+    return masks.groupBy(*RUN).agg(
+        F.expr("sum(hours) AS records_upserted"), F.expr("sum(offers - hours) AS duplicate_records")
+    )
+
+
 def _warnings() -> Column:
     skipped = F.expr("filter(blocked_dates, day -> day >= window_start AND day <= window_end)")
     joined = F.concat_ws(
