@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,28 +13,50 @@ SIEVE_WORDS = 1_000_000
 _WORDS_PER_ROW = 16
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, time: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows that may have one of ``keys``, and the others, which have none. Null equals null."""
-    probed, may_match = sifted(rows, keys), F.col("may_match")
+    probed, may_match = sifted(rows, keys, time), F.col("may_match")
     return tuple(probed.where(side).drop("may_match") for side in (may_match, ~may_match))
 
 
-def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def sifted(rows: DataFrame, keys: DataFrame, time: str | None = None) -> DataFrame:
     """Add ``may_match``, which is false only for rows that have none of ``keys``.
 
     The executors fold the keys into a Bloom filter of at most ``SIEVE_WORDS`` 64-bit words, and
     only that is broadcast. More keys just mark more rows, for an exact step to decide.
+
+    If ``time`` is a part of the key, half of the words note the keys with that part cut to its
+    date. Those are far fewer, and still clear other days when the whole keys have filled the rest.
     """
     types = rows.select(*keys.columns).union(keys).schema
-    code = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in types])
-    word = F.pmod(code, F.lit(SIEVE_WORDS))
-    row, slot = F.floor(word / _WORDS_PER_ROW), (word % _WORDS_PER_ROW).cast("int")
-    places = [F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58)]
-    mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.expr("1L"), p) for p in places])
-    words = [F.expr(f"bit_or(if(slot = {i}, mask, 0L))") for i in range(_WORDS_PER_ROW)]
-    marks = keys.select(row.alias("sieve_row"), slot.alias("slot"), mask.alias("mask"))
+    parts = {field.name: F.col(field.name).cast(field.dataType) for field in types}
+    grains = [parts | {time: parts[time].cast("date")}, parts] if time in parts else [parts]
+    codes, width = [F.xxhash64(*grain.values()) for grain in grains], _WORDS_PER_ROW // len(grains)
+    row = F.floor(F.pmod(codes[0], F.lit(SIEVE_WORDS)) / _WORDS_PER_ROW)
+    slots = [F.pmod(code, F.lit(width)).cast("int") + n * width for n, code in enumerate(codes)]
+    masks = [_mask(code) for code in codes]
+
+    marks = keys.select(
+        row.alias("sieve_row"),
+        *[slot.alias(f"slot_{n}") for n, slot in enumerate(slots)],
+        *[mask.alias(f"mask_{n}") for n, mask in enumerate(masks)],
+    )
+    words = [
+        F.expr(f"bit_or(if(slot_{i // width} = {i}, mask_{i // width}, 0L))")
+        for i in range(_WORDS_PER_ROW)
+    ]
     sieve = marks.groupBy("sieve_row").agg(F.array(*words).alias("sieve_words"))
 
     probed = rows.join(F.broadcast(sieve), row == F.col("sieve_row"), "left")
-    may_match = F.zeroifnull(F.get("sieve_words", slot)).bitwiseAND(mask) == mask
-    return probed.withColumn("may_match", may_match).drop(*sieve.columns)
+    are_set = [
+        F.zeroifnull(F.get("sieve_words", slot)).bitwiseAND(mask) == mask
+        for slot, mask in zip(slots, masks)
+    ]
+    return probed.withColumn("may_match", reduce(and_, are_set)).drop(*sieve.columns)
+
+
+def _mask(code: Column) -> Column:
+    places = [F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58)]
+    return reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.expr("1L"), p) for p in places])

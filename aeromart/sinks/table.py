@@ -289,9 +289,9 @@ class Table:
         if is_small(stored):
             self._write(before, change(stored), partitions)
         else:
-            concerned, _ = split_by_keys(stored, keys)
-            by_size = _by_file_size(stored, COPIED_FILE_BYTES)
-            loose, placed = (split_by_keys(rows, keys)[1] for rows in by_size)
+            split = partial(split_by_keys, keys=keys, time=self.partitioning.dated_by)
+            concerned, _ = split(stored)
+            loose, placed = (split(rows)[1] for rows in _by_file_size(stored, COPIED_FILE_BYTES))
             self._write(before, change(concerned).unionByName(loose), partitions, placed=placed)
 
     def _write(
