@@ -29,6 +29,9 @@ def unpacked(rows: DataFrame) -> DataFrame:
 
 
 def parquet_options(rows: DataFrame) -> dict[str, object]:
-    """Snappy cannot shorten hex digits, while the fastest level of Zstandard halves them."""
+    """Snappy cannot shorten hex digits, while the fastest level of Zstandard halves them.
+
+    Hashes hardly ever repeat, so a dictionary of them would be built for every file and given up.
+    """
     zstandard = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
-    return zstandard if has_hashes(rows) else {}
+    return zstandard | {f"parquet.enable.dictionary#{_HASH}": "false"} if has_hashes(rows) else {}

@@ -70,7 +70,8 @@ class Snapshot:
 class Table:
     """A keyed table, optionally with a :class:`Partitioning` by date and by bucket.
 
-    Rows are shuffled into their partitions as they are written, unless they come ``clustered``.
+    Rows are shuffled into their partitions and sorted by key as they are written, unless they come
+    ``clustered``, in an order of their own.
     """
 
     def __init__(
@@ -202,7 +203,7 @@ class Table:
         """
         before, rows, placed = self.snapshot(), scan, None
         if self.partitioning.levels and not is_small(scan):
-            rows, placed = _by_piece_size(scan, self.partitioning.name(scan))
+            rows, placed = _by_piece_size(scan, *self.partitioning.columns(scan).values())
         self._write(before, rows, before.folders, placed=placed, source_version=0)
 
     def rewrite(self, partitions: Collection[str], *, full_bytes: int | None = None) -> None:
@@ -335,7 +336,8 @@ class Table:
             rows = _rebalanced(rows, levels)
         if placed is not None:
             rows = rows.unionByName(self._conformed(placed).withColumns(columns))
-        ordered = rows.sortWithinPartitions(*levels, *self.key) if levels else rows
+        order = levels if self.clustered and not is_merge else [*levels, *self.key]
+        ordered = rows.sortWithinPartitions(*order) if levels else rows
         ordered.write.options(**parquet_options(rows)).parquet(path, "append", levels or None)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
@@ -368,11 +370,11 @@ def _by_file_size(stored: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     return stored.where(~is_large), stored.where(is_large)
 
 
-def _by_piece_size(scan: DataFrame, partition: Column) -> tuple[DataFrame, DataFrame]:
+def _by_piece_size(scan: DataFrame, *partition: Column) -> tuple[DataFrame, DataFrame]:
     """The rows of small pieces, and those of large ones. A piece is one partition of one file."""
     file = scan.metadataColumn("_metadata")
     source = {"file": F.xxhash64(file["file_path"]), "file_size": file["file_size"]}
-    rows = scan.withColumns(source | {"piece": F.xxhash64(file["file_path"], partition)})
+    rows = scan.withColumns(source | {"piece": F.xxhash64(file["file_path"], *partition)})
     share = F.col("count") / F.sum("count").over(Window.partitionBy("file"))
     pieces = rows.groupBy(*source, "piece").count()
     sized = pieces.withColumn("bytes", share * F.least("file_size", F.lit(SPLIT_BYTES)))
