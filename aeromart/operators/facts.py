@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import clock, keys
 from aeromart.functions.row_hashes import packed, unpacked
-from aeromart.runtime import task_count
+from aeromart.operators.sieve import split_by_keys
+from aeromart.runtime import input_bytes, task_count
 from aeromart.schemas import (
     DAY_PROFILE_COLUMNS,
     HOURLY_FACT_ROWS,
@@ -137,6 +138,24 @@ def _profiled(readings: DataFrame, series_day: Sequence[str] = SERIES_DAY) -> Da
             "distinct_clock_hours_in_day": F.bit_count(hours_seen).cast("long"),
         }
     )
+    return _profile_rows(counted)
+
+
+def _profiled_by_clock(readings: DataFrame) -> DataFrame:
+    """:func:`_profiled` for days with one reading in each of 24 hours: the hour is the slot."""
+    counts = dict.fromkeys(["measurements_in_day", "distinct_clock_hours_in_day"], F.expr("24L"))
+    slot = {"slot_sequence_in_day": F.hour("observed_at").cast("long")}
+    return _profile_rows(readings.withColumns(slot | counts))
+
+
+def _irregular_days(readings: DataFrame) -> DataFrame:
+    """The days of a series that do not have one reading in each of 24 hours."""
+    days = readings.groupBy(*SERIES_DAY).agg(*day_counts())
+    is_plain = F.expr("measurements_in_day = 24 AND distinct_clock_hours_in_day <=> 24")
+    return days.where(~is_plain).select(*SERIES_DAY)
+
+
+def _profile_rows(counted: DataFrame) -> DataFrame:
     return (
         with_day_profile(_with_staging_columns(counted))
         .withColumn("hour_key", F.col("observed_clock_hour"))
@@ -158,10 +177,33 @@ def clustered_hourly_fact(
     Range partitions are of even size, however the rows are spread over dates and stations. Their
     number follows the size of a large input; a small one is gathered into few files.
     """
-    placed = packed(air_readings(measurements)).withColumns(partition_columns or {})
-    order = [*(partition_columns or ()), "observed_date", *SERIES]
     tasks = task_count(measurements, FACT_BYTES_PER_TASK)
-    if tasks > measurements.sparkSession.sparkContext.defaultParallelism:
+    return _clustered(air_readings(measurements), partition_columns or {}, tasks)
+
+
+def hourly_fact_in_place(
+    measurements: DataFrame, partition_columns: Mapping[str, Column]
+) -> DataFrame:
+    """:func:`clustered_hourly_fact` for stored measurements that lie in the fact's own partitions.
+
+    A day of 24 plain hours needs no window, so its readings stay in the task that reads them and
+    only the other days are shuffled. A small input is gathered whole. A large one is read several
+    times.
+    """
+    if (input_bytes(measurements) or 0) <= FACT_BYTES_PER_TASK:
+        return clustered_hourly_fact(measurements, partition_columns)
+    readings, tasks = air_readings(measurements), task_count(measurements, FACT_BYTES_PER_TASK)
+    irregular, plain = split_by_keys(readings, _irregular_days(readings))
+    in_place = _profiled_by_clock(plain).drop("indicator_name")
+    return _clustered(irregular, partition_columns, tasks).unionByName(in_place)
+
+
+def _clustered(
+    readings: DataFrame, partition_columns: Mapping[str, Column], tasks: int
+) -> DataFrame:
+    placed = packed(readings).withColumns(partition_columns)
+    order = [*partition_columns, "observed_date", *SERIES]
+    if tasks > readings.sparkSession.sparkContext.defaultParallelism:
         ranged = placed.repartitionByRange(tasks, *order)
     else:
         ranged = placed.repartitionByRange(*order)

@@ -8,11 +8,30 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.operators.skew import fits_broadcast
+
 SIEVE_WORDS = 1_000_000
 # A row of a broadcast costs the driver many times the eight bytes of a word.
 _WORDS_PER_ROW = 16
 
 
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join on all columns of ``keys`` that moves hardly any rows.
+
+    Keys that are too many to broadcast go into a sieve, and the keys that pass it wrongly into a
+    second one. Only the rows that pass both are shuffled. Both inputs are read several times, so
+    they should be stored tables.
+    """
+    on = keys.columns
+    if fits_broadcast(keys):
+        return rows.join(keys, on, how)
+    passed, unmatched = split_by_keys(rows, keys)
+    passed_wrongly = passed.select(*on).distinct().join(keys, on, "left_anti")
+    doubtful, matched = split_by_keys(passed, passed_wrongly)
+    settled = {"left_semi": matched, "left_anti": unmatched}[how]
+    return doubtful.join(keys, on, how).unionByName(settled)
+
+
 def split_by_keys(
     rows: DataFrame, keys: DataFrame, time: str | None = None
 ) -> tuple[DataFrame, DataFrame]:

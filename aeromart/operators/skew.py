@@ -13,6 +13,12 @@ HOT_KEYS = 10_000
 MAX_SALTS = 128
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the session would broadcast this table of its own accord."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
 def join_spread(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -23,9 +29,9 @@ def join_spread(
     ``spread`` columns, and each of those tasks gets a copy of the key's entry. It serves inner,
     left, semi and anti joins.
     """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    if estimated_bytes(table) <= settings.autoBroadcastJoinThreshold():
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
     salts = min(settings.numShufflePartitions(), MAX_SALTS)
     dealt = rows.withColumn("join_salt", F.pmod(F.hash(*spread), F.lit(salts)))
     copies = table.withColumn("join_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

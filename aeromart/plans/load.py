@@ -16,6 +16,7 @@ from aeromart.functions.clock import utc_day_end, utc_day_start
 from aeromart.functions.text import message
 from aeromart.operators import findings, payloads, runs
 from aeromart.operators.date_ranges import with_range
+from aeromart.operators.sieve import filter_by_keys
 from aeromart.operators.skew import join_spread
 from aeromart.plans.bootstrap import bootstrap
 from aeromart.plans.flat import refresh_flat_dimensions
@@ -72,14 +73,13 @@ class Load:
         judged = runs.judge_for_loading(
             responses, indicators, ranges if validate_unlisted else self._ranges
         )
-        self._elements = self._judged = self._copy(payloads.number_occurrences(judged), "elements")
+        self._judged = self._copy(payloads.number_occurrences(judged), "elements")
         self.failed_runs = self._copy(runs.failed_runs(payloads.errors(self._judged)), "failures")
         if whole_sources:
             self._ranges = self._ranges.join(self.failed_runs, SOURCE, "left_anti")
-        if whole_sources or validate_unlisted:
-            chosen = self._ranges.select(*SOURCE)
-            self._elements = join_spread(self._judged, chosen, SOURCE, ["payload_id"], "left_semi")
-        self._readings = payloads.kept_elements(self._elements.where("in_scope"))
+        self._leaves_out_sources = whole_sources or validate_unlisted
+        self._elements = self._of_chosen_sources(self._judged)
+        self._readings = _offered(self._elements)
         self._findings = Report(0, None)
 
     def __enter__(self) -> Load:
@@ -90,7 +90,8 @@ class Load:
 
     def stitched(self) -> DataFrame:
         """The unblocked readings of successful runs, one per natural key."""
-        return runs.stitch_elements(self._readings.join(self.failed_runs, RUN, "left_anti"))
+        sound = filter_by_keys(_offered(self._judged), self.failed_runs.select(*RUN), "left_anti")
+        return runs.stitch_elements(self._of_chosen_sources(sound))
 
     @property
     def batch(self) -> DataFrame:
@@ -190,6 +191,12 @@ class Load:
         sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in runs.SOURCE_COUNTERS}
         return stage(summaries, self._folder("runs"), run_count=F.count("*"), **failures, **sums)
 
+    def _of_chosen_sources(self, elements: DataFrame) -> DataFrame:
+        if not self._leaves_out_sources:
+            return elements
+        chosen = self._ranges.select(*SOURCE)
+        return join_spread(elements, chosen, SOURCE, ["payload_id"], "left_semi")
+
     def _announce_failures(self, path: str) -> None:
         announce(self._runs.totals, "runs failed validation", path)
 
@@ -200,6 +207,10 @@ class Load:
         return materialize_in(rows, self._folder(label))
 
 
+def _offered(elements: DataFrame) -> DataFrame:
+    return payloads.kept_elements(elements.where("in_scope"))
+
+
 def _as_failed(run_summaries: DataFrame, error: Exception) -> DataFrame:
     counters = dict.fromkeys(["rows_read", "records_upserted", "duplicate_records"], F.lit(0))
     complaint = f"the write failed: {type(error).__name__}: {error}"[:AUDIT_MESSAGE_LENGTH]

@@ -66,7 +66,7 @@ def refresh_marts(
         )
 
     def hourly_fact(readings: DataFrame) -> DataFrame:
-        return facts.clustered_hourly_fact(readings, measurements.partitioning.columns(readings))
+        return facts.hourly_fact_in_place(readings, measurements.partitioning.columns(readings))
 
     writes = [
         derive_dimensions,

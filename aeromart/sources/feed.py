@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.operators import catalogs, runs
+from aeromart.operators.sieve import filter_by_keys
 from aeromart.runtime import concurrently, content_digest, empty_table, materialize
 from aeromart.schemas import PAYLOADS
 from aeromart.sinks.findings import report_findings
@@ -75,7 +76,7 @@ class Feed:
         else:
             inside = [F.col("window_end").between(m, F.last_day(F.lit(m))) for m in sorted(months)]
             bodies = self.payloads.where(reduce(or_, inside, F.lit(False)))
-        return bodies.join(due, "payload_id", "left_semi")
+        return filter_by_keys(bodies, due.select("payload_id"), "left_semi")
 
     @classmethod
     def from_documents(
